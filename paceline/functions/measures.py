@@ -11,13 +11,14 @@ RED_ZONE = "Red zone"
 SAFE_ZONE = "Safe zone"
 
 
-def is_red(speed: str = SPEED, threshold: str = "threshold_speed") -> Column:
+def is_red(speed: Column | str = SPEED, threshold: str = "threshold_speed") -> Column:
     """True if the speed is strictly above the threshold; false, never null, if either is missing."""
-    return F.coalesce(F.col(speed) > F.col(threshold), F.lit(False))
+    speed = F.col(speed) if isinstance(speed, str) else speed
+    return F.coalesce(speed > F.col(threshold), F.lit(False))
 
 
-def zone(speed: str = SPEED, threshold: str = "threshold_speed") -> Column:
-    return F.when(is_red(speed, threshold), RED_ZONE).otherwise(SAFE_ZONE)
+def zone(threshold: str = "threshold_speed") -> Column:
+    return F.when(is_red(threshold=threshold), RED_ZONE).otherwise(SAFE_ZONE)
 
 
 def is_plausible(measure: str) -> Column:

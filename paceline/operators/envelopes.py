@@ -5,12 +5,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paceline.functions import json
 from paceline.functions.text import lenient_int, utc_time
+from paceline.operators.projection import computed_once
 from paceline.operators.skew import spread
 from paceline.schemas import BYTE_ORDER_MARK, DEVICE_HEADER, MEASURES, TELEMETRY_HEADERS, TEXT_COLUMNS
 
@@ -43,9 +46,17 @@ def likely_devices(records: DataFrame) -> DataFrame:
     return records.select(lenient_int(sender()).cast("long").alias("device_id"))
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator. Catalyst would otherwise copy their expressions into every filter on them."""
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+def _usual_layout_or_anything() -> str:
+    """A pattern that captures the five raw values from the layout that producers write, and nothing from any other.
+
+    That layout has the four usual cells in order, perhaps further ones, and only digits and punctuation as values.
+    """
+    plain = "[-+.:T 0123456789]*"
+    headers = [re.escape(header) for header in TELEMETRY_HEADERS]
+    usual_cells = r'"(?:\\ufeff)?' + ', ?"'.join(f'{header}": ?"({plain})"' for header in headers)
+    further_cells = rf'(?:, ?"(?!{"|".join(headers)})[\w ()/]*": ?"{plain}")*+'
+    layout = rf'\{{"timestamp": ?"({plain})", ?"data": ?\{{{usual_cells}{further_cells}\}}, ?"device_id": ?"{plain}"\}}'
+    return rf"(?s)\A(?:{layout}\z|.*+)"
 
 
 def _last_data_is_object(payload: Column) -> Column:
@@ -54,30 +65,40 @@ def _last_data_is_object(payload: Column) -> Column:
     return json.fits_schema(parsed) & json.object_of(parsed, payload)["data"].startswith("{")
 
 
+def _parsed_texts(payload: Column) -> Column:
+    """The five raw values of any readable payload, as an array; null for an unreadable one."""
+
+    def texts(parsed: Column) -> Column:
+        envelope = json.object_of(parsed, payload)
+        data = envelope["data"]
+        device, *measures = [data[header] for header in TELEMETRY_HEADERS]
+        device = F.coalesce(data[_MARKED_DEVICE_HEADER], device)
+        readable = data.isNotNull() & (json.fits_schema(parsed) | _last_data_is_object(payload))
+        return F.when(readable, F.array(envelope["timestamp"], device, *measures))
+
+    return F.transform(F.array(json.parse_object(payload, ENVELOPE)), texts)[0]
+
+
 def flatten(records: DataFrame) -> DataFrame:
     """Add ``readable`` and the five raw values as text, which are null unless the payload is readable.
 
-    A payload is readable if it is one object in strict JSON whose ``data`` is an object.
+    A payload is readable if it is one object in strict JSON whose ``data`` is an object. Those in the usual
+    layout are taken apart by one pattern, which is about twice as fast as parsing them strictly.
     """
-    payload, parsed = F.col("payload"), F.col("_parsed")
-    rows = _computed_once(spread(records, "sequence_number"), _parsed=json.parse_object(payload, ENVELOPE))
-    found = json.object_of(parsed, payload)
-    readable = found["data"].isNotNull() & (json.fits_schema(parsed) | _last_data_is_object(payload))
-    rows = _computed_once(rows, _envelope=F.when(readable, found))
-    envelope = F.col("_envelope")
-    cells = {column: envelope["data"][header] for header, column in TELEMETRY_HEADERS.items()}
-    cells["device_id"] = F.coalesce(envelope["data"][_MARKED_DEVICE_HEADER], cells["device_id"])
+    payload, usual, texts = F.col("payload"), F.col("_usual"), F.col("_texts")
+    captured = F.regexp_replace(payload, _usual_layout_or_anything(), "$1,$2,$3,$4,$5")
+    rows = spread(records, "sequence_number").withColumn("_usual", F.split(captured, ","))
+    rows = computed_once(rows, _texts=F.when(usual[0] != "", usual).otherwise(_parsed_texts(payload)))
     return rows.select(
         *records.columns,
-        envelope.isNotNull().alias("readable"),
-        envelope["timestamp"].alias("time_text"),
-        *[cell.alias(TEXT_COLUMNS[column]) for column, cell in cells.items()],
+        texts.isNotNull().alias("readable"),
+        *[texts[index].alias(name) for index, name in enumerate(("time_text", *TEXT_COLUMNS.values()))],
     )
 
 
 def decode(records: DataFrame) -> DataFrame:
     """Every record with its raw values and the reading typed from them. What cannot be typed is null."""
-    return _computed_once(
+    return computed_once(
         flatten(records),
         ts=utc_time(F.col("time_text")),
         device_id=lenient_int(F.col("device_text")).cast("long"),

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import MINUTE, SECOND, micros_between, to_micros
-from paceline.operators.series import LATEST, Series
+from paceline.functions.measures import is_red, plausible
+from paceline.operators.series import LATEST, Neighbours, Series, after, before
+from paceline.schemas import MEASURE_NAMES, MEASURES, SPEED
 
 # A longer silence ends a ride, and no reading is taken to hold across it.
 RIDE_GAP = 300 * SECOND
@@ -14,6 +16,9 @@ RIDE_GAP = 300 * SECOND
 # Live jobs wait this long for a reading, and accept a device clock that runs this far ahead.
 ARRIVAL_TOLERANCE = 10 * MINUTE
 
+NEXT_TIME = Neighbours(ahead=["ts"])
+PREVIOUS_READING = Neighbours(back=["ts", *MEASURES])
+
 
 def placed(readings: DataFrame, *columns: Column | str) -> DataFrame:
     """The readings that have a device and a time, cut down to those two, their id and ``columns``."""
@@ -21,24 +26,50 @@ def placed(readings: DataFrame, *columns: Column | str) -> DataFrame:
     return known.select("device_id", "ts", "reading_id", *columns)
 
 
-def with_gap_before(rows: DataFrame, series: Series, **columns: tuple[str, int]) -> DataFrame:
-    """Add ``previous_ts``, the ``gap_us`` since then, and further neighbours' values. All are null at the start."""
-    rows = series.neighbours(rows, previous_ts=("ts", -1), **columns)
-    return rows.withColumn("gap_us", micros_between("previous_ts", "ts"))
+def without_spikes(*measures: str) -> list[Column]:
+    return [plausible(measure).alias(measure) for measure in measures]
+
+
+def gap_before() -> Column:
+    """Microseconds since the reading before; null for the first."""
+    return micros_between(before("ts"), "ts")
+
+
+def gap_after() -> Column:
+    """Microseconds until the next reading; null for the last."""
+    return micros_between("ts", after("ts"))
+
+
+def with_hold(rows: DataFrame, limit: int | None = RIDE_GAP) -> DataFrame:
+    """Add ``held_us``: the time until the next reading, or 0 if that is above ``limit`` or nothing follows."""
+    gap = gap_after()
+    return rows.withColumn("held_us", F.when(gap.isNotNull() if limit is None else gap <= limit, gap).otherwise(0))
 
 
-def with_hold(rows: DataFrame, series: Series, limit: int | None = RIDE_GAP, **columns: tuple[str, int]) -> DataFrame:
-    """Add ``next_ts`` and ``held_us``: the time until then, or 0 if it is above ``limit`` or nothing follows."""
-    rows = series.neighbours(rows, next_ts=("ts", 1), **columns)
-    until_next = micros_between("ts", "next_ts")
-    counts = until_next.isNotNull() if limit is None else until_next <= limit
-    return rows.withColumn("held_us", F.when(counts, until_next).otherwise(0))
+def is_last_of_its_instant() -> Column:
+    return ~F.col("ts").eqNullSafe(after("ts"))
+
+
+def starts_ride() -> Column:
+    return F.coalesce(gap_before() > RIDE_GAP, F.lit(True))
+
+
+def starts_red_run() -> Column:
+    """Whether a red reading is the first of an unbroken stay in the red zone."""
+    return starts_ride() | ~is_red(before(SPEED))
 
 
 def with_ride_start(rows: DataFrame, series: Series) -> DataFrame:
-    """Add ``started_at``, the first time of the ride, to rows that have a ``gap_us``."""
-    first = F.col("gap_us").isNull() | (F.col("gap_us") > RIDE_GAP)
-    return series.running(rows, started_at=(LATEST, F.when(first, F.col("ts"))))
+    """Add ``started_at``, the first time of each reading's ride."""
+    return series.running(rows, started_at=(LATEST, F.when(starts_ride(), F.col("ts"))))
+
+
+def measure_changes() -> list[Column]:
+    """Each measure minus the one before, in 64 bits because spikes reach the 32-bit limits."""
+    return [
+        (F.col(measure).cast("long") - before(measure)).alias(f"{name}_change")
+        for measure, name in MEASURE_NAMES.items()
+    ]
 
 
 def next_time_where(rows: DataFrame, series: Series, asks: Column, answers: Column, name: str) -> DataFrame:
@@ -48,6 +79,6 @@ def next_time_where(rows: DataFrame, series: Series, asks: Column, answers: Colu
     """
     roles = F.array_compact(F.array(F.when(asks, False), F.when(answers, True)))
     events = rows.withColumn("is_answer", F.explode(roles)).withColumn("newest_first", -to_micros("ts"))
-    walk = series.by("newest_first", "is_answer", series.order[-1])
+    walk = series.by("newest_first", "is_answer", "reading_id")
     found = walk.running(events, **{name: (LATEST, F.when(F.col("is_answer"), F.col("ts")))})
-    return found.where(~F.col("is_answer")).drop("is_answer", "newest_first")
+    return found.where("NOT is_answer").drop("is_answer", "newest_first")

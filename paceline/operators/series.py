@@ -4,13 +4,12 @@ A window partitioned by device sorts all of a device's rows in one task, and one
 of the archive. So a job is written once against :class:`Series`, and :func:`in_order` runs it twice:
 
 * ordinary keys get plain windows, with one shuffle and one sort for the whole job;
-* heavy keys get :class:`SlicedSeries`, which range-partitions them on the full sort key and passes a few
-  rows across each cut. Slices are even however the rows bunch in time, and the result is the same.
+* heavy keys get a :class:`SlicedSeries`, which cuts them into slices by their full sort key. Slices are even
+  however the rows bunch in time, and the result is the same as without them.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -19,41 +18,55 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from paceline.functions.clock import to_micros
 from paceline.operators.skew import fits_broadcast, heavy_key_rows, heavy_keys, salted_join
-from paceline.session import materialise, shuffle_partitions
+from paceline.operators.slices import draw_cuts
+from paceline.session import materialise
 
 _SLICE_PREFIX = "_slice_by_"
-_BORROWED = "_borrowed"
-_SLICES_PER_PARTITION = 8
+
+
+def before(column: str) -> Column:
+    """The earlier row's value of a column that :func:`in_order` was asked to look back for."""
+    return F.col(f"{column}_before")
+
+
+def after(column: str) -> Column:
+    """The later row's value of a column that :func:`in_order` was asked to look ahead for."""
+    return F.col(f"{column}_after")
+
+
+@dataclass(frozen=True)
+class Neighbours:
+    """The columns that a job needs from the row ``distance`` places back and from the one as far ahead."""
+
+    back: Sequence[str] = ()
+    ahead: Sequence[str] = ()
+    distance: int = 1
+
+    def over(self, window: WindowSpec) -> dict[str, Column]:
+        earlier = {f"{name}_before": F.lag(name, self.distance).over(window) for name in self.back}
+        return earlier | {f"{name}_after": F.lead(name, self.distance).over(window) for name in self.ahead}
 
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate that can be resumed: how it runs along rows, and how it sums up a slice of ordered rows."""
+    """An aggregate that can be resumed: how it runs along rows, sums up a slice, and joins two results in order."""
 
     along: Callable[[Column], Column]
     total: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column]
 
 
-SUM = Fold(F.sum, lambda value, position: F.sum(value))
-MAX = Fold(F.max, lambda value, position: F.max(value))
+SUM = Fold(F.sum, lambda value, position: F.sum(value), lambda a, b: F.coalesce(a + b, a, b))
+MAX = Fold(F.max, lambda value, position: F.max(value), F.greatest)
 LATEST = Fold(
     lambda value: F.last(value, ignorenulls=True),
     lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
+    lambda a, b: F.coalesce(b, a),
 )
 
 
-def _shifted(window: WindowSpec, columns: dict[str, tuple[str, int]]) -> dict[str, Column]:
-    return {
-        name: (F.lead(column, offset) if offset > 0 else F.lag(column, -offset)).over(window)
-        for name, (column, offset) in columns.items()
-    }
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 @dataclass(frozen=True)
 class Series:
     """The rows of each key in ``order``, which must identify a row within its key."""
@@ -69,20 +82,18 @@ class Series:
         """The same order within finer keys."""
         return replace(self, keys=(*self.keys, *columns))
 
-    def drop_copies(self, rows: DataFrame) -> DataFrame:
-        """Keep one of each set of equal rows. Copies sort next to each other, so this needs no shuffle of its own."""
-        previous = {f"_previous_{name}": (name, -1) for name in self.order}
-        repeats = reduce(and_, [F.col(name).eqNullSafe(F.col(before)) for before, (name, _) in previous.items()])
-        return self.neighbours(rows, **previous).where(~repeats).drop(*previous)
-
-    def neighbours(self, rows: DataFrame, **columns: tuple[str, int]) -> DataFrame:
-        """Add ``name=(column, offset)``: the value that many rows later, or earlier if negative."""
-        return rows.withColumns(_shifted(self._window(), columns))
+    def arrange(self, rows: DataFrame, neighbours: Neighbours, copies: bool) -> DataFrame:
+        """Add the neighbours' values, after dropping ``copies``. Copies sort together, so one sort does both."""
+        window = self._window()
+        if copies:
+            repeats = reduce(and_, [F.col(name).eqNullSafe(F.lag(name).over(window)) for name in self.order])
+            rows = rows.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
+        return rows.withColumns(neighbours.over(window))
 
     def running(self, rows: DataFrame, **totals: tuple[Fold, Column]) -> DataFrame:
         """Add ``name=(fold, value)``: the fold of the value over this row and all before it."""
-        frame = _so_far(self._window())
-        return rows.withColumns({name: fold.along(value).over(frame) for name, (fold, value) in totals.items()})
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumns({name: fold.along(value).over(so_far) for name, (fold, value) in totals.items()})
 
     def number_runs(self, rows: DataFrame, **starts: Column) -> DataFrame:
         """Add ``name=condition``: a number that goes up at every row where the condition is true or null."""
@@ -93,54 +104,47 @@ class Series:
         """Join on the first key and ``also``. On the key alone, even a shuffle join reuses the windows' shuffle."""
         return rows.join(table, [self.keys[0], *also], how)
 
-    def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
 
 @dataclass(frozen=True)
 class SlicedSeries(Series):
-    """A :class:`Series` whose keys are cut into ``slices`` ranges, each handled by its own task.
+    """A :class:`Series` over the ``heavy`` keys, which have about ``row_count`` rows. Without keys it is global."""
 
-    With no keys at all it is one global order.
-    """
-
-    slices: int
+    row_count: int
     heavy: tuple = ()
 
-    def drop_copies(self, rows: DataFrame) -> DataFrame:
-        """Copies are merged on the map side, so that even a flood of one row reaches no task whole."""
-        return self._sliced(rows.distinct())
-
-    def neighbours(self, rows: DataFrame, **columns: tuple[str, int]) -> DataFrame:
+    def arrange(self, rows: DataFrame, neighbours: Neighbours, copies: bool) -> DataFrame:
         """Each slice borrows the rows just beyond its ends, looks at them, and drops them again."""
-        rows = self._sliced(rows)
-        reach = max(abs(offset) for _, offset in columns.values())
-        nearby = F.collect_set(self._slice).over(self._window().rowsBetween(-reach, reach))
-        borrowed = (
-            self._ends(rows, reach)
-            .withColumn("_nearby", nearby)
-            .withColumn(self._slice, F.explode(F.array_remove("_nearby", F.col(self._slice))))
-            .drop("_nearby")
-        )
-        shifted = self._with_borrowed(rows, borrowed).withColumns(_shifted(self._window(self._slice), columns))
-        return self._own(shifted)
+        cuts = draw_cuts(rows, self._sort_key(rows), self.row_count, neighbours.distance)
+        if copies and cuts.most_copies > heavy_key_rows(rows.sparkSession):
+            # No cut can divide a flood of one row, so it is merged on the map side first.
+            rows = rows.distinct()
+        arranged = super().arrange(cuts.assign_with_overlap(rows, self._slice, "_borrowed"), neighbours, copies)
+        return arranged.where("NOT _borrowed").drop("_borrowed")
 
     def running(self, rows: DataFrame, **totals: tuple[Fold, Column]) -> DataFrame:
-        """Each slice starts with one borrowed row that holds the folds of all slices before it."""
-        folds = {name: fold for name, (fold, _) in totals.items()}
-        rows = self._sliced(rows).withColumns({name: value for name, (_, value) in totals.items()})
+        """Each slice folds its own rows, and merges that with the fold of the totals of all slices before it."""
+        if self._slice not in rows.columns:
+            rows = materialise(rows)
+            rows = draw_cuts(rows, self._sort_key(rows), self.row_count).assign(rows, self._slice)
+        slices = [*self.keys, self._slice]
+        earlier = Window.partitionBy(*self.keys).orderBy(self._slice).rowsBetween(Window.unboundedPreceding, -1)
         position = F.struct(*self.order)
-        earlier_slices = Window.partitionBy(*self.keys).orderBy(self._slice).rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            rows.groupBy(*self.keys, self._slice)
-            .agg(*[fold.total(F.col(name), position).alias(name) for name, fold in folds.items()])
-            .withColumns({name: fold.along(F.col(name)).over(earlier_slices) for name, fold in folds.items()})
+        carried = materialise(
+            rows.groupBy(*slices)
+            .agg(*[fold.total(value, position).alias(name) for name, (fold, value) in totals.items()])
+            .withColumns({name: fold.along(F.col(name)).over(earlier) for name, (fold, _) in totals.items()})
         )
-        frame = _so_far(Window.partitionBy(*self.keys, self._slice).orderBy(F.desc(_BORROWED), *self.order))
-        folded = {name: fold.along(F.col(name)).over(frame) for name, fold in folds.items()}
-        return self._own(self._with_borrowed(rows, carried).withColumns(folded))
+        carried = carried.toDF(*[f"_carried_{name}" for name in carried.columns])
+        same_slice = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in slices]
+        merged = {name: fold.merge(F.col(f"_carried_{name}"), F.col(name)) for name, (fold, _) in totals.items()}
+        own = super().running(rows, **totals)
+        return own.join(carried, same_slice, "left").withColumns(merged).drop(*carried.columns)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", also: Sequence[str] = ()) -> DataFrame:
+        """The table's rows for the heavy keys are nearly always few enough to broadcast. If not, they are salted."""
         key = self.keys[0]
         table = table.where(F.col(key).isin(*self.heavy))
         if not fits_broadcast(table):
@@ -149,36 +153,20 @@ class SlicedSeries(Series):
             return super().join(rows, table, how, also)
         return salted_join(rows, table, [key, *also], list(self.heavy), how)
 
+    def _sort_key(self, rows: DataFrame) -> list[Column]:
+        """Numbers that sort as the rows do. A lone heavy key is the same in all rows, and need not be compared."""
+        types = dict(rows.dtypes)
+        numbers = [to_micros(name) if types[name] == "timestamp_ntz" else F.col(name) for name in self.order]
+        if len(self.heavy) > 1:
+            numbers.insert(0, F.array_position(F.lit(list(self.heavy)), F.col(self.keys[0])))
+        return numbers
+
     @property
     def _slice(self) -> str:
         return _SLICE_PREFIX + "_".join(self.order)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Range bounds come from a sample, so the slices are written down before two plans rely on them."""
-        if self._slice in rows.columns:
-            return rows
-        ranges = rows.repartitionByRange(self.slices, *self.keys, *self.order)
-        return materialise(ranges.withColumn(self._slice, F.spark_partition_id()))
-
-    def _ends(self, rows: DataFrame, count: int) -> DataFrame:
-        """The first and last ``count`` rows of every slice. Spark applies such rank limits before the shuffle."""
-        in_slice = Window.partitionBy(*self.keys, self._slice)
-        first, last = (
-            rows.withColumn("_rank", F.row_number().over(in_slice.orderBy(*map(direction, self.order))))
-            .where(F.col("_rank") <= count)
-            .drop("_rank")
-            for direction in (F.asc, F.desc)
-        )
-        return first.union(last).distinct()
-
-    @staticmethod
-    def _with_borrowed(rows: DataFrame, borrowed: DataFrame) -> DataFrame:
-        own = rows.withColumn(_BORROWED, F.lit(False))
-        return own.unionByName(borrowed.withColumn(_BORROWED, F.lit(True)), allowMissingColumns=True)
-
-    @staticmethod
-    def _own(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_BORROWED)).drop(_BORROWED)
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, self._slice).orderBy(*self.order)
 
 
 def _without_slices(rows: DataFrame) -> DataFrame:
@@ -187,33 +175,32 @@ def _without_slices(rows: DataFrame) -> DataFrame:
 
 def in_order(
     rows: DataFrame,
-    job: Callable[[DataFrame, Series], DataFrame],
+    job: Callable[[DataFrame, Series], DataFrame] = lambda rows, series: rows,
+    neighbours: Neighbours = Neighbours(),
     key: str = "device_id",
     order: Sequence[str] = ("ts", "reading_id"),
     copies: bool = True,
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Run ``job`` on the rows of every ``key``, which must not be null, and return all its results.
+    """Put the rows of each ``key`` in ``order``, add their ``neighbours``, and return what ``job`` makes of them.
 
-    With ``copies``, equal rows are first reduced to one. Heavy keys are counted in ``profile``, if a frame with
-    the same keys is cheaper to read than ``rows``.
+    The key and the order, which is by times and numbers, must not be null. With ``copies``, rows that tie in the
+    order are taken to be equal, and only one of them is kept. Heavy keys are counted in ``profile``, if a frame
+    with the same keys is cheaper to read than ``rows``.
     """
 
     def run(part: DataFrame, series: Series) -> DataFrame:
-        return job(series.drop_copies(part) if copies else part, series)
+        return job(series.arrange(part, neighbours, copies), series)
 
     heavy = heavy_keys(rows if profile is None else profile, key)
     plain = Series((key,), tuple(order))
     if not heavy:
         return run(rows, plain)
-    spark = rows.sparkSession
-    slices = min(sum(heavy.values()) / heavy_key_rows(spark), _SLICES_PER_PARTITION * shuffle_partitions(spark))
-    sliced = SlicedSeries(plain.keys, plain.order, math.ceil(slices), tuple(heavy))
+    sliced = SlicedSeries(plain.keys, plain.order, sum(heavy.values()), tuple(heavy))
     is_heavy = F.col(key).isin(*heavy)
     return run(rows.where(~is_heavy), plain).unionByName(_without_slices(run(rows.where(is_heavy), sliced)))
 
 
-def running_total(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` up to and including each row in one global ``order``, without a single-task sort."""
-    series = SlicedSeries((), tuple(order), shuffle_partitions(rows.sparkSession))
-    return _without_slices(series.running(rows, **{name: (SUM, value)}))
+def running_total(rows: DataFrame, order: Sequence[str], value: Column, name: str, row_count: int) -> DataFrame:
+    """Add the sum of ``value`` up to and including each of about ``row_count`` rows in one global ``order``."""
+    return _without_slices(SlicedSeries((), tuple(order), row_count).running(rows, **{name: (SUM, value)}))

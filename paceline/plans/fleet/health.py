@@ -2,49 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import micros_between
 from paceline.functions.measures import is_plausible
-from paceline.operators.readings import ARRIVAL_TOLERANCE, RIDE_GAP, placed, with_gap_before
-from paceline.operators.series import MAX, Series, in_order
-from paceline.plans.rides.summaries import PREVIOUS_MEASURES
+from paceline.operators.readings import ARRIVAL_TOLERANCE, PREVIOUS_READING, placed, starts_ride
+from paceline.operators.series import MAX, SUM, Series, before, in_order
 from paceline.schemas import MEASURE_NAMES, MEASURES
 from paceline.sources.tables import Tables
 
 
+def _faults_of(measure: str) -> Column:
+    value, run_length = F.col(measure), F.col("position") - F.col(f"{measure}_run_start") + 1
+    return F.struct(
+        F.lit(MEASURE_NAMES[measure]).alias("measure"),
+        F.count("*").alias("readings"),
+        F.count_if(value.isNull()).alias("missing"),
+        F.count_if(~is_plausible(measure)).alias("out_of_range"),
+        F.max(F.when(value.isNull(), run_length).otherwise(0)).alias("longest_missing_run"),
+        F.max(F.when(value != 0, run_length).otherwise(0)).alias("longest_stuck_run"),
+    )
+
+
 def find_sensor_faults(readings: DataFrame) -> DataFrame:
     """Per device and sensor: missing and impossible values, and the longest runs of missing and of stuck ones."""
 
+    def run_start(measure: str) -> Column:
+        return F.when(F.col("new_ride") | ~F.col(measure).eqNullSafe(before(measure)), F.col("position"))
+
     def job(rows: DataFrame, series: Series) -> DataFrame:
-        new_run = {
-            f"{name}_run": (F.col("gap_us") > RIDE_GAP) | ~F.col(measure).eqNullSafe(F.col(f"previous_{name}"))
-            for measure, name in MEASURE_NAMES.items()
-        }
-        rows = series.number_runs(with_gap_before(rows, series, **PREVIOUS_MEASURES), **new_run)
-        sensors = [
-            F.struct(
-                F.lit(name).alias("measure"),
-                F.col(f"{name}_run").alias("run"),
-                F.col(measure).alias("value"),
-                is_plausible(measure).alias("plausible"),
-            )
-            for measure, name in MEASURE_NAMES.items()
-        ]
-        values = rows.select("device_id", F.inline(F.array(*sensors)))
-        runs = values.groupBy(*values.columns).count()
-        length, value = F.col("count"), F.col("value")
-        missing = F.when(value.isNull(), length).otherwise(0)
-        return runs.groupBy("device_id", "measure").agg(
-            F.sum(length).alias("readings"),
-            F.sum(missing).alias("missing"),
-            F.sum(F.when(~F.col("plausible"), length).otherwise(0)).alias("out_of_range"),
-            F.max(missing).alias("longest_missing_run"),
-            F.max(F.when(value != 0, length).otherwise(0)).alias("longest_stuck_run"),
-        )
+        rows = series.running(rows.withColumn("new_ride", starts_ride()), position=(SUM, F.lit(1)))
+        rows = series.running(rows, **{f"{measure}_run_start": (MAX, run_start(measure)) for measure in MEASURES})
+        return rows.groupBy("device_id").agg(F.array(*map(_faults_of, MEASURES)).alias("sensors"))
 
-    return in_order(placed(readings, *MEASURES), job)
+    return in_order(placed(readings, *MEASURES), job, PREVIOUS_READING).select("device_id", F.inline("sensors"))
 
 
 def measure_disorder(readings: DataFrame) -> DataFrame:

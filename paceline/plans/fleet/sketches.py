@@ -52,7 +52,7 @@ def active_devices(sketches: DataFrame) -> DataFrame:
 
 def measure_percentiles(readings: DataFrame) -> DataFrame:
     """Per day and measure, the number of values and their median, 90th and 99th percentile."""
-    distinct = readings.where(F.col("ts").isNotNull()).select("reading_id", day_of("ts").alias(DAY), *MEASURES).distinct()
+    distinct = readings.dropna(subset="ts").select("reading_id", day_of("ts").alias(DAY), *MEASURES).distinct()
     summaries = [
         F.struct(
             F.count(measure).alias("value_count"),

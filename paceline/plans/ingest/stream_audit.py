@@ -82,7 +82,9 @@ def value_quality(records: DataFrame) -> DataFrame:
     """Per day and field, how many raw values are missing, blank, whole, cut at the point, or junk."""
     fields = [
         F.struct(
-            F.lit(name).alias("field"), F.col(TEXT_COLUMNS[column]).alias("text"), F.col(column).cast("int").alias("value")
+            F.lit(name).alias("field"),
+            F.col(TEXT_COLUMNS[column]).alias("text"),
+            F.col(column).cast("int").alias("value"),
         )
         for column, name in {"device_id": "device", **MEASURE_NAMES}.items()
     ]
@@ -123,7 +125,8 @@ def backlog_per_shard(records: DataFrame, offsets: DataFrame) -> DataFrame:
         F.sum("pending").alias("pending"),
         F.min("oldest_pending_at").alias("oldest_pending_at"),
     )
-    return offsets.join(shards, "shard_id", "full").fillna(0, ["records", "payload_bytes", "peak_per_minute", "pending"])
+    counts = ["records", "payload_bytes", "peak_per_minute", "pending"]
+    return offsets.join(shards, "shard_id", "full").fillna(0, counts)
 
 
 def infer_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import SECOND, micros_between, plus_micros, time_literal
-from paceline.functions.measures import is_red, plausible
-from paceline.operators.readings import next_time_where, placed
+from paceline.functions.measures import is_red
+from paceline.operators.readings import next_time_where, placed, without_spikes
 from paceline.operators.registry import lowest_thresholds
-from paceline.operators.series import LATEST, Series, in_order
+from paceline.operators.series import LATEST, Neighbours, Series, before, in_order
 from paceline.schemas import ELEVATION, SPEED
 from paceline.session import materialise, workspace
 from paceline.sources.tables import Tables
@@ -24,7 +24,7 @@ HORIZON = 30 * SECOND
 TRAIN_BEFORE = datetime(2025, 5, 26)
 
 FEATURES = ("margin", "log_margin", "speed_trend", "elevation_trend", "log_seconds_since_red", "never_red")
-_TREND_READINGS = 3
+_TREND = Neighbours(back=[SPEED, ELEVATION], distance=3)
 _LONG_AGO_SECONDS = 3600
 
 
@@ -37,9 +37,6 @@ def build_cases(readings: DataFrame, thresholds: DataFrame, horizon: int = HORIZ
 
     def job(rows: DataFrame, series: Series) -> DataFrame:
         rows = series.join(rows, lowest_thresholds(thresholds).dropna())
-        rows = series.neighbours(
-            rows, speed_before=(SPEED, -_TREND_READINGS), elevation_before=(ELEVATION, -_TREND_READINGS)
-        )
         rows = series.running(rows, last_red=(LATEST, F.when(is_red(), F.col("ts"))))
         cases = next_time_where(rows, series, F.col(SPEED).isNotNull() & ~is_red(), is_red(), "next_red")
         speed = F.col(SPEED).cast("long")
@@ -52,25 +49,26 @@ def build_cases(readings: DataFrame, thresholds: DataFrame, horizon: int = HORIZ
             F.coalesce(micros_between("ts", "next_red") <= horizon, F.lit(False)).alias("turns_red"),
             margin.alias("margin"),
             F.log1p(margin).alias("log_margin"),
-            _limited(speed - F.col("speed_before"), -15, 15).alias("speed_trend"),
-            _limited(F.col(ELEVATION) - F.col("elevation_before"), -10, 10).alias("elevation_trend"),
+            _limited(speed - before(SPEED), -15, 15).alias("speed_trend"),
+            _limited(F.col(ELEVATION) - before(ELEVATION), -10, 10).alias("elevation_trend"),
             F.log1p(since_red).alias("log_seconds_since_red"),
             F.col("last_red").isNull().alias("never_red"),
         )
 
-    return in_order(placed(readings, SPEED, plausible(ELEVATION).alias(ELEVATION)), job)
+    return in_order(placed(readings, SPEED, *without_spikes(ELEVATION)), job, _TREND)
 
 
-def train(cases: DataFrame, before: datetime, location: str, horizon: int = HORIZON) -> PipelineModel | None:
+def train(cases: DataFrame, until: datetime, location: str, horizon: int = HORIZON) -> PipelineModel | None:
     """Fit a logistic regression and save it at ``location``; without any case to learn from, there is no model.
 
-    It learns only from cases whose outcome was known ``before`` the given UTC time.
+    It learns only from cases whose outcome was known before ``until``, a UTC time.
     """
-    known = cases.where(plus_micros("ts", horizon) < time_literal(before)).withColumn("label", F.col("turns_red").cast("int"))
+    known = cases.where(plus_micros("ts", horizon) < time_literal(until))
     if known.isEmpty():
         return None
-    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), LogisticRegression(regParam=1e-3, tol=1e-4)]
-    model = Pipeline(stages=stages).fit(known)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    regression = LogisticRegression(regParam=1e-3, tol=1e-4)
+    model = Pipeline(stages=[assembler, regression]).fit(known.withColumn("label", F.col("turns_red").cast("int")))
     model.save(location)
     return model
 

@@ -10,16 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import SECOND, micros_between
-from paceline.functions.measures import is_moving, is_plausible, plausible
-from paceline.operators.readings import placed
-from paceline.operators.series import Series, in_order
+from paceline.functions.measures import is_moving, is_plausible
+from paceline.operators.readings import placed, without_spikes
+from paceline.operators.series import Neighbours, Series, after, before, in_order
 from paceline.operators.skew import lookup
 from paceline.schemas import ELEVATION, PLAUSIBLE_RANGES, POWER, SPEED
 from paceline.session import materialise
 from paceline.sources.tables import Tables
 
 # Elevation comes in whole metres, so the rate of climb is taken over three readings to either side.
-CLIMB_REACH = 3
+CLIMB_NEIGHBOURS = Neighbours(back=["ts", ELEVATION], ahead=["ts", ELEVATION], distance=3)
 CLIMB_SPAN = (1 * SECOND, 90 * SECOND)
 
 MIN_SAMPLES = 50
@@ -34,18 +34,10 @@ _STEEPEST_CLIMB_RATE = 2.0
 _CALIBRATION_PRIOR_WATTS = 2000.0
 
 
-def with_climb_rate(rows: DataFrame, series: Series) -> DataFrame:
-    """Add ``climb``, in metres per second; null where the surrounding readings are too close or too far apart."""
-    rows = series.neighbours(
-        rows,
-        ts_before=("ts", -CLIMB_REACH),
-        ts_after=("ts", CLIMB_REACH),
-        elevation_before=(ELEVATION, -CLIMB_REACH),
-        elevation_after=(ELEVATION, CLIMB_REACH),
-    )
-    span = micros_between("ts_before", "ts_after")
-    rise = F.col("elevation_after") - F.col("elevation_before")
-    return rows.withColumn("climb", F.when(span.between(*CLIMB_SPAN), rise / (span / SECOND)))
+def climb_rate() -> Column:
+    """In metres per second; null where the surrounding readings are too close together or too far apart."""
+    span = micros_between(before("ts"), after("ts"))
+    return F.when(span.between(*CLIMB_SPAN), (after(ELEVATION) - before(ELEVATION)) / (span / SECOND))
 
 
 def _metres_per_second() -> Column:
@@ -75,13 +67,13 @@ def fit_per_device(readings: DataFrame) -> DataFrame:
     *terms, _ = names = list(values)
 
     def job(rows: DataFrame, series: Series) -> DataFrame:
-        samples = with_climb_rate(rows, series).where(is_moving() & (F.col(POWER) > 0) & F.col("climb").isNotNull())
+        samples = rows.where(is_moving() & (F.col(POWER) > 0)).withColumn("climb", climb_rate()).dropna(subset="climb")
         products = [F.sum(values[a] * values[b]).alias(f"{a}_{b}") for a, b in combinations_with_replacement(names, 2)]
         varied = F.min(SPEED) < F.max(SPEED)
         return samples.groupBy("device_id").agg(F.count("*").alias("samples"), varied.alias("varied"), *products)
 
-    kept = placed(readings.where(is_plausible(ELEVATION)), SPEED, plausible(POWER).alias(POWER), ELEVATION)
-    sums = in_order(kept, job).where(F.col("samples") >= MIN_SAMPLES)
+    kept = placed(readings.where(is_plausible(ELEVATION)), SPEED, ELEVATION, *without_spikes(POWER))
+    sums = in_order(kept, job, CLIMB_NEIGHBOURS).where(F.col("samples") >= MIN_SAMPLES)
     sums = sums.withColumns({f"{term}_scale": F.when(F.col("varied"), F.col(f"{term}_{term}")) for term in terms})
     for index, term in enumerate(terms):
         sums = _eliminate(sums, term, names[index + 1 :])
@@ -106,7 +98,8 @@ def _fleet_model(training: DataFrame, terms: dict[str, Column]) -> Column:
         return F.lit(0.0)
     features = VectorAssembler(inputCols=list(terms), outputCol="features").transform(training.withColumns(terms))
     model = LinearRegression(labelCol=POWER, solver="normal", regParam=1e-6).fit(features)
-    return sum((float(weight) * term for weight, term in zip(model.coefficients, terms.values())), F.lit(model.intercept))
+    weighted = [float(weight) * term for weight, term in zip(model.coefficients, terms.values())]
+    return sum(weighted, F.lit(model.intercept))
 
 
 def impute_power(readings: DataFrame, hold_out_every: int = HOLD_OUT_EVERY) -> DataFrame:
@@ -116,13 +109,10 @@ def impute_power(readings: DataFrame, hold_out_every: int = HOLD_OUT_EVERY) -> D
     The power of neighbouring readings is not used: a device without a meter has none, and the error on the test
     rows should tell how good the filled values are.
     """
-
-    def job(rows: DataFrame, series: Series) -> DataFrame:
-        climb = F.when(F.abs("climb") <= _STEEPEST_CLIMB_RATE, F.col("climb")).otherwise(0.0)
-        return with_climb_rate(rows, series).select("reading_id", "device_id", SPEED, POWER, climb.alias("climb"))
-
-    measures = SPEED, plausible(POWER).alias(POWER), plausible(ELEVATION).alias(ELEVATION)
-    rows = materialise(in_order(placed(readings.where(is_plausible(SPEED)), *measures), job))
+    known = placed(readings.where(is_plausible(SPEED)), SPEED, *without_spikes(POWER, ELEVATION))
+    climb = F.when(F.abs("climb") <= _STEEPEST_CLIMB_RATE, F.col("climb")).otherwise(0.0)
+    rows = in_order(known, neighbours=CLIMB_NEIGHBOURS).withColumn("climb", climb_rate())
+    rows = materialise(rows.select("reading_id", "device_id", SPEED, POWER, climb.alias("climb")))
     role = F.when(F.col(POWER).isNull(), "fill").when(F.col("reading_id") % hold_out_every == 0, "test")
     training = rows.where(role.isNull())
 

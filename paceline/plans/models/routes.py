@@ -17,11 +17,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.measures import plausible
 from paceline.operators.components import connected_components
 from paceline.operators.ranking import best_per_key
-from paceline.operators.readings import RIDE_GAP, placed, with_gap_before, with_ride_start
-from paceline.operators.series import LATEST, SUM, Series, in_order
+from paceline.operators.readings import RIDE_GAP, gap_before, placed, with_ride_start, without_spikes
+from paceline.operators.series import LATEST, SUM, Neighbours, Series, before, in_order
 from paceline.operators.skew import lookup
 from paceline.schemas import ELEVATION, SPEED
 from paceline.session import materialise
@@ -46,8 +45,8 @@ def ride_profiles(readings: DataFrame) -> DataFrame:
     """One row per ride, named by its first reading, with its ``profile``: a map from section to mean elevation."""
 
     def job(rows: DataFrame, series: Series) -> DataFrame:
-        rows = with_ride_start(with_gap_before(rows, series, previous_speed=(SPEED, -1)), series)
-        step = F.when(F.col("gap_us") <= RIDE_GAP, F.coalesce("previous_speed", SPEED) * F.col("gap_us"))
+        rows = with_ride_start(rows, series)
+        step = F.when(gap_before() <= RIDE_GAP, F.coalesce(before(SPEED), SPEED) * gap_before())
         rows = series.per("started_at").running(rows, ridden=(SUM, F.coalesce(step, F.lit(0))))
         metres = F.col("ridden") / 3_600_000
         section = F.floor(F.log1p(metres * SECTION_GROWTH / FIRST_SECTION_M) / math.log1p(SECTION_GROWTH)).cast("int")
@@ -61,7 +60,7 @@ def ride_profiles(readings: DataFrame) -> DataFrame:
             F.map_from_entries(F.collect_list(known)).alias("profile"),
         )
 
-    return in_order(placed(readings, plausible(SPEED).alias(SPEED), plausible(ELEVATION).alias(ELEVATION)), job)
+    return in_order(placed(readings, *without_spikes(SPEED, ELEVATION)), job, Neighbours(back=["ts", SPEED]))
 
 
 def _buckets(profile: Column) -> Column:
@@ -91,13 +90,15 @@ def _candidates(rides: DataFrame) -> DataFrame:
     """Pairs of a ride and a longer ``other`` with which it shares a bucket."""
 
     def job(members: DataFrame, series: Series) -> DataFrame:
-        members = series.neighbours(members, next_longer=("ride_id", -1))
-        members = series.running(members, longest=(LATEST, F.when(F.col("next_longer").isNull(), F.col("ride_id"))))
-        others = F.explode(F.array("next_longer", "longest")).alias("other")
-        return members.where(F.col("next_longer").isNotNull()).select("ride_id", others)
-
-    members = rides.select("ride_id", (-F.col("distance_km")).alias("shortness"), F.explode(_buckets(F.col("profile"))).alias("bucket"))
-    return in_order(members, job, key="bucket", order=["shortness", "ride_id"], copies=False).distinct()
+        next_longer = before("ride_id")
+        members = series.running(members, longest=(LATEST, F.when(next_longer.isNull(), F.col("ride_id"))))
+        others = F.explode(F.array(next_longer, F.col("longest"))).alias("other")
+        return members.where(next_longer.isNotNull()).select("ride_id", others)
+
+    buckets = F.explode(_buckets(F.col("profile"))).alias("bucket")
+    members = rides.select("ride_id", (-F.col("distance_km")).alias("shortness"), buckets)
+    order = ["shortness", "ride_id"]
+    return in_order(members, job, Neighbours(back=["ride_id"]), "bucket", order, copies=False).distinct()
 
 
 def group_routes(readings: DataFrame) -> DataFrame:

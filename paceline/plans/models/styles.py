@@ -17,9 +17,15 @@ STYLES = 4
 MIN_READINGS = 30
 TRAITS = ("mean_speed", "stddev_speed", "mean_power")
 
-_STARTS = 3
+_MAX_STARTS = 5
 _MAX_ITERATIONS = 300
 
+# Centres have settled when none moves by this many standard deviations.
+_SETTLED = 0.005
+
+# A result is accepted at once if it leaves no more than this share of the variance unexplained.
+_GOOD_ENOUGH = 0.4
+
 
 def riding_traits(readings: DataFrame) -> DataFrame:
     """Pace, variability and power of each device that has enough readings on the move."""
@@ -39,10 +45,17 @@ def riding_traits(readings: DataFrame) -> DataFrame:
     )
 
 
-def _best_of_starts(points: DataFrame, styles: int) -> KMeansModel:
-    """K-means can settle badly or leave a cluster empty, so the best of several starts is kept."""
-    models = [KMeans(k=styles, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3).fit(points) for seed in range(_STARTS)]
-    return min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
+def _cluster(points: DataFrame, styles: int) -> KMeansModel:
+    """K-means can settle badly or leave a cluster empty. It is then started again, and the best result is kept."""
+    total_spread = points.count() * len(TRAITS)
+    attempts = []
+    for seed in range(_MAX_STARTS):
+        model = KMeans(k=styles, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED).fit(points)
+        empty, cost = model.summary.clusterSizes.count(0), model.summary.trainingCost
+        attempts.append((empty, cost, seed, model))
+        if not empty and cost <= _GOOD_ENOUGH * total_spread:
+            break
+    return min(attempts)[-1]
 
 
 def cluster_styles(traits: DataFrame, styles: int = STYLES) -> DataFrame:
@@ -53,7 +66,7 @@ def cluster_styles(traits: DataFrame, styles: int = STYLES) -> DataFrame:
     vectors = VectorAssembler(inputCols=list(TRAITS), outputCol="traits").transform(traits)
     points = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(vectors).transform(vectors)
     with persisted(points):
-        assigned = _best_of_starts(points, styles).transform(points)
+        assigned = _cluster(points, styles).transform(points)
         slowest_first = assigned.groupBy("prediction").agg(F.avg("mean_speed").alias("pace")).orderBy("pace").collect()
     number = F.array_position(F.lit([row.prediction for row in slowest_first]), F.col("prediction")) - 1
     return assigned.select(*traits.columns, number.cast("int").alias("cluster"))

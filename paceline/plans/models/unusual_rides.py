@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import SECOND
-from paceline.functions.measures import is_plausible, is_red, plausible
-from paceline.operators.readings import placed
+from paceline.functions.measures import is_plausible, is_red
+from paceline.operators.readings import PREVIOUS_READING, placed, without_spikes
 from paceline.operators.registry import lowest_thresholds
-from paceline.operators.series import Series, in_order, running_total
-from paceline.plans.rides.summaries import ride_steps
+from paceline.operators.series import Series, before, in_order, running_total
+from paceline.plans.rides.summaries import number_rides
 from paceline.schemas import ELEVATION, MEASURES, POWER, SPEED
 from paceline.session import materialise
 from paceline.sources.tables import Tables
@@ -49,9 +49,9 @@ def describe_rides(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """One row per ride of some length with the signs that can be read from the ride alone."""
 
     def job(rows: DataFrame, series: Series) -> DataFrame:
-        steps = ride_steps(series.join(rows, lowest_thresholds(thresholds), "left"), series)
+        steps = number_rides(series.join(rows, lowest_thresholds(thresholds), "left"), series)
         speed, power, v = F.col(SPEED), F.col(POWER), F.col(SPEED) / 3.6
-        climb = F.try_divide(F.col(ELEVATION) - F.col("previous_elevation"), F.col("step_us") / SECOND)
+        climb = F.try_divide(F.col(ELEVATION) - before(ELEVATION), F.col("step_us") / SECOND)
         jumps = F.abs(climb) > _JUMP_METRES_PER_SECOND
         needed = F.when(power.isNotNull() & ~jumps, _ROLLING * v + _DRAG * v * v * v + _CLIMBING * climb)
         given = F.avg(F.when(needed.isNotNull(), power))
@@ -65,13 +65,13 @@ def describe_rides(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
             F.avg(F.when((climb > 0) & ~jumps, speed)).alias("climbing_speed"),
             F.try_divide(F.avg(needed) - given, F.abs(F.avg(needed)) + given + 100).alias("power_shortfall"),
             _share(F.col("has_spike")).alias("spike_share"),
-            _share((power > 0) & (power == F.col("previous_power"))).alias("stuck_share"),
+            _share((power > 0) & (power == before(POWER))).alias("stuck_share"),
             _share(jumps).alias("jump_share"),
         )
 
     has_spike = reduce(or_, [~is_plausible(measure) for measure in MEASURES]).alias("has_spike")
-    rows = placed(readings, has_spike, *[plausible(measure).alias(measure) for measure in MEASURES])
-    return in_order(rows, job).where(F.col("readings") >= MIN_READINGS).drop("ride")
+    rows = placed(readings, has_spike, *without_spikes(*MEASURES))
+    return in_order(rows, job, PREVIOUS_READING).where(F.col("readings") >= MIN_READINGS).drop("ride")
 
 
 def with_habits(rides: DataFrame) -> DataFrame:
@@ -103,20 +103,25 @@ def learn_normal(rides: DataFrame) -> dict[str, tuple[float, float]]:
     }
 
 
+def _evidence(score: Column, sign: str | None, cause: str | None) -> Column:
+    names = [F.lit(text).cast("string").alias(name) for name, text in (("sign", sign), ("cause", cause))]
+    return F.struct(score.alias("score"), *names)
+
+
 def rank_rides(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """All rides from the most unusual down.
 
     ``score`` is the number of spreads by which the ride's strongest ``sign`` lies above normal, and ``suspicion``
     is what that suggests, or null for an ordinary ride.
     """
-    rides = with_habits(materialise(describe_rides(readings, thresholds)))
-    evidence = [
-        F.struct(((F.col(sign) - median) / spread).alias("score"), F.lit(sign).alias("sign"), F.lit(SIGNS[sign][0]).alias("cause"))
+    described = materialise(describe_rides(readings, thresholds))
+    rides = with_habits(described)
+    evidence = [_evidence(F.lit(0.0), None, None)] + [
+        _evidence((F.col(sign) - median) / spread, sign, SIGNS[sign][0])
         for sign, (median, spread) in learn_normal(rides).items()
     ]
-    nothing = F.struct(F.lit(0.0).alias("score"), F.lit(None).cast("string").alias("sign"), F.lit(None).cast("string").alias("cause"))
     strongest = F.col("strongest")
-    scored = rides.withColumn("strongest", F.array_max(F.array(nothing, *evidence))).select(
+    scored = rides.withColumn("strongest", F.array_max(F.array(*evidence))).select(
         "device_id",
         "started_at",
         "ended_at",
@@ -128,8 +133,8 @@ def rank_rides(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
         strongest["sign"].alias("sign"),
         F.when(strongest["score"] >= UNUSUAL_SCORE, strongest["cause"]).alias("suspicion"),
     )
-    order = ["normality", "device_id", "started_at"]
-    ranked = running_total(scored.withColumn("normality", -F.col("score")), order, F.lit(1), "position")
+    sortable = scored.withColumn("normality", -F.col("score"))
+    ranked = running_total(sortable, ["normality", "device_id", "started_at"], F.lit(1), "position", described.count())
     return ranked.select("position", *scored.columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paceline.operators.ranking import best_per_key
 from paceline.operators.registry import apply_changes, is_removal, last_changes, with_device
-from paceline.operators.series import Series, in_order
+from paceline.operators.series import Neighbours, after, in_order
 from paceline.plans.registry.load import THRESHOLD_TABLE
 from paceline.schemas import THRESHOLD_CHANGES, THRESHOLDS
 from paceline.sinks.store import Store
@@ -33,16 +33,14 @@ def merge_changes(changes: DataFrame, registry: Store) -> None:
 
 def validity_periods(thresholds: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per version of a registration, valid from ``valid_from`` up to but excluding ``valid_to``."""
-
-    def until_next_change(edits: DataFrame, series: Series) -> DataFrame:
-        return series.neighbours(edits, valid_to=("changed_at", 1))
-
     edits = with_device(changes)
     counted = best_per_key(edits, ["device_id", "changed_at"], ["change_id"])
-    edited = in_order(counted, until_next_change, order=["changed_at"], copies=False).where(~is_removal())
+    edited = in_order(counted, neighbours=Neighbours(ahead=["changed_at"]), order=["changed_at"], copies=False)
+    period = {"valid_from": F.col("changed_at"), "valid_to": after("changed_at")}
+    edited = edited.where(~is_removal()).withColumns(period)
     first_edits = edits.groupBy("device_id").agg(F.min("changed_at").alias("valid_to"))
     starting = with_device(thresholds).distinct().join(first_edits, "device_id", "left")
-    versions = edited.withColumnRenamed("changed_at", "valid_from").unionByName(starting, allowMissingColumns=True)
+    versions = edited.unionByName(starting, allowMissingColumns=True)
     return versions.select("device_id", "cyclist", "threshold_speed", "valid_from", "valid_to", "change_id")
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import SECOND, day_of, from_micros, to_micros
-from paceline.functions.measures import plausible
-from paceline.operators.readings import placed, with_hold
+from paceline.operators.readings import NEXT_TIME, is_last_of_its_instant, placed, with_hold, without_spikes
 from paceline.operators.series import LATEST, SUM, Series, in_order
 from paceline.schemas import POWER
 from paceline.sources.tables import Tables
@@ -21,6 +20,20 @@ EFFORT_GAP = 30 * SECOND
 LOAD_DAYS = {"fitness": 42, "fatigue": 7}
 
 
+def _marks(rows: DataFrame, series: Series) -> DataFrame:
+    """For each instant with a reading: the power from then on, and the work and the breaks in the data before it."""
+    rows = with_hold(rows.where(is_last_of_its_instant()), EFFORT_GAP)
+    rows = rows.withColumn("covering", F.when(F.col("held_us") > 0, F.col(POWER)))
+    work, is_break = F.coalesce(F.col("covering") * F.col("held_us"), F.lit(0)), F.isnull("covering").cast("int")
+    return series.running(rows, work=(SUM, work), breaks=(SUM, is_break)).select(
+        "device_id",
+        to_micros("ts").alias("micros"),
+        "covering",
+        (F.col("work") - work).alias("work"),
+        (F.col("breaks") - is_break).alias("breaks"),
+    )
+
+
 def best_efforts(readings: DataFrame, durations: Sequence[int] = EFFORT_SECONDS) -> DataFrame:
     """Each device's highest time-weighted mean power over each duration, in seconds, without a break in its data.
 
@@ -29,33 +42,23 @@ def best_efforts(readings: DataFrame, durations: Sequence[int] = EFFORT_SECONDS)
     """
 
     def job(rows: DataFrame, series: Series) -> DataFrame:
-        rows = with_hold(rows, series, EFFORT_GAP).where(~F.col("ts").eqNullSafe(F.col("next_ts")))
-        covering = F.when(F.col("held_us") > 0, F.col(POWER))
-        work, is_break = F.coalesce(covering * F.col("held_us"), F.lit(0)), covering.isNull().cast("int")
-        rows = series.running(rows, work_through=(SUM, work), breaks_through=(SUM, is_break))
-        marks = rows.select(
-            "device_id",
-            F.struct(
-                to_micros("ts").alias("micros"),
-                covering.alias("power"),
-                (F.col("work_through") - work).alias("work"),
-                (F.col("breaks_through") - is_break).alias("breaks"),
-            ).alias("mark"),
-        )
-        mark, last, duration, at = F.col("mark"), F.col("last"), F.col("duration_s"), F.col("at")
+        duration, at, end = F.col("duration_s"), F.col("at"), F.col("end")
         # Duration 0 is the reading itself, which sorts before the efforts that end at its time.
-        offsets = F.when(mark["power"].isNull(), F.lit([0])).otherwise(F.lit([0, *durations]))
-        events = marks.withColumn("duration_s", F.explode(offsets))
-        events = events.withColumn("at", mark["micros"] + duration.cast("long") * SECOND)
-        ends = series.by("at", "duration_s").running(events, last=(LATEST, F.when(duration == 0, mark)))
-        remainder = F.when(at == last["micros"], 0).otherwise(last["power"] * (at - last["micros"]))
-        efforts = ends.where((duration > 0) & (last["breaks"] == mark["breaks"]) & remainder.isNotNull()).select(
-            "device_id", "duration_s", (last["work"] + remainder - mark["work"]).alias("work"), mark["micros"].alias("start")
+        offsets = F.when(F.isnull("covering"), F.lit([0])).otherwise(F.lit([0, *durations]))
+        events = _marks(rows, series).withColumn("duration_s", F.explode(offsets))
+        events = events.withColumn("at", F.col("micros") + duration.cast("long") * SECOND)
+        reading = F.when(duration == 0, F.struct("micros", "covering", "work", "breaks"))
+        remainder = F.when(at == end["micros"], 0).otherwise(end["covering"] * (at - end["micros"]))
+        efforts = (
+            series.by("at", "duration_s")
+            .running(events, end=(LATEST, reading))
+            .where((duration > 0) & (end["breaks"] == F.col("breaks")) & remainder.isNotNull())
         )
-        best = F.max(F.struct("work", (-F.col("start")).alias("earliness")))
+        work = end["work"] + remainder - F.col("work")
+        best = F.max(F.struct(work.alias("work"), (-F.col("micros")).alias("earliness")))
         return efforts.groupBy("device_id", "duration_s").agg(best.alias("best"))
 
-    return in_order(placed(readings, plausible(POWER).alias(POWER)), job).select(
+    return in_order(placed(readings, *without_spikes(POWER)), job, NEXT_TIME).select(
         "device_id",
         "duration_s",
         (F.col("best.work") / SECOND / F.col("duration_s")).alias("best_watts"),
@@ -86,9 +89,9 @@ def daily_loads(readings: DataFrame) -> DataFrame:
 
     def work_per_day(rows: DataFrame, series: Series) -> DataFrame:
         work = F.coalesce(F.sum(F.col(POWER) * F.col("held_us")), F.lit(0)) / (1000 * SECOND)
-        return with_hold(rows, series).groupBy("device_id", day_of("ts").alias("day")).agg(work.alias("work_kj"))
+        return with_hold(rows).groupBy("device_id", day_of("ts").alias("day")).agg(work.alias("work_kj"))
 
-    days = in_order(placed(readings, plausible(POWER).alias(POWER)), work_per_day)
+    days = in_order(placed(readings, *without_spikes(POWER)), work_per_day, NEXT_TIME)
     no_states = F.array().cast("array<struct<day:date,work_kj:double,fitness:double,fatigue:double>>")
     active = F.sort_array(F.collect_list(F.struct("day", "work_kj")))
     states = days.groupBy("device_id").agg(F.aggregate(active, no_states, _after_day).alias("states"))

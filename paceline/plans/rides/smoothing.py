@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import SECOND, floor_to, from_micros, to_micros
-from paceline.functions.measures import plausible
-from paceline.operators.readings import placed
+from paceline.operators.readings import placed, without_spikes
 from paceline.operators.series import SUM, Series, in_order
 from paceline.schemas import MEASURES, POWER, SPEED
 from paceline.sources.tables import Tables
@@ -50,7 +49,7 @@ def trailing_means(readings: DataFrame, window: int = TRAILING_WINDOW) -> DataFr
             F.try_divide("power_sum", "powers").alias("mean_power"),
         )
 
-    return in_order(placed(readings, plausible(SPEED).alias(SPEED), plausible(POWER).alias(POWER)), job)
+    return in_order(placed(readings, *without_spikes(SPEED, POWER)), job)
 
 
 def onto_grid(readings: DataFrame, step: int = GRID_STEP, fresh_steps: int = FRESH_GRID_STEPS) -> DataFrame:

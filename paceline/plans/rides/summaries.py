@@ -6,11 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import HOUR, SECOND, micros_between
-from paceline.functions.measures import is_plausible, is_red, plausible
-from paceline.operators.readings import RIDE_GAP, next_time_where, placed, with_gap_before
+from paceline.functions.measures import is_plausible, is_red
+from paceline.operators.readings import (
+    PREVIOUS_READING,
+    RIDE_GAP,
+    gap_after,
+    gap_before,
+    measure_changes,
+    next_time_where,
+    placed,
+    without_spikes,
+)
 from paceline.operators.registry import lowest_thresholds, riders
-from paceline.operators.series import Series, in_order
-from paceline.schemas import ELEVATION, MEASURE_NAMES, MEASURES, POWER, SPEED
+from paceline.operators.series import Neighbours, Series, after, before, in_order
+from paceline.schemas import ELEVATION, MEASURES, POWER, SPEED
 from paceline.sources.tables import Tables
 
 CLIMB_GAP = 60 * SECOND
@@ -21,101 +30,95 @@ SLOWDOWN_WITHIN = 5 * SECOND
 RIDING_ON_SPEED = 10
 RIDING_ON_WITHIN = 60 * SECOND
 
-# For Series.neighbours: every measure of the reading before.
-PREVIOUS_MEASURES = {f"previous_{name}": (measure, -1) for measure, name in MEASURE_NAMES.items()}
-
-
-def measure_changes() -> list[Column]:
-    """Each measure minus the previous one, in 64 bits because spikes reach the 32-bit limits."""
-    return [
-        (F.col(measure).cast("long") - F.col(f"previous_{name}")).alias(f"{name}_change")
-        for measure, name in MEASURE_NAMES.items()
-    ]
-
 
 def changes_per_rider(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """How each measure differs from the reading before; null on a rider's first reading or if either value is."""
 
     def job(rows: DataFrame, series: Series) -> DataFrame:
-        rows = series.join(series.neighbours(rows, **PREVIOUS_MEASURES), riders(thresholds))
-        return rows.select("reading_id", "cyclist", "device_id", "ts", *measure_changes())
+        pairs = series.join(rows, riders(thresholds))
+        return pairs.select("reading_id", "cyclist", "device_id", "ts", *measure_changes())
 
-    return in_order(placed(readings, *MEASURES), job)
+    return in_order(placed(readings, *MEASURES), job, PREVIOUS_READING)
 
 
-def ride_steps(rows: DataFrame, series: Series) -> DataFrame:
-    """Number the rides, and add the previous measures and ``step_us``, the time since the ride's reading before."""
-    rows = with_gap_before(rows, series, **PREVIOUS_MEASURES)
-    rows = rows.withColumn("step_us", F.when(F.col("gap_us") <= RIDE_GAP, F.col("gap_us")))
+def number_rides(rows: DataFrame, series: Series) -> DataFrame:
+    """Add the number of the ``ride``, and ``step_us``: the time since the reading before, if it is of the same ride."""
+    rows = rows.withColumn("step_us", F.when(gap_before() <= RIDE_GAP, gap_before()))
     return series.number_runs(rows, ride=F.col("step_us").isNull())
 
 
-def ride_totals() -> list[Column]:
-    """Aggregates over :func:`ride_steps`. Sums stay whole numbers until the end, so their order cannot matter."""
+def summarise_rides(readings: DataFrame) -> DataFrame:
+    """One row per ride with its distance, work and climbing. Spikes count as missing.
+
+    Sums stay whole numbers until the end, so the order in which tasks add them cannot matter.
+    """
 
     def total(amount: Column) -> Column:
         return F.coalesce(F.sum(amount), F.lit(0))
 
-    step = F.col("step_us")
-    rise = F.when(step.isNotNull(), F.col(ELEVATION) - F.col("previous_elevation"))
-    return [
-        F.min("ts").alias("started_at"),
-        F.max("ts").alias("ended_at"),
-        F.count("*").alias("readings"),
-        (total(F.col("previous_speed") * step) / HOUR).alias("distance_km"),
-        (total(F.col("previous_power") * step) / (1000 * SECOND)).alias("work_kj"),
-        total(F.greatest(rise, F.lit(0))).alias("ascent_m"),
-        F.max(SPEED).alias("max_speed"),
-    ]
-
+    def job(rows: DataFrame, series: Series) -> DataFrame:
+        step = F.col("step_us")
+        rise = F.when(step.isNotNull(), F.col(ELEVATION) - before(ELEVATION))
+        rides = number_rides(rows, series).groupBy("device_id", "ride")
+        return rides.agg(
+            F.min("ts").alias("started_at"),
+            F.max("ts").alias("ended_at"),
+            F.count("*").alias("readings"),
+            (total(before(SPEED) * step) / HOUR).alias("distance_km"),
+            (total(before(POWER) * step) / (1000 * SECOND)).alias("work_kj"),
+            total(F.greatest(rise, F.lit(0))).alias("ascent_m"),
+            F.max(SPEED).alias("max_speed"),
+        )
 
-def summarise_rides(readings: DataFrame) -> DataFrame:
-    """One row per ride with its distance, work and climbing. Spikes count as missing."""
+    return in_order(placed(readings, *without_spikes(*MEASURES)), job, PREVIOUS_READING).drop("ride")
 
-    def job(rows: DataFrame, series: Series) -> DataFrame:
-        return ride_steps(rows, series).groupBy("device_id", "ride").agg(*ride_totals()).drop("ride")
 
-    return in_order(placed(readings, *[plausible(measure).alias(measure) for measure in MEASURES]), job)
+def _levels(rows: DataFrame, series: Series) -> DataFrame:
+    """One row per elevation in each stretch that never falls, with the readings that reach and leave it."""
+    elevation = F.col(ELEVATION)
+    rows = rows.withColumns(
+        {
+            "unbroken": (gap_before() <= CLIMB_GAP) & (elevation >= before(ELEVATION)),
+            "leaves": (gap_after() <= CLIMB_GAP) & (after(ELEVATION) > elevation),
+        }
+    )
+    reaches, leaves = F.col("unbroken") & (elevation > before(ELEVATION)), F.col("leaves")
+    # A stretch's first reading only counts if the climb starts with it, which drops most of a descent right here.
+    rows = series.number_runs(rows, stretch=~F.col("unbroken")).where(F.col("unbroken") | leaves)
+    return rows.groupBy("device_id", "stretch", ELEVATION).agg(
+        F.max(F.when(reaches, F.col("ts"))).alias("reached_at"),
+        F.max(F.when(reaches, F.col(POWER))).alias("reached_power"),
+        F.max(F.when(leaves, F.col("ts"))).alias("left_at"),
+        F.max(F.when(leaves, F.col(POWER))).alias("left_power"),
+        F.max(F.when(leaves, F.col("reading_id"))).alias("left_id"),
+        F.sum(POWER).alias("power_sum"),
+        F.count(POWER).alias("powers"),
+    )
 
 
 def find_climbs(readings: DataFrame) -> DataFrame:
     """Stretches in which elevation never falls and gains enough, without their level beginning and end."""
 
     def job(rows: DataFrame, series: Series) -> DataFrame:
-        rows = with_gap_before(
-            rows, series, previous_elevation=(ELEVATION, -1), next_elevation=(ELEVATION, 1), next_ts=("ts", 1)
-        )
-        elevation, unbroken = F.col(ELEVATION), F.col("gap_us") <= CLIMB_GAP
-        rows = series.number_runs(rows, stretch=~unbroken | (elevation < F.col("previous_elevation")))
-        steps_in = unbroken & (elevation > F.col("previous_elevation"))
-        steps_out = (micros_between("ts", "next_ts") <= CLIMB_GAP) & (F.col("next_elevation") > elevation)
-        levels = rows.groupBy("device_id", "stretch", ELEVATION).agg(
-            F.max(F.when(steps_in, F.col("ts"))).alias("reached_at"),
-            F.max(F.when(steps_in, F.col(POWER))).alias("reached_power"),
-            F.max(F.when(steps_out, F.col("ts"))).alias("left_at"),
-            F.max(F.when(steps_out, F.col(POWER))).alias("left_power"),
-            F.max(F.when(steps_out, F.col("reading_id"))).alias("left_id"),
-            F.sum(POWER).alias("power_sum"),
-            F.count(POWER).alias("powers"),
-        )
         # Of the lowest level only the reading that leaves it counts, and of the highest only the one that reaches it.
         lowest = F.col("reached_at").isNull()
         between = ~lowest & F.col("left_at").isNotNull()
         end_power = F.coalesce("left_power", "reached_power")
         power_sum = F.sum(F.when(between, F.col("power_sum")).otherwise(end_power))
         powers = F.sum(F.when(between, F.col("powers")).when(end_power.isNotNull(), 1))
-        return levels.groupBy("device_id", "stretch").agg(
+        stretches = _levels(rows, series).groupBy("device_id", "stretch")
+        return stretches.agg(
             F.max(F.when(lowest, F.col("left_id"))).alias("first_reading_id"),
             F.min("left_at").alias("started_at"),
             F.max("reached_at").alias("ended_at"),
-            (F.max(elevation) - F.min(elevation)).alias("gain_m"),
+            (F.max(ELEVATION) - F.min(ELEVATION)).alias("gain_m"),
             F.try_divide(power_sum, powers).alias("mean_power"),
         )
 
-    kept = placed(readings.where(is_plausible(ELEVATION)), ELEVATION, plausible(POWER).alias(POWER))
+    kept = placed(readings.where(is_plausible(ELEVATION)), ELEVATION, *without_spikes(POWER))
     hours = micros_between("started_at", "ended_at") / HOUR
     return (
-        in_order(kept, job)
+        in_order(kept, job, Neighbours(back=["ts", ELEVATION], ahead=["ts", ELEVATION]))
         .where(F.col("gain_m") >= MIN_CLIMB_GAIN)
         .withColumn("metres_per_hour", F.try_divide("gain_m", hours))
         .select("first_reading_id", "device_id", "started_at", "ended_at", "gain_m", "metres_per_hour", "mean_power")
@@ -126,19 +129,20 @@ def find_slowdowns(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Sharp drops in speed, whether the rider was red just before, and when they were moving again."""
 
     def job(rows: DataFrame, series: Series) -> DataFrame:
-        rows = with_gap_before(rows, series, speed_before=(SPEED, -1))
-        sudden = F.col("gap_us").between(1, SLOWDOWN_WITHIN) & (F.col("speed_before") - F.col(SPEED) >= SLOWDOWN_DROP)
-        drops = next_time_where(rows, series, sudden, F.col(SPEED) >= RIDING_ON_SPEED, "moving_at")
+        speed = F.col(SPEED)
+        sudden = (before(SPEED) - speed >= SLOWDOWN_DROP) & gap_before().between(1, SLOWDOWN_WITHIN)
+        drops = next_time_where(rows, series, sudden, speed >= RIDING_ON_SPEED, "moving_at")
         return series.join(drops, lowest_thresholds(thresholds), "left")
 
+    kept = placed(readings.where(is_plausible(SPEED)), SPEED)
     soon_enough = micros_between("ts", "moving_at") <= RIDING_ON_WITHIN
-    return in_order(placed(readings.where(is_plausible(SPEED)), SPEED), job).select(
+    return in_order(kept, job, Neighbours(back=["ts", SPEED])).select(
         "reading_id",
         "device_id",
         "ts",
-        "speed_before",
+        before(SPEED).alias("speed_before"),
         F.col(SPEED).alias("speed_after"),
-        is_red("speed_before").alias("was_red"),
+        is_red(before(SPEED)).alias("was_red"),
         F.when(soon_enough, F.col("moving_at")).alias("rode_on_at"),
     )
 

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import from_micros, to_micros
 from paceline.functions.measures import is_plausible
-from paceline.operators.readings import placed, with_gap_before, with_ride_start
-from paceline.operators.series import SUM, Series, in_order
+from paceline.operators.readings import is_last_of_its_instant, placed, with_ride_start
+from paceline.operators.series import SUM, Neighbours, Series, in_order
 from paceline.schemas import ELEVATION
 from paceline.session import send_with_tasks
 from paceline.sources.tables import Tables
@@ -21,41 +21,37 @@ TOLERANCE_M = 2
 # No task holds more of a ride than this. A longer ride is thinned in pieces that share their end points.
 PIECE_READINGS = 50_000
 
-Trace = list[tuple[int, int]]
 
-
-def _reachable(trace: Trace, start: int, tolerance: int) -> Iterator[int]:
+def _reachable(times: list[int], heights: list[int], start: int, tolerance: int) -> list[int]:
     """The points to which a line from ``start`` passes all points in between within ``tolerance``."""
-    time, height = trace[start]
-    low, high = -math.inf, math.inf
-    for end in range(start + 1, len(trace)):
-        span, rise = trace[end][0] - time, trace[end][1] - height
+    time, height, low, high, ends = times[start], heights[start], -math.inf, math.inf, []
+    for end in range(start + 1, len(times)):
+        span, rise = times[end] - time, heights[end] - height
         if low <= rise / span <= high:
-            yield end
+            ends.append(end)
         low, high = max(low, (rise - tolerance) / span), min(high, (rise + tolerance) / span)
         if low > high:
-            return
+            break
+    return ends
 
 
-def _points_needed_at_least(trace: Trace, tolerance: int) -> int:
+def _needs_at_least(times: list[int], heights: list[int], tolerance: int, points: float) -> bool:
     """Two points under one valid line reach each other at twice the tolerance, so each failure there costs a line."""
-    start, points = 0, 1
-    while start < len(trace) - 1:
-        for end, reached in enumerate(_reachable(trace, start, 2 * tolerance), start + 1):
-            if reached != end:
-                break
-            start = end
-        points += 1
-    return points
+    start, needed = 0, 1
+    while needed < points and start < len(times) - 1:
+        ends = _reachable(times, heights, start, 2 * tolerance)
+        start += sum(end == unbroken for unbroken, end in enumerate(ends, start + 1))
+        needed += 1
+    return needed >= points
 
 
-def _fewest_points(trace: Trace, tolerance: int) -> list[int]:
+def fewest_points(times: list[int], heights: list[int], tolerance: int) -> list[int]:
     """The smallest valid subset, by a breadth-first search. Quadratic at worst."""
-    came_from, frontier, last = {0: 0}, [0], len(trace) - 1
+    came_from, frontier, last = {0: 0}, [0], len(times) - 1
     for start in frontier:
         if last in came_from:
             break
-        fresh = [end for end in _reachable(trace, start, tolerance) if end not in came_from]
+        fresh = [end for end in _reachable(times, heights, start, tolerance) if end not in came_from]
         came_from.update(dict.fromkeys(fresh, start))
         frontier.extend(reversed(fresh))
     path = [last]
@@ -64,33 +60,34 @@ def _fewest_points(trace: Trace, tolerance: int) -> list[int]:
     return path[::-1]
 
 
-def points_to_keep(trace: Trace, tolerance: int) -> list[int]:
-    """Indexes that redraw ``(time, height)`` points within ``tolerance``, at most twice as many as must be.
+def points_to_keep(times: list[int], heights: list[int], tolerance: int) -> list[int]:
+    """Indexes that redraw a trace within ``tolerance``, and at most twice as many as the fewest that can.
 
-    Always jumping to the farthest reachable point is fast and nearly always provably good enough. Where the
-    lower bound does not prove it, the exact search runs.
+    Always jumping to the farthest reachable point is fast, and a lower bound nearly always proves it good enough.
+    Where it does not, the exact search runs.
     """
     kept = [0]
-    while kept[-1] < len(trace) - 1:
-        kept.append(max(_reachable(trace, kept[-1], tolerance)))
-    return kept if len(kept) <= 2 * _points_needed_at_least(trace, tolerance) else _fewest_points(trace, tolerance)
+    while kept[-1] < len(times) - 1:
+        kept.append(_reachable(times, heights, kept[-1], tolerance)[-1])
+    if _needs_at_least(times, heights, tolerance, len(kept) / 2):
+        return kept
+    return fewest_points(times, heights, tolerance)
 
 
 def thin_profiles(readings: DataFrame, tolerance: int = TOLERANCE_M, piece: int = PIECE_READINGS) -> DataFrame:
     """A subset of each ride's readings whose connecting lines pass all others within ``tolerance`` metres."""
     send_with_tasks(__name__)
 
-    @F.udf("array<int>", useArrow=True)
-    def keep(times: list[int], heights: list[int]) -> list[int]:
-        return points_to_keep(list(zip(times, heights)), tolerance)
+    @F.pandas_udf("array<int>")
+    def keep(times: pd.Series, heights: pd.Series) -> pd.Series:
+        return pd.Series([points_to_keep(t.tolist(), h.tolist(), tolerance) for t, h in zip(times, heights)])
 
     def job(rows: DataFrame, series: Series) -> DataFrame:
-        rows = series.neighbours(rows, next_ts=("ts", 1)).where(~F.col("ts").eqNullSafe(F.col("next_ts")))
-        rows = with_ride_start(with_gap_before(rows, series), series)
+        rows = with_ride_start(rows, series).where(is_last_of_its_instant())
         rows = series.per("started_at").running(rows, count=(SUM, F.lit(1)))
         index = F.col("count") - 1
-        own_piece = F.floor(index / piece)
-        pieces = F.when((index > 0) & (index % piece == 0), F.array(own_piece - 1, own_piece)).otherwise(F.array(own_piece))
+        own = F.floor(index / piece)
+        pieces = F.when((index > 0) & (index % piece == 0), F.array(own - 1, own)).otherwise(F.array(own))
         trace = F.sort_array(F.collect_list(F.struct(to_micros("ts").alias("micros"), ELEVATION, "reading_id")))
         traces = (
             rows.withColumn("piece", F.explode(pieces))
@@ -102,7 +99,8 @@ def thin_profiles(readings: DataFrame, tolerance: int = TOLERANCE_M, piece: int
         kept = F.filter("kept", lambda at: (at > 0) | (F.col("piece") == 0))
         return traces.select("device_id", "started_at", F.inline(F.transform(kept, lambda at: F.get("trace", at))))
 
-    return in_order(placed(readings.where(is_plausible(ELEVATION)), ELEVATION), job).select(
+    known = placed(readings.where(is_plausible(ELEVATION)), ELEVATION)
+    return in_order(known, job, Neighbours(back=["ts"], ahead=["ts"])).select(
         "reading_id",
         "device_id",
         F.col("started_at").alias("ride_started_at"),

@@ -26,7 +26,8 @@ _MAXIMA = ("max_speed", "last_arrived_at")
 
 
 def _daily_totals(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
-    rows = lookup(placed(readings, SPEED, POWER, "arrived_at").distinct(), lowest_thresholds(thresholds), profile=readings)
+    distinct = placed(readings, SPEED, POWER, "arrived_at").distinct()
+    rows = lookup(distinct, lowest_thresholds(thresholds), profile=readings)
     return rows.groupBy("device_id", day_of("ts").alias(DAY)).agg(
         F.count("*").alias("readings"),
         F.count_if(is_red()).alias("red_readings"),

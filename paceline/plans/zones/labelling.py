@@ -74,14 +74,16 @@ def newest_classified(readings: DataFrame, thresholds: DataFrame, count: int = P
     order = [*newest_first, F.asc_nulls_last("threshold_speed"), F.asc_nulls_last("cyclist")]
     newest = recent.distinct().orderBy(*newest_first).limit(count)
     pairs = newest.join(thresholds, "device_id").orderBy(*order).limit(count).withColumn("zone", zone())
-    return pairs.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "reading_id", *CLASSIFIED_COLUMNS)
+    position = F.row_number().over(Window.orderBy(*order))
+    return pairs.select(position.alias("position"), "reading_id", *CLASSIFIED_COLUMNS)
 
 
 def find_milestones(readings: DataFrame, thresholds: DataFrame, every: int = MILESTONE_EVERY) -> DataFrame:
     """The reading with which a load in arrival order writes each ``every``-th row, and the message for it."""
     distinct = with_device(readings).select("device_id", "arrived_at", "reading_id").distinct()
     weighted = lookup(distinct, registry_row_counts(thresholds), profile=readings).drop("device_id")
-    numbered = running_total(weighted, ["arrived_at", "reading_id"], F.col("registry_rows"), "last_row")
+    order = ["arrived_at", "reading_id"]
+    numbered = running_total(weighted, order, F.col("registry_rows"), "last_row", readings.count())
     # A reading with many registry rows can pass several milestones at once.
     first_passed = floor_to(F.col("last_row") - F.col("registry_rows"), every) + every
     return (

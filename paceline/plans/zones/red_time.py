@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import HOUR, SECOND, floor_time, floor_to, from_micros, micros_between, to_micros
-from paceline.functions.measures import is_moving, is_red, plausible
-from paceline.operators.readings import RIDE_GAP, placed, with_gap_before, with_hold
+from paceline.functions.measures import is_moving, is_red
+from paceline.operators.readings import (
+    NEXT_TIME,
+    RIDE_GAP,
+    gap_after,
+    placed,
+    starts_red_run,
+    with_hold,
+    without_spikes,
+)
 from paceline.operators.registry import lowest_thresholds, riders
-from paceline.operators.series import SUM, Series, in_order
+from paceline.operators.series import SUM, Neighbours, Series, after, in_order
 from paceline.operators.skew import lookup
 from paceline.schemas import ELEVATION, POWER, SPEED
 from paceline.session import materialise
@@ -26,10 +34,10 @@ def time_per_speed(readings: DataFrame, limit: int | None = RIDE_GAP) -> DataFra
     """
 
     def job(rows: DataFrame, series: Series) -> DataFrame:
-        speeds = with_hold(rows, series, limit).groupBy("device_id", SPEED)
+        speeds = with_hold(rows, limit).groupBy("device_id", SPEED)
         return speeds.agg(F.count("*").alias("readings"), F.sum("held_us").alias("held_us"))
 
-    return in_order(placed(readings, SPEED), job)
+    return in_order(placed(readings, SPEED), job, NEXT_TIME)
 
 
 def red_time_per_rider(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -46,32 +54,27 @@ def red_time_per_rider(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def starts_red_run() -> Column:
-    """Whether a red reading, given its ``gap_us`` and ``previous_speed``, is the first of an unbroken stay."""
-    return ~is_red("previous_speed") | (F.col("gap_us") > RIDE_GAP)
-
-
 def find_episodes(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Every unbroken run of red readings. It ends with the safe reading that follows, if one follows in time."""
 
     def job(rows: DataFrame, series: Series) -> DataFrame:
-        rows = series.join(rows, lowest_thresholds(thresholds))
-        red = with_gap_before(rows, series, previous_speed=(SPEED, -1), next_ts=("ts", 1)).where(is_red())
-        followed = micros_between("ts", "next_ts") <= RIDE_GAP
+        red = series.join(rows, lowest_thresholds(thresholds)).where(is_red())
+        red = red.withColumns({"starts": starts_red_run(), "followed": gap_after() <= RIDE_GAP})
+        starts, followed = F.col("starts"), F.col("followed")
         return (
-            series.number_runs(red, episode=starts_red_run())
+            series.number_runs(red, episode=starts)
             .groupBy("device_id", "episode", "threshold_speed")
             .agg(
-                F.max(F.when(starts_red_run(), F.col("reading_id"))).alias("first_reading_id"),
+                F.max(F.when(starts, F.col("reading_id"))).alias("first_reading_id"),
                 F.min("ts").alias("started_at"),
-                F.max(F.when(followed, F.col("next_ts")).otherwise(F.col("ts"))).alias("ended_at"),
+                F.max(F.when(followed, after("ts")).otherwise(F.col("ts"))).alias("ended_at"),
                 (F.count_if(followed) == F.count("*")).alias("recovered"),
                 F.count("*").alias("readings"),
                 F.max(SPEED).alias("peak_speed"),
             )
         )
 
-    return in_order(placed(readings, SPEED), job).select(
+    return in_order(placed(readings, SPEED), job, Neighbours(back=["ts", SPEED], ahead=["ts"])).select(
         "first_reading_id",
         "device_id",
         "started_at",
@@ -85,11 +88,11 @@ def find_episodes(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def hourly_peaks(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Per hour, the most devices that were red at one instant, by a sweep over the moments at which the number changes."""
+    """Per hour, the most devices that were red at one instant, from the moments at which that number changes."""
 
     def red_spans(rows: DataFrame, series: Series) -> DataFrame:
-        rows = with_hold(series.join(rows, lowest_thresholds(thresholds)), series)
-        return rows.where(is_red() & (F.col("held_us") > 0)).select(to_micros("ts").alias("start"), "held_us")
+        red = with_hold(series.join(rows, lowest_thresholds(thresholds)).where(is_red()))
+        return red.where(F.col("held_us") > 0).select(to_micros("ts").alias("start"), "held_us")
 
     def sweep(moments: DataFrame, series: Series) -> DataFrame:
         levels = series.running(moments, devices=(SUM, F.col("change")))
@@ -102,7 +105,7 @@ def hourly_peaks(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
         F.struct(F.least(end, hour + HOUR).alias("at"), F.lit(-1).alias("change")),
     )
     moments = (
-        in_order(placed(readings, SPEED), red_spans)
+        in_order(placed(readings, SPEED), red_spans, NEXT_TIME)
         .withColumn("hour", F.explode(F.sequence(floor_to(start, HOUR), floor_to(end - 1, HOUR), F.lit(HOUR))))
         .select("hour", F.inline(edges))
         .groupBy("hour", "at")
@@ -151,18 +154,18 @@ def zones_per_gradient(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Speed, power and red time per whole percent of slope, from the steps between consecutive readings."""
 
     def steps(rows: DataFrame, series: Series) -> DataFrame:
-        rows = series.join(rows, lowest_thresholds(thresholds))
-        rows = with_hold(rows, series, GRADIENT_STEP_GAP, next_elevation=(ELEVATION, 1))
-        return rows.where((F.col("held_us") > 0) & is_moving()).dropna(subset=[ELEVATION, "next_elevation"])
+        rows = rows.where(is_moving() & F.col(ELEVATION).isNotNull() & after(ELEVATION).isNotNull())
+        rows = with_hold(rows, GRADIENT_STEP_GAP).where(F.col("held_us") > 0)
+        return series.join(rows, lowest_thresholds(thresholds))
 
     # In whole numbers, so that a slope on the border of two classes is never rounded into the wrong one.
-    rise = (F.col("next_elevation") - F.col(ELEVATION)).cast("long") * 360_000_000
+    rise = (after(ELEVATION) - F.col(ELEVATION)).cast("long") * (100 * HOUR // 1000)
     run = F.col(SPEED) * F.col("held_us")
     percent = F.call_function("div", floor_to(rise, run), run)
     gradient = F.greatest(F.lit(-STEEPEST_GRADIENT), F.least(F.lit(STEEPEST_GRADIENT), percent)).cast("int")
-    rows = placed(readings, SPEED, plausible(POWER).alias(POWER), plausible(ELEVATION).alias(ELEVATION))
+    rows = placed(readings, SPEED, *without_spikes(POWER, ELEVATION))
     return (
-        in_order(rows, steps)
+        in_order(rows, steps, Neighbours(ahead=["ts", ELEVATION]))
         .groupBy(gradient.alias("gradient_pct"))
         .agg(
             F.count("*").alias("steps"),

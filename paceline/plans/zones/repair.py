@@ -49,7 +49,8 @@ def reclassify(store: Store, thresholds: DataFrame) -> DataFrame:
 def find_discrepancies(records: DataFrame, offsets: DataFrame, items: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The readings up to the saved positions that ``items`` lacks or holds with other measures."""
     read = records.join(offsets, "shard_id").where(~is_unread())
-    registered = lookup(keyed_readings(read), thresholds.select("device_id"), how="left_semi", profile=likely_devices(read))
+    devices = thresholds.select("device_id")
+    registered = lookup(keyed_readings(read), devices, how="left_semi", profile=likely_devices(read))
     expected = best_per_key(registered.fillna(0, list(MEASURES)), ZONE_ITEMS.key, ZONE_ITEMS.rank)
     stored = items.select(*ZONE_ITEMS.key, F.struct(*MEASURES).alias("stored"))
     problem = F.when(F.col("stored").isNull(), "missing").when(F.col("stored") != F.struct(*MEASURES), "different")

@@ -26,8 +26,8 @@ def shifted_thresholds(readings: DataFrame, thresholds: DataFrame, reach: int =
     totals = per_device.groupBy("shift").agg(
         F.sum("readings").alias("red_readings"), F.sum("held_us").alias("red_us"), F.count("*").alias("red_devices")
     )
-    shifts = readings.sparkSession.range(-reach, reach + 1, numPartitions=1).select(F.col("id").cast("int").alias("shift"))
-    return shifts.join(totals, "shift", "left").fillna(0)
+    shifts = readings.sparkSession.range(-reach, reach + 1, numPartitions=1)
+    return shifts.select(F.col("id").cast("int").alias("shift")).join(totals, "shift", "left").fillna(0)
 
 
 def propose_thresholds(readings: DataFrame, thresholds: DataFrame, one_in: int = 10) -> DataFrame:

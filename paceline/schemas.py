@@ -34,7 +34,7 @@ TEXT_COLUMNS = {"device_id": "device_text", SPEED: "speed_text", POWER: "power_t
 
 CLASSIFIED_COLUMNS = ("ts", "device_id", *MEASURES, "cyclist", "threshold_speed", "zone")
 
-_MEASURE_FIELDS = ", ".join(f"{measure} int" for measure in MEASURES)
+MEASURE_FIELDS = ", ".join(f"{measure} int" for measure in MEASURES)
 UPLOADS = "upload_id bigint, object_key string, uploaded_at timestamp_ntz, csv_text string"
 THRESHOLDS = "device_id bigint, cyclist string, threshold_speed int"
 THRESHOLD_CHANGES = f"change_id bigint, changed_at timestamp_ntz, change_type string, {THRESHOLDS}"
@@ -42,9 +42,9 @@ STREAM_RECORDS = (
     "sequence_number bigint, shard_id string, partition_key string, arrived_at timestamp_ntz, payload string"
 )
 SHARD_OFFSETS = "shard_id string, last_sequence_number bigint"
-STORE_ITEMS = f"device_id bigint, ts timestamp_ntz, {_MEASURE_FIELDS}, cyclist string, threshold_speed int"
-CLASSIFIED = f"ts timestamp_ntz, device_id bigint, {_MEASURE_FIELDS}, cyclist string, threshold_speed int, zone string"
-READINGS = f"reading_id bigint, ts timestamp_ntz, device_id bigint, {_MEASURE_FIELDS}, arrived_at timestamp_ntz"
+STORE_ITEMS = f"device_id bigint, ts timestamp_ntz, {MEASURE_FIELDS}, cyclist string, threshold_speed int"
+CLASSIFIED = f"ts timestamp_ntz, device_id bigint, {MEASURE_FIELDS}, cyclist string, threshold_speed int, zone string"
+READINGS = f"reading_id bigint, ts timestamp_ntz, device_id bigint, {MEASURE_FIELDS}, arrived_at timestamp_ntz"
 
 TABLES = {
     "telemetry_uploads": UPLOADS,

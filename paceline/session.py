@@ -16,12 +16,18 @@ from paceline.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Noting the Python call site of every expression slows down the plans that are built anew for each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
 
 def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(app_name).config(map=_DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

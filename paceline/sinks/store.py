@@ -6,8 +6,8 @@ that folder to ``commit=<n>``; a manifest inside lists the folders that then mak
     <store>/commit=7/_manifest.json
     <store>/commit=7/table=items/day=2025-06-03/part-....parquet
 
-Readers see the old tables or the new ones, and a job that dies leaves nothing visible. Nothing is ever
-overwritten or deleted. The file system must rename folders atomically.
+Readers see the old tables or the new ones, and a job that dies leaves nothing visible. Nothing that was
+committed is ever overwritten or deleted. The file system must rename folders atomically.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ class Snapshot:
         self.values: dict = manifest["values"]
         self._tables: dict[str, dict] = manifest["tables"]
 
+    def tables(self) -> list[str]:
+        return sorted(self._tables)
+
     def has(self, table: str) -> bool:
         return table in self._tables
 
@@ -157,8 +160,11 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes if it ends normally. Raises ``FileExistsError`` if another writer came first."""
         transaction = Transaction(self.snapshot())
-        yield transaction
-        transaction._commit()
+        try:
+            yield transaction
+            transaction._commit()
+        finally:
+            transaction._staging.remove()
 
     def seed(self, table: str, rows: DataFrame) -> None:
         """Give a table its starting rows, unless it exists already."""

@@ -12,20 +12,26 @@ from paceline.filesystem import Location
 from paceline.schemas import TABLES
 
 # Bounds a micro-batch, so that a long backlog is worked off in steps that each get committed.
-DEFAULT_BATCH_BYTES = 64 << 30
+BATCH_BYTES = 64 << 30
 
 
 def read_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(location)
 
 
-def stream_parquet(spark: SparkSession, location: str, schema: str | StructType, **options: str | int) -> DataFrame:
-    """Stream a Parquet file, folder or glob from its oldest file on, and pick up new files as they land."""
+def stream_parquet(
+    spark: SparkSession, location: str, schema: str | StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream a Parquet file, folder or glob from its oldest file on, and pick up new files as they land.
+
+    Without ``batch_bytes`` a batch takes all files that are there, as jobs that rely on arrival order need it.
+    """
     if Location(spark, location).is_file():
         # The file source wants a folder or a pattern, so a single file is named by a pattern that only it matches.
         folder, _, name = location.rpartition("/")
         location = f"{folder or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(location)
+    limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limits).parquet(location)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -53,7 +59,7 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream whose rows come in no particular order."""
-        return stream_parquet(self.spark, self.location(name), TABLES[name], maxBytesPerTrigger=DEFAULT_BATCH_BYTES)
+        return stream_parquet(self.spark, self.location(name), TABLES[name], BATCH_BYTES)
 
     def readings(self) -> DataFrame:
         return self.read("readings")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.clock import SECOND, micros_between
+from paceline.functions.clock import SECOND, plus_micros
 from paceline.functions.measures import is_red
-from paceline.operators.readings import RIDE_GAP, with_gap_before
+from paceline.operators.readings import NEXT_TIME, RIDE_GAP, gap_after, starts_red_run
 from paceline.operators.registry import lowest_thresholds
-from paceline.operators.series import LATEST, Series, in_order
-from paceline.plans.zones.red_time import starts_red_run
+from paceline.operators.series import LATEST, Neighbours, Series, after, before, in_order
 from paceline.schemas import SPEED, column_names
 from paceline.session import materialise
 from paceline.sinks.keyed import KeyedTable
@@ -42,28 +41,32 @@ _WATCHED = "watched_readings"
 _WATCHED_SCHEMA = f"{_READING}, warned boolean"
 
 
-def alert_on_red_runs(readings: DataFrame, thresholds: CurrentTable, job: StreamJob, after: int = ALERT_AFTER) -> None:
-    """Alert once per unbroken red run, at its first reading ``after`` microseconds or more into it.
+def alert_on_red_runs(readings: DataFrame, thresholds: CurrentTable, job: StreamJob, delay: int = ALERT_AFTER) -> None:
+    """Alert once per unbroken red run, at its first reading ``delay`` microseconds or more into it.
 
     Between batches a run is remembered by its last reading and its start. That reading also shows whether the
     run has alerted already, so no flag is needed.
     """
 
     def follow_runs(rows: DataFrame, series: Series) -> DataFrame:
-        rows = series.join(rows, lowest_thresholds(thresholds()))
-        red = with_gap_before(rows, series, previous_speed=(SPEED, -1), next_ts=("ts", 1)).where(is_red())
+        red = series.join(rows, lowest_thresholds(thresholds())).where(is_red())
         start = F.coalesce("run_started_at", F.when(starts_red_run(), F.col("ts")))
-        runs = series.running(red, run_started_at=(LATEST, start))
-        crosses = (micros_between("run_started_at", "ts") >= after) & (micros_between("run_started_at", "previous_ts") < after)
-        return runs.withColumns({"alerts": crosses, "is_last": F.col("next_ts").isNull()}).where("alerts OR is_last")
+        due = plus_micros("run_started_at", delay)
+        return (
+            series.running(red, run_started_at=(LATEST, start))
+            .withColumns({"alerts": (before("ts") < due) & (due <= F.col("ts")), "is_last": after("ts").isNull()})
+            .where("alerts OR is_last")
+        )
 
     def handle(batch: DataFrame, transaction: Transaction) -> None:
         released = release(transaction, batch, "reading_id", SPEED)
         earlier = transaction.before.read(_OPEN_RUNS, _OPEN_RUN_SCHEMA)
-        runs = materialise(in_order(earlier.unionByName(released.readings, allowMissingColumns=True), follow_runs))
+        rows = earlier.unionByName(released.readings, allowMissingColumns=True)
+        runs = materialise(in_order(rows, follow_runs, Neighbours(back=["ts", SPEED], ahead=["ts"])))
         alerts = runs.where("alerts").withColumnRenamed("ts", "alerted_at")
         transaction.append(ALERTS, alerts.select(*column_names(_ALERT_SCHEMA)))
-        transaction.replace(_OPEN_RUNS, runs.where(F.col("is_last") & released.lies_within(RIDE_GAP)).select(*earlier.columns))
+        still_open = runs.where(F.col("is_last") & released.can_be_followed_within(RIDE_GAP))
+        transaction.replace(_OPEN_RUNS, still_open.select(*earlier.columns))
 
     job.run(readings, handle)
 
@@ -74,17 +77,14 @@ def warn_of_silence(readings: DataFrame, job: StreamJob, silence: int = SILENCE)
     The stream's clock raises the warning, so it needs no further word from the device.
     """
 
-    def gaps_after_moving(rows: DataFrame, series: Series) -> DataFrame:
-        rows = series.neighbours(rows, resumed_at=("ts", 1)).where(F.col(SPEED) >= MOVING_SPEED)
-        return rows.where(F.col("resumed_at").isNull() | (micros_between("ts", "resumed_at") > silence))
-
     def handle(batch: DataFrame, transaction: Transaction) -> None:
         released = release(transaction, batch, "reading_id", SPEED)
         watched = transaction.before.read(_WATCHED, _WATCHED_SCHEMA)
-        gaps = materialise(in_order(watched.unionByName(released.readings.withColumn("warned", F.lit(False))), gaps_after_moving))
-        resumed, overdue = F.col("resumed_at").isNotNull(), ~released.lies_within(silence)
+        rows = in_order(watched.unionByName(released.readings.withColumn("warned", F.lit(False))), neighbours=NEXT_TIME)
+        resumed, overdue = after("ts").isNotNull(), ~released.can_be_followed_within(silence)
+        gaps = materialise(rows.where((F.col(SPEED) >= MOVING_SPEED) & (~resumed | (gap_after() > silence))))
         news = gaps.where(resumed | (overdue & ~F.col("warned")))
-        WARNINGS.upsert(transaction, news.withColumnRenamed("ts", "last_seen_at"))
+        WARNINGS.upsert(transaction, news.withColumns({"last_seen_at": F.col("ts"), "resumed_at": after("ts")}))
         transaction.replace(_WATCHED, gaps.where(~resumed).withColumn("warned", overdue).select(*watched.columns))
 
     job.run(readings, handle, compact=[WARNINGS])

@@ -10,7 +10,7 @@ from paceline.schemas import CLASSIFIED_COLUMNS, STREAM_RECORDS
 from paceline.session import workspace
 from paceline.sinks.keyed import ZONE_ITEMS
 from paceline.sinks.store import Store
-from paceline.sources.tables import DEFAULT_BATCH_BYTES, Tables, stream_parquet
+from paceline.sources.tables import BATCH_BYTES, Tables, stream_parquet
 from paceline.streaming.consumer import consume
 from paceline.streaming.job import StreamJob
 
@@ -30,7 +30,7 @@ def run_system(
         registry.seed(THRESHOLD_TABLE, thresholds)
     load_uploads(registry_uploads, registry)
     publish(telemetry_uploads, stream)
-    records = stream_parquet(spark, stream.stream_location(RECORDS), STREAM_RECORDS, maxBytesPerTrigger=DEFAULT_BATCH_BYTES)
+    records = stream_parquet(spark, stream.stream_location(RECORDS), STREAM_RECORDS, BATCH_BYTES)
     consume(records, lambda: registry.read(THRESHOLD_TABLE), consumer)
     return consumer.store
 

@@ -57,13 +57,13 @@ class Release:
     readings: DataFrame
     horizon: int
 
-    def lies_within(self, span: int, time: str = "ts") -> Column:
-        """Whether a reading still to come can be at most ``span`` microseconds after ``time``."""
-        return F.col(time) >= from_micros(self.horizon - span)
+    def can_be_followed_within(self, span: int) -> Column:
+        """Whether a reading that is not released yet can be at most ``span`` microseconds after a row's ``ts``."""
+        return F.col("ts") >= from_micros(self.horizon - span)
 
 
 def release(transaction: Transaction, arrivals: DataFrame, *columns: str) -> Release:
-    """Take in a batch of ``arrivals``, hold back its youngest readings, and release ``columns`` of the complete ones."""
+    """Take in a batch of ``arrivals``, hold back the youngest readings, and release ``columns`` of the others."""
     horizon = advance_clock(transaction, arrivals) - ARRIVAL_TOLERANCE
     fresh = arrivals.where(is_usable(transaction)).select("device_id", "ts", *columns)
     waiting = transaction.before.read(_HELD, fresh.schema).unionByName(fresh)

@@ -20,6 +20,7 @@ from paceline.streaming.job import CurrentTable, StreamJob
 CLASSIFIED_READINGS = "classified"
 _CLASSIFIED_SCHEMA = f"reading_id bigint, {CLASSIFIED}"
 _LATEST_IDS = "ids_at_clock"
+_REGISTRATION = ("cyclist", "threshold_speed")
 
 
 def classify_as_of_arrival(readings: DataFrame, thresholds: DataFrame, changes: DataFrame) -> DataFrame:
@@ -33,25 +34,28 @@ def classify_as_of_arrival(readings: DataFrame, thresholds: DataFrame, changes:
         F.col("changed_at").alias("at"),
         F.lit(False).alias("is_reading"),
         F.col("change_id").alias("id"),
-        F.struct("change_type", "cyclist", "threshold_speed").alias("edit"),
+        F.struct("change_type", *_REGISTRATION).alias("edit"),
     )
     arrivals = with_device(readings).select(
-        F.col("arrived_at").alias("at"), F.lit(True).alias("is_reading"), F.col("reading_id").alias("id"), *READING_COLUMNS
+        F.col("arrived_at").alias("at"),
+        F.lit(True).alias("is_reading"),
+        F.col("reading_id").alias("id"),
+        *READING_COLUMNS,
     )
+    starting = thresholds.select("device_id", F.lit(False).alias("edited"), F.struct(*_REGISTRATION).alias("start"))
 
     def job(events: DataFrame, series: Series) -> DataFrame:
-        edit = F.col("edit")
+        edit, start = F.col("edit"), F.col("start")
         rows = series.running(events, edit=(LATEST, edit)).where("is_reading")
         rows = rows.where(~edit["change_type"].eqNullSafe(REMOVE)).withColumn("edited", edit.isNotNull())
-        starting = thresholds.select("device_id", F.lit(False).alias("edited"), F.struct("cyclist", "threshold_speed").alias("start"))
-        rows = series.join(rows, starting, "left", also=["edited"]).where(F.col("edited") | F.col("start").isNotNull())
-        current = {name: F.coalesce(edit[name], F.col("start")[name]) for name in ("cyclist", "threshold_speed")}
+        rows = series.join(rows, starting, "left", also=["edited"]).where(F.col("edited") | start.isNotNull())
+        current = {name: F.coalesce(edit[name], start[name]) for name in _REGISTRATION}
         return label(rows.withColumns(current)).select(F.col("id").alias("reading_id"), *CLASSIFIED_COLUMNS)
 
     return in_order(arrivals.unionByName(edits, allowMissingColumns=True), job, order=["at", "is_reading", "id"])
 
 
-def classify_with_live_thresholds(readings: DataFrame, thresholds: CurrentTable, changes: CurrentTable, job: StreamJob) -> None:
+def classify_live(readings: DataFrame, thresholds: CurrentTable, changes: CurrentTable, job: StreamJob) -> None:
     """Append the classified readings, taking up new edits with every batch. A written row is never revised.
 
     Copies of a reading share its arrival time, so only those at a batch's last instant can come again in the
@@ -72,5 +76,5 @@ def classify_with_live_thresholds(readings: DataFrame, thresholds: CurrentTable,
 def stream_zones_with_threshold_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive and return each reading as it was classified at the moment of its arrival."""
     tables, job = Tables(spark, data_dir), StreamJob.fresh(spark, "stream_zones_with_threshold_changes")
-    replay(tables.readings(), lambda readings: classify_with_live_thresholds(readings, tables.thresholds, tables.changes, job))
+    replay(tables.readings(), lambda readings: classify_live(readings, tables.thresholds, tables.changes, job))
     return job.store.read(CLASSIFIED_READINGS, _CLASSIFIED_SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import HOUR, floor_to, from_micros, micros_between, to_micros
-from paceline.schemas import STREAM_RECORDS
+from paceline.schemas import STREAM_RECORDS, column_names
 from paceline.sinks.store import Transaction
 from paceline.sources.replay import replay
 from paceline.sources.tables import Tables
@@ -20,32 +20,39 @@ _RECENT = "recent_fingerprints"
 _RECENT_SCHEMA = "fingerprint binary, arrived_at timestamp_ntz"
 
 
+def _first_copies(arrivals: DataFrame, recent: DataFrame, window: int) -> DataFrame:
+    """The records of ``arrivals`` that have no copy in the ``window`` before them, there or among the ``recent``.
+
+    In a clock period as long as the window only the first copy can pass. So copies are merged per period on the
+    map side, and a flood of them reaches no task whole. Recent ones have no period, and sort before all others.
+    """
+    period = F.when(F.col("record").isNotNull(), floor_to(to_micros("arrived_at"), window))
+    periods = (
+        arrivals.unionByName(recent, allowMissingColumns=True)
+        .groupBy("fingerprint", period.alias("period"))
+        .agg(F.min("record").alias("first"), F.max("arrived_at").alias("arrived_at"))
+        .withColumn("copy_before", F.lag("arrived_at").over(Window.partitionBy("fingerprint").orderBy("period")))
+    )
+    passes = F.col("copy_before").isNull() | (micros_between("copy_before", "first.arrived_at") > window)
+    return periods.where(F.col("first").isNotNull() & passes).select("first.*").select(*column_names(STREAM_RECORDS))
+
+
 def drop_resends(records: DataFrame, job: StreamJob, window: int = RETRY_WINDOW) -> None:
     """Pass on each record unless an equal one arrived at most ``window`` microseconds before it.
 
-    Every copy starts the window anew, kept or not, which Spark's own streaming de-duplication does not do. In a
-    clock period as long as the window only the first copy can pass, so copies are merged per period on the map
-    side, and a flood of them reaches no task whole. Records must come in arrival order.
+    Every copy starts the window anew, kept or not, which Spark's own streaming de-duplication does not do. Between
+    batches only the SHA-256 digests of the last window are kept. Records must come in arrival order.
     """
+    content = F.concat_ws(":", F.length("partition_key").cast("string"), "partition_key", "payload")
+    fingerprint = F.unhex(F.sha2(content, 256)).alias("fingerprint")
+    record = F.struct("arrived_at", "sequence_number", "shard_id", "partition_key", "payload").alias("record")
 
     def handle(batch: DataFrame, transaction: Transaction) -> None:
-        clock = advance_clock(transaction, batch)
-        content = F.concat_ws(":", F.length("partition_key"), "partition_key", "payload")
-        record = F.struct("arrived_at", "sequence_number", "shard_id", "partition_key", "payload")
-        arrivals = batch.select(F.unhex(F.sha2(content, 256)).alias("fingerprint"), "arrived_at", record.alias("record"))
+        oldest_open = from_micros(advance_clock(transaction, batch) - window)
+        arrivals = batch.dropna(subset="payload").select(fingerprint, "arrived_at", record)
         recent = transaction.before.read(_RECENT, _RECENT_SCHEMA)
-        # Copies from earlier batches have no period, and so sort before all of this batch's.
-        period = F.when(F.col("record").isNotNull(), floor_to(to_micros("arrived_at"), window))
-        periods = (
-            arrivals.unionByName(recent, allowMissingColumns=True)
-            .groupBy("fingerprint", period.alias("period"))
-            .agg(F.min("record").alias("first"), F.max("arrived_at").alias("arrived_at"))
-            .withColumn("copy_before", F.lag("arrived_at").over(Window.partitionBy("fingerprint").orderBy("period")))
-        )
-        passes = F.col("copy_before").isNull() | (micros_between("copy_before", "first.arrived_at") > window)
-        kept = periods.where(F.col("first").isNotNull() & passes).select("first.*")
-        transaction.append(KEPT_RECORDS, kept.select("sequence_number", "shard_id", "partition_key", "arrived_at", "payload"))
-        still_open = arrivals.drop("record").unionByName(recent).where(F.col("arrived_at") >= from_micros(clock - window))
+        transaction.append(KEPT_RECORDS, _first_copies(arrivals, recent, window))
+        still_open = arrivals.drop("record").unionByName(recent).where(F.col("arrived_at") >= oldest_open)
         transaction.replace(_RECENT, still_open.groupBy("fingerprint").agg(F.max("arrived_at").alias("arrived_at")))
 
     job.run(records, handle)

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from paceline.functions.clock import day_of, from_micros
 from paceline.functions.measures import is_red, zone
 from paceline.operators.envelopes import READING_COLUMNS, decode, is_keyed
-from paceline.operators.readings import RIDE_GAP, with_gap_before, with_hold
+from paceline.operators.readings import NEXT_TIME, RIDE_GAP, gap_before, measure_changes, with_hold
 from paceline.operators.registry import riders
-from paceline.operators.series import SUM, Series, in_order
-from paceline.operators.skew import lookup
-from paceline.plans.rides.summaries import PREVIOUS_MEASURES, measure_changes
-from paceline.schemas import MEASURES, SPEED, THRESHOLDS, column_names
-from paceline.session import materialise
+from paceline.operators.series import SUM, Neighbours, Series, after, before, in_order
+from paceline.schemas import MEASURE_FIELDS, MEASURES, SPEED, column_names
+from paceline.session import materialise, persisted
 from paceline.sinks.keyed import KeyedTable
 from paceline.sinks.store import DAY, Transaction
 from paceline.sources.replay import replay
@@ -30,35 +28,44 @@ _METRIC_SCHEMA = (
 )
 _LAST_READINGS = KeyedTable(
     "last_readings",
-    f"{THRESHOLDS}, ts timestamp_ntz, sequence_number bigint, {' int, '.join(MEASURES)} int, red_zone_us bigint",
+    "device_id bigint, cyclist string, ts timestamp_ntz, sequence_number bigint, "
+    f"{MEASURE_FIELDS}, is_red boolean, red_zone_us bigint",
     key=("device_id", "cyclist"),
     rank=("ts", "sequence_number"),
 )
 
 LEADERBOARD = "leaderboard"
-LEADERBOARD_SIZE = 10
+TOP_RIDERS = 10
 _LEADERBOARD_SCHEMA = f"{DAY} date, position int, device_id bigint, cyclist string, red_us bigint"
 _OPEN_TOTALS = "open_day_totals"
 _OPEN_READINGS = "open_readings"
 
 
-def _continue_riders(rows: DataFrame, series: Series) -> DataFrame:
-    """A rider's last reading from earlier batches comes first, and brings the red time up to itself."""
-    series = series.per("cyclist")
-    rows = rows.withColumns({"is_new": F.col("red_zone_us").isNull(), "is_red": is_red()})
-    rows = with_gap_before(rows, series, was_red=("is_red", -1), next_ts=("ts", 1), **PREVIOUS_MEASURES)
-    added = F.coalesce("red_zone_us", F.when(F.col("was_red"), F.col("gap_us")), F.lit(0))
-    return series.running(rows, red_zone_us=(SUM, added)).select(
-        "sequence_number",
-        *READING_COLUMNS,
-        "cyclist",
-        "threshold_speed",
-        zone().alias("zone"),
-        *measure_changes(),
-        "red_zone_us",
-        "is_new",
-        F.col("next_ts").isNull().alias("is_last"),
-    )
+def _continue_riders(readings: DataFrame, known: DataFrame) -> DataFrame:
+    """The metrics of new ``readings`` for the ``known`` riders, each of whom brings their ``last`` reading, if any."""
+    last = F.col("last")
+
+    def job(rows: DataFrame, series: Series) -> DataFrame:
+        pairs = series.join(rows, known).withColumn("is_first", before("ts").isNull())
+        first = F.col("is_first")
+        was_red = F.when(first, last["is_red"]).otherwise(is_red(before(SPEED)))
+        earlier = {f"{name}_before": F.when(first, last[name]).otherwise(before(name)) for name in ("ts", *MEASURES)}
+        pairs = pairs.withColumn("was_red", was_red).withColumns(earlier)
+        added = F.when(F.col("was_red"), gap_before()).otherwise(0)
+        pairs = series.per("cyclist").running(pairs, added_us=(SUM, added))
+        return pairs.select(
+            "sequence_number",
+            "cyclist",
+            *READING_COLUMNS,
+            is_red().alias("is_red"),
+            zone().alias("zone"),
+            *measure_changes(),
+            (F.coalesce(last["red_zone_us"], F.lit(0)) + F.col("added_us")).alias("red_zone_us"),
+            after("ts").isNull().alias("is_last"),
+        )
+
+    neighbours = Neighbours(back=["ts", *MEASURES], ahead=["ts"])
+    return in_order(readings, job, neighbours, order=["ts", "sequence_number"], copies=False)
 
 
 def track_rider_metrics(records: DataFrame, thresholds: CurrentTable, job: StreamJob) -> None:
@@ -69,19 +76,20 @@ def track_rider_metrics(records: DataFrame, thresholds: CurrentTable, job: Strea
         transaction.append(UNTIMELY, arrivals.where(is_keyed() & ~is_usable(transaction)))
         complete = release(transaction, arrivals, "sequence_number", *MEASURES).readings
         earlier = _LAST_READINGS.read(transaction.before, only=complete.select("device_id").distinct())
-        rows = lookup(complete, riders(thresholds())).unionByName(earlier, allowMissingColumns=True)
-        rows = materialise(in_order(rows, _continue_riders, order=["ts", "sequence_number"], copies=False, profile=complete))
-        new = rows.where("is_new")
-        transaction.append(METRICS, new.select(*column_names(_METRIC_SCHEMA)))
-        _LAST_READINGS.upsert(transaction, new.where("is_last"))
+        earlier = earlier.select(F.struct("*").alias("last"))
+        same_rider = [F.col(name).eqNullSafe(F.col("last")[name]) for name in _LAST_READINGS.key]
+        known = materialise(riders(thresholds()).join(earlier, same_rider, "left"))
+        with persisted(_continue_riders(complete, known)) as metrics:
+            transaction.append(METRICS, metrics.select(*column_names(_METRIC_SCHEMA)))
+            _LAST_READINGS.upsert(transaction, metrics.where("is_last"))
 
     job.run(records, handle, compact=[_LAST_READINGS])
 
 
 def _held_per_speed(rows: DataFrame, series: Series) -> DataFrame:
     """Time held per device, day and speed. A device's last reading has no successor yet and stays a row of its own."""
-    waits = F.col("next_ts").isNull()
-    groups = with_hold(rows, series).groupBy(
+    waits = after("ts").isNull()
+    groups = with_hold(rows).groupBy(
         "device_id",
         day_of("ts").alias(DAY),
         SPEED,
@@ -91,28 +99,29 @@ def _held_per_speed(rows: DataFrame, series: Series) -> DataFrame:
     return groups.agg(F.sum("held_us").alias("held_us"))
 
 
-def track_leaderboard(readings: DataFrame, thresholds: CurrentTable, job: StreamJob, size: int = LEADERBOARD_SIZE) -> None:
-    """Keep the ``size`` riders with the most red time of each day. Totals are kept only while a day can still change."""
+def _top_riders(totals: DataFrame, size: int) -> DataFrame:
+    """With a limit on the rank, each task passes on only its own best riders of a day."""
+    order = Window.partitionBy(DAY).orderBy(F.desc("red_us"), "device_id", F.asc_nulls_last("cyclist"))
+    return totals.withColumn("position", F.row_number().over(order)).where(F.col("position") <= size)
+
+
+def track_leaderboard(readings: DataFrame, thresholds: CurrentTable, job: StreamJob, size: int = TOP_RIDERS) -> None:
+    """Keep the ``size`` riders with the most red time of each day. Totals are kept while a day can still change."""
 
     def handle(batch: DataFrame, transaction: Transaction) -> None:
-        before = transaction.before
-        released = release(transaction, batch, "reading_id", SPEED)
-        complete = released.readings
-        rows = before.read(_OPEN_READINGS, complete.schema).unionByName(complete)
-        held = materialise(in_order(rows, _held_per_speed))
-        transaction.replace(_OPEN_READINGS, held.where(released.lies_within(RIDE_GAP)).select(*complete.columns))
+        stored, released = transaction.before, release(transaction, batch, "reading_id", SPEED)
+        rows = stored.read(_OPEN_READINGS, released.readings.schema).unionByName(released.readings)
+        held = materialise(in_order(rows, _held_per_speed, NEXT_TIME))
+        transaction.replace(_OPEN_READINGS, held.where(released.can_be_followed_within(RIDE_GAP)).select(*rows.columns))
 
         red = held.join(riders(thresholds()), "device_id").where(is_red() & (F.col("held_us") > 0))
         earned = red.select(DAY, "device_id", "cyclist", F.col("held_us").alias("red_us"))
-        totals = before.read(_OPEN_TOTALS, earned.schema).unionByName(earned).groupBy(DAY, "device_id", "cyclist")
+        totals = stored.read(_OPEN_TOTALS, earned.schema).unionByName(earned).groupBy(DAY, "device_id", "cyclist")
         totals = materialise(totals.agg(F.sum("red_us").alias("red_us")))
         transaction.replace(_OPEN_TOTALS, totals.where(F.col(DAY) >= day_of(from_micros(released.horizon - RIDE_GAP))))
 
-        # With a limit on the rank, each task passes on only its own best riders of a day.
-        order = Window.partitionBy(DAY).orderBy(F.desc("red_us"), "device_id", F.asc_nulls_last("cyclist"))
-        top = totals.withColumn("position", F.row_number().over(order)).where(F.col("position") <= size)
-        closed_days = before.read(LEADERBOARD, _LEADERBOARD_SCHEMA).join(totals.select(DAY).distinct(), DAY, "left_anti")
-        transaction.replace(LEADERBOARD, closed_days.unionByName(top))
+        closed = stored.read(LEADERBOARD, _LEADERBOARD_SCHEMA).join(totals.select(DAY).distinct(), DAY, "left_anti")
+        transaction.replace(LEADERBOARD, closed.unionByName(_top_riders(totals, size)))
 
     job.run(readings, handle)
 

@@ -5,6 +5,8 @@ A window is written once, when the watermark shows that no timely reading can fa
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ _WINDOW = "device_id bigint, window_start timestamp_ntz, readings bigint"
 _ZONE_WINDOW_SCHEMA = f"{_WINDOW}, red_readings bigint, mean_speed double, max_speed int"
 _POWER_WINDOW_SCHEMA = f"{_WINDOW}, mean_power double, max_power int"
 _RIDE_SCHEMA = (
-    "device_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, readings bigint, max_speed int, mean_power double"
+    "device_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, readings bigint, "
+    "max_speed int, mean_power double"
 )
 
 # The newest reading may come from a clock that is ahead by the tolerance, and the next may be late by as much.
@@ -49,11 +52,18 @@ def _timely_once(readings: DataFrame, *columns: Column | str, condition: Column
     )
 
 
+def _append_closed(table: str, closed: DataFrame, transaction: Transaction) -> None:
+    """Windows without a device hold only heartbeats."""
+    transaction.append(table, with_device(closed))
+
+
 def _window_start() -> Column:
     return from_instant("window.start").alias("window_start")
 
 
-def track_zone_windows(readings: DataFrame, thresholds: CurrentTable, job: StreamJob, length: str = "5 minutes") -> None:
+def track_zone_windows(
+    readings: DataFrame, thresholds: CurrentTable, job: StreamJob, length: str = "5 minutes"
+) -> None:
     """Write each device's speed and red-zone counts per tumbling window.
 
     The state counts readings per speed, and thresholds are joined to closed windows only. No reading is
@@ -79,7 +89,9 @@ def track_zone_windows(readings: DataFrame, thresholds: CurrentTable, job: Strea
     job.run(speeds, handle)
 
 
-def track_sliding_power(readings: DataFrame, job: StreamJob, length: str = "2 minutes", slide: str = "30 seconds") -> None:
+def track_sliding_power(
+    readings: DataFrame, job: StreamJob, length: str = "2 minutes", slide: str = "30 seconds"
+) -> None:
     """Write each device's mean and highest power per sliding window."""
     windows = (
         _timely_once(readings, POWER, condition=is_plausible(POWER))
@@ -87,7 +99,7 @@ def track_sliding_power(readings: DataFrame, job: StreamJob, length: str = "2 mi
         .agg(F.count("*").alias("readings"), F.avg(POWER).alias("mean_power"), F.max(POWER).alias("max_power"))
         .select("device_id", _window_start(), "readings", "mean_power", "max_power")
     )
-    job.run(windows, lambda closed, transaction: transaction.append(WINDOWS, with_device(closed)))
+    job.run(windows, partial(_append_closed, WINDOWS))
 
 
 def track_rides(readings: DataFrame, job: StreamJob, gap: int = RIDE_GAP) -> None:
@@ -104,7 +116,7 @@ def track_rides(readings: DataFrame, job: StreamJob, gap: int = RIDE_GAP) -> Non
         )
         .drop("session_window")
     )
-    job.run(rides, lambda ended, transaction: transaction.append(RIDES, with_device(ended)), settings=_MERGE_SESSIONS_EARLY)
+    job.run(rides, partial(_append_closed, RIDES), settings=_MERGE_SESSIONS_EARLY)
 
 
 def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,12 +33,15 @@ def _same(a: object, b: object) -> bool:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     got, wanted = sorted_rows(actual), sorted_rows(expected)
     for row, expected_row in zip(got, wanted):
         assert row == expected_row or all(map(_same, row, expected_row)), f"{row} != {expected_row}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(sql_for(name), data_dir))
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str, allow_empty: bool = True) -> None:
+    expected = run_sql(sql_for(name), data_dir)
+    assert allow_empty or expected.num_rows, "the input does not exercise this query"
+    assert_same_table(result.toArrow(), expected)
