@@ -10,8 +10,8 @@ of the archive. So a job is written once against :class:`Series`, and :func:`in_
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_
 
@@ -113,7 +113,7 @@ class SlicedSeries(Series):
     """A :class:`Series` over the ``heavy`` keys, which have about ``row_count`` rows. Without keys it is global."""
 
     row_count: int
-    heavy: tuple = ()
+    heavy: Mapping[object, int] = field(default_factory=dict)
 
     def arrange(self, rows: DataFrame, neighbours: Neighbours, copies: bool) -> DataFrame:
         """Each slice borrows the rows just beyond its ends, looks at them, and drops them again."""
@@ -151,7 +151,7 @@ class SlicedSeries(Series):
             table = materialise(table)
         if fits_broadcast(table):
             return super().join(rows, table, how, also)
-        return salted_join(rows, table, [key, *also], list(self.heavy), how)
+        return salted_join(rows, table, [key, *also], self.heavy, how)
 
     def _sort_key(self, rows: DataFrame) -> list[Column]:
         """Numbers that sort as the rows do. A lone heavy key is the same in all rows, and need not be compared."""
@@ -196,7 +196,7 @@ def in_order(
     plain = Series((key,), tuple(order))
     if not heavy:
         return run(rows, plain)
-    sliced = SlicedSeries(plain.keys, plain.order, sum(heavy.values()), tuple(heavy))
+    sliced = SlicedSeries(plain.keys, plain.order, sum(heavy.values()), heavy)
     is_heavy = F.col(key).isin(*heavy)
     return run(rows.where(~is_heavy), plain).unionByName(_without_slices(run(rows.where(is_heavy), sliced)))
 

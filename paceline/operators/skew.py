@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ DEFAULT_HEAVY_ROWS = 50_000
 # A key outside the thousand largest holds less than a thousandth of the rows.
 MAX_HEAVY_KEYS = 1000
 
+# Salts are hashed to partitions, so it takes many of them to fill all partitions evenly.
+_SALTS_PER_PARTITION = 16
+
 _SALT = "_salt"
 _MIN_SCAN_SPLIT_BYTES = 4 << 20
 
@@ -40,15 +46,22 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: list[str], heavy: list, how: str = "inner") -> DataFrame:
-    """Shuffle join that deals the rows of ``heavy`` keys over all partitions and copies their partners to each.
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], heavy: Mapping[object, int], how: str = "inner"
+) -> DataFrame:
+    """Shuffle join that deals the rows of ``heavy`` keys over many salts and copies their partners to each.
 
-    The key is the first column of ``on``. Rows with a null key are dealt too, since an outer join keeps them.
+    The key is the first column of ``on``. Heavy keys share a fixed number of salts by their row counts, which bounds
+    the copies. Rows with a null key are dealt too, since an outer join keeps them.
     """
-    key, salts = on[0], shuffle_partitions(rows.sparkSession)
-    is_heavy = F.col(key).isin(heavy)
-    dealt = F.when(is_heavy | F.col(key).isNull(), F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
+    key, all_salts = F.col(on[0]), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts, heavy_rows = F.lit(1), sum(heavy.values())
+    if heavy:
+        shares = [math.ceil(all_salts * count / heavy_rows) for count in heavy.values()]
+        own_salts = F.map_from_arrays(F.lit(list(heavy)), F.lit(shares))[key]
+        salts = F.when(key.isin(*heavy), own_salts).otherwise(salts)
+    dealt = F.pmod(F.hash(*rows.columns), F.when(key.isNull(), all_salts).otherwise(salts))
+    copies = F.explode(F.sequence(F.lit(0), salts - 1))
     return rows.withColumn(_SALT, dealt).join(table.withColumn(_SALT, copies), [*on, _SALT], how).drop(_SALT)
 
 
@@ -62,7 +75,7 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
-    return salted_join(rows, table, [key], list(heavy_keys(rows if profile is None else profile, key)), how)
+    return salted_join(rows, table, [key], heavy_keys(rows if profile is None else profile, key), how)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

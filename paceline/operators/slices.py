@@ -22,6 +22,9 @@ _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 16_384
 _SAMPLED_PER_SLICE = 64
 
+# Rows that tie are shared whole at a cut, so the columns in use must tell this share of the sample apart.
+_DISTINCT_SHARE = 0.9
+
 _PASSED = "_marks_passed"
 
 
@@ -80,7 +83,7 @@ def draw_cuts(rows: DataFrame, sort_key: Sequence[Column], row_count: int, overl
 
     The marks are sampled rows, ``overlap`` samples apart, and that alone puts enough rows between them. The sample
     has about a million rows at most, however large the input is. Later columns of ``sort_key`` are only used
-    where the earlier ones leave more than a slice of rows tied.
+    where the earlier ones leave many rows tied.
     """
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
     sampled = min(row_count, slices * _SAMPLED_PER_SLICE)
@@ -93,7 +96,7 @@ def draw_cuts(rows: DataFrame, sort_key: Sequence[Column], row_count: int, overl
     stride = max(len(sample) // slices, spacing)
     for width in range(1, len(sort_key) + 1):
         points, ties = np.unique(sample[:, :width], axis=0, return_counts=True)
-        if ties.max(initial=0) <= stride:
+        if ties.max(initial=0) <= stride and len(points) >= _DISTINCT_SHARE * len(sample):
             break
     even = np.searchsorted(np.cumsum(ties), np.arange(stride, len(sample), stride), side="right")
     cuts = np.unique(even // spacing * spacing)

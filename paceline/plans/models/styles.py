@@ -61,7 +61,7 @@ def _cluster(points: DataFrame, styles: int) -> KMeansModel:
 def cluster_styles(traits: DataFrame, styles: int = STYLES) -> DataFrame:
     """Add a ``cluster`` by k-means on the standardised traits, numbered from the slowest style to the fastest."""
     traits = materialise(traits)
-    if traits.isEmpty():
+    if traits.select(*TRAITS).distinct().limit(2).count() < 2:
         return traits.withColumn("cluster", F.lit(0))
     vectors = VectorAssembler(inputCols=list(TRAITS), outputCol="traits").transform(traits)
     points = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(vectors).transform(vectors)

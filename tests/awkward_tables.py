@@ -19,9 +19,11 @@ from tests.building import arrow_table
 
 _TICK = timedelta(microseconds=1)
 _LIMITS = [timedelta(seconds=seconds) for seconds in (5, 30, 60, 120, 300)]
-_GAPS = [timedelta(seconds=seconds) for seconds in (0, 0, 1, 10, 10, *[3] * 90)] + _LIMITS + [g + _TICK for g in _LIMITS]
+_USUAL_GAPS = [timedelta(seconds=seconds) for seconds in (0, 0, 1, 10, 10, *[3] * 90)]
+_GAPS = _USUAL_GAPS + _LIMITS + [limit + _TICK for limit in _LIMITS]
 _WAIT = timedelta(minutes=10)
 _DELAYS = [timedelta(seconds=1)] * 20 + [timedelta(0), _WAIT, -_WAIT, _WAIT + _TICK, -_WAIT - _TICK, _WAIT / 2]
+_RETRIES = [timedelta(0), timedelta(minutes=40), timedelta(hours=1), timedelta(hours=1) + _TICK]
 _STARTS = [datetime(2025, 3, 9, 1, 58), datetime(2025, 3, 9, 23, 57), datetime(2025, 3, 13, 7, 59, 59, 999999)]
 _SPIKES = [None, None, None, 2**31 - 1, -(2**31), -1, 0, 151]
 
@@ -78,7 +80,7 @@ def _stream_records(rng: random.Random, readings: list[tuple]) -> list[tuple]:
         sent.append((arrived_at, f"{values[0]}:{stamp}", text))
     for arrived_at, key, text in rng.sample(sent, 40):
         for _ in range(3):
-            arrived_at += rng.choice([timedelta(0), timedelta(minutes=40), timedelta(hours=1), timedelta(hours=1) + _TICK])
+            arrived_at += rng.choice(_RETRIES)
             sent.append((arrived_at, key, text))
     sent.sort(key=lambda record: record[0])
     return [(10 * n, f"shard-{rng.randrange(4)}", key, arrived, text) for n, (arrived, key, text) in enumerate(sent)]
@@ -148,11 +150,11 @@ def write_awkward_tables(folder: Path) -> str:
     rng = random.Random(7)
     readings = _readings(rng)
     records = _stream_records(rng, readings)
-    items = {
-        (device, ts): (device, ts, speed or 0, power or 0, rng.choice([elevation or 0] * 9 + [1]), "Old", rng.choice([25, None]))
-        for _, ts, device, speed, power, elevation, _ in readings[300:1200]
-        if ts and device
-    }
+    items = {}
+    for _, ts, device, speed, power, elevation, _ in readings[300:1200]:
+        if ts and device:
+            stored_elevation = rng.choice([elevation or 0] * 9 + [1])
+            items[device, ts] = (device, ts, speed or 0, power or 0, stored_elevation, "Old", rng.choice([25, None]))
     tables = {
         "readings": readings,
         "stream_records": records,

@@ -6,12 +6,19 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from paceline.expected import sql_for
 
 
+def archive(data_dir: str) -> pd.DataFrame:
+    """The distinct readings in each device's order, for checks that SQL cannot state."""
+    rows = pd.read_parquet(f"{data_dir}/readings.parquet").drop_duplicates()
+    return rows.sort_values(["device_id", "ts", "reading_id"])
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):

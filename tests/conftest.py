@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 
 from paceline.operators.skew import HEAVY_ROWS_SETTING
 from paceline.session import build_session, temporary_settings
+from paceline.sinks.store import Store
+from paceline.sources.tables import Tables
+from paceline.streaming.job import StreamJob
 from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.streams import Inbox
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +47,26 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def tables(spark, awkward_dir) -> Tables:
+    return Tables(spark, awkward_dir)
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def inbox(spark, tmp_path) -> Inbox:
+    return Inbox(spark, tmp_path)
+
+
+@pytest.fixture
+def job(spark, tmp_path) -> StreamJob:
+    return StreamJob.at(spark, str(tmp_path / "job"))
+
+
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
     """Make small inputs take the paths of large ones: nothing is broadcast, and a few rows make a key heavy."""
