@@ -7,13 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.plans.fleet import baseline, health, sketches
-from paceline.plans.ingest import publish, records, stream_audit, upload_checks
+from paceline.plans.ingest import publish, records, salvage, stream_audit, upload_checks
 from paceline.plans.models import early_warning, routes, styles, unusual_rides
 from paceline.plans.models import power as models_power
 from paceline.plans.registry import audit, edits, load
-from paceline.plans.rides import smoothing, summaries, thinning
 from paceline.plans.rides import power as rides_power
-from paceline.plans.zones import daily, labelling, red_time, repair, tuning
+from paceline.plans.rides import races, smoothing, summaries, thinning
+from paceline.plans.zones import as_of, daily, labelling, red_time, repair, tuning
 from paceline.streaming import alerts, arrivals, consumer, end_to_end, live_thresholds, resends, rider_metrics, windows
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -30,6 +30,7 @@ QUERIES: dict[str, Query] = {
         publish.publish_telemetry,
         records.decode_readings,
         records.quarantine_bad_records,
+        salvage.salvage_rejected_records,
         stream_audit.infer_payload_schema,
         stream_audit.ingest_funnel,
         stream_audit.raw_value_quality,
@@ -52,6 +53,7 @@ QUERIES: dict[str, Query] = {
         load.registry_rejected_cells,
         load.threshold_table_round_trip,
         rides_power.best_power_efforts,
+        rides_power.ride_intensity,
         rides_power.training_load,
         smoothing.rolling_averages,
         smoothing.resample_readings,
@@ -59,9 +61,12 @@ QUERIES: dict[str, Query] = {
         summaries.ride_summaries,
         summaries.detect_climbs,
         summaries.sudden_slowdowns,
+        races.kilometre_splits,
+        races.race_standings,
         thinning.thin_elevation_profiles,
         daily.incremental_daily_summary,
         labelling.classify_archived_readings,
+        as_of.classify_by_threshold_history,
         labelling.encode_store_items,
         labelling.backfill_zone_history,
         labelling.preview_latest_classified,

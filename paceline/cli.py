@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import pkgutil
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 
 from paceline import schemas
 from paceline.catalog import QUERIES
-from paceline.plans.ingest.publish import RECORDS, append_exports, publish
+from paceline.plans.ingest.publish import RECEIPTS, RECORDS, append_exports, publish
 from paceline.plans.registry.edits import merge_changes
 from paceline.plans.registry.load import LOAD_STATUS, THRESHOLD_TABLE, load_into_database, load_uploads
 from paceline.plans.zones.labelling import backfill
 from paceline.session import build_session, scratch_scope
+from paceline.sinks.external import deliver_messages, put_items
 from paceline.sinks.keyed import ZONE_ITEMS
+from paceline.sinks.outbox import MILESTONES, TOTALS
 from paceline.sinks.store import Store
 from paceline.sources.database import Database
 from paceline.sources.files import UPLOAD_FORMATS, read_exports, read_uploads, stream_uploads
@@ -127,6 +130,14 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill(records, _thresholds(spark, args.thresholds)(), Store(spark, args.store))
 
 
+def _forward(spark: SparkSession, args: argparse.Namespace) -> None:
+    source, progress, send = Store(spark, args.store), Store(spark, args.progress), pkgutil.resolve_name(args.send)
+    if args.table == ZONE_ITEMS.name:
+        put_items(source, progress, send)
+    else:
+        deliver_messages(source, args.table, progress, send)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.tables)
 
@@ -177,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     whole = command("run-all", _run_all, "load, publish and consume", "registry", "telemetry", "folder", uploads=True)
     whole.add_argument("--start-from", **start_from)
     command("backfill", _backfill, "rebuild the dated history from the stream", "records", "thresholds", "store")
+    forward = command("forward", _forward, "pass new items or messages to an outside service", "store", "progress")
+    forward.add_argument("table", choices=[ZONE_ITEMS.name, MILESTONES, TOTALS, RECEIPTS])
+    forward.add_argument("--send", required=True, metavar="MODULE:FUNCTION", help="takes each task's texts")
     query = command("query", _query, "run a query on a folder of input tables", "tables", result=True)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
     command("show", _show, "read a table of a store", "store", result=True).add_argument("table")

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,12 @@ def sender() -> Column:
 
 def likely_devices(records: DataFrame) -> DataFrame:
     """Each record's device as its partition key suggests it: enough to find heavy devices without parsing JSON."""
-    return records.select(lenient_int(sender()).cast("long").alias("device_id"))
+    return records.select(_likely_device())
+
+
+@cache
+def _likely_device() -> Column:
+    return lenient_int(sender()).cast("long").alias("device_id")
 
 
 def _usual_layout_or_anything() -> str:
@@ -79,17 +85,29 @@ def _parsed_texts(payload: Column) -> Column:
     return F.transform(F.array(json.parse_object(payload, ENVELOPE)), texts)[0]
 
 
+@cache
+def _raw_texts() -> Column:
+    """Building this takes some thousand calls into the JVM, which a stream should not repeat for every batch."""
+    usual = F.col("_usual")
+    return F.when(usual[0] != "", usual).otherwise(_parsed_texts(F.col("payload")))
+
+
+@cache
+def _typed_values() -> dict[str, Column]:
+    measures = {measure: lenient_int(F.col(TEXT_COLUMNS[measure])) for measure in MEASURES}
+    return {"ts": utc_time(F.col("time_text")), "device_id": lenient_int(F.col("device_text")).cast("long"), **measures}
+
+
 def flatten(records: DataFrame) -> DataFrame:
     """Add ``readable`` and the five raw values as text, which are null unless the payload is readable.
 
     A payload is readable if it is one object in strict JSON whose ``data`` is an object. Those in the usual
     layout are taken apart by one pattern, which is about twice as fast as parsing them strictly.
     """
-    payload, usual, texts = F.col("payload"), F.col("_usual"), F.col("_texts")
-    captured = F.regexp_replace(payload, _usual_layout_or_anything(), "$1,$2,$3,$4,$5")
+    captured = F.regexp_replace("payload", _usual_layout_or_anything(), "$1,$2,$3,$4,$5")
     rows = spread(records, "sequence_number").withColumn("_usual", F.split(captured, ","))
-    rows = computed_once(rows, _texts=F.when(usual[0] != "", usual).otherwise(_parsed_texts(payload)))
-    return rows.select(
+    texts = F.col("_texts")
+    return computed_once(rows, _texts=_raw_texts()).select(
         *records.columns,
         texts.isNotNull().alias("readable"),
         *[texts[index].alias(name) for index, name in enumerate(("time_text", *TEXT_COLUMNS.values()))],
@@ -98,12 +116,7 @@ def flatten(records: DataFrame) -> DataFrame:
 
 def decode(records: DataFrame) -> DataFrame:
     """Every record with its raw values and the reading typed from them. What cannot be typed is null."""
-    return computed_once(
-        flatten(records),
-        ts=utc_time(F.col("time_text")),
-        device_id=lenient_int(F.col("device_text")).cast("long"),
-        **{measure: lenient_int(F.col(TEXT_COLUMNS[measure])) for measure in MEASURES},
-    )
+    return computed_once(flatten(records), **_typed_values())
 
 
 def is_keyed() -> Column:

@@ -78,9 +78,32 @@ def lookup(
     return salted_join(rows, table, [key], heavy_keys(rows if profile is None else profile, key), how)
 
 
+def lookup_distinct(rows: DataFrame, table: DataFrame, key: str = "device_id") -> DataFrame:
+    """An inner :func:`lookup` that takes each of ``rows`` once, in a ``table`` that has each key once.
+
+    A broadcast join goes first, as it may drop most rows. Before a shuffle join the copies are merged on the map
+    side, because all copies of a row get the same salt.
+    """
+    if fits_broadcast(table):
+        return rows.join(table, key).distinct()
+    return lookup(rows.distinct(), table, key, profile=rows)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return not rows.isStreaming and estimated_bytes(rows) < cores * _MIN_SCAN_SPLIT_BYTES
+
+
+def _over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    spark = rows.sparkSession
+    return rows.repartition(min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *key)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal an input that is too small for Spark to split over all cores, ahead of costly text parsing."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _MIN_SCAN_SPLIT_BYTES:
-        return rows
-    return rows.repartition(min(cores, shuffle_partitions(rows.sparkSession)), key)
+    return _over_all_cores(rows, key) if _is_small(rows) else rows
+
+
+def rebalance(rows: DataFrame, source: DataFrame, *key: str) -> DataFrame:
+    """Shuffle ``rows`` into even tasks. Spark sizes them, unless their ``source`` is so small that cores would idle."""
+    return _over_all_cores(rows, *key) if _is_small(source) else rows.hint("rebalance", *key)

@@ -11,7 +11,7 @@ from paceline.functions.measures import is_red
 from paceline.functions.text import is_blank
 from paceline.operators.envelopes import decode, is_keyed
 from paceline.operators.registry import with_device
-from paceline.operators.skew import spread
+from paceline.operators.skew import lookup, spread
 from paceline.schemas import MEASURE_NAMES, SPEED, TEXT_COLUMNS
 from paceline.sources.tables import Tables
 
@@ -101,21 +101,23 @@ def value_quality(records: DataFrame) -> DataFrame:
     )
 
 
-def is_unread() -> Column:
-    """Whether a record, joined to its shard's saved position if there is one, lies beyond that position."""
-    return F.coalesce(F.col("sequence_number") > F.col("last_sequence_number"), F.lit(True))
+def mark_unread(records: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Add ``unread``: whether a record lies beyond its shard's saved position, or the shard has none."""
+    unread = F.coalesce(F.col("sequence_number") > F.col("last_sequence_number"), F.lit(True))
+    return lookup(records, offsets, "shard_id", "left").withColumn("unread", unread).drop("last_sequence_number")
 
 
 def backlog_per_shard(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """Each shard's volume and busiest minute, and the records that lie beyond its saved position."""
+    sizes = records.select("sequence_number", "shard_id", "arrived_at", F.octet_length("payload").alias("bytes"))
     minutes = (
-        records.join(offsets, "shard_id", "left")
+        mark_unread(sizes, offsets)
         .groupBy("shard_id", floor_time("arrived_at", MINUTE))
         .agg(
             F.count("*").alias("records"),
-            F.sum(F.octet_length("payload")).alias("payload_bytes"),
-            F.count_if(is_unread()).alias("pending"),
-            F.min(F.when(is_unread(), F.col("arrived_at"))).alias("oldest_pending_at"),
+            F.sum("bytes").alias("payload_bytes"),
+            F.count_if("unread").alias("pending"),
+            F.min(F.when(F.col("unread"), F.col("arrived_at"))).alias("oldest_pending_at"),
         )
     )
     shards = minutes.groupBy("shard_id").agg(

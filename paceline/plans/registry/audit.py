@@ -9,7 +9,7 @@ from paceline.functions.clock import day_of
 from paceline.functions.measures import is_red
 from paceline.operators.components import connected_components
 from paceline.operators.registry import with_device
-from paceline.operators.skew import lookup
+from paceline.operators.skew import lookup, lookup_distinct
 from paceline.schemas import SPEED
 from paceline.session import materialise
 from paceline.sources.tables import Tables
@@ -33,12 +33,11 @@ def find_conflicts(thresholds: DataFrame, readings: DataFrame) -> DataFrame:
     conflicts = materialise(conflicts)
     # A null threshold is never exceeded, so it counts as the highest.
     disputed = is_red(threshold="lowest") & ~is_red(threshold="highest")
+    bounds = conflicts.select("device_id", "lowest", "highest")
     counts = (
-        lookup(readings.select("device_id", "reading_id", SPEED), conflicts.select("device_id", "lowest", "highest"))
-        .select("device_id", "reading_id", disputed.alias("disputed"))
-        .distinct()
+        lookup_distinct(readings.select("device_id", "reading_id", SPEED), bounds)
         .groupBy("device_id")
-        .agg(F.count("*").alias("readings"), F.count_if("disputed").alias("disputed_readings"))
+        .agg(F.count("*").alias("readings"), F.count_if(disputed).alias("disputed_readings"))
     )
     return (
         conflicts.join(counts, "device_id", "left")

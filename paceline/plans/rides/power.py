@@ -1,4 +1,4 @@
-"""What the power meter tells about a rider: best efforts and training load."""
+"""What the power meter tells about a rider: best efforts, the intensity of rides, and training load."""
 
 from __future__ import annotations
 
@@ -8,8 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import SECOND, day_of, from_micros, to_micros
-from paceline.operators.readings import NEXT_TIME, is_last_of_its_instant, placed, with_hold, without_spikes
-from paceline.operators.series import LATEST, SUM, Series, in_order
+from paceline.operators.readings import (
+    NEXT_TIME,
+    is_last_of_its_instant,
+    placed,
+    with_hold,
+    with_ride_start,
+    without_spikes,
+)
+from paceline.operators.series import LATEST, SUM, Neighbours, Series, in_order
+from paceline.plans.rides.smoothing import TRAILING_WINDOW, with_trailing_means
 from paceline.schemas import POWER
 from paceline.sources.tables import Tables
 
@@ -66,6 +74,26 @@ def best_efforts(readings: DataFrame, durations: Sequence[int] = EFFORT_SECONDS)
     )
 
 
+def intensity_per_ride(readings: DataFrame) -> DataFrame:
+    """Per ride with a power meter, its plain mean power and a mean that weighs surges as the body feels them.
+
+    ``weighted_power`` is the fourth root of the mean fourth power of the trailing 30-second means. ``variability``
+    is its ratio to the plain mean, which is near 1 for a steady ride.
+    """
+
+    def job(rows: DataFrame, series: Series) -> DataFrame:
+        metered = with_ride_start(rows, series).where(F.col(POWER).isNotNull())
+        smoothed = with_trailing_means(metered, series, TRAILING_WINDOW, trailing_power=POWER)
+        return smoothed.groupBy("device_id", "started_at").agg(
+            F.count("*").alias("readings"),
+            F.avg(POWER).alias("mean_power"),
+            F.pow(F.avg(F.pow("trailing_power", 4)), 0.25).alias("weighted_power"),
+        )
+
+    rides = in_order(placed(readings, *without_spikes(POWER)), job, Neighbours(back=["ts"]))
+    return rides.withColumn("variability", F.try_divide("weighted_power", "mean_power"))
+
+
 def _faded(state: Column, load: str, day: Column) -> Column:
     """The load of ``state`` as it stands on a later ``day`` if no work is done."""
     return state[load] * F.pow(F.lit(1 - 1 / LOAD_DAYS[load]), F.datediff(day, state["day"]))
@@ -114,6 +142,11 @@ def best_power_efforts(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_efforts(Tables(spark, data_dir).readings())
 
 
+def ride_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell steady rides from rides of surges, which cost more than their mean power shows."""
+    return intensity_per_ride(Tables(spark, data_dir).readings())
+
+
 def training_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each device's long-term and short-term training load day by day, rest days included."""
     return daily_loads(Tables(spark, data_dir).readings())

@@ -16,38 +16,33 @@ GRID_STEP = 10 * SECOND
 FRESH_GRID_STEPS = 3
 
 
-def trailing_means(readings: DataFrame, window: int = TRAILING_WINDOW) -> DataFrame:
-    """Mean speed and power over the ``window`` microseconds that end with each reading.
+def with_trailing_means(rows: DataFrame, series: Series, window: int, **means: str) -> DataFrame:
+    """Add ``window_readings`` and, for each ``name=measure``, its mean over the ``window`` that ends with the row.
 
     Spark adds up a sliding frame afresh for every row, which is quadratic where a device reports densely. Here
     a reading enters running sums at its time and leaves them a window later, and is looked up in between.
     """
 
     def event(delay: int, sign: int) -> Column:
-        at = (F.col("micros") + delay).alias("at")
+        at = (to_micros("ts") + delay).alias("at")
         return F.struct(at, F.lit(sign == 0).alias("is_lookup"), F.lit(sign).alias("sign"))
 
+    sign = F.col("sign")
+    totals = {"window_readings": (SUM, sign)}
+    for name, measure in means.items():
+        totals[f"{name}_sum"] = (SUM, sign * F.col(measure))
+        totals[f"{name}_count"] = (SUM, F.when(F.col(measure).isNotNull(), sign))
+    events = rows.select("*", F.inline(F.array(event(0, 1), event(0, 0), event(window, -1))))
+    sums = series.by("at", "is_lookup", "reading_id").running(events, **totals).where("is_lookup")
+    return sums.withColumns({name: F.try_divide(f"{name}_sum", f"{name}_count") for name in means})
+
+
+def trailing_means(readings: DataFrame, window: int = TRAILING_WINDOW) -> DataFrame:
+    """Mean speed and power over the ``window`` microseconds that end with each reading."""
+
     def job(rows: DataFrame, series: Series) -> DataFrame:
-        events = rows.withColumn("micros", to_micros("ts")).select(
-            "device_id", "reading_id", SPEED, POWER, F.inline(F.array(event(0, 1), event(0, 0), event(window, -1)))
-        )
-        sign = F.col("sign")
-        sums = series.by("at", "is_lookup", "reading_id").running(
-            events,
-            window_readings=(SUM, sign),
-            speed_sum=(SUM, sign * F.col(SPEED)),
-            speeds=(SUM, F.when(F.col(SPEED).isNotNull(), sign)),
-            power_sum=(SUM, sign * F.col(POWER)),
-            powers=(SUM, F.when(F.col(POWER).isNotNull(), sign)),
-        )
-        return sums.where("is_lookup").select(
-            "reading_id",
-            "device_id",
-            from_micros(F.col("at")).alias("ts"),
-            "window_readings",
-            F.try_divide("speed_sum", "speeds").alias("mean_speed"),
-            F.try_divide("power_sum", "powers").alias("mean_power"),
-        )
+        smoothed = with_trailing_means(rows, series, window, mean_speed=SPEED, mean_power=POWER)
+        return smoothed.select("reading_id", "device_id", "ts", "window_readings", "mean_speed", "mean_power")
 
     return in_order(placed(readings, *without_spikes(SPEED, POWER)), job)
 

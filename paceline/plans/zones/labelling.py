@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceline.functions import messages
-from paceline.functions.clock import MINUTE, day_of, floor_time, floor_to, iso_text, time_literal
+from paceline.functions.clock import day_of, floor_to, time_literal
+from paceline.functions.items import item_json
 from paceline.functions.measures import zone
 from paceline.operators.classify import classify
 from paceline.operators.envelopes import READING_COLUMNS, decode, likely_devices
@@ -31,16 +32,8 @@ def classify_archive(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def as_items(classified: DataFrame) -> DataFrame:
-    """Each classified reading as the JSON object a key-value store takes: times in milliseconds, nulls left out."""
-    item = F.struct(
-        F.concat(iso_text("ts", fraction_digits=3), F.lit("Z")).alias("timestamp"),
-        "device_id",
-        *MEASURES,
-        "cyclist",
-        "threshold_speed",
-        F.col("zone").alias("Zone"),
-    )
-    return classified.select("reading_id", F.to_json(item, {"ignoreNullFields": "true"}).alias("item"))
+    """Each classified reading as the JSON object that a key-value store takes."""
+    return classified.select("reading_id", item_json().alias("item"))
 
 
 def export_items(items: DataFrame, location: str) -> None:
@@ -63,16 +56,17 @@ def backfill(records: DataFrame, thresholds: DataFrame, store: Store) -> None:
 def newest_classified(readings: DataFrame, thresholds: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The ``count`` newest pairs of a reading and a threshold row, numbered, with their measures unfilled.
 
-    The newest ``count`` minutes that have readings hold enough of them, so only those are de-duplicated.
+    Once ``count`` registered devices have reported since some time, nothing older can be among them. So one
+    aggregation finds that time, and the second scan reads and de-duplicates only what is newer.
     """
-    timed = placed(readings, *MEASURES)
-    registered = lookup(timed, thresholds.select("device_id"), how="left_semi")
-    minutes = registered.select(floor_time("ts", MINUTE).alias("minute")).distinct()
-    since = minutes.orderBy(F.desc("minute")).limit(count).agg(F.min("minute")).first()[0]
-    recent = registered.where(F.col("ts") >= time_literal(since)) if since else registered
+    timed, devices = placed(readings, *MEASURES), thresholds.select("device_id")
+    last_seen = timed.groupBy("device_id").agg(F.max("ts").alias("ts")).join(devices, "device_id", "left_semi")
+    latest = last_seen.orderBy(F.desc("ts")).limit(count).collect()
+    recent = timed.where(F.col("ts") >= time_literal(latest[-1].ts)) if len(latest) == count else timed
     newest_first = [F.desc("ts"), F.desc("reading_id")]
     order = [*newest_first, F.asc_nulls_last("threshold_speed"), F.asc_nulls_last("cyclist")]
-    newest = recent.distinct().orderBy(*newest_first).limit(count)
+    registered = lookup(recent.distinct(), devices, how="left_semi", profile=recent)
+    newest = registered.orderBy(*newest_first).limit(count)
     pairs = newest.join(thresholds, "device_id").orderBy(*order).limit(count).withColumn("zone", zone())
     position = F.row_number().over(Window.orderBy(*order))
     return pairs.select(position.alias("position"), "reading_id", *CLASSIFIED_COLUMNS)

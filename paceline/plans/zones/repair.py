@@ -10,8 +10,8 @@ from paceline.operators.classify import classify_strictest
 from paceline.operators.envelopes import keyed_readings, likely_devices
 from paceline.operators.ranking import best_per_key
 from paceline.operators.registry import apply_changes, last_changes, lowest_thresholds
-from paceline.operators.skew import lookup
-from paceline.plans.ingest.stream_audit import is_unread
+from paceline.operators.skew import lookup, spread
+from paceline.plans.ingest.stream_audit import mark_unread
 from paceline.plans.registry.load import THRESHOLD_TABLE, load_uploads
 from paceline.schemas import MEASURES, SPEED
 from paceline.session import materialise
@@ -48,7 +48,7 @@ def reclassify(store: Store, thresholds: DataFrame) -> DataFrame:
 
 def find_discrepancies(records: DataFrame, offsets: DataFrame, items: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The readings up to the saved positions that ``items`` lacks or holds with other measures."""
-    read = records.join(offsets, "shard_id").where(~is_unread())
+    read = mark_unread(spread(records, "sequence_number"), offsets).where("NOT unread")
     devices = thresholds.select("device_id")
     registered = lookup(keyed_readings(read), devices, how="left_semi", profile=likely_devices(read))
     expected = best_per_key(registered.fillna(0, list(MEASURES)), ZONE_ITEMS.key, ZONE_ITEMS.rank)

@@ -2,48 +2,56 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.clock import time_literal
+from paceline.filesystem import Location
+from paceline.functions.clock import DAY, from_micros, to_micros
+from paceline.operators.skew import estimated_bytes
 from paceline.session import workspace
-from paceline.sources.tables import single_row, stream_parquet
+from paceline.sources.tables import BATCH_BYTES, single_row, stream_parquet
 
-DEFAULT_STEPS = 2
+MIN_STEPS = 2
 
 # Longer than any job waits for a late reading or a window to end.
-_CLOSING_DELAY = timedelta(days=1)
+_CLOSING_DELAY = DAY
 
 
 def replay(
     table: DataFrame,
     consume: Callable[[DataFrame], None],
     by: str = "arrived_at",
-    steps: int = DEFAULT_STEPS,
+    steps: int | None = None,
     close: bool = False,
 ) -> None:
     """Land ``table`` in a folder in ``steps`` consecutive ranges of ``by``, and let ``consume`` catch up after each.
 
-    ``consume`` gets the folder as a stream and must return once it has read what is there, so every further
-    step is a restart from its checkpoint. With ``close``, the last step also carries a heartbeat, a row with
-    nothing but a later ``arrived_at``, which tells jobs that wait for event time that the input has ended.
+    By default there are as many steps as keep each near the size of a micro-batch. ``consume`` gets the folder as a
+    stream and must return once it has read what is there, so every further step is a restart from its checkpoint.
+    With ``close``, the last step also carries a heartbeat, a row with nothing but a later ``arrived_at``, which
+    tells jobs that wait for event time that the input has ended.
     """
     spark = table.sparkSession
-    inbox = workspace(spark, "replay")
-    first, last = table.agg(F.min(by), F.max(by)).first()
+    position = to_micros(by) if dict(table.dtypes)[by] == "timestamp_ntz" else F.col(by)
+    first, last = table.agg(F.min(position), F.max(position)).first()
     if first is None:
         return
-    position, position_type = F.col(by), table.schema[by].dataType
-    cuts = [F.lit(str(first + (last - first) * step // steps)).cast(position_type) for step in range(1, steps)]
-    for lower, upper in zip([None, *cuts], [*cuts, None]):
-        part = table if lower is None else table.where(position > lower)
-        if upper is not None:
-            part = part.where(position <= upper)
-        elif close:
-            heartbeat = single_row(spark, arrived_at=time_literal(last + _CLOSING_DELAY))
-            part = part.unionByName(heartbeat, allowMissingColumns=True)
-        part.write.mode("append").parquet(inbox)
-        consume(stream_parquet(spark, inbox, table.schema))
+    steps = steps or max(MIN_STEPS, math.ceil(estimated_bytes(table) / BATCH_BYTES))
+    progress = (position.cast("double") - float(first)) / float(last - first + 1)
+    parts = table.withColumn("step", F.least(F.floor(progress * steps), F.lit(steps - 1)))
+    if close:
+        heartbeat = single_row(spark, arrived_at=from_micros(last + _CLOSING_DELAY), step=steps - 1)
+        parts = parts.unionByName(heartbeat, allowMissingColumns=True)
+    if steps > MIN_STEPS:
+        # Otherwise each task would leave a small file in every step.
+        parts = parts.hint("rebalance", "step")
+
+    folder = Location(spark, workspace(spark, "replay"))
+    parts.write.partitionBy("step").parquet(folder.path)
+    for step in range(steps):
+        if (waiting := folder / f"step={step}").exists():
+            waiting.rename_to(folder / f"landed-{step}")
+            consume(stream_parquet(spark, f"{folder.path}/landed-*", table.schema))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from paceline.operators.classify import classify, classify_strictest, count_pairs, label
 from paceline.operators.envelopes import decode, is_keyed, keyed_readings, likely_devices
 from paceline.operators.ranking import best_per_key
+from paceline.operators.skew import spread
 from paceline.plans.ingest.records import QUARANTINE, judge, rejected, usable
-from paceline.plans.ingest.stream_audit import is_unread
+from paceline.plans.ingest.stream_audit import mark_unread
 from paceline.schemas import CLASSIFIED, CLASSIFIED_COLUMNS, SHARD_OFFSETS
 from paceline.session import persisted
 from paceline.sinks.keyed import ZONE_ITEMS, KeyedTable, seed_items
@@ -88,7 +89,7 @@ def take_over(records: DataFrame, offsets: DataFrame, thresholds: CurrentTable,
 
     def handle(batch: DataFrame, transaction: Transaction) -> None:
         start = transaction.before.read(_STARTING_POSITIONS)
-        unread = batch.join(start, "shard_id", "left").where(is_unread())
+        unread = mark_unread(spread(batch, "sequence_number"), start).where("unread")
         rows = classify(keyed_readings(unread, "shard_id"), thresholds(), profile=likely_devices(unread))
         transaction.append(CLASSIFIED_LOG, rows.select("sequence_number", "shard_id", *CLASSIFIED_COLUMNS))
         seen = batch.select("shard_id", F.col("sequence_number").alias("last_sequence_number"))

@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import from_micros
-from paceline.operators.classify import label
-from paceline.operators.envelopes import READING_COLUMNS
-from paceline.operators.registry import REMOVE, with_device
-from paceline.operators.series import LATEST, Series, in_order
-from paceline.schemas import CLASSIFIED, CLASSIFIED_COLUMNS
+from paceline.plans.zones.as_of import classify_as_of
+from paceline.schemas import CLASSIFIED
 from paceline.sinks.store import Transaction
 from paceline.sources.replay import replay
 from paceline.sources.tables import Tables
@@ -20,39 +17,6 @@ from paceline.streaming.job import CurrentTable, StreamJob
 CLASSIFIED_READINGS = "classified"
 _CLASSIFIED_SCHEMA = f"reading_id bigint, {CLASSIFIED}"
 _LATEST_IDS = "ids_at_clock"
-_REGISTRATION = ("cyclist", "threshold_speed")
-
-
-def classify_as_of_arrival(readings: DataFrame, thresholds: DataFrame, changes: DataFrame) -> DataFrame:
-    """Label each distinct reading by its device's threshold rows as they stood when it arrived.
-
-    Edits and readings are merged into one sequence per device, in which each reading inherits the edit before
-    it. Only a reading with no edit before it is joined to the starting table.
-    """
-    edits = with_device(changes).select(
-        "device_id",
-        F.col("changed_at").alias("at"),
-        F.lit(False).alias("is_reading"),
-        F.col("change_id").alias("id"),
-        F.struct("change_type", *_REGISTRATION).alias("edit"),
-    )
-    arrivals = with_device(readings).select(
-        F.col("arrived_at").alias("at"),
-        F.lit(True).alias("is_reading"),
-        F.col("reading_id").alias("id"),
-        *READING_COLUMNS,
-    )
-    starting = thresholds.select("device_id", F.lit(False).alias("edited"), F.struct(*_REGISTRATION).alias("start"))
-
-    def job(events: DataFrame, series: Series) -> DataFrame:
-        edit, start = F.col("edit"), F.col("start")
-        rows = series.running(events, edit=(LATEST, edit)).where("is_reading")
-        rows = rows.where(~edit["change_type"].eqNullSafe(REMOVE)).withColumn("edited", edit.isNotNull())
-        rows = series.join(rows, starting, "left", also=["edited"]).where(F.col("edited") | start.isNotNull())
-        current = {name: F.coalesce(edit[name], start[name]) for name in _REGISTRATION}
-        return label(rows.withColumns(current)).select(F.col("id").alias("reading_id"), *CLASSIFIED_COLUMNS)
-
-    return in_order(arrivals.unionByName(edits, allowMissingColumns=True), job, order=["at", "is_reading", "id"])
 
 
 def classify_live(readings: DataFrame, thresholds: CurrentTable, changes: CurrentTable, job: StreamJob) -> None:
@@ -67,7 +31,7 @@ def classify_live(readings: DataFrame, thresholds: CurrentTable, changes: Curren
         ids = batch.select("reading_id", "arrived_at")
         seen = transaction.before.read(_LATEST_IDS, ids.schema)
         fresh = batch.join(seen, "reading_id", "left_anti")
-        transaction.append(CLASSIFIED_READINGS, classify_as_of_arrival(fresh, thresholds(), changes()))
+        transaction.append(CLASSIFIED_READINGS, classify_as_of(fresh, thresholds(), changes(), at="arrived_at"))
         transaction.replace(_LATEST_IDS, seen.unionByName(ids).where(F.col("arrived_at") == clock).distinct())
 
     job.run(readings, handle)

@@ -15,7 +15,7 @@ from paceline.functions.measures import is_plausible, is_red, plausible
 from paceline.operators.readings import ARRIVAL_TOLERANCE, RIDE_GAP
 from paceline.operators.registry import lowest_thresholds, with_device
 from paceline.schemas import POWER, SPEED
-from paceline.session import materialise
+from paceline.session import is_local, materialise
 from paceline.sinks.store import Transaction
 from paceline.sources.replay import replay
 from paceline.sources.tables import Tables
@@ -32,6 +32,9 @@ _RIDE_SCHEMA = (
     "max_speed int, mean_power double"
 )
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # The newest reading may come from a clock that is ahead by the tolerance, and the next may be late by as much.
 _WATERMARK_DELAY = f"{2 * ARRIVAL_TOLERANCE // SECOND + 1} seconds"
 
@@ -40,16 +43,23 @@ _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 
 
 def _timely_once(readings: DataFrame, *columns: Column | str, condition: Column | None = None) -> DataFrame:
-    """Each timely reading once, with a watermarked ``event_time``. Heartbeats pass as rows without a device."""
+    """Each timely reading once, with a watermarked ``event_time``. Heartbeats pass as rows without a device.
+
+    Copies are merged by an aggregation, which starts on the map side. ``dropDuplicates`` on a stream does not, and
+    would send a flood of copies to one task.
+    """
     heartbeat = F.col("reading_id").isNull()
     wanted = is_timely() if condition is None else is_timely() & condition
     event_time = to_instant(F.when(heartbeat, F.col("arrived_at")).otherwise(F.col("ts")))
-    return (
-        readings.where(heartbeat | wanted)
-        .select("device_id", "reading_id", event_time.alias("event_time"), *columns)
-        .withWatermark("event_time", _WATERMARK_DELAY)
-        .dropDuplicates(["reading_id", "event_time"])
-    )
+    kept = readings.where(heartbeat | wanted)
+    kept = kept.select("device_id", "reading_id", event_time.alias("event_time"), *columns)
+    return kept.withWatermark("event_time", _WATERMARK_DELAY).groupBy(*kept.columns).count().drop("count")
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """On a cluster, state goes to RocksDB and can outgrow the heap, unless the session has chosen a state store."""
+    chosen = is_local(spark) or spark.conf.get(STATE_STORE_SETTING, None)
+    return {} if chosen else {STATE_STORE_SETTING: ROCKSDB_STATE_STORE}
 
 
 def _append_closed(table: str, closed: DataFrame, transaction: Transaction) -> None:
@@ -86,7 +96,7 @@ def track_zone_windows(
         )
         transaction.append(WINDOWS, windows)
 
-    job.run(speeds, handle)
+    job.run(speeds, handle, settings=_state_settings(readings.sparkSession))
 
 
 def track_sliding_power(
@@ -99,7 +109,7 @@ def track_sliding_power(
         .agg(F.count("*").alias("readings"), F.avg(POWER).alias("mean_power"), F.max(POWER).alias("max_power"))
         .select("device_id", _window_start(), "readings", "mean_power", "max_power")
     )
-    job.run(windows, partial(_append_closed, WINDOWS))
+    job.run(windows, partial(_append_closed, WINDOWS), settings=_state_settings(readings.sparkSession))
 
 
 def track_rides(readings: DataFrame, job: StreamJob, gap: int = RIDE_GAP) -> None:
@@ -116,7 +126,8 @@ def track_rides(readings: DataFrame, job: StreamJob, gap: int = RIDE_GAP) -> Non
         )
         .drop("session_window")
     )
-    job.run(rides, partial(_append_closed, RIDES), settings=_MERGE_SESSIONS_EARLY)
+    settings = _state_settings(readings.sparkSession) | _MERGE_SESSIONS_EARLY
+    job.run(rides, partial(_append_closed, RIDES), settings=settings)
 
 
 def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
