@@ -9,7 +9,8 @@ WITH parsed AS (
     FROM parsed
 ), texts AS (
     SELECT * EXCLUDE (envelope), envelope IS NOT NULL AS readable, envelope ->> 'timestamp' AS time_text,
-           coalesce(envelope ->> ('$.data."' || chr(65279) || 'Device ID"'), envelope ->> '$.data."Device ID"') AS device_text,
+           coalesce(envelope ->> ('$.data."' || chr(65279) || 'Device ID"'), envelope ->> '$.data."Device ID"')
+               AS device_text,
            envelope ->> '$.data."Speed (km/h)"' AS speed_text,
            envelope ->> '$.data."Power (watts)"' AS power_text,
            envelope ->> '$.data."Elevation (m)"' AS elevation_text
@@ -26,5 +27,6 @@ WITH parsed AS (
 SELECT * EXCLUDE (numbers, t),
        try_cast(t.clock AS TIMESTAMP) - to_minutes(coalesce(
            try_cast(t.hours AS INT) * 60 + try_cast(t.hours[1] || t.minutes AS INT), 0)) AS ts,
-       numbers[1]::BIGINT AS device_id, numbers[2] AS speed_km_per_h, numbers[3] AS power_watts, numbers[4] AS elevation_m
+       numbers[1]::BIGINT AS device_id, numbers[2] AS speed_km_per_h, numbers[3] AS power_watts,
+       numbers[4] AS elevation_m
 FROM typed

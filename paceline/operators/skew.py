@@ -24,15 +24,32 @@ _MIN_SCAN_SPLIT_BYTES = 4 << 20
 
 
 def heavy_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is spread over several tasks."""
+    """The number of rows of one key that a single task can always take."""
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
+def large_keys(rows: DataFrame, key: str) -> tuple[dict[object, int], int]:
+    """The largest keys above :func:`heavy_key_rows` with their row counts, and the rows of all keys if there are such.
+
+    Costs one pre-aggregated pass over the key column.
+    """
+    counts = rows.where(F.col(key).isNotNull()).rollup(key).count()
+    large = counts.where(F.col("count") > heavy_key_rows(rows.sparkSession))
+    found = dict(large.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS + 1).collect())
+    total = found.pop(None, 0)
+    return found, total
+
+
 def heavy_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The keys that need spreading, with their row counts. Costs one pre-aggregated pass over the key column."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    heavy = counts.where(F.col("count") > heavy_key_rows(rows.sparkSession))
-    return dict(heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
+    """The keys that need spreading, with their row counts.
+
+    In a large table every key is large. So unless the session sets the limit, a key must also exceed a shuffle
+    partition's fair share of the rows.
+    """
+    spark = rows.sparkSession
+    large, total = large_keys(rows, key)
+    fair_share = 0 if spark.conf.get(HEAVY_ROWS_SETTING, None) else total / shuffle_partitions(spark)
+    return {value: count for value, count in large.items() if count > fair_share}
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -2,7 +2,8 @@
 WITH files AS (
     SELECT 'telemetry' AS source, * FROM telemetry_uploads UNION ALL SELECT 'registry', * FROM registry_uploads
 ), split AS (
-    SELECT source, upload_id, uploaded_at, regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS lines
+    SELECT source, upload_id, uploaded_at, regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n')
+           AS lines
     FROM files
 ), numbered AS (
     SELECT source, upload_id, uploaded_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators.registry import with_device
-from paceline.operators.skew import heavy_keys, lookup
+from paceline.operators.skew import large_keys, lookup
 from paceline.schemas import SPEED
 from paceline.session import materialise, send_with_tasks
 from paceline.sources.tables import Tables
@@ -71,7 +71,7 @@ def speed_baselines(readings: DataFrame) -> DataFrame:
     moving = with_device(readings).where(F.col(SPEED) > 0).select("device_id", "reading_id", SPEED).distinct()
     histograms = pending = materialise(moving.groupBy("device_id", SPEED).count())
     results, rounds = [], 0
-    while wide := list(heavy_keys(pending, "device_id")):
+    while wide := list(large_keys(pending, "device_id")[0]):
         results.append(_clip_in_one_task(pending.where(~F.col("device_id").isin(wide)), rounds))
         pending = pending.where(F.col("device_id").isin(wide))
         figures = _one_shared_round(pending)

@@ -2,7 +2,8 @@ WITH RECURSIVE speeds AS (
     SELECT device_id, speed_km_per_h::HUGEINT AS speed FROM (SELECT DISTINCT * FROM readings)
     WHERE device_id IS NOT NULL AND speed_km_per_h > 0
 ), clipped AS (
-    SELECT device_id, 0 AS rounds, count(*) AS n, sum(speed) AS s, sum(speed * speed) AS q, min(speed) AS low, max(speed) AS high
+    SELECT device_id, 0 AS rounds, count(*) AS n, sum(speed) AS s, sum(speed * speed) AS q, min(speed) AS low,
+           max(speed) AS high
     FROM speeds GROUP BY device_id
     UNION ALL
     SELECT device_id, rounds + 1, count(*), sum(speed), sum(speed * speed), min(speed), max(speed)

@@ -23,7 +23,7 @@ def clean_readings(records: DataFrame) -> DataFrame:
     return decode(records).where(named).select("sequence_number", *READING_COLUMNS)
 
 
-def judge(records: DataFrame, thresholds: DataFrame) -> DataFrame:
+def screen(records: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Every record once, with its reading, its device's strictest registration, and a ``reason`` if it is unusable.
 
     Only rejected records keep their payload, so that the result is small enough to cache.
@@ -34,19 +34,19 @@ def judge(records: DataFrame, thresholds: DataFrame) -> DataFrame:
     return rows.select(*QUARANTINE_COLUMNS, *READING_COLUMNS, "cyclist", "threshold_speed", "registry_rows")
 
 
-def usable(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull())
+def usable(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("reason").isNull())
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+def rejected(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def split_records(records: DataFrame, thresholds: DataFrame, store: Store) -> None:
     """Write each record to exactly one of two tables: its reading if it is usable, else its payload and the reason."""
-    with store.transaction() as transaction, persisted(judge(records, thresholds)) as judged:
-        transaction.replace(ACCEPTED, usable(judged).select("sequence_number", *READING_COLUMNS))
-        transaction.replace(QUARANTINE, rejected(judged))
+    with store.transaction() as transaction, persisted(screen(records, thresholds)) as screened:
+        transaction.replace(ACCEPTED, usable(screened).select("sequence_number", *READING_COLUMNS))
+        transaction.replace(QUARANTINE, rejected(screened))
 
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ counts AS (
     FROM telemetry_rows GROUP BY upload_id
 )
 SELECT upload_id, starts_with(csv_text, chr(65279)) AS has_mark,
-       coalesce(array_to_string(list_filter(names, lambda n: NOT list_contains(header, n)), '|'), '') AS missing_headers,
+       coalesce(array_to_string(list_filter(names, lambda n: NOT list_contains(header, n)), '|'), '')
+           AS missing_headers,
        len(list_filter(header, lambda h: NOT list_contains(names, h))) AS extra_columns,
        coalesce(data_rows, 0) AS data_rows, coalesce(short_rows, 0) AS short_rows,
        coalesce(long_rows, 0) AS long_rows, coalesce(blank_rows, 0) AS blank_rows

@@ -1,6 +1,7 @@
 WITH RECURSIVE pairs AS (
     SELECT DISTINCT device_id, nullif(lower(trim(cyclist, ' ')), '') AS name
-    FROM (SELECT device_id, cyclist FROM static_threshold_data UNION ALL SELECT device_id, cyclist FROM threshold_changes)
+    FROM (SELECT device_id, cyclist FROM static_threshold_data UNION ALL SELECT device_id, cyclist
+        FROM threshold_changes)
     WHERE device_id IS NOT NULL
 ), links AS (
     SELECT DISTINCT a.device_id AS a, b.device_id AS b FROM pairs a JOIN pairs b USING (name)

@@ -7,5 +7,6 @@ SELECT DISTINCT device_id, cyclist, threshold_speed, NULL::TIMESTAMP AS valid_fr
 FROM static_threshold_data s WHERE device_id IS NOT NULL
 UNION ALL
 SELECT device_id, cyclist, threshold_speed, changed_at,
-       (SELECT min(changed_at) FROM counted c WHERE c.device_id = e.device_id AND c.changed_at > e.changed_at), change_id
+       (SELECT min(changed_at) FROM counted c WHERE c.device_id = e.device_id AND c.changed_at > e.changed_at),
+       change_id
 FROM counted e WHERE change_type <> 'remove'

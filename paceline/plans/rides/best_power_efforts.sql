@@ -11,5 +11,6 @@ WITH covering AS (
       ON c.device_id = s.device_id AND c.since // 60000000 = s.minute AND c.since >= s.since AND c.since < s.until
     GROUP BY s.device_id, s.ts, duration_s HAVING sum(least(c.until, s.until) - c.since) = duration_s * 1000000
 )
-SELECT device_id, duration_s, max(work)::DOUBLE / 1000000 / duration_s AS best_watts, first(ts ORDER BY work DESC, ts) AS started_at
+SELECT device_id, duration_s, max(work)::DOUBLE / 1000000 / duration_s AS best_watts,
+       first(ts ORDER BY work DESC, ts) AS started_at
 FROM efforts GROUP BY device_id, duration_s

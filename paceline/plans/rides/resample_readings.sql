@@ -1,5 +1,6 @@
 WITH fresh AS (
-    SELECT *, time_bucket(INTERVAL 10 SECOND, ts) + to_seconds(10 * ahead) AS grid_ts FROM placed_readings, range(4) steps(ahead)
+    SELECT *, time_bucket(INTERVAL 10 SECOND, ts) + to_seconds(10 * ahead) AS grid_ts
+    FROM placed_readings, range(4) steps(ahead)
 )
 SELECT device_id, grid_ts,
        last(speed_km_per_h ORDER BY ts, reading_id) FILTER (speed_km_per_h IS NOT NULL) AS speed_km_per_h,

@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, count(*) FILTER (before_us > 300000000) OVER w AS ride, lead(good_elevation) OVER w - good_elevation AS rise,
+    SELECT *, count(*) FILTER (before_us > 300000000) OVER w AS ride,
+           lead(good_elevation) OVER w - good_elevation AS rise,
            after_us <= 300000000 AS is_step
     FROM placed_readings WINDOW w AS (PARTITION BY device_id ORDER BY ts, reading_id)
 )

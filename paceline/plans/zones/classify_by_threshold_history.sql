@@ -9,7 +9,8 @@ WITH seen AS (
     SELECT * FROM (SELECT * EXCLUDE (cyclist, threshold_speed) FROM seen WHERE change_type IS NULL)
     JOIN static_threshold_data USING (device_id)
 )
-SELECT reading_id, ts, device_id, coalesce(p.speed_km_per_h, 0) AS speed_km_per_h, coalesce(power_watts, 0) AS power_watts,
+SELECT reading_id, ts, device_id, coalesce(p.speed_km_per_h, 0) AS speed_km_per_h,
+       coalesce(power_watts, 0) AS power_watts,
        coalesce(elevation_m, 0) AS elevation_m, cyclist, threshold_speed,
        CASE WHEN p.speed_km_per_h > threshold_speed THEN 'Red zone' ELSE 'Safe zone' END AS zone
 FROM pairs p

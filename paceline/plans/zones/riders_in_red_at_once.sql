@@ -8,5 +8,6 @@ WITH spans AS (
           UNION ALL SELECT date_trunc('hour', until), 0 FROM spans)
     GROUP BY moment
 )
-SELECT date_trunc('hour', moment) AS hour, max(devices) AS peak_devices, first(moment ORDER BY devices DESC, moment) AS peak_at
+SELECT date_trunc('hour', moment) AS hour, max(devices) AS peak_devices,
+       first(moment ORDER BY devices DESC, moment) AS peak_at
 FROM moments WHERE devices > 0 GROUP BY 1

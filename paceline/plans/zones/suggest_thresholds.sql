@@ -2,7 +2,8 @@ WITH moving AS (
     SELECT device_id, good_speed, sum(after_us) AS held
     FROM placed_readings WHERE good_speed > 0 AND after_us BETWEEN 1 AND 300000000 GROUP BY ALL
 ), tried AS (
-    SELECT device_id, candidate, sum(held) AS moving_us, coalesce(sum(held) FILTER (good_speed > candidate), 0) AS red_us
+    SELECT device_id, candidate, sum(held) AS moving_us,
+           coalesce(sum(held) FILTER (good_speed > candidate), 0) AS red_us
     FROM moving, range(0, 151) candidates(candidate) GROUP BY device_id, candidate
 )
 SELECT device_id, moving_us::BIGINT AS moving_us, min(candidate)::INT AS suggested_threshold,

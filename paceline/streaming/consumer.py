@@ -9,7 +9,7 @@ from paceline.operators.classify import classify, classify_strictest, count_pair
 from paceline.operators.envelopes import decode, is_keyed, keyed_readings, likely_devices
 from paceline.operators.ranking import best_per_key
 from paceline.operators.skew import spread
-from paceline.plans.ingest.records import QUARANTINE, judge, rejected, usable
+from paceline.plans.ingest.records import QUARANTINE, rejected, screen, usable
 from paceline.plans.ingest.stream_audit import mark_unread
 from paceline.schemas import CLASSIFIED, CLASSIFIED_COLUMNS, SHARD_OFFSETS
 from paceline.session import persisted
@@ -41,10 +41,10 @@ def consume(records: DataFrame, thresholds: CurrentTable, job: StreamJob, every:
     """
 
     def handle(batch: DataFrame, transaction: Transaction) -> None:
-        with persisted(judge(batch, thresholds())) as judged:
-            ZONE_ITEMS.upsert(transaction, label(usable(judged)))
-            transaction.append(QUARANTINE, rejected(judged))
-            count_written(transaction, usable(judged).agg(F.sum("registry_rows")).first()[0] or 0, every)
+        with persisted(screen(batch, thresholds())) as screened:
+            ZONE_ITEMS.upsert(transaction, label(usable(screened)))
+            transaction.append(QUARANTINE, rejected(screened))
+            count_written(transaction, usable(screened).agg(F.sum("registry_rows")).first()[0] or 0, every)
 
     job.run(records, handle, compact=[ZONE_ITEMS])
 

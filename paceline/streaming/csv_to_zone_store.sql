@@ -9,4 +9,5 @@ SELECT ts, device_id, coalesce(numbers[2], 0) AS speed_km_per_h, coalesce(number
        coalesce(numbers[4], 0) AS elevation_m, cyclist, threshold_speed,
        CASE WHEN numbers[2] > threshold_speed THEN 'Red zone' ELSE 'Safe zone' END AS zone
 FROM typed JOIN load_registry ON device_id = numbers[1]
-QUALIFY row_number() OVER (PARTITION BY device_id, ts ORDER BY upload_id DESC, threshold_speed NULLS LAST, cyclist NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY device_id, ts
+    ORDER BY upload_id DESC, threshold_speed NULLS LAST, cyclist NULLS LAST) = 1

@@ -3,7 +3,8 @@ WITH numbered AS (
                   OVER (PARTITION BY device_id ORDER BY ts, reading_id) AS run
     FROM timely_readings JOIN lowest_thresholds USING (device_id)
 ), red AS (
-    SELECT *, min(ts) OVER (PARTITION BY device_id, run) AS run_started_at FROM numbered WHERE speed_km_per_h > threshold_speed
+    SELECT *, min(ts) OVER (PARTITION BY device_id, run) AS run_started_at FROM numbered
+    WHERE speed_km_per_h > threshold_speed
 )
 SELECT reading_id, device_id, run_started_at, ts AS alerted_at, speed_km_per_h, threshold_speed
 FROM red WHERE ts >= run_started_at + INTERVAL 30 SECOND

@@ -39,6 +39,17 @@ def test_load_publish_consume_and_show(run, spark, tmp_path, capsys):
     assert all(text in shown for text in ("Data inserted successfully!", "Published 3 records.", "unregistered_device"))
 
 
+def test_forwarding_calls_the_named_function(run, tmp_path, monkeypatch):
+    def send(texts) -> None:
+        with open(tmp_path / "sent.txt", "a") as file:
+            file.writelines(texts)
+
+    monkeypatch.setattr(f"{__name__}.send", send, raising=False)
+    run("publish --uploads @rides --store @stream")
+    run(f"forward total_outbox --store @stream --progress @progress --send {__name__}:send")
+    assert (tmp_path / "sent.txt").read_text() == "Total records added: 3."
+
+
 def test_watching_publishes_each_landed_file_once(run, spark, tmp_path):
     watch = "watch telemetry --uploads @rides --store @stream --checkpoint @checkpoint"
     run(watch)

@@ -12,6 +12,17 @@ from paceline.operators.envelopes import keyed_readings
 from paceline.session import temporary_settings
 from paceline.sources.tables import Tables
 
+WORK_PER_DEVICE = [
+    "ride_summaries",
+    "rolling_averages",
+    "best_power_efforts",
+    "detect_climbs",
+    "sensor_faults",
+    "training_load",
+    "kilometre_splits",
+    "ride_intensity",
+]
+
 
 def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
@@ -35,10 +46,7 @@ def test_filters_on_readings_do_not_repeat_the_decoding(spark, data_dir):
     assert plan.count("split(regexp_replace(payload") == 1 and "Python" not in plan
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["ride_summaries", "rolling_averages", "best_power_efforts", "detect_climbs", "sensor_faults", "training_load"],
-)
+@pytest.mark.parametrize("name", WORK_PER_DEVICE)
 def test_work_per_device_takes_one_shuffle_and_no_python(spark, data_dir, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
     assert plan.count("Exchange ") == 1 and "Python" not in plan

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paceline.operators.components import connected_components
 from paceline.operators.series import LATEST, MAX, SUM, Neighbours, after, before, in_order, running_total
-from paceline.operators.skew import heavy_keys, lookup
+from paceline.operators.skew import DEFAULT_HEAVY_ROWS, heavy_keys, lookup, lookup_distinct
 from paceline.operators.slices import draw_cuts
 from paceline.session import temporary_settings
 from tests.building import frame, rows_of
@@ -78,6 +78,22 @@ def test_salted_lookup_spreads_a_heavy_key(spark, at_scale):
     assert max(tasks.values()) < 4200 / 4
 
 
+def test_a_large_key_is_heavy_only_if_it_outweighs_a_partition(spark):
+    size = DEFAULT_HEAVY_ROWS + 1
+    even = spark.range(20 * size).select((F.col("id") % 20).alias("key"))
+    assert heavy_keys(even, "key") == {}
+    assert heavy_keys(even.select(F.greatest("key", F.lit(6)).alias("key")), "key") == {6: 7 * size}
+
+
+def test_a_flood_of_copies_is_merged_before_a_shuffle_join(spark, at_scale):
+    rows = frame(spark, [(1, 0)] * 3000 + [(n % 3, n) for n in range(1, 100)], "key bigint, id bigint")
+    table = frame(spark, [(1, "a"), (2, "b")], "key bigint, name string")
+    joined = lookup_distinct(rows, table, "key")
+    assert rows_of(joined) == rows_of(rows.join(table, "key").distinct())
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
 def test_components_of_a_long_shuffled_chain_a_hub_and_loops(spark):
     chain = random.Random(2).sample(range(100), 100)
     hub = [(999, node) for node in range(200, 400)]
