@@ -53,3 +53,7 @@ class Location:
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have this existing path removed when the application ends."""
+        self._fs.deleteOnExit(self._path)

@@ -95,6 +95,14 @@ def lookup(
     return salted_join(rows, table, [key], heavy_keys(rows if profile is None else profile, key), how)
 
 
+def lookup_counted(rows: DataFrame, table: DataFrame, key: str, count: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup` in a stored ``table`` whose ``count`` column tells how many ``rows`` each key has at most."""
+    if fits_broadcast(table):
+        return rows.join(table, key, how)
+    large = table.where(F.col(count) > heavy_key_rows(rows.sparkSession)).select(key, count)
+    return salted_join(rows, table, [key], dict(large.orderBy(F.desc(count)).limit(MAX_HEAVY_KEYS).collect()), how)
+
+
 def lookup_distinct(rows: DataFrame, table: DataFrame, key: str = "device_id") -> DataFrame:
     """An inner :func:`lookup` that takes each of ``rows`` once, in a ``table`` that has each key once.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -22,6 +22,9 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A written table is never computed again, so the shuffle files behind it can go as soon as it is complete.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
 
@@ -47,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     return f"{tempfile.gettempdir()}/paceline"
 
@@ -57,23 +60,43 @@ def workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    The result has no lineage, survives the loss of any executor, and has a size the planner knows.
-    """
-    spark = rows.sparkSession
-    folder = workspace(spark, "intermediate")
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path that is removed at the end of the enclosing :func:`scratch_scope`, if there is one."""
+    folder = workspace(spark, purpose)
     scope = _scope_folders.get()
     if scope is not None:
         scope.append(folder)
-    rows.write.parquet(folder)
+    return folder
+
+
+def _write_and_read(rows: DataFrame, folder: str, outlives_scopes: bool) -> DataFrame:
+    spark = rows.sparkSession
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
+    if outlives_scopes:
+        Location(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    The result has no lineage, survives the loss of any executor, and has a size the planner knows. Its files last
+    until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "intermediate"), _scope_folders.get() is None)
+
+
+def settled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``build`` returns, and remove at once the intermediate results that it made on the way."""
+    folder, outlives_scopes = scratch_folder(spark, "intermediate"), _scope_folders.get() is None
+    with scratch_scope(spark):
+        return _write_and_read(build(), folder, outlives_scopes)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove on exit the folders that :func:`materialise` made inside the block."""
+    """Remove on exit the scratch folders that were made inside the block."""
     folders: list[str] = []
     token = _scope_folders.set(folders)
     try:
