@@ -37,7 +37,7 @@ class ChainModel:
         return labels[::-1]
 
 
-def _marginals(emissions: np.ndarray, pair_scores: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def marginals(emissions: np.ndarray, pair_scores: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over many chains at once: the probabilities of each item's labels, and of each pair's.
 
     ``steps[t]`` are the items at place ``t`` of their chains, so item ``i - 1`` precedes each ``i`` of a later step.
@@ -53,7 +53,8 @@ def _marginals(emissions: np.ndarray, pair_scores: np.ndarray, steps: list[np.nd
         backward[items - 1] = ahead.sum(axis=2) / ahead.sum(axis=(1, 2))[:, None]
         pairs[items] = forward[items - 1, :, None] * ahead
     singles = forward * backward
-    return singles / singles.sum(axis=1, keepdims=True), pairs / np.maximum(pairs.sum(axis=(1, 2), keepdims=True), 1e-300)
+    pairs /= np.maximum(pairs.sum(axis=(1, 2), keepdims=True), 1e-300)
+    return singles / singles.sum(axis=1, keepdims=True), pairs
 
 
 def fit_chain(
@@ -75,7 +76,7 @@ def fit_chain(
     values, mean, squares = np.zeros((3, len(names) + 8))
     for done in range(1, rounds + 1 if items else 0):
         weights, transitions = values[:-8], values[-8:].reshape(2, 2, 2)
-        singles, pairs = _marginals(np.bincount(owners, weights[present], len(items)), transitions[joined], steps)
+        singles, pairs = marginals(np.bincount(owners, weights[present], len(items)), transitions[joined], steps)
         feature_slope = np.bincount(present, (singles[:, 1] - truth)[owners], len(names))
         pair_slope = np.concatenate([pairs[joined == flag].sum(axis=0).ravel() for flag in (0, 1)]) - seen_pairs
         slope = np.concatenate([feature_slope, pair_slope]) + shrinkage * values

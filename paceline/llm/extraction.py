@@ -43,7 +43,8 @@ def train_extractor(labelled: DataFrame, max_pages: int = 2000, max_blocks: int
 
     blocks = examples.asNondeterministic()(utf8("html"), utf8("text")).alias("blocks")
     pages = labelled.dropna(subset=["html", "text"]).select(F.xxhash64("html", "text").alias("draw"), blocks)
-    sample = pages.where(F.size("blocks") <= max_blocks).orderBy("draw").limit(max_pages).toArrow()["blocks"].to_pylist()
+    chosen = pages.where(F.size("blocks") <= max_blocks).orderBy("draw").limit(max_pages)
+    sample = chosen.toArrow()["blocks"].to_pylist()
     chains = [[(block["features"], block["joined"]) for block in page] for page in sample]
     return fit_chain(chains, [[block["label"] for block in page] for page in sample])
 

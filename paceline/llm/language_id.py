@@ -90,7 +90,8 @@ class LanguageModel:
             if not hopeful.any():
                 break
             tried = np.flatnonzero(hopeful)
-            mixed, fit = estimate_mixtures(likelihoods[:, np.repeat(hopeful, sizes)], sizes[tried], ranks[:, tried] < count)
+            own_words = np.repeat(hopeful, sizes)
+            mixed, fit = estimate_mixtures(likelihoods[:, own_words], sizes[tried], ranks[:, tried] < count)
             fit -= (count - 1) * price[tried]
             better = fit > best[tried]
             won = tried[better]
@@ -117,7 +118,7 @@ def train_language_model(examples: DataFrame, penalty: float = 2.0, max_language
 
     The model is held by every task, so more than ``max_languages`` distinct values are refused.
     """
-    labelled = examples.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), utf8("text").alias("body"))
+    labelled = examples.dropna(subset="lang").select(F.col("lang").cast("string"), utf8("text").alias("body"))
     names = sorted(row.lang for row in labelled.select("lang").distinct().limit(max_languages + 1).collect())
     if len(names) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values.")

@@ -109,7 +109,9 @@ def emit_copies(planned: DataFrame) -> DataFrame:
     return restored(planned.select(F.struct("*").alias("row"), numbers.alias("copy")), {"copy": F.col("copy")})
 
 
-def mix_sources(documents: DataFrame, weigh: Weigher, share: float = 1.0, max_rate: float = 4.0, seed: int = 0) -> DataFrame:
+def mix_sources(
+    documents: DataFrame, weigh: Weigher, share: float = 1.0, max_rate: float = 4.0, seed: int = 0
+) -> DataFrame:
     """The mixed corpus: the rows of ``documents``, repeated as :func:`plan_mix` says, each with its ``copy`` number."""
     slim = documents.select("doc_id", "text", "source", F.struct("*").alias("document"))
     copies = emit_copies(plan_mix(slim, weigh, share, max_rate, seed=seed))

@@ -118,9 +118,10 @@ def _bodies_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = batch["wanted"].flatten()
         texts = batch["body"].to_pylist()
         owner = np.repeat(np.arange(len(texts)), batch["wanted"].value_lengths().to_numpy())
-        spans = zip(owner.tolist(), wanted.field("start").to_numpy().tolist(), wanted.field("length").to_numpy().tolist())
-        bodies = pa.array([texts[text][start : start + length] for text, start, length in spans], pa.binary())
-        yield pa.record_batch({**{name: wanted.field(name) for name in ("anchor", "content", "copies")}, "body": bodies})
+        starts, lengths = (wanted.field(name).to_numpy().tolist() for name in ("start", "length"))
+        bodies = [texts[text][start : start + length] for text, start, length in zip(owner.tolist(), starts, lengths)]
+        carried = {name: wanted.field(name) for name in ("anchor", "content", "copies")}
+        yield pa.record_batch({**carried, "body": pa.array(bodies, pa.binary())})
 
 
 def _ranges_of(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,4 +246,5 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 200) -> DataFra
     """
     found = find_repeated_spans(documents.select("doc_id", "text", F.struct("*").alias("row")), min_bytes, True)
     untouched, left = F.size("spans") == 0, F.col("kept").cast("string")
-    return restored(found.where(untouched | left.rlike(r"\S")), {"text": F.when(untouched, F.col("text")).otherwise(left)})
+    text = F.when(untouched, F.col("text")).otherwise(left)
+    return restored(found.where(untouched | left.rlike(r"\S")), {"text": text})

@@ -154,9 +154,11 @@ def find_links(prints: DataFrame, max_distance: int = 4, bucket_rows: int = 2048
 
 def _classes(prints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
     """For each distinct fingerprint: its number of ``rows``, its class's ``root``, and the class's smallest id."""
-    distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+    distinct = materialise(distinct)
     roots = connected_components(find_links(distinct, max_distance, bucket_rows)).toDF("fingerprint", "root")
-    placed = materialise(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    placed = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    placed = materialise(placed)
     names = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return lookup(placed.drop("doc_id"), names, "root")
 

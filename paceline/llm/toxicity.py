@@ -30,7 +30,9 @@ HOMOGLYPHS = {
     "w": "ԝω", "x": "ХхΧχ", "y": "УуΥ", "z": "Ζ",
 }
 # Digits and signs that are written in place of letters.
-SUBSTITUTIONS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"}
+SUBSTITUTIONS = {
+    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i",
+}
 
 # Common English insults to start from. A term that ends in a star matches every word that begins with it.
 INSULTS = (
@@ -77,7 +79,7 @@ def _spell_out(run: re.Match) -> str:
     """Stand-ins are letters before a letter, and digits also after one. Elsewhere they are numbers or punctuation."""
     text, signs = run.string, run[0]
     if text[run.end()].isalpha():
-        return signs.translate(_LETTER_FOR) if text[run.start() - 1].isalpha() else signs.lstrip("!").translate(_LETTER_FOR)
+        return (signs if text[run.start() - 1].isalpha() else signs.lstrip("!")).translate(_LETTER_FOR)
     digits = signs.rstrip("@$!")
     return (digits.translate(_LETTER_FOR) if text[run.start() - 1].isalpha() else digits) + " "
 
@@ -149,7 +151,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     """The words and stems that are most over-represented in the toxic examples."""
     words = examples.select("toxic", F.explode(per_text("text", _distinct_words, "array<string>")).alias("word"))
     words = words.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-    stems = [F.when(F.length("word") >= length, F.concat(F.left("word", F.lit(length)), F.lit("*"))) for length in _STEM_LENGTHS]
+    stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS]
     terms = words.select(F.explode(F.array_compact(F.array("word", *stems))).alias("term"), "toxic", "clean")
     terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic_texts, clean_texts = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
@@ -179,7 +181,11 @@ def fit_weights(
 
 
 def learn_lexicon(
-    documents: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), max_examples: int = 20_000, max_terms: int = 3000
+    documents: DataFrame,
+    labels: DataFrame,
+    start: Lexicon = Lexicon(),
+    max_examples: int = 20_000,
+    max_terms: int = 3000,
 ) -> Lexicon:
     """Extend and reweigh ``start`` on the ``documents`` that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
@@ -191,11 +197,12 @@ def learn_lexicon(
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     with scratch_scope(documents.sparkSession):
-        examples = documents.select("doc_id", "text").join(chosen, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-        examples = spread(materialise(examples), "text")
+        examples = documents.select("doc_id", "text").join(chosen, "doc_id")
+        examples = spread(materialise(examples.groupBy("text").agg(F.max("toxic").alias("toxic"))), "text")
         if examples.select("toxic").distinct().count() < 2:
             return start
-        candidates = Lexicon({**dict.fromkeys(_telling_terms(examples, max_terms), 0.0), **start.weights}, 0, start.exceptions)
+        new_terms = dict.fromkeys(_telling_terms(examples, max_terms), 0.0)
+        candidates = Lexicon({**new_terms, **start.weights}, 0, start.exceptions)
         matches = per_text("text", candidates.count, "terms array<int>, rates array<double>").alias("matches")
         table = examples.select("toxic", matches).select("toxic", "matches.*").toArrow()
     terms, rates = (table[name].combine_chunks() for name in ("terms", "rates"))
