@@ -25,6 +25,9 @@ _DEFAULT_SETTINGS = {
 # A written table is never computed again, so the shuffle files behind it can go as soon as it is complete.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_INPUT_BYTES_PER_FILE = 32 << 20
+
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
 
@@ -69,10 +72,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Unless Spark merges small shuffle partitions, each would become a file, however little the plan has read."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in _MERGING_SETTINGS):
+        return rows
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    files = max(spark.sparkContext.defaultParallelism, read // _INPUT_BYTES_PER_FILE)
+    return rows.repartition(files) if 4 * files < shuffle_partitions(spark) else rows
+
+
 def _write_and_read(rows: DataFrame, folder: str, outlives_scopes: bool) -> DataFrame:
     spark = rows.sparkSession
     with temporary_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder)
+        _in_few_files(rows).write.parquet(folder)
     if outlives_scopes:
         Location(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
