@@ -1,7 +1,7 @@
 """Finding the training documents that hold a test item, even in an edited form.
 
 Rare word n-grams of the items are the *seeds*. A join on them pairs passages with items, and Smith-Waterman alignment
-on words then scores each pair.
+on words then scores each pair. The corpus is scanned twice and never shuffled: only the texts that have a seed go on.
 
 An n-gram is rare if the corpus would hardly produce it by chance, going by the frequencies of its single words. How
 often the n-gram itself occurs is no measure: an item that has leaked a million times has frequent n-grams only.
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.llm.batches import decoded, in_groups, per_text, summed, text_groups
+from paceline.llm.batches import decoded, per_text, summed, text_groups
 from paceline.llm.rows import KEY, keyed, restored, utf8
 from paceline.llm.words import Words, letters_and_digits, rolling_hashes
 from paceline.operators.skew import lookup
@@ -26,13 +26,14 @@ from paceline.session import materialise, settled
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# Tasks get two tables of a fixed size: word frequencies by hash, and a bit for each hash that some seed has.
+# Tasks get two tables of a fixed size: word frequencies by hash, and a Bloom filter of the seeds.
 _FREQUENCY_BITS = 16
 _FILTER_BITS = 24
+_FILTER_SHIFTS = (40, 16)
 
-_MATCH = pa.struct([
+_MATCHES = pa.list_(pa.struct([
     ("item", pa.int64()), ("score", pa.float64()), ("points", pa.int64()), ("start", pa.int64()), ("end", pa.int64())
-])
+]))
 
 
 @dataclass(frozen=True)
@@ -101,14 +102,14 @@ def _leaks_in(text: str, candidates: list[dict], rules: Rules) -> list[tuple]:
     return sorted(leaks, key=lambda leak: (-leak[1], leak[0]))
 
 
-def _cells(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes >> np.uint64(64 - bits)).astype(np.intp)
+def _frequency_cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _FREQUENCY_BITS)).astype(np.intp)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     counts = np.zeros(1 << _FREQUENCY_BITS, np.int64)
     for texts in text_groups(batches):
-        counts += np.bincount(_cells(Words.of(texts, letters_and_digits).hashes(), _FREQUENCY_BITS), minlength=len(counts))
+        counts += np.bincount(_frequency_cells(Words.of(texts, letters_and_digits).hashes()), minlength=len(counts))
     return counts
 
 
@@ -119,7 +120,7 @@ def _analysed(items: DataFrame, counts: np.ndarray, rules: Rules) -> DataFrame:
     def analyse(texts: list[str]) -> Iterator[tuple]:
         for text in texts:
             hashes = Words.of([text], letters_and_digits).hashes()
-            sums = np.cumsum(np.append(0, surprise[_cells(hashes, _FREQUENCY_BITS)]))
+            sums = np.cumsum(np.append(0, surprise[_frequency_cells(hashes)]))
             chances = np.exp(sums[: -rules.seed_words] - sums[rules.seed_words :])
             grams = rolling_hashes(hashes, rules.seed_words).view(np.int64).tolist()
             yield hashes.view(np.int64), list(zip(grams, range(len(grams)), chances.tolist()))
@@ -139,55 +140,50 @@ def _seeds(analysed: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    cell = F.shiftrightunsigned("seed", 64 - _FILTER_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (cell % 64).cast("int"))
-    table = seeds.groupBy(F.shiftright(cell, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
+    cells = [F.shiftright("seed", shift).bitwiseAND((1 << _FILTER_BITS) - 1) for shift in _FILTER_SHIFTS]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("cell") % 64).cast("int"))
+    words = seeds.select(F.explode(F.array(*cells)).alias("cell")).groupBy(F.shiftright("cell", 6).alias("word"))
+    table, bits = words.agg(F.bit_or(bit).alias("bits")).toArrow(), np.zeros(1 << (_FILTER_BITS - 6), np.int64)
     bits[table["word"].to_numpy()] = table["bits"].to_numpy()
     return bits
 
 
-def _hits(bits: np.ndarray, seed_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams of the documents that may be seeds."""
-    for batch in batches:
-        first_row = 0
-        for texts in in_groups(decoded(batch["body"])):
-            words = Words.of(texts, letters_and_digits)
-            grams = rolling_hashes(words.hashes(), seed_words)
-            cells = _cells(grams, _FILTER_BITS)
-            found = np.flatnonzero(bits[cells >> 6] >> (cells & 63) & 1)
-            owner = np.searchsorted(words.bounds, found, "right") - 1
-            inside = found + seed_words <= words.bounds[owner + 1]
-            found, owner = found[inside], owner[inside]
-            keys = {name: batch[name].to_numpy()[first_row + owner] for name in KEY}
-            yield pa.record_batch({**keys, "seed": grams[found].view(np.int64), "position": found - words.bounds[owner]})
-            first_row += len(texts)
-
-
-def _candidates(texts: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
-    """For each text that has a seed, the items to align it with, and the word positions at which they would begin."""
-    analysed = materialise(_analysed(items, summed(texts.select("body"), _word_counts, 1 << _FREQUENCY_BITS), rules))
+def _possible_seeds(texts: list[str], bits: np.ndarray, seed_words: int) -> list[list[tuple[int, int]]]:
+    """For each text, the n-grams that pass the filter, with their word positions."""
+    words, hits = Words.of(texts, letters_and_digits), [[] for _ in texts]
+    grams = rolling_hashes(words.hashes(), seed_words).view(np.int64)
+    found = np.arange(len(grams))
+    for shift in _FILTER_SHIFTS:
+        cells = grams[found] >> shift & (1 << _FILTER_BITS) - 1
+        found = found[bits[cells >> 6] >> (cells & 63) & 1 == 1]
+    bounds = words.bounds.tolist()
+    for at, text in zip(found.tolist(), (np.searchsorted(bounds, found, "right") - 1).tolist()):
+        if at + seed_words <= bounds[text + 1]:
+            hits[text].append((int(grams[at]), at - bounds[text]))
+    return hits
+
+
+def _leaks(documents: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+    """``(KEY, doc_id, leaks)`` for the documents that have any."""
+    counts = summed(documents.select(utf8("text").alias("body")), _word_counts, 1 << _FREQUENCY_BITS)
+    analysed = materialise(_analysed(items, counts, rules))
     seeds = materialise(_seeds(analysed, rules))
-    scan = partial(_hits, _seed_filter(seeds), rules.seed_words)
-    hits = materialise(texts.mapInArrow(scan, "id_hash long, text_hash long, seed long, position long"))
-    diagonals = F.collect_set(F.col("position") - F.col("offset")).alias("diagonals")
-    pairs = materialise(lookup(hits, seeds, "seed").groupBy(*KEY, "item").agg(diagonals))
-    pairs = lookup(pairs, analysed.select("item", "words"), "item")
-    return pairs.groupBy(*KEY).agg(F.collect_list(F.struct("item", "words", "diagonals")).alias("candidates"))
-
+    scan = partial(_possible_seeds, bits=_seed_filter(seeds), seed_words=rules.seed_words)
+    hits = per_text("row.text", scan, "array<struct<seed: long, position: long>>").alias("hits")
+    suspects = materialise(keyed(documents).select(*KEY, "row.doc_id", "row.text", hits).where(F.size("hits") > 0))
 
-def _with_leaks(documents: DataFrame, items: DataFrame, rules: Rules, how: str) -> DataFrame:
-    rows = keyed(documents)
-    texts = rows.select(*KEY, utf8("row.text").alias("body"))
-    candidates = settled(documents.sparkSession, lambda: _candidates(texts, items, rules))
+    # A diagonal is the word position at which the item would begin if the seed were part of a copy.
+    diagonals = F.collect_set(F.col("position") - F.col("offset")).alias("diagonals")
+    seeded = lookup(suspects.select(*KEY, F.inline("hits")), seeds, "seed")
+    pairs = lookup(materialise(seeded.groupBy(*KEY, "item").agg(diagonals)), analysed.select("item", "words"), "item")
+    candidates = pairs.groupBy(*KEY).agg(F.collect_list(F.struct("item", "words", "diagonals")).alias("candidates"))
 
     @F.arrow_udf("array<struct<item: long, score: double, points: long, start: long, end: long>>")
     def align(bodies: pa.Array, wanted: pa.Array) -> pa.Array:
-        leaks = [_leaks_in(text, own.as_py(), rules) if own.is_valid else [] for text, own in zip(decoded(bodies), wanted)]
-        return pa.array(leaks, pa.list_(_MATCH))
+        return pa.array([_leaks_in(text, own.as_py(), rules) for text, own in zip(decoded(bodies), wanted)], _MATCHES)
 
-    body = F.when(F.col("candidates").isNotNull(), utf8("row.text"))
-    return rows.join(candidates, KEY, how).select("row", align.asNondeterministic()(body, "candidates").alias("leaks"))
+    leaks = align.asNondeterministic()(utf8("text"), "candidates").alias("leaks")
+    return suspects.join(candidates, KEY).select(*KEY, "doc_id", leaks).where(F.size("leaks") > 0)
 
 
 def _numbered(benchmark: DataFrame) -> DataFrame:
@@ -205,11 +201,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: Rules = Rules(
     repeated documents are repeated in the result, and repeated items count once. Other columns are ignored.
     """
     items = _numbered(benchmark)
-    leaks = _with_leaks(documents.select("doc_id", "text"), items, rules, "inner").select("row.doc_id", F.inline("leaks"))
-    named = lookup(materialise(leaks), materialise(items.select("item", "item_id").distinct()), "item")
+    leaks = settled(documents.sparkSession, lambda: _leaks(documents, items, rules)).select("doc_id", F.inline("leaks"))
+    named = lookup(leaks, materialise(items.select("item", "item_id").distinct()), "item")
     return named.select("doc_id", "item_id", "score", "points", "start", "end")
 
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The unchanged rows of ``documents`` in which :func:`find_leaks` finds nothing."""
-    return restored(_with_leaks(documents, _numbered(benchmark), rules, "left").where(F.size("leaks") == 0))
+    leaked = settled(documents.sparkSession, lambda: _leaks(documents, _numbered(benchmark), rules).select(*KEY))
+    return restored(keyed(documents).join(leaked, KEY, "left_anti"))
