@@ -11,7 +11,6 @@ import pytest
 
 import corpus_pipeline
 from paceline.llm import queries
-from paceline.session import SHARED_FOLDER_SETTING, temporary_settings
 from tests.building import frame
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.llm.test_repeated_spans import plain_kept
@@ -93,7 +92,7 @@ def test_every_token_is_scored(spark, data_dir):
     assert (found.log_likelihood < 0).all()
 
 
-def test_the_pipeline_applies_every_stage_and_leaves_only_its_result(spark, tmp_path):
+def test_the_pipeline_applies_every_stage_and_leaves_only_its_result(spark, tmp_path, monkeypatch):
     item, passage = prose("item", 30), prose("passage", 80)
     texts = [prose(n, 150) for n in range(20)]
     texts += ["123 456", texts[0].upper(), f"{prose('a', 99)} {passage}", f"{passage} {prose('b', 99)}"]
@@ -101,8 +100,8 @@ def test_the_pipeline_applies_every_stage_and_leaves_only_its_result(spark, tmp_
     rows = [(n, text, "aa", "web", len(text)) for n, text in enumerate(texts)]
     frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    with temporary_settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path / "shared")}):
-        mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    monkeypatch.setattr("paceline.session.shared_folder", lambda _: str(tmp_path / "shared"))
+    mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     kept = {row.doc_id: row.text for row in mixed}
     assert kept == {**dict(enumerate(texts[:20])), 22: prose("a", 99) + " ", 23: " " + prose("b", 99)}
     assert 22 < len(mixed) < 44 and all(row.n_chars == len(row.text) for row in mixed)
