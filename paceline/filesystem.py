@@ -29,6 +29,19 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def has_parquet_rows(self) -> bool:
+        """Whether the table that Spark has written to this folder has any row. An empty one is a single file."""
+        files = [name for name in self.children() if name.endswith(".parquet")]
+        if len(files) != 1:
+            return bool(files)
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromPath((self / files[0])._path, self._fs.getConf())
+        reader = parquet.ParquetFileReader.open(source)
+        try:
+            return reader.getRecordCount() > 0
+        finally:
+            reader.close()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,7 @@ from paceline.functions.clock import day_of
 from paceline.functions.measures import zone
 from paceline.operators.ranking import best_per_key
 from paceline.schemas import CLASSIFIED, column_names
-from paceline.sinks.store import DAY, Snapshot, Store, Transaction, day_folder
-
-# A table, or a day of it, is rewritten once it is spread over this many folders.
-COMPACT_AT = 32
+from paceline.sinks.store import COMPACT_AT, DAY, Snapshot, Store, Transaction, commit_of, day_folder
 
 
 @dataclass(frozen=True)
@@ -32,35 +29,50 @@ class KeyedTable:
     rank: tuple[str, ...]
     day_from: str | None = None
 
-    def upsert(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
-        """Put ``rows``, and return them as written."""
-        rows = rows.select(*column_names(self.schema))
+    def upsert(self, transaction: Transaction, rows: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+        """Put ``rows``, with the ``further`` columns beside those of the schema, and return them as written."""
+        rows = rows.select(*column_names(self.schema), *further)
         if self.day_from:
-            rows = rows.withColumn(DAY, day_of(self.day_from))
+            rows = rows.withColumn(DAY, day_of(self.day_from)).hint("rebalance", DAY)
         return transaction.append(self.name, rows, by_day=bool(self.day_from))
 
     def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
-        """The winning rows; with ``only``, just those that agree with one of its rows in all its columns."""
-        schema = f"{self.schema}, {DAY} date" if self.day_from else self.schema
-        versions = snapshot.read(self.name, schema, with_commit=True)
-        if only is not None:
-            versions = versions.join(only, only.columns, "left_semi").select(*versions.columns)
-        key = [*self.key, DAY] if self.day_from else self.key
-        return best_per_key(versions, key, [*self.rank, "commit"]).drop("commit")
+        """The winning rows; with ``only``, just those that agree with one of its rows in all its columns.
+
+        A day that has not been written to since it was compacted holds winners only, and is read without a shuffle.
+        """
+        days = self._days(snapshot)
+        settled = [folders[0] for folders in days if self._is_settled(snapshot, folders)]
+        pending = [folder for folders in days if not self._is_settled(snapshot, folders) for folder in folders]
+        rows = self._winners(self._versions(snapshot, pending, only))
+        return (rows.unionByName(self._versions(snapshot, settled, only)) if settled else rows).drop("commit")
 
     def compact(self, store: Store, at: int = COMPACT_AT) -> None:
-        """Rewrite the days, or the undivided table, that have piled up ``at`` folders or more."""
+        """Rewrite the days, or the undivided table, that have ``at`` folders or have been left alone for as long."""
         with store.transaction() as transaction:
-            counts = Counter(day_folder(folder) for folder in transaction.before.folders(self.name))
-            crowded = [day.partition("=")[2] for day, count in counts.items() if count >= at]
-            if not crowded:
-                return
-            rows = self.read(transaction.before)
-            if self.day_from:
-                rows = rows.where(F.col(DAY).cast("string").isin(crowded))
-                transaction.replace_days(self.name, rows.hint("rebalance", DAY))
-            else:
-                transaction.replace(self.name, rows)
+            stored, due = transaction.before, []
+            for folders in self._days(stored):
+                idle = stored.version - max(map(commit_of, folders)) >= at
+                due += folders if len(folders) >= at or (idle and not self._is_settled(stored, folders)) else []
+            if due:
+                transaction.merge(self.name, due, self._winners(self._versions(stored, due)))
+
+    def _days(self, snapshot: Snapshot) -> list[list[str]]:
+        days: dict[str, list[str]] = {}
+        for folder in snapshot.folders(self.name):
+            days.setdefault(day_folder(folder), []).append(folder)
+        return list(days.values())
+
+    def _is_settled(self, snapshot: Snapshot, folders: list[str]) -> bool:
+        return bool(self.day_from) and len(folders) == 1 and snapshot.merges(self.name, folders[0]) > 0
+
+    def _versions(self, snapshot: Snapshot, folders: list[str], only: DataFrame | None = None) -> DataFrame:
+        schema = f"{self.schema}, {DAY} date" if self.day_from else self.schema
+        versions = snapshot.read(self.name, schema, with_commit=True, folders=folders)
+        return versions if only is None else versions.join(only, only.columns, "left_semi").select(*versions.columns)
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        return best_per_key(versions, [*self.key, DAY] if self.day_from else self.key, [*self.rank, "commit"])
 
 
 # The store of classified readings. Items that came from no stream record have a null sequence number.
@@ -69,6 +81,11 @@ ZONE_ITEMS = KeyedTable(
 )
 
 
+def further_item_columns(items: DataFrame) -> list[str]:
+    """The columns that stored items have from a threshold table with more than the usual three."""
+    return [name for name in items.columns if name not in (*column_names(ZONE_ITEMS.schema), DAY)]
+
+
 def seed_items(store: Store, items: DataFrame) -> None:
     """Start the store of classified readings from an export without zones, unless it has been started."""
     with store.transaction() as transaction:

@@ -6,18 +6,21 @@ that folder to ``commit=<n>``; a manifest inside lists the folders that then mak
     <store>/commit=7/_manifest.json
     <store>/commit=7/table=items/day=2025-06-03/part-....parquet
 
-Readers see the old tables or the new ones, and a job that dies leaves nothing visible. Nothing that was
-committed is ever overwritten or deleted. The file system must rename folders atomically.
+Readers see the old tables or the new ones, and a job that dies leaves nothing visible. The file system must rename
+folders atomically. Nothing is overwritten. A store removes a commit only if it made that commit itself, and only some
+time after the last table has stopped using it.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paceline.filesystem import Location
@@ -27,10 +30,32 @@ from paceline.sources.tables import empty_table
 # Partition column by which tables may be divided.
 DAY = "day"
 
+# Folders are merged once this many of a kind have piled up.
+COMPACT_AT = 32
+
+# How long a reader may go on reading a table that has since been replaced.
+RETENTION_SECONDS = 3600
+
+# The commit in which a row was first written. Only merged folders store it.
+_FIRST_COMMIT = "_first_commit"
 _MANIFEST = "_manifest.json"
 _EMPTY_MANIFEST = '{"tables": {}, "values": {}}'
 
 
+def commit_of(folder: str) -> int:
+    return int(folder.partition("/")[0].removeprefix("commit="))
+
+
+def day_folder(folder: str) -> str:
+    """The ``day=...`` part of a folder's path; empty for a table that is not divided."""
+    name = folder.rpartition("/")[2]
+    return name if name.startswith(f"{DAY}=") else ""
+
+
+def _versions(root: Location) -> list[int]:
+    return sorted(commit_of(name) for name in root.children() if name.startswith("commit="))
+
+
 class Snapshot:
     """The tables of a store, and the counters and positions saved with them, as of one commit."""
 
@@ -52,8 +77,24 @@ class Snapshot:
         """The folders, relative to the store, that hold the table's rows."""
         return list(self._tables[table]["folders"]) if self.has(table) else []
 
-    def read(self, table: str, default: str | StructType | None = None, with_commit: bool = False) -> DataFrame:
-        """The table's rows. One that was never written is an error, or is empty if it has a ``default`` schema."""
+    def merges(self, table: str, folder: str) -> int:
+        """How many merges in a row have led to a folder; 0 for one that a job wrote."""
+        return self._tables[table].get("merges", {}).get(folder, 0)
+
+    def commits_in_use(self) -> set[int]:
+        return {self.version, *(commit_of(folder) for table in self._tables for folder in self.folders(table))}
+
+    def read(
+        self,
+        table: str,
+        default: str | StructType | None = None,
+        with_commit: bool = False,
+        folders: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The table's rows, or those in some of its ``folders``, and if asked the ``commit`` that first wrote each.
+
+        A table that was never written is an error, or is empty if it has a ``default`` schema.
+        """
         spark = self.root.spark
         if self.has(table):
             schema = StructType.fromJson(self._tables[table]["schema"])
@@ -61,12 +102,19 @@ class Snapshot:
             raise KeyError(f"{self.root.path} has no table {table!r}")
         else:
             schema = StructType.fromDDL(default) if isinstance(default, str) else default
+        names = schema.names
         if with_commit:
-            schema = StructType(list(schema)).add("commit", "long")
-        paths = [f"{self.root.path}/{folder}" for folder in self.folders(table)]
+            schema = StructType(list(schema)).add(_FIRST_COMMIT, "long").add("commit", "long")
+            names = [*names, F.coalesce(_FIRST_COMMIT, "commit").alias("commit")]
+        paths = [f"{self.root.path}/{folder}" for folder in (self.folders(table) if folders is None else folders)]
         if not paths:
-            return empty_table(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.root.path).parquet(*paths).select(*schema.names)
+            return empty_table(spark, schema).select(*names)
+        return spark.read.schema(schema).option("basePath", self.root.path).parquet(*paths).select(*names)
+
+    def added_since(self, table: str, version: int) -> DataFrame:
+        """The rows that later commits than ``version`` wrote, whether or not they have been merged since."""
+        folders = [folder for folder in self.folders(table) if commit_of(folder) > version]
+        return self.read(table, with_commit=True, folders=folders).where(F.col("commit") > version).drop("commit")
 
 
 class Transaction:
@@ -83,55 +131,74 @@ class Transaction:
         self._staging = before.root / f"staging-{uuid.uuid4().hex}"
         self._commit_name = f"commit={before.version + 1}"
 
-    def append(self, table: str, rows: DataFrame, by_day: bool = False) -> DataFrame:
-        """Add ``rows`` to the table."""
-        self._write(table, rows, by_day, keep=self.before.folders(table))
+    def append(self, table: str, rows: DataFrame, by_day: bool = False, streamed: bool = False) -> DataFrame:
+        """Add ``rows`` to the table, and any columns it lacks. The folders of a ``streamed`` one are never merged."""
+        self._list(table, rows.schema, self.before.folders(table) + self._write(table, rows, by_day), extend=True)
+        if streamed:
+            self._tables[table]["streamed"] = True
         return self._written(table, rows)
 
     def replace(self, table: str, rows: DataFrame, by_day: bool = False) -> DataFrame:
         """Make ``rows`` the whole table."""
-        self._write(table, rows, by_day, keep=[])
+        self._list(table, rows.schema, self._write(table, rows, by_day), extend=False)
         return self._written(table, rows)
 
     def replace_days(self, table: str, rows: DataFrame) -> None:
         """Replace the days that ``rows`` has, and leave the files of all other days as they are."""
-        days = {day_folder(folder) for folder in self._write(table, rows, True, keep=[])}
+        written = self._write(table, rows, True)
+        days = set(map(day_folder, written))
         untouched = [folder for folder in self.before.folders(table) if day_folder(folder) not in days]
-        self._tables[table]["folders"] = untouched + self._tables[table]["folders"]
-
-    def _write(self, table: str, rows: DataFrame, by_day: bool, keep: list[str]) -> list[str]:
+        self._list(table, rows.schema, untouched + written, extend=True)
+
+    def merge(self, table: str, folders: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of ``folders``. They keep their ``commit``, so that they do not look new."""
+        by_day = bool(day_folder(folders[0]))
+        rows = rows.withColumnRenamed("commit", _FIRST_COMMIT).hint("rebalance", *([DAY] if by_day else []))
+        written, gone = self._write(table, rows, by_day), set(folders)
+        merges = 1 + max(self.before.merges(table, folder) for folder in folders)
+        kept = [folder for folder in self.before.folders(table) if folder not in gone]
+        self._list(table, rows.drop(_FIRST_COMMIT).schema, kept + written, extend=True)
+        self._tables[table]["merges"].update(dict.fromkeys(written, merges))
+
+    def _write(self, table: str, rows: DataFrame, by_day: bool) -> list[str]:
+        """Returns the folders that have got rows."""
         folder = f"table={table}"
         target = self._staging / folder
         rows.write.parquet(target.path, partitionBy=DAY if by_day else None)
-        parts = [f"{folder}/{name}" for name in target.children() if name.startswith(DAY)] if by_day else [folder]
-        written = [f"{self._commit_name}/{part}" for part in parts]
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": keep + written}
-        return written
+        if by_day:
+            return [f"{self._commit_name}/{folder}/{name}" for name in target.children() if name.startswith(DAY)]
+        return [f"{self._commit_name}/{folder}"] if target.has_parquet_rows() else []
+
+    def _list(self, table: str, schema: StructType, folders: list[str], extend: bool) -> None:
+        earlier, described = self.before._tables.get(table, {}) if extend else {}, schema.jsonValue()
+        known = earlier.get("schema", {}).get("fields", [])
+        described["fields"] += [field for field in known if field["name"] not in schema.names]
+        merges = {folder: count for folder, count in earlier.get("merges", {}).items() if folder in folders}
+        self._tables[table] = {**earlier, "schema": described, "folders": folders, "merges": merges}
 
     def _written(self, table: str, rows: DataFrame) -> DataFrame:
         reader = rows.sparkSession.read.schema(rows.schema)
         return reader.parquet(f"{self._staging.path}/table={table}").select(*rows.columns)
 
-    def _commit(self) -> None:
+    def _commit(self) -> bool:
         if self._tables == self.before._tables and self.values == self.before.values:
-            return
+            return False
+        if max(_versions(self.before.root), default=0) > self.before.version:
+            raise FileExistsError(f"{self.before.root.path}/{self._commit_name}")
         (self._staging / _MANIFEST).write_text(json.dumps({"tables": self._tables, "values": self.values}))
         self._staging.rename_to(self.before.root / self._commit_name)
-
-
-def day_folder(folder: str) -> str:
-    """The ``day=...`` part of a folder's path; empty for a table that is not divided."""
-    name = folder.rpartition("/")[2]
-    return name if name.startswith(f"{DAY}=") else ""
+        return True
 
 
 class Store:
     """A folder of tables with one line of commits."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, retention: float = RETENTION_SECONDS):
         self.spark = spark
         self.root = Location(spark, path)
-        self._known_version = 0
+        self.retention = retention
+        # The commits that this object made, each with the time since which no table has used it.
+        self._made: dict[int, float | None] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> Store:
@@ -139,21 +206,14 @@ class Store:
         return cls(spark, workspace(spark, purpose))
 
     def snapshot(self) -> Snapshot:
-        """The latest commit. Commits are numbered without gaps, so a few probes find it without a listing."""
-        step = 1
-        while step:
-            if (self.root / f"commit={self._known_version + step}").exists():
-                self._known_version += step
-                step *= 2
-            else:
-                step //= 2
-        return Snapshot(self.root, self._known_version)
+        """The latest commit."""
+        return Snapshot(self.root, max(_versions(self.root), default=0))
 
     def read(self, table: str, default: str | StructType | None = None) -> DataFrame:
         return self.snapshot().read(table, default)
 
     def stream_location(self, table: str) -> str:
-        """A pattern under which Spark's file source sees the rows of an append-only table as they are committed."""
+        """A pattern under which Spark's file source sees the rows of a ``streamed`` table as they are committed."""
         return f"{self.root.path}/commit=*/table={table}"
 
     @contextmanager
@@ -162,7 +222,8 @@ class Store:
         transaction = Transaction(self.snapshot())
         try:
             yield transaction
-            transaction._commit()
+            if transaction._commit():
+                self._made[transaction.before.version + 1] = None
         finally:
             transaction._staging.remove()
 
@@ -171,3 +232,33 @@ class Store:
         with self.transaction() as transaction:
             if not transaction.before.has(table):
                 transaction.append(table, rows)
+
+    def merge_small_folders(self, at: int = COMPACT_AT) -> None:
+        """In every undivided table, merge ``at`` folders that have been merged equally often.
+
+        So a table has a number of folders, and a row is rewritten a number of times, that grows with the logarithm
+        of the commits. Tables that are ``streamed`` to other jobs stay as they are.
+        """
+        with self.transaction() as transaction:
+            stored = transaction.before
+            for table, entry in stored._tables.items():
+                alike: dict[int, list[str]] = {}
+                for folder in () if entry.get("streamed") else entry["folders"]:
+                    if not day_folder(folder):
+                        alike.setdefault(stored.merges(table, folder), []).append(folder)
+                if folders := next((folders for folders in alike.values() if len(folders) >= at), None):
+                    transaction.merge(table, folders, stored.read(table, with_commit=True, folders=folders))
+
+    def unused_commits(self) -> list[str]:
+        """The paths of the commits that no table uses any more, such as those that earlier runs left behind."""
+        in_use = self.snapshot().commits_in_use()
+        return [f"{self.root.path}/commit={version}" for version in _versions(self.root) if version not in in_use]
+
+    def expire(self, retention: float | None = None) -> None:
+        """Remove the commits that this object made and that no table has used for ``retention`` seconds."""
+        in_use, now = self.snapshot().commits_in_use(), time.monotonic()
+        for version in self._made.keys() - in_use:
+            unused_since = self._made[version] = self._made[version] or now
+            if now - unused_since >= (self.retention if retention is None else retention):
+                (self.root / f"commit={version}").remove()
+                del self._made[version]

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.filesystem import Location
@@ -20,38 +20,52 @@ MIN_STEPS = 2
 _CLOSING_DELAY = DAY
 
 
+def _step(position: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """The number of ascending ``cuts`` below ``position``, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    later = _step(position, cuts[middle + 1 :], first + middle + 1)
+    return F.when(position > cuts[middle], later).otherwise(_step(position, cuts[:middle], first))
+
+
 def replay(
     table: DataFrame,
     consume: Callable[[DataFrame], None],
     by: str = "arrived_at",
     steps: int | None = None,
     close: bool = False,
+    batch_bytes: int | None = None,
 ) -> None:
-    """Land ``table`` in a folder in ``steps`` consecutive ranges of ``by``, and let ``consume`` catch up after each.
+    """Land ``table`` in a folder in ``steps`` even ranges of ``by``, and let ``consume`` catch up after each.
 
     By default there are as many steps as keep each near the size of a micro-batch. ``consume`` gets the folder as a
     stream and must return once it has read what is there, so every further step is a restart from its checkpoint.
-    With ``close``, the last step also carries a heartbeat, a row with nothing but a later ``arrived_at``, which
-    tells jobs that wait for event time that the input has ended.
+    With ``batch_bytes``, a step is as large as that and the stream takes no more in one batch. With ``close``, the
+    last step also carries a heartbeat, a row with nothing but a later ``arrived_at``, which tells jobs that wait for
+    event time that the input has ended. The folder is removed at the end.
     """
     spark = table.sparkSession
     position = to_micros(by) if dict(table.dtypes)[by] == "timestamp_ntz" else F.col(by)
-    first, last = table.agg(F.min(position), F.max(position)).first()
-    if first is None:
+    steps = steps or max(MIN_STEPS, math.ceil(estimated_bytes(table) / (batch_bytes or BATCH_BYTES)))
+    quantiles = F.percentile_approx(position, [step / steps for step in range(1, steps + 1)], max(100, 10 * steps))
+    cuts, last = table.agg(quantiles, F.max(position)).first()
+    if last is None:
         return
-    steps = steps or max(MIN_STEPS, math.ceil(estimated_bytes(table) / BATCH_BYTES))
-    progress = (position.cast("double") - float(first)) / float(last - first + 1)
-    parts = table.withColumn("step", F.least(F.floor(progress * steps), F.lit(steps - 1)))
+    cuts = sorted({cut for cut in cuts[:-1] if cut < last})
+    parts = table.withColumn("step", _step(position, cuts))
     if close:
-        heartbeat = single_row(spark, arrived_at=from_micros(last + _CLOSING_DELAY), step=steps - 1)
+        heartbeat = single_row(spark, arrived_at=from_micros(last + _CLOSING_DELAY), step=len(cuts))
         parts = parts.unionByName(heartbeat, allowMissingColumns=True)
     if steps > MIN_STEPS:
         # Otherwise each task would leave a small file in every step.
         parts = parts.hint("rebalance", "step")
 
     folder = Location(spark, workspace(spark, "replay"))
-    parts.write.partitionBy("step").parquet(folder.path)
-    for step in range(steps):
-        if (waiting := folder / f"step={step}").exists():
-            waiting.rename_to(folder / f"landed-{step}")
-            consume(stream_parquet(spark, f"{folder.path}/landed-*", table.schema))
+    try:
+        parts.write.partitionBy("step").parquet(folder.path)
+        for step in range(len(cuts) + 1):
+            (folder / f"step={step}").rename_to(folder / f"landed-{step}")
+            consume(stream_parquet(spark, f"{folder.path}/landed-*", table.schema, batch_bytes))
+    finally:
+        folder.remove()

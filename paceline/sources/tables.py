@@ -19,6 +19,11 @@ def read_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(location)
 
 
+def batch_limit(batch_bytes: int | None) -> dict[str, int]:
+    """Options of a file stream that bound a batch. A batch takes whole files, and at least one."""
+    return {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+
+
 def stream_parquet(
     spark: SparkSession, location: str, schema: str | StructType, batch_bytes: int | None = None
 ) -> DataFrame:
@@ -30,14 +35,14 @@ def stream_parquet(
         # The file source wants a folder or a pattern, so a single file is named by a pattern that only it matches.
         folder, _, name = location.rpartition("/")
         location = f"{folder or '.'}/{{{name}}}"
-    limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(schema).options(**limits).parquet(location)
+    return spark.readStream.schema(schema).options(**batch_limit(batch_bytes)).parquet(location)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A frame without rows that the optimizer removes from any plan."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 def single_row(spark: SparkSession, **columns) -> DataFrame:
@@ -57,9 +62,9 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_parquet(self.spark, self.location(name), TABLES[name])
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The table as a stream whose rows come in no particular order."""
-        return stream_parquet(self.spark, self.location(name), TABLES[name], BATCH_BYTES)
+        return stream_parquet(self.spark, self.location(name), TABLES[name], batch_bytes)
 
     def readings(self) -> DataFrame:
         return self.read("readings")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.filesystem import Location
-from paceline.session import scratch_scope, temporary_settings, workspace
+from paceline.session import scratch_scope, workspace
 from paceline.sinks.keyed import KeyedTable
-from paceline.sinks.store import Store, Transaction
+from paceline.sinks.store import COMPACT_AT, Store, Transaction
 
 # Gives a side table as it stands now. Jobs call it for every batch, so edits take effect without a restart.
 CurrentTable = Callable[[], DataFrame]
@@ -23,11 +23,13 @@ class StreamJob:
     """Where a streaming job keeps its tables and its checkpoint, and for how long it runs.
 
     With an ``interval`` such as ``"3 seconds"`` it runs until it is stopped; without, until it has caught up.
+    Between batches it merges a table's folders once ``compact_at`` of them have piled up.
     """
 
     store: Store
     checkpoint: str
     interval: str | None = None
+    compact_at: int = COMPACT_AT
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, interval: str | None = None) -> StreamJob:
@@ -42,11 +44,7 @@ class StreamJob:
         return Location(self.store.spark, self.checkpoint).exists()
 
     def run(
-        self,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, Transaction], object],
-        compact: Sequence[KeyedTable] = (),
-        settings: Mapping[str, str] | None = None,
+        self, stream: DataFrame, handle: Callable[[DataFrame, Transaction], object], compact: Sequence[KeyedTable] = ()
     ) -> None:
         """Give each micro-batch to ``handle`` inside one transaction. Any error in it ends the run.
 
@@ -58,19 +56,17 @@ class StreamJob:
             spark = batch.sparkSession
             position = f"last_batch:{spark.sparkContext.getLocalProperty(_QUERY_ID)}"
             with scratch_scope(spark), self.store.transaction() as transaction:
-                if batch_id <= transaction.values.get(position, -1):
-                    # Stateful operators upstream only save their state if the batch is read.
-                    batch.write.format("noop").mode("append").save()
-                    return
-                handle(batch, transaction)
-                transaction.values[position] = batch_id
+                if batch_id > transaction.values.get(position, -1):
+                    handle(batch, transaction)
+                    transaction.values[position] = batch_id
             for table in compact:
-                table.compact(self.store)
+                table.compact(self.store, self.compact_at)
+            self.store.merge_small_folders(self.compact_at)
+            self.store.expire()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.checkpoint)
-        with temporary_settings(stream.sparkSession, settings or {}):
-            query = writer.trigger(**trigger).start()
+        query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

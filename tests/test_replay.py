@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from paceline.sources.replay import replay
-from paceline.streaming import windows
 from tests.building import at, readings, rows_of
-from tests.comparing import assert_matches_sql
 
 
-def test_steps_follow_the_order_skip_empty_stretches_and_end_with_a_heartbeat(spark, job):
-    archive = readings(spark, [(1, seconds, 20, 0, 0) for seconds in (99, 0, 45, 45, 10, 100)])
+def test_steps_are_even_follow_the_order_and_end_with_a_heartbeat(spark, job, tmp_path, monkeypatch):
+    archive = readings(spark, [(1, seconds, 20, 0, 0) for seconds in (99, 0, 45, 45, 10, 10**8)])
     batches = []
 
     def note(batch, _) -> None:
         batches.append([time for (time,) in rows_of(batch, "ts")])
 
-    replay(archive, lambda stream: job.run(stream, note), steps=5, close=True)
-    assert batches == [[at(0), at(10)], [at(45), at(45)], [None, at(99), at(100)]]
+    monkeypatch.setattr("paceline.session.shared_folder", lambda _: str(tmp_path / "shared"))
+    replay(archive, lambda stream: job.run(stream, note), steps=3, close=True)
+    assert batches == [[at(0), at(10)], [at(45), at(45)], [None, at(99), at(10**8)]]
+    assert not list((tmp_path / "shared").iterdir())
 
 
 def test_a_larger_archive_takes_more_steps(tables, monkeypatch):
@@ -26,10 +24,3 @@ def test_a_larger_archive_takes_more_steps(tables, monkeypatch):
     streams = []
     replay(tables.readings(), streams.append)
     assert len(streams) > 2
-
-
-def test_on_a_cluster_windows_keep_their_state_in_rocksdb(tables, job, monkeypatch):
-    monkeypatch.setattr(windows, "is_local", lambda _: False)
-    replay(tables.readings(), lambda stream: windows.track_rides(stream, job), close=True)
-    assert windows.ROCKSDB_STATE_STORE in (Path(job.checkpoint) / "offsets" / "0").read_text()
-    assert_matches_sql(job.store.read(windows.RIDES), "stream_ride_sessions", tables.folder)

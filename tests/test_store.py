@@ -14,6 +14,7 @@ from paceline.sinks.keyed import KeyedTable
 from paceline.sinks.outbox import MILESTONES, count_written
 from paceline.sinks.store import Store
 from tests.building import START, frame, rows_of
+from tests.test_plans import plan_of
 
 
 def numbers(spark, *values: int):
@@ -72,6 +73,57 @@ def test_upserts_go_by_rank_and_survive_compaction(spark, store):
     assert (untouched, rewritten) == ("commit=1/table=items/day=2025-06-03", "commit=4/table=items/day=2025-06-02")
 
 
+def test_hundreds_of_commits_leave_few_folders_and_a_small_manifest(spark, tmp_path):
+    store, schema = Store(spark, str(tmp_path), retention=0), "id bigint, ts timestamp_ntz, version bigint"
+    table = KeyedTable("items", schema, key=("id", "ts"), rank=("version",), day_from="ts")
+    for number in range(200):
+        with store.transaction() as transaction:
+            transaction.append("log", numbers(spark, *[number] * (number % 2)))
+            if number % 4 == 0:
+                table.upsert(transaction, frame(spark, [(1, START + timedelta(days=number // 80), number)], schema))
+        table.compact(store, at=8)
+        store.merge_small_folders(at=8)
+        store.expire()
+        assert len(store.root.children()) <= 25
+    stored = store.snapshot()
+    assert len((store.root / f"commit={stored.version}/_manifest.json").read_text()) < 2500
+    assert rows_of(stored.read("log")) == [(number,) for number in range(1, 200, 2)]
+    assert rows_of(table.read(stored), "version") == [(76,), (156,), (196,)]
+
+
+def test_merged_rows_do_not_look_new_and_a_streamed_table_is_not_merged(spark, store):
+    for number in range(1, 5):
+        with store.transaction() as transaction:
+            transaction.append("log", numbers(spark, number))
+            transaction.append("stream", numbers(spark, number), streamed=True)
+    store.merge_small_folders(at=4)
+    stored = store.snapshot()
+    assert (len(stored.folders("log")), len(stored.folders("stream"))) == (1, 4)
+    assert rows_of(stored.added_since("log", 2)) == [(3,), (4,)]
+
+
+def test_a_compacted_day_is_read_without_a_shuffle(spark, store):
+    table = KeyedTable("items", "id bigint, ts timestamp_ntz, version bigint", ("id", "ts"), ("version",), "ts")
+    for version in (1, 2):
+        with store.transaction() as transaction:
+            table.upsert(transaction, frame(spark, [(1, START, version)], table.schema))
+    assert "Exchange" in plan_of(table.read(store.snapshot()))
+    table.compact(store, at=2)
+    assert "Exchange" not in plan_of(table.read(store.snapshot()))
+
+
+def test_a_store_removes_only_its_own_commits_and_only_after_the_retention(spark, store):
+    Store(spark, store.root.path).seed("a", numbers(spark, 1))
+    for number in (2, 3):
+        with store.transaction() as transaction:
+            transaction.replace("a", numbers(spark, number))
+    store.expire()
+    assert store.root.children() == ["commit=1", "commit=2", "commit=3"]
+    store.expire(retention=0)
+    assert store.root.children() == ["commit=1", "commit=3"]
+    assert store.unused_commits() == [f"{store.root.path}/commit=1"]
+
+
 def test_every_milestone_is_announced_once_with_the_rows_that_pass_it(store):
     announced = []
     for rows in (99, 1, 0, 250, 49):
@@ -88,7 +140,8 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     assert not Location(spark, path).exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
