@@ -41,10 +41,15 @@ THRESHOLD_CHANGES = f"change_id bigint, changed_at timestamp_ntz, change_type st
 STREAM_RECORDS = (
     "sequence_number bigint, shard_id string, partition_key string, arrived_at timestamp_ntz, payload string"
 )
+# Records that were published from a file also say when their device would have sent them.
+DUE_AT = "due_at"
+PUBLISHED_RECORDS = f"{STREAM_RECORDS}, {DUE_AT} timestamp_ntz"
 SHARD_OFFSETS = "shard_id string, last_sequence_number bigint"
 STORE_ITEMS = f"device_id bigint, ts timestamp_ntz, {MEASURE_FIELDS}, cyclist string, threshold_speed int"
 CLASSIFIED = f"ts timestamp_ntz, device_id bigint, {MEASURE_FIELDS}, cyclist string, threshold_speed int, zone string"
 READINGS = f"reading_id bigint, ts timestamp_ntz, device_id bigint, {MEASURE_FIELDS}, arrived_at timestamp_ntz"
+RACES = "race_id bigint, race_name string, starts_at timestamp_ntz, closes_at timestamp_ntz, distance_km int"
+RACE_ENTRIES = "entry_id bigint, race_id bigint, device_id bigint"
 
 TABLES = {
     "telemetry_uploads": UPLOADS,
@@ -55,6 +60,8 @@ TABLES = {
     "shard_offsets": SHARD_OFFSETS,
     "store_items": STORE_ITEMS,
     "readings": READINGS,
+    "races": RACES,
+    "race_entries": RACE_ENTRIES,
 }
 
 

@@ -7,7 +7,9 @@ younger ones held back, so a job sees each stretch of time once and complete, wh
 Held readings and a job's own memory are tables of its store and are committed with its output. Unlike
 ``applyInPandasWithState``, this never gives all of a device's rows to one task or one state value.
 
-A *heartbeat* is a row with nothing but ``arrived_at``. It moves time on when no device is sending.
+A *heartbeat* is a row with nothing but ``arrived_at``. It moves time on when no device is sending. A row of a file
+that is published at once has a ``due_at``, the time at which its device would have sent it. It is timely by that
+time, and waits until the stream's clock gets there.
 """
 
 from __future__ import annotations
@@ -19,19 +21,19 @@ from pyspark.sql import functions as F
 
 from paceline.functions.clock import from_micros, micros_between, to_micros
 from paceline.operators.readings import ARRIVAL_TOLERANCE
+from paceline.schemas import DUE_AT
 from paceline.sinks.store import Transaction
 
+UNTIMELY = "untimely_readings"
+
 _CLOCK = "arrival_clock"
 _HELD = "held_readings"
+_LATEST_IDS = "ids_at_clock"
 
 # 1 January of the year 1 in microseconds: the clock of a stream on which nothing has arrived.
 _BEGINNING = -62_135_596_800_000_000
 
 
-def is_timely() -> Column:
-    return F.col("device_id").isNotNull() & (F.abs(micros_between("ts", "arrived_at")) <= ARRIVAL_TOLERANCE)
-
-
 def clock_before(transaction: Transaction) -> int:
     """The latest arrival in earlier batches, in microseconds."""
     return transaction.before.values.get(_CLOCK, _BEGINNING)
@@ -45,9 +47,31 @@ def advance_clock(transaction: Transaction, batch: DataFrame) -> int:
     return clock
 
 
-def is_usable(transaction: Transaction) -> Column:
-    """Timely, and not from a stretch that was released already, as only a source out of arrival order can cause."""
-    return is_timely() & (F.col("ts") >= from_micros(clock_before(transaction) - ARRIVAL_TOLERANCE))
+def admit(transaction: Transaction, arrivals: DataFrame) -> tuple[DataFrame, int]:
+    """The usable readings of a batch, and the horizon: the time in microseconds before which none can come any more.
+
+    A reading with a device and a time goes to the table ``untimely_readings`` instead if it is not timely, or is from
+    before the last horizon, which only a source out of arrival order can cause.
+    """
+    expected = F.coalesce(DUE_AT, "arrived_at") if DUE_AT in arrivals.columns else F.col("arrived_at")
+    timely = F.abs(micros_between("ts", expected)) <= ARRIVAL_TOLERANCE
+    usable = timely & (F.col("ts") >= from_micros(clock_before(transaction) - ARRIVAL_TOLERANCE))
+    keyed = arrivals.dropna(subset=["device_id", "ts"])
+    transaction.append(UNTIMELY, keyed.where(~usable))
+    return keyed.where(usable), advance_clock(transaction, arrivals) - ARRIVAL_TOLERANCE
+
+
+def without_earlier_copies(transaction: Transaction, batch: DataFrame, readings: DataFrame) -> DataFrame:
+    """Those ``readings`` of a batch that no earlier batch had. The clock must have been advanced.
+
+    Copies of a reading share its arrival time, so only those at a batch's last instant can come again in the next.
+    Their ids are all that is remembered.
+    """
+    ids = batch.select("reading_id", "arrived_at")
+    seen = transaction.before.read(_LATEST_IDS, ids.schema)
+    at_clock = F.col("arrived_at") == from_micros(transaction.values[_CLOCK])
+    transaction.replace(_LATEST_IDS, seen.unionByName(ids).where(at_clock).distinct())
+    return readings.join(seen, "reading_id", "left_anti")
 
 
 @dataclass(frozen=True)
@@ -64,8 +88,8 @@ class Release:
 
 def release(transaction: Transaction, arrivals: DataFrame, *columns: str) -> Release:
     """Take in a batch of ``arrivals``, hold back the youngest readings, and release ``columns`` of the others."""
-    horizon = advance_clock(transaction, arrivals) - ARRIVAL_TOLERANCE
-    fresh = arrivals.where(is_usable(transaction)).select("device_id", "ts", *columns)
+    usable, horizon = admit(transaction, arrivals)
+    fresh = usable.select("device_id", "ts", *columns)
     waiting = transaction.before.read(_HELD, fresh.schema).unionByName(fresh)
     complete = F.col("ts") < from_micros(horizon)
     transaction.replace(_HELD, waiting.where(~complete))

@@ -5,34 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.clock import from_micros
 from paceline.plans.zones.as_of import classify_as_of
 from paceline.schemas import CLASSIFIED
 from paceline.sinks.store import Transaction
 from paceline.sources.replay import replay
 from paceline.sources.tables import Tables
-from paceline.streaming.event_time import advance_clock
+from paceline.streaming.event_time import advance_clock, without_earlier_copies
 from paceline.streaming.job import CurrentTable, StreamJob
 
 CLASSIFIED_READINGS = "classified"
 _CLASSIFIED_SCHEMA = f"reading_id bigint, {CLASSIFIED}"
-_LATEST_IDS = "ids_at_clock"
 
 
 def classify_live(readings: DataFrame, thresholds: CurrentTable, changes: CurrentTable, job: StreamJob) -> None:
-    """Append the classified readings, taking up new edits with every batch. A written row is never revised.
-
-    Copies of a reading share its arrival time, so only those at a batch's last instant can come again in the
-    next; their ids are all that is remembered.
-    """
+    """Append the classified readings, taking up new edits with every batch. A written row is never revised."""
 
     def handle(batch: DataFrame, transaction: Transaction) -> None:
-        clock = from_micros(advance_clock(transaction, batch))
-        ids = batch.select("reading_id", "arrived_at")
-        seen = transaction.before.read(_LATEST_IDS, ids.schema)
-        fresh = batch.join(seen, "reading_id", "left_anti")
+        advance_clock(transaction, batch)
+        fresh = without_earlier_copies(transaction, batch, batch)
         transaction.append(CLASSIFIED_READINGS, classify_as_of(fresh, thresholds(), changes(), at="arrived_at"))
-        transaction.replace(_LATEST_IDS, seen.unionByName(ids).where(F.col("arrived_at") == clock).distinct())
 
     job.run(readings, handle)
 

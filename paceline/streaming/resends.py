@@ -51,7 +51,7 @@ def drop_resends(records: DataFrame, job: StreamJob, window: int = RETRY_WINDOW)
         oldest_open = from_micros(advance_clock(transaction, batch) - window)
         arrivals = batch.dropna(subset="payload").select(fingerprint, "arrived_at", record)
         recent = transaction.before.read(_RECENT, _RECENT_SCHEMA)
-        transaction.append(KEPT_RECORDS, _first_copies(arrivals, recent, window))
+        transaction.append(KEPT_RECORDS, _first_copies(arrivals, recent, window), streamed=True)
         still_open = arrivals.drop("record").unionByName(recent).where(F.col("arrived_at") >= oldest_open)
         transaction.replace(_RECENT, still_open.groupBy("fingerprint").agg(F.max("arrived_at").alias("arrived_at")))
 

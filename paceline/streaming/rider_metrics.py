@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from paceline.functions.clock import day_of, from_micros
 from paceline.functions.measures import is_red, zone
-from paceline.operators.envelopes import READING_COLUMNS, decode, is_keyed
+from paceline.operators.envelopes import READING_COLUMNS, decode
 from paceline.operators.readings import NEXT_TIME, RIDE_GAP, gap_before, measure_changes, with_hold
 from paceline.operators.registry import riders
 from paceline.operators.series import SUM, Neighbours, Series, after, before, in_order
-from paceline.schemas import MEASURE_FIELDS, MEASURES, SPEED, column_names
+from paceline.operators.skew import lookup
+from paceline.schemas import DUE_AT, MEASURE_FIELDS, MEASURES, SPEED, column_names
 from paceline.session import materialise, persisted
 from paceline.sinks.keyed import KeyedTable
 from paceline.sinks.store import DAY, Transaction
 from paceline.sources.replay import replay
 from paceline.sources.tables import Tables
-from paceline.streaming.event_time import is_usable, release
+from paceline.streaming.event_time import release
 from paceline.streaming.job import CurrentTable, StreamJob
 
 METRICS = "rider_metrics"
-UNTIMELY = "untimely_readings"
 _METRIC_SCHEMA = (
     "sequence_number bigint, cyclist string, device_id bigint, ts timestamp_ntz, zone string, "
     "speed_change bigint, power_change bigint, elevation_change bigint, red_zone_us bigint"
@@ -72,13 +72,15 @@ def track_rider_metrics(records: DataFrame, thresholds: CurrentTable, job: Strea
     """Append each timely reading's changes and its rider's red time so far. Other readings go to a side table."""
 
     def handle(batch: DataFrame, transaction: Transaction) -> None:
-        arrivals = materialise(decode(batch).select("sequence_number", "arrived_at", *READING_COLUMNS))
-        transaction.append(UNTIMELY, arrivals.where(is_keyed() & ~is_usable(transaction)))
+        times = [name for name in ("arrived_at", DUE_AT) if name in batch.columns]
+        arrivals = materialise(decode(batch).select("sequence_number", *times, *READING_COLUMNS))
         complete = release(transaction, arrivals, "sequence_number", *MEASURES).readings
-        earlier = _LAST_READINGS.read(transaction.before, only=complete.select("device_id").distinct())
-        earlier = earlier.select(F.struct("*").alias("last"))
+        # Only the batch's own devices are looked up, in the registry and in the state.
+        devices = complete.select("device_id").distinct()
+        earlier = _LAST_READINGS.read(transaction.before, only=devices).select(F.struct("*").alias("last"))
         same_rider = [F.col(name).eqNullSafe(F.col("last")[name]) for name in _LAST_READINGS.key]
-        known = materialise(riders(thresholds()).join(earlier, same_rider, "left"))
+        registered = riders(thresholds().join(devices, "device_id", "left_semi"))
+        known = materialise(registered.join(earlier, same_rider, "left"))
         with persisted(_continue_riders(complete, known)) as metrics:
             transaction.append(METRICS, metrics.select(*column_names(_METRIC_SCHEMA)))
             _LAST_READINGS.upsert(transaction, metrics.where("is_last"))
@@ -114,7 +116,7 @@ def track_leaderboard(readings: DataFrame, thresholds: CurrentTable, job: Stream
         held = materialise(in_order(rows, _held_per_speed, NEXT_TIME))
         transaction.replace(_OPEN_READINGS, held.where(released.can_be_followed_within(RIDE_GAP)).select(*rows.columns))
 
-        red = held.join(riders(thresholds()), "device_id").where(is_red() & (F.col("held_us") > 0))
+        red = lookup(held, riders(thresholds())).where(is_red() & (F.col("held_us") > 0))
         earned = red.select(DAY, "device_id", "cyclist", F.col("held_us").alias("red_us"))
         totals = stored.read(_OPEN_TOTALS, earned.schema).unionByName(earned).groupBy(DAY, "device_id", "cyclist")
         totals = materialise(totals.agg(F.sum("red_us").alias("red_us")))

@@ -1,29 +1,33 @@
-"""Tumbling, sliding and session windows over live readings, on Spark's watermarks and state store.
+"""Tumbling, sliding and session windows over live readings.
 
-A window is written once, when the watermark shows that no timely reading can fall into it any more.
+Each batch is reduced to sums per device and stretch of time, and only the sums of the windows that are still open are
+kept for the next. A window is written once, when no timely reading can fall into it any more.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paceline.functions.clock import SECOND, from_instant, to_instant
+from paceline.functions.clock import MINUTE, SECOND, floor_to, from_micros, micros_between, to_micros
 from paceline.functions.measures import is_plausible, is_red, plausible
-from paceline.operators.readings import ARRIVAL_TOLERANCE, RIDE_GAP
-from paceline.operators.registry import lowest_thresholds, with_device
+from paceline.operators.readings import RIDE_GAP
+from paceline.operators.registry import lowest_thresholds
+from paceline.operators.skew import lookup_distinct
 from paceline.schemas import POWER, SPEED
-from paceline.session import is_local, materialise
+from paceline.session import materialise
 from paceline.sinks.store import Transaction
 from paceline.sources.replay import replay
 from paceline.sources.tables import Tables
-from paceline.streaming.event_time import is_timely
+from paceline.streaming.event_time import admit, without_earlier_copies
 from paceline.streaming.job import CurrentTable, StreamJob
 
 WINDOWS = "windows"
 RIDES = "rides"
+OPEN_SUMS = "open_sums"
 _WINDOW = "device_id bigint, window_start timestamp_ntz, readings bigint"
 _ZONE_WINDOW_SCHEMA = f"{_WINDOW}, red_readings bigint, mean_speed double, max_speed int"
 _POWER_WINDOW_SCHEMA = f"{_WINDOW}, mean_power double, max_power int"
@@ -32,120 +36,137 @@ _RIDE_SCHEMA = (
     "max_speed int, mean_power double"
 )
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# How the partial results of a column are combined. All other columns are added up.
+_FOLDS = {"started_at": F.min, "ended_at": F.max, "max_speed": F.max, "max_power": F.max}
 
-# The newest reading may come from a clock that is ahead by the tolerance, and the next may be late by as much.
-_WATERMARK_DELAY = f"{2 * ARRIVAL_TOLERANCE // SECOND + 1} seconds"
 
-# Sessions are shuffled by device. This merges them in each task first, which is what spreads a heavy device.
-_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+def _combined(sums: DataFrame, *key: str) -> DataFrame:
+    folded = [_FOLDS.get(name, F.sum)(name).alias(name) for name in sums.columns if name not in key]
+    return sums.groupBy(*key).agg(*folded)
 
 
-def _timely_once(readings: DataFrame, *columns: Column | str, condition: Column | None = None) -> DataFrame:
-    """Each timely reading once, with a watermarked ``event_time``. Heartbeats pass as rows without a device.
-
-    Copies are merged by an aggregation, which starts on the map side. ``dropDuplicates`` on a stream does not, and
-    would send a flood of copies to one task.
-    """
-    heartbeat = F.col("reading_id").isNull()
-    wanted = is_timely() if condition is None else is_timely() & condition
-    event_time = to_instant(F.when(heartbeat, F.col("arrived_at")).otherwise(F.col("ts")))
-    kept = readings.where(heartbeat | wanted)
-    kept = kept.select("device_id", "reading_id", event_time.alias("event_time"), *columns)
-    return kept.withWatermark("event_time", _WATERMARK_DELAY).groupBy(*kept.columns).count().drop("count")
+def _mean(measure: str) -> Column:
+    return F.try_divide(f"{measure}_sum", f"{measure}_count").alias(f"mean_{measure}")
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """On a cluster, state goes to RocksDB and can outgrow the heap, unless the session has chosen a state store."""
-    chosen = is_local(spark) or spark.conf.get(STATE_STORE_SETTING, None)
-    return {} if chosen else {STATE_STORE_SETTING: ROCKSDB_STATE_STORE}
+def _run(
+    readings: DataFrame,
+    job: StreamJob,
+    table: str,
+    summed: Callable[[DataFrame], DataFrame],
+    merged: Callable[[DataFrame], DataFrame],
+    ends_at: Column,
+    result: list[Column | str],
+) -> None:
+    """Merge each batch's sums with the open ones, and append to ``table`` the windows that end before the horizon."""
 
+    def handle(batch: DataFrame, transaction: Transaction) -> None:
+        usable, horizon = admit(transaction, batch)
+        fresh = summed(without_earlier_copies(transaction, batch, usable).drop("arrived_at"))
+        sums = materialise(merged(transaction.before.read(OPEN_SUMS, fresh.schema).unionByName(fresh)))
+        transaction.append(table, sums.where(ends_at < horizon).select(*result))
+        transaction.replace(OPEN_SUMS, sums.where(ends_at >= horizon))
 
-def _append_closed(table: str, closed: DataFrame, transaction: Transaction) -> None:
-    """Windows without a device hold only heartbeats."""
-    transaction.append(table, with_device(closed))
+    job.run(readings, handle)
 
 
-def _window_start() -> Column:
-    return from_instant("window.start").alias("window_start")
+def _run_windows(
+    readings: DataFrame, job: StreamJob, summed: Callable[[DataFrame], DataFrame], length: int, figures: list
+) -> None:
+    """For sums by ``device_id`` and ``start``, in microseconds, of windows that are ``length`` long."""
+    result = ["device_id", from_micros(F.col("start")).alias("window_start"), "readings", *figures]
+    last_instant = F.col("start") + length - 1
+    _run(readings, job, WINDOWS, summed, lambda sums: _combined(sums, "device_id", "start"), last_instant, result)
 
 
-def track_zone_windows(
-    readings: DataFrame, thresholds: CurrentTable, job: StreamJob, length: str = "5 minutes"
-) -> None:
-    """Write each device's speed and red-zone counts per tumbling window.
+def track_zone_windows(readings: DataFrame, thresholds: CurrentTable, job: StreamJob, length: int = 5 * MINUTE) -> None:
+    """Write each device's speed and red-zone counts per tumbling window of ``length`` microseconds."""
 
-    The state counts readings per speed, and thresholds are joined to closed windows only. No reading is
-    shuffled by its device alone, and the threshold table may be of any size.
-    """
-    speeds = _timely_once(readings, SPEED).groupBy("device_id", F.window("event_time", length), SPEED).count()
-
-    def handle(closed: DataFrame, transaction: Transaction) -> None:
-        count, speed = F.col("count"), F.col(SPEED)
-        windows = (
-            materialise(closed)
-            .join(lowest_thresholds(thresholds()), "device_id")
-            .groupBy("device_id", _window_start())
-            .agg(
-                F.sum(count).alias("readings"),
-                F.sum(F.when(is_red(), count).otherwise(0)).alias("red_readings"),
-                (F.sum(count * speed.cast("double")) / F.sum(F.when(speed.isNotNull(), count))).alias("mean_speed"),
-                F.max(speed).alias("max_speed"),
-            )
+    def summed(rows: DataFrame) -> DataFrame:
+        judged = lookup_distinct(rows.select("device_id", "reading_id", "ts", SPEED), lowest_thresholds(thresholds()))
+        return judged.groupBy("device_id", floor_to(to_micros("ts"), length).alias("start")).agg(
+            F.count("*").alias("readings"),
+            F.count_if(is_red()).alias("red_readings"),
+            F.sum(SPEED).alias("speed_sum"),
+            F.count(SPEED).alias("speed_count"),
+            F.max(SPEED).alias("max_speed"),
         )
-        transaction.append(WINDOWS, windows)
 
-    job.run(speeds, handle, settings=_state_settings(readings.sparkSession))
+    _run_windows(readings, job, summed, length, ["red_readings", _mean("speed"), "max_speed"])
 
 
 def track_sliding_power(
-    readings: DataFrame, job: StreamJob, length: str = "2 minutes", slide: str = "30 seconds"
+    readings: DataFrame, job: StreamJob, length: int = 2 * MINUTE, slide: int = 30 * SECOND
 ) -> None:
-    """Write each device's mean and highest power per sliding window."""
-    windows = (
-        _timely_once(readings, POWER, condition=is_plausible(POWER))
-        .groupBy("device_id", F.window("event_time", length, slide))
-        .agg(F.count("*").alias("readings"), F.avg(POWER).alias("mean_power"), F.max(POWER).alias("max_power"))
-        .select("device_id", _window_start(), "readings", "mean_power", "max_power")
-    )
-    job.run(windows, partial(_append_closed, WINDOWS), settings=_state_settings(readings.sparkSession))
+    """Write each device's mean and highest power per window of ``length`` microseconds, one every ``slide``.
+
+    Readings are summed per pane, the longest stretch that no window cuts, and only those sums go to several windows.
+    """
+    pane = math.gcd(length, slide)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        powers = rows.where(is_plausible(POWER)).select("device_id", "reading_id", "ts", POWER).distinct()
+        panes = powers.groupBy("device_id", floor_to(to_micros("ts"), pane).alias("start")).agg(
+            F.count("*").alias("readings"), F.sum(POWER).alias("power_sum"), F.max(POWER).alias("max_power")
+        )
+        starts = [floor_to(F.col("start"), slide) - back for back in range(0, length, slide)]
+        covering = F.filter(F.array(*starts), lambda start: start + length > F.col("start"))
+        return panes.withColumn("start", F.explode(covering))
+
+    mean = (F.col("power_sum") / F.col("readings")).alias("mean_power")
+    _run_windows(readings, job, summed, length, [mean, "max_power"])
 
 
 def track_rides(readings: DataFrame, job: StreamJob, gap: int = RIDE_GAP) -> None:
-    """Write a summary of each ride when it has ended, that is after a pause of over ``gap`` microseconds."""
-    rides = (
-        _timely_once(readings, "ts", SPEED, POWER)
-        .groupBy("device_id", F.session_window("event_time", f"{gap} microseconds"))
-        .agg(
+    """Write a summary of each ride when it has ended, that is after a pause of over ``gap`` microseconds.
+
+    A device's readings within one clock period of that length belong to one ride. So they are summed first, and even
+    the busiest device has only one row per period to be put in order.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        once = rows.select("device_id", "reading_id", "ts", SPEED, POWER).distinct()
+        periods = once.groupBy("device_id", floor_to(to_micros("ts"), gap).alias("period")).agg(
             F.min("ts").alias("started_at"),
             F.max("ts").alias("ended_at"),
             F.count("*").alias("readings"),
             F.max(plausible(SPEED)).alias("max_speed"),
-            F.avg(plausible(POWER)).alias("mean_power"),
+            F.sum(plausible(POWER)).alias("power_sum"),
+            F.count(plausible(POWER)).alias("power_count"),
         )
-        .drop("session_window")
-    )
-    settings = _state_settings(readings.sparkSession) | _MERGE_SESSIONS_EARLY
-    job.run(rides, partial(_append_closed, RIDES), settings=settings)
+        return periods.drop("period")
+
+    def merged(stretches: DataFrame) -> DataFrame:
+        order = Window.partitionBy("device_id").orderBy("started_at")
+        reached = F.max("ended_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        begins = F.coalesce(micros_between(reached, "started_at") > gap, F.lit(True))
+        numbered = stretches.withColumn("ride", begins).withColumn("ride", F.count_if("ride").over(order))
+        return _combined(numbered, "device_id", "ride").drop("ride")
+
+    result = ["device_id", "started_at", "ended_at", "readings", "max_speed", _mean("power")]
+    _run(readings, job, RIDES, summed, merged, to_micros("ended_at") + gap, result)
+
+
+def _archive(tables: Tables, *measures: str) -> DataFrame:
+    return tables.readings().select("reading_id", "ts", "device_id", *measures, "arrived_at")
 
 
 def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive and return what a live race board would have shown per device and five minutes."""
     tables, job = Tables(spark, data_dir), StreamJob.fresh(spark, "stream_zone_windows")
-    replay(tables.readings(), lambda readings: track_zone_windows(readings, tables.thresholds, job), close=True)
+    replay(_archive(tables, SPEED), lambda readings: track_zone_windows(readings, tables.thresholds, job), close=True)
     return job.store.read(WINDOWS, _ZONE_WINDOW_SCHEMA)
 
 
 def stream_sliding_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive and return each device's power over two minutes, every 30 seconds."""
     job = StreamJob.fresh(spark, "stream_sliding_power")
-    replay(Tables(spark, data_dir).readings(), lambda readings: track_sliding_power(readings, job), close=True)
+    replay(_archive(Tables(spark, data_dir), POWER), lambda readings: track_sliding_power(readings, job), close=True)
     return job.store.read(WINDOWS, _POWER_WINDOW_SCHEMA)
 
 
 def stream_ride_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive and return the rides that were detected live."""
     job = StreamJob.fresh(spark, "stream_ride_sessions")
-    replay(Tables(spark, data_dir).readings(), lambda readings: track_rides(readings, job), close=True)
+    replay(_archive(Tables(spark, data_dir), SPEED, POWER), lambda readings: track_rides(readings, job), close=True)
     return job.store.read(RIDES, _RIDE_SCHEMA)
