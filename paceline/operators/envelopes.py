@@ -19,9 +19,9 @@ from paceline.operators.skew import spread
 from paceline.schemas import BYTE_ORDER_MARK, DEVICE_HEADER, MEASURES, TELEMETRY_HEADERS, TEXT_COLUMNS
 
 # Producers that do not strip the byte-order mark of a file leave it in the first header name.
-_MARKED_DEVICE_HEADER = BYTE_ORDER_MARK + DEVICE_HEADER
+MARKED_DEVICE_HEADER = BYTE_ORDER_MARK + DEVICE_HEADER
 
-_DATA = StructType([StructField(name, StringType()) for name in (_MARKED_DEVICE_HEADER, *TELEMETRY_HEADERS)])
+_DATA = StructType([StructField(name, StringType()) for name in (MARKED_DEVICE_HEADER, *TELEMETRY_HEADERS)])
 ENVELOPE = StructType([StructField("timestamp", StringType()), StructField("data", _DATA)])
 _ENVELOPE_WITH_ANY_DATA = StructType([StructField("data", StringType())])
 
@@ -78,7 +78,7 @@ def _parsed_texts(payload: Column) -> Column:
         envelope = json.object_of(parsed, payload)
         data = envelope["data"]
         device, *measures = [data[header] for header in TELEMETRY_HEADERS]
-        device = F.coalesce(data[_MARKED_DEVICE_HEADER], device)
+        device = F.coalesce(data[MARKED_DEVICE_HEADER], device)
         readable = data.isNotNull() & (json.fits_schema(parsed) | _last_data_is_object(payload))
         return F.when(readable, F.array(envelope["timestamp"], device, *measures))
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.plans.ingest.publish import RECORDS, publish
+from paceline.operators.envelopes import MARKED_DEVICE_HEADER
+from paceline.plans.ingest.publish import RECORDS, Producer, publish
 from paceline.plans.registry.load import THRESHOLD_TABLE, load_uploads
 from paceline.schemas import CLASSIFIED_COLUMNS, STREAM_RECORDS
 from paceline.session import workspace
@@ -14,9 +17,19 @@ from paceline.sources.tables import BATCH_BYTES, Tables, stream_parquet
 from paceline.streaming.consumer import consume
 from paceline.streaming.job import StreamJob
 
+# Only the four exact headers count. The consumer would also take a device from a header with a byte-order mark in
+# it, which a file's own leading mark never is.
+BY_LANDING = Producer(left_out=[MARKED_DEVICE_HEADER])
+BY_UPLOAD_ID = replace(BY_LANDING, order=["upload_id"])
+
 
 def run_system(
-    registry_uploads: DataFrame, telemetry_uploads: DataFrame, folder: str, thresholds: DataFrame | None = None
+    registry_uploads: DataFrame,
+    telemetry_uploads: DataFrame,
+    folder: str,
+    thresholds: DataFrame | None = None,
+    producer: Producer = BY_LANDING,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Store:
     """Load the registry files, publish the telemetry files, consume the stream, and return the store of zones.
 
@@ -29,8 +42,8 @@ def run_system(
     if thresholds is not None:
         registry.seed(THRESHOLD_TABLE, thresholds)
     load_uploads(registry_uploads, registry)
-    publish(telemetry_uploads, stream)
-    records = stream_parquet(spark, stream.stream_location(RECORDS), STREAM_RECORDS, BATCH_BYTES)
+    publish(telemetry_uploads, stream, producer)
+    records = stream_parquet(spark, stream.stream_location(RECORDS), STREAM_RECORDS, batch_bytes)
     consume(records, lambda: registry.read(THRESHOLD_TABLE), consumer)
     return consumer.store
 
@@ -38,5 +51,6 @@ def run_system(
 def csv_to_zone_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the uploaded CSV files all the way to the keyed store of classified readings, and return that store."""
     tables, folder = Tables(spark, data_dir), workspace(spark, "csv_to_zone_store")
-    store = run_system(tables.read("registry_uploads"), tables.read("telemetry_uploads"), folder, tables.thresholds())
+    uploads = tables.read("registry_uploads"), tables.read("telemetry_uploads")
+    store = run_system(*uploads, folder, tables.thresholds(), BY_UPLOAD_ID)
     return ZONE_ITEMS.read(store.snapshot()).select(*CLASSIFIED_COLUMNS)

@@ -6,11 +6,12 @@ import random
 
 import pytest
 
-from paceline.operators.skew import HEAVY_ROWS_SETTING
+from paceline.functions.clock import MINUTE
 from paceline.schemas import READINGS
-from paceline.session import temporary_settings
+from paceline.session import materialise
 from paceline.streaming import alerts, rider_metrics, windows
 from paceline.streaming.arrivals import refused_uploads
+from paceline.streaming.event_time import UNTIMELY
 from tests.building import at, frame, payload, readings, records, rows_of, thresholds
 
 
@@ -48,20 +49,55 @@ def test_a_late_reading_joins_two_rides_into_one(spark, inbox, job):
 def test_readings_that_are_too_late_or_too_early_go_to_the_side_table(spark, inbox, job):
     stream = inbox.land(records(spark, [payload(seconds, "1", "30") for seconds in (-599, -599, 603, 605)]))
     rider_metrics.track_rider_metrics(stream, lambda: thresholds(spark, [(1, "Ada", 30)]), job)
-    assert rows_of(job.store.read(rider_metrics.UNTIMELY), "sequence_number") == [(2,), (4,)]
+    assert rows_of(job.store.read(UNTIMELY), "sequence_number") == [(2,), (4,)]
 
 
-@pytest.mark.parametrize("rows_per_task", [0, 40, 10_000])
-def test_refusals_equal_those_of_loading_one_file_after_the_other(spark, rows_per_task):
-    rng = random.Random(5)
-    wanted = [{0} if rng.random() < 0.3 else set(rng.sample(range(60), 2)) for _ in range(50)]
-    taken, expected = set(), []
+def test_a_timely_reading_behind_the_clock_is_set_aside_and_not_lost(spark, inbox, job):
+    trace = readings(spark, [(1, 5000, 20, 0, 0), (1, 0, 20, 0, 0)])
+    for reading_id in (1, 2):
+        alerts.warn_of_silence(inbox.land(trace.where(f"reading_id = {reading_id}")), job)
+    assert rows_of(job.store.read(UNTIMELY), "reading_id") == [(2,)]
+
+
+@pytest.mark.parametrize(("track", "open_rows"), [(windows.track_rides, 1), (windows.track_sliding_power, 23)])
+def test_window_state_has_sums_and_no_readings(spark, inbox, job, track, open_rows):
+    track(inbox.land(readings(spark, [(1, tenth / 10, 20, 100, 0) for tenth in range(6000)])), job)
+    stored = job.store.snapshot()
+    assert sum(stored.read(table).count() for table in stored.tables()) == open_rows + 1, "and the last reading's id"
+
+
+def test_windows_whose_length_is_no_multiple_of_their_slide(spark, inbox, job):
+    inbox.land(readings(spark, [(1, 30, 20, 100, 0), (1, 90, 20, 200, 0), (1, 150, 20, 600, 0)]))
+    windows.track_sliding_power(inbox.heartbeat(at(9000)), job, length=3 * MINUTE, slide=2 * MINUTE)
+    found = rows_of(job.store.read(windows.WINDOWS), "window_start", "mean_power")
+    assert found == [(at(-120), 100.0), (at(0), 300.0), (at(120), 600.0)]
+
+
+def refused_in_turn(wanted: list[set]) -> list[tuple]:
+    taken, refused = set(), []
     for turn, devices in enumerate(wanted):
         if taken & devices:
-            expected.append((-turn,))
+            refused.append((-turn,))
         else:
             taken |= devices
+    return sorted(refused)
+
+
+def claims_of(spark, wanted: list[set]):
     claims = [(at(turn), -turn, device) for turn, devices in enumerate(wanted) for device in devices]
-    with temporary_settings(spark, {HEAVY_ROWS_SETTING: str(rows_per_task)}):
-        refused = refused_uploads(frame(spark, claims, "uploaded_at timestamp_ntz, upload_id bigint, device_id bigint"))
-        assert rows_of(refused) == sorted(expected)
+    return frame(spark, claims, "uploaded_at timestamp_ntz, upload_id bigint, device_id bigint")
+
+
+@pytest.mark.parametrize("devices", [20, 60, 600])
+def test_refusals_equal_those_of_loading_one_file_after_the_other(spark, at_scale, devices):
+    rng = random.Random(5)
+    wanted = [{0} if rng.random() < 0.3 else set(rng.sample(range(devices), 2)) for _ in range(500)]
+    assert rows_of(refused_uploads(claims_of(spark, wanted))) == refused_in_turn(wanted)
+
+
+def test_a_long_chain_of_conflicts_takes_few_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr("paceline.operators.components.materialise", lambda rows: passes.append(1) or materialise(rows))
+    wanted = [{link, link + 1} for link in range(50_000)]
+    assert rows_of(refused_uploads(materialise(claims_of(spark, wanted)))) == refused_in_turn(wanted)
+    assert len(passes) <= 20
