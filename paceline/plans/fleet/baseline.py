@@ -2,94 +2,71 @@
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators.registry import with_device
-from paceline.operators.skew import large_keys, lookup
+from paceline.operators.skew import lookup_counted
 from paceline.schemas import SPEED
-from paceline.session import materialise, send_with_tasks
+from paceline.session import materialise
 from paceline.sources.tables import Tables
 
 SIGMAS = 3
 
-_BASELINE = "kept bigint, rounds int, mean_speed double, stddev_speed double, min_speed int, max_speed int"
 
+def _spread(kind: str) -> Column:
+    """The variance times the square of the number of readings. As a decimal it is exact, or null on overflow."""
+    kept, total, squares = (F.col(name).cast(kind) for name in ("kept", "total", "squares"))
+    return F.try_subtract(F.try_multiply(kept, squares), F.try_multiply(total, total))
 
-def _clip_once(count: int, total: int, squares: int) -> tuple[int, int, float, float]:
-    """The lowest and highest speed that stay, then mean and deviation. Whole numbers keep the borders exact."""
-    spread = count * squares - total * total
-    reach = math.isqrt(SIGMAS * SIGMAS * spread)
-    return -((reach - total) // count), (total + reach) // count, total / count, math.sqrt(spread) / count
 
+def _stays(speed: str) -> Column:
+    """Whole numbers keep the border exact. Only sums that outgrow 38 digits are compared as floats."""
 
-def clip(histogram: list[tuple[int, int]]) -> tuple:
-    """Clip a sorted list of ``(speed, count)`` until nothing more falls out, and describe what is left."""
-    rounds = 0
-    while True:
-        count, total, squares = (sum(n * speed**power for speed, n in histogram) for power in range(3))
-        low, high, mean, deviation = _clip_once(count, total, squares)
-        kept = [(speed, n) for speed, n in histogram if low <= speed <= high]
-        if len(kept) == len(histogram):
-            return count, rounds, mean, deviation, kept[0][0], kept[-1][0]
-        histogram, rounds = kept, rounds + 1
+    def within(kind: str) -> Column:
+        offset = F.col("kept").cast(kind) * F.col(speed).cast(kind) - F.col("total").cast(kind)
+        return F.try_multiply(offset, offset) <= F.try_multiply(_spread(kind), F.lit(SIGMAS * SIGMAS))
 
+    return F.coalesce(within("decimal(38)"), within("double"))
 
-def _clip_in_one_task(histograms: DataFrame, rounds_done: int) -> DataFrame:
-    finish = F.udf(lambda speeds, counts: clip(list(zip(speeds, counts))), _BASELINE, useArrow=True)
-    lists = histograms.groupBy("device_id").agg(F.sort_array(F.collect_list(F.struct(SPEED, "count"))).alias("bars"))
-    finished = lists.select("device_id", finish(F.col(f"bars.{SPEED}"), F.col("bars.count")).alias("baseline"))
-    return finished.select("device_id", "baseline.*").withColumn("rounds", F.col("rounds") + rounds_done)
 
-
-def _one_shared_round(histograms: DataFrame) -> DataFrame:
-    """Per device, the figures of its present histogram and the ``low`` and ``high`` border for the next."""
-    borders = F.udf(
-        lambda *sums: _clip_once(*map(int, sums)), "low bigint, high bigint, mean_speed double, stddev_speed double"
-    )
+def _figures(bars: DataFrame, *carried: Column) -> DataFrame:
     speed, count = F.col(SPEED).cast("decimal(10)"), F.col("count").cast("decimal(16)")
-    sums = histograms.groupBy("device_id").agg(
+    sums = bars.groupBy("device_id").agg(
+        *carried,
         F.sum("count").alias("kept"),
         F.sum(count * speed).alias("total"),
         F.sum(count * speed * speed).alias("squares"),
         F.min(SPEED).alias("min_speed"),
         F.max(SPEED).alias("max_speed"),
     )
-    figures = sums.withColumn("borders", borders("kept", "total", "squares"))
-    return materialise(figures.select("device_id", "kept", "min_speed", "max_speed", "borders.*"))
+    return materialise(sums.withColumn("done", _stays("min_speed") & _stays("max_speed")))
 
 
 def speed_baselines(readings: DataFrame) -> DataFrame:
     """Discard speeds more than three deviations from their device's mean, again and again until none is.
 
-    All rounds run on a histogram of speeds, which for nearly every device fits one task. A device with too many
-    distinct spikes for that is clipped by Spark aggregations, round by round, until it fits or is done.
+    The readings are reduced to a histogram of speeds once. Each round is one aggregation of the bars of the devices
+    that are not done, so a device may have any number of distinct speeds.
     """
-    send_with_tasks(__name__)
     moving = with_device(readings).where(F.col(SPEED) > 0).select("device_id", "reading_id", SPEED).distinct()
-    histograms = pending = materialise(moving.groupBy("device_id", SPEED).count())
-    results, rounds = [], 0
-    while wide := list(large_keys(pending, "device_id")[0]):
-        results.append(_clip_in_one_task(pending.where(~F.col("device_id").isin(wide)), rounds))
-        pending = pending.where(F.col("device_id").isin(wide))
-        figures = _one_shared_round(pending)
-        done = (F.col("low") <= F.col("min_speed")) & (F.col("max_speed") <= F.col("high"))
-        results.append(figures.where(done).drop("low", "high").withColumn("rounds", F.lit(rounds)))
-        inside = lookup(pending, figures.where(~done)).where(F.col(SPEED).between(F.col("low"), F.col("high")))
-        pending, rounds = materialise(inside.select(*histograms.columns)), rounds + 1
-    baselines = _clip_in_one_task(pending, rounds)
-    for result in results:
-        baselines = baselines.unionByName(result)
-    totals = histograms.groupBy("device_id").agg(F.sum("count").alias("readings"))
-    return baselines.join(totals, "device_id").select(
+    histograms = materialise(moving.groupBy("device_id", SPEED).count())
+    rounds = [_figures(histograms, F.sum("count").alias("readings"))]
+    while not (pending := rounds[-1].where(~F.col("done"))).isEmpty():
+        bars = lookup_counted(histograms, pending, "device_id", "readings")
+        remaining = F.col(SPEED).between(F.col("min_speed"), F.col("max_speed")) & _stays(SPEED)
+        rounds.append(_figures(bars.where(remaining), F.max("readings").alias("readings")))
+    finished = [figures.where("done").withColumn("rounds", F.lit(number)) for number, figures in enumerate(rounds)]
+    spread = F.coalesce(_spread("decimal(38)").cast("double"), _spread("double"))
+    return reduce(DataFrame.union, finished).select(
         "device_id",
         "kept",
         (F.col("readings") - F.col("kept")).alias("discarded"),
         "rounds",
-        "mean_speed",
-        "stddev_speed",
+        (F.col("total").cast("double") / F.col("kept")).alias("mean_speed"),
+        (F.sqrt(F.greatest(spread, F.lit(0.0))) / F.col("kept")).alias("stddev_speed"),
         "min_speed",
         "max_speed",
     )

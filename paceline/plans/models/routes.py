@@ -4,10 +4,11 @@ Riders of one route start at the same place but stop at different ones, and thei
 percent. So a ride's *profile* is its mean elevation in sections that grow with the distance ridden, and a ride
 *follows* a longer one if, over its whole length, it stays close to that one's profile.
 
-Comparing all pairs is out of the question. Profiles are hashed on shifted grids, so that similar ones share some
-buckets, and in each bucket a ride is compared with the next longer one and with the longest. Each ride then hangs
-on the one it follows best. The resulting trees are the routes; a short ride that fits two of them joins one and
-cannot merge them.
+Profiles are hashed on shifted grids, so that similar ones share some buckets, and in each bucket a ride is compared
+with the next longer one and with the longest. That settles nearly all rides of a popular route at a cost that grows
+with their number only. For the rides that are left, :mod:`~paceline.plans.models.route_search` tries every longer
+ride that could fit. So a ride hangs on a longer one whenever it follows any. The resulting trees are the routes; a
+short ride that fits two of them joins one and cannot merge them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from paceline.operators.ranking import best_per_key
 from paceline.operators.readings import RIDE_GAP, gap_before, placed, with_ride_start, without_spikes
 from paceline.operators.series import LATEST, SUM, Neighbours, Series, before, in_order
 from paceline.operators.skew import lookup
+from paceline.plans.models.route_search import MIN_AGREEMENT, TOLERANCE_M, search_leaders
 from paceline.schemas import ELEVATION, SPEED
 from paceline.session import materialise
 from paceline.sources.tables import Tables
@@ -31,9 +33,6 @@ FIRST_SECTION_M = 150.0
 SECTION_GROWTH = 0.1
 MIN_SECTIONS = 4
 
-TOLERANCE_M = 2.0
-MIN_AGREEMENT = 0.8
-
 # A bucket is the quantised elevation in four sections, spread over the first so many.
 _HASH_DEPTHS = (4, 8, 16, 32, 64)
 _HASH_GRIDS = 4
@@ -101,28 +100,33 @@ def _candidates(rides: DataFrame) -> DataFrame:
     return in_order(members, job, Neighbours(back=["ride_id"]), "bucket", order, copies=False).distinct()
 
 
+def link_rides(profiles: DataFrame) -> DataFrame:
+    """``(ride_id, other, agreement)``, with one row for every ride that follows some longer one."""
+    others = profiles.select(F.col("ride_id").alias("other"), F.col("profile").alias("longer"))
+    pairs = lookup(materialise(_candidates(profiles)), others, "other").join(profiles, "ride_id")
+    scored = pairs.select("ride_id", "other", agreement(F.col("profile"), F.col("longer")).alias("agreement"))
+    quick = materialise(best_per_key(scored, ["ride_id"], ["agreement"]).where(F.col("agreement") >= MIN_AGREEMENT))
+    searched = search_leaders(profiles.join(quick, "ride_id", "left_anti"), profiles)
+    return quick.unionByName(best_per_key(searched, ["ride_id"], ["agreement"]))
+
+
 def group_routes(readings: DataFrame) -> DataFrame:
     """Every ride with its ``route_id`` and the number of ``rides`` on that route.
 
     ``agreement`` tells how well the ride follows the one it hangs on, and is null for a route's longest ride. A
-    ride that is too short to recognise has no route.
+    ride of under four sections, some 500 metres, is too short to tell routes apart, and is a route of its own.
     """
     rides = materialise(ride_profiles(readings))
-    recognisable = F.size("profile") >= MIN_SECTIONS
-    profiles = rides.where(recognisable)
-    others = profiles.select(F.col("ride_id").alias("other"), F.col("profile").alias("longer"))
-    pairs = lookup(materialise(_candidates(profiles)), others, "other").join(profiles, "ride_id")
-    scored = pairs.select("ride_id", "other", agreement(F.col("profile"), F.col("longer")).alias("agreement"))
-    links = materialise(best_per_key(scored, ["ride_id"], ["agreement"]).where(F.col("agreement") >= MIN_AGREEMENT))
+    links = materialise(link_rides(rides.where(F.size("profile") >= MIN_SECTIONS)))
     roots = connected_components(links.select("ride_id", "other")).toDF("ride_id", "root")
     routed = materialise(
         rides.join(links, "ride_id", "left")
         .join(roots, "ride_id", "left")
-        .withColumn("route_id", F.when(recognisable, F.coalesce("root", "ride_id")))
+        .withColumn("route_id", F.coalesce("root", "ride_id"))
         .select("ride_id", "device_id", "started_at", "distance_km", "route_id", "agreement")
     )
     sizes = routed.groupBy("route_id").agg(F.count("*").alias("rides"))
-    return lookup(routed, sizes, "route_id", "left").select(*routed.columns, "rides")
+    return lookup(routed, sizes, "route_id").select(*routed.columns, "rides")
 
 
 def match_rides_by_route(spark: SparkSession, data_dir: str) -> DataFrame:

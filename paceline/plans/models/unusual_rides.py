@@ -18,7 +18,8 @@ from paceline.schemas import ELEVATION, MEASURES, POWER, SPEED
 from paceline.session import materialise
 from paceline.sources.tables import Tables
 
-MIN_READINGS = 20
+# In a ride of this many readings, chance varies a sign as much as rides differ. Shorter rides need more to stand out.
+THIN_READINGS = 4
 MIN_RIDES_FOR_HABIT = 4
 UNUSUAL_SCORE = 4.0
 
@@ -28,9 +29,11 @@ SIGNS = {
     "mean_speed": ("motor vehicle", 2.0),
     "climbing_speed": ("motor vehicle", 2.0),
     "power_shortfall": ("motor vehicle", 0.1),
+    "red_share": ("motor vehicle", 0.3),
     "speed_off_habit": ("swapped device", 0.05),
     "power_off_habit": ("swapped device", 0.1),
     "spike_share": ("failing sensor", 0.02),
+    "dead_share": ("failing sensor", 0.04),
     "stuck_share": ("failing sensor", 0.05),
     "jump_share": ("failing sensor", 0.02),
 }
@@ -46,7 +49,7 @@ def _share(condition: Column) -> Column:
 
 
 def describe_rides(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """One row per ride of some length with the signs that can be read from the ride alone."""
+    """One row per ride with the signs that can be read from the ride alone."""
 
     def job(rows: DataFrame, series: Series) -> DataFrame:
         steps = number_rides(series.join(rows, lowest_thresholds(thresholds), "left"), series)
@@ -67,28 +70,34 @@ def describe_rides(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
             _share(F.col("has_spike")).alias("spike_share"),
             _share((power > 0) & (power == before(POWER))).alias("stuck_share"),
             _share(jumps).alias("jump_share"),
+            _share(F.col("lacks_motion")).alias("motion_missing"),
+            _share(F.col("lacks_power")).alias("power_missing"),
         )
 
     has_spike = reduce(or_, [~is_plausible(measure) for measure in MEASURES]).alias("has_spike")
-    rows = placed(readings, has_spike, *without_spikes(*MEASURES))
-    return in_order(rows, job, PREVIOUS_READING).where(F.col("readings") >= MIN_READINGS).drop("ride")
+    lacks_motion = (F.col(SPEED).isNull() | F.col(ELEVATION).isNull()).alias("lacks_motion")
+    lacks_power = F.col(POWER).isNull().alias("lacks_power")
+    rows = placed(readings, has_spike, lacks_motion, lacks_power, *without_spikes(*MEASURES))
+    return in_order(rows, job, PREVIOUS_READING).drop("ride")
 
 
 def with_habits(rides: DataFrame) -> DataFrame:
-    """Add how far each ride's speed and power lie from the median ride of the same device, as log ratios."""
-    habits = (
-        rides.groupBy("device_id")
-        .agg(
-            F.count("*").alias("rides"),
-            F.percentile_approx("mean_speed", 0.5).alias("usual_speed"),
-            F.percentile_approx("mean_power", 0.5).alias("usual_power"),
-        )
-        .where(F.col("rides") >= MIN_RIDES_FOR_HABIT)
+    """Add the signs that take the device's other rides into account.
+
+    These are how far speed and power lie from its median ride, as log ratios, and the share of readings that lack a
+    measure. Missing power only counts if the device has ever shown that it has a meter.
+    """
+    habitual = F.count("*") >= MIN_RIDES_FOR_HABIT
+    habits = rides.groupBy("device_id").agg(
+        F.when(habitual, F.percentile_approx("mean_speed", 0.5)).alias("usual_speed"),
+        F.when(habitual, F.percentile_approx("mean_power", 0.5)).alias("usual_power"),
+        (F.min("power_missing") < 1).alias("has_meter"),
     )
-    return rides.join(habits, "device_id", "left").withColumns(
+    return rides.join(habits, "device_id").withColumns(
         {
             "speed_off_habit": F.abs(F.log(F.col("mean_speed") / F.col("usual_speed"))),
             "power_off_habit": F.abs(F.log((F.col("mean_power") + 50) / (F.col("usual_power") + 50))),
+            "dead_share": F.greatest("motion_missing", F.when(F.col("has_meter"), F.col("power_missing"))),
         }
     )
 
@@ -116,8 +125,9 @@ def rank_rides(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """
     described = materialise(describe_rides(readings, thresholds))
     rides = with_habits(described)
+    widening = F.sqrt(1 + (THIN_READINGS / F.col("readings")) ** 2)
     evidence = [_evidence(F.lit(0.0), None, None)] + [
-        _evidence((F.col(sign) - median) / spread, sign, SIGNS[sign][0])
+        _evidence((F.col(sign) - median) / (spread * widening), sign, SIGNS[sign][0])
         for sign, (median, spread) in learn_normal(rides).items()
     ]
     strongest = F.col("strongest")

@@ -1,13 +1,15 @@
-"""Kilometre times, and the standings of riders who set off together."""
+"""Kilometre times of rides, and the standings of races."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.clock import HOUR, floor_to, from_micros, micros_between, to_micros
-from paceline.operators.readings import RIDE_GAP, placed, with_hold, with_ride_start, without_spikes
+from paceline.functions.clock import HOUR, day_of, floor_to, micros_between
+from paceline.operators.readings import NEXT_TIME, placed, with_hold, with_ride_start, without_spikes
+from paceline.operators.registry import with_device
 from paceline.operators.series import MAX, SUM, Neighbours, Series, in_order
+from paceline.operators.skew import lookup
 from paceline.schemas import SPEED
 from paceline.session import materialise
 from paceline.sources.tables import Tables
@@ -15,9 +17,10 @@ from paceline.sources.tables import Tables
 # Distances are km/h times microseconds, so that they add up exactly.
 _KILOMETRE = HOUR
 
-# No longer than the pause that ends a ride, so that a device starts at most once in a wave.
-START_WAVE = RIDE_GAP
-MIN_STARTERS = 5
+
+def _time_to(mark: Column, ridden_before: Column) -> Column:
+    """Microseconds, rounded up, until a distance is reached at the present speed."""
+    return F.call_function("div", mark - ridden_before + F.col(SPEED) - 1, F.col(SPEED))
 
 
 def split_times(readings: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def split_times(readings: DataFrame) -> DataFrame:
         step = F.coalesce(speed * F.col("held_us"), F.lit(0))
         rows = series.per("started_at").running(with_hold(with_ride_start(rows, series)), ridden=(SUM, step))
         next_mark = floor_to(ridden - step, _KILOMETRE) + _KILOMETRE
-        to_mark = F.call_function("div", mark - (ridden - step) + speed - 1, speed)
+        to_mark = _time_to(mark, ridden - step)
         passings = rows.where(next_mark <= ridden).withColumn(
             "mark", F.explode(F.sequence(next_mark, ridden, F.lit(_KILOMETRE)))
         )
@@ -52,27 +55,64 @@ def split_times(readings: DataFrame) -> DataFrame:
     return splits.dropna(subset="elapsed_us").select("device_id", "started_at", "km", "elapsed_us", split)
 
 
-def standings(splits: DataFrame, min_starters: int = MIN_STARTERS) -> DataFrame:
-    """Each rider's position and gap to the leader at every kilometre of a race, by time since their own start.
+def _race_results(readings: DataFrame, entrants: DataFrame) -> DataFrame:
+    """Per entry that has readings during its race, the distance ``covered`` and the time to the finish, if any."""
+    # Entries meet readings day by day, so a reading is only tried against the races that were on that day.
+    days = F.when(F.col("starts_at") <= F.col("closes_at"), F.sequence(day_of("starts_at"), day_of("closes_at")))
+    on_days = entrants.withColumn("day", F.explode(days)).select(
+        F.xxhash64("device_id", "day").alias("device_day"),
+        F.col("device_id").alias("entrant"),
+        "entry_id",
+        "starts_at",
+        "closes_at",
+        "course",
+    )
+    rows = placed(readings, *without_spikes(SPEED)).withColumn("device_day", F.xxhash64("device_id", day_of("ts")))
+    racing = (F.col("device_id") == F.col("entrant")) & F.col("ts").between(F.col("starts_at"), F.col("closes_at"))
+    timed = lookup(rows, materialise(on_days), "device_day").where(racing)
+    since = micros_between("starts_at", "ts").alias("since")
+    timed = timed.select("entry_id", "ts", "reading_id", SPEED, "course", since)
+
+    def job(rows: DataFrame, series: Series) -> DataFrame:
+        step, ridden, course = F.coalesce(F.col(SPEED) * F.col("held_us"), F.lit(0)), F.col("ridden"), F.col("course")
+        finish = F.when((ridden - step < course) & (course <= ridden), F.col("since") + _time_to(course, ridden - step))
+        rows = series.running(with_hold(rows), ridden=(SUM, step))
+        covered = F.max(F.least(ridden, course)).alias("covered")
+        return rows.groupBy("entry_id").agg(covered, F.min(finish).alias("elapsed_us"))
+
+    return in_order(timed, job, NEXT_TIME, key="entry_id")
+
+
+def standings(readings: DataFrame, races: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per race and entered device, with its ``status``, ``position``, time and gap to the winner.
 
-    A race is a five-minute wave of starts in which ``min_starters`` or more complete a kilometre.
+    The clock starts for everyone at ``starts_at``, and only readings from then until ``closes_at`` count. A rider has
+    finished on covering the race's distance, in one outing or several. Finishers rank by time, and behind them the
+    others by distance; ties go to the lower device. An entrant who never moved has no position.
     """
-    splits = materialise(splits.withColumn("wave", floor_to(to_micros("started_at"), START_WAVE)))
-    races = splits.where(F.col("km") == 1).groupBy("wave").agg(F.count("*").alias("starters"))
-    elapsed = F.col("elapsed_us")
+    once = with_device(entries).groupBy("race_id", "device_id").agg(F.min("entry_id").alias("entry_id"))
+    calendar = races.withColumn("course", F.col("distance_km").cast("long") * _KILOMETRE)
+    entrants = materialise(lookup(once, calendar, "race_id", profile=entries))
+    covered, elapsed = F.greatest("covered", F.lit(0)), F.col("elapsed_us")
+    results = entrants.join(_race_results(readings, entrants), "entry_id", "left").withColumns(
+        {"unfinished": elapsed.isNull().cast("int"), "merit": F.coalesce(elapsed, -covered)}
+    )
 
-    def job(rows: DataFrame, series: Series) -> DataFrame:
-        racing = series.join(rows, races.where(F.col("starters") >= min_starters))
-        return series.per("km").running(racing, position=(SUM, F.lit(1)), leader=(MAX, -elapsed))
-
-    return in_order(splits, job, key="wave", order=["elapsed_us", "device_id"], copies=False).select(
-        from_micros(F.col("wave")).alias("race_start"),
-        "starters",
-        "km",
-        "position",
+    def rank(rows: DataFrame, series: Series) -> DataFrame:
+        return series.running(rows, position=(SUM, F.lit(1)), winner=(MAX, -elapsed))
+
+    order = ["unfinished", "merit", "device_id"]
+    ranked = in_order(materialise(results), rank, key="race_id", order=order, copies=False)
+    status = F.when(elapsed.isNotNull(), "finished").when(covered > 0, "did not finish").otherwise("did not start")
+    return ranked.select(
+        "race_id",
+        "race_name",
         "device_id",
+        status.alias("status"),
+        F.when(covered > 0, F.col("position")).alias("position"),
+        (covered / _KILOMETRE).alias("ridden_km"),
         "elapsed_us",
-        (elapsed + F.col("leader")).alias("behind_us"),
+        (elapsed + F.col("winner")).alias("behind_us"),
     )
 
 
@@ -82,5 +122,6 @@ def kilometre_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def race_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the riders of each mass start at every kilometre, with their gap to the leader."""
-    return standings(kilometre_splits(spark, data_dir))
+    """Rank the entrants of every race in the calendar by finishing time, and those who gave up by distance."""
+    tables = Tables(spark, data_dir)
+    return standings(tables.readings(), tables.read("races"), tables.read("race_entries"))

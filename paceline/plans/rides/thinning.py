@@ -1,10 +1,16 @@
-"""Shrinking elevation traces to the few readings that redraw them."""
+"""Shrinking elevation traces to the few readings that redraw them.
+
+A long ride is thinned in pieces that share their end points. Each piece reports the convex hulls of its first and last
+line, from which the shared points that one line can pass are found and dropped. It also reports a lower bound on the
+points that it needs. In the rare ride for which the sum of these does not prove the result to be within twice the
+fewest, the pieces are made longer and the ride is thinned again.
+"""
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,95 +18,91 @@ from paceline.functions.clock import from_micros, to_micros
 from paceline.functions.measures import is_plausible
 from paceline.operators.readings import is_last_of_its_instant, placed, with_ride_start
 from paceline.operators.series import SUM, Neighbours, Series, in_order
+from paceline.operators.skew import lookup
+from paceline.plans.rides import polylines
 from paceline.schemas import ELEVATION
-from paceline.session import send_with_tasks
+from paceline.session import materialise, send_with_tasks
 from paceline.sources.tables import Tables
 
 TOLERANCE_M = 2
-
-# No task holds more of a ride than this. A longer ride is thinned in pieces that share their end points.
 PIECE_READINGS = 50_000
 
-
-def _reachable(times: list[int], heights: list[int], start: int, tolerance: int) -> list[int]:
-    """The points to which a line from ``start`` passes all points in between within ``tolerance``."""
-    time, height, low, high, ends = times[start], heights[start], -math.inf, math.inf, []
-    for end in range(start + 1, len(times)):
-        span, rise = times[end] - time, heights[end] - height
-        if low <= rise / span <= high:
-            ends.append(end)
-        low, high = max(low, (rise - tolerance) / span), min(high, (rise + tolerance) / span)
-        if low > high:
-            break
-    return ends
-
-
-def _needs_at_least(times: list[int], heights: list[int], tolerance: int, points: float) -> bool:
-    """Two points under one valid line reach each other at twice the tolerance, so each failure there costs a line."""
-    start, needed = 0, 1
-    while needed < points and start < len(times) - 1:
-        ends = _reachable(times, heights, start, 2 * tolerance)
-        start += sum(end == unbroken for unbroken, end in enumerate(ends, start + 1))
-        needed += 1
-    return needed >= points
-
-
-def fewest_points(times: list[int], heights: list[int], tolerance: int) -> list[int]:
-    """The smallest valid subset, by a breadth-first search. Quadratic at worst."""
-    came_from, frontier, last = {0: 0}, [0], len(times) - 1
-    for start in frontier:
-        if last in came_from:
-            break
-        fresh = [end for end in _reachable(times, heights, start, tolerance) if end not in came_from]
-        came_from.update(dict.fromkeys(fresh, start))
-        frontier.extend(reversed(fresh))
-    path = [last]
-    while path[-1]:
-        path.append(came_from[path[-1]])
-    return path[::-1]
-
-
-def points_to_keep(times: list[int], heights: list[int], tolerance: int) -> list[int]:
-    """Indexes that redraw a trace within ``tolerance``, and at most twice as many as the fewest that can.
-
-    Always jumping to the farthest reachable point is fast, and a lower bound nearly always proves it good enough.
-    Where it does not, the exact search runs.
-    """
-    kept = [0]
-    while kept[-1] < len(times) - 1:
-        kept.append(_reachable(times, heights, kept[-1], tolerance)[-1])
-    if _needs_at_least(times, heights, tolerance, len(kept) / 2):
-        return kept
-    return fewest_points(times, heights, tolerance)
+_RIDE = ["device_id", "started_at"]
+_HULL = pa.list_(pa.list_(pa.int64()))
+_THINNED = pa.struct([("kept", pa.list_(pa.int32())), ("needed", pa.int64()), ("head", _HULL), ("tail", _HULL)])
+
+
+def _thinned_pieces(points: DataFrame, tolerance: int, size: int) -> DataFrame:
+    """Per ride and ``piece`` of ``size`` points: the ``kept`` points, the ``needed`` ones, and its two hulls."""
+
+    @F.arrow_udf("kept array<int>, needed long, head array<array<long>>, tail array<array<long>>")
+    def thin(all_times: pa.Array, all_heights: pa.Array) -> pa.Array:
+        results = []
+        for times, heights in ((t.as_py(), h.as_py()) for t, h in zip(all_times, all_heights)):
+            needed = polylines.needed_inner_points(times, heights, tolerance)
+            kept = polylines.points_to_keep(times, heights, tolerance, needed)
+            lines = [slice(ends[0], ends[-1] + 1) for ends in (kept[:2], kept[-2:])]
+            results.append((kept, needed, *[polylines.hull(list(zip(times[line], heights[line]))) for line in lines]))
+        return pa.array(results, _THINNED)
+
+    index = F.col("count") - 1
+    own = F.floor(index / size)
+    pieces = F.when((index > 0) & (index % size == 0), F.array(own - 1, own)).otherwise(F.array(own))
+    trace = F.sort_array(F.collect_list(F.struct("micros", ELEVATION, "reading_id"))).alias("trace")
+    traces = points.withColumn("piece", F.explode(pieces)).groupBy(*_RIDE, "piece").agg(trace)
+    traces = traces.where((F.col("piece") == 0) | (F.size("trace") > 1))
+    traces = traces.withColumn("thinned", thin("trace.micros", f"trace.{ELEVATION}"))
+    kept = F.transform("thinned.kept", lambda at: F.get("trace", at)).alias("kept")
+    return traces.select(*_RIDE, "piece", kept, "thinned.needed", "thinned.head", "thinned.tail")
+
+
+def _joined_rides(pieces: DataFrame, tolerance: int) -> DataFrame:
+    """Per ride of several pieces, the times of its ``needless`` border points, and whether the bound is ``proven``."""
+
+    @F.arrow_udf("array<long>")
+    def needless(rides: pa.Array) -> pa.Array:
+        ends = ([(piece["head"], piece["tail"]) for piece in ride.as_py()] for ride in rides)
+        return pa.array([polylines.needless_borders(ride, tolerance) for ride in ends], pa.list_(pa.int64()))
+
+    rides = pieces.groupBy(*_RIDE).agg(
+        F.sort_array(F.collect_list(F.struct("piece", "head", "tail"))).alias("ends"),
+        (F.sum(F.size("kept") - 1) + 1).alias("points"),
+        (F.sum("needed") + 2).alias("needed"),
+    )
+    rides = rides.where(F.size("ends") > 1).withColumn("needless", needless("ends"))
+    proven = F.col("points") - F.size("needless") <= 2 * F.col("needed")
+    return rides.select(*_RIDE, "needless", proven.alias("proven"))
 
 
 def thin_profiles(readings: DataFrame, tolerance: int = TOLERANCE_M, piece: int = PIECE_READINGS) -> DataFrame:
-    """A subset of each ride's readings whose connecting lines pass all others within ``tolerance`` metres."""
-    send_with_tasks(__name__)
+    """A subset of each ride's readings whose connecting lines pass all others within ``tolerance`` metres.
 
-    @F.pandas_udf("array<int>")
-    def keep(times: pd.Series, heights: pd.Series) -> pd.Series:
-        return pd.Series([points_to_keep(t.tolist(), h.tolist(), tolerance) for t, h in zip(times, heights)])
+    It has at most twice as many readings as the smallest such subset.
+    """
+    send_with_tasks(polylines.__name__)
 
-    def job(rows: DataFrame, series: Series) -> DataFrame:
+    def number(rows: DataFrame, series: Series) -> DataFrame:
         rows = with_ride_start(rows, series).where(is_last_of_its_instant())
         rows = series.per("started_at").running(rows, count=(SUM, F.lit(1)))
-        index = F.col("count") - 1
-        own = F.floor(index / piece)
-        pieces = F.when((index > 0) & (index % piece == 0), F.array(own - 1, own)).otherwise(F.array(own))
-        trace = F.sort_array(F.collect_list(F.struct(to_micros("ts").alias("micros"), ELEVATION, "reading_id")))
-        traces = (
-            rows.withColumn("piece", F.explode(pieces))
-            .groupBy("device_id", "started_at", "piece")
-            .agg(trace.alias("trace"))
-            .withColumn("kept", keep(F.col("trace.micros"), F.col(f"trace.{ELEVATION}")))
-        )
-        # The first point of a later piece is the last of the piece before it.
-        kept = F.filter("kept", lambda at: (at > 0) | (F.col("piece") == 0))
-        return traces.select("device_id", "started_at", F.inline(F.transform(kept, lambda at: F.get("trace", at))))
+        return rows.select(*_RIDE, "count", to_micros("ts").alias("micros"), ELEVATION, "reading_id")
 
     known = placed(readings.where(is_plausible(ELEVATION)), ELEVATION)
-    return in_order(known, job, Neighbours(back=["ts"], ahead=["ts"])).select(
+    points, results = in_order(known, number, Neighbours(back=["ts"], ahead=["ts"])), []
+    pending = points
+    while True:
+        pieces = materialise(_thinned_pieces(pending, tolerance, piece))
+        rides = materialise(_joined_rides(pieces, tolerance))
+        unproven = rides.where(~F.col("proven")).select(*_RIDE)
+        needless = rides.select(*_RIDE, F.explode("needless").alias("micros"))
+        # The first point of a later piece is the last of the piece before it.
+        own = F.filter("kept", lambda _, at: (at > 0) | (F.col("piece") == 0))
+        kept = pieces.join(unproven, _RIDE, "left_anti").select(*_RIDE, F.inline(own))
+        results.append(kept.join(needless, [*_RIDE, "micros"], "left_anti"))
+        if unproven.isEmpty():
+            break
+        again = lookup(points, unproven.toDF("device_id", "again"), profile=known)
+        pending, piece = again.where(F.col("started_at") == F.col("again")), 4 * piece
+    return reduce(DataFrame.union, results).select(
         "reading_id",
         "device_id",
         F.col("started_at").alias("ride_started_at"),

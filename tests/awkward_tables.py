@@ -100,6 +100,7 @@ def _telemetry_texts() -> list[str]:
         "Speed (km/h),Device ID,Speed (km/h),,Note\n1,2,33,x,y\n40,5",
         f"\n{header}\n1,2,3,4",
         header.replace(",", ";") + "\n1;2;3;4",
+        f"Speed (km/h),{BYTE_ORDER_MARK}Device ID\n30,1\n",
         header,
         BYTE_ORDER_MARK,
         "",
@@ -140,6 +141,23 @@ def _changes(rng: random.Random, readings: list[tuple]) -> list[tuple]:
     return changes + changes[:5]
 
 
+def _races() -> list[tuple]:
+    first, second, _ = _STARTS
+    return [
+        (1, "Sprint", first, first + timedelta(hours=1), 1),
+        (2, None, first, first + timedelta(days=7), 9),
+        (3, "Over Midnight", second + timedelta(minutes=1), second + timedelta(hours=2), 2),
+        (4, "Sprint", first, first + timedelta(minutes=5), 500),
+        (5, "No Entrants", first, second, 1),
+        (6, "Closed Before It Starts", second, first, 1),
+    ]
+
+
+def _race_entries() -> list[tuple]:
+    entries = [(race, device) for race in (1, 2, 3, 4, 6, 99) for device in (1, 1, 2, 3, 4, 5, 6, 8, None)]
+    return [(-number, *entry) for number, entry in enumerate(entries)]
+
+
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
     for name, schema in TABLES.items():
         pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
@@ -164,5 +182,7 @@ def write_awkward_tables(folder: Path) -> str:
         "store_items": list(items.values()),
         "telemetry_uploads": _uploads(_telemetry_texts()),
         "registry_uploads": _uploads(_registry_texts()),
+        "races": _races(),
+        "race_entries": _race_entries(),
     }
     return write_tables(folder, tables)

@@ -5,13 +5,13 @@ from __future__ import annotations
 import random
 from datetime import timedelta
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from paceline.plans.fleet import sketches
-from paceline.plans.rides import thinning
+from paceline.plans.rides import polylines, thinning
 from paceline.schemas import ELEVATION, MEASURE_NAMES, STREAM_RECORDS
 from paceline.sources.tables import Tables
 from tests.building import at, frame, readings, rows_of
@@ -74,16 +74,33 @@ def test_thinning_against_all_subsets():
         times, heights = sorted(rng.sample(range(30), size)), [rng.randint(0, 7) for _ in range(size)]
         subsets = ([0, *inner, size - 1] for count in range(size) for inner in combinations(range(1, size - 1), count))
         fewest = len(next(subset for subset in subsets if redraws(times, heights, subset)))
-        kept = thinning.points_to_keep(times, heights, 2)
+        kept = polylines.points_to_keep(times, heights, 2)
         assert redraws(times, heights, kept) and len(kept) <= 2 * fewest
-        assert len(thinning.fewest_points(times, heights, 2)) == fewest
+        assert len(polylines.fewest_points(times, heights, 2)) == fewest
 
 
 def test_thinning_is_not_trapped_by_a_zigzag():
     """Jumping as far as possible lands on a tooth, from where only the next teeth can be reached."""
     heights = [-2, 0, *[2, -2] * 40, 0]
     times = list(range(len(heights)))
-    assert thinning.points_to_keep(times, heights, 2) == [0, 1, len(heights) - 1]
+    assert polylines.points_to_keep(times, heights, 2) == [0, 1, len(heights) - 1]
+
+
+def test_a_level_ride_of_many_pieces_keeps_its_two_ends(spark):
+    level = readings(spark, [(1, 3 * step, 20, 0, 100) for step in range(200_001)])
+    assert rows_of(thinning.thin_profiles(level), "reading_id") == [(1,), (200_001,)]
+
+
+def test_short_pieces_never_cost_more_than_twice_the_fewest_points(spark):
+    rng = random.Random(9)
+    traces = [[0, *[2, -2] * 40, 0], [step // 7 for step in range(90)], [5], [1, 9]]
+    for noise, bend in product((1, 3, 4, 9), (0, 1)):
+        traces.append([rng.randint(0, noise) + bend * abs(step - 40) for step in range(81)])
+    rows = [(device, time, 20, 0, height) for device, trace in enumerate(traces) for time, height in enumerate(trace)]
+    found = rows_of(thinning.thin_profiles(readings(spark, rows), piece=8), "device_id", "ts")
+    for device, heights in enumerate(traces):
+        times, kept = list(range(len(heights))), [(ts - at(0)).seconds for own, ts in found if own == device]
+        assert redraws(times, heights, kept) and len(kept) <= 2 * len(polylines.fewest_points(times, heights, 2))
 
 
 @pytest.mark.parametrize(("folder", "piece"), [("data_dir", thinning.PIECE_READINGS), ("awkward_dir", 40)])
@@ -100,5 +117,5 @@ def test_thinned_rides_redraw_the_archive(spark, request, at_scale, folder, piec
         kept = np.flatnonzero(ride.reading_id.isin(found.index)).tolist()
         assert redraws(times, heights, kept)
         assert (found.ride_started_at[ride.reading_id.iloc[kept]] == ride.ts.min()).all()
-        fewest += len(thinning.fewest_points(times, heights, 2))
+        fewest += len(polylines.fewest_points(times, heights, 2))
     assert len(found) <= 2 * fewest

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paceline.functions.clock import time_literal
 from paceline.operators.skew import HEAVY_ROWS_SETTING
 from paceline.plans.fleet.baseline import speed_baselines
-from paceline.plans.ingest.publish import RECEIPTS, RECORDS, publish
+from paceline.plans.ingest.publish import RECEIPTS, RECORDS, Producer, publish
 from paceline.plans.ingest.records import ACCEPTED, QUARANTINE, split_records
 from paceline.plans.registry.edits import merge_changes
 from paceline.plans.registry.load import LOAD_STATUS, THRESHOLD_TABLE, load_uploads
@@ -63,9 +63,9 @@ def test_red_time_holds_until_the_next_reading(spark):
 def test_publishing_announces_a_total_once_and_never_after_a_failure(spark, store):
     files = uploads(spark, [TELEMETRY + "1,2,3,4\n,,,\n,5,,"])
     with pytest.raises(Exception, match="no clock"):
-        publish(files, store, clock=F.raise_error("no clock").cast("timestamp_ntz"))
+        publish(files, store, Producer(F.raise_error("no clock").cast("timestamp_ntz")))
     assert store.snapshot().tables() == []
-    assert [publish(files, store, clock=time_literal(at(7))) for _ in range(2)] == [2, 0]
+    assert [publish(files, store, Producer(time_literal(at(7)))) for _ in range(2)] == [2, 0]
     assert publish(uploads(spark, [TELEMETRY], first_id=2), store) == 0
     assert rows_of(store.read(TOTALS), "message") == [("Total records added: 0.",), ("Total records added: 2.",)]
     keys = rows_of(store.read(RECORDS), "partition_key")
@@ -164,7 +164,8 @@ def test_exported_items_read_back_as_json(spark, tmp_path):
 def test_clipping_keeps_exactly_three_deviations_and_goes_on_as_long_as_needed(spark, rows_per_task):
     speeds = {1: [10] * 9 + [20], 2: [10] * 10 + [20], 3: [20, 21] * 10 + [90, 9000, 2**31 - 1]}
     trace = readings(spark, [(device, 0, speed, 0, 0) for device, values in speeds.items() for speed in values])
-    with temporary_settings(spark, {HEAVY_ROWS_SETTING: str(rows_per_task)}):
+    settings = {HEAVY_ROWS_SETTING: str(rows_per_task), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings):
         assert rows_of(speed_baselines(trace)) == [
             (1, 10, 0, 0, 11.0, 3.0, 10, 20),
             (2, 10, 1, 1, 10.0, 0.0, 10, 10),

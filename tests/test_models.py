@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paceline.functions.clock import time_literal
 from paceline.plans.models import early_warning, power, routes, styles, unusual_rides
 from paceline.schemas import ELEVATION, POWER, SPEED
+from paceline.session import materialise
 from paceline.sources.tables import Tables
 from tests.building import frame, readings, rows_of, thresholds
 from tests.comparing import archive
@@ -145,12 +146,41 @@ def test_rides_on_one_route_are_grouped_whatever_their_length_and_pace(spark, at
         trace += simulated_ride(rng, device, 0, hills(device % 5), rng.uniform(3000, 9000), rng.uniform(15, 40))
     trace += simulated_ride(rng, 99, 0, hills(0), 200, 20)
     found = {row.device_id: row for row in routes.group_routes(readings(spark, trace)).collect()}
-    assert found.pop(99).route_id is None
+    too_short = found.pop(99)
+    assert (too_short.route_id, too_short.rides) == (too_short.ride_id, 1)
     pairs = [(a % 5 == b % 5, found[a].route_id == found[b].route_id) for a, b in combinations(found, 2)]
     assert not any(grouped and not same for same, grouped in pairs)
     assert sum(grouped for _, grouped in pairs) >= 0.95 * sum(same for same, _ in pairs)
 
 
+def test_every_ride_that_follows_a_longer_one_is_linked_however_crowded_the_buckets(spark, at_scale):
+    """Thousands of noisy, gappy profiles of 150 routes, all of them within a few metres of one elevation."""
+    rng = np.random.default_rng(3)
+    shapes = 100 + rng.normal(0, 7, (150, 80))
+    shapes[0] *= 9
+    profiles = shapes[rng.integers(0, 150, 2000)] + rng.normal(0, 2.2, (2000, 80))
+    lengths = rng.choice([5, 6, 9, 14, 22, 80], 2000)
+    profiles[(np.arange(80) >= lengths[:, None]) | (rng.random(profiles.shape) < 0.03)] = np.nan
+    distances, sections = lengths + rng.integers(0, 9, 2000) / 10, np.isfinite(profiles).sum(axis=1)
+
+    padded = np.pad(profiles, ((0, 0), (1, 1)), constant_values=np.nan)
+    here = np.where(np.isnan(profiles), (padded[:, :-2] + padded[:, 2:]) / 2, profiles)
+    nearby = [here, (here + padded[:, :-2]) / 2, (here + padded[:, 2:]) / 2]
+    low, high = np.fmin.reduce(nearby) - 2, np.fmax.reduce(nearby) + 2
+    followed = {}
+    for ride, (profile, distance) in enumerate(zip(profiles, distances)):
+        longer = (distances > distance) | ((distances == distance) & (np.arange(2000) < ride))
+        agreement = ((low <= profile) & (profile <= high)).sum(axis=1) / sections[ride]
+        followed[ride] = set(np.flatnonzero(longer & (agreement >= 0.8)))
+
+    maps = [{section: e for section, e in enumerate(own) if not math.isnan(e)} for own in profiles.tolist()]
+    rows = list(zip(range(2000), distances.tolist(), maps))
+    rides = materialise(spark.createDataFrame(rows, "ride_id long, distance_km double, profile map<int, double>"))
+    links = dict(rows_of(routes.link_rides(rides), "ride_id", "other"))
+    assert set(links) == {ride for ride, others in followed.items() if others} and 500 < len(links) < 1900
+    assert all(other in followed[ride] for ride, other in links.items())
+
+
 def test_planted_oddities_lead_the_ranking_with_the_right_suspicion(spark):
     rng, trace = random.Random(8), []
     for device in range(12):
@@ -159,8 +189,13 @@ def test_planted_oddities_lead_the_ranking_with_the_right_suspicion(spark):
     trace += simulated_ride(rng, 20, 0, hills(1), 6000, 70, watts=0.0)
     trace += simulated_ride(rng, 0, 9, hills(1), 2000, 32)
     trace += [(*row[:3], 180, row[4]) for row in simulated_ride(rng, 21, 0, hills(1), 2000, 25)]
+    dying = simulated_ride(rng, 22, 0, hills(1), 2000, 25)[:10]
+    trace += dying[:3] + [(*row[:3], None, None) for row in dying[3:]]
+    without_meter = [(*row[:3], None, row[4]) for row in simulated_ride(rng, 23, 0, hills(1), 2000, 25)]
+    trace += without_meter + simulated_ride(rng, 24, 0, hills(1), 2000, 25)[:1]
     ranking = unusual_rides.rank_rides(readings(spark, trace), thresholds(spark, [(0, "Ada", 25)]))
     ranked = rows_of(ranking, "position", "device_id", "suspicion")
-    assert [position for position, *_ in ranked] == list(range(1, 76))
-    assert {row[1:] for row in ranked[:3]} == {(20, "motor vehicle"), (0, "swapped device"), (21, "failing sensor")}
-    assert all(suspicion is None for *_, suspicion in ranked[3:])
+    assert [position for position, *_ in ranked] == list(range(1, 79))
+    planted = {(20, "motor vehicle"), (0, "swapped device"), (21, "failing sensor"), (22, "failing sensor")}
+    assert {row[1:] for row in ranked[:4]} == planted
+    assert all(suspicion is None for *_, suspicion in ranked[4:])
