@@ -10,11 +10,21 @@ from paceline.plans.fleet import baseline, health, sketches
 from paceline.plans.ingest import publish, records, salvage, stream_audit, upload_checks
 from paceline.plans.models import early_warning, routes, styles, unusual_rides
 from paceline.plans.models import power as models_power
-from paceline.plans.registry import audit, edits, load
+from paceline.plans.registry import audit, edits, erasure, load
 from paceline.plans.rides import power as rides_power
 from paceline.plans.rides import races, smoothing, summaries, thinning
 from paceline.plans.zones import as_of, daily, labelling, red_time, repair, tuning
-from paceline.streaming import alerts, arrivals, consumer, end_to_end, live_thresholds, resends, rider_metrics, windows
+from paceline.streaming import (
+    alerts,
+    arrivals,
+    consumer,
+    end_to_end,
+    forwarding,
+    live_thresholds,
+    resends,
+    rider_metrics,
+    windows,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -50,6 +60,8 @@ QUERIES: dict[str, Query] = {
         edits.threshold_history,
         load.load_registry,
         load.load_registry_status,
+        load.load_registry_into_database,
+        erasure.erase_removed_devices,
         load.registry_rejected_cells,
         load.threshold_table_round_trip,
         rides_power.best_power_efforts,
@@ -86,6 +98,8 @@ QUERIES: dict[str, Query] = {
         arrivals.stream_publish_on_arrival,
         arrivals.stream_registry_on_arrival,
         consumer.stream_zones_to_store,
+        consumer.stream_zones_from_database,
+        forwarding.forward_store_changes,
         consumer.stream_latest_per_device,
         consumer.stream_running_count,
         consumer.stream_milestones,

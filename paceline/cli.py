@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from paceline import schemas
 from paceline.catalog import QUERIES
-from paceline.plans.ingest.publish import RECEIPTS, RECORDS, append_exports, publish
+from paceline.plans.ingest.publish import RECEIPTS, RECORDS, Producer, append_exports, publish
 from paceline.plans.registry.edits import merge_changes
+from paceline.plans.registry.erasure import ERASED_TABLES, ERASURE_LOG, erase_leavers
 from paceline.plans.registry.load import LOAD_STATUS, THRESHOLD_TABLE, load_into_database, load_uploads
 from paceline.plans.zones.labelling import backfill
 from paceline.session import build_session, scratch_scope
@@ -34,7 +35,7 @@ LIVE_JOBS = {
     "latest": (consumer.track_latest, schemas.STREAM_RECORDS, ["thresholds"]),
     "counts": (consumer.count_records, schemas.STREAM_RECORDS, ["thresholds"]),
     "drop-resends": (resends.drop_resends, schemas.STREAM_RECORDS, []),
-    "rider-metrics": (rider_metrics.track_rider_metrics, schemas.STREAM_RECORDS, ["thresholds"]),
+    "rider-metrics": (rider_metrics.track_rider_metrics, schemas.PUBLISHED_RECORDS, ["thresholds"]),
     "leaderboard": (rider_metrics.track_leaderboard, schemas.READINGS, ["thresholds"]),
     "red-alerts": (alerts.alert_on_red_runs, schemas.READINGS, ["thresholds"]),
     "silent-devices": (alerts.warn_of_silence, schemas.READINGS, []),
@@ -51,11 +52,11 @@ def _thresholds(spark: SparkSession, location: str) -> CurrentTable:
     """The threshold table in a store, in Parquet files, or under ``database:<table>`` in the session's database."""
     if location.startswith(DATABASE_PREFIX):
         database = Database.from_settings(spark)
-        return lambda: database.read(spark, location.removeprefix(DATABASE_PREFIX))
+        return lambda: database.snapshot(spark, location.removeprefix(DATABASE_PREFIX), "device_id")
     store = Store(spark, location)
     if store.snapshot().version:
         return lambda: store.read(THRESHOLD_TABLE)
-    return lambda: read_parquet(spark, location, schemas.THRESHOLDS)
+    return lambda: spark.read.parquet(location)
 
 
 def _records_location(spark: SparkSession, location: str) -> str:
@@ -83,27 +84,35 @@ def _edit_registry(spark: SparkSession, args: argparse.Namespace) -> None:
     merge_changes(read_parquet(spark, args.changes, schemas.THRESHOLD_CHANGES), Store(spark, args.store))
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    store, changes = Store(spark, args.store), read_parquet(spark, args.changes, schemas.THRESHOLD_CHANGES)
+    for path in erase_leavers(store, changes, [table for table in ERASED_TABLES if store.snapshot().has(table)]):
+        print(f"No table uses {path} any more. It may hold erased data, and should be deleted.")
+    return store.read(ERASURE_LOG)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    stream, clock = Store(spark, args.store), F.expr(args.clock) if args.clock else None
+    stream, producer = Store(spark, args.store), Producer(F.expr(args.clock) if args.clock else None)
     if args.large_files:
-        total = publish(read_exports(spark, args.uploads), stream, clock, append_exports)
+        total = publish(read_exports(spark, args.uploads), stream, producer, append_exports)
     else:
-        total = publish(read_uploads(spark, args.uploads, args.format), stream, clock)
+        total = publish(read_uploads(spark, args.uploads, args.format), stream, producer)
     print(f"Published {total} records.")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     act = {"telemetry": arrivals.publish_on_arrival, "registry": arrivals.register_on_arrival}[args.kind]
-    act(stream_uploads(spark, args.uploads, args.format), _job(spark, args))
+    act(stream_uploads(spark, args.uploads, args.format, args.batch_bytes), _job(spark, args))
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
-    records = stream_parquet(spark, _records_location(spark, args.records), schemas.STREAM_RECORDS, BATCH_BYTES)
+    location = _records_location(spark, args.records)
+    records = stream_parquet(spark, location, schemas.STREAM_RECORDS, args.batch_bytes or BATCH_BYTES)
     consumer.consume(records, _thresholds(spark, args.thresholds), _job(spark, args))
 
 
 def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
-    records = stream_parquet(spark, _records_location(spark, args.records), schemas.STREAM_RECORDS)
+    records = stream_parquet(spark, _records_location(spark, args.records), schemas.STREAM_RECORDS, args.batch_bytes)
     offsets = read_parquet(spark, args.offsets, schemas.SHARD_OFFSETS)
     consumer.take_over(records, offsets, _thresholds(spark, args.thresholds), _job(spark, args))
 
@@ -116,7 +125,7 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
         "thresholds": args.thresholds and _thresholds(spark, args.thresholds),
         "changes": lambda: read_parquet(spark, args.changes, schemas.THRESHOLD_CHANGES),
     }
-    stream = stream_parquet(spark, _records_location(spark, args.input), schema)
+    stream = stream_parquet(spark, _records_location(spark, args.input), schema, args.batch_bytes)
     run(stream, *[side_tables[name] for name in needed], _job(spark, args))
 
 
@@ -164,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--format", choices=UPLOAD_FORMATS, default="csv", help="CSV files, or a table of them")
         if stream:
             added.add_argument("--interval", help='keep running, as in "3 seconds"; by default stop when caught up')
+            added.add_argument("--batch-bytes", type=int, help="take no more files than hold this many bytes at once")
         if result:
             added.add_argument("--output", metavar="LOCATION", help="write Parquet here instead of showing 20 rows")
         return added
@@ -173,6 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load-registry", _load_registry, summary, "uploads", "target", uploads=True, result=True)
     load.add_argument("--start-from", **start_from)
     command("edit-registry", _edit_registry, "merge staff edits into the thresholds", "changes", "store")
+    summary = "erase the devices whose riders have left from a store's tables"
+    command("erase", _erase, summary, "changes", "store", result=True)
     produce = command("publish", _publish, "turn telemetry files into stream records", "uploads", "store", uploads=True)
     produce.add_argument("--clock", help="SQL for a row's time, over uploaded_at and row_no; by default 3 s per row")
     produce.add_argument("--large-files", action="store_true", help="split files among tasks; they must share a header")

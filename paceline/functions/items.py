@@ -9,7 +9,7 @@ from paceline.functions.clock import iso_text
 from paceline.schemas import MEASURES
 
 
-def item_json() -> Column:
+def item_json(*further: Column | str) -> Column:
     """One JSON object, with the time cut to milliseconds and null members left out."""
     item = F.struct(
         F.concat(iso_text("ts", fraction_digits=3), F.lit("Z")).alias("timestamp"),
@@ -18,5 +18,6 @@ def item_json() -> Column:
         "cyclist",
         "threshold_speed",
         F.col("zone").alias("Zone"),
+        *further,
     )
     return F.to_json(item, {"ignoreNullFields": "true"})

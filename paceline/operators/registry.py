@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.operators.ranking import best_per_key
+from paceline.operators.skew import lookup
+from paceline.schemas import THRESHOLDS, column_names
 
 REMOVE = "remove"
 
+# A struct of the columns that a threshold table has beyond the usual three.
+FURTHER = "further"
+
 
 def with_device(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("device_id").isNotNull())
@@ -32,15 +37,20 @@ def registry_row_counts(thresholds: DataFrame) -> DataFrame:
 def strictest_registrations(thresholds: DataFrame) -> DataFrame:
     """Per device, its ``registry_rows`` and the one with the lowest threshold, then the first name, nulls last.
 
-    Jobs that keep one row per reading join to this, so the copies they would discard are never made.
+    Jobs that keep one row per reading join to this, so the copies they would discard are never made. If the table
+    has further columns, that row's are in the struct ``further``.
     """
     threshold, cyclist = F.col("threshold_speed"), F.col("cyclist")
-    rank = F.struct(threshold.isNull().alias("no_threshold"), threshold, cyclist.isNull().alias("no_name"), cyclist)
+    names = [name for name in thresholds.columns if name.lower() not in column_names(THRESHOLDS)]
+    further = [F.struct(*[f"`{name}`" for name in names]).alias(FURTHER)] if names else []
+    rank = [threshold.isNull().alias("no_threshold"), threshold.alias("threshold_speed")]
+    rank += [cyclist.isNull().alias("no_name"), cyclist.alias("cyclist")]
     return (
         with_device(thresholds)
         .groupBy("device_id")
-        .agg(F.min(rank).alias("first"), F.count("*").alias("registry_rows"))
-        .select("device_id", "first.cyclist", "first.threshold_speed", "registry_rows")
+        .agg(F.min(F.struct(*rank, *further)).alias("first"), F.count("*").alias("registry_rows"))
+        .select("device_id", "first.*", "registry_rows")
+        .drop("no_threshold", "no_name")
     )
 
 
@@ -55,5 +65,5 @@ def last_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(thresholds: DataFrame, deciding: DataFrame) -> DataFrame:
     """Replace or delete the rows of every device in ``deciding``, which has one edit per device."""
-    untouched = thresholds.join(deciding, "device_id", "left_anti")
+    untouched = lookup(thresholds, deciding, how="left_anti")
     return untouched.unionByName(deciding.where(~is_removal()).select(*thresholds.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators.envelopes import READING_COLUMNS, decode, likely_devices, rejection_reason
-from paceline.operators.registry import strictest_registrations
+from paceline.operators.registry import FURTHER, strictest_registrations
 from paceline.operators.skew import lookup
 from paceline.session import persisted
 from paceline.sinks.store import Store
@@ -31,7 +31,8 @@ def screen(records: DataFrame, thresholds: DataFrame) -> DataFrame:
     rows = lookup(decode(records), strictest_registrations(thresholds), how="left", profile=likely_devices(records))
     rows = rows.withColumn("reason", rejection_reason(registered=F.col("registry_rows").isNotNull()))
     rows = rows.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    return rows.select(*QUARANTINE_COLUMNS, *READING_COLUMNS, "cyclist", "threshold_speed", "registry_rows")
+    registration = [name for name in ("cyclist", "threshold_speed", "registry_rows", FURTHER) if name in rows.columns]
+    return rows.select(*QUARANTINE_COLUMNS, *READING_COLUMNS, *registration)
 
 
 def usable(screened: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from paceline.functions import json
 from paceline.functions.clock import HOUR, MINUTE, day_of, floor_time
 from paceline.functions.measures import is_red
 from paceline.functions.text import is_blank
-from paceline.operators.envelopes import decode, is_keyed
+from paceline.operators.envelopes import decode, is_keyed, likely_devices
 from paceline.operators.registry import with_device
 from paceline.operators.skew import lookup, spread
 from paceline.schemas import MEASURE_NAMES, SPEED, TEXT_COLUMNS
@@ -65,7 +65,7 @@ def hourly_funnel(records: DataFrame, thresholds: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("count") * weight).otherwise(0))
 
     return (
-        counts.join(registry, "device_id", "left")
+        lookup(counts, registry, how="left", profile=likely_devices(records))
         .groupBy("hour")
         .agg(
             total(once).alias("records"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paceline.operators.ranking import best_per_key
 from paceline.operators.registry import apply_changes, is_removal, last_changes, with_device
 from paceline.operators.series import Neighbours, after, in_order
+from paceline.operators.skew import lookup
 from paceline.plans.registry.load import THRESHOLD_TABLE
 from paceline.schemas import THRESHOLD_CHANGES, THRESHOLDS
 from paceline.sinks.store import Store
@@ -39,7 +40,7 @@ def validity_periods(thresholds: DataFrame, changes: DataFrame) -> DataFrame:
     period = {"valid_from": F.col("changed_at"), "valid_to": after("changed_at")}
     edited = edited.where(~is_removal()).withColumns(period)
     first_edits = edits.groupBy("device_id").agg(F.min("changed_at").alias("valid_to"))
-    starting = with_device(thresholds).distinct().join(first_edits, "device_id", "left")
+    starting = lookup(with_device(thresholds).distinct(), first_edits, how="left", profile=thresholds)
     versions = edited.unionByName(starting, allowMissingColumns=True)
     return versions.select("device_id", "cyclist", "threshold_speed", "valid_from", "valid_to", "change_id")
 
@@ -51,7 +52,7 @@ def merge_threshold_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_changes(tables.changes(), registry)
     merged = registry.snapshot()
     deciding = merged.read(DECIDING_CHANGES).select("device_id", "change_id")
-    return merged.read(THRESHOLD_TABLE).join(deciding, "device_id", "left")
+    return lookup(merged.read(THRESHOLD_TABLE), deciding, how="left")
 
 
 def threshold_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,7 @@ def time_per_speed(readings: DataFrame, limit: int | None = RIDE_GAP) -> DataFra
 def red_time_per_rider(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Each rider's total time in the red zone, where a zone holds until the next reading however late that comes."""
     return (
-        time_per_speed(readings, limit=None)
-        .join(riders(thresholds), "device_id")
+        lookup(time_per_speed(readings, limit=None), riders(thresholds), profile=readings)
         .groupBy("device_id", "cyclist", "threshold_speed")
         .agg(
             F.sum("readings").alias("readings"),

@@ -15,7 +15,7 @@ from paceline.plans.ingest.stream_audit import mark_unread
 from paceline.plans.registry.load import THRESHOLD_TABLE, load_uploads
 from paceline.schemas import MEASURES, SPEED
 from paceline.session import materialise
-from paceline.sinks.keyed import ZONE_ITEMS, seed_items
+from paceline.sinks.keyed import ZONE_ITEMS, further_item_columns, seed_items
 from paceline.sinks.store import DAY, Store
 from paceline.sources.tables import Tables
 
@@ -34,7 +34,7 @@ def reclassify(store: Store, thresholds: DataFrame) -> DataFrame:
         outdated = items.where(~F.col("threshold_speed").eqNullSafe(F.col("new_threshold")))
         outdated = materialise(outdated.withColumn("new_zone", zone(threshold="new_threshold")))
         updates = outdated.withColumns({"threshold_speed": F.col("new_threshold"), "zone": F.col("new_zone")})
-        ZONE_ITEMS.upsert(transaction, updates)
+        ZONE_ITEMS.upsert(transaction, updates, further_item_columns(stored))
     return outdated.select(
         "device_id",
         "ts",
@@ -66,7 +66,7 @@ def recover_new_devices(records: DataFrame, before: DataFrame, after: DataFrame,
     newcomers = after.join(before, "device_id", "left_anti")
     recovered = classify_strictest(keyed_readings(records), newcomers, profile=likely_devices(records))
     with store.transaction() as transaction:
-        ZONE_ITEMS.upsert(transaction, recovered.hint("rebalance"))
+        ZONE_ITEMS.upsert(transaction, recovered)
 
 
 def reclassify_store_items(spark: SparkSession, data_dir: str) -> DataFrame:

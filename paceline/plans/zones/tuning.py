@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.measures import is_moving
 from paceline.operators.registry import lowest_thresholds
+from paceline.operators.skew import lookup
 from paceline.plans.zones.red_time import time_per_speed
 from paceline.schemas import SPEED
 from paceline.sources.tables import Tables
@@ -16,8 +17,7 @@ def shifted_thresholds(readings: DataFrame, thresholds: DataFrame, reach: int =
     """Red readings, time and devices under every whole shift of all thresholds by up to ``reach`` km/h."""
     highest_red_shift = F.least(F.col(SPEED).cast("long") - F.col("threshold_speed") - 1, F.lit(reach))
     per_device = (
-        time_per_speed(readings)
-        .join(lowest_thresholds(thresholds), "device_id")
+        lookup(time_per_speed(readings), lowest_thresholds(thresholds), profile=readings)
         .where(F.col(SPEED).cast("long") + reach > F.col("threshold_speed"))
         .withColumn("shift", F.explode(F.sequence(F.lit(-reach), highest_red_shift.cast("int"))))
         .groupBy("device_id", "shift")

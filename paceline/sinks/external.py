@@ -12,23 +12,34 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paceline.functions.clock import iso_text
 from paceline.functions.items import item_json
-from paceline.sinks.keyed import ZONE_ITEMS
+from paceline.sinks.keyed import ZONE_ITEMS, further_item_columns
 from paceline.sinks.store import DAY, Snapshot, Store
 
 Send = Callable[[Iterator[str]], None]
 
 
+def _position(table: str) -> str:
+    return f"forwarded:{table}"
+
+
 def _forward(
     source: Store, table: str, progress: Store, texts_of: Callable[[DataFrame, Snapshot], DataFrame], send: Send
 ) -> None:
-    snapshot, position = source.snapshot(), f"forwarded:{table}"
+    snapshot = source.snapshot()
     with progress.transaction() as transaction:
-        done = transaction.values.get(position, 0)
+        done = transaction.values.get(_position(table), 0)
         if snapshot.has(table) and snapshot.version > done:
-            fresh = snapshot.read(table, with_commit=True).where(F.col("commit") > done)
-            texts_of(fresh, snapshot).foreachPartition(lambda rows: send(row[0] for row in rows))
-            transaction.values[position] = snapshot.version
+            texts = texts_of(snapshot.added_since(table, done), snapshot)
+            texts.foreachPartition(lambda rows: send(row[0] for row in rows))
+            transaction.values[_position(table)] = snapshot.version
+
+
+def skip_existing(source: Store, table: str, progress: Store) -> None:
+    """Take the service to hold what the table has now, unless this ``progress`` has been used for it before."""
+    with progress.transaction() as transaction:
+        transaction.values.setdefault(_position(table), source.snapshot().version)
 
 
 def deliver_messages(source: Store, outbox: str, progress: Store, send: Send) -> None:
@@ -39,10 +50,14 @@ def deliver_messages(source: Store, outbox: str, progress: Store, send: Send) ->
 def put_items(source: Store, progress: Store, send: Send) -> None:
     """Send, as JSON, the current item of every key that was put since the last call with this ``progress``.
 
-    An item is looked up before it is sent, so a late record that lost in the store cannot win in the target.
+    An item is looked up before it is sent, so a late record that lost in the store cannot win in the target. Each
+    has its ``key``, with the time to the microsecond, and a ``version`` that rises from call to call. A service that
+    puts an item only over lower versions is safe even from a task that was given up for lost and sends late.
     """
 
     def current(fresh: DataFrame, snapshot: Snapshot) -> DataFrame:
-        return ZONE_ITEMS.read(snapshot, only=fresh.select(*ZONE_ITEMS.key, DAY)).select(item_json())
+        items = ZONE_ITEMS.read(snapshot, only=fresh.select(*ZONE_ITEMS.key, DAY))
+        key = F.concat_ws("@", F.col("device_id").cast("string"), iso_text("ts")).alias("key")
+        return items.select(item_json(*further_item_columns(items), key, F.lit(snapshot.version).alias("version")))
 
     _forward(source, ZONE_ITEMS.name, progress, current, send)

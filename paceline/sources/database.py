@@ -7,15 +7,63 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from paceline.session import is_local
+from paceline.session import is_local, materialise
 
 SETTINGS_PREFIX = "spark.paceline.jdbc."
 
 _STAGING_ATTEMPTS = 3
 
+# The classes of SQL state by which a database refuses rows: bad data, a broken constraint, or a trigger's veto.
+_REFUSALS = ("22", "23", "27", "44", "45", "P0")
+_CAUSE_LENGTH = 1000
+
+
+def _new_name(table: str) -> str:
+    return f"{table}_{uuid.uuid4().hex[:12]}"
+
+
+class _Connection:
+    """One connection without auto-commit, for statements that make the database move rows by itself."""
+
+    def __init__(self, spark: SparkSession, jdbc):
+        self._gateway, self.jdbc = spark.sparkContext._gateway, jdbc
+        self._mark = jdbc.getMetaData().getIdentifierQuoteString()
+
+    def quoted(self, *names: str) -> str:
+        return ", ".join(f"{self._mark}{name}{self._mark}" for name in names)
+
+    def numbers(self, query: str, count: int = 1) -> list[int]:
+        result = self.jdbc.createStatement().executeQuery(query)
+        result.next()
+        return [result.getLong(column + 1) for column in range(count)]
+
+    def commit(self, statement: str) -> int:
+        changed = self.jdbc.createStatement().executeUpdate(statement)
+        self.jdbc.commit()
+        return changed
+
+    def try_to_commit(self, prepared, *values: object) -> str | None:
+        """Returns the database's cause if it refuses the rows. Any other error is raised."""
+        for position, value in enumerate(values, 1):
+            prepared.setObject(position, value)
+        try:
+            prepared.executeUpdate()
+            self.jdbc.commit()
+        except Py4JJavaError as failure:
+            error = failure.java_exception
+            is_sql = is_instance_of(self._gateway, error, "java.sql.SQLException")
+            if not is_sql or not (error.getSQLState() or "").startswith(_REFUSALS):
+                raise
+            self.jdbc.rollback()
+            return error.getMessage() or error.getSQLState()
+        return None
+
 
 @dataclass(frozen=True)
 class Database:
@@ -45,15 +93,23 @@ class Database:
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """The whole table. With ``split_by``, a whole-number column, each connection fetches one range of it."""
-        properties = {"fetchsize": "10000", **self.properties}
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         whole = spark.read.jdbc(self.url, table, properties=properties)
         if split_by is None:
             return whole
-        with self._connect(spark) as (statement, quote):
-            bounds = statement.executeQuery(f"SELECT MIN({quote(split_by)}), MAX({quote(split_by)}) FROM {table}")
-            bounds.next()
-            low, high = bounds.getLong(1), bounds.getLong(2)
-        return spark.read.jdbc(self.url, table, split_by, low, high, self.connections, properties=properties)
+        column = next(name for name in whole.columns if name.lower() == split_by.lower())
+        with self._connect(spark) as connection:
+            quoted = connection.quoted(column)
+            low, high = connection.numbers(f"SELECT MIN({quoted}), MAX({quoted}) FROM {table}", 2)
+        return spark.read.jdbc(self.url, table, column, low, high, self.connections, properties=properties)
+
+    def snapshot(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
+        """A copy of the table as it is now. It is fetched once, and Spark can tell whether it is small."""
+        return materialise(self.read(spark, table, split_by))
+
+    def create(self, spark: SparkSession, table: str, schema: StructType) -> None:
+        """Make the table unless it exists. A field that is not nullable becomes a column that refuses nulls."""
+        self.append(spark.createDataFrame([], schema).limit(0), table)
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert ``rows``, creating the table if need be. Each task commits alone, so a failure can leave a part."""
@@ -61,46 +117,84 @@ class Database:
         rows.write.jdbc(self.url, table, mode="append", properties=properties)
 
     def append_all_or_nothing(self, rows: DataFrame, table: str) -> int:
-        """Insert all ``rows`` or none, and return their number.
+        """Insert all ``rows`` or none, and return their number. Tasks stage them, and one statement moves them."""
+        self.append(rows.where(F.lit(False)), table)
+        with self._staged(rows, table) as staging, self._connect(rows.sparkSession) as connection:
+            columns = connection.quoted(*rows.columns)
+            return connection.commit(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+
+    def append_by_unit(self, rows: DataFrame, table: str, unit: str) -> DataFrame:
+        """Insert the rows of each ``unit``, a whole number, all or none. Returns ``(unit, cause)`` for those refused.
 
-        Tasks fill a staging table, and one statement moves it into the target. A task that is run again after
-        its commit leaves its rows twice, which shows in the count; the staging is then repeated.
+        Of the columns of ``rows``, those that the existing table has are inserted. Tasks stage the rows, and the
+        database moves a range of units with one statement. A range that it refuses is halved, lower half first. So
+        the outcome is that of inserting one unit after the other, at a cost that follows the number of refusals.
         """
         spark = rows.sparkSession
-        expected = rows.count()
-        self.append(rows.where(F.lit(False)), table)
-        for _ in range(_STAGING_ATTEMPTS):
-            with self._staged(rows, table) as staging, self._connect(spark) as (statement, quote):
-                columns = ", ".join(map(quote, rows.columns))
-                moved = statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-                if moved == expected:
-                    statement.getConnection().commit()
-                    return moved
-        raise RuntimeError(f"Could not stage exactly {expected} rows for {table}; the table is unchanged.")
+        present = {name.lower(): name for name in self.read(spark, table).columns}
+        shared = [name for name in rows.columns if name.lower() in present]
+        no_refusals = rows.select(unit, F.lit("").alias("cause")).where(F.lit(False))
+        with self._staged(rows, table) as staging, self._staged(no_refusals, table) as refusals:
+            with self._connect(spark) as connection:
+                key, targets = connection.quoted(unit), connection.quoted(*(present[name.lower()] for name in shared))
+                connection.commit(f"CREATE INDEX {_new_name('by_unit')} ON {staging} ({key})")
+                source = f"FROM {staging} WHERE {key} BETWEEN ? AND ?"
+                prepare = connection.jdbc.prepareStatement
+                move = prepare(f"INSERT INTO {table} ({targets}) SELECT {connection.quoted(*shared)} {source}")
+                first, last = (prepare(f"SELECT {end}({key}) {source}") for end in ("MIN", "MAX"))
+                note = prepare(f"INSERT INTO {refusals} VALUES (?, ?)")
+
+                def nearest(query, low: int, high: int) -> int:
+                    query.setLong(1, low)
+                    query.setLong(2, high)
+                    result = query.executeQuery()
+                    result.next()
+                    return result.getLong(1)
+
+                pending = [connection.numbers(f"SELECT MIN({key}), MAX({key}) FROM {staging}", 2)]
+                while pending:
+                    low, high = pending.pop()
+                    cause = connection.try_to_commit(move, low, high)
+                    if cause and low == high:
+                        connection.try_to_commit(note, low, cause[:_CAUSE_LENGTH])
+                    elif cause:
+                        middle = (low + high) // 2
+                        pending += [(nearest(first, middle + 1, high), high), (low, nearest(last, low, middle))]
+            return materialise(self.read(spark, refusals))
 
     @contextmanager
     def _staged(self, rows: DataFrame, table: str) -> Iterator[str]:
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        self.append(rows.where(F.lit(False)), staging)
-        try:
-            self.append(rows, staging)
-            yield staging
-        finally:
-            with self._connect(rows.sparkSession) as (statement, _):
-                statement.executeUpdate(f"DROP TABLE {staging}")
-                statement.getConnection().commit()
+        """A new table with exactly these rows, which is dropped afterwards.
+
+        A task that is run again after its commit leaves its rows twice. That shows in the count, and the staging is
+        repeated.
+        """
+        spark, expected = rows.sparkSession, rows.count()
+        for _ in range(_STAGING_ATTEMPTS):
+            staging = _new_name(table)
+            self.append(rows.where(F.lit(False)), staging)
+            try:
+                self.append(rows, staging)
+                with self._connect(spark) as connection:
+                    complete = connection.numbers(f"SELECT COUNT(*) FROM {staging}") == [expected]
+                if complete:
+                    yield staging
+                    return
+            finally:
+                with self._connect(spark) as connection:
+                    connection.commit(f"DROP TABLE {staging}")
+        raise RuntimeError(f"Could not stage exactly {expected} rows for {table}; the table is unchanged.")
 
     @contextmanager
-    def _connect(self, spark: SparkSession):
-        """A statement and a function that quotes column names. Whatever is not committed is rolled back."""
+    def _connect(self, spark: SparkSession) -> Iterator[_Connection]:
+        """Whatever is not committed in the block is rolled back."""
         properties = spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        jdbc = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.setAutoCommit(False)
-            mark = connection.getMetaData().getIdentifierQuoteString()
-            yield connection.createStatement(), lambda name: f"{mark}{name}{mark}"
+            jdbc.setAutoCommit(False)
+            yield _Connection(spark, jdbc)
         finally:
-            connection.rollback()
-            connection.close()
+            jdbc.rollback()
+            jdbc.close()

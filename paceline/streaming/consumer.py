@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators.classify import classify, classify_strictest, count_pairs, label
 from paceline.operators.envelopes import decode, is_keyed, keyed_readings, likely_devices
 from paceline.operators.ranking import best_per_key
+from paceline.operators.registry import FURTHER, is_removal, last_changes
 from paceline.operators.skew import spread
 from paceline.plans.ingest.records import QUARANTINE, rejected, screen, usable
 from paceline.plans.ingest.stream_audit import mark_unread
-from paceline.schemas import CLASSIFIED, CLASSIFIED_COLUMNS, SHARD_OFFSETS
+from paceline.schemas import CLASSIFIED, CLASSIFIED_COLUMNS, SHARD_OFFSETS, column_names
 from paceline.session import persisted
-from paceline.sinks.keyed import ZONE_ITEMS, KeyedTable, seed_items
+from paceline.sinks.keyed import ZONE_ITEMS, KeyedTable, further_item_columns, seed_items
 from paceline.sinks.outbox import MILESTONE_EVERY, MILESTONE_SCHEMA, MILESTONES, ROWS_WRITTEN, count_written
-from paceline.sinks.store import Transaction
+from paceline.sinks.store import DAY, Transaction
+from paceline.sources.database import Database
 from paceline.sources.replay import replay
-from paceline.sources.tables import Tables, single_row
+from paceline.sources.tables import BATCH_BYTES, Tables, single_row
 from paceline.streaming.job import CurrentTable, StreamJob
 
 LATEST_ITEMS = KeyedTable(
@@ -33,16 +37,26 @@ POSITIONS = "positions"
 _STARTING_POSITIONS = "starting_positions"
 
 
+# A further column of the threshold table that has one of these names reaches the item with a prefix.
+_ITEM_NAMES = {*column_names(ZONE_ITEMS.schema), DAY, "commit", "table", "timestamp", "key", "version"}
+
+
+def _put_items(transaction: Transaction, labelled: DataFrame) -> None:
+    names = labelled.schema[FURTHER].dataType.names if FURTHER in labelled.columns else []
+    further = {f"registry_{name}" if name.lower() in _ITEM_NAMES else name: F.col(FURTHER)[name] for name in names}
+    ZONE_ITEMS.upsert(transaction, labelled.withColumns(further), list(further))
+
+
 def consume(records: DataFrame, thresholds: CurrentTable, job: StreamJob, every: int = MILESTONE_EVERY) -> None:
     """Decode, label and upsert the stream's readings; quarantine the unusable; announce every ``every`` rows put.
 
     A reading is put once for each threshold row of its device, and counted so. Since these puts share a key,
-    only the one that would win is written.
+    only the one that would win is written. Any further columns of the threshold table go into the item.
     """
 
     def handle(batch: DataFrame, transaction: Transaction) -> None:
         with persisted(screen(batch, thresholds())) as screened:
-            ZONE_ITEMS.upsert(transaction, label(usable(screened)))
+            _put_items(transaction, label(usable(screened)))
             transaction.append(QUARANTINE, rejected(screened))
             count_written(transaction, usable(screened).agg(F.sum("registry_rows")).first()[0] or 0, every)
 
@@ -108,6 +122,22 @@ def stream_zones_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return ZONE_ITEMS.read(job.store.snapshot()).select(*CLASSIFIED_COLUMNS)
 
 
+def stream_zones_from_database(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Consume the record stream against a database table of the last edits, and carry its columns into the items."""
+    tables, job = Tables(spark, data_dir), StreamJob.fresh(spark, "stream_zones_from_database")
+    database, table = Database.from_settings(spark), f"thresholds_{uuid.uuid4().hex[:12]}"
+    database.append_all_or_nothing(last_changes(tables.changes()).where(~is_removal()), table)
+
+    def catch_up(records: DataFrame) -> None:
+        consume(records, lambda: database.snapshot(spark, table, "device_id"), job)
+
+    replay(tables.records(), catch_up, by="sequence_number", batch_bytes=batch_bytes)
+    items = ZONE_ITEMS.read(job.store.snapshot())
+    if not further_item_columns(items):
+        items = items.unionByName(tables.changes().limit(0), allowMissingColumns=True)
+    return items.select(*CLASSIFIED_COLUMNS[:-1], *further_item_columns(items), "zone")
+
+
 def stream_latest_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of each device's newest classified reading, and return it at the end of the stream."""
     tables, job = Tables(spark, data_dir), StreamJob.fresh(spark, "stream_latest_per_device")

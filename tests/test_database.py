@@ -5,11 +5,17 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.plans.registry.load import load_into_database
+from paceline.expected import sql_for
+from paceline.functions.messages import LOAD_FAILED
+from paceline.operators.classify import classify_strictest
+from paceline.plans.registry.load import load_into_database, load_registry_into_database
 from paceline.sinks.keyed import ZONE_ITEMS
 from paceline.sources.database import Database
-from paceline.streaming.consumer import consume
-from tests.building import payload, records, rows_of, thresholds, uploads
+from paceline.sources.tables import stream_parquet
+from paceline.streaming.consumer import consume, stream_zones_from_database
+from tests.building import payload, readings, records, rows_of, thresholds, uploads
+from tests.comparing import assert_matches_sql, assert_same_table, run_sql
+from tests.test_plans import plan_of
 
 HEADER = "Device ID,Cyclist,Threshold Speed\n"
 
@@ -56,3 +62,54 @@ def test_the_consumer_sees_rows_inserted_between_batches(spark, database, inbox,
         consume(stream, lambda: database.read(spark, "riders"), job)
     items = ZONE_ITEMS.read(job.store.snapshot())
     assert rows_of(items, "sequence_number", "zone") == [(1, "Safe zone"), (2, "Red zone")]
+
+
+def test_the_database_refuses_single_files_by_rules_that_the_loader_does_not_know(spark, database):
+    with database._connect(spark) as connection:
+        columns = "upload_id BIGINT, device_id BIGINT UNIQUE, cyclist VARCHAR(9), threshold_speed INT"
+        connection.commit(f"CREATE TABLE riders ({columns}, CHECK (threshold_speed > 0))")
+    bodies = ["1,Ada,30", "2,Bo,30\n3,Cy,0", "2,Di,30", "4,Ed,30\n1,Again,30", "5,Far Too Long,30", "6,Flo,x", ""]
+    bodies += ["4,Gil,30"]
+    files = uploads(spark, [HEADER + body for body in bodies])
+    for cause in ("check constraint", "duplicate key"):
+        statuses = load_into_database(files, database, "riders")
+        outcomes = ["loaded", "refused", "loaded", "refused", "refused", "invalid", "loaded", "loaded"]
+        assert [row[1] for row in rows_of(statuses, "upload_id", "outcome")] == outcomes
+        assert rows_of(database.read(spark, "riders")) == [(1, 1, "Ada", 30), (3, 2, "Di", 30), (8, 4, "Gil", 30)]
+        assert cause in statuses.where("upload_id = 2").first().body
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
+def test_outcomes_in_a_table_that_refuses_nulls(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    found = load_registry_into_database(spark, folder)
+    refused = F.col("outcome") == "refused"
+    assert found.where(refused).count() == found.where(F.col("body").contains("NULL")).count() > 0
+    opening = F.left("body", F.lit(len(LOAD_FAILED)))
+    without_cause = found.withColumn("body", F.when(refused, opening).otherwise(F.col("body")))
+    assert_same_table(without_cause.toArrow(), run_sql(sql_for("database_load_outcomes"), folder))
+
+
+def test_a_small_database_table_is_broadcast(spark, database):
+    database.append(thresholds(spark, [(1, "Ada", 30)]), "riders")
+    registry = database.snapshot(spark, "riders", "device_id")
+    classified = classify_strictest(readings(spark, [(1, 0, 31, 0, 0)]), registry)
+    assert "BroadcastHashJoin" in plan_of(classified) and "_salt" not in plan_of(classified)
+
+
+def test_further_columns_reach_the_item_in_batches_of_the_callers_size(spark, database, inbox, job):
+    registry = thresholds(spark, [(1, "Ada", 40), (1, "Ada", 20)])
+    further = {"club": F.concat(F.lit("Club "), "threshold_speed"), "zone": F.lit(3)}
+    database.append(registry.withColumns(further), "riders")
+    for number in (1, 2, 3):
+        schema = inbox.land(records(spark, [payload(number, "1", "30")], first_id=number)).schema
+    reads = []
+    stream = stream_parquet(spark, inbox.folder, schema, batch_bytes=1)
+    consume(stream, lambda: reads.append(1) or database.snapshot(spark, "riders", "device_id"), job)
+    items = rows_of(ZONE_ITEMS.read(job.store.snapshot()), "club", "registry_zone", "zone")
+    assert items == [("Club 20", 3, "Red zone")] * 3 and len(reads) == 3
+
+
+def test_the_batch_limit_changes_no_item(spark, awkward_dir):
+    found = stream_zones_from_database(spark, awkward_dir, batch_bytes=20_000)
+    assert_matches_sql(found, "stream_zones_from_database", awkward_dir, allow_empty=False)

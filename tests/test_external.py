@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from paceline.schemas import STREAM_RECORDS
 from paceline.sinks.external import deliver_messages, put_items
+from paceline.sinks.folder_service import OUTAGE, FolderService, received
+from paceline.sinks.keyed import ZONE_ITEMS
 from paceline.sinks.outbox import MILESTONES
 from paceline.sinks.store import Store
 from paceline.sources import kafka
 from paceline.sources.tables import empty_table
 from paceline.streaming.consumer import consume
+from paceline.streaming.forwarding import forward_changes, held_by_services
 from tests.building import at, payload, records, rows_of, thresholds
 
 
@@ -76,6 +79,28 @@ def test_only_changed_keys_are_put_and_a_late_record_does_not_win(spark, job, pu
     assert sent() == []
 
 
+def test_a_delivery_that_fails_part_way_is_resumed_and_a_stale_send_does_no_harm(spark, job, store, put, tmp_path):
+    items, messages = FolderService(str(tmp_path / "items")), FolderService(str(tmp_path / "messages"))
+    put(1, *[(second + 0.000_001, 20) for second in range(9)])
+    with pytest.raises(Exception, match=OUTAGE):
+        forward_changes(job.store, store, FolderService(items.folder, fails_after=1), messages)
+    stale = [row.text for row in received(spark, items).collect()]
+    assert 0 < len(stale) < 9 and received(spark, messages).isEmpty()
+
+    put(10, *[(second + 0.000_001, 40) for second in range(9)])
+    forward_changes(job.store, store, items, messages)
+    items(iter(stale))
+    held = held_by_services(received(spark, items), received(spark, messages))
+    assert rows_of(held.where("kind = 'item'"), "ts", "zone") == [(at(n + 0.000_001), "Red zone") for n in range(9)]
+    assert held.where("kind = 'message'").count() == 9
+
+    sent = received(spark, items).count(), received(spark, messages).count()
+    ZONE_ITEMS.compact(job.store, at=1)
+    job.store.merge_small_folders(at=2)
+    forward_changes(job.store, store, items, messages)
+    assert (received(spark, items).count(), received(spark, messages).count()) == sent
+
+
 def test_kafka_rows_become_records_and_back(spark):
     rows = [(b"1:x", b"{}", "rides", 0, 7), (None, b"\xff", "rides", 1, 7), (b"k", None, "rides", 0, 8)]
     messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
