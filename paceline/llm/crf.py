@@ -33,7 +33,7 @@ class ChainModel:
         labels, label = [], one > zero
         for choices in reversed(came_from):
             labels.append(int(label))
-            label = choices[label]
+            label = choices[labels[-1]]
         return labels[::-1]
 
 

@@ -5,12 +5,14 @@ The 64 bits of a fingerprint form a ring of ``max_distance + 1`` segments. If tw
 proportional share of that distance: no difference in the first segment, one in the first two, and so on.
 
 The first link of that chain is the key by which Spark brings candidates together. A bucket that is too large for a
-task is split by the next link: if the chain so far may hold ``k`` differences, one of ``k + 1`` parts of its open
-bits is equal. Within a task the chain budgets prune the candidates before the full Hamming check.
+task is split along the chain: if a stretch of it may hold ``k`` differences, then of ``k + 1`` parts of the bits in
+which the bucket's members vary, one is equal. Within a task the chain budgets prune the candidates before the full
+Hamming check.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -76,10 +78,19 @@ class Ring:
     def budget(self, length: int) -> int:
         return min(length, self.segments) * self.max_distance // self.segments
 
-    def narrower(self, start: int, length: int, equal: int) -> list[int]:
-        """Masks of which one is equal in every pair that is equal in ``equal`` and whose chain keeps its budget."""
-        open_bits = self.chain(start, length) & ~equal
-        return [equal | part for part in _parts(open_bits, self.budget(length) + 1)]
+    def splits(self, start: int, varying: int) -> list[int]:
+        """Masks of ``varying`` bits, one of which is equal in every pair whose chain from ``start`` keeps its budgets.
+
+        Every mask makes a copy of the bucket, so the chain is taken as far as gives the most bits for those copies.
+        """
+
+        def parts(length: int) -> list[int]:
+            return _parts(self.chain(start, length) & varying, self.budget(length) + 1)
+
+        def gain(masks: list[int]) -> float:
+            return min(mask.bit_count() for mask in masks) / (math.log2(len(masks)) + 1e-9)
+
+        return max(map(parts, range(1, self.segments + 1)), key=gain)
 
 
 def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -125,30 +136,31 @@ def find_links(prints: DataFrame, max_distance: int = 4, bucket_rows: int = 2048
     """
     if not 0 <= max_distance < BITS or bucket_rows < 1 << max_distance:
         raise ValueError("bucket_rows must be at least 2 ** max_distance, and max_distance from 0 to 63.")
-    ring, links, length = Ring(max_distance), [], 1
-    members = prints.select("fingerprint", F.explode(F.lit(list(range(ring.segments)))).alias("start"))
-    members = members.withColumn("equal", F.lit(0).cast("long"))
-    probes = [(start, 0) for start in range(ring.segments)]
-    while probes:
-        steps = [
-            {"start": start, "equal": equal, "narrower": _signed(mask)}
-            for start, equal in probes
-            for mask in ring.narrower(start, length, equal % (1 << BITS))
-        ]
-        narrowing = F.broadcast(prints.sparkSession.createDataFrame(pa.Table.from_pylist(steps)))
-        bucket = F.xxhash64("start", "narrower", F.col("fingerprint").bitwiseAND(F.col("narrower")))
-        members = members.join(narrowing, ["start", "equal"]).select(
-            "fingerprint", "start", F.col("narrower").alias("equal"), bucket.alias("bucket")
-        )
-        crowded = materialise(members.groupBy("bucket").count().where(F.col("count") > bucket_rows))
-        members = lookup_counted(members, crowded, "bucket", "count", "left")
-        buckets = members.where(F.col("count").isNull()).groupBy("bucket", "start")
-        buckets = buckets.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+    ring, links = Ring(max_distance), []
+
+    @F.arrow_udf("array<long>")
+    def splits(starts: pa.Array, varying: pa.Array) -> pa.Array:
+        masks = map(ring.splits, starts.to_pylist(), varying.to_pylist())
+        return pa.array([list(map(_signed, own)) for own in masks], pa.list_(pa.int64()))
+
+    def into_buckets(rows: DataFrame, *within: str) -> DataFrame:
+        bucket = F.xxhash64(*within, "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        return rows.select("fingerprint", "start", bucket.alias("bucket"))
+
+    first_links = F.array(*[F.lit(_signed(ring.chain(start, 1))).cast("long") for start in range(ring.segments)])
+    members = into_buckets(prints.select("fingerprint", F.posexplode(first_links).alias("start", "mask")))
+    while True:
+        varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("count"), F.min("start").alias("first"), varying)
+        crowded = materialise(sizes.where(F.col("count") > bucket_rows))
+        calm = lookup_counted(members, crowded, "bucket", "count", "left_anti").groupBy("bucket", "start")
+        buckets = calm.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
         links.append(buckets.mapInArrow(partial(_spanning_links, ring), "a long, b long"))
         if crowded.isEmpty():
             break
-        members = materialise(members.where(F.col("count").isNotNull()).select("fingerprint", "start", "equal"))
-        probes, length = members.select("start", "equal").distinct().collect(), length + 1
+        crowded = materialise(crowded.withColumn("masks", splits("first", "varying")))
+        copies = lookup_counted(members, crowded, "bucket", "count").withColumn("mask", F.explode("masks"))
+        members = materialise(into_buckets(copies, "bucket"))
     return reduce(DataFrame.union, links)
 
 

@@ -11,6 +11,7 @@ import xxhash
 
 from paceline.llm import simhash
 from paceline.operators.components import connected_components
+from paceline.session import materialise
 from tests.building import frame, rows_of
 from tests.llm.corpus import documents, prose
 
@@ -63,6 +64,17 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, distance, bucket_
     assert [root.get(value, value) for value in signed] == [signed[first] for first in expected]
 
 
+def test_a_large_group_of_near_copies_is_split_into_few_small_buckets(spark):
+    """Near copies differ in the same few undecided bits, and in a stray one now and then."""
+    rng = random.Random(3)
+    undecided = sum(1 << bit for bit in rng.sample(range(63), 14))
+    prints = sorted({rng.getrandbits(63) & undecided ^ (rng.random() < 0.2) << rng.randrange(63) for _ in range(9000)})
+    distinct = frame(spark, [(value,) for value in prints], "fingerprint bigint")
+    links = materialise(simhash.find_links(distinct, bucket_rows=256))
+    assert links.count() < 100 * len(prints)
+    assert dict(connected_components(links).collect()) == dict.fromkeys(prints[1:], prints[0])
+
+
 def test_a_bucket_limit_that_could_never_be_met_is_refused(spark):
     with pytest.raises(ValueError, match="bucket_rows"):
         simhash.find_links(frame(spark, [], "fingerprint bigint"), 4, 15)
