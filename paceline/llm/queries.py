@@ -91,9 +91,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources to their target weights, and tell how many words the mix takes from each document."""
     sizes = read_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
-    planned = mixing.plan_mix(materialise(sizes), size=F.col("size"), **MIX)
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
+    sizes = materialise(sizes.withColumn("place", F.monotonically_increasing_id()))
+    planned = mixing.plan_mix(sizes, size=F.col("size"), **MIX)
+    taken = mixing.emit_copies(planned).groupBy("place").agg(F.sum("size").alias("taken"))
+    accounted = planned.join(taken, "place", "left").fillna(0, "taken")
+    return accounted.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
