@@ -17,8 +17,9 @@ INLINE = frozenset(
 )
 # Elements without content.
 VOID = frozenset("area base col embed hr input link meta param track".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Elements that make up a text, as opposed to the containers that lay out a page.
-TEXT_PARTS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+TEXT_PARTS = frozenset([*HEADINGS, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()])
 # Elements whose content is never shown as text of the page.
 UNSHOWN = ("iframe", "noembed", "noframes", "noscript", "script", "style", "svg", "template", "textarea", "title")
 # The open elements that a start tag closes, beside an open paragraph.
@@ -52,6 +53,8 @@ _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUES = {cue: re.compile(pattern) for cue, pattern in CUES.items()}
+_COMMENTS_HEADING = re.compile(r"(?i)\W*\d*\s*(reader )?([ck]omm?ent(s|aires?|arios?|are?)?|replies|responses)\W*\d*\W*")
+_HEADER_DEPTH = 6
 _TELLING_TAGS = frozenset([*TAG_CUES, "blockquote", "button", "figure", "label", "li", "section", "select", "table"])
 
 
@@ -156,20 +159,38 @@ def _context(element: Element) -> tuple[frozenset[str], str]:
     return features, cue
 
 
+def _around_table(cell: Element) -> Element:
+    while cell.parent and cell.tag in ("td", "th", "tr", "tbody", "thead", "table"):
+        cell = cell.parent
+    return cell.holder
+
+
 def _kinship(holder: Element, core: Element | None) -> str:
     if core is None or holder is core:
         return "none" if core is None else "same"
     if holder.parent is core.parent:
         return "twin" if (holder.tag, holder.names) == (core.tag, core.names) else "sibling"
-    return "child" if holder.parent is core else "parent" if core.parent is holder else "far"
+    if holder.parent is core or core.parent is holder:
+        return "child" if holder.parent is core else "parent"
+    return "cell" if holder.tag in ("td", "th") and _around_table(holder) is core else "far"
+
+
+def _names_the_site(heading: Element) -> bool:
+    """Whether a heading stands in the page's header or menu, and not in that of an article."""
+    cues = []
+    while heading and len(cues) < _HEADER_DEPTH:
+        cues.append(heading.cue)
+        heading = heading.parent
+    return not {"frame", "menu"}.isdisjoint(cues[:3]) and "content" not in cues
 
 
 def describe(blocks: list[Block]) -> list[tuple[list[str], bool]]:
     """For each block its features, and whether it shares its container with the block before.
 
-    The page's *title* is its longest first-level heading, and its *core* the container with the most prose.
+    The page's *title* is its longest first-level heading that does not name the site, and its *core* the container
+    with the most prose.
     """
-    headings = [n for n, block in enumerate(blocks) if block.element.tag == "h1"]
+    headings = [n for n, own in enumerate(blocks) if own.element.tag == "h1" and not _names_the_site(own.element)]
     title = max(headings, key=lambda n: (blocks[n].link_share < 0.5, blocks[n].words), default=None)
     around = blocks[title].element if title is not None else None
     while around:
@@ -183,7 +204,7 @@ def describe(blocks: list[Block]) -> list[tuple[list[str], bool]]:
     core = max(prose, key=prose.get, default=None)
     has_article = any("in:article" in ancestors or "in:main" in ancestors for ancestors, _ in contexts)
 
-    described = []
+    described, comments = [], None
     for n, (block, holder, (ancestors, cue)) in enumerate(zip(blocks, holders, contexts)):
         length, links = min(block.words.bit_length(), 7), int(block.link_share * 3 + 0.6)
         place = "untitled" if title is None else "title" if n == title else "before" if n < title else "after"
@@ -192,6 +213,11 @@ def describe(blocks: list[Block]) -> list[tuple[list[str], bool]]:
             f"length:{length}", f"links:{links}", f"links:{links}:length:{length}", f"place:{place}",
             f"end:{block.text[-1] in '.!?。'}", f"beside title:{holder.has_title}", f"core:{_kinship(holder, core)}",
         ]
+        features += [f"nearest:{cue}:core:{holder is core}", f"nearest:{cue}:place:{place}"]
+        if block.words <= 3 and block.element.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+            comments = holder
+        if comments and comments in (holder, holder.parent, holder.parent and holder.parent.parent):
+            features.append("under comments heading")
         if has_article and "in:article" not in ancestors and "in:main" not in ancestors:
             features.append("outside article")
         if "©" in block.text:
