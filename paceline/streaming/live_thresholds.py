@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paceline.plans.zones.as_of import classify_as_of
 from paceline.schemas import CLASSIFIED

@@ -19,6 +19,10 @@ def archive(data_dir: str) -> pd.DataFrame:
     return rows.sort_values(["device_id", "ts", "reading_id"])
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):

@@ -14,8 +14,7 @@ from paceline.sources.database import Database
 from paceline.sources.tables import stream_parquet
 from paceline.streaming.consumer import consume, stream_zones_from_database
 from tests.building import payload, readings, records, rows_of, thresholds, uploads
-from tests.comparing import assert_matches_sql, assert_same_table, run_sql
-from tests.test_plans import plan_of
+from tests.comparing import assert_matches_sql, assert_same_table, plan_of, run_sql
 
 HEADER = "Device ID,Cyclist,Threshold Speed\n"
 

@@ -9,8 +9,9 @@ import pytest
 from paceline.catalog import QUERIES
 from paceline.operators.classify import classify
 from paceline.operators.envelopes import keyed_readings
-from paceline.session import temporary_settings
+from paceline.session import materialise, temporary_settings
 from paceline.sources.tables import Tables
+from tests.comparing import plan_of
 
 WORK_PER_DEVICE = [
     "ride_summaries",
@@ -24,10 +25,6 @@ WORK_PER_DEVICE = [
 ]
 
 
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def test_classifying_broadcasts_a_small_registry_and_shuffles_no_reading(spark, data_dir):
     tables = Tables(spark, data_dir)
     plan = plan_of(classify(tables.readings(), tables.thresholds()))
@@ -52,6 +49,18 @@ def test_work_per_device_takes_one_shuffle_and_no_python(spark, data_dir, name):
     assert plan.count("Exchange ") == 1 and "Python" not in plan
 
 
+def test_clipping_runs_no_python(spark, awkward_dir, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr("paceline.plans.fleet.baseline.materialise", noted)
+    plans.append(plan_of(QUERIES["clipped_speed_baseline"](spark, awkward_dir)))
+    assert len(plans) > 3 and not any("Python" in plan or "collect_list" in plan for plan in plans)
+
+
 def test_scans_read_only_what_is_needed(spark, data_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(QUERIES["detect_climbs"](spark, data_dir))

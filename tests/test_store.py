@@ -14,7 +14,7 @@ from paceline.sinks.keyed import KeyedTable
 from paceline.sinks.outbox import MILESTONES, count_written
 from paceline.sinks.store import Store
 from tests.building import START, frame, rows_of
-from tests.test_plans import plan_of
+from tests.comparing import plan_of
 
 
 def numbers(spark, *values: int):
