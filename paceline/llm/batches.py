@@ -67,7 +67,7 @@ def per_text(text: Column | str, function: Callable[[list[str]], Sequence], resu
 def summed(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
     """The sum of the vectors of length ``size`` that ``function`` makes of each partition.
 
-    Spark adds them up, so the driver receives ``size`` numbers at most, however many partitions there are.
+    Spark adds them up, so at most ``size`` numbers are collected, however many partitions there are.
     """
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,7 +53,7 @@ _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUES = {cue: re.compile(pattern) for cue, pattern in CUES.items()}
-_COMMENTS_HEADING = re.compile(r"(?i)\W*\d*\s*(reader )?([ck]omm?ent(s|aires?|arios?|are?)?|replies|responses)\W*\d*\W*")
+_COMMENTS_HEADING = re.compile(r"(?i)[\W\d]*(reader )?([ck]omm?ent(s|aires?|arios?|are?)?|replies|responses)[\W\d]*")
 _HEADER_DEPTH = 6
 _TELLING_TAGS = frozenset([*TAG_CUES, "blockquote", "button", "figure", "label", "li", "section", "select", "table"])
 
