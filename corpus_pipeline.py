@@ -7,8 +7,6 @@ operator of the stage says, and an empty table stays empty.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is written to the shared folder and read back."""
+    """Apply all stages to the ``documents`` table.
+
+    Each stage's result is written to the shared folder, read back by the next stage, and removed when that is done.
+    """
 
-    def apply(docs: DataFrame, stage: tuple) -> DataFrame:
-        return settled(spark, lambda: stage[1](spark, docs, sf_dir))
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return settled(spark, lambda: stage(spark, after(count - 1), sf_dir))
 
-    return settled(spark, lambda: reduce(apply, STAGES, read_table(spark, sf_dir, "documents")))
+    return after(len(STAGES))
