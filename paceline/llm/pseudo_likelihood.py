@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from paceline.llm.batches import in_groups, per_text, summed, text_groups
 from paceline.llm.rows import utf8, with_fields
 from paceline.llm.words import Words, scrambled, sums_by_text, visible
+from paceline.session import materialise, scratch_scope
 
 _OWN_CLASSES, _ENDING_CLASSES = 64, 128
 _CLASSES = _OWN_CLASSES + _ENDING_CLASSES
@@ -86,25 +87,40 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from seen.aggregate([([], "count_all")]).rename_columns({"count_all": "count"}).to_batches()
 
 
+def _commonest(counts: DataFrame, size: int) -> pa.Table:
+    """At most ``size`` tokens: all that are seen at least so often, for the lowest such count above one."""
+    lowest, taken = 2, 0
+    for count, tokens in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        taken += tokens
+        if taken > size:
+            lowest = count + 1
+            break
+    table = counts.where(F.col("count") >= lowest).toArrow()
+    return table.sort_by([("count", "descending"), ("token", "ascending")])
+
+
 def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """Count every token of the column ``body``, and list the ``size`` commonest of those seen twice or more."""
+    """Count every token of the column ``body``, and list up to ``size`` of the commonest."""
+    is_total = F.col("token").isNull()
     counts = texts.mapInArrow(_token_counts, "token long, ending int, count long")
-    # The rows without a token are the totals by ending.
-    counts = counts.groupingSets([["ending", "token"], ["ending"]], "ending", "token").agg(F.sum("count").alias("count"))
-    wanted = counts.where(F.col("token").isNull() | (F.col("count") > 1))
-    table = wanted.orderBy(F.col("token").isNotNull(), F.desc("count"), "token").limit(size + (1 << 16)).toArrow()
-    totals, listed = table.filter(table["token"].is_null()), table.filter(table["token"].is_valid()).slice(0, size)
+    per_token_and_ending = counts.groupingSets([["ending", "token"], ["ending"]], "ending", "token")
+    counts = per_token_and_ending.agg(F.sum("count").alias("count"))
+    with scratch_scope(texts.sparkSession):
+        counts = materialise(counts.where(is_total | (F.col("count") > 1)))
+        totals, listed = counts.where(is_total).toArrow(), _commonest(counts.where(~is_total), size)
     tokens, endings, counts = (listed[name].to_numpy() for name in ("token", "ending", "count"))
 
-    ranks = np.arange(len(tokens))
-    classes, by_ending = _class_of(ranks, endings), _OWN_CLASSES + endings % _ENDING_CLASSES
-    all_by_ending = np.bincount(_OWN_CLASSES + totals["ending"].to_numpy() % _ENDING_CLASSES, totals["count"].to_numpy(), _CLASSES)
-    unlisted = all_by_ending - np.bincount(by_ending, counts, _CLASSES) + (np.arange(_CLASSES) >= _OWN_CLASSES)
+    def by_ending(table: pa.Table) -> np.ndarray:
+        classes = _OWN_CLASSES + table["ending"].to_numpy() % _ENDING_CLASSES
+        return np.bincount(classes, table["count"].to_numpy(), _CLASSES)
+
+    ranks, order = np.arange(len(tokens)), np.argsort(tokens)
+    classes = _class_of(ranks, endings)
+    unlisted = by_ending(totals) - by_ending(listed) + (np.arange(_CLASSES) >= _OWN_CLASSES)
     class_counts = np.bincount(classes, counts, _CLASSES) + unlisted
-    order = np.argsort(tokens)
     # One spare entry at the end takes the hashes that are larger than all listed ones.
-    columns = (tokens, ranks, np.log(counts / class_counts[classes]))
-    padded = [np.append(column[order], 0).astype(kind) for column, kind in zip(columns, (np.int64, np.int32, np.float32))]
+    columns = [(tokens, np.int64), (ranks, np.int32), (np.log(counts / class_counts[classes]), np.float32)]
+    padded = [np.append(column[order], 0).astype(kind) for column, kind in columns]
     return Vocabulary(*padded, np.log(np.maximum(unlisted, 1) / np.maximum(class_counts, 1)), class_counts)
 
 
@@ -196,7 +212,8 @@ def _train_copy(model: MaskedModel, seed: tuple[int, int], batches: Iterator[pa.
         masked = random.permutation(np.flatnonzero(random.random(len(inputs)) < _MASKED_SHARE))
         contexts, classes = network.contexts(words, inputs, masked), classes[masked]
         for start in range(0, len(masked), _TRAINING_BATCH):
-            slope = network.gradient(contexts[start : start + _TRAINING_BATCH], classes[start : start + _TRAINING_BATCH])
+            batch = slice(start, start + _TRAINING_BATCH)
+            slope = network.gradient(contexts[batch], classes[batch])
             squares += slope * slope
             parameters -= _LEARNING_RATE * slope / np.sqrt(squares)
         seen += len(masked)
