@@ -59,23 +59,27 @@ def jensen_shannon_distance(shares: Column, reference: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
+    """Splitting at one plain character is several times faster than splitting at a pattern."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _count(characters: str, text: Column) -> Column:
     return (F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))).cast("long")
 
 
-def _split(rows: DataFrame) -> DataFrame:
-    """Adds ``words``, their ``word_chars``, all ``characters``, and ``classes``, their counts by class."""
-    unusual = F.regexp_replace("text", rf"[a-z{WHITE_SPACE}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+", "")
-    rows = rows.select("*", _words(F.col("text")).alias("words"), unusual.alias("unusual"))
-    counted = [_count(characters, F.col("unusual")) for characters in _CLASSES]
-    word_chars = F.length(F.concat_ws("", "words")).cast("long")
-    rows = rows.withColumns({"word_chars": word_chars, "characters": F.length("text"), "counted": F.array(*counted)})
-    rest = F.length("unusual") - sum(F.col("counted")[n] for n in range(len(_CLASSES)))
-    others = F.array(F.col("word_chars") - F.length("unusual"), F.col("characters") - F.col("word_chars"), rest)
-    return rows.withColumn("classes", F.concat("counted", others))
+def _with_classes(rows: DataFrame) -> DataFrame:
+    """Adds the number of ``characters``, of ``word_chars`` among them, and ``classes``, their counts by class.
+
+    A simple pattern takes the commonest characters out of the whole text, and the costly ones see only what is left.
+    """
+    unusual = F.regexp_replace(F.regexp_replace("text", "[a-z ]+", ""), r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
+    rows = rows.withColumns({"unusual": unusual, "spaces": spaces, "characters": F.length("text")})
+    rows = rows.withColumn("counted", F.array(*[_count(own, F.col("unusual")) for own in (*_CLASSES, WHITE_SPACE)]))
+    *named, other_space = [F.col("counted")[n] for n in range(len(_CLASSES) + 1)]
+    white_space, lower_case = F.col("spaces") + other_space, F.col("characters") - F.col("spaces") - F.length("unusual")
+    classes = F.array(*named, lower_case, white_space, F.length("unusual") - sum(named) - other_space)
+    return rows.withColumns({"word_chars": F.col("characters") - white_space, "classes": classes})
 
 
 def _shares(counts: Column, total: Column) -> Column:
@@ -89,20 +93,19 @@ def language_references(documents: DataFrame, limits: Limits = Limits()) -> Data
     """
     texts = documents.where(F.col("lang").isNotNull()).select("lang", F.coalesce("text", F.lit("")).alias("text"))
     shares = [F.round(F.try_divide(F.col("classes")[n], F.col("characters")), 3) for n in range(_BINS)]
-    totals = _split(texts).groupBy("lang").agg(
-        F.count("*").alias("documents"),
-        F.sum(F.size("words")).alias("words"),
-        F.array(*[F.percentile_approx(share, 0.5) for share in shares]).alias("medians"),
-    )
+    medians = F.array(*[F.percentile_approx(share, 0.5) for share in shares]).alias("medians")
+    classes = _with_classes(texts).groupBy("lang").agg(F.count("*").alias("documents"), medians)
     counts = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("words"))
     # Spark keeps only the first ranks of every task before it brings a language's words together.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = counts.withColumn("rank", rank).where(F.col("rank") <= limits.common_words)
     common = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
-    return totals.where(F.col("words") >= limits.min_reference_words).join(common, "lang").select(
+    return totals.where(F.col("words") >= limits.min_reference_words).join(common, "lang").join(classes, "lang").select(
         "lang",
         "documents",
         F.col("common.word").alias("common_words"),
+        F.array_max(F.transform("common.word", lambda word: F.octet_length(word))).alias("longest_common"),
         _shares(F.col("common.count"), F.col("words")).alias("word_shares"),
         _shares(F.col("medians"), _total(F.col("medians"))).alias("class_shares"),
     )
@@ -117,13 +120,17 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     )
     rows = rows.withColumn("windows", hashes)
     placed = F.transform("windows", lambda window, at: F.struct(window.alias("hash"), at.alias("at")))
-    rows = rows.withColumn("ordered", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(placed)))
+    has_repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    rows = rows.withColumn("ordered", F.when(has_repeats, F.sort_array(placed)))
 
     def has_twin(window: Column, at: Column) -> Column:
-        return (F.get("ordered", at - 1)["hash"] == window["hash"]) | (F.get("ordered", at + 1)["hash"] == window["hash"])
+        return window["hash"].isin(F.get("ordered", at - 1)["hash"], F.get("ordered", at + 1)["hash"])
+
+    def new_words(start: Column, at: Column) -> Column:
+        return F.least(start - F.get("starts", at - 1), F.lit(_WINDOW_WORDS))
 
     rows = rows.withColumn("starts", F.sort_array(F.filter("ordered", has_twin)["at"]))
-    newly_covered = F.transform("starts", lambda start, at: F.least(start - F.get("starts", at - 1), F.lit(_WINDOW_WORDS)))
+    newly_covered = F.transform("starts", new_words)
     covered = F.aggregate(newly_covered, F.lit(0).cast("long"), lambda total, words: total + words)
     return rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long")))
 
@@ -132,7 +139,10 @@ def _with_distances(rows: DataFrame, limits: Limits) -> DataFrame:
     def with_rest(shares: Column) -> Column:
         return F.array_append(shares, F.greatest(1 - _total(shares), F.lit(0.0)))
 
-    rows = rows.withColumn("common", F.filter("words", lambda word: F.array_contains("common_words", word)))
+    def is_common(word: Column) -> Column:
+        return (F.octet_length(word) <= F.col("longest_common")) & F.array_contains("common_words", word)
+
+    rows = rows.withColumn("common", F.filter("words", is_common))
     counts = F.transform("common_words", lambda word: F.size("common") - F.size(F.array_remove("common", word)))
     rows = rows.withColumn("own_shares", _shares(counts, F.size("words")))
     words = jensen_shannon_distance(with_rest(F.col("own_shares")), with_rest(F.col("word_shares")))
@@ -166,9 +176,9 @@ def assess_quality(documents: DataFrame, limits: Limits = Limits(), references:
     else:
         references = materialise(references)
     rows = documents.select(F.struct("*").alias("row"), "lang", F.coalesce("text", F.lit("")).alias("text"))
-    rows = _split(lookup_counted(rows, references, "lang", "documents", "left"))
+    rows = _with_classes(lookup_counted(rows, references, "lang", "documents", "left"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    rows = _with_distances(_with_repeats(rows.withColumn("lines", lines)), limits)
+    rows = _with_distances(_with_repeats(rows.withColumns({"lines": lines, "words": _words(F.col("text"))})), limits)
 
     n_words = F.size("words").cast("long")
     base_failed = (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words)
