@@ -27,6 +27,7 @@ SYMBOLS = "#*$%&|<>"
 _CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\x22()\-‐-‟、。", "!?", SYMBOLS)
 _BINS = len(_CLASSES) + 3
 _WINDOW_WORDS = 5
+_SHORT_WORD_BYTES, _POOLS = 6, 4096
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def jensen_shannon_distance(shares: Column, reference: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Splitting at one plain character is several times faster than splitting at a pattern."""
+    """Splitting at one plain character is faster than splitting at a pattern."""
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
@@ -86,6 +87,28 @@ def _shares(counts: Column, total: Column) -> Column:
     return F.transform(counts, lambda count: F.try_divide(count, total))
 
 
+def _commonest(texts: DataFrame, size: int) -> DataFrame:
+    """Per ``lang``, its number of ``words`` and the ``size`` most ``common`` of them with their counts.
+
+    Long words are nearly all rare, and are most of the distinct ones. So they are first counted in pools. A word is
+    never more frequent than its pool, and only if a pool ranks among the commonest are they counted one by one.
+    """
+    words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+
+    def ranked(pooled: Column) -> DataFrame:
+        pool = F.when(pooled, F.pmod(F.hash("word"), _POOLS)).alias("pool")
+        counts = materialise(words.groupBy("lang", F.when(~pooled, F.col("word")).alias("word"), pool).count())
+        # Spark keeps only the first ranks of every task before it brings a language's words together.
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), F.asc_nulls_first("word")))
+        first = counts.withColumn("rank", rank).where(F.col("rank") <= size).groupBy("lang")
+        common = first.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
+        return materialise(common.join(counts.groupBy("lang").agg(F.sum("count").alias("words")), "lang"))
+
+    commonest = ranked(pooled=F.octet_length("word") > _SHORT_WORD_BYTES)
+    has_pool = F.exists("common", lambda entry: entry["word"].isNull())
+    return commonest if commonest.where(has_pool).isEmpty() else ranked(pooled=F.lit(False))
+
+
 def language_references(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Per ``lang``: its ``common_words`` with their shares of all words, and the shares of the character classes.
 
@@ -95,13 +118,8 @@ def language_references(documents: DataFrame, limits: Limits = Limits()) -> Data
     shares = [F.round(F.try_divide(F.col("classes")[n], F.col("characters")), 3) for n in range(_BINS)]
     medians = F.array(*[F.percentile_approx(share, 0.5) for share in shares]).alias("medians")
     classes = _with_classes(texts).groupBy("lang").agg(F.count("*").alias("documents"), medians)
-    counts = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("words"))
-    # Spark keeps only the first ranks of every task before it brings a language's words together.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = counts.withColumn("rank", rank).where(F.col("rank") <= limits.common_words)
-    common = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
-    return totals.where(F.col("words") >= limits.min_reference_words).join(common, "lang").join(classes, "lang").select(
+    commonest = _commonest(texts, limits.common_words).where(F.col("words") >= limits.min_reference_words)
+    return commonest.join(classes, "lang").select(
         "lang",
         "documents",
         F.col("common.word").alias("common_words"),

@@ -63,3 +63,10 @@ def test_junk_is_far_from_its_language_and_prose_is_not(spark, at_scale):
     own = [texts[100].split().count(word) / 415 for word in reference.common_words]
     shares = [counted[word] / counted.total() for word in reference.common_words]
     assert found[100].word_distance == pytest.approx(plain_distance([*own, 1 - sum(own)], [*shares, 1 - sum(shares)]))
+
+
+@pytest.mark.parametrize("frequent", ["the", "nevertheless"])
+def test_the_commonest_words_may_be_short_or_long(spark, frequent):
+    text = " ".join([frequent] * 60 + ["a"] * 50 + ["b"] * 40 + [f"rare-word-{n}" for n in range(2000)])
+    (reference,) = quality.language_references(documents(spark, [text]), quality.Limits(common_words=2)).collect()
+    assert (reference.common_words, reference.word_shares) == ([frequent, "a"], [60 / 2150, 50 / 2150])
