@@ -1,13 +1,22 @@
-"""Picking one row per key."""
+"""Picking one row per key, and placing values among cuts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def range_of(value: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """``first`` plus the number of ascending ``cuts`` below ``value``, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    later = range_of(value, cuts[middle + 1 :], first + middle + 1)
+    return F.when(value > cuts[middle], later).otherwise(range_of(value, cuts[:middle], first))
+
+
 def best_per_key(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:
     """The whole row with the highest ``rank`` per key, where null ranks lowest.
 

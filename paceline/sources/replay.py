@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.filesystem import Location
 from paceline.functions.clock import DAY, from_micros, to_micros
+from paceline.operators.ranking import range_of
 from paceline.operators.skew import estimated_bytes
 from paceline.session import workspace
 from paceline.sources.tables import BATCH_BYTES, single_row, stream_parquet
@@ -20,15 +21,6 @@ MIN_STEPS = 2
 _CLOSING_DELAY = DAY
 
 
-def _step(position: Column, cuts: Sequence[int], first: int = 0) -> Column:
-    """The number of ascending ``cuts`` below ``position``, by binary search."""
-    if not cuts:
-        return F.lit(first)
-    middle = len(cuts) // 2
-    later = _step(position, cuts[middle + 1 :], first + middle + 1)
-    return F.when(position > cuts[middle], later).otherwise(_step(position, cuts[:middle], first))
-
-
 def replay(
     table: DataFrame,
     consume: Callable[[DataFrame], None],
@@ -53,7 +45,7 @@ def replay(
     if last is None:
         return
     cuts = sorted({cut for cut in cuts[:-1] if cut < last})
-    parts = table.withColumn("step", _step(position, cuts))
+    parts = table.withColumn("step", range_of(position, cuts))
     if close:
         heartbeat = single_row(spark, arrived_at=from_micros(last + _CLOSING_DELAY), step=len(cuts))
         parts = parts.unionByName(heartbeat, allowMissingColumns=True)
