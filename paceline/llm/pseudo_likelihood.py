@@ -167,11 +167,13 @@ class WindowNetwork:
         return window, hidden, np.exp(np.clip(logits, -60, 60, out=logits), out=logits)
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        layers, result, ones = self.layers(self.parameters), np.empty(len(classes)), np.ones(_CLASSES, np.float32)
+        """Batches are filled up to one size, so that rounding does not depend on a token's place in them."""
+        layers, result = self.layers(self.parameters), np.empty(len(classes))
+        filled = np.pad(contexts, ((0, -len(classes) % _SCORING_BATCH), (0, 0)))
         for start in range(0, len(classes), _SCORING_BATCH):
             batch = slice(start, start + _SCORING_BATCH)
-            weights = self._forward(layers, contexts[batch])[2]
-            result[batch] = np.log(weights[np.arange(len(weights)), classes[batch]]) - np.log(weights @ ones)
+            weights = self._forward(layers, filled[batch])[2][: len(classes) - start]
+            result[batch] = np.log(weights[np.arange(len(weights)), classes[batch]]) - np.log(weights.sum(axis=1))
         return result
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:

@@ -59,7 +59,7 @@ def test_a_token_is_predicted_from_either_side_and_its_probabilities_add_up(mode
 def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
     texts = [" ".join(phrases(n, n)) for n in range(5)]
     together = [total for _, total, _ in model.score(texts)]
-    assert together == pytest.approx([model.score([text])[0][1] for text in texts], rel=1e-4)
+    assert together == [model.score([text])[0][1] for text in texts]
 
 
 def test_the_vocabulary_counts_every_document(spark):
