@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.llm.rows import restored
-from paceline.operators.skew import lookup_counted
+from paceline.operators.skew import lookup
 from paceline.session import materialise, settled
 
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -28,6 +30,7 @@ _CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\x22()\-‐-‟、。", "!?", SYMB
 _BINS = len(_CLASSES) + 3
 _WINDOW_WORDS = 5
 _SHORT_WORD_BYTES, _POOLS = 6, 4096
+_MEASURES = ("n_words", "word_chars", "n_dup_lines", "n_repeat_words", "characters", "classes", "word_distance")
 
 
 @dataclass(frozen=True)
@@ -59,9 +62,16 @@ def jensen_shannon_distance(shares: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms) / 2, F.lit(0.0)))
 
 
-def _words(text: Column) -> Column:
-    """Splitting at one plain character is faster than splitting at a pattern."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+def _pieces(text: Column) -> Column:
+    """What stands between white-space characters. Splitting at a plain character is much faster than at a pattern."""
+    beyond_line_feeds = reduce(or_, [text.contains(space) for space in "\t\v\f\r"])
+    spaced = F.when(beyond_line_feeds, F.regexp_replace(text, r"[\x09-\x0D]", " "))
+    return F.split(spaced.otherwise(F.array_join(F.split(text, "\n"), " ")), " ")
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("text", F.coalesce("text", F.lit("")))
+    return rows.withColumn("pieces", _pieces(F.col("text"))).withColumn("words", F.array_remove("pieces", ""))
 
 
 def _count(characters: str, text: Column) -> Column:
@@ -74,11 +84,11 @@ def _with_classes(rows: DataFrame) -> DataFrame:
     A simple pattern takes the commonest characters out of the whole text, and the costly ones see only what is left.
     """
     unusual = F.regexp_replace(F.regexp_replace("text", "[a-z ]+", ""), r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
-    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
-    rows = rows.withColumns({"unusual": unusual, "spaces": spaces, "characters": F.length("text")})
+    rows = rows.withColumns({"unusual": unusual, "characters": F.length("text")})
     rows = rows.withColumn("counted", F.array(*[_count(own, F.col("unusual")) for own in (*_CLASSES, WHITE_SPACE)]))
     *named, other_space = [F.col("counted")[n] for n in range(len(_CLASSES) + 1)]
-    white_space, lower_case = F.col("spaces") + other_space, F.col("characters") - F.col("spaces") - F.length("unusual")
+    white_space = F.size("pieces").cast("long") - 1
+    lower_case = F.col("characters") - (white_space - other_space) - F.length("unusual")
     classes = F.array(*named, lower_case, white_space, F.length("unusual") - sum(named) - other_space)
     return rows.withColumns({"word_chars": F.col("characters") - white_space, "classes": classes})
 
@@ -93,7 +103,7 @@ def _commonest(texts: DataFrame, size: int) -> DataFrame:
     Long words are nearly all rare, and are most of the distinct ones. So they are first counted in pools. A word is
     never more frequent than its pool, and only if a pool ranks among the commonest are they counted one by one.
     """
-    words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    words = texts.where(F.col("lang").isNotNull()).select("lang", F.explode("words").alias("word"))
 
     def ranked(pooled: Column) -> DataFrame:
         pool = F.when(pooled, F.pmod(F.hash("word"), _POOLS)).alias("pool")
@@ -109,26 +119,30 @@ def _commonest(texts: DataFrame, size: int) -> DataFrame:
     return commonest if commonest.where(has_pool).isEmpty() else ranked(pooled=F.lit(False))
 
 
-def language_references(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Per ``lang``: its ``common_words`` with their shares of all words, and the shares of the character classes.
-
-    A class's share is its median over the documents, which the junk among them cannot pull away.
-    """
-    texts = documents.where(F.col("lang").isNotNull()).select("lang", F.coalesce("text", F.lit("")).alias("text"))
-    shares = [F.round(F.try_divide(F.col("classes")[n], F.col("characters")), 3) for n in range(_BINS)]
-    medians = F.array(*[F.percentile_approx(share, 0.5) for share in shares]).alias("medians")
-    classes = _with_classes(texts).groupBy("lang").agg(F.count("*").alias("documents"), medians)
-    commonest = _commonest(texts, limits.common_words).where(F.col("words") >= limits.min_reference_words)
-    return commonest.join(classes, "lang").select(
+def _word_references(documents: DataFrame, limits: Limits) -> DataFrame:
+    commonest = _commonest(_with_words(documents.select("lang", "text")), limits.common_words)
+    return commonest.where(F.col("words") >= limits.min_reference_words).select(
         "lang",
-        "documents",
         F.col("common.word").alias("common_words"),
         F.array_max(F.transform("common.word", lambda word: F.octet_length(word))).alias("longest_common"),
         _shares(F.col("common.count"), F.col("words")).alias("word_shares"),
-        _shares(F.col("medians"), _total(F.col("medians"))).alias("class_shares"),
     )
 
 
+def _class_references(rows: DataFrame) -> DataFrame:
+    """A class's share is its median over the documents, which the junk among them cannot pull away."""
+    shares = [F.round(F.try_divide(F.col("classes")[n], F.col("characters")), 3) for n in range(_BINS)]
+    medians = F.array(*[F.percentile_approx(share, 0.5) for share in shares]).alias("medians")
+    by_language = rows.where(F.col("lang").isNotNull()).groupBy("lang").agg(medians)
+    return by_language.select("lang", _shares(F.col("medians"), _total(F.col("medians"))).alias("class_shares"))
+
+
+def language_references(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Per ``lang``: its ``common_words`` with their shares of all words, and the shares of the character classes."""
+    classes = _class_references(_with_classes(_with_words(documents.select("lang", "text"))))
+    return _word_references(documents, limits).join(classes, "lang")
+
+
 def _with_repeats(rows: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``. Only a text that has a repeated window is sorted to find where."""
     count = F.greatest(F.size("words") - (_WINDOW_WORDS - 1), F.lit(0))
@@ -153,7 +167,7 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long")))
 
 
-def _with_distances(rows: DataFrame, limits: Limits) -> DataFrame:
+def _with_word_distance(rows: DataFrame, limits: Limits) -> DataFrame:
     def with_rest(shares: Column) -> Column:
         return F.array_append(shares, F.greatest(1 - _total(shares), F.lit(0.0)))
 
@@ -163,12 +177,19 @@ def _with_distances(rows: DataFrame, limits: Limits) -> DataFrame:
     rows = rows.withColumn("common", F.filter("words", is_common))
     counts = F.transform("common_words", lambda word: F.size("common") - F.size(F.array_remove("common", word)))
     rows = rows.withColumn("own_shares", _shares(counts, F.size("words")))
-    words = jensen_shannon_distance(with_rest(F.col("own_shares")), with_rest(F.col("word_shares")))
-    characters = jensen_shannon_distance(_shares(F.col("classes"), F.col("characters")), F.col("class_shares"))
-    known = F.col("class_shares").isNotNull()
-    return rows.withColumns({
-        "word_distance": F.when(known & (F.size("words") >= limits.min_words), words),
-        "character_distance": F.when(known & (F.col("characters") >= limits.min_characters), characters),
+    distance = jensen_shannon_distance(with_rest(F.col("own_shares")), with_rest(F.col("word_shares")))
+    comparable = F.col("word_shares").isNotNull() & (F.size("words") >= limits.min_words)
+    return rows.withColumn("word_distance", F.when(comparable, distance))
+
+
+def _measured(documents: DataFrame, carried: Column, references: DataFrame, limits: Limits) -> DataFrame:
+    """All that needs the text: the counts, the character classes and the distance of the words."""
+    rows = documents.select(carried.alias("row"), "lang", "text")
+    rows = _with_classes(_with_words(lookup(rows, references, "lang", "left", profile=documents)))
+    rows = rows.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]")))
+    return _with_word_distance(_with_repeats(rows), limits).withColumns({
+        "n_words": F.size("words").cast("long"),
+        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
     })
 
 
@@ -178,6 +199,25 @@ def _within(distance: str, limit: float, bins: int, sample: Column) -> Column:
     return F.coalesce(F.col(distance) <= F.sqrt(limit**2 + noise), F.lit(True))
 
 
+def _judged(rows: DataFrame, limits: Limits) -> DataFrame:
+    distance = jensen_shannon_distance(_shares(F.col("classes"), F.col("characters")), F.col("class_shares"))
+    comparable = F.col("class_shares").isNotNull() & (F.col("characters") >= limits.min_characters)
+    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    usual_words = _within("word_distance", limits.max_word_distance, limits.common_words + 1, F.col("n_words"))
+    usual_characters = _within("character_distance", limits.max_character_distance, _BINS, F.col("characters"))
+    return restored(rows.withColumn("character_distance", F.when(comparable, distance)), {
+        "n_words": F.col("n_words"),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": F.col("classes")[_CLASSES.index(SYMBOLS)],
+        "n_dup_lines": F.col("n_dup_lines"),
+        "n_repeat_words": F.col("n_repeat_words"),
+        "base_failed": base_failed,
+        "kept": ~base_failed & usual_words & usual_characters,
+        "character_distance": F.col("character_distance"),
+        "word_distance": F.col("word_distance"),
+    })
+
+
 def assess_quality(documents: DataFrame, limits: Limits = Limits(), references: DataFrame | None = None) -> DataFrame:
     """``documents`` with their counts, their two distances, and the verdicts ``base_failed`` and ``kept``.
 
@@ -193,23 +233,16 @@ def assess_quality(documents: DataFrame, limits: Limits = Limits(), references:
         references = settled(documents.sparkSession, lambda: language_references(documents, limits))
     else:
         references = materialise(references)
-    rows = documents.select(F.struct("*").alias("row"), "lang", F.coalesce("text", F.lit("")).alias("text"))
-    rows = _with_classes(lookup_counted(rows, references, "lang", "documents", "left"))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    rows = _with_distances(_with_repeats(rows.withColumns({"lines": lines, "words": _words(F.col("text"))})), limits)
-
-    n_words = F.size("words").cast("long")
-    base_failed = (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words)
-    usual_words = _within("word_distance", limits.max_word_distance, limits.common_words + 1, n_words)
-    usual_characters = _within("character_distance", limits.max_character_distance, _BINS, F.col("characters"))
-    return restored(rows, {
-        "n_words": n_words,
-        "word_chars": F.col("word_chars"),
-        "n_symbols": F.col("classes")[_CLASSES.index(SYMBOLS)],
-        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        "n_repeat_words": F.col("n_repeat_words"),
-        "base_failed": base_failed,
-        "kept": ~base_failed & usual_words & usual_characters,
-        "character_distance": F.col("character_distance"),
-        "word_distance": F.col("word_distance"),
-    })
+    return _judged(_measured(documents, F.struct("*"), references, limits), limits)
+
+
+def quality_report(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """What :func:`assess_quality` adds to each row, beside its ``doc_id`` alone.
+
+    Without the texts the measures are small enough to store. So the class references come from them, which saves one
+    of the three passes over the corpus. Null and repeated ids are carried along, and other columns are ignored.
+    """
+    words = settled(documents.sparkSession, lambda: _word_references(documents, limits))
+    measures = materialise(_measured(documents, F.struct("doc_id"), words, limits).select("row", "lang", *_MEASURES))
+    classes = materialise(_class_references(measures).join(words, "lang", "left_semi"))
+    return _judged(lookup(measures, classes, "lang", "left"), limits)

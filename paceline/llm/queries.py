@@ -108,8 +108,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by the base rules and by its distance from the usual text of its language."""
-    assessed = quality.assess_quality(read_table(spark, folder, "documents").select("doc_id", "text", "lang"))
-    return assessed.drop("text", "lang")
+    return quality.quality_report(read_table(spark, folder, "documents"))
 
 
 def pseudo_likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:

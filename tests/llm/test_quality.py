@@ -65,6 +65,16 @@ def test_junk_is_far_from_its_language_and_prose_is_not(spark, at_scale):
     assert found[100].word_distance == pytest.approx(plain_distance([*own, 1 - sum(own)], [*shares, 1 - sum(shares)]))
 
 
+def test_the_report_equals_the_assessment_without_the_texts(spark, at_scale):
+    texts = [*(prose(n, 20 + 9 * n) for n in range(40)), prose(1, 300).upper(), "a\tb\r\nc\n\nd", "", None]
+    corpus = documents(spark, [*texts, texts[30], texts[30]], [*["aa"] * len(texts), None, "rare"])
+    corpus = corpus.union(corpus.where("doc_id < 3")).selectExpr("*", "text AS words", "doc_id AS row")
+    report = quality.quality_report(corpus)
+    assert "Python" not in plan_of(report) and "Arrow" not in plan_of(report)
+    assert Counter(report.collect()) == Counter(quality.assess_quality(corpus).select(report.columns).collect())
+    assert not by_id(report)[40].kept and quality.quality_report(corpus.where("false")).isEmpty()
+
+
 @pytest.mark.parametrize("frequent", ["the", "nevertheless"])
 def test_the_commonest_words_may_be_short_or_long(spark, frequent):
     text = " ".join([frequent] * 60 + ["a"] * 50 + ["b"] * 40 + [f"rare-word-{n}" for n in range(2000)])
