@@ -181,18 +181,20 @@ def in_order(
     order: Sequence[str] = ("ts", "reading_id"),
     copies: bool = True,
     profile: DataFrame | None = None,
+    heavy: Mapping[object, int] | None = None,
 ) -> DataFrame:
     """Put the rows of each ``key`` in ``order``, add their ``neighbours``, and return what ``job`` makes of them.
 
     The key and the order, which is by times and numbers, must not be null. With ``copies``, rows that tie in the
-    order are taken to be equal, and only one of them is kept. Heavy keys are counted in ``profile``, if a frame
-    with the same keys is cheaper to read than ``rows``.
+    order are taken to be equal, and only one of them is kept. Unless the ``heavy`` keys are known, they are
+    counted, in ``profile`` if a frame with the same keys is cheaper to read than ``rows``.
     """
 
     def run(part: DataFrame, series: Series) -> DataFrame:
         return job(series.arrange(part, neighbours, copies), series)
 
-    heavy = heavy_keys(rows if profile is None else profile, key)
+    if heavy is None:
+        heavy = heavy_keys(rows if profile is None else profile, key)
     plain = Series((key,), tuple(order))
     if not heavy:
         return run(rows, plain)

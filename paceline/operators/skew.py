@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.session import shuffle_partitions
@@ -28,28 +30,49 @@ def heavy_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
-def large_keys(rows: DataFrame, key: str) -> tuple[dict[object, int], int]:
-    """The largest keys above :func:`heavy_key_rows` with their row counts, and the rows of all keys if there are such.
+@dataclass(frozen=True)
+class KeyCounts:
+    """The row counts of the ``largest`` keys of ``rows``, and the ``total`` of all keys. Null is no key."""
 
-    Costs one pre-aggregated pass over the key column.
-    """
-    counts = rows.where(F.col(key).isNotNull()).rollup(key).count()
-    large = counts.where(F.col("count") > heavy_key_rows(rows.sparkSession))
-    found = dict(large.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS + 1).collect())
-    total = found.pop(None, 0)
-    return found, total
+    rows: DataFrame
+    key: str
+    largest: Mapping[object, int]
+    total: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, above: int = 0) -> KeyCounts:
+        """Count in one pre-aggregated pass over the key column. Only counts ``above`` that number are kept."""
+        counts = rows.where(F.col(key).isNotNull()).rollup(key).count()
+        kept = counts.where(F.col(key).isNull() | (F.col("count") > above))
+        found = dict(kept.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS + 1).collect())
+        total = found.pop(None, 0)
+        return cls(rows, key, found, total)
 
-def heavy_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The keys that need spreading, with their row counts.
+    def heavy(self) -> dict[object, int]:
+        """The keys that need spreading, with their row counts.
 
-    In a large table every key is large. So unless the session sets the limit, a key must also exceed a shuffle
-    partition's fair share of the rows.
-    """
-    spark = rows.sparkSession
-    large, total = large_keys(rows, key)
-    fair_share = 0 if spark.conf.get(HEAVY_ROWS_SETTING, None) else total / shuffle_partitions(spark)
-    return {value: count for value, count in large.items() if count > fair_share}
+        In a large table every key is large. So unless the session sets the limit, a key must also exceed a shuffle
+        partition's fair share of the rows.
+        """
+        spark = self.rows.sparkSession
+        fair_share = 0 if spark.conf.get(HEAVY_ROWS_SETTING, None) else self.total / shuffle_partitions(spark)
+        limit = max(heavy_key_rows(spark), fair_share)
+        return {value: count for value, count in self.largest.items() if count > limit}
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` with one of the keys. If all are listed, files and databases get them as a filter."""
+        if sum(self.largest.values()) == self.total:
+            return table.where(self._is_listed)
+        return table.join(self.rows.select(self.key).distinct(), self.key, "left_semi").select(*table.columns)
+
+    @cached_property
+    def _is_listed(self) -> Column:
+        return F.col(self.key).isin(list(self.largest))
+
+
+def heavy_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The keys of ``rows`` that are :meth:`KeyCounts.heavy`."""
+    return KeyCounts.of(rows, key, above=heavy_key_rows(rows.sparkSession)).heavy()
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -56,7 +56,8 @@ def put_items(source: Store, progress: Store, send: Send) -> None:
     """
 
     def current(fresh: DataFrame, snapshot: Snapshot) -> DataFrame:
-        items = ZONE_ITEMS.read(snapshot, only=fresh.select(*ZONE_ITEMS.key, DAY))
+        keys = fresh.select(*ZONE_ITEMS.key, DAY)
+        items = ZONE_ITEMS.read(snapshot, only=lambda versions: versions.join(keys, keys.columns, "left_semi"))
         key = F.concat_ws("@", F.col("device_id").cast("string"), iso_text("ts")).alias("key")
         return items.select(item_json(*further_item_columns(items), key, F.lit(snapshot.version).alias("version")))
 

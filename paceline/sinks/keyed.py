@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,9 @@ from paceline.operators.ranking import best_per_key
 from paceline.schemas import CLASSIFIED, column_names
 from paceline.sinks.store import COMPACT_AT, DAY, Snapshot, Store, Transaction, commit_of, day_folder
 
+# Keeps the rows that have certain keys.
+Selection = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -36,8 +39,8 @@ class KeyedTable:
             rows = rows.withColumn(DAY, day_of(self.day_from)).hint("rebalance", DAY)
         return transaction.append(self.name, rows, by_day=bool(self.day_from))
 
-    def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
-        """The winning rows; with ``only``, just those that agree with one of its rows in all its columns.
+    def read(self, snapshot: Snapshot, only: Selection | None = None) -> DataFrame:
+        """The winning rows; with ``only``, just those of the keys that it selects before any are ranked.
 
         A day that has not been written to since it was compacted holds winners only, and is read without a shuffle.
         """
@@ -48,14 +51,17 @@ class KeyedTable:
         return (rows.unionByName(self._versions(snapshot, settled, only)) if settled else rows).drop("commit")
 
     def compact(self, store: Store, at: int = COMPACT_AT) -> None:
-        """Rewrite the days, or the undivided table, that have ``at`` folders or have been left alone for as long."""
+        """Rewrite the days, or the undivided table, that have ``at`` folders or have been left alone for as long.
+
+        Rows are written in the order of the key, so that a reader of a few keys skips all other row groups.
+        """
         with store.transaction() as transaction:
             stored, due = transaction.before, []
             for folders in self._days(stored):
                 idle = stored.version - max(map(commit_of, folders)) >= at
                 due += folders if len(folders) >= at or (idle and not self._is_settled(stored, folders)) else []
             if due:
-                transaction.merge(self.name, due, self._winners(self._versions(stored, due)))
+                transaction.merge(self.name, due, self._winners(self._versions(stored, due)), order=self.key)
 
     def _days(self, snapshot: Snapshot) -> list[list[str]]:
         days: dict[str, list[str]] = {}
@@ -66,10 +72,10 @@ class KeyedTable:
     def _is_settled(self, snapshot: Snapshot, folders: list[str]) -> bool:
         return bool(self.day_from) and len(folders) == 1 and snapshot.merges(self.name, folders[0]) > 0
 
-    def _versions(self, snapshot: Snapshot, folders: list[str], only: DataFrame | None = None) -> DataFrame:
+    def _versions(self, snapshot: Snapshot, folders: list[str], only: Selection | None = None) -> DataFrame:
         schema = f"{self.schema}, {DAY} date" if self.day_from else self.schema
         versions = snapshot.read(self.name, schema, with_commit=True, folders=folders)
-        return versions if only is None else versions.join(only, only.columns, "left_semi").select(*versions.columns)
+        return versions if only is None else only(versions).select(*versions.columns)
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         return best_per_key(versions, [*self.key, DAY] if self.day_from else self.key, [*self.rank, "commit"])

@@ -150,10 +150,17 @@ class Transaction:
         untouched = [folder for folder in self.before.folders(table) if day_folder(folder) not in days]
         self._list(table, rows.schema, untouched + written, extend=True)
 
-    def merge(self, table: str, folders: Sequence[str], rows: DataFrame) -> None:
-        """Put ``rows`` in the place of ``folders``. They keep their ``commit``, so that they do not look new."""
+    def merge(self, table: str, folders: Sequence[str], rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Put ``rows`` in the place of ``folders``. They keep their ``commit``, so that they do not look new.
+
+        With an ``order``, every file holds one sorted range of those columns.
+        """
         by_day = bool(day_folder(folders[0]))
-        rows = rows.withColumnRenamed("commit", _FIRST_COMMIT).hint("rebalance", *([DAY] if by_day else []))
+        rows, layout = rows.withColumnRenamed("commit", _FIRST_COMMIT), [DAY, *order] if by_day else order
+        if order:
+            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        else:
+            rows = rows.hint("rebalance", *layout)
         written, gone = self._write(table, rows, by_day), set(folders)
         merges = 1 + max(self.before.merges(table, folder) for folder in folders)
         kept = [folder for folder in self.before.folders(table) if folder not in gone]

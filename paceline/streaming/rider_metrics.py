@@ -11,7 +11,7 @@ from paceline.operators.envelopes import READING_COLUMNS, decode
 from paceline.operators.readings import NEXT_TIME, RIDE_GAP, gap_before, measure_changes, with_hold
 from paceline.operators.registry import riders
 from paceline.operators.series import SUM, Neighbours, Series, after, before, in_order
-from paceline.operators.skew import lookup
+from paceline.operators.skew import KeyCounts, lookup
 from paceline.schemas import DUE_AT, MEASURE_FIELDS, MEASURES, SPEED, column_names
 from paceline.session import materialise, persisted
 from paceline.sinks.keyed import KeyedTable
@@ -41,7 +41,7 @@ _OPEN_TOTALS = "open_day_totals"
 _OPEN_READINGS = "open_readings"
 
 
-def _continue_riders(readings: DataFrame, known: DataFrame) -> DataFrame:
+def _continue_riders(readings: DataFrame, known: DataFrame, devices: KeyCounts) -> DataFrame:
     """The metrics of new ``readings`` for the ``known`` riders, each of whom brings their ``last`` reading, if any."""
     last = F.col("last")
 
@@ -65,7 +65,7 @@ def _continue_riders(readings: DataFrame, known: DataFrame) -> DataFrame:
         )
 
     neighbours = Neighbours(back=["ts", *MEASURES], ahead=["ts"])
-    return in_order(readings, job, neighbours, order=["ts", "sequence_number"], copies=False)
+    return in_order(readings, job, neighbours, order=["ts", "sequence_number"], copies=False, heavy=devices.heavy())
 
 
 def track_rider_metrics(records: DataFrame, thresholds: CurrentTable, job: StreamJob) -> None:
@@ -76,12 +76,12 @@ def track_rider_metrics(records: DataFrame, thresholds: CurrentTable, job: Strea
         arrivals = materialise(decode(batch).select("sequence_number", *times, *READING_COLUMNS))
         complete = release(transaction, arrivals, "sequence_number", *MEASURES).readings
         # Only the batch's own devices are looked up, in the registry and in the state.
-        devices = complete.select("device_id").distinct()
-        earlier = _LAST_READINGS.read(transaction.before, only=devices).select(F.struct("*").alias("last"))
+        devices = KeyCounts.of(complete, "device_id")
+        earlier = _LAST_READINGS.read(transaction.before, only=devices.narrow).select(F.struct("*").alias("last"))
         same_rider = [F.col(name).eqNullSafe(F.col("last")[name]) for name in _LAST_READINGS.key]
-        registered = riders(thresholds().join(devices, "device_id", "left_semi"))
+        registered = riders(devices.narrow(thresholds()))
         known = materialise(registered.join(earlier, same_rider, "left"))
-        with persisted(_continue_riders(complete, known)) as metrics:
+        with persisted(_continue_riders(complete, known, devices)) as metrics:
             transaction.append(METRICS, metrics.select(*column_names(_METRIC_SCHEMA)))
             _LAST_READINGS.upsert(transaction, metrics.where("is_last"))
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import date, timedelta
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from paceline.filesystem import Location
-from paceline.session import materialise, scratch_scope, shared_folder
+from paceline.operators.skew import MAX_HEAVY_KEYS, KeyCounts
+from paceline.session import materialise, scratch_scope, shared_folder, temporary_settings
 from paceline.sinks.keyed import KeyedTable
 from paceline.sinks.outbox import MILESTONES, count_written
 from paceline.sinks.store import Store
@@ -112,6 +114,30 @@ def test_a_compacted_day_is_read_without_a_shuffle(spark, store):
     assert "Exchange" not in plan_of(table.read(store.snapshot()))
 
 
+def test_compacted_files_hold_sorted_ranges_of_the_key(spark, store):
+    table = KeyedTable("state", "id bigint, version bigint", ("id",), ("version",))
+    for version in (1, 2):
+        with store.transaction() as transaction:
+            table.upsert(transaction, spark.range(5000).repartition(4).selectExpr("id", f"{version}L AS version"))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.compact(store, at=2)
+    paths = [path.removeprefix("file://") for path in store.read("state").inputFiles()]
+    files = sorted(pq.ParquetFile(path).read(["id"])["id"].to_pylist() for path in paths)
+    assert len(files) > 1 and sum(files, []) == list(range(5000))
+
+
+@pytest.mark.parametrize("size", [0, 1, MAX_HEAVY_KEYS, MAX_HEAVY_KEYS + 1])
+def test_a_batch_reads_just_its_own_keys_and_few_keys_reach_the_scan(spark, store, size):
+    table = KeyedTable("state", "id bigint", ("id",), ())
+    with store.transaction() as transaction:
+        table.upsert(transaction, spark.range(3000))
+    batch = spark.range(0, 2 * size, 2).union(frame(spark, [(None,)], "id bigint"))
+    found = table.read(store.snapshot(), only=KeyCounts.of(batch, "id").narrow)
+    assert rows_of(found) == [(key,) for key in range(0, 2 * size, 2)]
+    assert ("LeftSemi" in plan_of(found)) == (size > MAX_HEAVY_KEYS)
+    assert ("PushedFilters: [In(id" in plan_of(found)) == (size == MAX_HEAVY_KEYS)
+
+
 def test_a_store_removes_only_its_own_commits_and_only_after_the_retention(spark, store):
     Store(spark, store.root.path).seed("a", numbers(spark, 1))
     for number in (2, 3):
