@@ -38,6 +38,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/[01]\.\d+\r\n")
 _ANY_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECASE)
+_ENCODING = re.compile(rb"\r\n(?:transfer|content)-encoding:", re.IGNORECASE)
+_REQUIRED_ONCE = ("warc-type", "warc-record-id", "content-length")
 _MAX_HEADER_BYTES = 1 << 20
 _INFLATE_STEP = 1 << 13
 _OUTPUT_BYTES = 4 << 20
@@ -113,12 +115,18 @@ def _header_fields(lines: bytes) -> dict[str, str]:
     unfolded = lines.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
     pairs = [line.partition(":") for line in unfolded.split("\r\n")]
     fields = {name.lower(): value.strip() for name, _, value in pairs}
-    well_formed = all(colon for _, colon, _ in pairs) and "warc-type" in fields and "warc-record-id" in fields
-    if not well_formed or not re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")):
+    names = [name.lower() for name, _, _ in pairs]
+    well_formed = all(colon for _, colon, _ in pairs) and all(names.count(name) == 1 for name in _REQUIRED_ONCE)
+    if not well_formed or not re.fullmatch(r"[0-9]{1,18}", fields["content-length"]):
         raise _Damaged("malformed header")
     return fields
 
 
+def _differs_from_original(fields: dict[str, str], http: bytes) -> bool:
+    """Whether the payload is encoded or only a part, so that its stated digest may be that of other bytes."""
+    return "warc-truncated" in fields or "warc-segment-number" in fields or bool(_ENCODING.search(http))
+
+
 def _record_at(data: bytes, start: int) -> Entry:
     version = _VERSION_LINE.match(data, start)
     if not version:
@@ -132,7 +140,9 @@ def _record_at(data: bytes, start: int) -> Entry:
         raise _Damaged("truncated record" if block_end + len(_BLANK_LINE) > len(data) else "wrong content length")
     block = data[header_end + len(_BLANK_LINE) : block_end]
     http, payload = b"", block
-    if fields.get("content-type", "").startswith("application/http"):
+    # No digest covers the header, so a response is also known by its status line.
+    has_status = fields["warc-type"] == "response" and block.startswith(b"HTTP/")
+    if has_status or fields.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(_BLANK_LINE)
 
     block_digest, digest = (_stated_digest(fields.get(f"warc-{part}-digest")) for part in ("block", "payload"))
@@ -143,9 +153,11 @@ def _record_at(data: bytes, start: int) -> Entry:
         sha1 = digest[1].hex() if digest and digest[0] == "sha1" else None
         size, payload = int(stated_length[1]) if stated_length else None, None
     else:
-        if digest and not block_digest and hashlib.new(digest[0], payload).digest() != digest[1]:
-            raise _Damaged("payload digest mismatch")
         sha1, size = hashlib.sha1(payload).hexdigest(), len(payload)
+        if digest and not (block_digest and _differs_from_original(fields, http)):
+            actual = sha1 if digest[0] == "sha1" else hashlib.new(digest[0], payload).hexdigest()
+            if actual != digest[1].hex():
+                raise _Damaged("payload digest mismatch")
     named = ("warc-type", "warc-record-id", "warc-target-uri", "warc-date", "warc-refers-to")
     values = [fields[name].strip("<>") if name in fields else None for name in named]
     return Entry(start, block_end + len(_BLANK_LINE) - start, None, *values, sha1, size, payload)

@@ -63,7 +63,9 @@ def test_no_pages_give_no_records(spark, tmp_path):
     [
         (RECORDS[1].replace(b"<p>", b"<q>"), "block digest mismatch"),
         (RECORDS[1].replace(b"<p>", b""), "wrong content length"),
+        (RECORDS[1].replace(b"response", b"resource").replace(b"application/", b""), "payload digest mismatch"),
         (RECORDS[1].replace(b"WARC-Type:", b"WARC-Type"), "malformed header"),
+        (RECORDS[1].replace(b"Content-Type", b"WARC-Type", 1), "malformed header"),
         (RECORDS[1].replace(b"WARC/", b"WRAC/"), "no record starts here"),
         (RECORDS[1].replace(b"Content-Length: ", b"Content-Length: 99", 1), "truncated record"),
         (MEMBERS[1][:-8] + b"\0" * 8, "corrupt gzip member"),
@@ -77,6 +79,20 @@ def test_a_damaged_record_is_one_gap(others, second, problem):
     assert (gap.offset, gap.length, gap.problem, gap.payload) == (len(others[0]), len(second), problem, second)
 
 
+def test_a_response_with_a_damaged_content_type_keeps_its_payload():
+    assert scanned(RECORDS[0].replace(b": application/http", b":pplication/http")) == ([PAYLOADS[0]], [])
+
+
+def test_a_chunked_payload_is_vouched_for_by_its_block_digest():
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nhi\r\n0\r\n\r\n"
+    header = (
+        f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:test:0>\r\nContent-Length: {len(block)}\r\n"
+        f"WARC-Payload-Digest: sha1:{hashlib.sha1(b'hi').hexdigest()}\r\n"
+        f"WARC-Block-Digest: sha1:{hashlib.sha1(block).hexdigest()}\r\n\r\n"
+    )
+    assert scanned(header.encode() + block + b"\r\n\r\n") == ([b"2\r\nhi\r\n0\r\n\r\n"], [])
+
+
 @given(st.sampled_from([RECORDS, MEMBERS]), st.integers(0, 4), st.integers(0, 500), st.integers(1, 400), st.binary())
 def test_any_damage_costs_only_the_record_that_it_hits(parts, victim, start, length, junk):
     damaged = parts[victim][:start] + junk + parts[victim][start + length :]
