@@ -2,6 +2,7 @@
 
 The reader checks every gzip member and every record. After a failed check it searches for the next member or
 version line that passes, and reports the bytes in between as a *gap*. Records and gaps account for every byte.
+A member that holds many records and breaks off still gives those before the break.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -71,7 +73,11 @@ class Entry(NamedTuple):
 
 
 class _Damaged(Exception):
-    """A check failed. The message says which."""
+    """A check failed. The message says which, and ``rescued`` are the records that lie before the damage."""
+
+    def __init__(self, problem: str, rescued: Sequence[Entry] = ()):
+        super().__init__(problem)
+        self.rescued = rescued
 
 
 def _labelled_sha1(data: bytes) -> str:
@@ -163,12 +169,31 @@ def _record_at(data: bytes, start: int) -> Entry:
     return Entry(start, block_end + len(_BLANK_LINE) - start, None, *values, sha1, size, payload)
 
 
+def _before_the_break(data: bytes, start: int, inflated: bytes) -> list[Entry]:
+    """The leading records of a member that breaks off. Their place is the part of the member that it takes to get them.
+
+    The member's checksum is lost, so a record has to pass its own checks and be followed by the start of another.
+    """
+
+    def is_whole(entry: Entry) -> bool:
+        return not entry.problem and bool(_VERSION_LINE.match(inflated, entry.offset + entry.length))
+
+    records = list(takewhile(is_whole, scan_archive(inflated, gzipped=False))) if _VERSION_LINE.match(inflated) else []
+    if not records:
+        return []
+    inflater = zlib.decompressobj(wbits=31)
+    inflater.decompress(memoryview(data)[start:], records[-1].offset + records[-1].length)
+    length = len(data) - max(len(inflater.unconsumed_tail), 1) - start
+    return [record._replace(offset=start, length=length) for record in records]
+
+
 def _member_at(data: bytes, start: int) -> list[Entry]:
     """The entries within a gzip member. All have the member's place, as they cannot be reached without it."""
     inflater, parts, position, room = zlib.decompressobj(wbits=31), [], start, MAX_MEMBER_BYTES
     while not inflater.eof:
         if position >= len(data) or room < 0:
-            raise _Damaged("truncated gzip member" if room >= 0 else "oversized gzip member")
+            problem = "truncated gzip member" if room >= 0 else "oversized gzip member"
+            raise _Damaged(problem, _before_the_break(data, start, b"".join(parts)))
         step = data[position : position + _INFLATE_STEP]
         try:
             parts.append(inflater.decompress(step))
@@ -188,16 +213,18 @@ def scan_archive(data: bytes, gzipped: bool = True) -> Iterator[Entry]:
     while position < len(data):
         try:
             is_member = gzipped and data.startswith(_GZIP_MAGIC, position)
-            entries = _member_at(data, position) if is_member else [_record_at(data, position)]
+            entries, problem = _member_at(data, position) if is_member else [_record_at(data, position)], None
         except _Damaged as failure:
-            gap = gap or Entry(position, 0, str(failure))
+            entries, problem = failure.rescued, str(failure)
+        if entries:
+            if gap:
+                yield gap._replace(length=position - gap.offset, payload=data[gap.offset : position])
+            yield from (entry for entry in entries if entry.problem or entry.record_type)
+            position, gap = position + entries[0].length, None
+        if problem:
+            gap = gap or Entry(position, 0, problem)
             following = starts.search(data, position + 1)
             position = following.start() if following else len(data)
-            continue
-        if gap:
-            yield gap._replace(length=position - gap.offset, payload=data[gap.offset : position])
-        yield from (entry for entry in entries if entry.problem or entry.record_type)
-        position, gap = position + entries[0].length, None
     if gap:
         yield gap._replace(length=len(data) - gap.offset, payload=data[gap.offset :])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import zlib
 from pathlib import Path
 
 import pytest
@@ -104,6 +105,24 @@ def test_an_archive_gzipped_as_a_whole_is_read():
     assert scanned(gzip.compress(b"".join(RECORDS))) == (PAYLOADS, [])
 
 
+@pytest.mark.parametrize("level", [0, 1, 9])
+def test_an_archive_gzipped_as_a_whole_keeps_the_records_before_any_cut(level):
+    archive = gzip.compress(b"".join(RECORDS), level, mtime=0)
+    for cut in range(4, len(archive)):
+        inflated = zlib.decompressobj(wbits=31).decompress(archive[:cut])
+        whole = max(inflated.count(b"WARC/1.1\r\n") - 1, 0)
+        payloads, gaps = scanned(archive[:cut])
+        assert payloads == PAYLOADS[: len(payloads)] and len(payloads) >= whole
+        assert gaps[0].problem == "truncated gzip member"
+
+
+def test_an_oversized_member_keeps_its_first_records_and_the_next_member_is_read(monkeypatch):
+    monkeypatch.setattr(warc, "MAX_MEMBER_BYTES", len(b"".join(RECORDS[:2])) + 20)
+    monkeypatch.setattr(warc, "_INFLATE_STEP", 8)
+    payloads, (gap,) = scanned(gzip.compress(b"".join(RECORDS[:4]), mtime=0) + MEMBERS[4])
+    assert (payloads, gap.problem) == ([*PAYLOADS[:2], PAYLOADS[4]], "oversized gzip member")
+
+
 def test_gaps_are_logged_and_records_returned(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "cut.warc.gz").write_bytes(b"junk" + b"".join(MEMBERS)[:-20])
