@@ -2,8 +2,9 @@
 
 A small network reads a window of tokens around a masked one and predicts its *class*. Each of the commonest tokens is
 a class of its own, and the others are classed by their last letters. The probability of a token within its class
-comes from the counts of the whole corpus, and a token outside the vocabulary is spelled out character by character.
-So the network's output stays small while every text has a probability.
+comes from the counts of the whole corpus: tasks carry those of the commonest tokens, and all others are joined from a
+table. Only a token that the corpus lacks is spelled out character by character. So the network's output stays small
+while every text has a probability.
 
 Training is data-parallel. In each round every task trains a copy of the network on its part of the documents, with a
 share of their tokens masked, and Spark averages the copies. All rounds together read every document once per epoch.
@@ -22,10 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.batches import in_groups, per_text, summed, text_groups
-from paceline.llm.rows import utf8, with_fields
+from paceline.llm.batches import decoded, in_groups, summed, text_groups
+from paceline.llm.rows import restored, utf8
 from paceline.llm.words import Words, scrambled, sums_by_text, visible
-from paceline.session import materialise, scratch_scope
+from paceline.operators.skew import lookup, lookup_counted
+from paceline.session import materialise, settled
 
 _OWN_CLASSES, _ENDING_CLASSES = 64, 128
 _CLASSES = _OWN_CLASSES + _ENDING_CLASSES
@@ -37,8 +39,10 @@ _MASKED_SHARE = 0.15
 _TRAINING_BATCH, _SCORING_BATCH = 256, 1024
 _LEARNING_RATE = 0.1
 _COUNTED_AT_ONCE = 1 << 21
+# Multiples of this add up without rounding, so a score does not depend on the order in which its terms arrive.
+_NATS_STEP = 2.0**-20
 
-_SCORES = "n_tokens long, log_likelihood double, perplexity double"
+_TERMS = "text_hash long, token long, times long, nats double"
 
 
 def _tokens(texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -52,7 +56,8 @@ def _tokens(texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray]:
 class Vocabulary:
     """The commonest ``tokens``, sorted by hash, with their ``ranks`` and their log-probabilities within their class.
 
-    ``unknown`` is, for each class, the log-probability of a token that is not listed.
+    ``unknown`` is, for each class, the log-probability of a token that the corpus lacks. The table ``unlisted`` has
+    the ``count`` and ``within_class`` of every other ``token`` of the corpus.
     """
 
     tokens: np.ndarray
@@ -60,10 +65,18 @@ class Vocabulary:
     within_class: np.ndarray
     unknown: np.ndarray
     class_counts: np.ndarray
+    unlisted: DataFrame | None
 
     def encode(self, texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens of the texts, and for each its input vector, its class and its log-probability in that class."""
+        """The tokens of the texts, and for each its input vector, its class and its log-probability in that class.
+
+        For a token that is not listed, the last is what holds unless the table has it.
+        """
         words, hashes, endings = _tokens(texts)
+        return words, *self.look_up(words, hashes, endings)[1:]
+
+    def look_up(self, words: Words, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Whether each token is listed, followed by what :meth:`encode` tells of it."""
         by_hash = np.argsort(hashes)
         places = np.empty(len(hashes), np.intp)
         places[by_hash] = np.searchsorted(self.tokens[:-1], hashes[by_hash])
@@ -72,7 +85,7 @@ class Vocabulary:
         classes = _class_of(ranks, endings)
         spelled = self.unknown[classes] - _NATS_PER_SPELLED_CHARACTER * (words.ends - words.starts + 1)
         inputs = np.where(ranks < _OWN_INPUTS, ranks, _OWN_INPUTS + endings % _ENDING_INPUTS)
-        return words, inputs, classes, np.where(listed, self.within_class[places], spelled)
+        return listed, inputs, classes, np.where(listed, self.within_class[places], spelled)
 
 
 def _class_of(ranks: np.ndarray, endings: np.ndarray) -> np.ndarray:
@@ -87,41 +100,37 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from seen.aggregate([([], "count_all")]).rename_columns({"count_all": "count"}).to_batches()
 
 
-def _commonest(counts: DataFrame, size: int) -> pa.Table:
-    """At most ``size`` tokens: all that are seen at least so often, for the lowest such count above one."""
-    lowest, taken = 2, 0
+def _lowest_listed(counts: DataFrame, size: int) -> int:
+    """The lowest count above one that at most ``size`` tokens reach."""
+    taken = 0
     for count, tokens in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
         taken += tokens
         if taken > size:
-            lowest = count + 1
-            break
-    table = counts.where(F.col("count") >= lowest).toArrow()
-    return table.sort_by([("count", "descending"), ("token", "ascending")])
+            return count + 1
+    return 2
 
 
 def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """Count every token of the column ``body``, and list up to ``size`` of the commonest."""
-    is_total = F.col("token").isNull()
-    counts = texts.mapInArrow(_token_counts, "token long, ending int, count long")
-    per_token_and_ending = counts.groupingSets([["ending", "token"], ["ending"]], "ending", "token")
-    counts = per_token_and_ending.agg(F.sum("count").alias("count"))
-    with scratch_scope(texts.sparkSession):
-        counts = materialise(counts.where(is_total | (F.col("count") > 1)))
-        totals, listed = counts.where(is_total).toArrow(), _commonest(counts.where(~is_total), size)
+    """Count every token of the column ``body``. Up to ``size`` of the commonest are listed, the rest stay in a table."""
+    seen = texts.mapInArrow(_token_counts, "token long, ending int, count long")
+    table = materialise(seen.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
+    is_listed = F.col("count") >= _lowest_listed(table, size)
+    listed = table.where(is_listed).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     tokens, endings, counts = (listed[name].to_numpy() for name in ("token", "ending", "count"))
-
-    def by_ending(table: pa.Table) -> np.ndarray:
-        classes = _OWN_CLASSES + table["ending"].to_numpy() % _ENDING_CLASSES
-        return np.bincount(classes, table["count"].to_numpy(), _CLASSES)
+    rest = table.where(~is_listed).withColumn("class", _OWN_CLASSES + F.col("ending") % _ENDING_CLASSES)
+    totals = rest.groupBy("class").agg(F.sum("count").alias("count")).toArrow()
 
     ranks, order = np.arange(len(tokens)), np.argsort(tokens)
     classes = _class_of(ranks, endings)
-    unlisted = by_ending(totals) - by_ending(listed) + (np.arange(_CLASSES) >= _OWN_CLASSES)
-    class_counts = np.bincount(classes, counts, _CLASSES) + unlisted
+    # Each class of endings has one count to spare for the tokens that the corpus lacks.
+    class_counts = (np.arange(_CLASSES) >= _OWN_CLASSES) + np.bincount(classes, counts, _CLASSES).astype(np.float64)
+    class_counts[totals["class"].to_numpy()] += totals["count"].to_numpy()
+    within_class = F.log(F.col("count") / F.lit(class_counts.tolist())[F.col("class")]).alias("within_class")
     # One spare entry at the end takes the hashes that are larger than all listed ones.
     columns = [(tokens, np.int64), (ranks, np.int32), (np.log(counts / class_counts[classes]), np.float32)]
     padded = [np.append(column[order], 0).astype(kind) for column, kind in columns]
-    return Vocabulary(*padded, np.log(np.maximum(unlisted, 1) / np.maximum(class_counts, 1)), class_counts)
+    unknown = -np.log(np.maximum(class_counts, 1))
+    return Vocabulary(*padded, unknown, class_counts, rest.select("token", "count", within_class))
 
 
 @dataclass(frozen=True)
@@ -194,14 +203,14 @@ class MaskedModel:
     vocabulary: Vocabulary
     network: WindowNetwork
 
+    def for_tasks(self) -> MaskedModel:
+        """The part of a fixed size, which can travel with a task."""
+        return replace(self, vocabulary=replace(self.vocabulary, unlisted=None))
+
     def score(self, texts: list[str]) -> list[tuple[int, float, float | None]]:
-        words, inputs, classes, within_class = self.vocabulary.encode(texts)
-        contexts = self.network.contexts(words, inputs, np.arange(len(inputs)))
-        sums = sums_by_text(self.network.log_probabilities(contexts, classes) + within_class, words.bounds)
-        return [
-            (count, total, math.exp(min(-total / count, 700)) if count else None)
-            for count, total in zip(words.per_text.tolist(), sums.tolist())
-        ]
+        """What :func:`score_documents` gives for a few texts at hand."""
+        rows = self.vocabulary.unlisted.sparkSession.createDataFrame(list(enumerate(texts)), "place long, text string")
+        return [row[1:] for row in sorted(score_documents(rows, self).drop("text").collect())]
 
 
 def _train_copy(model: MaskedModel, seed: tuple[int, int], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -235,18 +244,59 @@ def train_masked_model(
     """Train on the whole ``text`` of all ``documents``, with ``reach`` tokens of context on either side.
 
     Null texts are empty, repeated rows count as often as they occur, and no text at all gives an untrained model.
+    Tasks carry the counts of up to ``vocabulary_size`` tokens. The others are kept in the shared folder, until the
+    enclosing scratch scope or else the application ends.
     """
     texts = documents.select(utf8("text").alias("body"))
     vocabulary = count_vocabulary(texts, vocabulary_size)
     model = MaskedModel(vocabulary, WindowNetwork.untrained(vocabulary.class_counts, reach, width, hidden, seed))
     for step in range(epochs * rounds):
         share = texts.where(F.pmod(F.xxhash64("body"), rounds) == step % rounds)
-        sums = summed(share, partial(_train_copy, model, (seed, step)), len(model.network.parameters) + 1)
+        sums = summed(share, partial(_train_copy, model.for_tasks(), (seed, step)), len(model.network.parameters) + 1)
         if sums[-1]:
             model = replace(model, network=replace(model.network, parameters=(sums[:-1] / sums[-1]).astype(np.float32)))
     return model
 
 
+def _terms_of(model: MaskedModel, text_hashes: np.ndarray, texts: list[str]) -> pa.RecordBatch:
+    """For each text, a term for every distinct unlisted token, and one without a token for all that needs no table."""
+    words, hashes, endings = _tokens(texts)
+    listed, inputs, classes, within_class = model.vocabulary.look_up(words, hashes, endings)
+    contexts = model.network.contexts(words, inputs, np.arange(len(inputs)))
+    known = sums_by_text(model.network.log_probabilities(contexts, classes) + listed * within_class, words.bounds)
+
+    owners, rest = words.owners(), np.flatnonzero(~listed)
+    rest = rest[np.lexsort((hashes[rest], owners[rest]))]
+    starts = np.flatnonzero((np.diff(owners[rest], prepend=-1) != 0) | (np.diff(hashes[rest], prepend=0) != 0))
+    first, times = rest[starts], np.diff(starts, append=len(rest))
+    return pa.record_batch({
+        "text_hash": np.append(text_hashes, text_hashes[owners[first]]),
+        "token": pa.concat_arrays([pa.nulls(len(texts), pa.int64()), pa.array(hashes[first])]),
+        "times": np.append(sums_by_text(listed.astype(np.int64), words.bounds), times),
+        "nats": np.rint(np.append(known, times * within_class[first]) / _NATS_STEP) * _NATS_STEP,
+    })
+
+
+def _terms(model: MaskedModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(batch["text_hash"].to_pylist(), decoded(batch["body"])))
+    for group in in_groups(rows, lambda row: len(row[1])):
+        text_hashes, texts = zip(*group)
+        yield _terms_of(model, np.array(text_hashes, np.int64), list(texts))
+
+
+def _totals(documents: DataFrame, model: MaskedModel) -> DataFrame:
+    """``(text_hash, n_tokens, log_likelihood)`` for each distinct text."""
+    texts = documents.select(F.xxhash64("text").alias("text_hash"), utf8("text").alias("body"))
+    terms = texts.mapInArrow(partial(_terms, model.for_tasks()), _TERMS)
+    counted = F.rint(F.col("times") * F.col("within_class") / _NATS_STEP) * _NATS_STEP
+    # Every copy of a text brings the same terms, of which just one has no token.
+    copies = F.count_if(F.col("token").isNull())
+    return lookup_counted(terms, model.vocabulary.unlisted, "token", "count", "left").groupBy("text_hash").agg(
+        (F.sum("times") / copies).cast("long").alias("n_tokens"),
+        (F.sum(F.coalesce(counted, "nats")) / copies).alias("log_likelihood"),
+    )
+
+
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """``documents`` with ``n_tokens``, ``log_likelihood`` and ``perplexity``.
 
@@ -254,4 +304,9 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     log-probabilities, and the third the exponential of its negative mean. A null or empty text has 0, 0 and null.
     Other columns and repeated rows pass through.
     """
-    return with_fields(documents, per_text("text", model.score, _SCORES))
+    totals = settled(documents.sparkSession, lambda: _totals(documents, model))
+    rows = documents.select(F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    count, total = F.col("n_tokens"), F.col("log_likelihood")
+    perplexity = F.when(count > 0, F.exp(F.least(-total / count, F.lit(700.0))))
+    scores = {"n_tokens": count, "log_likelihood": total, "perplexity": perplexity}
+    return restored(lookup(rows, totals, "text_hash"), scores)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from dataclasses import replace
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from paceline.llm import pseudo_likelihood as masked
-from tests.llm.corpus import documents
+from tests.llm.corpus import by_id, documents, prose
 
 
 def phrases(seed: int, count: int = 60) -> list[str]:
@@ -67,3 +68,23 @@ def test_the_vocabulary_counts_every_document(spark):
     vocabulary = masked.count_vocabulary(texts, size=1)
     assert len(vocabulary.tokens) == 2 and vocabulary.class_counts[0] == 4
     assert vocabulary.class_counts.sum() == 8 + 128, "all tokens, and one unseen token for each class of endings"
+
+
+def test_a_token_beyond_the_list_is_scored_by_its_count_and_only_an_unseen_one_is_spelled(spark, at_scale):
+    # Made-up words of one length and ending, so that only their counts tell them apart.
+    corpus = documents(spark, ["the " * 500 + "aaing " * 150 + "bbing " * 3 + "ccing"])
+    model = masked.train_masked_model(corpus, vocabulary_size=1)
+    texts = [f"the {word} the {word}" for word in ("aaing", "bbing", "ccing", "zzing", "aaing")]
+    found = by_id(masked.score_documents(documents(spark, texts), model))
+    often, thrice, once, never, copy = (found[n].log_likelihood / 2 for n in range(5))
+    assert [often - once, thrice - once, once - never] == pytest.approx(np.log([150, 3, 30**6]), abs=1e-4)
+    assert copy == often and all(row.n_tokens == 4 for row in found.values())
+    assert found[0].perplexity == pytest.approx(math.exp(-often / 2))
+
+
+def test_scores_are_the_same_whether_counts_travel_with_the_task_or_are_joined(spark):
+    corpus = documents(spark, [prose(n, 2000, lang) for n in range(15) for lang in ("aa", "bb", "cc")]).coalesce(1)
+    few, many = (masked.train_masked_model(corpus, vocabulary_size=size) for size in (1500, 100_000))
+    assert 1024 < len(few.vocabulary.tokens) < len(many.vocabulary.tokens)
+    joined, carried = (by_id(masked.score_documents(corpus, model)) for model in (few, many))
+    assert all(joined[n].log_likelihood == pytest.approx(carried[n].log_likelihood, abs=1e-2) for n in range(45))
