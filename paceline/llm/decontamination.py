@@ -5,6 +5,8 @@ on words then scores each pair. The corpus is scanned twice and never shuffled:
 
 An n-gram is rare if the corpus would hardly produce it by chance, going by the frequencies of its single words. How
 often the n-gram itself occurs is no measure: an item that has leaked a million times has frequent n-grams only.
+Nor does it matter how many items hold it. The seeds of a passage that items share are joined to the corpus once, and
+the places found are then handed to each item, whose own words may lengthen the alignment.
 """
 
 from __future__ import annotations
@@ -40,15 +42,16 @@ _MATCHES = pa.list_(pa.struct([
 class Rules:
     """What makes a seed, and what makes an alignment a leak.
 
-    A seed has ``seed_words`` words, a chance of at most ``max_chance`` per position, and at most ``max_sharing``
-    items. The ``min_seeds`` rarest n-grams of an item are seeds in any case. An alignment is a leak if it is worth
-    ``min_share`` of a verbatim copy but at least ``min_words`` words, or ``enough_words`` words of any item. An item
-    shorter than ``min_words`` has to be there in full.
+    A seed has ``seed_words`` words and a chance of at most ``max_chance`` per position. The ``min_seeds`` rarest
+    n-grams of an item are seeds in any case. So are as many outside its template, the n-grams that more than
+    ``template_items`` items hold, so that a template never crowds out an item's own words. An alignment is a leak if
+    it is worth ``min_share`` of a verbatim copy but at least ``min_words`` words, or ``enough_words`` words of any
+    item. An item shorter than ``min_words`` has to be there in full.
     """
 
     seed_words: int = 3
     max_chance: float = 1e-7
-    max_sharing: int = 20
+    template_items: int = 20
     min_seeds: int = 3
     min_share: float = 0.4
     min_words: int = 8
@@ -133,10 +136,23 @@ def _analysed(items: DataFrame, counts: np.ndarray, rules: Rules) -> DataFrame:
 def _seeds(analysed: DataFrame, rules: Rules) -> DataFrame:
     grams = analysed.select("item", F.inline("grams"))
     sharing = grams.groupBy("seed").agg(F.count_distinct("item").alias("sharing"))
-    shared = F.col("sharing") > rules.max_sharing
-    rank = F.dense_rank().over(Window.partitionBy("item").orderBy(shared, "chance", "seed"))
-    rare = (~shared & (F.col("chance") <= rules.max_chance)) | (F.col("rank") <= rules.min_seeds)
-    return lookup(grams, sharing, "seed").withColumn("rank", rank).where(rare).select("seed", "item", "offset")
+    in_template, of_item = F.col("sharing") > rules.template_items, Window.partitionBy("item")
+    ranks = [F.dense_rank().over(of_item.orderBy(*first, "chance", "seed")) for first in ([], [in_template])]
+    rare = (F.col("chance") <= rules.max_chance) | (F.col("rank") <= rules.min_seeds)
+    ranked = lookup(grams, sharing, "seed").withColumn("rank", F.least(*ranks))
+    return ranked.where(rare).select("seed", "item", "offset")
+
+
+def _by_passage(seeds: DataFrame) -> DataFrame:
+    """Each ``seed`` once, with its ``offset`` in the first of its ``holders``, and the ``shift`` from there in each.
+
+    Seeds that lie alike in the same items have the same holders, and ``passage`` is the hash of these.
+    """
+    places = seeds.groupBy("seed").agg(F.sort_array(F.collect_list(F.struct("item", "offset"))).alias("places"))
+    offset = F.col("places")[0]["offset"]
+    holders = F.transform("places", lambda at: F.struct(at["item"].alias("item"), (at["offset"] - offset).alias("shift")))
+    held = places.select("seed", offset.alias("offset"), holders.alias("holders"))
+    return held.withColumn("passage", F.xxhash64("holders"))
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -167,15 +183,19 @@ def _leaks(documents: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
     """``(KEY, doc_id, leaks)`` for the documents that have any."""
     counts = summed(documents.select(utf8("text").alias("body")), _word_counts, 1 << _FREQUENCY_BITS)
     analysed = materialise(_analysed(items, counts, rules))
-    seeds = materialise(_seeds(analysed, rules))
+    seeds = materialise(_by_passage(_seeds(analysed, rules)))
     scan = partial(_possible_seeds, bits=_seed_filter(seeds), seed_words=rules.seed_words)
     hits = per_text("row.text", scan, "array<struct<seed: long, position: long>>").alias("hits")
     suspects = materialise(keyed(documents).select(*KEY, "row.doc_id", "row.text", hits).where(F.size("hits") > 0))
 
     # A diagonal is the word position at which the item would begin if the seed were part of a copy.
     diagonals = F.collect_set(F.col("position") - F.col("offset")).alias("diagonals")
-    seeded = lookup(suspects.select(*KEY, F.inline("hits")), seeds, "seed")
-    pairs = lookup(materialise(seeded.groupBy(*KEY, "item").agg(diagonals)), analysed.select("item", "words"), "item")
+    seeded = lookup(suspects.select(*KEY, F.inline("hits")), seeds.select("seed", "passage", "offset"), "seed")
+    holders = seeds.dropDuplicates(["passage"]).select("passage", F.inline("holders"))
+    held = lookup(materialise(seeded.groupBy(*KEY, "passage").agg(diagonals)), materialise(holders), "passage")
+    shifted = F.transform("diagonals", lambda diagonal: diagonal - F.col("shift"))
+    per_item = held.groupBy(*KEY, "item").agg(F.array_distinct(F.flatten(F.collect_list(shifted))).alias("diagonals"))
+    pairs = lookup(per_item, analysed.select("item", "words"), "item", profile=held)
     candidates = pairs.groupBy(*KEY).agg(F.collect_list(F.struct("item", "words", "diagonals")).alias("candidates"))
 
     @F.arrow_udf("array<struct<item: long, score: double, points: long, start: long, end: long>>")

@@ -64,6 +64,22 @@ def test_an_item_that_is_in_most_documents_is_found_in_all_of_them(spark):
     ]
 
 
+def test_a_passage_that_many_items_share_is_found_for_each_of_them(spark, at_scale):
+    # A made-up reading text, which lies at another place in each of the questions on it.
+    passage = prose("reading", 30, "bb")
+    items = [f"{prose(f'lead {n}', 5 + 9 * n, 'cc')} {passage} {prose(f'ask {n}', 12, 'cc')}" for n in range(25)]
+    texts = [prose(n, 120) for n in range(5)]
+    texts += [f"{prose('a', 600)} {leak} {prose('b', 40)}" for leak in (passage, edited(random.Random(1), passage, 0.1))]
+    texts += [items[3], " ".join(items[7].split()[-12:]), " ".join(passage.split()[:6])]
+    pairs = [(n, k, words_of(text), words_of(item)) for n, text in enumerate(texts) for k, item in enumerate(items)]
+    scored = [(n, k, plain_points(item, text), Rules().points_needed(len(item))) for n, k, text, item in pairs]
+    expected = [(n, k, points) for n, k, points, needed in scored if points >= needed]
+    assert [n for n, *_ in expected] == [5] * 25 + [6] * 25 + [7] * 25 + [8]
+    corpus, benchmark = documents(spark, texts), frame(spark, list(enumerate(items)), ITEMS)
+    assert rows_of(find_leaks(corpus, benchmark), "doc_id", "item_id", "points") == expected
+    assert rows_of(drop_leaked(corpus, benchmark), "doc_id") == [(n,) for n in (0, 1, 2, 3, 4, 9)]
+
+
 def test_a_seed_never_spans_two_documents(spark):
     corpus = documents(spark, ["one two", "three", "one two three"]).coalesce(1)
     assert rows_of(find_leaks(corpus, frame(spark, [(1, "One, two, three!")], ITEMS)), "doc_id") == [(2,)]
