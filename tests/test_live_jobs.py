@@ -95,6 +95,17 @@ def test_refusals_equal_those_of_loading_one_file_after_the_other(spark, at_scal
     assert rows_of(refused_uploads(claims_of(spark, wanted))) == refused_in_turn(wanted)
 
 
+def test_a_large_group_of_short_chains_is_settled_without_a_sorted_stream(spark, at_scale, monkeypatch):
+    streamed = []
+    monkeypatch.setattr(
+        "paceline.streaming.arrivals.connected_components", lambda edges: streamed.append(edges.count()) or edges.limit(0)
+    )
+    wanted = [{start + link, start + link + 1} for start in range(0, 1000, 10) for link in range(5)]
+    wanted.append(set(range(5, 1000, 10)))
+    found = rows_of(refused_uploads(claims_of(spark, wanted)))
+    assert streamed == [0] and found == refused_in_turn(wanted)
+
+
 def test_a_long_chain_of_conflicts_takes_few_passes(spark, monkeypatch):
     passes = []
     monkeypatch.setattr("paceline.operators.components.materialise", lambda rows: passes.append(1) or materialise(rows))
