@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from paceline.filesystem import Location
 from paceline.llm import decontamination, language_id, mixing, pseudo_likelihood, quality, simhash, toxicity, warc
 from paceline.llm.batches import limit_batches
+from paceline.llm.embedding_dedup import embedding_groups
+from paceline.llm.lexical_search import build_index, read_index, search
 from paceline.llm.repeated_spans import find_repeated_spans
 from paceline.llm.rows import utf8
 from paceline.operators.skew import spread
@@ -115,3 +117,17 @@ def pseudo_likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Train a masked language model on all documents, and score each by its pseudo-likelihood."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return pseudo_likelihood.score_documents(documents, pseudo_likelihood.train_masked_model(documents)).drop("text")
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the embeddings whose cosine is 0.9 or more, and keep one of each group."""
+    limit_batches(spark)
+    return embedding_groups(spark.read.parquet(Tables(spark, folder).location("embeddings")), threshold=0.9)
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all documents, and list the ten that match each benchmark item best."""
+    index = scratch_folder(spark, "index")
+    build_index(read_table(spark, folder, "documents"), index)
+    Location(spark, index).remove_at_exit()
+    return search(read_index(spark, index), read_table(spark, folder, "benchmark"), count=10)

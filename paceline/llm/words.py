@@ -41,6 +41,12 @@ def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def ranges_from(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` consecutive numbers from each ``starts[i]``, all in one array."""
+    ends = np.cumsum(counts)
+    return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def _lower_case_if(categories: str) -> Callable[[str], int]:
     return lambda character: ord(character.lower()[0]) if unicodedata.category(character)[0] in categories else 0
 
