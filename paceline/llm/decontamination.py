@@ -1,7 +1,8 @@
 """Finding the training documents that hold a test item, even in an edited form.
 
 Rare word n-grams of the items are the *seeds*. A join on them pairs passages with items, and Smith-Waterman alignment
-on words then scores each pair. The corpus is scanned twice and never shuffled: only the texts that have a seed go on.
+on words then scores each pair. The corpus is never shuffled: seeds are joined as hashes, and only the texts of
+confirmed pairs go on.
 
 An n-gram is rare if the corpus would hardly produce it by chance, going by the frequencies of its single words. How
 often the n-gram itself occurs is no measure: an item that has leaked a million times has frequent n-grams only.
@@ -21,17 +22,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.llm.batches import decoded, per_text, summed, text_groups
+from paceline.llm.bloom import BloomFilter
 from paceline.llm.rows import KEY, keyed, restored, utf8
-from paceline.llm.words import Words, letters_and_digits, rolling_hashes
+from paceline.llm.words import Words, letters_and_digits, rolling_hashes, scrambled
 from paceline.operators.skew import lookup
 from paceline.session import materialise, settled
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# Tasks get two tables of a fixed size: word frequencies by hash, and a Bloom filter of the seeds.
+# Tasks get the frequencies of words in a table of a fixed size, by hash.
 _FREQUENCY_BITS = 16
-_FILTER_BITS = 24
-_FILTER_SHIFTS = (40, 16)
 
 _MATCHES = pa.list_(pa.struct([
     ("item", pa.int64()), ("score", pa.float64()), ("points", pa.int64()), ("start", pa.int64()), ("end", pa.int64())
@@ -42,17 +42,18 @@ _MATCHES = pa.list_(pa.struct([
 class Rules:
     """What makes a seed, and what makes an alignment a leak.
 
-    A seed has ``seed_words`` words and a chance of at most ``max_chance`` per position. The ``min_seeds`` rarest
-    n-grams of an item are seeds in any case. So are as many outside its template, the n-grams that more than
-    ``template_items`` items hold, so that a template never crowds out an item's own words. An alignment is a leak if
-    it is worth ``min_share`` of a verbatim copy but at least ``min_words`` words, or ``enough_words`` words of any
-    item. An item shorter than ``min_words`` has to be there in full.
+    The seed at a place of an item is the shortest n-gram from there that has ``seed_words`` words or more and a chance
+    of at most ``max_chance``, and at the latest that of ``min_words`` words. A document is aligned with an item if the
+    seeds in it cover words with a chance of at most ``max_joint_chance``, or ``min_words`` words. So no verbatim leak
+    is ever missed, however common its words are.
+
+    An alignment is a leak if it is worth ``min_share`` of a verbatim copy but at least ``min_words`` words, or
+    ``enough_words`` words of any item. An item shorter than ``min_words`` has to be there in full.
     """
 
     seed_words: int = 3
     max_chance: float = 1e-7
-    template_items: int = 20
-    min_seeds: int = 3
+    max_joint_chance: float = 1e-11
     min_share: float = 0.4
     min_words: int = 8
     enough_words: int = 12
@@ -116,31 +117,41 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return counts
 
 
+def _lengthened(grams: np.ndarray, next_words: np.ndarray) -> np.ndarray:
+    return scrambled(scrambled(grams) + next_words)
+
+
+def _seeds_of(hashes: np.ndarray, surprises: np.ndarray, rules: Rules) -> tuple[list[tuple], np.ndarray]:
+    """An item's seeds as ``(hash, offset, length)``, and its keys for the filter.
+
+    The keys are the hashes of the seeds and of their beginnings, and the complement of each whole seed's.
+    """
+    sums, longest = np.cumsum(np.append(0, surprises)), max(min(rules.min_words, len(hashes)), rules.seed_words)
+    grams, seeds, keys = rolling_hashes(hashes, rules.seed_words), [], []
+    offsets = np.arange(len(grams))
+    for length in range(rules.seed_words, longest + 1):
+        rare = (np.exp(sums[offsets] - sums[offsets + length]) <= rules.max_chance) | (length == longest)
+        seeds += [(*seed, length) for seed in zip(grams[rare].view(np.int64).tolist(), offsets[rare].tolist())]
+        keys += [grams, ~grams[rare]]
+        goes_on = ~rare & (offsets + length < len(hashes))
+        offsets = offsets[goes_on]
+        grams = _lengthened(grams[goes_on], hashes[offsets + length])
+    return seeds, np.concatenate(keys).view(np.int64)
+
+
 def _analysed(items: DataFrame, counts: np.ndarray, rules: Rules) -> DataFrame:
-    """Each distinct ``item`` with its ``words``, and its n-``grams`` with their chances."""
+    """Each distinct ``item`` with its ``words``, their ``surprises`` in nats, its ``seeds`` and its ``keys``."""
     surprise = np.log((counts.sum() + len(counts)) / (counts + 1))
 
     def analyse(texts: list[str]) -> Iterator[tuple]:
         for text in texts:
             hashes = Words.of([text], letters_and_digits).hashes()
-            sums = np.cumsum(np.append(0, surprise[_frequency_cells(hashes)]))
-            chances = np.exp(sums[: -rules.seed_words] - sums[rules.seed_words :])
-            grams = rolling_hashes(hashes, rules.seed_words).view(np.int64).tolist()
-            yield hashes.view(np.int64), list(zip(grams, range(len(grams)), chances.tolist()))
-
-    result = "words array<long>, grams array<struct<seed: long, offset: long, chance: double>>"
-    distinct = items.select("item", "text").distinct()
-    return distinct.select("item", per_text("text", analyse, result).alias("found")).select("item", "found.*")
+            surprises = surprise[_frequency_cells(hashes)]
+            yield hashes.view(np.int64), surprises, *_seeds_of(hashes, surprises, rules)
 
-
-def _seeds(analysed: DataFrame, rules: Rules) -> DataFrame:
-    grams = analysed.select("item", F.inline("grams"))
-    sharing = grams.groupBy("seed").agg(F.count_distinct("item").alias("sharing"))
-    in_template, of_item = F.col("sharing") > rules.template_items, Window.partitionBy("item")
-    ranks = [F.dense_rank().over(of_item.orderBy(*first, "chance", "seed")) for first in ([], [in_template])]
-    rare = (F.col("chance") <= rules.max_chance) | (F.col("rank") <= rules.min_seeds)
-    ranked = lookup(grams, sharing, "seed").withColumn("rank", F.least(*ranks))
-    return ranked.where(rare).select("seed", "item", "offset")
+    seeds = "seeds array<struct<seed: long, offset: long, length: int>>"
+    found = per_text("text", analyse, f"words array<long>, surprises array<double>, {seeds}, keys array<long>")
+    return items.select("item", "text").distinct().select("item", found.alias("found")).select("item", "found.*")
 
 
 def _by_passage(seeds: DataFrame) -> DataFrame:
@@ -148,55 +159,73 @@ def _by_passage(seeds: DataFrame) -> DataFrame:
 
     Seeds that lie alike in the same items have the same holders, and ``passage`` is the hash of these.
     """
-    places = seeds.groupBy("seed").agg(F.sort_array(F.collect_list(F.struct("item", "offset"))).alias("places"))
+    sorted_places = F.sort_array(F.collect_list(F.struct("item", "offset")))
+    places = seeds.groupBy("seed", "length").agg(sorted_places.alias("places"))
     offset = F.col("places")[0]["offset"]
     holders = F.transform("places", lambda at: F.struct(at["item"].alias("item"), (at["offset"] - offset).alias("shift")))
-    held = places.select("seed", offset.alias("offset"), holders.alias("holders"))
+    held = places.select("seed", "length", offset.alias("offset"), holders.alias("holders"))
     return held.withColumn("passage", F.xxhash64("holders"))
 
 
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    cells = [F.shiftright("seed", shift).bitwiseAND((1 << _FILTER_BITS) - 1) for shift in _FILTER_SHIFTS]
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("cell") % 64).cast("int"))
-    words = seeds.select(F.explode(F.array(*cells)).alias("cell")).groupBy(F.shiftright("cell", 6).alias("word"))
-    table, bits = words.agg(F.bit_or(bit).alias("bits")).toArrow(), np.zeros(1 << (_FILTER_BITS - 6), np.int64)
-    bits[table["word"].to_numpy()] = table["bits"].to_numpy()
-    return bits
-
-
-def _possible_seeds(texts: list[str], bits: np.ndarray, seed_words: int) -> list[list[tuple[int, int]]]:
-    """For each text, the n-grams that pass the filter, with their word positions."""
+def _possible_seeds(texts: list[str], keys: BloomFilter, seed_words: int) -> list[list[tuple[int, int]]]:
+    """For each text, the n-grams that pass as seeds, with their word positions. Only a seed's beginning is lengthened."""
     words, hits = Words.of(texts, letters_and_digits), [[] for _ in texts]
-    grams = rolling_hashes(words.hashes(), seed_words).view(np.int64)
-    found = np.arange(len(grams))
-    for shift in _FILTER_SHIFTS:
-        cells = grams[found] >> shift & (1 << _FILTER_BITS) - 1
-        found = found[bits[cells >> 6] >> (cells & 63) & 1 == 1]
-    bounds = words.bounds.tolist()
-    for at, text in zip(found.tolist(), (np.searchsorted(bounds, found, "right") - 1).tolist()):
-        if at + seed_words <= bounds[text + 1]:
-            hits[text].append((int(grams[at]), at - bounds[text]))
+    hashes, length = words.hashes(), seed_words
+    grams = rolling_hashes(hashes, length)
+    places = keys.passing(grams)
+    grams = grams[places]
+    while len(places):
+        owners = np.searchsorted(words.bounds, places, "right") - 1
+        room, whole = words.bounds[owners + 1] - places, keys.passing(~grams)
+        whole = whole[room[whole] >= length]
+        positions = (places - words.bounds[owners])[whole]
+        for text, *hit in zip(owners[whole].tolist(), grams[whole].view(np.int64).tolist(), positions.tolist()):
+            hits[text].append(tuple(hit))
+        places, grams = places[room > length], grams[room > length]
+        grams, length = _lengthened(grams, hashes[places + length]), length + 1
+        known = keys.passing(grams)
+        places, grams = places[known], grams[known]
     return hits
 
 
-def _leaks(documents: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
-    """``(KEY, doc_id, leaks)`` for the documents that have any."""
+def _candidates(documents: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+    """``(KEY, candidates)``: the items that a document is to be aligned with, and where."""
     counts = summed(documents.select(utf8("text").alias("body")), _word_counts, 1 << _FREQUENCY_BITS)
     analysed = materialise(_analysed(items, counts, rules))
-    seeds = materialise(_by_passage(_seeds(analysed, rules)))
-    scan = partial(_possible_seeds, bits=_seed_filter(seeds), seed_words=rules.seed_words)
-    hits = per_text("row.text", scan, "array<struct<seed: long, position: long>>").alias("hits")
-    suspects = materialise(keyed(documents).select(*KEY, "row.doc_id", "row.text", hits).where(F.size("hits") > 0))
+    seeds = materialise(_by_passage(analysed.select("item", F.inline("seeds"))))
+    scan = partial(_possible_seeds, keys=BloomFilter.of(analysed.select(F.explode("keys"))), seed_words=rules.seed_words)
+    found = per_text("row.text", scan, "array<struct<seed: long, position: long>>").alias("hits")
+    hits = materialise(keyed(documents).select(*KEY, found).select(*KEY, F.inline("hits")))
 
     # A diagonal is the word position at which the item would begin if the seed were part of a copy.
-    diagonals = F.collect_set(F.col("position") - F.col("offset")).alias("diagonals")
-    seeded = lookup(suspects.select(*KEY, F.inline("hits")), seeds.select("seed", "passage", "offset"), "seed")
+    offset, shift = F.col("offset"), F.col("shift")
+    seeded = lookup(hits, seeds.drop("holders"), "seed").groupBy(*KEY, "passage").agg(
+        F.collect_set(F.col("position") - offset).alias("diagonals"),
+        F.array_distinct(F.flatten(F.collect_set(F.sequence(offset, offset + F.col("length") - 1)))).alias("covered"),
+    )
     holders = seeds.dropDuplicates(["passage"]).select("passage", F.inline("holders"))
-    held = lookup(materialise(seeded.groupBy(*KEY, "passage").agg(diagonals)), materialise(holders), "passage")
-    shifted = F.transform("diagonals", lambda diagonal: diagonal - F.col("shift"))
-    per_item = held.groupBy(*KEY, "item").agg(F.array_distinct(F.flatten(F.collect_list(shifted))).alias("diagonals"))
-    pairs = lookup(per_item, analysed.select("item", "words"), "item", profile=held)
-    candidates = pairs.groupBy(*KEY).agg(F.collect_list(F.struct("item", "words", "diagonals")).alias("candidates"))
+    held = lookup(materialise(seeded), materialise(holders), "passage")
+    shifted = {"diagonals": lambda diagonal: diagonal - shift, "covered": lambda place: place + shift}
+    per_item = held.groupBy(*KEY, "item").agg(
+        *[F.array_distinct(F.flatten(F.collect_list(F.transform(name, move)))).alias(name) for name, move in shifted.items()]
+    )
+    pairs = lookup(per_item, analysed.select("item", "words", "surprises"), "item", profile=held)
+    surprise = F.aggregate("covered", F.lit(0.0), lambda total, place: total + F.get("surprises", place.cast("int")))
+    covers_enough = F.size("covered") >= F.least(F.size("words"), F.lit(rules.min_words))
+    confirmed = pairs.where(covers_enough | (F.exp(-surprise) <= rules.max_joint_chance))
+    return confirmed.groupBy(*KEY).agg(F.collect_list(F.struct("item", "words", "diagonals")).alias("candidates"))
+
+
+def _leaks(documents: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+    """``(KEY, doc_id, leaks)`` for the documents that have any."""
+    candidates = settled(documents.sparkSession, lambda: _candidates(documents, items, rules))
+    wanted_texts = BloomFilter.of(candidates.select("text_hash"))
+
+    @F.arrow_udf("boolean")
+    def may_be_wanted(hashes: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(wanted_texts.passing(hashes.to_numpy()), minlength=len(hashes)) > 0)
+
+    suspects = keyed(documents).select(*KEY, "row.doc_id", "row.text").where(may_be_wanted.asNondeterministic()("text_hash"))
 
     @F.arrow_udf("array<struct<item: long, score: double, points: long, start: long, end: long>>")
     def align(bodies: pa.Array, wanted: pa.Array) -> pa.Array:
@@ -218,7 +247,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: Rules = Rules(
     up to ``end`` are the aligned passage; of equally good ones, the first. Case and punctuation are ignored.
 
     Null and empty texts match nothing, and neither do items of fewer words than a seed. Null ids are carried along,
-    repeated documents are repeated in the result, and repeated items count once. Other columns are ignored.
+    repeated documents are repeated in the result, and repeated items count once. Texts of any length are read whole.
+    Other columns are ignored, and if either table is empty so is the result.
     """
     items = _numbered(benchmark)
     leaks = settled(documents.sparkSession, lambda: _leaks(documents, items, rules)).select("doc_id", F.inline("leaks"))

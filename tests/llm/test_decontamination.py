@@ -8,6 +8,8 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from paceline.llm import decontamination
+from paceline.llm.bloom import BloomFilter
 from paceline.llm.decontamination import GAP, MATCH, MISMATCH, Rules, drop_leaked, find_leaks, smith_waterman
 from tests.building import frame, rows_of
 from tests.llm.corpus import documents, prose
@@ -83,3 +85,39 @@ def test_a_passage_that_many_items_share_is_found_for_each_of_them(spark, at_sca
 def test_a_seed_never_spans_two_documents(spark):
     corpus = documents(spark, ["one two", "three", "one two three"]).coalesce(1)
     assert rows_of(find_leaks(corpus, frame(spark, [(1, "One, two, three!")], ITEMS)), "doc_id") == [(2,)]
+
+
+def test_of_two_equally_good_passages_the_first_is_reported(spark):
+    item = prose("tie", 20).rstrip(".")
+    found = find_leaks(documents(spark, [f"{item} {prose(1, 900, 'bb')} {item}"]), frame(spark, [(1, item)], ITEMS))
+    assert rows_of(found, "start", "end") == [(0, len(item))]
+
+
+def test_items_of_common_words_lose_no_verbatim_run_and_few_edited_ones(spark):
+    rng = random.Random(8)
+
+    def common(count: int) -> list[str]:
+        return [f"w{number}" for number in rng.choices(range(60), k=count)]
+
+    items = [common(60) for _ in range(20)] + [common(20), common(5)]
+    runs = [(n % 20, items[n % 20][n % 49 : n % 49 + 12]) for n in range(98)] + [(20, items[20][7:15]), (21, items[21])]
+    changed = [(n % 20, edited(rng, " ".join(items[n % 20][9:40]), [0.1, 0.2, 0.3][n % 3]).split()) for n in range(240)]
+    copies = [(item, common(30) + run + common(30)) for item, run in runs + changed]
+    corpus = documents(spark, [" ".join(words) for words in [*(w for _, w in copies), *(common(5000) for _ in range(200))]])
+    found = set(rows_of(find_leaks(corpus, frame(spark, list(enumerate(map(" ".join, items))), ITEMS)), "doc_id", "item_id"))
+    leaks = [(n, k) for n, (k, w) in enumerate(copies) if plain_points(items[k], w) >= Rules().points_needed(len(items[k]))]
+    assert [n for n, _ in leaks[:100]] == list(range(100)) and found.issuperset(leaks[:100])
+    for share in range(3):
+        assert np.mean([leak in found for leak in leaks[100:] if (leak[0] - 100) % 3 == share]) >= 0.9
+
+
+def test_many_unrelated_items_send_hardly_any_text_to_the_alignment(spark):
+    items = frame(spark, [(n, prose(f"item {n}", 50)) for n in range(10_000)], ITEMS)
+    corpus = documents(spark, [prose(n, 400) for n in range(2000)])
+    assert decontamination._candidates(corpus, decontamination._numbered(items), Rules()).count() < 20
+
+
+def test_a_filter_passes_its_own_hashes_and_grows_with_them(spark):
+    hashes = spark.range(400_000).selectExpr("xxhash64(id) AS key", "id")
+    passing = BloomFilter.of(hashes.where("id < 200000").select("key")).passing(hashes.toArrow()["key"].to_numpy())
+    assert passing[:200_000].tolist() == list(range(200_000)) and len(passing) < 200_100
