@@ -2,7 +2,8 @@
 
 The reader checks every gzip member and every record. After a failed check it searches for the next member or
 version line that passes, and reports the bytes in between as a *gap*. Records and gaps account for every byte.
-A member that holds many records and breaks off still gives those before the break.
+A member of any size is scanned while it is inflated, and one that holds many records and is cut off or corrupt still
+gives those that pass their own checks.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
 from functools import partial
-from itertools import takewhile
+from itertools import chain, pairwise
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -32,7 +34,8 @@ from paceline.operators.skew import lookup_counted
 from paceline.session import materialise, scratch_scope
 
 RECORD_ID_PREFIX = "urn:page:"
-MAX_MEMBER_BYTES = 1 << 30
+# A record becomes one value, which Spark limits to 2 GB. A longer stated length is taken for damage.
+MAX_RECORD_BYTES = 1 << 30
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -44,16 +47,22 @@ _ENCODING = re.compile(rb"\r\n(?:transfer|content)-encoding:", re.IGNORECASE)
 _REQUIRED_ONCE = ("warc-type", "warc-record-id", "content-length")
 _MAX_HEADER_BYTES = 1 << 20
 _INFLATE_STEP = 1 << 13
+_WINDOW_BYTES = 16 << 20
+_TRUNCATED = "truncated record"
 _OUTPUT_BYTES = 4 << 20
 
 _ENTRIES = (
     "archive string, offset long, length long, problem string, record_type string, record_id string, url string, "
-    "date string, refers_to string, payload_digest string, payload_bytes long, payload binary"
+    "date string, refers_to string, payload_digest string, payload_bytes long, payload binary, has_digest boolean, "
+    "rescued boolean"
 )
 
 
 class Entry(NamedTuple):
-    """A record, or a gap if it has a ``problem``. The payload of a gap is its raw bytes."""
+    """A record, or a gap if it has a ``problem``. The payload of a gap is its raw bytes.
+
+    A ``rescued`` record is from a gzip member whose checksum is lost or wrong, so nothing vouches for its header.
+    """
 
     offset: int
     length: int
@@ -66,6 +75,8 @@ class Entry(NamedTuple):
     payload_digest: str | None = None
     payload_bytes: int | None = None
     payload: bytes | None = None
+    has_digest: bool = False
+    rescued: bool = False
 
     def weight(self) -> int:
         """Roughly the bytes that the entry takes in memory."""
@@ -73,11 +84,15 @@ class Entry(NamedTuple):
 
 
 class _Damaged(Exception):
-    """A check failed. The message says which, and ``rescued`` are the records that lie before the damage."""
+    """A check failed, and the message says which."""
 
-    def __init__(self, problem: str, rescued: Sequence[Entry] = ()):
-        super().__init__(problem)
-        self.rescued = rescued
+
+class _Reading(NamedTuple):
+    """The ``entries`` in the next ``length`` bytes, and the ``problem`` with the bytes after those, if there is one."""
+
+    length: int
+    entries: Iterable[Entry]
+    problem: str | None = None
 
 
 def _labelled_sha1(data: bytes) -> str:
@@ -139,11 +154,11 @@ def _record_at(data: bytes, start: int) -> Entry:
         raise _Damaged("no record starts here")
     header_end = data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
     if header_end < 0:
-        raise _Damaged("truncated record")
+        raise _Damaged(_TRUNCATED if len(data) < start + _MAX_HEADER_BYTES else "malformed header")
     fields = _header_fields(data[version.end() : header_end])
     block_end = header_end + len(_BLANK_LINE) + int(fields["content-length"])
     if not data.startswith(_BLANK_LINE, block_end):
-        raise _Damaged("truncated record" if block_end + len(_BLANK_LINE) > len(data) else "wrong content length")
+        raise _Damaged(_TRUNCATED if block_end + len(_BLANK_LINE) > len(data) else "wrong content length")
     block = data[header_end + len(_BLANK_LINE) : block_end]
     http, payload = b"", block
     # No digest covers the header, so a response is also known by its status line.
@@ -166,69 +181,126 @@ def _record_at(data: bytes, start: int) -> Entry:
                 raise _Damaged("payload digest mismatch")
     named = ("warc-type", "warc-record-id", "warc-target-uri", "warc-date", "warc-refers-to")
     values = [fields[name].strip("<>") if name in fields else None for name in named]
-    return Entry(start, block_end + len(_BLANK_LINE) - start, None, *values, sha1, size, payload)
+    length = block_end + len(_BLANK_LINE) - start
+    return Entry(start, length, None, *values, sha1, size, payload, has_digest=bool(block_digest or digest))
+
+
+def _inflate(data: bytes, start: int, bytewise_from: int | None = None) -> Iterator[tuple[bytes, int]]:
+    """The content of a gzip member in pieces, each with the position reached. A step that fails gives nothing."""
+    inflater, position = zlib.decompressobj(wbits=31), start
+    while not inflater.eof:
+        size = _INFLATE_STEP if bytewise_from is None or position < bytewise_from else 1
+        if not (step := data[position : position + size]):
+            raise _Damaged("truncated gzip member")
+        try:
+            piece = inflater.decompress(step)
+        except zlib.error:
+            raise _Damaged("corrupt gzip member") from None
+        position += len(step) - len(inflater.unused_data)
+        yield piece, position
+
+
+def _scan_pieces(pieces: Iterable[bytes]) -> Iterator[Entry]:
+    """The entries of plain records that come in pieces, of which only a window and the open record are held."""
+    rest, origin, waiting, size = b"", 0, [], 0
+    for piece in chain(pieces, [None]):
+        waiting.append(piece or b"")
+        size += len(waiting[-1])
+        if piece is None or size >= max(_WINDOW_BYTES, len(rest) // 2):
+            window, done = b"".join([rest, *waiting]), 0
+            for entry in _scan(window, gzipped=False, is_whole=piece is None or len(rest) > MAX_RECORD_BYTES):
+                done = entry.offset + entry.length
+                yield entry._replace(offset=origin + entry.offset) if origin else entry
+            rest, origin, waiting, size = window[done:], origin + done, [], 0
+
+
+def _input_for(data: bytes, start: int, size: int) -> int:
+    """How many bytes of a gzip member it takes to get ``size`` bytes of its content."""
+    inflater, position = zlib.decompressobj(wbits=31), start
+    while size:
+        step = data[position : position + _INFLATE_STEP]
+        size -= len(inflater.decompress(step, size))
+        position += len(step) - len(inflater.unconsumed_tail)
+    return position - start
 
 
-def _before_the_break(data: bytes, start: int, inflated: bytes) -> list[Entry]:
-    """The leading records of a member that breaks off. Their place is the part of the member that it takes to get them.
+def _rescue(data: bytes, start: int, failed_at: int, problem: str) -> _Reading:
+    """The records of a damaged member. Their place is the part of the member that it takes to get them.
 
-    The member's checksum is lost, so a record has to pass its own checks and be followed by the start of another.
+    The member's checksum is lost. So a record must have a neighbour and pass a digest; one without a digest must lie
+    before any sign of damage and be followed by the start of another.
     """
 
-    def is_whole(entry: Entry) -> bool:
-        return not entry.problem and bool(_VERSION_LINE.match(inflated, entry.offset + entry.length))
+    def pieces() -> Iterator[bytes]:
+        with suppress(_Damaged):
+            yield from (piece for piece, _ in _inflate(data, start, failed_at))
 
-    records = list(takewhile(is_whole, scan_archive(inflated, gzipped=False))) if _VERSION_LINE.match(inflated) else []
-    if not records:
-        return []
-    inflater = zlib.decompressobj(wbits=31)
-    inflater.decompress(memoryview(data)[start:], records[-1].offset + records[-1].length)
-    length = len(data) - max(len(inflater.unconsumed_tail), 1) - start
-    return [record._replace(offset=start, length=length) for record in records]
+    def records() -> Iterator[Entry]:
+        intact = True
+        for entry, following in pairwise(chain(_scan_pieces(pieces()), [None])):
+            followed = following and (not following.problem or _VERSION_LINE.match(following.payload))
+            intact = intact and not entry.problem
+            if not entry.problem and (followed or entry.offset if entry.has_digest else followed and intact):
+                yield entry
 
+    needed = max((record.offset + record.length - 1 for record in records()), default=0)
+    length = min(_input_for(data, start, needed), len(data) - start - 1)
+    rescued = (record._replace(offset=start, length=length, rescued=True) for record in records())
+    return _Reading(length, rescued, problem)
 
-def _member_at(data: bytes, start: int) -> list[Entry]:
-    """The entries within a gzip member. All have the member's place, as they cannot be reached without it."""
-    inflater, parts, position, room = zlib.decompressobj(wbits=31), [], start, MAX_MEMBER_BYTES
-    while not inflater.eof:
-        if position >= len(data) or room < 0:
-            problem = "truncated gzip member" if room >= 0 else "oversized gzip member"
-            raise _Damaged(problem, _before_the_break(data, start, b"".join(parts)))
-        step = data[position : position + _INFLATE_STEP]
-        try:
-            parts.append(inflater.decompress(step))
-        except zlib.error:
-            raise _Damaged("corrupt gzip member") from None
-        position, room = position + len(step), room - len(parts[-1])
-    length = position - len(inflater.unused_data) - start
-    entries = [entry._replace(offset=start, length=length) for entry in scan_archive(b"".join(parts), gzipped=False)]
-    if entries and all(entry.problem for entry in entries):
-        raise _Damaged(entries[0].problem)
-    return entries or [Entry(start, length)]
 
+def _member_at(data: bytes, start: int) -> _Reading:
+    """The entries within a gzip member. All have the member's place, as they cannot be reached without it.
 
-def scan_archive(data: bytes, gzipped: bool = True) -> Iterator[Entry]:
-    """The records and gaps of an archive, in order. With ``gzipped``, gzip members may stand among plain records."""
+    A large member is inflated twice: first to find its end and check it, then to be scanned.
+    """
+    pieces, size, end = [], 0, start
+    try:
+        for piece, end in _inflate(data, start):
+            size += len(piece)
+            pieces += [piece] if size <= _WINDOW_BYTES else []
+    except _Damaged as failure:
+        return _rescue(data, start, end, str(failure))
+    found = _scan_pieces(pieces if size <= _WINDOW_BYTES else (piece for piece, _ in _inflate(data, start)))
+    if size <= _WINDOW_BYTES and (found := list(found)) and all(entry.problem for entry in found):
+        return _Reading(0, [], found[0].problem)
+    return _Reading(end - start, (entry._replace(offset=start, length=end - start) for entry in found))
+
+
+def _plain_at(data: bytes, start: int) -> _Reading:
+    try:
+        record = _record_at(data, start)
+    except _Damaged as failure:
+        return _Reading(0, [], str(failure))
+    return _Reading(record.length, [record])
+
+
+def _scan(data: bytes, gzipped: bool, is_whole: bool) -> Iterator[Entry]:
+    """Unless ``data`` ``is_whole``, the scan stops before a record or a gap that may go on beyond it."""
     starts, position, gap = _ANY_START if gzipped else _VERSION_LINE, 0, None
     while position < len(data):
-        try:
-            is_member = gzipped and data.startswith(_GZIP_MAGIC, position)
-            entries, problem = _member_at(data, position) if is_member else [_record_at(data, position)], None
-        except _Damaged as failure:
-            entries, problem = failure.rescued, str(failure)
-        if entries:
+        read = _member_at if gzipped and data.startswith(_GZIP_MAGIC, position) else _plain_at
+        length, entries, problem = read(data, position)
+        if length:
             if gap:
                 yield gap._replace(length=position - gap.offset, payload=data[gap.offset : position])
-            yield from (entry for entry in entries if entry.problem or entry.record_type)
-            position, gap = position + entries[0].length, None
+            yield from entries
+            position, gap = position + length, None
+        if problem == _TRUNCATED and not is_whole:
+            return
         if problem:
             gap = gap or Entry(position, 0, problem)
             following = starts.search(data, position + 1)
             position = following.start() if following else len(data)
-    if gap:
+    if gap and is_whole:
         yield gap._replace(length=len(data) - gap.offset, payload=data[gap.offset :])
 
 
+def scan_archive(data: bytes) -> Iterator[Entry]:
+    """The records and gaps of an archive, in order. Gzip members may stand among plain records."""
+    return _scan(data, gzipped=True, is_whole=True)
+
+
 def _members(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One gzip member per record, without its last byte, which is 0.
 
@@ -296,9 +368,11 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.format("binaryFile").load(location).select("path", "content").mapInArrow(entries, _ENTRIES)
 
 
-def salvage_archives(spark: SparkSession, location: str, quarantine: str) -> DataFrame:
+def salvage_archives(spark: SparkSession, location: str, quarantine: str, with_payloads: bool = True) -> DataFrame:
     """The sound records of the archives at ``location``. Their gaps are logged in the new table ``quarantine``."""
-    entries = materialise(read_archives(spark, location))
-    gaps = entries.where(F.col("problem").isNotNull())
-    gaps.select("archive", "offset", "length", "problem", F.col("payload").alias("content")).write.parquet(quarantine)
-    return entries.where(F.col("problem").isNull()).drop("problem")
+    is_gap = F.col("problem").isNotNull()
+    payload = F.when(is_gap | F.lit(with_payloads), F.col("payload"))
+    entries = materialise(read_archives(spark, location).withColumn("payload", payload))
+    gaps = entries.where(is_gap).select("archive", "offset", "length", "problem", F.col("payload").alias("content"))
+    gaps.write.parquet(quarantine)
+    return entries.where(~is_gap).drop("problem", *([] if with_payloads else ["payload"]))

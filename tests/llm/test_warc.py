@@ -116,11 +116,27 @@ def test_an_archive_gzipped_as_a_whole_keeps_the_records_before_any_cut(level):
         assert gaps[0].problem == "truncated gzip member"
 
 
-def test_an_oversized_member_keeps_its_first_records_and_the_next_member_is_read(monkeypatch):
-    monkeypatch.setattr(warc, "MAX_MEMBER_BYTES", len(b"".join(RECORDS[:2])) + 20)
+@pytest.mark.parametrize("window", [1, 7, 700, 2000])
+def test_a_member_of_many_windows_loses_no_record(monkeypatch, window):
+    monkeypatch.setattr(warc, "_WINDOW_BYTES", window)
     monkeypatch.setattr(warc, "_INFLATE_STEP", 8)
-    payloads, (gap,) = scanned(gzip.compress(b"".join(RECORDS[:4]), mtime=0) + MEMBERS[4])
-    assert (payloads, gap.problem) == ([*PAYLOADS[:2], PAYLOADS[4]], "oversized gzip member")
+    monkeypatch.setattr(warc, "MAX_RECORD_BYTES", 2000)
+    nesting = warc.encode_record("urn:test:9", None, DATE, RECORDS[0])
+    content = b"".join([*RECORDS[:2], nesting, b"junk", *RECORDS[2:4]])
+    payloads, (gap,) = scanned(gzip.compress(content, mtime=0) + MEMBERS[4])
+    assert (payloads, gap.payload) == ([*PAYLOADS[:2], RECORDS[0], *PAYLOADS[2:]], b"junk")
+
+
+def test_a_corrupt_byte_in_an_archive_gzipped_as_a_whole_costs_no_record_before_it():
+    bodies = [prose(n, 60).encode() for n in range(200)]
+    content = b"".join(warc.encode_record(f"urn:test:{n}", None, DATE, body) for n, body in enumerate(bodies))
+    archive = gzip.compress(content, mtime=0)
+    for at in [len(archive) - 2, len(archive) - 200, *range(2000, len(archive), 1500)]:
+        damaged = archive[:at] + bytes([archive[at] ^ 0x55]) + archive[at + 1 :]
+        before = zlib.decompressobj(wbits=31).decompress(archive[:at]).count(b"WARC/1.1\r\n") - 1
+        payloads, gaps = scanned(damaged)
+        assert payloads[:before] == bodies[:before] and set(payloads) <= set(bodies) and gaps
+        assert all(entry.rescued for entry in warc.scan_archive(damaged) if not entry.problem)
 
 
 def test_gaps_are_logged_and_records_returned(spark, tmp_path):
