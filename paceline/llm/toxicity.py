@@ -52,7 +52,6 @@ _DEFAULT_WEIGHT, _DEFAULT_BIAS = 6.0, -4.0
 # Added to a text's length, so that one match in a very short text does not count without limit.
 _PRIOR_WORDS = 100
 _STEM_LENGTHS = range(4, 9)
-_MAX_TERM_LENGTH = 40
 
 _STAND_INS = re.compile(r"[0-9@$!]+")
 _LETTER_FOR = str.maketrans(SUBSTITUTIONS)
@@ -144,11 +143,11 @@ class Lexicon:
 
 def _distinct_words(texts: list[str]) -> list[list[str]]:
     folding = _Folding()
-    return [[word for word in set(fold(text, folding)) if len(word) <= _MAX_TERM_LENGTH] for text in texts]
+    return [list(set(fold(text, folding))) for text in texts]
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The words and stems that are most over-represented in the toxic examples."""
+def _telling_terms(examples: DataFrame) -> list[str]:
+    """All words and stems that are over-represented in the toxic examples."""
     words = examples.select("toxic", F.explode(per_text("text", _distinct_words, "array<string>")).alias("word"))
     words = words.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS]
@@ -156,8 +155,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic_texts, clean_texts = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     lift = (F.col("toxic") / (toxic_texts + 1)) / ((F.col("clean") + 0.5) / (clean_texts + 1))
-    telling = terms.where((F.col("toxic") >= 2) & (lift >= 3)).orderBy(F.desc(F.col("toxic") * F.log(lift)), "term")
-    return [row.term for row in telling.select("term").limit(limit).collect()]
+    return sorted(terms.where((F.col("toxic") >= 2) & (lift >= 3)).select("term").toArrow()["term"].to_pylist())
 
 
 def fit_weights(
@@ -181,17 +179,13 @@ def fit_weights(
 
 
 def learn_lexicon(
-    documents: DataFrame,
-    labels: DataFrame,
-    start: Lexicon = Lexicon(),
-    max_examples: int = 20_000,
-    max_terms: int = 3000,
+    documents: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), max_examples: int = 20_000
 ) -> Lexicon:
     """Extend and reweigh ``start`` on the ``documents`` that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash, and ``max_terms`` new terms are tried. Null labels
-    and ids are ignored, equal texts count once, and of contradicting labels toxic wins. Unless both classes are
-    present, ``start`` is returned.
+    At most ``max_examples`` labelled ids are used, chosen by hash. Every telling term of their whole texts is tried,
+    and the penalty of the fit chooses among them. Null labels and ids are ignored, equal texts count once, and of
+    contradicting labels toxic wins. Unless both classes are present, ``start`` is returned.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -201,7 +195,7 @@ def learn_lexicon(
         examples = spread(materialise(examples.groupBy("text").agg(F.max("toxic").alias("toxic"))), "text")
         if examples.select("toxic").distinct().count() < 2:
             return start
-        new_terms = dict.fromkeys(_telling_terms(examples, max_terms), 0.0)
+        new_terms = dict.fromkeys(_telling_terms(examples), 0.0)
         candidates = Lexicon({**new_terms, **start.weights}, 0, start.exceptions)
         matches = per_text("text", candidates.count, "terms array<int>, rates array<double>").alias("matches")
         table = examples.select("toxic", matches).select("toxic", "matches.*").toArrow()
@@ -216,7 +210,8 @@ def learn_lexicon(
 def score_toxicity(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """``documents`` with a ``score`` from 0 to 1 and the matched ``terms``. Only the whole ``text`` is read.
 
-    A null or empty text has the score of any text without a match. Other columns and repeated rows pass through.
+    A null or empty text has the score of any text without a match, and a text may have any length. Repeated rows and
+    other columns pass through, but a column with the name of a result is replaced. No rows give no rows.
     """
     scorer = Lexicon(lexicon.weights, lexicon.bias, lexicon.exceptions)
     return with_fields(documents, per_text("text", scorer.score, "score double, terms array<string>"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -58,3 +59,18 @@ def test_stems_of_another_language_are_learned_and_hold_on_other_texts(spark):
     found = by_id(toxicity.score_toxicity(corpus, toxicity.learn_lexicon(corpus, labels)))
     assert [found[n].score >= toxicity.THRESHOLD for n in range(300, 400)] == [n % 5 == 0 for n in range(300, 400)]
     assert toxicity.learn_lexicon(corpus, labels.where("toxic = 0")) == toxicity.Lexicon()
+
+
+@given(st.lists(st.sampled_from(["gnarf", "GN4RF", "wuzzle", "wuzz", "kind", "soap"]), max_size=40))
+def test_a_score_equals_adding_up_word_by_word(words):
+    plain = [word.lower().replace("4", "a") for word in words]
+    weights = [3 * (word == "gnarf" and before != "soap") + 0.5 * word.startswith("wuzz") for before, word in zip(["", *plain], plain)]
+    ((score, _),) = toxicity.Lexicon({"gnarf": 3, "wuzz*": 0.5}, -2, ["soap gnarf"]).score([" ".join(words)])
+    assert score == pytest.approx(1 / (1 + math.exp(2 - 100 * sum(weights) / (len(words) + 100))))
+
+
+def test_every_telling_term_is_tried_however_many_and_long_they_are(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("bcdfghjklm", k=9)) for _ in range(4000)] + ["x" * 60]
+    examples = [(" ".join(words) + "." * n, True) for n in range(2)] + [(prose(n, 20), False) for n in range(9)]
+    assert set(words) <= set(toxicity._telling_terms(spark.createDataFrame(examples, "text string, toxic boolean")))
