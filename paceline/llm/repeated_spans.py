@@ -159,7 +159,7 @@ def _ranges_in_pieces(candidates: DataFrame, texts: DataFrame, search: _Search)
     place = [F.first(name).alias(name) for name in (*KEY, "start", "length")]
     distinct = candidates.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), *place)
     wanted = F.collect_list(F.struct("start", "length", "anchor", "content", "copies")).alias("wanted")
-    sources = texts.join(distinct.groupBy(*KEY).agg(wanted), KEY).select("body", "wanted")
+    sources = texts.dropDuplicates(KEY).join(distinct.groupBy(*KEY).agg(wanted), KEY).select("body", "wanted")
     bodies = materialise(sources.mapInArrow(_bodies_of, _BODIES))
 
     def indexed(pieces: DataFrame) -> DataFrame:
@@ -210,7 +210,8 @@ def find_repeated_spans(
     does not change the result.
 
     A null text is empty, and a text shorter than ``min_bytes`` is kept. Every row is a document of its own, even
-    with a null or repeated id, so repeated rows remove each other. Other columns pass through.
+    with a null or repeated id, so repeated rows remove each other. A text may have any length. Other columns pass
+    through, but one with the name of a result is replaced. No rows give no rows.
     """
     if not 2 <= min_bytes <= 2000 or anchor_bytes + 2 * _SHARD_BYTES > MAX_SYMBOLS:
         raise ValueError("min_bytes must be from 2 to 2000, and anchor_bytes must leave room in a shard.")

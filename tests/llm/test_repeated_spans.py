@@ -68,3 +68,9 @@ def test_cut_texts_keep_whole_characters_and_empty_ones_go(spark):
     assert rows_of(remove_repeated_spans(documents(spark, texts)), "doc_id", "text") == [
         (0, "left  right"), (1, "other  side"), (3, None), (4, "short")
     ]
+
+
+def test_a_flood_of_equal_rows_is_indexed_once(spark):
+    flood = spark.range(12_000).selectExpr("7L AS doc_id", f"'{prose(1, 60)}' AS text")
+    found = find_repeated_spans(flood.union(documents(spark, [prose(2, 60)]).select("doc_id", "text")))
+    assert rows_of(found.groupBy("doc_id", "kept").count()) == [(0, prose(2, 60).encode(), 1), (7, b"", 12_000)]
