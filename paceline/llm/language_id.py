@@ -146,13 +146,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the whole ``text`` is read. The score of a mixed document is its main language's share, and that of any other
     the probability of its language. A text that is null or has no letter is ``und`` with score 0, and so is every text
-    if the model knows no language. A tie goes to the first name. Other columns and repeated rows pass through.
+    if the model knows no language. A tie goes to the first name, and a text may have any length. Repeated rows and
+    other columns pass through, but a column with the name of a result is replaced. No rows give no rows.
     """
     return with_fields(documents, per_text("text", model.predict, _RESULT))
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The ``documents`` that have a main language by :func:`identify_languages`, which fills in a null ``lang``."""
+    """The ``documents`` that have a main language by :func:`identify_languages`, which fills in a null ``lang``.
+
+    A model that knows no language, as one trained without labels, can only reject the texts that have no letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     rows = identify_languages(documents.select("text", F.struct("*").alias("row")), model)
     kept = rows.where((F.size("mixture") > 0) & (F.col("score") >= min_score))
     return restored(kept, {"lang": F.coalesce("row.lang", "lang_pred")})

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from paceline.llm import language_id
+from paceline.llm.words import Words, letters
 from tests.building import rows_of
 from tests.llm.corpus import SYLLABLES, documents, prose
 
@@ -57,3 +60,28 @@ def test_the_filter_rejects_what_has_no_main_language_and_fills_in_the_rest(spar
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2"):
         language_id.train_language_model(documents(spark, ["a"] * 3, ["x", "y", "z"]), max_languages=2)
+
+
+def test_the_chosen_languages_are_the_best_of_all_sets(model):
+    def penalised_fit(likelihoods: np.ndarray) -> float:
+        shares = np.full(len(likelihoods), 1 / len(likelihoods))
+        for _ in range(300):
+            shares *= (likelihoods / (shares @ likelihoods)).mean(axis=1)
+        return np.log(shares @ likelihoods).sum() - (len(shares) - 1) * model.penalty * np.log1p(likelihoods.shape[1])
+
+    sets = [list(chosen) for size in (1, 2, 3) for chosen in combinations(range(3), size)]
+    for seed, sizes in enumerate(np.random.default_rng(1).choice([0, 1, 3, 10, 80], (40, 3)) + [1, 0, 0]):
+        text = " ".join(prose(seed, size, lang) for size, lang in zip(sizes, SYLLABLES))
+        likelihoods = np.exp(model._word_evidence(Words.of([text], letters)), dtype=float)
+        best = max(sets, key=lambda chosen: penalised_fit(likelihoods[chosen]))
+        assert sorted(dict(model.predict([text])[0][2])) == [model.languages[number] for number in best]
+
+
+def test_a_tie_goes_to_the_first_name(spark):
+    twins = language_id.train_language_model(documents(spark, [prose(1, 99)] * 2, ["zz", "yy"]))
+    assert twins.predict([prose(2, 20)]) == [("yy", 0.5, [("yy", 1.0)])]
+
+
+def test_without_any_label_the_filter_keeps_all_texts_with_letters(spark):
+    crawl = documents(spark, [prose(1, 50), "日本語", "12 + 3", None], [None] * 4)
+    assert rows_of(language_id.keep_identified(crawl, language_id.train_language_model(crawl))) == rows_of(crawl)[:2]
