@@ -207,11 +207,6 @@ class MaskedModel:
         """The part of a fixed size, which can travel with a task."""
         return replace(self, vocabulary=replace(self.vocabulary, unlisted=None))
 
-    def score(self, texts: list[str]) -> list[tuple[int, float, float | None]]:
-        """What :func:`score_documents` gives for a few texts at hand."""
-        rows = self.vocabulary.unlisted.sparkSession.createDataFrame(list(enumerate(texts)), "place long, text string")
-        return [row[1:] for row in sorted(score_documents(rows, self).drop("text").collect())]
-
 
 def _train_copy(model: MaskedModel, seed: tuple[int, int], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """AdaGrad over one partition. Returns the parameters times the number of masked tokens, and that number."""
@@ -302,7 +297,8 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
 
     The first is the number of runs of visible characters in ``text``, the second the sum of their conditional
     log-probabilities, and the third the exponential of its negative mean. A null or empty text has 0, 0 and null.
-    Other columns and repeated rows pass through.
+    A text may have any length. Repeated rows and other columns pass through, but a column with the name of a result is
+    replaced. No rows give no rows.
     """
     totals = settled(documents.sparkSession, lambda: _totals(documents, model))
     rows = documents.select(F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))

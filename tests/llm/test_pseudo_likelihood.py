@@ -19,6 +19,11 @@ def phrases(seed: int, count: int = 60) -> list[str]:
     return [f"{part}{number}" for number in rng.choices(range(15), k=count) for part in "abc"]
 
 
+def scores(spark, model, texts: list[str]) -> list[tuple]:
+    found = by_id(masked.score_documents(documents(spark, texts), model))
+    return [(found[n].n_tokens, found[n].log_likelihood, found[n].perplexity) for n in range(len(texts))]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return masked.train_masked_model(documents(spark, [" ".join(phrases(n, 600)) for n in range(400)]))
@@ -37,10 +42,10 @@ def test_the_gradient_equals_finite_differences():
         assert slope[at] == pytest.approx(change / 2e-6, abs=1e-5)
 
 
-def test_unseen_text_in_order_is_far_likelier_than_shuffled_or_foreign_text(model):
+def test_unseen_text_in_order_is_far_likelier_than_shuffled_or_foreign_text(spark, model):
     words = phrases(1000)
     texts = [" ".join(words), " ".join(random.Random(1).sample(words, len(words))), "qwerty zxcvb " * 90]
-    (count, _, ordered), (_, _, shuffled), (_, _, foreign) = model.score(texts)
+    (count, _, ordered), (_, _, shuffled), (_, _, foreign) = scores(spark, model, texts)
     assert count == 180 and ordered < 5 and 45 < shuffled < foreign
 
 
@@ -57,10 +62,10 @@ def test_a_token_is_predicted_from_either_side_and_its_probabilities_add_up(mode
         assert max(found, key=found.get) == expected and sum(found.values()) == pytest.approx(1, abs=0.01)
 
 
-def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
+def test_a_score_does_not_depend_on_the_neighbouring_texts(spark, model):
     texts = [" ".join(phrases(n, n)) for n in range(5)]
-    together = [total for _, total, _ in model.score(texts)]
-    assert together == [model.score([text])[0][1] for text in texts]
+    together = [total for _, total, _ in scores(spark, model, texts)]
+    assert together == [scores(spark, model, [text])[0][1] for text in texts]
 
 
 def test_the_vocabulary_counts_every_document(spark):
@@ -88,3 +93,15 @@ def test_scores_are_the_same_whether_counts_travel_with_the_task_or_are_joined(s
     assert 1024 < len(few.vocabulary.tokens) < len(many.vocabulary.tokens)
     joined, carried = (by_id(masked.score_documents(corpus, model)) for model in (few, many))
     assert all(joined[n].log_likelihood == pytest.approx(carried[n].log_likelihood, abs=1e-2) for n in range(45))
+
+
+def test_a_score_equals_the_sum_over_its_tokens(spark, model):
+    tokens = [*phrases(77, 9), "unheard"]
+    vectors, first, first_bias, second, second_bias = model.network.layers(model.network.parameters.astype(float))
+    inputs, classes, within = zip(*([value[0] for value in model.vocabulary.encode([token])[1:]] for token in tokens))
+    total = 0.0
+    for at in range(len(tokens)):
+        around = [inputs[n] if 0 <= n < len(tokens) else -1 for n in (at - 2, at - 1, at + 1, at + 2)]
+        weights = np.exp(np.tanh(vectors[around].ravel() @ first + first_bias) @ second + second_bias)
+        total += math.log(weights[classes[at]] / weights.sum()) + within[at]
+    assert scores(spark, model, [" ".join(tokens)]) == [pytest.approx((28, total, math.exp(-total / 28)), rel=1e-4)]
