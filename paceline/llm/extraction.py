@@ -14,6 +14,10 @@ from paceline.llm.html_blocks import describe, leaf_blocks
 from paceline.llm.rows import utf8, with_fields
 
 BLOCK_SEPARATOR = "\n\n"
+TRAINING_PAGES = 2000
+
+# Training takes one step for each place of the longest chain, so a longer page is taken as several.
+_CHAIN_BLOCKS = 200
 
 _EXAMPLE = pa.list_(pa.struct([("features", pa.list_(pa.string())), ("joined", pa.bool_()), ("label", pa.int32())]))
 
@@ -30,11 +34,11 @@ def _labelled_blocks(html: str, text: str) -> list[tuple[list[str], bool, int]]:
     return [(*item, label) for item, label in zip(describe(blocks), labels)]
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 2000, max_blocks: int = 500) -> ChainModel:
+def train_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> ChainModel:
     """Train on pages ``(html, text)`` whose main text is known, with its blocks set apart by an empty line.
 
-    At most ``max_pages`` pages are used, chosen by hash among those of up to ``max_blocks`` blocks. Pages with a null
-    html or text are ignored. Without any page, the model extracts nothing.
+    At most ``max_pages`` pages are used, chosen by hash, and each whole. Pages with a null html or text are ignored.
+    Without any page, the model extracts nothing. :mod:`paceline.llm.layouts` makes pages for those who have none.
     """
 
     @F.arrow_udf("array<struct<features: array<string>, joined: boolean, label: int>>")
@@ -42,9 +46,9 @@ def train_extractor(labelled: DataFrame, max_pages: int = 2000, max_blocks: int
         return pa.array(map(_labelled_blocks, decoded(pages), decoded(texts)), _EXAMPLE)
 
     blocks = examples.asNondeterministic()(utf8("html"), utf8("text")).alias("blocks")
-    pages = labelled.dropna(subset=["html", "text"]).select(F.xxhash64("html", "text").alias("draw"), blocks)
-    chosen = pages.where(F.size("blocks") <= max_blocks).orderBy("draw").limit(max_pages)
-    sample = chosen.toArrow()["blocks"].to_pylist()
+    pages = labelled.dropna(subset=["html", "text"]).select("html", "text")
+    chosen = pages.orderBy(F.xxhash64("html", "text")).limit(max_pages).select(blocks).toArrow()["blocks"].to_pylist()
+    sample = [page[start : start + _CHAIN_BLOCKS] for page in chosen for start in range(0, len(page), _CHAIN_BLOCKS)]
     chains = [[(block["features"], block["joined"]) for block in page] for page in sample]
     return fit_chain(chains, [[block["label"] for block in page] for page in sample])
 
@@ -62,6 +66,7 @@ def extract_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """``pages`` with ``text``: the content blocks of the whole ``html``, in page order and set apart by an empty line.
 
     Null or empty html, and a page without content, give an empty text. Broken markup is read as a browser would read
-    it. Other columns and repeated rows pass through.
+    it, and a page may have any length. Where two labellings tie, a block is left out. Repeated rows and other columns
+    pass through, but a column called ``text`` is replaced. No rows give no rows.
     """
     return with_fields(pages, per_text("html", partial(_main_texts, model), "text string"))

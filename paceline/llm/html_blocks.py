@@ -10,33 +10,46 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
-# Elements that run within a line. Every other tag ends the block before it.
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s "
-    "samp small source span strike strong sub sup time tt u var wbr".split()
+# Elements that end the block before them. All others run within a line, as in a browser.
+BLOCK_LEVEL = frozenset(
+    "address article aside audio blockquote body button canvas caption center dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li main menu nav object ol "
+    "optgroup option p pre search section select summary table tbody td tfoot th thead tr ul video".split()
 )
-# Elements without content.
-VOID = frozenset("area base col embed hr input link meta param track".split())
+# Those of them that never hold a part of the page.
+UNOPENED = ("body", "head", "hr", "html")
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Elements that make up a text, as opposed to the containers that lay out a page.
 TEXT_PARTS = frozenset([*HEADINGS, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()])
 # Elements whose content is never shown as text of the page.
-UNSHOWN = ("iframe", "noembed", "noframes", "noscript", "script", "style", "svg", "template", "textarea", "title")
+UNSHOWN = "annotation iframe noembed noframes noscript script style svg template textarea title".split()
 # The open elements that a start tag closes, beside an open paragraph.
 IMPLIED_ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words by which sites name the parts of a page in class, id and role attributes.
+# Words by which sites name the parts of a page in class, id and role attributes: first those that mean nothing else,
+# then those that may as well be the topic of a text.
 CUES = {
-    "comments": "comment|repl(y|ies)|discuss|respon(d|ses)|feedback|disqus|thread",
-    "advert": r"\bads?\b|advert|sponsor|promo|banner",
-    "notice": "cookie|consent|gdpr|notice|alert|modal|popup|dialog|newsletter|subscri|sign ?up|login|paywall",
-    "menu": "nav|menu|crumb|pagina|pager|toolbar|share|social|search",
-    "side": r"sidebar|\bside\b|aside|widget|related|recommend|popular|trending|teaser|complementary|\brail\b",
-    "frame": r"foot|masthead|topbar|copyright|legal|contentinfo|\bhead(er)?\b",
-    "content": r"article|content|entry|\bmain\b|\bpost\b|story|\bbody\b|\btext\b",
+    "comments": ("comment comments commentlist disqus", "discussion feedback replies reply respond responses thread"),
+    "advert": ("ad ads adsbygoogle adslot advert adverts advertisement promo sponsored", "advertising banner sponsor"),
+    "notice": (
+        "cookiebar gdpr login newsletter paywall popup signup subscribe",
+        "alert consent cookie cookies dialog modal notice subscription",
+    ),
+    "menu": (
+        "breadcrumb breadcrumbs mainmenu menubar nav navbar pagination sidenav submenu toolbar topnav",
+        "menu navigation pager search share sharing social",
+    ),
+    "side": ("sidebar teaser widget widgets", "aside complementary popular rail recommended related side trending"),
+    "frame": ("contentinfo footer masthead topbar", "copyright foot head header legal"),
+    "content": ("article content entry maincontent post story", "body main text"),
 }
+# Words that only say where a part of a page is, or what shape it has.
+LAYOUT_WORDS = (
+    "area articles bar block bottom box buttons container form global icons inner item left links list message page panel "
+    "posts primary right secondary section site stories this top wrap wrapper"
+)
 # Elements that say the same by their tag.
 TAG_CUES = {
     "nav": "menu", "menu": "menu", "aside": "side", "footer": "frame", "header": "frame", "form": "notice",
@@ -49,24 +62,33 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)|[!?/][^>]*(?:>|\Z))",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMING = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_CUES = {cue: re.compile(pattern) for cue, pattern in CUES.items()}
+_SURE, _LOOSE = ({word: cue for cue, words in CUES.items() for word in words[kind].split()} for kind in (0, 1))
+_KNOWN_WORDS = frozenset([*_SURE, *_LOOSE, *LAYOUT_WORDS.split()])
+# Names that begin like this describe a text or a page, as in "category-ads" and "has-sidebar".
+_DESCRIBING = ("category", "has", "no", "tag", "topic", "with")
+_LONG_NUMBER = re.compile(r"(?<=&#)[0-9]{9,}")
 _COMMENTS_HEADING = re.compile(r"(?i)[\W\d]*(reader )?([ck]omm?ent(s|aires?|arios?|are?)?|replies|responses)[\W\d]*")
 _HEADER_DEPTH = 6
+_TEXT_HOLDERS = frozenset([*HEADINGS, "article", "main", "section"])
 _TELLING_TAGS = frozenset([*TAG_CUES, "blockquote", "button", "figure", "label", "li", "section", "select", "table"])
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. Its ``holder`` is the container above any paragraphs, lists and quotes."""
+    """A block-level element. Its ``holder`` is the container above any paragraphs, lists and quotes.
+
+    Its ``cue`` is the part of a page that it says it is, and its ``hint`` one that its name only suggests.
+    """
 
     tag: str
     parent: Element | None
     cue: str | None = None
     hidden: bool = False
     names: str = ""
+    hint: str | None = None
     holder: Element | None = None
     has_title: bool = False
     context: tuple[frozenset[str], str] | None = None
@@ -80,18 +102,43 @@ class Block:
     words: int
 
 
+def _first_cue(cues: set[str]) -> str | None:
+    return next((cue for cue in CUES if cue in cues), None)
+
+
 def _opened(tag: str, attributes: str, parent: Element) -> Element:
+    """Names count by whole words. The id of a section or a heading is mostly an anchor, made from its title."""
     element = Element(tag, parent, TAG_CUES.get(tag), parent.hidden)
     element.holder = parent.holder if tag in TEXT_PARTS else element
-    if attributes:
+    if attributes or "-" in tag:
         element.hidden |= bool(_HIDDEN.search(attributes))
-        element.names = " ".join(_NAME_PARTS.findall(" ".join(_NAMING.findall(attributes)))).lower()
-        named = next((cue for cue, pattern in _CUES.items() if pattern.search(element.names)), None)
-        if named and (named != "content" or not element.cue):
-            element.cue = named
+        cues, hints = set(), set()
+        for kind, names in [*_NAMING.findall(attributes), *[("tag", tag)] * ("-" in tag)]:
+            is_anchor = kind.lower() == "id" and (tag == "section" or tag in HEADINGS)
+            element.names += names * (kind.lower() == "class")
+            for name in names.split():
+                words = [word.lower() for word in _NAME_PARTS.findall(name)]
+                if words and words[0] not in _DESCRIBING:
+                    cues.update(map(_SURE.get, words))
+                    (cues if _KNOWN_WORDS.issuperset(words) and not is_anchor else hints).update(map(_LOOSE.get, words))
+        element.hint = _first_cue(hints - {"content"})
+        element.cue = _first_cue(cues - {"content"}) or element.cue or _first_cue(cues)
     return element
 
 
+def _is_container(tag: str, attributes: str, parent: Element) -> bool:
+    """Whether a custom element stands outside running text, and names a part of the page or is hidden."""
+    if "-" not in tag or parent.tag in TEXT_PARTS:
+        return False
+    element = _opened(tag, attributes, parent)
+    return bool(element.cue) or element.hidden
+
+
+def _decoded(text: str) -> str:
+    """A number of thousands of digits is no more a character than one of eight, but Python refuses to convert it."""
+    return unescape(_LONG_NUMBER.sub(lambda number: number[0].lstrip("0")[:8] or "0", text)) if "&" in text else text
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The runs of text between block-level tags, with references decoded and white space made one space."""
     current, open_tags = Element("page", None), Counter()
@@ -100,7 +147,7 @@ def leaf_blocks(html: str) -> list[Block]:
 
     def end_block() -> None:
         nonlocal linked
-        words = "".join(map(unescape, parts)).split()
+        words = "".join(map(_decoded, parts)).split()
         if words and not current.hidden:
             blocks.append(Block(" ".join(words), current, linked / sum(map(len, parts)), len(words)))
         parts.clear()
@@ -125,13 +172,13 @@ def leaf_blocks(html: str) -> list[Block]:
             link_holder = None if closing else current
         elif tag == "br":
             parts.append(" ")
-        elif tag and tag not in INLINE:
+        elif tag in BLOCK_LEVEL or tag and (open_tags[tag] if closing else _is_container(tag, attributes, current)):
             if parts:
                 end_block()
             if closing:
                 while open_tags[tag] and close() != tag:
                     pass
-            elif tag not in VOID and tag not in ("html", "head", "body"):
+            elif tag not in UNOPENED:
                 while current.tag == "p" or current.tag in IMPLIED_ENDS.get(tag, ()):
                     close()
                 current = _opened(tag, attributes, current)
@@ -150,8 +197,10 @@ def _context(element: Element) -> tuple[frozenset[str], str]:
     features, cue = element.context if element else (frozenset(), "none")
     for element in reversed(pending):
         own = {f"in:{element.tag}"} if element.tag in _TELLING_TAGS else set()
+        if element.hint:
+            own.add(f"hint:{element.tag in _TEXT_HOLDERS or element.has_title}")
         if element.cue:
-            # A cue on an element around the title describes the page's layout, as in "has-sidebar".
+            # A cue on an element around the title describes the page's layout, as in "sidebar-right".
             cue = f"{element.cue}+title" if element.has_title else element.cue
             own |= {f"cue:{cue}"} if element.has_title or cue == "content" else {f"cue:{cue}", "cue:any"}
         features = features if own <= features else features | own
@@ -184,11 +233,24 @@ def _names_the_site(heading: Element) -> bool:
     return not {"frame", "menu"}.isdisjoint(cues[:3]) and "content" not in cues
 
 
+def _branches(holders: list[Element], scope: Element | None) -> list[Element | None]:
+    """For each holder, the child of ``scope`` that it lies in, or ``scope`` itself; none if it lies outside."""
+    found: dict[Element | None, Element | None] = {None: None, scope: scope}
+    for element in holders:
+        path = []
+        while element not in found:
+            path.append(element)
+            element = element.parent
+        found.update(dict.fromkeys(path, path[-1] if path and scope and element is scope else found[element]))
+    return [found[holder] for holder in holders]
+
+
 def describe(blocks: list[Block]) -> list[tuple[list[str], bool]]:
     """For each block its features, and whether it shares its container with the block before.
 
     The page's *title* is its longest first-level heading that does not name the site, and its *core* the container
-    with the most prose.
+    with the most prose, where prose counts for more near the title and in paragraphs. Its *scope* is the smallest
+    element around both.
     """
     headings = [n for n, own in enumerate(blocks) if own.element.tag == "h1" and not _names_the_site(own.element)]
     title = max(headings, key=lambda n: (blocks[n].link_share < 0.5, blocks[n].words), default=None)
@@ -197,11 +259,19 @@ def describe(blocks: list[Block]) -> list[tuple[list[str], bool]]:
         around.has_title, around = True, around.parent
 
     holders, contexts = [block.element.holder for block in blocks], [_context(block.element) for block in blocks]
-    prose = Counter()
-    for block, holder, (ancestors, _) in zip(blocks, holders, contexts):
+    prose, paragraphs = Counter(), Counter()
+    for n, (block, holder, (ancestors, _)) in enumerate(zip(blocks, holders, contexts)):
         if block.link_share < 0.5 and "cue:any" not in ancestors:
-            prose[holder] += block.words
-    core = max(prose, key=prose.get, default=None)
+            prose[holder] += block.words if title is None or n >= title else block.words / 20
+            paragraphs[holder] += block.element.tag in TEXT_PARTS
+    box = blocks[title].element.holder if title is not None else None
+    near_title = dict(zip(holders, _branches(holders, box if box and box.parent else None)))
+    core = max(prose, key=lambda own: prose[own] * (20 if near_title[own] else 1) * (1 + paragraphs[own]), default=None)
+    scope = core
+    while scope and title is not None and not scope.has_title:
+        scope = scope.parent
+    branches = dict(zip(holders, _branches(holders, scope)))
+    follows_title = branches[holders[title + 1]] if title is not None and title + 1 < len(blocks) else None
     has_article = any("in:article" in ancestors or "in:main" in ancestors for ancestors, _ in contexts)
 
     described, comments = [], None
@@ -214,6 +284,11 @@ def describe(blocks: list[Block]) -> list[tuple[list[str], bool]]:
             f"end:{block.text[-1] in '.!?。'}", f"beside title:{holder.has_title}", f"core:{_kinship(holder, core)}",
         ]
         features += [f"nearest:{cue}:core:{holder is core}", f"nearest:{cue}:place:{place}"]
+        branch = branches[holder]
+        within = "outside" if branch is None else "scope" if branch is scope else f"branch:{branch is branches[core]}"
+        features += [f"within:{within}:{place}:{bool(scope and scope.parent)}", f"paragraphs:{min(paragraphs[holder], 3)}"]
+        if branch and branch is follows_title:
+            features.append("follows title")
         if block.words <= 3 and block.element.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
             comments = holder
         if comments and comments in (holder, holder.parent, holder.parent and holder.parent.parent):

@@ -9,6 +9,8 @@ from paceline.filesystem import Location
 from paceline.llm import decontamination, language_id, mixing, pseudo_likelihood, quality, simhash, toxicity, warc
 from paceline.llm.batches import limit_batches
 from paceline.llm.embedding_dedup import embedding_groups
+from paceline.llm.extraction import TRAINING_PAGES, extract_text, train_extractor
+from paceline.llm.layouts import labelled_layouts
 from paceline.llm.lexical_search import build_index, read_index, search
 from paceline.llm.repeated_spans import find_repeated_spans
 from paceline.llm.rows import utf8
@@ -39,6 +41,13 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page, with a model that is trained on labelled layouts."""
+    model = train_extractor(labelled_layouts(spark, TRAINING_PAGES))
+    extracted = extract_text(read_table(spark, folder, "pages"), model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its SimHash fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -59,16 +68,18 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive every page as WARC, with revisit records for repeated payloads, and list what the archives hold."""
-    archives = scratch_folder(spark, "archives")
-    warc.write_archives(read_table(spark, folder, "pages"), archives)
-    Location(spark, archives).remove_at_exit()
+    """Archive every page as WARC, with revisit records for repeated payloads, and list the records that can be read.
+
+    Any damage is logged in a table ``gaps`` beside the archives.
+    """
+    place = scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), f"{place}/archives")
+    Location(spark, f"{place}/archives").remove_at_exit()
 
     def page_id(record_id: str) -> Column:
         return F.substring(record_id, len(warc.RECORD_ID_PREFIX) + 1, 20).try_cast("long")
 
-    sound = F.assert_true(F.col("problem").isNull(), F.concat_ws(": ", "archive", "problem")).isNull()
-    return warc.read_archives(spark, archives).where(sound).select(
+    return warc.salvage_archives(spark, f"{place}/archives", f"{place}/gaps", with_payloads=False).select(
         page_id("record_id").alias("page_id"),
         "payload_bytes",
         "payload_digest",

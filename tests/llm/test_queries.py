@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import html
+import re
 import zlib
 from pathlib import Path
 
@@ -10,8 +12,8 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from paceline.llm import queries
-from tests.building import frame
+from paceline.llm import queries, warc
+from tests.building import frame, rows_of
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.llm.test_repeated_spans import plain_kept
 from tests.llm.test_simhash import plain_components, plain_fingerprint
@@ -50,7 +52,34 @@ def test_removed_bytes(spark, smallest_dir):
 def test_archived_pages(spark, data_dir):
     pages, found = table(data_dir, "pages"), result(spark, queries.archive_round_trip, data_dir)
     assert found.index.equals(pages.index)
-    assert found.payload_digest.tolist() == [hashlib.sha1(html.encode()).hexdigest() for html in pages.html]
+    assert found.payload_digest.tolist() == [hashlib.sha1(page.encode()).hexdigest() for page in pages.html]
+    originals = pages.reset_index().groupby("html").page_id.max()[pages.html].to_numpy()
+    revisits = (originals != pages.index) & (pages.html.str.encode("utf-8").str.len() >= 1000).to_numpy()
+    assert revisits.any() and found.record_type.tolist() == ["revisit" if own else "response" for own in revisits]
+    assert found.refers_to[revisits].tolist() == originals[revisits].tolist() and found.refers_to[~revisits].isna().all()
+
+
+def test_damage_between_writing_and_reading_is_logged_and_costs_no_other_page(spark, smallest_dir, monkeypatch):
+    write, folders = warc.write_archives, []
+
+    def write_and_corrupt(pages, folder) -> None:
+        write(pages, folder)
+        folders.append(Path(folder))
+        (folders[0] / "torn.warc.gz").write_bytes(b"\x1f\x8b\x08 made-up damage")
+
+    monkeypatch.setattr(warc, "write_archives", write_and_corrupt)
+    assert result(spark, queries.archive_round_trip, smallest_dir).index.equals(table(smallest_dir, "pages").index)
+    assert rows_of(spark.read.parquet(str(folders[0].with_name("gaps"))), "offset", "length") == [(0, 18)]
+
+
+def test_page_texts_equal_what_their_article_tags_enclose(spark, data_dir):
+    def enclosed(page: str) -> str:
+        blocks = re.split(r"</?(?:p|h\d)>", re.search(r"(?s)<article>(.*)</article>", page)[1].replace("<br>", " "))
+        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", own)).split()) for own in blocks)))
+
+    pages, found = table(data_dir, "pages"), result(spark, queries.page_texts, data_dir)
+    assert found.text.tolist() == list(map(enclosed, pages.html))
+    assert found.url.equals(pages.url) and found.n_chars.tolist() == list(map(len, found.text))
 
 
 def test_every_verbatim_item_is_reported(spark, data_dir):
