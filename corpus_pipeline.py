@@ -17,7 +17,10 @@ from paceline.session import settled
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or no main language. Languages are learned from those with a ``lang``."""
+    """Drop the documents that have no letters or no main language. Languages are learned from those with a ``lang``.
+
+    If no document has one, all that have letters stay.
+    """
     limit_batches(spark)
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
