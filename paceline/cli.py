@@ -13,8 +13,9 @@ from paceline import schemas
 from paceline.catalog import QUERIES
 from paceline.plans.ingest.publish import RECEIPTS, RECORDS, Producer, append_exports, publish
 from paceline.plans.registry.edits import merge_changes
-from paceline.plans.registry.erasure import ERASED_TABLES, ERASURE_LOG, erase_leavers
+from paceline.plans.registry.erasure import ERASURE_LOG, erase_leavers
 from paceline.plans.registry.load import LOAD_STATUS, THRESHOLD_TABLE, load_into_database, load_uploads
+from paceline.plans.zones.daily import DAILY_TOTALS
 from paceline.plans.zones.labelling import backfill
 from paceline.session import build_session, scratch_scope
 from paceline.sinks.external import deliver_messages, put_items
@@ -23,7 +24,7 @@ from paceline.sinks.outbox import MILESTONES, TOTALS
 from paceline.sinks.store import Store
 from paceline.sources.database import Database
 from paceline.sources.files import UPLOAD_FORMATS, read_exports, read_uploads, stream_uploads
-from paceline.sources.tables import BATCH_BYTES, read_parquet, stream_parquet
+from paceline.sources.tables import BATCH_BYTES, Stream, read_parquet, stream_parquet
 from paceline.streaming import alerts, arrivals, consumer, live_thresholds, resends, rider_metrics, windows
 from paceline.streaming.end_to_end import run_system
 from paceline.streaming.job import CurrentTable, StreamJob
@@ -45,7 +46,12 @@ LIVE_JOBS = {
     "classify": (live_thresholds.classify_live, schemas.READINGS, ["thresholds", "changes"]),
 }
 
-_KEYED_TABLES = {table.name: table for table in (ZONE_ITEMS, consumer.LATEST_ITEMS, alerts.WARNINGS)}
+_KEYED_TABLES = {
+    table.name: table
+    for table in (
+        ZONE_ITEMS, DAILY_TOTALS, consumer.LATEST_ITEMS, alerts.WARNINGS, rider_metrics.METRICS, rider_metrics.LAST_READINGS
+    )
+}
 
 
 def _thresholds(spark: SparkSession, location: str) -> CurrentTable:
@@ -54,15 +60,23 @@ def _thresholds(spark: SparkSession, location: str) -> CurrentTable:
         database = Database.from_settings(spark)
         return lambda: database.snapshot(spark, location.removeprefix(DATABASE_PREFIX), "device_id")
     store = Store(spark, location)
-    if store.snapshot().version:
+    if store.last_batch():
         return lambda: store.read(THRESHOLD_TABLE)
     return lambda: spark.read.parquet(location)
 
 
-def _records_location(spark: SparkSession, location: str) -> str:
+def _records(spark: SparkSession, location: str) -> DataFrame:
     """Stream records lie in plain Parquet files, or in the store that ``publish`` writes."""
+    store, schema = Store(spark, location), schemas.STREAM_RECORDS
+    return store.read(RECORDS, schema) if store.last_batch() else read_parquet(spark, location, schema)
+
+
+def _stream(spark: SparkSession, location: str, schema: str, limit: int | None, default: int | None = None) -> Stream:
+    """The same as a stream. With a ``limit`` on the bytes of a batch, a store is read one published batch at a time."""
     store = Store(spark, location)
-    return store.stream_location(RECORDS) if store.snapshot().version else location
+    if store.last_batch():
+        return store.follow(RECORDS, schema, one_at_a_time=bool(limit))
+    return stream_parquet(spark, location, schema, limit or default)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
@@ -86,11 +100,22 @@ def _edit_registry(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store, changes = Store(spark, args.store), read_parquet(spark, args.changes, schemas.THRESHOLD_CHANGES)
-    for path in erase_leavers(store, changes, [table for table in ERASED_TABLES if store.snapshot().has(table)]):
+    for path in erase_leavers(store, changes):
         print(f"No table uses {path} any more. It may hold erased data, and should be deleted.")
     return store.read(ERASURE_LOG)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Store(spark, args.store)
+    for table in store.tables():
+        if table in _KEYED_TABLES:
+            _KEYED_TABLES[table].compact(store)
+        else:
+            store.compact(table)
+    for path in store.leftovers():
+        print(f"No table uses {path} any more. It can be deleted.")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     stream, producer = Store(spark, args.store), Producer(F.expr(args.clock) if args.clock else None)
     if args.large_files:
@@ -106,13 +131,12 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
-    location = _records_location(spark, args.records)
-    records = stream_parquet(spark, location, schemas.STREAM_RECORDS, args.batch_bytes or BATCH_BYTES)
+    records = _stream(spark, args.records, schemas.STREAM_RECORDS, args.batch_bytes, BATCH_BYTES)
     consumer.consume(records, _thresholds(spark, args.thresholds), _job(spark, args))
 
 
 def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
-    records = stream_parquet(spark, _records_location(spark, args.records), schemas.STREAM_RECORDS, args.batch_bytes)
+    records = _stream(spark, args.records, schemas.STREAM_RECORDS, args.batch_bytes)
     offsets = read_parquet(spark, args.offsets, schemas.SHARD_OFFSETS)
     consumer.take_over(records, offsets, _thresholds(spark, args.thresholds), _job(spark, args))
 
@@ -125,7 +149,7 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
         "thresholds": args.thresholds and _thresholds(spark, args.thresholds),
         "changes": lambda: read_parquet(spark, args.changes, schemas.THRESHOLD_CHANGES),
     }
-    stream = stream_parquet(spark, _records_location(spark, args.input), schema, args.batch_bytes)
+    stream = _stream(spark, args.input, schema, args.batch_bytes)
     run(stream, *[side_tables[name] for name in needed], _job(spark, args))
 
 
@@ -135,8 +159,7 @@ def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    records = read_parquet(spark, _records_location(spark, args.records), schemas.STREAM_RECORDS)
-    backfill(records, _thresholds(spark, args.thresholds)(), Store(spark, args.store))
+    backfill(_records(spark, args.records), _thresholds(spark, args.thresholds)(), Store(spark, args.store))
 
 
 def _forward(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,10 +175,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    snapshot = Store(spark, args.store).snapshot()
-    if not snapshot.has(args.table):
-        raise SystemExit(f"{args.store} has no table {args.table}. It has: {', '.join(snapshot.tables()) or 'none'}.")
-    return _KEYED_TABLES[args.table].read(snapshot) if args.table in _KEYED_TABLES else snapshot.read(args.table)
+    store = Store(spark, args.store)
+    if not store.has(args.table):
+        raise SystemExit(f"{args.store} has no table {args.table}. It has: {', '.join(store.tables()) or 'none'}.")
+    return _KEYED_TABLES[args.table].read(store) if args.table in _KEYED_TABLES else store.read(args.table)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -185,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     command("edit-registry", _edit_registry, "merge staff edits into the thresholds", "changes", "store")
     summary = "erase the devices whose riders have left from a store's tables"
     command("erase", _erase, summary, "changes", "store", result=True)
+    command("compact", _compact, "rewrite a store's tables into few files, while its job is stopped", "store")
     produce = command("publish", _publish, "turn telemetry files into stream records", "uploads", "store", uploads=True)
     produce.add_argument("--clock", help="SQL for a row's time, over uploaded_at and row_no; by default 3 s per row")
     produce.add_argument("--large-files", action="store_true", help="split files among tasks; they must share a header")

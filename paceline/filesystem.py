@@ -11,7 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -29,39 +29,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def has_parquet_rows(self) -> bool:
-        """Whether the table that Spark has written to this folder has any row. An empty one is a single file."""
-        files = [name for name in self.children() if name.endswith(".parquet")]
-        if len(files) != 1:
-            return bool(files)
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        source = parquet.util.HadoopInputFile.fromPath((self / files[0])._path, self._fs.getConf())
-        reader = parquet.ParquetFileReader.open(source)
-        try:
-            return reader.getRecordCount() > 0
-        finally:
-            reader.close()
-
-    def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, text: str) -> None:
-        """Create this file. Fails if it exists."""
-        stream = self._fs.create(self._path, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+    def matches(self, pattern: str) -> list[Location]:
+        """The entries below this folder that a glob ``pattern`` names."""
+        found = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return [self / "/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
     def rename_to(self, target: Location) -> None:
-        """Give this folder the name ``target`` in one step. Fails if the name is taken."""
-        # Hadoop moves a folder into an existing target, so a lost race shows as a child of the target.
-        taken = target.exists() or not self._fs.rename(self._path, target._path)
-        if taken or (target / self._path.getName()).exists():
+        """Give this file or folder the name ``target``. Fails if the name is taken."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(target.path)
 
     def remove(self) -> None:

@@ -26,8 +26,8 @@ def classify_strictest(readings: DataFrame, thresholds: DataFrame, profile: Data
     return label(lookup(readings, strictest_registrations(thresholds), profile=profile))
 
 
-def count_pairs(readings: DataFrame, thresholds: DataFrame) -> tuple[int, int]:
-    """The number of ``readings``, and of the rows that :func:`classify` would make of them, without making these."""
+def count_pairs(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """One row: the number of ``readings``, and of the ``pairs`` that :func:`classify` would make, without making these."""
     per_device = readings.groupBy("device_id").count().join(registry_row_counts(thresholds), "device_id", "left")
-    total, pairs = per_device.agg(F.sum("count"), F.sum(F.col("count") * F.col("registry_rows"))).first()
-    return total or 0, pairs or 0
+    pairs = F.sum(F.col("count") * F.col("registry_rows"))
+    return per_device.agg(F.sum("count").alias("readings"), pairs.alias("pairs")).fillna(0)

@@ -66,4 +66,5 @@ def last_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(thresholds: DataFrame, deciding: DataFrame) -> DataFrame:
     """Replace or delete the rows of every device in ``deciding``, which has one edit per device."""
     untouched = lookup(thresholds, deciding, how="left_anti")
-    return untouched.unionByName(deciding.where(~is_removal()).select(*thresholds.columns))
+    edited = deciding.where(~is_removal()).select(*[name for name in thresholds.columns if name in deciding.columns])
+    return untouched.unionByName(edited, allowMissingColumns=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -48,6 +49,21 @@ class KeyCounts:
         total = found.pop(None, 0)
         return cls(rows, key, found, total)
 
+    @staticmethod
+    def figures(key: Column) -> tuple[Column, Column]:
+        """What to observe on a write to get the counts without a pass of their own.
+
+        The sketch is exact until it is full. After that it has lost more than it can add to the few counts that it
+        reports, so these add up to the total only if they are complete.
+        """
+        top = F.call_function("approx_top_k", key, F.lit(MAX_HEAVY_KEYS), F.lit(16 * MAX_HEAVY_KEYS))
+        return F.to_json(top).alias("largest"), F.count(key).alias("total")
+
+    @classmethod
+    def observed(cls, rows: DataFrame, key: str, figures: Mapping) -> KeyCounts:
+        largest = {entry["item"]: entry["count"] for entry in json.loads(figures["largest"]) if "item" in entry}
+        return cls(rows, key, largest, figures["total"])
+
     def heavy(self) -> dict[object, int]:
         """The keys that need spreading, with their row counts.
 
@@ -67,6 +83,9 @@ class KeyCounts:
 
     @cached_property
     def _is_listed(self) -> Column:
+        """Each value given to ``isin`` takes several calls into the JVM, so whole numbers go as one text."""
+        if self.largest and all(isinstance(value, int) for value in self.largest):
+            return F.expr(f"`{self.key}` IN ({', '.join(map(str, self.largest))})")
         return F.col(self.key).isin(list(self.largest))
 
 

@@ -30,9 +30,9 @@ def update_device_sketches(readings: DataFrame, store: Store) -> None:
     """Merge ``readings`` into one stored sketch of devices per day. Readings that come again change nothing."""
     sketch = F.hll_sketch_agg("device_id", _DEVICE_SKETCH_BITS).alias("devices")
     fresh = placed(readings).groupBy(day_of("ts").alias(DAY)).agg(sketch)
-    with store.transaction() as transaction:
-        both = transaction.before.read(DEVICE_SKETCHES, fresh.schema).unionByName(fresh)
-        transaction.replace(DEVICE_SKETCHES, both.groupBy(DAY).agg(F.hll_union_agg("devices").alias("devices")))
+    with store.next_batch() as output:
+        both = store.read(DEVICE_SKETCHES, fresh.schema).unionByName(fresh)
+        output.replace(DEVICE_SKETCHES, both.groupBy(DAY).agg(F.hll_union_agg("devices").alias("devices")))
 
 
 def active_devices(sketches: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from paceline.sources.tables import Tables
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
-QUARANTINE_COLUMNS = ("sequence_number", "shard_id", "arrived_at", "reason", "payload")
+QUARANTINE_COLUMNS = ("sequence_number", "shard_id", "partition_key", "arrived_at", "reason", "payload")
 
 
 def clean_readings(records: DataFrame) -> DataFrame:
@@ -26,11 +26,12 @@ def clean_readings(records: DataFrame) -> DataFrame:
 def screen(records: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Every record once, with its reading, its device's strictest registration, and a ``reason`` if it is unusable.
 
-    Only rejected records keep their payload, so that the result is small enough to cache.
+    Only rejected records keep their key and payload, so that the result is small enough to cache.
     """
     rows = lookup(decode(records), strictest_registrations(thresholds), how="left", profile=likely_devices(records))
     rows = rows.withColumn("reason", rejection_reason(registered=F.col("registry_rows").isNotNull()))
-    rows = rows.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    is_rejected = F.col("reason").isNotNull()
+    rows = rows.withColumns({name: F.when(is_rejected, F.col(name)) for name in ("partition_key", "payload")})
     registration = [name for name in ("cyclist", "threshold_speed", "registry_rows", FURTHER) if name in rows.columns]
     return rows.select(*QUARANTINE_COLUMNS, *READING_COLUMNS, *registration)
 
@@ -45,9 +46,9 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def split_records(records: DataFrame, thresholds: DataFrame, store: Store) -> None:
     """Write each record to exactly one of two tables: its reading if it is usable, else its payload and the reason."""
-    with store.transaction() as transaction, persisted(screen(records, thresholds)) as screened:
-        transaction.replace(ACCEPTED, usable(screened).select("sequence_number", *READING_COLUMNS))
-        transaction.replace(QUARANTINE, rejected(screened))
+    with store.next_batch() as output, persisted(screen(records, thresholds)) as screened:
+        output.replace(ACCEPTED, usable(screened).select("sequence_number", *READING_COLUMNS))
+        output.replace(QUARANTINE, rejected(screened))
 
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +60,4 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stream into usable and rejected records, and list the rejects with their reasons."""
     tables, store = Tables(spark, data_dir), Store.fresh(spark, "quarantine_bad_records")
     split_records(tables.records(), tables.thresholds(), store)
-    return store.read(QUARANTINE)
+    return store.read(QUARANTINE).drop("partition_key")

@@ -19,17 +19,17 @@ HISTORY = "threshold_history"
 
 
 def merge_changes(changes: DataFrame, registry: Store) -> None:
-    """Insert, replace and delete by device, in one commit.
+    """Insert, replace and delete by device, in one batch.
 
     Each device's deciding edit is stored beside the table, removals included. An edit only acts if it beats
     that one, so edits may come in any number of runs, backdated or again.
     """
-    with registry.transaction() as transaction:
-        known = transaction.before.read(DECIDING_CHANGES, THRESHOLD_CHANGES)
-        deciding = transaction.replace(DECIDING_CHANGES, last_changes(known.unionByName(changes)))
-        current = transaction.before.read(THRESHOLD_TABLE, THRESHOLDS)
+    with registry.next_batch() as output:
+        known = registry.read(DECIDING_CHANGES, THRESHOLD_CHANGES)
+        deciding = output.replace(DECIDING_CHANGES, last_changes(known.unionByName(changes)))
+        current = registry.read(THRESHOLD_TABLE, THRESHOLDS, further=True)
         merged = apply_changes(current, deciding.join(known, "change_id", "left_anti"))
-        transaction.replace(THRESHOLD_TABLE, merged)
+        output.replace(THRESHOLD_TABLE, merged)
 
 
 def validity_periods(thresholds: DataFrame, changes: DataFrame) -> DataFrame:
@@ -50,14 +50,13 @@ def merge_threshold_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, registry = Tables(spark, data_dir), Store.fresh(spark, "merge_threshold_changes")
     registry.seed(THRESHOLD_TABLE, tables.thresholds())
     merge_changes(tables.changes(), registry)
-    merged = registry.snapshot()
-    deciding = merged.read(DECIDING_CHANGES).select("device_id", "change_id")
-    return lookup(merged.read(THRESHOLD_TABLE), deciding, how="left")
+    deciding = registry.read(DECIDING_CHANGES, THRESHOLD_CHANGES).select("device_id", "change_id")
+    return lookup(registry.read(THRESHOLD_TABLE, THRESHOLDS), deciding, how="left")
 
 
 def threshold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the validity periods of all registrations, by which a past reading can be judged."""
     tables, registry = Tables(spark, data_dir), Store.fresh(spark, "threshold_history")
-    with registry.transaction() as transaction:
-        transaction.replace(HISTORY, validity_periods(tables.thresholds(), tables.changes()))
+    with registry.next_batch() as output:
+        output.replace(HISTORY, validity_periods(tables.thresholds(), tables.changes()))
     return registry.read(HISTORY)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +15,21 @@ from paceline.operators.registry import is_removal, last_changes
 from paceline.operators.skew import lookup, spread
 from paceline.schemas import DEVICE_HEADER, column_names
 from paceline.session import materialise, scratch_scope
-from paceline.sinks.store import Store, Transaction
+from paceline.sinks.store import BATCH, BatchOutput, Store
 from paceline.sources.tables import Tables
 
-UPLOADS, RECORDS = "telemetry_uploads", "stream_records"
-ERASED_TABLES = (UPLOADS, RECORDS, "readings", "store_items", "static_threshold_data")
+ERASED_TABLES = ("telemetry_uploads", "stream_records", "readings", "store_items", "static_threshold_data")
 ERASURE_LOG = "erasure_log"
 _LOG_SCHEMA = "device_id bigint, table_name string, rows_erased bigint"
 
+# A table is erased by the first of these columns that it has: by the lines of its files, its records or its rows.
+_FILES, _RECORDS, _ROWS = _OWNING_COLUMNS = "csv_text", "payload", "device_id"
+# The tables of the jobs that say nothing about a device. Any other table without such a column stops the erasure.
+ANONYMOUS_TABLES = (
+    "batch_sums", "counts", "device_sketches", "ids_at_clock", "load_status", "milestone_outbox", "positions",
+    "recent_fingerprints", "rejected_cells", "starting_positions", "total_outbox", "upload_outbox", "upload_outcomes",
+)
+
 _OWNER = "_owner"
 
 
@@ -49,21 +55,21 @@ def _owned_lines(uploads: DataFrame) -> DataFrame:
     return computed_once(files, owners=F.transform("lines", owner))
 
 
-def _owners(table: str, rows: DataFrame) -> DataFrame:
+def _owners(rows: DataFrame) -> DataFrame:
     """The device of every row of a table, or of every line of its files; null where there is none."""
-    if table == UPLOADS:
+    if _FILES in rows.columns:
         lines = F.filter(F.arrays_zip("lines", "owners"), lambda line: line["lines"] != "")
         return _owned_lines(rows).select(F.explode(lines["owners"]).alias("device_id"))
-    if table == RECORDS:
+    if _RECORDS in rows.columns:
         return _owned_records(rows).select(F.col(_OWNER).alias("device_id"))
-    return rows.select("device_id")
+    return rows.select(_ROWS)
 
 
-def _without(table: str, rows: DataFrame, leavers: DataFrame) -> DataFrame:
-    if table == RECORDS:
+def _without(rows: DataFrame, leavers: DataFrame) -> DataFrame:
+    if _RECORDS in rows.columns:
         owners = likely_devices(rows).toDF(_OWNER)
         return lookup(_owned_records(rows), leavers.toDF(_OWNER), _OWNER, "left_anti", owners).select(*rows.columns)
-    if table != UPLOADS:
+    if _FILES not in rows.columns:
         return lookup(rows, leavers, how="left_anti").select(*rows.columns)
     files = materialise(_owned_lines(rows).drop("csv_text"))
     named = files.select("upload_id", F.explode(F.array_distinct("owners")).alias("device_id"))
@@ -76,12 +82,11 @@ def _without(table: str, rows: DataFrame, leavers: DataFrame) -> DataFrame:
     return cut.select(*rows.columns)
 
 
-def _erase(transaction: Transaction, table: str, leavers: DataFrame) -> DataFrame:
+def _erase(output: BatchOutput, table: str, rows: DataFrame, leavers: DataFrame) -> DataFrame:
     """Replace a table by what is left of it, check that by reading it back, and count each leaver's erased rows."""
-    rows = transaction.before.read(table)
-    left = transaction.replace(table, _without(table, rows, leavers))
-    counted = _owners(table, rows).withColumn("is_left", F.lit(False))
-    counted = counted.union(_owners(table, left).withColumn("is_left", F.lit(True))).groupBy("device_id")
+    left = output.rewrite(table, _without(rows, leavers))
+    counted = _owners(rows).withColumn("is_left", F.lit(False))
+    counted = counted.union(_owners(left).withColumn("is_left", F.lit(True))).groupBy("device_id")
     counts = counted.agg(F.count_if(~F.col("is_left")).alias("before"), F.count_if("is_left").alias("after"))
     counts = counts.join(leavers.withColumn("has_left", F.lit(True)), "device_id", "full")
     counts = materialise(counts.fillna(0, ["before", "after"]))
@@ -90,22 +95,32 @@ def _erase(transaction: Transaction, table: str, leavers: DataFrame) -> DataFram
     return counts.where("has_left").select("device_id", F.lit(table), "before").toDF(*column_names(_LOG_SCHEMA))
 
 
-def erase_leavers(store: Store, changes: DataFrame, tables: Sequence[str] = ERASED_TABLES) -> list[str]:
-    """Erase from a store's ``tables`` the devices whose last edit removes them, and add the counts to its log.
+def _tables_with_devices(store: Store) -> dict[str, DataFrame]:
+    stored = {table: store.read_batches(table) for table in store.tables() if table != ERASURE_LOG}
+    covered = {table: rows for table, rows in stored.items() if set(_OWNING_COLUMNS) & set(rows.columns)}
+    filled = {table for table, rows in stored.items() if rows.columns != [BATCH]}
+    if unknown := sorted(filled - {*covered, *ANONYMOUS_TABLES}):
+        raise ValueError(f"Cannot tell whose data is in {', '.join(unknown)} of {store.root.path}; nothing was changed.")
+    return covered
+
+
+def erase_leavers(store: Store, changes: DataFrame) -> list[str]:
+    """Erase from all tables of a store the devices whose last edit removes them, and add the counts to its log.
 
-    All tables and the log change in one commit, so an interrupted run leaves nothing half done, and a further run
-    finds nothing to add. The earlier versions that this ``store`` object wrote are removed at once. Returns the
-    commits of other runs that no table uses any more: they may still hold erased data, and are for the operator to
-    delete.
+    All tables and the log change in one batch, so an interrupted run leaves nothing half done, and a further run finds
+    nothing to add. The remaining rows do not look new, so the jobs that follow the store go on without repeats. The
+    earlier editions that this ``store`` object wrote are removed at once. Returns the unused folders of other runs: they
+    may still hold erased data, and are for the operator to delete.
     """
-    with scratch_scope(store.spark), store.transaction() as transaction:
+    if not store.last_batch():
+        raise ValueError(f"{store.root.path} is not a store.")
+    with scratch_scope(store.spark), store.next_batch() as output:
         leavers = materialise(last_changes(changes).where(is_removal()).select("device_id"))
-        logs = [_erase(transaction, table, leavers) for table in tables]
-        logs.append(transaction.before.read(ERASURE_LOG, _LOG_SCHEMA))
-        totals = reduce(DataFrame.union, logs).groupBy("device_id", "table_name")
-        transaction.replace(ERASURE_LOG, totals.agg(F.sum("rows_erased").alias("rows_erased")))
-    store.expire(retention=0)
-    return store.unused_commits()
+        logs = [_erase(output, table, rows, leavers) for table, rows in _tables_with_devices(store).items()]
+        totals = reduce(DataFrame.union, logs, store.read(ERASURE_LOG, _LOG_SCHEMA)).groupBy("device_id", "table_name")
+        output.replace(ERASURE_LOG, totals.agg(F.sum("rows_erased").alias("rows_erased")))
+    store.remove_replaced(output.replaced)
+    return store.leftovers()
 
 
 def erase_removed_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,4 +129,4 @@ def erase_removed_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     for table in ERASED_TABLES:
         store.seed(table, tables.read(table))
     erase_leavers(store, tables.changes())
-    return store.read(ERASURE_LOG)
+    return store.read(ERASURE_LOG, _LOG_SCHEMA)

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.clock import day_of, time_literal
+from paceline.functions.clock import day_of, from_micros
 from paceline.functions.measures import is_red, plausible
 from paceline.operators.readings import placed
 from paceline.operators.registry import lowest_thresholds
 from paceline.operators.skew import lookup
 from paceline.schemas import POWER, SPEED
 from paceline.session import persisted
+from paceline.sinks.keyed import KeyedTable
 from paceline.sinks.store import DAY, Store
 from paceline.sources.tables import Tables
 
-DAILY_TOTALS = "daily_totals"
-LOADED_THROUGH = "loaded_through"
-
 # Means are stored as sums and counts, so that increments merge exactly.
 _SUMS = ("readings", "red_readings", "speed_sum", "speeds", "power_sum", "powers")
 _MAXIMA = ("max_speed", "last_arrived_at")
+_FIGURES = ", ".join(f"{name} bigint" for name in _SUMS) + ", max_speed int, last_arrived_at timestamp_ntz"
+
+DAILY_TOTALS = KeyedTable("daily_totals", f"device_id bigint, {DAY} date, {_FIGURES}", ("device_id", DAY), day_from=DAY)
+LOADED_THROUGH = "loaded_through"
 
 
 def _daily_totals(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -43,28 +45,28 @@ def _daily_totals(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
 def load_increment(readings: DataFrame, thresholds: DataFrame, store: Store, through: datetime) -> None:
     """Merge in the readings that arrived after the last increment and up to ``through``, a UTC time.
 
-    Only the days on which they were taken are rewritten. The new position is committed with them, so an
+    Only the days on which they were taken are read and written. The new position is saved in the same batch, so an
     increment that is run again changes nothing.
     """
-    with store.transaction() as transaction:
-        arrivals = readings.where(F.col("arrived_at") <= time_literal(through))
-        if LOADED_THROUGH in transaction.values:
-            since = datetime.fromisoformat(transaction.values[LOADED_THROUGH])
-            if through <= since:
+    end = (through - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    with store.next_batch() as output:
+        arrivals = readings.where(F.col("arrived_at") <= from_micros(end))
+        if LOADED_THROUGH in output.counters:
+            if end <= output.counters[LOADED_THROUGH]:
                 return
-            arrivals = arrivals.where(F.col("arrived_at") > time_literal(since))
+            arrivals = arrivals.where(F.col("arrived_at") > from_micros(output.counters[LOADED_THROUGH]))
         with persisted(_daily_totals(arrivals, thresholds)) as increment:
-            days = increment.agg(F.collect_set(DAY)).first()[0]
-            stored = transaction.before.read(DAILY_TOTALS, increment.schema).where(F.col(DAY).isin(days))
-            merged = stored.unionByName(increment).groupBy("device_id", DAY).agg(
+            days, key = increment.agg(F.collect_set(DAY)).first()[0], list(DAILY_TOTALS.key)
+            stored = DAILY_TOTALS.read(store).where(F.col(DAY).isin(days)).join(increment, key, "left_semi")
+            merged = stored.unionByName(increment).groupBy(*key).agg(
                 *[F.sum(name).alias(name) for name in _SUMS], *[F.max(name).alias(name) for name in _MAXIMA]
             )
-            transaction.replace_days(DAILY_TOTALS, merged.hint("rebalance", DAY))
-        transaction.values[LOADED_THROUGH] = through.isoformat()
+            DAILY_TOTALS.upsert(output, merged)
+        output.counters[LOADED_THROUGH] = end
 
 
 def read_summary(store: Store) -> DataFrame:
-    return store.read(DAILY_TOTALS).select(
+    return DAILY_TOTALS.read(store).select(
         "device_id",
         DAY,
         "readings",

@@ -15,7 +15,7 @@ from paceline.operators.readings import placed
 from paceline.operators.registry import registry_row_counts, with_device
 from paceline.operators.series import running_total
 from paceline.operators.skew import lookup
-from paceline.schemas import CLASSIFIED_COLUMNS, MEASURES
+from paceline.schemas import CLASSIFIED, CLASSIFIED_COLUMNS, MEASURES
 from paceline.session import materialise, workspace
 from paceline.sinks.outbox import MILESTONE_EVERY, MILESTONES
 from paceline.sinks.store import DAY, Store
@@ -49,8 +49,8 @@ def backfill(records: DataFrame, thresholds: DataFrame, store: Store) -> None:
     readings = decode(records).where(F.col("time_text").isNotNull()).select("sequence_number", *READING_COLUMNS)
     history = classify(readings, thresholds, profile=likely_devices(records))
     history = history.select("sequence_number", *CLASSIFIED_COLUMNS, day_of("ts").alias(DAY))
-    with store.transaction() as transaction:
-        transaction.replace(ZONE_HISTORY, history.hint("rebalance", DAY), by_day=True)
+    with store.next_batch() as output:
+        output.replace(ZONE_HISTORY, history.hint("rebalance", DAY), by_day=True)
 
 
 def newest_classified(readings: DataFrame, thresholds: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
@@ -93,9 +93,9 @@ def find_milestones(readings: DataFrame, thresholds: DataFrame, every: int = MIL
 
 def announce_milestones(milestones: DataFrame, store: Store) -> None:
     """Add to the outbox those ``milestones`` that it does not hold yet."""
-    with store.transaction() as transaction:
-        sent = transaction.before.read(MILESTONES, milestones.schema)
-        transaction.append(MILESTONES, milestones.join(sent, "milestone", "left_anti"))
+    with store.next_batch() as output:
+        sent = store.read(MILESTONES, milestones.schema)
+        output.append(MILESTONES, milestones.join(sent, "milestone", "left_anti"))
 
 
 def classify_archived_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def backfill_zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess the whole retained stream into a dated history table, and read that table back."""
     tables, store = Tables(spark, data_dir), Store.fresh(spark, "backfill_zone_history")
     backfill(tables.records(), tables.thresholds(), store)
-    return store.read(ZONE_HISTORY).drop(DAY)
+    return store.read(ZONE_HISTORY, f"sequence_number bigint, {CLASSIFIED}")
 
 
 def preview_latest_classified(spark: SparkSession, data_dir: str) -> DataFrame:

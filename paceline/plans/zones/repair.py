@@ -16,7 +16,7 @@ from paceline.plans.registry.load import THRESHOLD_TABLE, load_uploads
 from paceline.schemas import MEASURES, SPEED
 from paceline.session import materialise
 from paceline.sinks.keyed import ZONE_ITEMS, further_item_columns, seed_items
-from paceline.sinks.store import DAY, Store
+from paceline.sinks.store import BATCH, DAY, Store
 from paceline.sources.tables import Tables
 
 REPLAY_LIST = "replay_list"
@@ -25,16 +25,16 @@ REPLAY_LIST = "replay_list"
 def reclassify(store: Store, thresholds: DataFrame) -> DataFrame:
     """Give stored items their device's lowest threshold and the zone that follows, and report those that changed.
 
-    Items of unregistered devices stay as they are. The update is one commit, and a second run finds nothing.
+    Items of unregistered devices stay as they are. The update is one batch, and a second run finds nothing.
     """
     current = lowest_thresholds(thresholds).withColumnRenamed("threshold_speed", "new_threshold")
-    with store.transaction() as transaction:
-        stored = transaction.before.read(ZONE_ITEMS.name, ZONE_ITEMS.schema)
-        items = lookup(ZONE_ITEMS.read(transaction.before), current, profile=stored)
+    with store.next_batch() as output:
+        stored = ZONE_ITEMS.versions(store).drop(BATCH)
+        items = lookup(ZONE_ITEMS.read(store), current, profile=stored)
         outdated = items.where(~F.col("threshold_speed").eqNullSafe(F.col("new_threshold")))
         outdated = materialise(outdated.withColumn("new_zone", zone(threshold="new_threshold")))
         updates = outdated.withColumns({"threshold_speed": F.col("new_threshold"), "zone": F.col("new_zone")})
-        ZONE_ITEMS.upsert(transaction, updates, further_item_columns(stored))
+        ZONE_ITEMS.upsert(output, updates, further_item_columns(stored))
     return outdated.select(
         "device_id",
         "ts",
@@ -65,8 +65,8 @@ def recover_new_devices(records: DataFrame, before: DataFrame, after: DataFrame,
     """Upsert the readings of the devices that the threshold table has ``after`` a load and did not have ``before``."""
     newcomers = after.join(before, "device_id", "left_anti")
     recovered = classify_strictest(keyed_readings(records), newcomers, profile=likely_devices(records))
-    with store.transaction() as transaction:
-        ZONE_ITEMS.upsert(transaction, recovered)
+    with store.next_batch() as output:
+        ZONE_ITEMS.upsert(output, recovered)
 
 
 def reclassify_store_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +82,9 @@ def reconcile_store_with_stream(spark: SparkSession, data_dir: str) -> DataFrame
     findings = find_discrepancies(
         tables.records(), tables.read("shard_offsets"), tables.read("store_items"), tables.thresholds()
     )
-    with store.transaction() as transaction:
-        transaction.replace(REPLAY_LIST, findings)
-    return store.read(REPLAY_LIST)
+    with store.next_batch() as output:
+        output.replace(REPLAY_LIST, findings)
+    return store.read(REPLAY_LIST, findings.schema)
 
 
 def replay_after_registration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +94,4 @@ def replay_after_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.read(THRESHOLD_TABLE)
     load_uploads(tables.read("registry_uploads"), store)
     recover_new_devices(tables.records(), before, store.read(THRESHOLD_TABLE), store)
-    return ZONE_ITEMS.read(store.snapshot()).drop(DAY)
+    return ZONE_ITEMS.read(store).drop(DAY)

@@ -1,4 +1,4 @@
-"""Passing on what a store has committed: messages to a notification service, items to a key-value store.
+"""Passing on what a store has gained: messages to a notification service, items to a key-value store.
 
 The caller's ``send`` gets an iterator of texts inside each task, so it opens one client per partition and nothing
 passes through one machine. The position is saved after all tasks have succeeded. A failure or a retried task
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paceline.functions.clock import iso_text
 from paceline.functions.items import item_json
 from paceline.sinks.keyed import ZONE_ITEMS, further_item_columns
-from paceline.sinks.store import DAY, Snapshot, Store
+from paceline.sinks.store import BATCH, DAY, Store
 
 Send = Callable[[Iterator[str]], None]
 
@@ -24,27 +24,28 @@ def _position(table: str) -> str:
     return f"forwarded:{table}"
 
 
-def _forward(
-    source: Store, table: str, progress: Store, texts_of: Callable[[DataFrame, Snapshot], DataFrame], send: Send
-) -> None:
-    snapshot = source.snapshot()
-    with progress.transaction() as transaction:
-        done = transaction.values.get(_position(table), 0)
-        if snapshot.has(table) and snapshot.version > done:
-            texts = texts_of(snapshot.added_since(table, done), snapshot)
-            texts.foreachPartition(lambda rows: send(row[0] for row in rows))
-            transaction.values[_position(table)] = snapshot.version
+def _forward(source: Store, table: str, progress: Store, texts_of: Callable[[range], DataFrame], send: Send) -> None:
+    """Send the texts for the batches that ``source`` has finished since the saved position."""
+    with progress.next_batch() as output:
+        numbers = range(output.counters.get(_position(table), 0) + 1, source.last_batch() + 1)
+        if numbers and source.has(table):
+            texts_of(numbers).foreachPartition(lambda rows: send(row[0] for row in rows))
+            output.counters[_position(table)] = numbers[-1]
 
 
 def skip_existing(source: Store, table: str, progress: Store) -> None:
     """Take the service to hold what the table has now, unless this ``progress`` has been used for it before."""
-    with progress.transaction() as transaction:
-        transaction.values.setdefault(_position(table), source.snapshot().version)
+    with progress.next_batch() as output:
+        output.counters.setdefault(_position(table), source.last_batch())
 
 
 def deliver_messages(source: Store, outbox: str, progress: Store, send: Send) -> None:
     """Send the messages that the table ``outbox`` has gained since the last call with this ``progress``."""
-    _forward(source, outbox, progress, lambda fresh, _: fresh.select("message"), send)
+
+    def messages(numbers: range) -> DataFrame:
+        return source.read_batches(outbox, "message string", numbers=numbers).select("message")
+
+    _forward(source, outbox, progress, messages, send)
 
 
 def put_items(source: Store, progress: Store, send: Send) -> None:
@@ -55,10 +56,14 @@ def put_items(source: Store, progress: Store, send: Send) -> None:
     puts an item only over lower versions is safe even from a task that was given up for lost and sends late.
     """
 
-    def current(fresh: DataFrame, snapshot: Snapshot) -> DataFrame:
-        keys = fresh.select(*ZONE_ITEMS.key, DAY)
-        items = ZONE_ITEMS.read(snapshot, only=lambda versions: versions.join(keys, keys.columns, "left_semi"))
+    def current(numbers: range) -> DataFrame:
+        keys = ZONE_ITEMS.versions(source, numbers).select(*ZONE_ITEMS.key, DAY)
+
+        def put_by_then(versions: DataFrame) -> DataFrame:
+            return versions.where(F.col(BATCH) < numbers.stop).join(keys, keys.columns, "left_semi")
+
+        items = ZONE_ITEMS.read(source, only=put_by_then)
         key = F.concat_ws("@", F.col("device_id").cast("string"), iso_text("ts")).alias("key")
-        return items.select(item_json(*further_item_columns(items), key, F.lit(snapshot.version).alias("version")))
+        return items.select(item_json(*further_item_columns(items), key, F.lit(numbers[-1]).alias("version")))
 
     _forward(source, ZONE_ITEMS.name, progress, current, send)

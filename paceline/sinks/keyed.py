@@ -12,7 +12,7 @@ from paceline.functions.clock import day_of
 from paceline.functions.measures import zone
 from paceline.operators.ranking import best_per_key
 from paceline.schemas import CLASSIFIED, column_names
-from paceline.sinks.store import COMPACT_AT, DAY, Snapshot, Store, Transaction, commit_of, day_folder
+from paceline.sinks.store import BATCH, DAY, BatchOutput, Store
 
 # Keeps the rows that have certain keys.
 Selection = Callable[[DataFrame], DataFrame]
@@ -22,68 +22,48 @@ Selection = Callable[[DataFrame], DataFrame]
 class KeyedTable:
     """A table in which, per ``key``, the row with the highest ``rank`` counts, and among equals the newest.
 
-    An upsert only writes its own rows, so its cost follows the batch and not the table. Readers pick the
-    winners, and :meth:`compact` drops the losers. With ``day_from``, a time in the key, it is divided by day.
+    An upsert only writes its own rows, so its cost follows the batch and not the table. One aggregation picks the
+    winners for a reader, and :meth:`compact` stores its result. With ``day_from``, a time that goes with the key, the
+    table is divided by day. One that is ``open`` may have further columns beside those of the schema.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
-    rank: tuple[str, ...]
+    rank: tuple[str, ...] = ()
     day_from: str | None = None
+    open: bool = False
 
-    def upsert(self, transaction: Transaction, rows: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    def upsert(self, output: BatchOutput, rows: DataFrame, further: Sequence[str] = ()) -> DataFrame:
         """Put ``rows``, with the ``further`` columns beside those of the schema, and return them as written."""
         rows = rows.select(*column_names(self.schema), *further)
         if self.day_from:
             rows = rows.withColumn(DAY, day_of(self.day_from)).hint("rebalance", DAY)
-        return transaction.append(self.name, rows, by_day=bool(self.day_from))
-
-    def read(self, snapshot: Snapshot, only: Selection | None = None) -> DataFrame:
-        """The winning rows; with ``only``, just those of the keys that it selects before any are ranked.
-
-        A day that has not been written to since it was compacted holds winners only, and is read without a shuffle.
-        """
-        days = self._days(snapshot)
-        settled = [folders[0] for folders in days if self._is_settled(snapshot, folders)]
-        pending = [folder for folders in days if not self._is_settled(snapshot, folders) for folder in folders]
-        rows = self._winners(self._versions(snapshot, pending, only))
-        return (rows.unionByName(self._versions(snapshot, settled, only)) if settled else rows).drop("commit")
-
-    def compact(self, store: Store, at: int = COMPACT_AT) -> None:
-        """Rewrite the days, or the undivided table, that have ``at`` folders or have been left alone for as long.
-
-        Rows are written in the order of the key, so that a reader of a few keys skips all other row groups.
-        """
-        with store.transaction() as transaction:
-            stored, due = transaction.before, []
-            for folders in self._days(stored):
-                idle = stored.version - max(map(commit_of, folders)) >= at
-                due += folders if len(folders) >= at or (idle and not self._is_settled(stored, folders)) else []
-            if due:
-                transaction.merge(self.name, due, self._winners(self._versions(stored, due)), order=self.key)
-
-    def _days(self, snapshot: Snapshot) -> list[list[str]]:
-        days: dict[str, list[str]] = {}
-        for folder in snapshot.folders(self.name):
-            days.setdefault(day_folder(folder), []).append(folder)
-        return list(days.values())
-
-    def _is_settled(self, snapshot: Snapshot, folders: list[str]) -> bool:
-        return bool(self.day_from) and len(folders) == 1 and snapshot.merges(self.name, folders[0]) > 0
-
-    def _versions(self, snapshot: Snapshot, folders: list[str], only: Selection | None = None) -> DataFrame:
-        schema = f"{self.schema}, {DAY} date" if self.day_from else self.schema
-        versions = snapshot.read(self.name, schema, with_commit=True, folders=folders)
-        return versions if only is None else only(versions).select(*versions.columns)
+        return output.append(self.name, rows, by_day=bool(self.day_from))
+
+    def versions(self, store: Store, numbers: range | None = None) -> DataFrame:
+        """Every row that was put, or that the batches with some ``numbers`` put, with its ``batch``."""
+        schema = self.schema if self.day_from in (None, DAY) else f"{self.schema}, {DAY} date"
+        return store.read_batches(self.name, schema, self.open, numbers)
+
+    def read(self, store: Store, only: Selection | None = None) -> DataFrame:
+        """The winning rows; with ``only``, just those of the keys that it selects before any are ranked."""
+        versions = self.versions(store)
+        return self._winners(versions if only is None else only(versions).select(*versions.columns)).drop(BATCH)
+
+    def compact(self, store: Store) -> None:
+        """Rewrite the table without the losers, and in the order of the key, so that a reader of a few keys skips the rest."""
+        with store.next_batch() as output:
+            output.rewrite(self.name, self._winners(self.versions(store)), order=self.key, by_day=bool(self.day_from))
 
     def _winners(self, versions: DataFrame) -> DataFrame:
-        return best_per_key(versions, [*self.key, DAY] if self.day_from else self.key, [*self.rank, "commit"])
+        key = dict.fromkeys([*self.key, DAY] if self.day_from else self.key)
+        return best_per_key(versions, list(key), [*self.rank, BATCH])
 
 
 # The store of classified readings. Items that came from no stream record have a null sequence number.
 ZONE_ITEMS = KeyedTable(
-    "items", f"sequence_number bigint, {CLASSIFIED}", key=("device_id", "ts"), rank=("sequence_number",), day_from="ts"
+    "items", f"sequence_number bigint, {CLASSIFIED}", ("device_id", "ts"), ("sequence_number",), day_from="ts", open=True
 )
 
 
@@ -94,7 +74,7 @@ def further_item_columns(items: DataFrame) -> list[str]:
 
 def seed_items(store: Store, items: DataFrame) -> None:
     """Start the store of classified readings from an export without zones, unless it has been started."""
-    with store.transaction() as transaction:
-        if not transaction.before.has(ZONE_ITEMS.name):
+    if not store.has(ZONE_ITEMS.name):
+        with store.next_batch() as output:
             labelled = items.withColumns({"sequence_number": F.lit(None).cast("long"), "zone": zone()})
-            ZONE_ITEMS.upsert(transaction, labelled)
+            ZONE_ITEMS.upsert(output, labelled)

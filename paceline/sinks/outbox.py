@@ -1,4 +1,4 @@
-"""Count messages, committed together with the rows they announce. Delivery reads them from these tables."""
+"""Count messages, written in the same batch as the rows they announce. Delivery reads them from these tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions import messages
-from paceline.sinks.store import Transaction
+from paceline.sinks.store import BatchOutput
 from paceline.sources.tables import single_row
 
 MILESTONES = "milestone_outbox"
@@ -14,8 +14,7 @@ TOTALS = "total_outbox"
 MILESTONE_EVERY = 100
 MILESTONE_SCHEMA = "milestone bigint, message string"
 
-ROWS_WRITTEN = "rows_written"
-
+_ANNOUNCED = "rows_announced"
 _MILESTONES_PER_TASK = 1_000_000
 
 
@@ -26,14 +25,18 @@ def milestones_between(spark: SparkSession, before: int, after: int, every: int
     return multiples.withColumn("message", messages.count_message(messages.MILESTONE, "milestone"))
 
 
-def count_written(transaction: Transaction, rows: int, every: int = MILESTONE_EVERY) -> None:
-    """Raise the store's count of written rows, and announce every milestone that this passes."""
-    before = transaction.values.get(ROWS_WRITTEN, 0)
-    after = transaction.values[ROWS_WRITTEN] = before + rows
-    if after // every > before // every:
-        transaction.append(MILESTONES, milestones_between(transaction.before.root.spark, before, after, every))
+def announce_up_to(output: BatchOutput, total: int, every: int = MILESTONE_EVERY) -> None:
+    """Announce the milestones up to a ``total`` of written rows that no earlier batch has announced."""
+    before, output.counters[_ANNOUNCED] = output.counters.get(_ANNOUNCED, 0), total
+    if total // every > before // every:
+        output.append(MILESTONES, milestones_between(output.store.spark, before, total, every))
+
+
+def count_written(output: BatchOutput, rows: int, every: int = MILESTONE_EVERY) -> None:
+    """Announce every milestone that so many further ``rows`` pass."""
+    announce_up_to(output, output.counters.get(_ANNOUNCED, 0) + rows, every)
 
 
-def announce_total(transaction: Transaction, total: int) -> None:
-    row = single_row(transaction.before.root.spark, total=F.lit(total).cast("long"))
-    transaction.append(TOTALS, row.withColumn("message", messages.count_message(messages.TOTAL, "total")))
+def announce_total(output: BatchOutput, total: int) -> None:
+    row = single_row(output.store.spark, total=F.lit(total).cast("long"))
+    output.append(TOTALS, row.withColumn("message", messages.count_message(messages.TOTAL, "total")))

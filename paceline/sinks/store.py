@@ -1,271 +1,228 @@
-"""Parquet tables that change together or not at all.
+"""A job's output: plain Parquet tables with one partition for each batch.
 
-Plain Parquet has no transactions. A job therefore writes all its tables into one staging folder and renames
-that folder to ``commit=<n>``; a manifest inside lists the folders that then make up each table::
+    <store>/items/edition=1/batch=7/day=2025-06-03/part-....parquet
+    <store>/progress/batch=7/part-....parquet
 
-    <store>/commit=7/_manifest.json
-    <store>/commit=7/table=items/day=2025-06-03/part-....parquet
-
-Readers see the old tables or the new ones, and a job that dies leaves nothing visible. The file system must rename
-folders atomically. Nothing is overwritten. A store removes a commit only if it made that commit itself, and only some
-time after the last table has stopped using it.
+Spark's own writer writes each partition. A batch ends with its row in ``progress``, and readers go up to the last batch
+that has one. A batch that did not get that far is written again under the same number, so its rows count once.
+Replacing a table begins a new *edition* of it, and readers take the latest. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paceline.filesystem import Location
 from paceline.session import workspace
-from paceline.sources.tables import empty_table
+from paceline.sources.tables import Feed, as_struct, empty_table, single_row
 
-# Partition column by which tables may be divided.
+# Partition column by which tables may be divided further.
 DAY = "day"
 
-# Folders are merged once this many of a kind have piled up.
-COMPACT_AT = 32
-
-# How long a reader may go on reading a table that has since been replaced.
-RETENTION_SECONDS = 3600
-
-# The commit in which a row was first written. Only merged folders store it.
-_FIRST_COMMIT = "_first_commit"
-_MANIFEST = "_manifest.json"
-_EMPTY_MANIFEST = '{"tables": {}, "values": {}}'
-
-
-def commit_of(folder: str) -> int:
-    return int(folder.partition("/")[0].removeprefix("commit="))
-
-
-def day_folder(folder: str) -> str:
-    """The ``day=...`` part of a folder's path; empty for a table that is not divided."""
-    name = folder.rpartition("/")[2]
-    return name if name.startswith(f"{DAY}=") else ""
-
-
-def _versions(root: Location) -> list[int]:
-    return sorted(commit_of(name) for name in root.children() if name.startswith("commit="))
-
-
-class Snapshot:
-    """The tables of a store, and the counters and positions saved with them, as of one commit."""
-
-    def __init__(self, root: Location, version: int):
-        self.root = root
-        self.version = version
-        text = (root / f"commit={version}/{_MANIFEST}").read_text() if version else _EMPTY_MANIFEST
-        manifest = json.loads(text)
-        self.values: dict = manifest["values"]
-        self._tables: dict[str, dict] = manifest["tables"]
+BATCH = "batch"
+# Rows that are rewritten keep the number of their first batch in this column, so that they do not look new.
+WRITTEN_IN = "written_in"
 
-    def tables(self) -> list[str]:
-        return sorted(self._tables)
-
-    def has(self, table: str) -> bool:
-        return table in self._tables
-
-    def folders(self, table: str) -> list[str]:
-        """The folders, relative to the store, that hold the table's rows."""
-        return list(self._tables[table]["folders"]) if self.has(table) else []
-
-    def merges(self, table: str, folder: str) -> int:
-        """How many merges in a row have led to a folder; 0 for one that a job wrote."""
-        return self._tables[table].get("merges", {}).get(folder, 0)
-
-    def commits_in_use(self) -> set[int]:
-        return {self.version, *(commit_of(folder) for table in self._tables for folder in self.folders(table))}
-
-    def read(
-        self,
-        table: str,
-        default: str | StructType | None = None,
-        with_commit: bool = False,
-        folders: Sequence[str] | None = None,
-    ) -> DataFrame:
-        """The table's rows, or those in some of its ``folders``, and if asked the ``commit`` that first wrote each.
-
-        A table that was never written is an error, or is empty if it has a ``default`` schema.
-        """
-        spark = self.root.spark
-        if self.has(table):
-            schema = StructType.fromJson(self._tables[table]["schema"])
-        elif default is None:
-            raise KeyError(f"{self.root.path} has no table {table!r}")
-        else:
-            schema = StructType.fromDDL(default) if isinstance(default, str) else default
-        names = schema.names
-        if with_commit:
-            schema = StructType(list(schema)).add(_FIRST_COMMIT, "long").add("commit", "long")
-            names = [*names, F.coalesce(_FIRST_COMMIT, "commit").alias("commit")]
-        paths = [f"{self.root.path}/{folder}" for folder in (self.folders(table) if folders is None else folders)]
-        if not paths:
-            return empty_table(spark, schema).select(*names)
-        return spark.read.schema(schema).option("basePath", self.root.path).parquet(*paths).select(*names)
-
-    def added_since(self, table: str, version: int) -> DataFrame:
-        """The rows that later commits than ``version`` wrote, whether or not they have been merged since."""
-        folders = [folder for folder in self.folders(table) if commit_of(folder) > version]
-        return self.read(table, with_commit=True, folders=folders).where(F.col("commit") > version).drop("commit")
-
-
-class Transaction:
-    """Changes to a store that become visible together, with one write per table.
-
-    ``before`` is the store as it was at the start. Appending and replacing return the rows as written, which
-    can be read from there until the transaction ends.
-    """
-
-    def __init__(self, before: Snapshot):
-        self.before = before
-        self.values = dict(before.values)
-        self._tables = dict(before._tables)
-        self._staging = before.root / f"staging-{uuid.uuid4().hex}"
-        self._commit_name = f"commit={before.version + 1}"
-
-    def append(self, table: str, rows: DataFrame, by_day: bool = False, streamed: bool = False) -> DataFrame:
-        """Add ``rows`` to the table, and any columns it lacks. The folders of a ``streamed`` one are never merged."""
-        self._list(table, rows.schema, self.before.folders(table) + self._write(table, rows, by_day), extend=True)
-        if streamed:
-            self._tables[table]["streamed"] = True
-        return self._written(table, rows)
-
-    def replace(self, table: str, rows: DataFrame, by_day: bool = False) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        self._list(table, rows.schema, self._write(table, rows, by_day), extend=False)
-        return self._written(table, rows)
-
-    def replace_days(self, table: str, rows: DataFrame) -> None:
-        """Replace the days that ``rows`` has, and leave the files of all other days as they are."""
-        written = self._write(table, rows, True)
-        days = set(map(day_folder, written))
-        untouched = [folder for folder in self.before.folders(table) if day_folder(folder) not in days]
-        self._list(table, rows.schema, untouched + written, extend=True)
-
-    def merge(self, table: str, folders: Sequence[str], rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Put ``rows`` in the place of ``folders``. They keep their ``commit``, so that they do not look new.
-
-        With an ``order``, every file holds one sorted range of those columns.
-        """
-        by_day = bool(day_folder(folders[0]))
-        rows, layout = rows.withColumnRenamed("commit", _FIRST_COMMIT), [DAY, *order] if by_day else order
-        if order:
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        else:
-            rows = rows.hint("rebalance", *layout)
-        written, gone = self._write(table, rows, by_day), set(folders)
-        merges = 1 + max(self.before.merges(table, folder) for folder in folders)
-        kept = [folder for folder in self.before.folders(table) if folder not in gone]
-        self._list(table, rows.drop(_FIRST_COMMIT).schema, kept + written, extend=True)
-        self._tables[table]["merges"].update(dict.fromkeys(written, merges))
-
-    def _write(self, table: str, rows: DataFrame, by_day: bool) -> list[str]:
-        """Returns the folders that have got rows."""
-        folder = f"table={table}"
-        target = self._staging / folder
-        rows.write.parquet(target.path, partitionBy=DAY if by_day else None)
-        if by_day:
-            return [f"{self._commit_name}/{folder}/{name}" for name in target.children() if name.startswith(DAY)]
-        return [f"{self._commit_name}/{folder}"] if target.has_parquet_rows() else []
-
-    def _list(self, table: str, schema: StructType, folders: list[str], extend: bool) -> None:
-        earlier, described = self.before._tables.get(table, {}) if extend else {}, schema.jsonValue()
-        known = earlier.get("schema", {}).get("fields", [])
-        described["fields"] += [field for field in known if field["name"] not in schema.names]
-        merges = {folder: count for folder, count in earlier.get("merges", {}).items() if folder in folders}
-        self._tables[table] = {**earlier, "schema": described, "folders": folders, "merges": merges}
-
-    def _written(self, table: str, rows: DataFrame) -> DataFrame:
-        reader = rows.sparkSession.read.schema(rows.schema)
-        return reader.parquet(f"{self._staging.path}/table={table}").select(*rows.columns)
-
-    def _commit(self) -> bool:
-        if self._tables == self.before._tables and self.values == self.before.values:
-            return False
-        if max(_versions(self.before.root), default=0) > self.before.version:
-            raise FileExistsError(f"{self.before.root.path}/{self._commit_name}")
-        (self._staging / _MANIFEST).write_text(json.dumps({"tables": self._tables, "values": self.values}))
-        self._staging.rename_to(self.before.root / self._commit_name)
-        return True
+_PROGRESS = "progress"
+_PROGRESS_SCHEMA = "number long, counters map<string, long>"
+_UNFINISHED = "_unfinished"
 
 
 class Store:
-    """A folder of tables with one line of commits."""
+    """A folder of tables that one job writes, batch after batch."""
 
-    def __init__(self, spark: SparkSession, path: str, retention: float = RETENTION_SECONDS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
-        self.retention = retention
-        # The commits that this object made, each with the time since which no table has used it.
-        self._made: dict[int, float | None] = {}
+        self._last = 0
+        self._counters: dict[int, dict[str, int]] = {0: {}}
+        # The partitions that this object has written. It removes no others.
+        self._own: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> Store:
         """An empty store in the session's shared folder."""
         return cls(spark, workspace(spark, purpose))
 
-    def snapshot(self) -> Snapshot:
-        """The latest commit."""
-        return Snapshot(self.root, max(_versions(self.root), default=0))
+    def last_batch(self) -> int:
+        """The number of the last finished batch; 0 if there is none."""
+        step = 1
+        while step:
+            if (self.root / f"{_PROGRESS}/batch={self._last + step}").matches("*.parquet"):
+                self._last, step = self._last + step, 2 * step
+            else:
+                step //= 2
+        return self._last
+
+    def counters(self) -> dict[str, int]:
+        """The positions and clocks that the last batch left for the next."""
+        last = self.last_batch()
+        if last not in self._counters:
+            progress = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.root.path}/{_PROGRESS}/batch={last}")
+            self._counters = {last: progress.first().counters}
+        return dict(self._counters[last])
+
+    def tables(self) -> list[str]:
+        return [name for name in self.root.children() if name not in (_PROGRESS, _UNFINISHED) and self.has(name)]
 
-    def read(self, table: str, default: str | StructType | None = None) -> DataFrame:
-        return self.snapshot().read(table, default)
+    def has(self, table: str) -> bool:
+        return bool(self._editions(table))
 
-    def stream_location(self, table: str) -> str:
-        """A pattern under which Spark's file source sees the rows of a ``streamed`` table as they are committed."""
-        return f"{self.root.path}/commit=*/table={table}"
+    def read(self, table: str, schema: str | StructType | None = None, further: bool = False) -> DataFrame:
+        """The columns of ``schema``, and if there is none or if asked, all ``further`` ones that any batch wrote.
+
+        A table that was never written is empty if it has a ``schema``, and an error if not.
+        """
+        return self.read_batches(table, schema, further).drop(BATCH)
+
+    def read_batches(
+        self, table: str, schema: str | StructType | None = None, further: bool = False, numbers: range | None = None
+    ) -> DataFrame:
+        """The same with the ``batch`` that first wrote each row, and if asked only for the batches with some ``numbers``."""
+        fields, editions = list(as_struct(schema or StructType())), self._editions(table)
+        if not editions and not fields:
+            raise KeyError(f"{self.root.path} has no table {table!r}")
+        if not editions:
+            return empty_table(self.spark, StructType(fields).add(BATCH, "long"))
+        folder = f"{self.root.path}/{table}/edition={editions[-1]}"
+        if further or not fields:
+            known = [BATCH, WRITTEN_IN, *(field.name for field in fields)]
+            fields += [field for field in self._stored_schema(folder) if field.name not in known]
+        rows = self.spark.read.schema(StructType(list(fields)).add(WRITTEN_IN, "long").add(BATCH, "long")).parquet(folder)
+        first, last = (1, self._last) if numbers is None else (numbers.start, numbers.stop - 1)
+        # Only the batch that began an edition holds rows of earlier ones.
+        rows = rows.where(F.col(BATCH).between(first, max(last, editions[-1])))
+        rows = rows.select(*[f"`{field.name}`" for field in fields], F.coalesce(WRITTEN_IN, BATCH).alias(BATCH))
+        return rows if numbers is None else rows.where(F.col(BATCH).between(first, last))
+
+    def follow(self, table: str, schema: str, one_at_a_time: bool = False) -> Feed:
+        """A table as another job's input. Spark streams ``progress``, so each finished batch comes exactly once."""
+
+        def rows_of(finished: DataFrame) -> DataFrame:
+            first, last = finished.agg(F.min("number"), F.max("number")).first()
+            return self.read_batches(table, schema, numbers=range(first, last + 1)).drop(BATCH)
+
+        reader = self.spark.readStream.schema(_PROGRESS_SCHEMA).options(**{"maxFilesPerTrigger": 1} if one_at_a_time else {})
+        return Feed(reader.parquet(f"{self.root.path}/{_PROGRESS}/batch=*"), rows_of)
+
+    def stream(self, table: str, schema: str | StructType) -> DataFrame:
+        """A table's files as a plain stream, for the store's own job to read between its batches."""
+        reader = self.spark.readStream.schema(StructType(list(as_struct(schema))).add(WRITTEN_IN, "long"))
+        rows = reader.parquet(f"{self.root.path}/{table}/edition=*/batch=*")
+        return rows.where(F.col(WRITTEN_IN).isNull()).drop(WRITTEN_IN)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's changes if it ends normally. Raises ``FileExistsError`` if another writer came first."""
-        transaction = Transaction(self.snapshot())
-        try:
-            yield transaction
-            if transaction._commit():
-                self._made[transaction.before.version + 1] = None
-        finally:
-            transaction._staging.remove()
+    def next_batch(self) -> Iterator[BatchOutput]:
+        """What the block writes becomes visible, all together, if the block ends normally."""
+        output = BatchOutput(self, self.last_batch() + 1, self.counters())
+        self._clear_the_way(output.number)
+        yield output
+        if output.tables or output.counters != self.counters():
+            output.finish()
+            self._counters = {output.number: dict(output.counters)}
+            # A reader may still be busy with the edition before.
+            self.remove_replaced(output.replaced, keep=1)
 
     def seed(self, table: str, rows: DataFrame) -> None:
         """Give a table its starting rows, unless it exists already."""
-        with self.transaction() as transaction:
-            if not transaction.before.has(table):
-                transaction.append(table, rows)
+        if not self.has(table):
+            with self.next_batch() as output:
+                output.append(table, rows)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table into few, large files."""
+        with self.next_batch() as output:
+            output.rewrite(table, self.read_batches(table))
+
+    def remove_replaced(self, tables: Sequence[str], keep: int = 0) -> None:
+        """Remove the replaced editions that this object wrote from start to end, but for the last few to ``keep``."""
+        for table in tables:
+            for edition in self._editions(table)[: -1 - keep]:
+                self._remove_if_own(self.root / f"{table}/edition={edition}")
+
+    def leftovers(self) -> list[str]:
+        """The folders that no reader uses any more: replaced editions, and the unfinished batches of earlier runs."""
+        replaced = [f"{table}/edition={edition}" for table in self.tables() for edition in self._editions(table)[:-1]]
+        unfinished = [f"{_UNFINISHED}/{name}" for name in (self.root / _UNFINISHED).children()]
+        return [f"{self.root.path}/{folder}" for folder in replaced + unfinished]
+
+    def _editions(self, table: str) -> list[int]:
+        last, names = self.last_batch(), (self.root / table).children()
+        numbers = [int(name.removeprefix("edition=")) for name in names if name.startswith("edition=")]
+        return sorted(number for number in numbers if number <= last)
+
+    def _stored_schema(self, folder: str) -> StructType:
+        try:
+            rows = self.spark.read.parquet(folder, mergeSchema=True)
+        except AnalysisException as failure:
+            # A table that is divided by day has no file until it has a row.
+            if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return StructType()
+        return (rows.withColumn(DAY, F.col(DAY).cast("date")) if (DAY, "void") in rows.dtypes else rows).schema
+
+    def _remove_if_own(self, folder: Location) -> bool:
+        partitions = {folder.path} & self._own or {f"{folder.path}/{name}" for name in folder.children()}
+        if is_own := bool(partitions) and partitions <= self._own:
+            folder.remove()
+            self._own -= partitions
+        return is_own
+
+    def _clear_the_way(self, number: int) -> None:
+        """An earlier attempt at this batch is overwritten. If another run made it, its files are kept aside."""
+        for pattern in (f"*/edition={number}", f"*/edition=*/batch={number}", f"{_PROGRESS}/batch={number}"):
+            for attempt in self.root.matches(pattern):
+                if not self._remove_if_own(attempt):
+                    attempt.rename_to(self.root / f"{_UNFINISHED}/{number}-{uuid.uuid4().hex}")
+
+
+class BatchOutput:
+    """One batch's writes, at most one for each table. Meanwhile the ``store`` still shows the batch before.
+
+    Appending and replacing return the rows as written.
+    """
+
+    def __init__(self, store: Store, number: int, counters: dict[str, int]):
+        self.store, self.number, self.counters = store, number, counters
+        self.tables: list[str] = []
+        self.replaced: list[str] = []
+
+    def append(self, table: str, rows: DataFrame, by_day: bool = False) -> DataFrame:
+        return self._write(table, max(self.store._editions(table), default=self.number), rows, by_day)
+
+    def replace(self, table: str, rows: DataFrame, by_day: bool = False) -> DataFrame:
+        self.replaced.append(table)
+        return self._write(table, self.number, rows, by_day)
 
-    def merge_small_folders(self, at: int = COMPACT_AT) -> None:
-        """In every undivided table, merge ``at`` folders that have been merged equally often.
+    def rewrite(self, table: str, rows: DataFrame, order: Sequence[str] = (), by_day: bool = False) -> DataFrame:
+        """Replace a table by rows from :meth:`Store.read_batches`. One that is divided by day stays so.
 
-        So a table has a number of folders, and a row is rewritten a number of times, that grows with the logarithm
-        of the commits. Tables that are ``streamed`` to other jobs stay as they are.
+        With an ``order``, each file holds a sorted range of those columns.
         """
-        with self.transaction() as transaction:
-            stored = transaction.before
-            for table, entry in stored._tables.items():
-                alike: dict[int, list[str]] = {}
-                for folder in () if entry.get("streamed") else entry["folders"]:
-                    if not day_folder(folder):
-                        alike.setdefault(stored.merges(table, folder), []).append(folder)
-                if folders := next((folders for folders in alike.values() if len(folders) >= at), None):
-                    transaction.merge(table, folders, stored.read(table, with_commit=True, folders=folders))
-
-    def unused_commits(self) -> list[str]:
-        """The paths of the commits that no table uses any more, such as those that earlier runs left behind."""
-        in_use = self.snapshot().commits_in_use()
-        return [f"{self.root.path}/commit={version}" for version in _versions(self.root) if version not in in_use]
-
-    def expire(self, retention: float | None = None) -> None:
-        """Remove the commits that this object made and that no table has used for ``retention`` seconds."""
-        in_use, now = self.snapshot().commits_in_use(), time.monotonic()
-        for version in self._made.keys() - in_use:
-            unused_since = self._made[version] = self._made[version] or now
-            if now - unused_since >= (self.retention if retention is None else retention):
-                (self.root / f"commit={version}").remove()
-                del self._made[version]
+        if rows.columns == [BATCH]:
+            return rows
+        by_day = by_day or bool((self.store.root / table).matches(f"edition=*/batch=*/{DAY}=*"))
+        rows, layout = rows.withColumnRenamed(BATCH, WRITTEN_IN), [DAY, *order] if by_day else order
+        rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout) if order else rows.hint("rebalance", *layout)
+        return self.replace(table, rows, by_day)
+
+    def finish(self) -> None:
+        counters = F.create_map(*[F.lit(part) for entry in self.counters.items() for part in entry])
+        row = single_row(self.store.spark, number=F.lit(self.number).cast("long"), counters=counters.cast("map<string, long>"))
+        row.write.parquet(f"{self.store.root.path}/{_PROGRESS}/batch={self.number}")
+
+    def _write(self, table: str, edition: int, rows: DataFrame, by_day: bool) -> DataFrame:
+        partition = self.store.root / f"{table}/edition={edition}/batch={self.number}"
+        if partition.exists():
+            raise FileExistsError(f"{partition.path} is there already. Is another job writing to this store?")
+        self.tables.append(table)
+        self.store._own.add(partition.path)
+        rows.write.parquet(partition.path, partitionBy=DAY if by_day else None)
+        return rows.sparkSession.read.schema(rows.schema).parquet(partition.path).select(*map("`{}`".format, rows.columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,21 @@ from paceline.schemas import TABLES
 BATCH_BYTES = 64 << 30
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A stream whose micro-batches become a job's input by a step that only a batch can take."""
+
+    stream: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
+Stream = DataFrame | Feed
+
+
+def as_struct(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def read_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(location)
 
@@ -40,8 +56,7 @@ def stream_parquet(
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A frame without rows that the optimizer removes from any plan."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 

@@ -13,9 +13,9 @@ from paceline.operators.series import LATEST, Neighbours, Series, after, before,
 from paceline.schemas import SPEED, column_names
 from paceline.session import materialise
 from paceline.sinks.keyed import KeyedTable
-from paceline.sinks.store import Transaction
+from paceline.sinks.store import BatchOutput
 from paceline.sources.replay import replay
-from paceline.sources.tables import Tables
+from paceline.sources.tables import Stream, Tables
 from paceline.streaming.event_time import release
 from paceline.streaming.job import CurrentTable, StreamJob
 
@@ -41,7 +41,7 @@ _WATCHED = "watched_readings"
 _WATCHED_SCHEMA = f"{_READING}, warned boolean"
 
 
-def alert_on_red_runs(readings: DataFrame, thresholds: CurrentTable, job: StreamJob, delay: int = ALERT_AFTER) -> None:
+def alert_on_red_runs(readings: Stream, thresholds: CurrentTable, job: StreamJob, delay: int = ALERT_AFTER) -> None:
     """Alert once per unbroken red run, at its first reading ``delay`` microseconds or more into it.
 
     Between batches a run is remembered by its last reading and its start. That reading also shows whether the
@@ -58,34 +58,36 @@ def alert_on_red_runs(readings: DataFrame, thresholds: CurrentTable, job: Stream
             .where("alerts OR is_last")
         )
 
-    def handle(batch: DataFrame, transaction: Transaction) -> None:
-        released = release(transaction, batch, "reading_id", SPEED)
-        earlier = transaction.before.read(_OPEN_RUNS, _OPEN_RUN_SCHEMA)
+    def handle(batch: DataFrame, output: BatchOutput) -> None:
+        released = release(output, batch, "reading_id", SPEED)
+        earlier = output.store.read(_OPEN_RUNS, _OPEN_RUN_SCHEMA)
         rows = earlier.unionByName(released.readings, allowMissingColumns=True)
-        runs = materialise(in_order(rows, follow_runs, Neighbours(back=["ts", SPEED], ahead=["ts"])))
+        neighbours = Neighbours(back=["ts", SPEED], ahead=["ts"])
+        runs = materialise(in_order(rows, follow_runs, neighbours, heavy=released.devices.heavy()))
         alerts = runs.where("alerts").withColumnRenamed("ts", "alerted_at")
-        transaction.append(ALERTS, alerts.select(*column_names(_ALERT_SCHEMA)))
+        output.append(ALERTS, alerts.select(*column_names(_ALERT_SCHEMA)))
         still_open = runs.where(F.col("is_last") & released.can_be_followed_within(RIDE_GAP))
-        transaction.replace(_OPEN_RUNS, still_open.select(*earlier.columns))
+        output.replace(_OPEN_RUNS, still_open.select(*earlier.columns))
 
     job.run(readings, handle)
 
 
-def warn_of_silence(readings: DataFrame, job: StreamJob, silence: int = SILENCE) -> None:
+def warn_of_silence(readings: Stream, job: StreamJob, silence: int = SILENCE) -> None:
     """Warn when a moving device has sent nothing for over ``silence`` microseconds, and note when it is back.
 
     The stream's clock raises the warning, so it needs no further word from the device.
     """
 
-    def handle(batch: DataFrame, transaction: Transaction) -> None:
-        released = release(transaction, batch, "reading_id", SPEED)
-        watched = transaction.before.read(_WATCHED, _WATCHED_SCHEMA)
-        rows = in_order(watched.unionByName(released.readings.withColumn("warned", F.lit(False))), neighbours=NEXT_TIME)
+    def handle(batch: DataFrame, output: BatchOutput) -> None:
+        released = release(output, batch, "reading_id", SPEED)
+        watched = output.store.read(_WATCHED, _WATCHED_SCHEMA)
+        rows = watched.unionByName(released.readings.withColumn("warned", F.lit(False)))
+        rows = in_order(rows, neighbours=NEXT_TIME, heavy=released.devices.heavy())
         resumed, overdue = after("ts").isNotNull(), ~released.can_be_followed_within(silence)
         gaps = materialise(rows.where((F.col(SPEED) >= MOVING_SPEED) & (~resumed | (gap_after() > silence))))
         news = gaps.where(resumed | (overdue & ~F.col("warned")))
-        WARNINGS.upsert(transaction, news.withColumns({"last_seen_at": F.col("ts"), "resumed_at": after("ts")}))
-        transaction.replace(_WATCHED, gaps.where(~resumed).withColumn("warned", overdue).select(*watched.columns))
+        WARNINGS.upsert(output, news.withColumns({"last_seen_at": F.col("ts"), "resumed_at": after("ts")}))
+        output.replace(_WATCHED, gaps.where(~resumed).withColumn("warned", overdue).select(*watched.columns))
 
     job.run(readings, handle, compact=[WARNINGS])
 
@@ -101,4 +103,4 @@ def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive and return the warnings about devices that stopped reporting while they were moving."""
     job = StreamJob.fresh(spark, "stream_silent_devices")
     replay(Tables(spark, data_dir).readings(), lambda readings: warn_of_silence(readings, job), close=True)
-    return WARNINGS.read(job.store.snapshot())
+    return WARNINGS.read(job.store)

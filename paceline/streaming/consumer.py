@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators.classify import classify, classify_strictest, count_pairs, label
@@ -17,99 +17,104 @@ from paceline.plans.ingest.stream_audit import mark_unread
 from paceline.schemas import CLASSIFIED, CLASSIFIED_COLUMNS, SHARD_OFFSETS, column_names
 from paceline.session import persisted
 from paceline.sinks.keyed import ZONE_ITEMS, KeyedTable, further_item_columns, seed_items
-from paceline.sinks.outbox import MILESTONE_EVERY, MILESTONE_SCHEMA, MILESTONES, ROWS_WRITTEN, count_written
-from paceline.sinks.store import DAY, Transaction
+from paceline.sinks.outbox import MILESTONE_EVERY, MILESTONE_SCHEMA, MILESTONES, announce_up_to, count_written
+from paceline.sinks.store import BATCH, DAY, WRITTEN_IN, BatchOutput
 from paceline.sources.database import Database
 from paceline.sources.replay import replay
-from paceline.sources.tables import BATCH_BYTES, Tables, single_row
-from paceline.streaming.job import CurrentTable, StreamJob
+from paceline.sources.tables import BATCH_BYTES, Stream, Tables, single_row
+from paceline.streaming.job import Aggregation, CurrentTable, StreamJob
 
 LATEST_ITEMS = KeyedTable(
     "latest", f"sequence_number bigint, {CLASSIFIED}", key=("device_id",), rank=("ts", "sequence_number")
 )
 
 COUNTS = "counts"
-RECORDS_READ = "records_read"
+_COUNT_SCHEMA = "records_read bigint, rows_written bigint"
 
 CLASSIFIED_LOG = "classified"
 _LOG_SCHEMA = f"sequence_number bigint, shard_id string, {CLASSIFIED}"
 POSITIONS = "positions"
-_STARTING_POSITIONS = "starting_positions"
+STARTING_POSITIONS = "starting_positions"
 
 
 # A further column of the threshold table that has one of these names reaches the item with a prefix.
-_ITEM_NAMES = {*column_names(ZONE_ITEMS.schema), DAY, "commit", "table", "timestamp", "key", "version"}
+_ITEM_NAMES = {*column_names(ZONE_ITEMS.schema), DAY, BATCH, WRITTEN_IN, "edition", "timestamp", "key", "version"}
 
 
-def _put_items(transaction: Transaction, labelled: DataFrame) -> None:
+def _put_items(output: BatchOutput, labelled: DataFrame) -> None:
     names = labelled.schema[FURTHER].dataType.names if FURTHER in labelled.columns else []
     further = {f"registry_{name}" if name.lower() in _ITEM_NAMES else name: F.col(FURTHER)[name] for name in names}
-    ZONE_ITEMS.upsert(transaction, labelled.withColumns(further), list(further))
+    ZONE_ITEMS.upsert(output, labelled.withColumns(further), list(further))
 
 
-def consume(records: DataFrame, thresholds: CurrentTable, job: StreamJob, every: int = MILESTONE_EVERY) -> None:
+def consume(records: Stream, thresholds: CurrentTable, job: StreamJob, every: int = MILESTONE_EVERY) -> None:
     """Decode, label and upsert the stream's readings; quarantine the unusable; announce every ``every`` rows put.
 
     A reading is put once for each threshold row of its device, and counted so. Since these puts share a key,
     only the one that would win is written. Any further columns of the threshold table go into the item.
     """
 
-    def handle(batch: DataFrame, transaction: Transaction) -> None:
+    def handle(batch: DataFrame, output: BatchOutput) -> None:
         with persisted(screen(batch, thresholds())) as screened:
-            _put_items(transaction, label(usable(screened)))
-            transaction.append(QUARANTINE, rejected(screened))
-            count_written(transaction, usable(screened).agg(F.sum("registry_rows")).first()[0] or 0, every)
+            _put_items(output, label(usable(screened)))
+            seen, puts = Observation(), F.sum(F.when(F.col("reason").isNull(), F.col("registry_rows")))
+            output.append(QUARANTINE, rejected(screened.observe(seen, puts.alias("puts"))))
+            count_written(output, seen.get["puts"] or 0, every)
 
-    job.run(records, handle, compact=[ZONE_ITEMS])
+    job.run(records, handle)
 
 
-def track_latest(records: DataFrame, thresholds: CurrentTable, job: StreamJob) -> None:
+def track_latest(records: Stream, thresholds: CurrentTable, job: StreamJob) -> None:
     """Keep each device's newest classified reading. Rank is by reading time, so a late record sets nothing back."""
 
-    def handle(batch: DataFrame, transaction: Transaction) -> None:
+    def handle(batch: DataFrame, output: BatchOutput) -> None:
         newest = best_per_key(keyed_readings(batch), LATEST_ITEMS.key, LATEST_ITEMS.rank)
-        LATEST_ITEMS.upsert(transaction, classify_strictest(newest, thresholds(), profile=likely_devices(batch)))
+        LATEST_ITEMS.upsert(output, classify_strictest(newest, thresholds(), profile=likely_devices(batch)))
 
     job.run(records, handle, compact=[LATEST_ITEMS])
 
 
-def count_records(records: DataFrame, thresholds: CurrentTable, job: StreamJob, every: int = MILESTONE_EVERY) -> None:
-    """After each batch, publish how many records were read and rows written so far, and the milestones passed."""
+def count_records(records: Stream, thresholds: CurrentTable, job: StreamJob, every: int = MILESTONE_EVERY) -> None:
+    """After each batch, publish how many records were read and rows written so far, and the milestones passed.
+
+    Each batch is counted against the thresholds of its own time. The totals are the state of a streaming aggregation.
+    """
 
-    def handle(batch: DataFrame, transaction: Transaction) -> None:
+    def count_batch(batch: DataFrame, _: BatchOutput) -> DataFrame:
         devices = decode(batch).select(F.when(is_keyed(), F.col("device_id")).alias("device_id"))
-        read, written = count_pairs(devices, thresholds())
-        count_written(transaction, written, every)
-        transaction.values[RECORDS_READ] = transaction.values.get(RECORDS_READ, 0) + read
-        transaction.replace(COUNTS, running_counts(batch.sparkSession, transaction.values))
+        return count_pairs(devices, thresholds()).toDF(*column_names(_COUNT_SCHEMA))
 
-    job.run(records, handle)
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns])
 
+    def publish(totals: DataFrame, output: BatchOutput) -> None:
+        seen = Observation()
+        output.replace(COUNTS, totals.observe(seen, F.max("rows_written").alias("written")))
+        announce_up_to(output, seen.get["written"], every)
 
-def running_counts(spark: SparkSession, values: dict) -> DataFrame:
-    return single_row(spark, **{name: F.lit(values.get(name, 0)).cast("long") for name in (RECORDS_READ, ROWS_WRITTEN)})
+    job.run_aggregation(records, Aggregation(count_batch, _COUNT_SCHEMA, add_up, publish, output_mode="complete"))
 
 
-def take_over(records: DataFrame, offsets: DataFrame, thresholds: CurrentTable, job: StreamJob) -> None:
+def take_over(records: Stream, offsets: DataFrame, thresholds: CurrentTable, job: StreamJob) -> None:
     """Append the classified readings that lie beyond another consumer's ``offsets``, and save the new positions.
 
     The starting positions are fixed when a checkpoint is begun; from then on the checkpoint knows what was read.
     If the checkpoint is lost, a new one starts from the positions saved here.
     """
     if not job.has_started():
-        with job.store.transaction() as transaction:
-            saved = transaction.before.read(POSITIONS) if transaction.before.has(POSITIONS) else offsets
-            transaction.replace(_STARTING_POSITIONS, saved)
+        with job.store.next_batch() as output:
+            saved = output.store.read(POSITIONS) if output.store.has(POSITIONS) else offsets
+            output.replace(STARTING_POSITIONS, saved)
 
-    def handle(batch: DataFrame, transaction: Transaction) -> None:
-        start = transaction.before.read(_STARTING_POSITIONS)
+    def handle(batch: DataFrame, output: BatchOutput) -> None:
+        start = output.store.read(STARTING_POSITIONS, SHARD_OFFSETS)
         unread = mark_unread(spread(batch, "sequence_number"), start).where("unread")
         rows = classify(keyed_readings(unread, "shard_id"), thresholds(), profile=likely_devices(unread))
-        transaction.append(CLASSIFIED_LOG, rows.select("sequence_number", "shard_id", *CLASSIFIED_COLUMNS))
+        output.append(CLASSIFIED_LOG, rows.select("sequence_number", "shard_id", *CLASSIFIED_COLUMNS))
         seen = batch.select("shard_id", F.col("sequence_number").alias("last_sequence_number"))
-        known = start.unionByName(transaction.before.read(POSITIONS, SHARD_OFFSETS)).unionByName(seen)
+        known = start.unionByName(output.store.read(POSITIONS, SHARD_OFFSETS)).unionByName(seen)
         positions = known.groupBy("shard_id").agg(F.max("last_sequence_number").alias("last_sequence_number"))
-        transaction.replace(POSITIONS, positions)
+        output.replace(POSITIONS, positions)
 
     job.run(records, handle)
 
@@ -119,7 +124,7 @@ def stream_zones_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, job = Tables(spark, data_dir), StreamJob.fresh(spark, "stream_zones_to_store")
     seed_items(job.store, tables.read("store_items"))
     consume(tables.stream("stream_records"), tables.thresholds, job)
-    return ZONE_ITEMS.read(job.store.snapshot()).select(*CLASSIFIED_COLUMNS)
+    return ZONE_ITEMS.read(job.store).select(*CLASSIFIED_COLUMNS)
 
 
 def stream_zones_from_database(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -132,7 +137,7 @@ def stream_zones_from_database(spark: SparkSession, data_dir: str, batch_bytes:
         consume(records, lambda: database.snapshot(spark, table, "device_id"), job)
 
     replay(tables.records(), catch_up, by="sequence_number", batch_bytes=batch_bytes)
-    items = ZONE_ITEMS.read(job.store.snapshot())
+    items = ZONE_ITEMS.read(job.store)
     if not further_item_columns(items):
         items = items.unionByName(tables.changes().limit(0), allowMissingColumns=True)
     return items.select(*CLASSIFIED_COLUMNS[:-1], *further_item_columns(items), "zone")
@@ -142,7 +147,7 @@ def stream_latest_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of each device's newest classified reading, and return it at the end of the stream."""
     tables, job = Tables(spark, data_dir), StreamJob.fresh(spark, "stream_latest_per_device")
     track_latest(tables.stream("stream_records"), tables.thresholds, job)
-    latest = LATEST_ITEMS.read(job.store.snapshot())
+    latest = LATEST_ITEMS.read(job.store)
     return latest.select("device_id", *latest.drop("device_id").columns)
 
 
@@ -150,7 +155,8 @@ def stream_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records read and the rows written across all batches and shards."""
     tables, job = Tables(spark, data_dir), StreamJob.fresh(spark, "stream_running_count")
     count_records(tables.stream("stream_records"), tables.thresholds, job)
-    return running_counts(spark, job.store.snapshot().values)
+    zeros = dict.fromkeys(column_names(_COUNT_SCHEMA), F.lit(0).cast("long"))
+    return job.store.read(COUNTS, _COUNT_SCHEMA) if job.store.has(COUNTS) else single_row(spark, **zeros)
 
 
 def stream_milestones(spark: SparkSession, data_dir: str) -> DataFrame:

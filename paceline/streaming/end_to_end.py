@@ -13,7 +13,7 @@ from paceline.schemas import CLASSIFIED_COLUMNS, STREAM_RECORDS
 from paceline.session import workspace
 from paceline.sinks.keyed import ZONE_ITEMS
 from paceline.sinks.store import Store
-from paceline.sources.tables import BATCH_BYTES, Tables, stream_parquet
+from paceline.sources.tables import Tables
 from paceline.streaming.consumer import consume
 from paceline.streaming.job import StreamJob
 
@@ -29,7 +29,6 @@ def run_system(
     folder: str,
     thresholds: DataFrame | None = None,
     producer: Producer = BY_LANDING,
-    batch_bytes: int = BATCH_BYTES,
 ) -> Store:
     """Load the registry files, publish the telemetry files, consume the stream, and return the store of zones.
 
@@ -43,8 +42,7 @@ def run_system(
         registry.seed(THRESHOLD_TABLE, thresholds)
     load_uploads(registry_uploads, registry)
     publish(telemetry_uploads, stream, producer)
-    records = stream_parquet(spark, stream.stream_location(RECORDS), STREAM_RECORDS, batch_bytes)
-    consume(records, lambda: registry.read(THRESHOLD_TABLE), consumer)
+    consume(stream.follow(RECORDS, STREAM_RECORDS), lambda: registry.read(THRESHOLD_TABLE), consumer)
     return consumer.store
 
 
@@ -53,4 +51,4 @@ def csv_to_zone_store(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = Tables(spark, data_dir), workspace(spark, "csv_to_zone_store")
     uploads = tables.read("registry_uploads"), tables.read("telemetry_uploads")
     store = run_system(*uploads, folder, tables.thresholds(), BY_UPLOAD_ID)
-    return ZONE_ITEMS.read(store.snapshot()).select(*CLASSIFIED_COLUMNS)
+    return ZONE_ITEMS.read(store).select(*CLASSIFIED_COLUMNS)

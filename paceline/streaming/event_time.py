@@ -1,11 +1,10 @@
-"""Turning a stream in arrival order into one in event-time order.
+"""Which readings a live job waits for, and how jobs that follow each device in order get them in that order.
 
-A reading is *timely* if it arrives within ten minutes of its own time, either way. Once the stream has reached
-some arrival time, every timely reading from more than ten minutes before has come. Those are released and the
-younger ones held back, so a job sees each stretch of time once and complete, wherever batches are cut.
-
-Held readings and a job's own memory are tables of its store and are committed with its output. Unlike
-``applyInPandasWithState``, this never gives all of a device's rows to one task or one state value.
+A reading is *timely* if it arrives within ten minutes of its own time, either way. Once the stream has reached some
+arrival time, every timely reading from more than ten minutes before has come; that time is the *horizon*. The others
+go to a side table. The window jobs leave the waiting to Spark's watermark. The jobs that go from each reading to the
+next cannot, since ``applyInPandasWithState`` would give all rows of a busy device to one task; they keep the readings
+beyond the horizon in a table.
 
 A *heartbeat* is a row with nothing but ``arrived_at``. It moves time on when no device is sending. A row of a file
 that is published at once has a ``due_at``, the time at which its device would have sent it. It is timely by that
@@ -16,81 +15,99 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import from_micros, micros_between, to_micros
 from paceline.operators.readings import ARRIVAL_TOLERANCE
+from paceline.operators.skew import KeyCounts
 from paceline.schemas import DUE_AT
-from paceline.sinks.store import Transaction
+from paceline.sinks.store import BatchOutput, Store
 
 UNTIMELY = "untimely_readings"
+LATEST_IDS = "ids_at_clock"
 
 _CLOCK = "arrival_clock"
-_HELD = "held_readings"
-_LATEST_IDS = "ids_at_clock"
+_ARRIVALS = "arrivals"
 
 # 1 January of the year 1 in microseconds: the clock of a stream on which nothing has arrived.
 _BEGINNING = -62_135_596_800_000_000
 
 
-def clock_before(transaction: Transaction) -> int:
-    """The latest arrival in earlier batches, in microseconds."""
-    return transaction.before.values.get(_CLOCK, _BEGINNING)
+def horizon_of(store: Store) -> int:
+    """The time, in microseconds, before which no timely reading can come after the finished batches."""
+    return store.counters().get(_CLOCK, _BEGINNING) - ARRIVAL_TOLERANCE
 
 
-def advance_clock(transaction: Transaction, batch: DataFrame) -> int:
-    """Move the stream's clock to the latest arrival so far, and return it."""
-    latest = batch.agg(to_micros(F.max("arrived_at"))).first()[0]
-    clock = clock_before(transaction) if latest is None else max(latest, clock_before(transaction))
-    transaction.values[_CLOCK] = clock
-    return clock
+def _latest_arrival() -> Column:
+    return F.coalesce(to_micros(F.max("arrived_at")), F.lit(_BEGINNING)).alias("latest")
 
 
-def admit(transaction: Transaction, arrivals: DataFrame) -> tuple[DataFrame, int]:
-    """The usable readings of a batch, and the horizon: the time in microseconds before which none can come any more.
+def _set_clock(output: BatchOutput, latest: int) -> int:
+    output.counters[_CLOCK] = max(latest, output.counters.get(_CLOCK, _BEGINNING))
+    return output.counters[_CLOCK]
 
-    A reading with a device and a time goes to the table ``untimely_readings`` instead if it is not timely, or is from
-    before the last horizon, which only a source out of arrival order can cause.
-    """
+
+def advance_clock(output: BatchOutput, batch: DataFrame) -> int:
+    """Move the stream's clock to the latest arrival so far, and return it."""
+    return _set_clock(output, batch.agg(_latest_arrival()).first()[0])
+
+
+def _is_timely(store: Store, arrivals: DataFrame) -> Column:
+    """Null without a device or a time. Only a source out of arrival order has timely readings before the horizon."""
     expected = F.coalesce(DUE_AT, "arrived_at") if DUE_AT in arrivals.columns else F.col("arrived_at")
-    timely = F.abs(micros_between("ts", expected)) <= ARRIVAL_TOLERANCE
-    usable = timely & (F.col("ts") >= from_micros(clock_before(transaction) - ARRIVAL_TOLERANCE))
-    keyed = arrivals.dropna(subset=["device_id", "ts"])
-    transaction.append(UNTIMELY, keyed.where(~usable))
-    return keyed.where(usable), advance_clock(transaction, arrivals) - ARRIVAL_TOLERANCE
+    in_time = (F.abs(micros_between("ts", expected)) <= ARRIVAL_TOLERANCE) & (to_micros("ts") >= horizon_of(store))
+    return F.when(F.col("device_id").isNotNull(), in_time)
 
 
-def without_earlier_copies(transaction: Transaction, batch: DataFrame, readings: DataFrame) -> DataFrame:
+def admit(output: BatchOutput, arrivals: DataFrame) -> tuple[DataFrame, int]:
+    """Set the untimely readings of a batch aside. Returns the timely ones, and the stream's clock."""
+    timely, seen = _is_timely(output.store, arrivals), Observation()
+    output.append(UNTIMELY, arrivals.observe(seen, _latest_arrival()).where(~timely))
+    return arrivals.where(timely), _set_clock(output, seen.get["latest"])
+
+
+def without_earlier_copies(output: BatchOutput, batch: DataFrame, readings: DataFrame) -> DataFrame:
     """Those ``readings`` of a batch that no earlier batch had. The clock must have been advanced.
 
     Copies of a reading share its arrival time, so only those at a batch's last instant can come again in the next.
     Their ids are all that is remembered.
     """
     ids = batch.select("reading_id", "arrived_at")
-    seen = transaction.before.read(_LATEST_IDS, ids.schema)
-    at_clock = F.col("arrived_at") == from_micros(transaction.values[_CLOCK])
-    transaction.replace(_LATEST_IDS, seen.unionByName(ids).where(at_clock).distinct())
+    seen = output.store.read(LATEST_IDS, ids.schema)
+    at_clock = F.col("arrived_at") == from_micros(output.counters[_CLOCK])
+    output.replace(LATEST_IDS, seen.unionByName(ids).where(at_clock).distinct())
     return readings.join(seen, "reading_id", "left_anti")
 
 
 @dataclass(frozen=True)
 class Release:
-    """The readings that a batch completes: all that were not released before and lie before ``horizon``."""
+    """The readings that a batch completes: all that were not released before and lie before ``horizon``.
+
+    ``devices`` counts them together with those that still wait.
+    """
 
     readings: DataFrame
     horizon: int
+    devices: KeyCounts
 
     def can_be_followed_within(self, span: int) -> Column:
         """Whether a reading that is not released yet can be at most ``span`` microseconds after a row's ``ts``."""
         return F.col("ts") >= from_micros(self.horizon - span)
 
 
-def release(transaction: Transaction, arrivals: DataFrame, *columns: str) -> Release:
-    """Take in a batch of ``arrivals``, hold back the youngest readings, and release ``columns`` of the others."""
-    usable, horizon = admit(transaction, arrivals)
-    fresh = usable.select("device_id", "ts", *columns)
-    waiting = transaction.before.read(_HELD, fresh.schema).unionByName(fresh)
-    complete = F.col("ts") < from_micros(horizon)
-    transaction.replace(_HELD, waiting.where(~complete))
-    return Release(waiting.where(complete), horizon)
+def release(output: BatchOutput, arrivals: DataFrame, *columns: str) -> Release:
+    """Take in a batch of ``arrivals``, set the untimely aside, and release ``columns`` of those before the horizon.
+
+    One write stores the batch together with the readings that still waited, and yields the clock and all counts.
+    """
+    store, timely, seen = output.store, F.col("timely"), Observation()
+    judged = arrivals.withColumn("timely", _is_timely(store, arrivals))
+    waiting = store.read(_ARRIVALS, judged.schema).where(timely & (F.col("ts") >= from_micros(horizon_of(store))))
+    figures = _latest_arrival(), F.count_if(~timely).alias("untimely"), *KeyCounts.figures(F.when(timely, F.col("device_id")))
+    stored = output.replace(_ARRIVALS, judged.unionByName(waiting).observe(seen, *figures).where(timely.isNotNull()))
+    if seen.get["untimely"] or not store.has(UNTIMELY):
+        output.append(UNTIMELY, stored.where(~timely).drop("timely"))
+    horizon = _set_clock(output, seen.get["latest"]) - ARRIVAL_TOLERANCE
+    complete = stored.where(timely & (F.col("ts") < from_micros(horizon))).select("device_id", "ts", *columns)
+    return Release(complete, horizon, KeyCounts.observed(complete, "device_id", seen.get))

@@ -10,26 +10,45 @@ from pyspark.sql import DataFrame, SparkSession
 from paceline.filesystem import Location
 from paceline.session import scratch_scope, workspace
 from paceline.sinks.keyed import KeyedTable
-from paceline.sinks.store import COMPACT_AT, Store, Transaction
+from paceline.sinks.store import BatchOutput, Store
+from paceline.sources.tables import Feed, Stream
 
 # Gives a side table as it stands now. Jobs call it for every batch, so edits take effect without a restart.
 CurrentTable = Callable[[], DataFrame]
+Handler = Callable[[DataFrame, BatchOutput], object]
+
+BATCH_SUMS = "batch_sums"
 
 _QUERY_ID = "sql.streaming.queryId"
 
 
+@dataclass(frozen=True)
+class Aggregation:
+    """A streaming aggregation in two steps, so that Spark's state holds sums and no task gets a busy key's rows.
+
+    ``summarise`` reduces each micro-batch to rows of the ``schema``, with all the means of a batch job. These are
+    streamed through ``aggregate``, and ``publish`` writes what that gives in its ``output_mode``.
+    """
+
+    summarise: Callable[[DataFrame, BatchOutput], DataFrame]
+    schema: str
+    aggregate: Callable[[DataFrame], DataFrame]
+    publish: Handler
+    output_mode: str = "append"
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Where a streaming job keeps its tables and its checkpoint, and for how long it runs.
 
-    With an ``interval`` such as ``"3 seconds"`` it runs until it is stopped; without, until it has caught up.
-    Between batches it merges a table's folders once ``compact_at`` of them have piled up.
+    With an ``interval`` such as ``"3 seconds"`` it runs until it is stopped; without, until it has caught up. Tables
+    with a row per device are compacted after every ``compact_every`` batches.
     """
 
     store: Store
     checkpoint: str
     interval: str | None = None
-    compact_at: int = COMPACT_AT
+    compact_every: int = 32
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, interval: str | None = None) -> StreamJob:
@@ -43,30 +62,48 @@ class StreamJob:
     def has_started(self) -> bool:
         return Location(self.store.spark, self.checkpoint).exists()
 
-    def run(
-        self, stream: DataFrame, handle: Callable[[DataFrame, Transaction], object], compact: Sequence[KeyedTable] = ()
-    ) -> None:
-        """Give each micro-batch to ``handle`` inside one transaction. Any error in it ends the run.
+    def run(self, stream: Stream, handle: Handler, compact: Sequence[KeyedTable] = ()) -> None:
+        """Give each micro-batch to ``handle``, which writes the store's next batch. Any error in it ends the run."""
 
-        The batch's number is committed with its output. If Spark runs a batch again because it stopped before
-        noting its success, the number is found and nothing is written twice.
-        """
+        def tidy_up(batch_id: int) -> None:
+            for table in compact if (batch_id + 1) % self.compact_every == 0 else ():
+                table.compact(self.store)
+
+        self._run(stream, handle, tidy_up)
+
+    def run_aggregation(self, stream: Stream, steps: Aggregation) -> None:
+        """Sum up each micro-batch, and let the aggregation, which has a checkpoint of its own, catch up after it."""
+
+        def summarise(batch: DataFrame, output: BatchOutput) -> None:
+            output.replace(BATCH_SUMS, steps.summarise(batch, output))
+
+        def aggregate(_: int) -> None:
+            results = steps.aggregate(self.store.stream(BATCH_SUMS, steps.schema))
+            StreamJob(self.store, f"{self.checkpoint}/aggregation")._run(results, steps.publish, mode=steps.output_mode)
+
+        self._run(stream, summarise, aggregate)
+
+    def _run(
+        self, stream: Stream, handle: Handler, afterwards: Callable[[int], None] = lambda _: None, mode: str = "append"
+    ) -> None:
+        """Spark runs a micro-batch again if it stopped before noting its success. One that was finished is passed over."""
+        feed = stream if isinstance(stream, Feed) else Feed(stream)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            position = f"last_batch:{spark.sparkContext.getLocalProperty(_QUERY_ID)}"
-            with scratch_scope(spark), self.store.transaction() as transaction:
-                if batch_id > transaction.values.get(position, -1):
-                    handle(batch, transaction)
-                    transaction.values[position] = batch_id
-            for table in compact:
-                table.compact(self.store, self.compact_at)
-            self.store.merge_small_folders(self.compact_at)
-            self.store.expire()
+            position = f"micro_batch:{spark.sparkContext.getLocalProperty(_QUERY_ID)}"
+            if batch_id > self.store.counters().get(position, -1):
+                with scratch_scope(spark), self.store.next_batch() as output:
+                    handle(feed.rows_of(batch), output)
+                    output.counters[position] = batch_id
+            else:
+                # Spark's state only moves on if the micro-batch is computed.
+                batch.write.format("noop").mode("append").save()
+            afterwards(batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.checkpoint)
-        query = writer.trigger(**trigger).start()
+        writer = feed.stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+        query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

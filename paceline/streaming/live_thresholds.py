@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paceline.plans.zones.as_of import classify_as_of
 from paceline.schemas import CLASSIFIED
-from paceline.sinks.store import Transaction
+from paceline.sinks.store import BatchOutput
 from paceline.sources.replay import replay
-from paceline.sources.tables import Tables
+from paceline.sources.tables import Stream, Tables
 from paceline.streaming.event_time import advance_clock, without_earlier_copies
 from paceline.streaming.job import CurrentTable, StreamJob
 
@@ -16,13 +16,13 @@ CLASSIFIED_READINGS = "classified"
 _CLASSIFIED_SCHEMA = f"reading_id bigint, {CLASSIFIED}"
 
 
-def classify_live(readings: DataFrame, thresholds: CurrentTable, changes: CurrentTable, job: StreamJob) -> None:
+def classify_live(readings: Stream, thresholds: CurrentTable, changes: CurrentTable, job: StreamJob) -> None:
     """Append the classified readings, taking up new edits with every batch. A written row is never revised."""
 
-    def handle(batch: DataFrame, transaction: Transaction) -> None:
-        advance_clock(transaction, batch)
-        fresh = without_earlier_copies(transaction, batch, batch)
-        transaction.append(CLASSIFIED_READINGS, classify_as_of(fresh, thresholds(), changes(), at="arrived_at"))
+    def handle(batch: DataFrame, output: BatchOutput) -> None:
+        advance_clock(output, batch)
+        fresh = without_earlier_copies(output, batch, batch)
+        output.append(CLASSIFIED_READINGS, classify_as_of(fresh, thresholds(), changes(), at="arrived_at"))
 
     job.run(readings, handle)
 

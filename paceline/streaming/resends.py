@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from paceline.functions.clock import HOUR, floor_to, from_micros, micros_between, to_micros
 from paceline.schemas import STREAM_RECORDS, column_names
-from paceline.sinks.store import Transaction
+from paceline.sinks.store import BatchOutput
 from paceline.sources.replay import replay
-from paceline.sources.tables import Tables
+from paceline.sources.tables import Stream, Tables
 from paceline.streaming.event_time import advance_clock
 from paceline.streaming.job import StreamJob
 
@@ -37,7 +37,7 @@ def _first_copies(arrivals: DataFrame, recent: DataFrame, window: int) -> DataFr
     return periods.where(F.col("first").isNotNull() & passes).select("first.*").select(*column_names(STREAM_RECORDS))
 
 
-def drop_resends(records: DataFrame, job: StreamJob, window: int = RETRY_WINDOW) -> None:
+def drop_resends(records: Stream, job: StreamJob, window: int = RETRY_WINDOW) -> None:
     """Pass on each record unless an equal one arrived at most ``window`` microseconds before it.
 
     Every copy starts the window anew, kept or not, which Spark's own streaming de-duplication does not do. Between
@@ -47,13 +47,13 @@ def drop_resends(records: DataFrame, job: StreamJob, window: int = RETRY_WINDOW)
     fingerprint = F.unhex(F.sha2(content, 256)).alias("fingerprint")
     record = F.struct("arrived_at", "sequence_number", "shard_id", "partition_key", "payload").alias("record")
 
-    def handle(batch: DataFrame, transaction: Transaction) -> None:
-        oldest_open = from_micros(advance_clock(transaction, batch) - window)
+    def handle(batch: DataFrame, output: BatchOutput) -> None:
+        oldest_open = from_micros(advance_clock(output, batch) - window)
         arrivals = batch.dropna(subset="payload").select(fingerprint, "arrived_at", record)
-        recent = transaction.before.read(_RECENT, _RECENT_SCHEMA)
-        transaction.append(KEPT_RECORDS, _first_copies(arrivals, recent, window), streamed=True)
+        recent = output.store.read(_RECENT, _RECENT_SCHEMA)
+        output.append(KEPT_RECORDS, _first_copies(arrivals, recent, window))
         still_open = arrivals.drop("record").unionByName(recent).where(F.col("arrived_at") >= oldest_open)
-        transaction.replace(_RECENT, still_open.groupBy("fingerprint").agg(F.max("arrived_at").alias("arrived_at")))
+        output.replace(_RECENT, still_open.groupBy("fingerprint").agg(F.max("arrived_at").alias("arrived_at")))
 
     job.run(records, handle)
 

@@ -6,27 +6,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import day_of, from_micros
-from paceline.functions.measures import is_red, zone
+from paceline.functions.measures import RED_ZONE, is_red, zone
 from paceline.operators.envelopes import READING_COLUMNS, decode
 from paceline.operators.readings import NEXT_TIME, RIDE_GAP, gap_before, measure_changes, with_hold
 from paceline.operators.registry import riders
 from paceline.operators.series import SUM, Neighbours, Series, after, before, in_order
 from paceline.operators.skew import KeyCounts, lookup
-from paceline.schemas import DUE_AT, MEASURE_FIELDS, MEASURES, SPEED, column_names
-from paceline.session import materialise, persisted
+from paceline.schemas import DUE_AT, MEASURE_FIELDS, MEASURES, SPEED
+from paceline.session import materialise
 from paceline.sinks.keyed import KeyedTable
-from paceline.sinks.store import DAY, Transaction
+from paceline.sinks.store import DAY, BatchOutput
 from paceline.sources.replay import replay
-from paceline.sources.tables import Tables
+from paceline.sources.tables import Stream, Tables
 from paceline.streaming.event_time import release
 from paceline.streaming.job import CurrentTable, StreamJob
 
-METRICS = "rider_metrics"
 _METRIC_SCHEMA = (
     "sequence_number bigint, cyclist string, device_id bigint, ts timestamp_ntz, zone string, "
     "speed_change bigint, power_change bigint, elevation_change bigint, red_zone_us bigint"
 )
-_LAST_READINGS = KeyedTable(
+# The measures are stored too, so that a reading which comes too late can be put between its neighbours afterwards.
+METRICS = KeyedTable("rider_metrics", f"{_METRIC_SCHEMA}, {MEASURE_FIELDS}", key=("sequence_number", "cyclist"))
+LAST_READINGS = KeyedTable(
     "last_readings",
     "device_id bigint, cyclist string, ts timestamp_ntz, sequence_number bigint, "
     f"{MEASURE_FIELDS}, is_red boolean, red_zone_us bigint",
@@ -57,35 +58,35 @@ def _continue_riders(readings: DataFrame, known: DataFrame, devices: KeyCounts)
             "sequence_number",
             "cyclist",
             *READING_COLUMNS,
-            is_red().alias("is_red"),
             zone().alias("zone"),
             *measure_changes(),
             (F.coalesce(last["red_zone_us"], F.lit(0)) + F.col("added_us")).alias("red_zone_us"),
-            after("ts").isNull().alias("is_last"),
+            after("ts").isNull().alias("ends_batch"),
         )
 
     neighbours = Neighbours(back=["ts", *MEASURES], ahead=["ts"])
     return in_order(readings, job, neighbours, order=["ts", "sequence_number"], copies=False, heavy=devices.heavy())
 
 
-def track_rider_metrics(records: DataFrame, thresholds: CurrentTable, job: StreamJob) -> None:
-    """Append each timely reading's changes and its rider's red time so far. Other readings go to a side table."""
+def track_rider_metrics(records: Stream, thresholds: CurrentTable, job: StreamJob) -> None:
+    """Append each timely reading's changes and its rider's red time so far. Other readings go to a side table.
 
-    def handle(batch: DataFrame, transaction: Transaction) -> None:
+    A batch takes three writes, and one more if it has untimely readings. Nothing else runs a Spark job.
+    """
+
+    def handle(batch: DataFrame, output: BatchOutput) -> None:
         times = [name for name in ("arrived_at", DUE_AT) if name in batch.columns]
-        arrivals = materialise(decode(batch).select("sequence_number", *times, *READING_COLUMNS))
-        complete = release(transaction, arrivals, "sequence_number", *MEASURES).readings
+        arrivals = decode(batch).select("sequence_number", *times, *READING_COLUMNS)
+        released = release(output, arrivals, "sequence_number", *MEASURES)
         # Only the batch's own devices are looked up, in the registry and in the state.
-        devices = KeyCounts.of(complete, "device_id")
-        earlier = _LAST_READINGS.read(transaction.before, only=devices.narrow).select(F.struct("*").alias("last"))
-        same_rider = [F.col(name).eqNullSafe(F.col("last")[name]) for name in _LAST_READINGS.key]
-        registered = riders(devices.narrow(thresholds()))
-        known = materialise(registered.join(earlier, same_rider, "left"))
-        with persisted(_continue_riders(complete, known, devices)) as metrics:
-            transaction.append(METRICS, metrics.select(*column_names(_METRIC_SCHEMA)))
-            _LAST_READINGS.upsert(transaction, metrics.where("is_last"))
+        devices = released.devices
+        earlier = LAST_READINGS.read(output.store, only=devices.narrow).select(F.struct("*").alias("last"))
+        same_rider = [F.col(name).eqNullSafe(F.col("last")[name]) for name in LAST_READINGS.key]
+        known = riders(devices.narrow(thresholds())).join(earlier, same_rider, "left")
+        written = METRICS.upsert(output, _continue_riders(released.readings, known, devices), ["ends_batch"])
+        LAST_READINGS.upsert(output, written.where("ends_batch").withColumn("is_red", F.col("zone") == RED_ZONE))
 
-    job.run(records, handle, compact=[_LAST_READINGS])
+    job.run(records, handle, compact=[LAST_READINGS])
 
 
 def _held_per_speed(rows: DataFrame, series: Series) -> DataFrame:
@@ -107,23 +108,23 @@ def _top_riders(totals: DataFrame, size: int) -> DataFrame:
     return totals.withColumn("position", F.row_number().over(order)).where(F.col("position") <= size)
 
 
-def track_leaderboard(readings: DataFrame, thresholds: CurrentTable, job: StreamJob, size: int = TOP_RIDERS) -> None:
+def track_leaderboard(readings: Stream, thresholds: CurrentTable, job: StreamJob, size: int = TOP_RIDERS) -> None:
     """Keep the ``size`` riders with the most red time of each day. Totals are kept while a day can still change."""
 
-    def handle(batch: DataFrame, transaction: Transaction) -> None:
-        stored, released = transaction.before, release(transaction, batch, "reading_id", SPEED)
+    def handle(batch: DataFrame, output: BatchOutput) -> None:
+        stored, released = output.store, release(output, batch, "reading_id", SPEED)
         rows = stored.read(_OPEN_READINGS, released.readings.schema).unionByName(released.readings)
-        held = materialise(in_order(rows, _held_per_speed, NEXT_TIME))
-        transaction.replace(_OPEN_READINGS, held.where(released.can_be_followed_within(RIDE_GAP)).select(*rows.columns))
+        held = materialise(in_order(rows, _held_per_speed, NEXT_TIME, heavy=released.devices.heavy()))
+        output.replace(_OPEN_READINGS, held.where(released.can_be_followed_within(RIDE_GAP)).select(*rows.columns))
 
         red = lookup(held, riders(thresholds())).where(is_red() & (F.col("held_us") > 0))
         earned = red.select(DAY, "device_id", "cyclist", F.col("held_us").alias("red_us"))
         totals = stored.read(_OPEN_TOTALS, earned.schema).unionByName(earned).groupBy(DAY, "device_id", "cyclist")
         totals = materialise(totals.agg(F.sum("red_us").alias("red_us")))
-        transaction.replace(_OPEN_TOTALS, totals.where(F.col(DAY) >= day_of(from_micros(released.horizon - RIDE_GAP))))
+        output.replace(_OPEN_TOTALS, totals.where(F.col(DAY) >= day_of(from_micros(released.horizon - RIDE_GAP))))
 
         closed = stored.read(LEADERBOARD, _LEADERBOARD_SCHEMA).join(totals.select(DAY).distinct(), DAY, "left_anti")
-        transaction.replace(LEADERBOARD, closed.unionByName(_top_riders(totals, size)))
+        output.replace(LEADERBOARD, closed.unionByName(_top_riders(totals, size)))
 
     job.run(readings, handle)
 
@@ -132,7 +133,7 @@ def stream_rider_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the record stream and return each rider's changes and running red time, reading by reading."""
     tables, job = Tables(spark, data_dir), StreamJob.fresh(spark, "stream_rider_metrics")
     replay(tables.records(), lambda records: track_rider_metrics(records, tables.thresholds, job), close=True)
-    return job.store.read(METRICS, _METRIC_SCHEMA)
+    return job.store.read(METRICS.name, _METRIC_SCHEMA)
 
 
 def stream_red_zone_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Tumbling, sliding and session windows over live readings.
 
-Each batch is reduced to sums per device and stretch of time, and only the sums of the windows that are still open are
-kept for the next. A window is written once, when no timely reading can fall into it any more.
+Each batch is reduced to sums per device and stretch of time, and the sums are streamed through Spark's watermark and
+windows. So the state has a row for each open window and none for a reading, however busy a device is. A window is
+written once, when no timely reading can fall into it any more.
 """
 
 from __future__ import annotations
@@ -9,77 +10,72 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.clock import MINUTE, SECOND, floor_to, from_micros, micros_between, to_micros
+from paceline.functions.clock import MINUTE, SECOND, floor_to, from_instant, micros_between, to_micros
 from paceline.functions.measures import is_plausible, is_red, plausible
-from paceline.operators.readings import RIDE_GAP
+from paceline.operators.readings import ARRIVAL_TOLERANCE, RIDE_GAP
 from paceline.operators.registry import lowest_thresholds
 from paceline.operators.skew import lookup_distinct
-from paceline.schemas import POWER, SPEED
-from paceline.session import materialise
-from paceline.sinks.store import Transaction
+from paceline.schemas import POWER, SPEED, column_names
+from paceline.sinks.store import BatchOutput
 from paceline.sources.replay import replay
-from paceline.sources.tables import Tables
+from paceline.sources.tables import Stream, Tables, single_row
 from paceline.streaming.event_time import admit, without_earlier_copies
-from paceline.streaming.job import CurrentTable, StreamJob
+from paceline.streaming.job import Aggregation, CurrentTable, StreamJob
 
 WINDOWS = "windows"
 RIDES = "rides"
-OPEN_SUMS = "open_sums"
 _WINDOW = "device_id bigint, window_start timestamp_ntz, readings bigint"
 _ZONE_WINDOW_SCHEMA = f"{_WINDOW}, red_readings bigint, mean_speed double, max_speed int"
 _POWER_WINDOW_SCHEMA = f"{_WINDOW}, mean_power double, max_power int"
-_RIDE_SCHEMA = (
-    "device_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, readings bigint, "
-    "max_speed int, mean_power double"
-)
+_RIDE = "started_at timestamp_ntz, ended_at timestamp_ntz, readings bigint, max_speed int"
+_RIDE_SCHEMA = f"device_id bigint, {_RIDE}, mean_power double"
 
 # How the partial results of a column are combined. All other columns are added up.
 _FOLDS = {"started_at": F.min, "ended_at": F.max, "max_speed": F.max, "max_power": F.max}
 
+# A timely reading can be ten minutes ahead of the clock or behind it. Spark keeps its watermark in milliseconds.
+_WATERMARK_DELAY = 2 * ARRIVAL_TOLERANCE + 1000
 
-def _combined(sums: DataFrame, *key: str) -> DataFrame:
-    folded = [_FOLDS.get(name, F.sum)(name).alias(name) for name in sums.columns if name not in key]
-    return sums.groupBy(*key).agg(*folded)
+
+def _duration(micros: int) -> str:
+    return f"{micros} microseconds"
 
 
 def _mean(measure: str) -> Column:
     return F.try_divide(f"{measure}_sum", f"{measure}_count").alias(f"mean_{measure}")
 
 
-def _run(
-    readings: DataFrame,
-    job: StreamJob,
-    table: str,
-    summed: Callable[[DataFrame], DataFrame],
-    merged: Callable[[DataFrame], DataFrame],
-    ends_at: Column,
-    result: list[Column | str],
-) -> None:
-    """Merge each batch's sums with the open ones, and append to ``table`` the windows that end before the horizon."""
+def _window_start() -> Column:
+    return from_instant("span.start").alias("window_start")
+
+
+def _windowed(summed: Callable[[DataFrame], DataFrame], sums: str, span: Column, table: str, *result) -> Aggregation:
+    """Combine the ``sums`` of each device within a ``span`` of ``time``, and append the ``result`` to a table.
 
-    def handle(batch: DataFrame, transaction: Transaction) -> None:
-        usable, horizon = admit(transaction, batch)
-        fresh = summed(without_earlier_copies(transaction, batch, usable).drop("arrived_at"))
-        sums = materialise(merged(transaction.before.read(OPEN_SUMS, fresh.schema).unionByName(fresh)))
-        transaction.append(table, sums.where(ends_at < horizon).select(*result))
-        transaction.replace(OPEN_SUMS, sums.where(ends_at >= horizon))
+    ``summed`` gives them by ``device_id`` and ``start``, in microseconds. Each batch also gets a row without a device at
+    the latest time that a timely reading can have, so the watermark follows the arrivals even if no device is sending.
+    """
+
+    def summarise(batch: DataFrame, output: BatchOutput) -> DataFrame:
+        timely, clock = admit(output, batch)
+        tick = single_row(batch.sparkSession, start=clock + ARRIVAL_TOLERANCE)
+        return summed(without_earlier_copies(output, batch, timely)).unionByName(tick, allowMissingColumns=True)
 
-    job.run(readings, handle)
+    def combine(parts: DataFrame) -> DataFrame:
+        timed = parts.withColumn("time", F.timestamp_micros("start")).withWatermark("time", _duration(_WATERMARK_DELAY))
+        folded = [_FOLDS.get(name, F.sum)(name).alias(name) for name in column_names(sums)]
+        return timed.groupBy("device_id", span).agg(*folded).toDF("device_id", "span", *column_names(sums))
 
+    def publish(closed: DataFrame, output: BatchOutput) -> None:
+        output.append(table, closed.where(F.col("device_id").isNotNull()).select("device_id", *result))
 
-def _run_windows(
-    readings: DataFrame, job: StreamJob, summed: Callable[[DataFrame], DataFrame], length: int, figures: list
-) -> None:
-    """For sums by ``device_id`` and ``start``, in microseconds, of windows that are ``length`` long."""
-    result = ["device_id", from_micros(F.col("start")).alias("window_start"), "readings", *figures]
-    last_instant = F.col("start") + length - 1
-    _run(readings, job, WINDOWS, summed, lambda sums: _combined(sums, "device_id", "start"), last_instant, result)
+    return Aggregation(summarise, f"device_id bigint, start bigint, {sums}", combine, publish)
 
 
-def track_zone_windows(readings: DataFrame, thresholds: CurrentTable, job: StreamJob, length: int = 5 * MINUTE) -> None:
+def track_zone_windows(readings: Stream, thresholds: CurrentTable, job: StreamJob, length: int = 5 * MINUTE) -> None:
     """Write each device's speed and red-zone counts per tumbling window of ``length`` microseconds."""
 
     def summed(rows: DataFrame) -> DataFrame:
@@ -92,12 +88,12 @@ def track_zone_windows(readings: DataFrame, thresholds: CurrentTable, job: Strea
             F.max(SPEED).alias("max_speed"),
         )
 
-    _run_windows(readings, job, summed, length, ["red_readings", _mean("speed"), "max_speed"])
+    sums = "readings bigint, red_readings bigint, speed_sum bigint, speed_count bigint, max_speed int"
+    result = _window_start(), "readings", "red_readings", _mean("speed"), "max_speed"
+    job.run_aggregation(readings, _windowed(summed, sums, F.window("time", _duration(length)), WINDOWS, *result))
 
 
-def track_sliding_power(
-    readings: DataFrame, job: StreamJob, length: int = 2 * MINUTE, slide: int = 30 * SECOND
-) -> None:
+def track_sliding_power(readings: Stream, job: StreamJob, length: int = 2 * MINUTE, slide: int = 30 * SECOND) -> None:
     """Write each device's mean and highest power per window of ``length`` microseconds, one every ``slide``.
 
     Readings are summed per pane, the longest stretch that no window cuts, and only those sums go to several windows.
@@ -106,22 +102,21 @@ def track_sliding_power(
 
     def summed(rows: DataFrame) -> DataFrame:
         powers = rows.where(is_plausible(POWER)).select("device_id", "reading_id", "ts", POWER).distinct()
-        panes = powers.groupBy("device_id", floor_to(to_micros("ts"), pane).alias("start")).agg(
-            F.count("*").alias("readings"), F.sum(POWER).alias("power_sum"), F.max(POWER).alias("max_power")
+        return powers.groupBy("device_id", floor_to(to_micros("ts"), pane).alias("start")).agg(
+            F.count("*").alias("power_count"), F.sum(POWER).alias("power_sum"), F.max(POWER).alias("max_power")
         )
-        starts = [floor_to(F.col("start"), slide) - back for back in range(0, length, slide)]
-        covering = F.filter(F.array(*starts), lambda start: start + length > F.col("start"))
-        return panes.withColumn("start", F.explode(covering))
 
-    mean = (F.col("power_sum") / F.col("readings")).alias("mean_power")
-    _run_windows(readings, job, summed, length, [mean, "max_power"])
+    sums = "power_count bigint, power_sum bigint, max_power int"
+    span = F.window("time", _duration(length), _duration(slide))
+    result = _window_start(), F.col("power_count").alias("readings"), _mean("power"), "max_power"
+    job.run_aggregation(readings, _windowed(summed, sums, span, WINDOWS, *result))
 
 
-def track_rides(readings: DataFrame, job: StreamJob, gap: int = RIDE_GAP) -> None:
+def track_rides(readings: Stream, job: StreamJob, gap: int = RIDE_GAP) -> None:
     """Write a summary of each ride when it has ended, that is after a pause of over ``gap`` microseconds.
 
-    A device's readings within one clock period of that length belong to one ride. So they are summed first, and even
-    the busiest device has only one row per period to be put in order.
+    A device's readings within one clock period of that length belong to one ride. So they are summed first, and each
+    sum keeps its session open until ``gap`` after its last reading.
     """
 
     def summed(rows: DataFrame) -> DataFrame:
@@ -134,17 +129,12 @@ def track_rides(readings: DataFrame, job: StreamJob, gap: int = RIDE_GAP) -> Non
             F.sum(plausible(POWER)).alias("power_sum"),
             F.count(plausible(POWER)).alias("power_count"),
         )
-        return periods.drop("period")
-
-    def merged(stretches: DataFrame) -> DataFrame:
-        order = Window.partitionBy("device_id").orderBy("started_at")
-        reached = F.max("ended_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
-        begins = F.coalesce(micros_between(reached, "started_at") > gap, F.lit(True))
-        numbered = stretches.withColumn("ride", begins).withColumn("ride", F.count_if("ride").over(order))
-        return _combined(numbered, "device_id", "ride").drop("ride")
+        return periods.withColumn("start", to_micros("started_at")).drop("period")
 
-    result = ["device_id", "started_at", "ended_at", "readings", "max_speed", _mean("power")]
-    _run(readings, job, RIDES, summed, merged, to_micros("ended_at") + gap, result)
+    open_seconds = (micros_between("started_at", "ended_at") + gap).cast("decimal(18)") / SECOND
+    span = F.session_window("time", F.make_interval(secs=open_seconds))
+    sums = f"{_RIDE}, power_sum bigint, power_count bigint"
+    job.run_aggregation(readings, _windowed(summed, sums, span, RIDES, *column_names(_RIDE), _mean("power")))
 
 
 def _archive(tables: Tables, *measures: str) -> DataFrame:

@@ -10,8 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.filesystem import Location
 from paceline.schemas import READINGS
+from paceline.sinks.store import BatchOutput
 from paceline.sources.tables import stream_parquet
 from tests.building import frame
 
@@ -30,27 +30,32 @@ class Inbox:
         return self.land(frame(self.spark, [(*[None] * 6, time)], READINGS))
 
 
-def crash_at_next_commit(monkeypatch: pytest.MonkeyPatch, after_it: bool) -> None:
-    """Fail once, just before a store's commit or between that and Spark's own note of the batch."""
-    rename = Location.rename_to
+def crash_at_next_commit(monkeypatch: pytest.MonkeyPatch, after_it: bool, spared: int = 0) -> None:
+    """Fail once, when a batch has written all its tables, or between its end and Spark's own note of it.
 
-    def crash(self: Location, target: Location) -> None:
-        monkeypatch.setattr(Location, "rename_to", rename)
+    So many batches are ``spared`` before that.
+    """
+    finish, turns = BatchOutput.finish, iter(range(spared, -1, -1))
+
+    def crash(self: BatchOutput) -> None:
+        if next(turns):
+            return finish(self)
+        monkeypatch.setattr(BatchOutput, "finish", finish)
         if after_it:
-            rename(self, target)
+            finish(self)
         raise OSError("simulated crash")
 
-    monkeypatch.setattr(Location, "rename_to", crash)
+    monkeypatch.setattr(BatchOutput, "finish", crash)
 
 
-def crashing(monkeypatch: pytest.MonkeyPatch, run: Callable[[DataFrame], None]) -> Callable[[DataFrame], None]:
+def crashing(monkeypatch: pytest.MonkeyPatch, run: Callable, spared: int = 0) -> Callable[[DataFrame], None]:
     """Make the second call of ``run`` crash before its commit and the third after it; each is then restarted."""
     crashes = iter([None, False, True])
 
     def run_with_crashes(stream: DataFrame) -> None:
         after_commit = next(crashes, None)
         if after_commit is not None:
-            crash_at_next_commit(monkeypatch, after_commit)
+            crash_at_next_commit(monkeypatch, after_commit, spared)
             with pytest.raises(StreamingQueryException, match="simulated crash"):
                 run(stream)
         run(stream)

@@ -52,7 +52,7 @@ def test_zones_on_a_worked_example(spark, store):
         labelling.backfill(records(spark, [text for text, _ in cases]), registry, store)
     expected = [(number, *row) for number, (_, rows) in enumerate(cases, 1) for row in rows]
     assert rows_of(store.read(labelling.ZONE_HISTORY), "sequence_number", *MEASURES, "zone") == expected
-    assert len(store.snapshot().folders(labelling.ZONE_HISTORY)) == 2, "one day, and the place for null times"
+    assert len(store.root.matches(f"{labelling.ZONE_HISTORY}/edition=2/*/day=*")) == 2, "one day, and null times"
 
 
 def test_red_time_holds_until_the_next_reading(spark):
@@ -64,7 +64,7 @@ def test_publishing_announces_a_total_once_and_never_after_a_failure(spark, stor
     files = uploads(spark, [TELEMETRY + "1,2,3,4\n,,,\n,5,,"])
     with pytest.raises(Exception, match="no clock"):
         publish(files, store, Producer(F.raise_error("no clock").cast("timestamp_ntz")))
-    assert store.snapshot().tables() == []
+    assert store.tables() == []
     assert [publish(files, store, Producer(time_literal(at(7)))) for _ in range(2)] == [2, 0]
     assert publish(uploads(spark, [TELEMETRY], first_id=2), store) == 0
     assert rows_of(store.read(TOTALS), "message") == [("Total records added: 0.",), ("Total records added: 2.",)]
@@ -90,7 +90,7 @@ def test_the_whole_system_does_only_what_is_left(spark, tmp_path):
     first, second = TELEMETRY + "1,31,1,1\n" * 15, TELEMETRY + "1,20,1,1\n" * 90
     for files in ([first], [first, second], [first, second]):
         zones = run_system(registry, uploads(spark, files), folder)
-    assert rows_of(ZONE_ITEMS.read(zones.snapshot()).groupBy("zone").count()) == [("Red zone", 15), ("Safe zone", 90)]
+    assert rows_of(ZONE_ITEMS.read(zones).groupBy("zone").count()) == [("Red zone", 15), ("Safe zone", 90)]
     assert rows_of(zones.read(MILESTONES)) == [(100, "100 records have been loaded to the store.")]
     assert rows_of(Store(spark, f"{folder}/stream").read(RECEIPTS), "published") == [(15,), (90,)]
 
@@ -113,12 +113,13 @@ def test_edits_may_come_again_and_backdated(spark, store):
 def test_an_increment_rewrites_only_its_days_and_may_be_repeated(tables, store):
     def load(through: datetime) -> list[str]:
         daily.load_increment(tables.readings(), tables.thresholds(), store, through)
-        return store.snapshot().folders(daily.DAILY_TOTALS)
+        return sorted(folder.path for folder in store.root.matches(f"{daily.DAILY_TOTALS.name}/*/*/day=*"))
 
     load(datetime(2025, 3, 9, 2, 3))
     second, third = load(datetime(2025, 3, 11)), load(datetime(2025, 4, 1))
     assert load(datetime(2025, 4, 1)) == load(datetime(2025, 3, 11)) == third
-    assert [folder.rpartition("=")[2] for folder in second if folder in third] == ["2025-03-10"]
+    written_last = {folder[-10:] for folder in third if folder not in second}
+    assert set(second) < set(third) and {folder[-10:] for folder in second} - written_last == {"2025-03-10"}
     assert_matches_sql(daily.read_summary(store), "incremental_daily_summary", tables.folder)
 
 
@@ -126,7 +127,7 @@ def test_reclassifying_changes_only_threshold_and_zone_and_only_once(spark, tabl
     seed_items(store, tables.read("store_items"))
     current = thresholds(spark, [(1, "Other Name", 10)])
     changed = repair.reclassify(store, current).count()
-    items, exported = ZONE_ITEMS.read(store.snapshot()), tables.read("store_items")
+    items, exported = ZONE_ITEMS.read(store), tables.read("store_items")
     untouched = exported.drop("threshold_speed").columns
     assert changed == exported.where("device_id = 1").count() == items.where("threshold_speed = 10").count()
     assert rows_of(items, *untouched) == rows_of(exported, *untouched)
@@ -139,7 +140,7 @@ def test_a_second_replay_changes_nothing(spark, store):
     before = thresholds(spark, [(1, "Ada", 30)])
     for _ in range(2):
         repair.recover_new_devices(stream, before, before.union(thresholds(spark, [(2, "Bo", 30)])), store)
-        items = ZONE_ITEMS.read(store.snapshot())
+        items = ZONE_ITEMS.read(store)
         assert rows_of(items, "device_id", "sequence_number", "zone") == [(2, 3, "Safe zone")]
 
 

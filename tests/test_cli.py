@@ -6,10 +6,10 @@ import pytest
 
 from paceline.cli import main
 from paceline.plans.ingest.publish import RECEIPTS, RECORDS
-from paceline.schemas import BYTE_ORDER_MARK, TEXT_COLUMNS
+from paceline.schemas import BYTE_ORDER_MARK, TEXT_COLUMNS, THRESHOLD_CHANGES
 from paceline.session import temporary_settings
 from paceline.sinks.store import Store
-from tests.building import rows_of
+from tests.building import at, frame, rows_of
 
 TELEMETRY = BYTE_ORDER_MARK + "Device ID,Speed (km/h),Power (watts),Elevation (m)\r\n"
 
@@ -82,3 +82,26 @@ def test_run_all_then_a_live_job_a_backfill_and_a_query(run, spark, tmp_path, aw
     assert spark.read.parquet(str(tmp_path / "backlog")).count() == 5
     with pytest.raises(SystemExit, match="needs --thresholds"):
         run("live counts --input @all/stream --store @counts --checkpoint @checkpoint")
+
+
+def test_erasing_and_compacting_the_stores_of_the_whole_system_and_going_on(run, spark, tmp_path, capsys):
+    def everything() -> str:
+        return str([store.read(table).collect() for store in stores for table in store.tables() if table != "erasure_log"])
+
+    (tmp_path / "riders" / "leaver.csv").write_text("Device ID,Cyclist,Threshold Speed\n7070707,Leaver,30\n")
+    (tmp_path / "rides" / "leaver.csv").write_text("Device ID,Speed (km/h)\n7070707,31\n7070707,32\n8080808,9\n")
+    removals = [(n, at(0), "remove", device, None, None) for n, device in enumerate([7070707, 8080808])]
+    frame(spark, removals, THRESHOLD_CHANGES).write.parquet(str(tmp_path / "changes"))
+    run("run-all --registry @riders --telemetry @rides --folder @all")
+    stores, traces = [Store(spark, f"{tmp_path}/all/{n}") for n in ("registry", "stream", "zones")], ("7070707", "8080808")
+    assert all(trace in everything() for trace in traces)
+    for store in stores:
+        run(f"erase --changes @changes --store {store.root.path}")
+    left = everything()
+    assert not any(trace in left for trace in (*traces, "Leaver")) and "zones/items/edition=1 " in capsys.readouterr().out
+
+    run("compact --store @all/zones")
+    (tmp_path / "rides" / "later.csv").write_text("Device ID,Speed (km/h)\n1,44\n")
+    run("run-all --registry @riders --telemetry @rides --folder @all")
+    assert rows_of(stores[2].read("items"), "speed_km_per_h") == [(29,), (31,), (44,)]
+    assert stores[2].read("quarantine").count() == 1

@@ -59,7 +59,7 @@ def test_the_consumer_sees_rows_inserted_between_batches(spark, database, inbox,
         database.append(thresholds(spark, [(1, "Ada", threshold)]), "riders")
         stream = inbox.land(records(spark, [payload(number, "1", "30")], first_id=number))
         consume(stream, lambda: database.read(spark, "riders"), job)
-    items = ZONE_ITEMS.read(job.store.snapshot())
+    items = ZONE_ITEMS.read(job.store)
     assert rows_of(items, "sequence_number", "zone") == [(1, "Safe zone"), (2, "Red zone")]
 
 
@@ -105,7 +105,7 @@ def test_further_columns_reach_the_item_in_batches_of_the_callers_size(spark, da
     reads = []
     stream = stream_parquet(spark, inbox.folder, schema, batch_bytes=1)
     consume(stream, lambda: reads.append(1) or database.snapshot(spark, "riders", "device_id"), job)
-    items = rows_of(ZONE_ITEMS.read(job.store.snapshot()), "club", "registry_zone", "zone")
+    items = rows_of(ZONE_ITEMS.read(job.store), "club", "registry_zone", "zone")
     assert items == [("Club 20", 3, "Red zone")] * 3 and len(reads) == 3
 
 

@@ -24,7 +24,7 @@ def test_lines_are_cut_from_files_and_records_go_by_payload_before_key(spark, st
     records = [("8:x", payload(None, "7")), ("7:x", payload(0, "8")), ("7", "{broken"), ("7:x", payload(0, "junk"))]
     rows = [(n, "shard", key, at(0), text) for n, (key, text) in enumerate(records)]
     store.seed("stream_records", frame(spark, rows, STREAM_RECORDS))
-    assert erase_leavers(store, changes, ["telemetry_uploads", "stream_records"]) == []
+    assert erase_leavers(store, changes) == []
     texts = [text for _, text in rows_of(store.read("telemetry_uploads"), "upload_id", "csv_text")]
     assert texts == [header + "\r\n7,8\r\nc,\n", "Other\n7\n", ""]
     assert rows_of(store.read("stream_records"), "sequence_number") == [(1,), (3,)]
@@ -40,11 +40,20 @@ def test_an_interrupted_run_is_repeated_and_no_earlier_version_stays(tables, sto
     for _ in range(2):
         assert erase_leavers(store, tables.changes()) == []
         assert_matches_sql(store.read(ERASURE_LOG), "erase_removed_devices", tables.folder, allow_empty=False)
-        assert len(store.root.children()) == 1
+        assert len(store.root.matches("*/edition=*")) == len(ERASED_TABLES) + 1
 
 
 def test_versions_that_another_run_wrote_are_named_and_not_removed(spark, store, changes):
     Store(spark, store.root.path).seed("static_threshold_data", thresholds(spark, [(7, "Gone", 1), (None, "Stays", 1)]))
-    assert erase_leavers(store, changes, ["static_threshold_data"]) == [f"{store.root.path}/commit=1"]
+    assert erase_leavers(store, changes) == [f"{store.root.path}/static_threshold_data/edition=1"]
     assert rows_of(store.read("static_threshold_data")) == [(None, "Stays", 1)]
-    assert store.root.children() == ["commit=1", "commit=2"]
+    assert (store.root / "static_threshold_data").children() == ["edition=1", "edition=2"]
+
+
+def test_a_table_whose_owners_are_unknown_stops_the_erasure(spark, store, changes):
+    with pytest.raises(ValueError, match="not a store"):
+        erase_leavers(store, changes)
+    store.seed("names", thresholds(spark, [(7, "Gone", 1)]).drop("device_id"))
+    with pytest.raises(ValueError, match="whose data is in names"):
+        erase_leavers(store, changes)
+    assert store.tables() == ["names"]

@@ -95,8 +95,8 @@ def test_a_delivery_that_fails_part_way_is_resumed_and_a_stale_send_does_no_harm
     assert held.where("kind = 'message'").count() == 9
 
     sent = received(spark, items).count(), received(spark, messages).count()
-    ZONE_ITEMS.compact(job.store, at=1)
-    job.store.merge_small_folders(at=2)
+    ZONE_ITEMS.compact(job.store)
+    job.store.compact(MILESTONES)
     forward_changes(job.store, store, items, messages)
     assert (received(spark, items).count(), received(spark, messages).count()) == sent
 

@@ -25,7 +25,7 @@ def test_an_alert_is_written_while_the_run_goes_on_and_only_once(spark, inbox, j
 def test_a_silence_is_reported_by_the_clock_and_closed_on_return(spark, inbox, job):
     def warnings_after(stream):
         alerts.warn_of_silence(stream, job)
-        return rows_of(alerts.WARNINGS.read(job.store.snapshot()), "last_seen_at", "resumed_at")
+        return rows_of(alerts.WARNINGS.read(job.store), "last_seen_at", "resumed_at")
 
     trace = readings(spark, [(1, 0, 15, 0, 0), (1, 2000, 3, 0, 0)])
     assert warnings_after(inbox.land(trace.where("reading_id = 1"))) == []
@@ -52,6 +52,28 @@ def test_readings_that_are_too_late_or_too_early_go_to_the_side_table(spark, inb
     assert rows_of(job.store.read(UNTIMELY), "sequence_number") == [(2,), (4,)]
 
 
+def test_a_reading_at_the_very_horizon_still_joins_its_ride(spark, inbox, job):
+    inbox.land(readings(spark, [(1, 0, 20, 100, 0)]))
+    windows.track_rides(inbox.heartbeat(at(900)), job)
+    inbox.land(frame(spark, [(2, at(300), 1, 20, 100, 0, at(900))], READINGS))
+    windows.track_rides(inbox.heartbeat(at(1201)), job)
+    assert rows_of(job.store.read(windows.RIDES), "started_at", "ended_at") == [(at(0), at(300))]
+
+
+def test_a_batch_of_rider_metrics_takes_four_actions(spark, inbox, job):
+    def last_action() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().last().executionId()
+
+    registry = materialise(thresholds(spark, [(1, "Ada", 30)]))
+    for first in (1, 1000):
+        stream = inbox.land(records(spark, [payload(first + n, "1", "30") for n in range(5)], first))
+        before = last_action()
+        rider_metrics.track_rider_metrics(stream, lambda: registry, job)
+    assert last_action() - before == 1 + 4, "the micro-batch itself; arrivals, metrics, last readings and progress"
+    assert rider_metrics.METRICS.read(job.store).count() == 5
+
+
 def test_a_timely_reading_behind_the_clock_is_set_aside_and_not_lost(spark, inbox, job):
     trace = readings(spark, [(1, 5000, 20, 0, 0), (1, 0, 20, 0, 0)])
     for reading_id in (1, 2):
@@ -62,8 +84,9 @@ def test_a_timely_reading_behind_the_clock_is_set_aside_and_not_lost(spark, inbo
 @pytest.mark.parametrize(("track", "open_rows"), [(windows.track_rides, 1), (windows.track_sliding_power, 23)])
 def test_window_state_has_sums_and_no_readings(spark, inbox, job, track, open_rows):
     track(inbox.land(readings(spark, [(1, tenth / 10, 20, 100, 0) for tenth in range(6000)])), job)
-    stored = job.store.snapshot()
-    assert sum(stored.read(table).count() for table in stored.tables()) == open_rows + 1, "and the last reading's id"
+    state = spark.read.format("statestore").load(f"{job.checkpoint}/aggregation")
+    assert state.where("key.device_id IS NOT NULL").count() == open_rows
+    assert sum(job.store.read(table).count() for table in job.store.tables()) <= 22, "the batch's sums, and its last id"
 
 
 def test_windows_whose_length_is_no_multiple_of_their_slide(spark, inbox, job):

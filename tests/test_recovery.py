@@ -39,8 +39,8 @@ IN_ARRIVAL_ORDER = {
 def feed(tables, inbox, monkeypatch):
     """Land a table in parts of equal size, which cuts right through rides, ties and runs of copies."""
 
-    def feed(name: str, order: list, run, close: bool = False) -> None:
-        rows, run = tables.read(name), crashing(monkeypatch, run)
+    def feed(name: str, order: list, run, close: bool = False, spared: int = 0) -> None:
+        rows, run = tables.read(name), crashing(monkeypatch, run, spared)
         numbered = rows.withColumn("part", F.ntile(PARTS).over(Window.orderBy(*order)))
         for part in range(1, PARTS + 1):
             landing = numbered.where(F.col("part") == part).drop("part")
@@ -56,7 +56,7 @@ def feed(tables, inbox, monkeypatch):
 def assert_stored(tables, job):
     def assert_stored(table: str | KeyedTable, query: str) -> None:
         expected = run_sql(sql_for(query), tables.folder)
-        stored = job.store.read(table) if isinstance(table, str) else table.read(job.store.snapshot())
+        stored = job.store.read(table) if isinstance(table, str) else table.read(job.store)
         assert_same_table(stored.select(*expected.schema.names).toArrow(), expected)
 
     return assert_stored
@@ -71,6 +71,11 @@ def test_jobs_that_follow_event_time(tables, job, feed, assert_stored, query):
     assert_stored(table, query)
 
 
+def test_sessions_when_the_aggregation_itself_crashes(job, feed, assert_stored):
+    feed("readings", ["arrived_at", "reading_id"], lambda stream: windows.track_rides(stream, job), close=True, spared=1)
+    assert_stored(windows.RIDES, "stream_ride_sessions")
+
+
 def test_consumer_in_any_order(tables, job, feed, assert_stored):
     seed_items(job.store, tables.read("store_items"))
     feed("stream_records", [F.hash("sequence_number")], lambda stream: consumer.consume(stream, tables.thresholds, job))
@@ -85,8 +90,14 @@ def test_latest_per_device_with_the_newest_records_first(tables, job, feed, asse
     assert_stored(consumer.LATEST_ITEMS, "stream_latest_per_device")
 
 
-def test_running_counts(tables, job, feed, assert_stored):
-    feed("stream_records", ["sequence_number"], lambda stream: consumer.count_records(stream, tables.thresholds, job))
+@pytest.mark.parametrize("spared", [0, 1], ids=["while summing", "while publishing"])
+def test_running_counts(spark, tables, job, feed, assert_stored, tmp_path, spared):
+    def run_as_a_new_process(stream) -> None:
+        consumer.count_records(stream, tables.thresholds, StreamJob.at(spark, str(tmp_path / "job")))
+
+    feed("stream_records", ["sequence_number"], run_as_a_new_process, spared=spared)
+    state = spark.read.format("statestore").load(f"{job.checkpoint}/aggregation")
+    assert [tuple(row.value) for row in state.collect()] == rows_of(job.store.read(consumer.COUNTS))
     assert_stored(consumer.COUNTS, "stream_running_count")
     assert_stored(MILESTONES, "stream_milestones")
 

@@ -7,6 +7,8 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from paceline.filesystem import Location
@@ -15,8 +17,10 @@ from paceline.session import materialise, scratch_scope, shared_folder, temporar
 from paceline.sinks.keyed import KeyedTable
 from paceline.sinks.outbox import MILESTONES, count_written
 from paceline.sinks.store import Store
+from paceline.streaming.job import StreamJob
 from tests.building import START, frame, rows_of
 from tests.comparing import plan_of
+from tests.streams import crash_at_next_commit
 
 
 def numbers(spark, *values: int):
@@ -25,25 +29,39 @@ def numbers(spark, *values: int):
 
 def test_a_failed_write_leaves_every_table_unchanged(spark, store):
     store.seed("a", numbers(spark, 1))
-    with pytest.raises(Exception, match="disk full"), store.transaction() as transaction:
-        transaction.append("a", numbers(spark, 2))
-        transaction.values["position"] = 2
-        transaction.append("b", numbers(spark, 3).select(F.raise_error("disk full").cast("long").alias("n")))
+    with pytest.raises(Exception, match="disk full"), store.next_batch() as output:
+        output.append("a", numbers(spark, 2))
+        output.counters["position"] = 2
+        output.append("b", numbers(spark, 3).select(F.raise_error("disk full").cast("long").alias("n")))
     assert rows_of(store.read("a")) == [(1,)]
-    assert (store.snapshot().tables(), store.snapshot().values, store.root.children()) == (["a"], {}, ["commit=1"])
+    assert (store.tables(), store.counters(), store.last_batch()) == (["a"], {}, 1)
+
+
+@pytest.mark.parametrize("same_run", [True, False])
+def test_an_unfinished_batch_is_written_over_so_that_any_reader_sees_its_rows_once(spark, store, monkeypatch, same_run):
+    store.seed("a", numbers(spark, 1))
+    crash_at_next_commit(monkeypatch, after_it=False)
+    with pytest.raises(OSError), store.next_batch() as output:
+        output.append("a", numbers(spark, 2))
+        output.replace("b", numbers(spark, 9))
+    restarted = store if same_run else Store(spark, store.root.path)
+    with restarted.next_batch() as output:
+        output.append("a", numbers(spark, 2, 3))
+    assert rows_of(spark.read.parquet(f"{store.root.path}/a"), "batch", "n") == [(1, 1), (2, 2), (2, 3)]
+    assert restarted.tables() == ["a"] and len(restarted.leftovers()) == (0 if same_run else 2)
 
 
 def test_a_reader_keeps_the_table_it_started_with(spark, store):
     store.seed("a", numbers(spark, 1))
     earlier = store.read("a")
-    with store.transaction() as transaction:
-        transaction.replace("a", numbers(spark, 2))
+    with store.next_batch() as output:
+        output.replace("a", numbers(spark, 2))
         assert rows_of(store.read("a")) == [(1,)]
     assert (rows_of(earlier), rows_of(store.read("a"))) == ([(1,)], [(2,)])
 
 
 def test_the_slower_of_two_writers_fails(spark, store):
-    with pytest.raises(FileExistsError), store.transaction() as slower:
+    with pytest.raises(AnalysisException, match="already exists"), store.next_batch() as slower:
         slower.append("a", numbers(spark, 1))
         Store(spark, store.root.path).seed("a", numbers(spark, 2))
     assert rows_of(store.read("a")) == [(2,)]
@@ -51,9 +69,9 @@ def test_the_slower_of_two_writers_fails(spark, store):
 
 def test_a_new_reader_finds_the_latest_of_many_commits(spark, store):
     for count in range(1, 12):
-        with store.transaction() as transaction:
-            transaction.values["count"] = count
-        assert Store(spark, store.root.path).snapshot().values == {"count": count}
+        with store.next_batch() as output:
+            output.counters["count"] = count
+        assert Store(spark, store.root.path).counters() == {"count": count}
 
 
 def test_upserts_go_by_rank_and_survive_compaction(spark, store):
@@ -65,62 +83,59 @@ def test_upserts_go_by_rank_and_survive_compaction(spark, store):
         [(1, START, 4, "late"), (2, START, 1, "first")],
         [(2, START, 1, "corrected")],
     ):
-        with store.transaction() as transaction:
-            table.upsert(transaction, frame(spark, rows, schema))
+        with store.next_batch() as output:
+            table.upsert(output, frame(spark, rows, schema))
     expected = [(1, date(2025, 6, 2), "newest"), (1, date(2025, 6, 3), "alone"), (2, date(2025, 6, 2), "corrected")]
-    assert rows_of(table.read(store.snapshot()), "id", "day", "text") == expected
-    table.compact(store, at=3)
+    assert rows_of(table.read(store), "id", "day", "text") == expected
+    table.compact(store)
     assert rows_of(store.read("items"), "id", "day", "text") == expected
-    untouched, rewritten = store.snapshot().folders("items")
-    assert (untouched, rewritten) == ("commit=1/table=items/day=2025-06-03", "commit=4/table=items/day=2025-06-02")
+    assert plan_of(table.read(store)).count("Exchange") == 1
+    assert "(day#" in plan_of(table.read(store).where("day = '2025-06-03'")).partition("PartitionFilters")[2]
 
 
-def test_hundreds_of_commits_leave_few_folders_and_a_small_manifest(spark, tmp_path):
-    store, schema = Store(spark, str(tmp_path), retention=0), "id bigint, ts timestamp_ntz, version bigint"
-    table = KeyedTable("items", schema, key=("id", "ts"), rank=("version",), day_from="ts")
-    for number in range(200):
-        with store.transaction() as transaction:
-            transaction.append("log", numbers(spark, *[number] * (number % 2)))
-            if number % 4 == 0:
-                table.upsert(transaction, frame(spark, [(1, START + timedelta(days=number // 80), number)], schema))
-        table.compact(store, at=8)
-        store.merge_small_folders(at=8)
-        store.expire()
-        assert len(store.root.children()) <= 25
-    stored = store.snapshot()
-    assert len((store.root / f"commit={stored.version}/_manifest.json").read_text()) < 2500
-    assert rows_of(stored.read("log")) == [(number,) for number in range(1, 200, 2)]
-    assert rows_of(table.read(stored), "version") == [(76,), (156,), (196,)]
-
-
-def test_merged_rows_do_not_look_new_and_a_streamed_table_is_not_merged(spark, store):
-    for number in range(1, 5):
-        with store.transaction() as transaction:
-            transaction.append("log", numbers(spark, number))
-            transaction.append("stream", numbers(spark, number), streamed=True)
-    store.merge_small_folders(at=4)
-    stored = store.snapshot()
-    assert (len(stored.folders("log")), len(stored.folders("stream"))) == (1, 4)
-    assert rows_of(stored.added_since("log", 2)) == [(3,), (4,)]
-
-
-def test_a_compacted_day_is_read_without_a_shuffle(spark, store):
-    table = KeyedTable("items", "id bigint, ts timestamp_ntz, version bigint", ("id", "ts"), ("version",), "ts")
-    for version in (1, 2):
-        with store.transaction() as transaction:
-            table.upsert(transaction, frame(spark, [(1, START, version)], table.schema))
-    assert "Exchange" in plan_of(table.read(store.snapshot()))
-    table.compact(store, at=2)
-    assert "Exchange" not in plan_of(table.read(store.snapshot()))
+def test_a_long_run_leaves_few_folders_of_state(spark, inbox, tmp_path):
+    table = KeyedTable("state", "id bigint, n bigint", key=("id",), rank=("n",))
+    job = StreamJob(Store(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"), compact_every=4)
+
+    def handle(batch, output) -> None:
+        table.upsert(output, batch.withColumn("id", F.col("n") % 2))
+        output.replace("sum", output.store.read("sum", "n bigint").union(batch).agg(F.sum("n").alias("n")))
+
+    for number in range(18):
+        inbox.land(numbers(spark, number))
+    job.run(spark.readStream.schema("n bigint").option("maxFilesPerTrigger", 1).parquet(inbox.folder), handle, [table])
+    assert (rows_of(table.read(job.store)), rows_of(job.store.read("sum"))) == ([(0, 16), (1, 17)], [(153,)])
+    assert [len(job.store.root.matches(f"{name}/*/batch=*")) for name in ("state", "sum")] == [5 + 3, 2]
+
+
+def test_a_follower_gets_each_finished_batch_once_whatever_is_rewritten(spark, store, job, monkeypatch):
+    def write(*values: int) -> None:
+        with Store(spark, store.root.path).next_batch() as output:
+            output.append("log", numbers(spark, *values))
+
+    def followed() -> list[int]:
+        job.run(store.follow("log", "n bigint", one_at_a_time=True), lambda rows, output: output.append("seen", rows))
+        return [value for (value,) in rows_of(job.store.read("seen"))]
+
+    write(1)
+    crash_at_next_commit(monkeypatch, after_it=False)
+    with pytest.raises(OSError):
+        write(2)
+    assert followed() == [1]
+    write(2, 3)
+    store.compact("log")
+    write(4)
+    assert followed() == [1, 2, 3, 4]
+    assert rows_of(store.read_batches("log", numbers=range(2, 5))) == [(2, 2), (3, 2), (4, 4)]
 
 
 def test_compacted_files_hold_sorted_ranges_of_the_key(spark, store):
     table = KeyedTable("state", "id bigint, version bigint", ("id",), ("version",))
     for version in (1, 2):
-        with store.transaction() as transaction:
-            table.upsert(transaction, spark.range(5000).repartition(4).selectExpr("id", f"{version}L AS version"))
+        with store.next_batch() as output:
+            table.upsert(output, spark.range(5000).repartition(4).selectExpr("id", f"{version}L AS version"))
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        table.compact(store, at=2)
+        table.compact(store)
     paths = [path.removeprefix("file://") for path in store.read("state").inputFiles()]
     files = sorted(pq.ParquetFile(path).read(["id"])["id"].to_pylist() for path in paths)
     assert len(files) > 1 and sum(files, []) == list(range(5000))
@@ -129,32 +144,39 @@ def test_compacted_files_hold_sorted_ranges_of_the_key(spark, store):
 @pytest.mark.parametrize("size", [0, 1, MAX_HEAVY_KEYS, MAX_HEAVY_KEYS + 1])
 def test_a_batch_reads_just_its_own_keys_and_few_keys_reach_the_scan(spark, store, size):
     table = KeyedTable("state", "id bigint", ("id",), ())
-    with store.transaction() as transaction:
-        table.upsert(transaction, spark.range(3000))
+    with store.next_batch() as output:
+        table.upsert(output, spark.range(3000))
     batch = spark.range(0, 2 * size, 2).union(frame(spark, [(None,)], "id bigint"))
-    found = table.read(store.snapshot(), only=KeyCounts.of(batch, "id").narrow)
+    found = table.read(store, only=KeyCounts.of(batch, "id").narrow)
     assert rows_of(found) == [(key,) for key in range(0, 2 * size, 2)]
     assert ("LeftSemi" in plan_of(found)) == (size > MAX_HEAVY_KEYS)
     assert ("PushedFilters: [In(id" in plan_of(found)) == (size == MAX_HEAVY_KEYS)
 
 
-def test_a_store_removes_only_its_own_commits_and_only_after_the_retention(spark, store):
+@pytest.mark.parametrize("size", [0, 3, MAX_HEAVY_KEYS + 1, 60 * MAX_HEAVY_KEYS])
+def test_counts_observed_on_a_write_lose_no_key_and_find_the_heavy_one(spark, at_scale, size):
+    rows = spark.range(size).union(spark.range(9000).selectExpr("if(id < 5, NULL, -1L)"))
+    seen = Observation()
+    rows.observe(seen, *KeyCounts.figures(F.col("id"))).write.format("noop").mode("append").save()
+    counts = KeyCounts.observed(rows, "id", seen.get)
+    assert list(counts.heavy()) == [-1] and counts.narrow(spark.range(-9, 100_000)).count() == size + 1
+
+
+def test_a_store_removes_only_its_own_editions_and_spares_the_last_for_readers(spark, store):
     Store(spark, store.root.path).seed("a", numbers(spark, 1))
-    for number in (2, 3):
-        with store.transaction() as transaction:
-            transaction.replace("a", numbers(spark, number))
-    store.expire()
-    assert store.root.children() == ["commit=1", "commit=2", "commit=3"]
-    store.expire(retention=0)
-    assert store.root.children() == ["commit=1", "commit=3"]
-    assert store.unused_commits() == [f"{store.root.path}/commit=1"]
+    for number in (2, 3, 4):
+        with store.next_batch() as output:
+            output.replace("a", numbers(spark, number))
+    assert (store.root / "a").children() == ["edition=1", "edition=3", "edition=4"]
+    store.remove_replaced(["a"])
+    assert store.leftovers() == [f"{store.root.path}/a/edition=1"]
 
 
 def test_every_milestone_is_announced_once_with_the_rows_that_pass_it(store):
     announced = []
     for rows in (99, 1, 0, 250, 49):
-        with store.transaction() as transaction:
-            count_written(transaction, rows)
+        with store.next_batch() as output:
+            count_written(output, rows)
         announced.append([row[0] for row in rows_of(store.read(MILESTONES, "milestone bigint"))])
     assert announced == [[], [100], [100], [100, 200, 300], [100, 200, 300]]
 
