@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -18,6 +20,7 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*[,}\]])
 _UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})'
 _UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*:))*+){_STRING}'
 _UNQUOTED_FRACTION = r'"\s*:\s*-?[0-9]+[.eE]'
+_REWRITTEN_NUMBER = r"(?:\"\s*:|[\[,])\s*(?:-0|-?[0-9]+[.eE])"
 
 
 def _seal(text: Column) -> Column:
@@ -48,6 +51,21 @@ def fits_schema(parsed: Column) -> Column:
     return parsed["error"].isNull()
 
 
+def new_mark() -> str:
+    """A text that no payload has."""
+    return f"number{uuid.uuid4().hex}"
+
+
+def mark_numbers(text: Column, mark: str) -> Column:
+    """If parsing would rewrite a number of a JSON ``text``, make all its numbers strings that begin with ``mark``."""
+    return F.when(text.rlike(_REWRITTEN_NUMBER), F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{mark}$2"')).otherwise(text)
+
+
+def unmark_numbers(value: Column, mark: str) -> Column:
+    """Put the numbers back into a member of such a text that was parsed as a string."""
+    return F.when(value.contains(mark), F.regexp_replace(value, f'"?{mark}([^"]*)"?', "$1")).otherwise(value)
+
+
 def shape_of(text: Column) -> Column:
     """``text`` with every string value emptied and every number made 0. Names, types and errors stay."""
     return F.regexp_replace(F.regexp_replace(text, _UP_TO_STRING_VALUE, '$1""'), _UP_TO_NUMBER, "$10")
