@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,11 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """For a file as Spark reports it, with percent escapes."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -23,6 +30,12 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def modified_millis(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def children(self) -> list[str]:
         """Names of the entries in this folder; none if it does not exist."""
         if not self.exists():
