@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.plans.fleet import baseline, health, sketches
-from paceline.plans.ingest import publish, records, salvage, stream_audit, upload_checks
+from paceline.plans.ingest import publish, record_table, records, salvage, stream_audit, upload_checks
 from paceline.plans.models import early_warning, routes, styles, unusual_rides
 from paceline.plans.models import power as models_power
 from paceline.plans.registry import audit, edits, erasure, load
@@ -20,7 +20,9 @@ from paceline.streaming import (
     consumer,
     end_to_end,
     forwarding,
+    landing,
     live_thresholds,
+    metric_repair,
     resends,
     rider_metrics,
     windows,
@@ -42,6 +44,7 @@ QUERIES: dict[str, Query] = {
         records.quarantine_bad_records,
         salvage.salvage_rejected_records,
         stream_audit.infer_payload_schema,
+        record_table.infer_record_table,
         stream_audit.ingest_funnel,
         stream_audit.raw_value_quality,
         stream_audit.shard_backlog,
@@ -97,6 +100,7 @@ QUERIES: dict[str, Query] = {
         alerts.stream_silent_devices,
         arrivals.stream_publish_on_arrival,
         arrivals.stream_registry_on_arrival,
+        landing.ingest_landing_folder,
         consumer.stream_zones_to_store,
         consumer.stream_zones_from_database,
         forwarding.forward_store_changes,
@@ -108,6 +112,7 @@ QUERIES: dict[str, Query] = {
         live_thresholds.stream_zones_with_threshold_changes,
         resends.stream_drop_resent_records,
         rider_metrics.stream_rider_metrics,
+        metric_repair.repair_rider_metrics,
         rider_metrics.stream_red_zone_leaderboard,
         windows.stream_zone_windows,
         windows.stream_sliding_power,

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from paceline import schemas
 from paceline.catalog import QUERIES
-from paceline.plans.ingest.publish import RECEIPTS, RECORDS, Producer, append_exports, publish
+from paceline.plans.ingest.publish import RECEIPTS, RECORDS, Producer, publish
+from paceline.plans.ingest.record_table import write_record_table
 from paceline.plans.registry.edits import merge_changes
 from paceline.plans.registry.erasure import ERASURE_LOG, erase_leavers
-from paceline.plans.registry.load import LOAD_STATUS, THRESHOLD_TABLE, load_into_database, load_uploads
+from paceline.plans.registry.load import LOAD_STATUS, THRESHOLD_TABLE, load_into_database, load_uploads, read_thresholds
 from paceline.plans.zones.daily import DAILY_TOTALS
 from paceline.plans.zones.labelling import backfill
 from paceline.session import build_session, scratch_scope
@@ -22,12 +23,15 @@ from paceline.sinks.external import deliver_messages, put_items
 from paceline.sinks.keyed import ZONE_ITEMS
 from paceline.sinks.outbox import MILESTONES, TOTALS
 from paceline.sinks.store import Store
-from paceline.sources.database import Database
-from paceline.sources.files import UPLOAD_FORMATS, read_exports, read_uploads, stream_uploads
+from paceline.sinks.transactions import connector_from_settings
+from paceline.sources.database import Database, DeviceTable
+from paceline.sources.files import UPLOAD_FORMATS, LandingFolder, read_uploads, stream_uploads
 from paceline.sources.tables import BATCH_BYTES, Stream, read_parquet, stream_parquet
 from paceline.streaming import alerts, arrivals, consumer, live_thresholds, resends, rider_metrics, windows
 from paceline.streaming.end_to_end import run_system
 from paceline.streaming.job import CurrentTable, StreamJob
+from paceline.streaming.landing import ingest
+from paceline.streaming.metric_repair import repair_metrics
 
 DATABASE_PREFIX = "database:"
 
@@ -57,11 +61,10 @@ _KEYED_TABLES = {
 def _thresholds(spark: SparkSession, location: str) -> CurrentTable:
     """The threshold table in a store, in Parquet files, or under ``database:<table>`` in the session's database."""
     if location.startswith(DATABASE_PREFIX):
-        database = Database.from_settings(spark)
-        return lambda: database.snapshot(spark, location.removeprefix(DATABASE_PREFIX), "device_id")
+        return DeviceTable(spark, Database.from_settings(spark), location.removeprefix(DATABASE_PREFIX))
     store = Store(spark, location)
     if store.last_batch():
-        return lambda: store.read(THRESHOLD_TABLE)
+        return lambda: read_thresholds(store)
     return lambda: spark.read.parquet(location)
 
 
@@ -83,14 +86,19 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     return StreamJob(Store(spark, args.store), args.checkpoint, args.interval)
 
 
+def _files(spark: SparkSession, location: str, file_format: str) -> DataFrame:
+    """Real files are read as lines, so that they may have any size."""
+    return LandingFolder(spark, location).lines() if file_format == "csv" else read_uploads(spark, location, file_format)
+
+
 def _load_registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    uploads = read_uploads(spark, args.uploads, args.format)
     if args.target.startswith(DATABASE_PREFIX):
-        return load_into_database(uploads, Database.from_settings(spark), args.target.removeprefix(DATABASE_PREFIX))
+        uploads, table = read_uploads(spark, args.uploads, args.format), args.target.removeprefix(DATABASE_PREFIX)
+        return load_into_database(uploads, connector_from_settings(spark), table)
     registry = Store(spark, args.target)
     if args.start_from:
         registry.seed(THRESHOLD_TABLE, _thresholds(spark, args.start_from)())
-    load_uploads(uploads, registry)
+    load_uploads(_files(spark, args.uploads, args.format), registry)
     return registry.read(LOAD_STATUS).orderBy(F.desc("status_code"))
 
 
@@ -118,16 +126,29 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     stream, producer = Store(spark, args.store), Producer(F.expr(args.clock) if args.clock else None)
-    if args.large_files:
-        total = publish(read_exports(spark, args.uploads), stream, producer, append_exports)
-    else:
-        total = publish(read_uploads(spark, args.uploads, args.format), stream, producer)
-    print(f"Published {total} records.")
+    print(f"Published {publish(_files(spark, args.uploads, args.format), stream, producer)} records.")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.kind == "telemetry" and args.format == "csv":
+        files = LandingFolder(spark, args.uploads).stream(args.batch_bytes)
+    else:
+        files = stream_uploads(spark, args.uploads, args.format, args.batch_bytes)
     act = {"telemetry": arrivals.publish_on_arrival, "registry": arrivals.register_on_arrival}[args.kind]
-    act(stream_uploads(spark, args.uploads, args.format, args.batch_bytes), _job(spark, args))
+    act(files, _job(spark, args))
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    folders = [LandingFolder(spark, path, args.numbered) for path in (args.registry_files, args.telemetry_files)]
+    ingest(*folders, Store(spark, args.registry), Store(spark, args.stream), args.checkpoint, args.batch_bytes)
+
+
+def _infer_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(write_record_table(_records(spark, args.records), Store(spark, args.store)).treeString())
+
+
+def _repair_metrics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return repair_metrics(Store(spark, args.store), _thresholds(spark, args.thresholds)(), args.stream_has_ended)
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,7 +175,7 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
-    registry, telemetry = (read_uploads(spark, location, args.format) for location in (args.registry, args.telemetry))
+    registry, telemetry = (_files(spark, location, args.format) for location in (args.registry, args.telemetry))
     run_system(registry, telemetry, args.folder, _thresholds(spark, args.start_from)() if args.start_from else None)
 
 
@@ -211,9 +232,17 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "rewrite a store's tables into few files, while its job is stopped", "store")
     produce = command("publish", _publish, "turn telemetry files into stream records", "uploads", "store", uploads=True)
     produce.add_argument("--clock", help="SQL for a row's time, over uploaded_at and row_no; by default 3 s per row")
-    produce.add_argument("--large-files", action="store_true", help="split files among tasks; they must share a header")
     watch = command("watch", _watch, "publish or load each file when it lands", "uploads", uploads=True, stream=True)
     watch.add_argument("kind", choices=["telemetry", "registry"])
+    summary = "load and publish the CSV files that have landed since the last run"
+    landed = command("ingest", _ingest, summary, "registry-files", "telemetry-files", "registry", "stream", "checkpoint")
+    landed.add_argument("--numbered", action="store_true", help="files are named by their upload id, as in 17.csv")
+    landed.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the most that one batch takes")
+    summary = "store the stream's records under an inferred nested schema"
+    command("infer-table", _infer_table, summary, "records", "store")
+    summary = "merge untimely readings into the stored rider metrics"
+    repair = command("repair-metrics", _repair_metrics, summary, "store", "thresholds", result=True)
+    repair.add_argument("--stream-has-ended", action="store_true", help="also merge those that are ahead of the stream")
     command("consume", _consume, "label the stream's readings and store them", "records", "thresholds", stream=True)
     summary = "classify the records that a stopped consumer had not read"
     command("take-over", _take_over, summary, "records", "offsets", "thresholds", stream=True)

@@ -7,11 +7,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from py4j.java_gateway import is_instance_of
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from paceline.session import is_local, materialise
 
@@ -19,20 +16,24 @@ SETTINGS_PREFIX = "spark.paceline.jdbc."
 
 _STAGING_ATTEMPTS = 3
 
-# The classes of SQL state by which a database refuses rows: bad data, a broken constraint, or a trigger's veto.
-_REFUSALS = ("22", "23", "27", "44", "45", "P0")
-_CAUSE_LENGTH = 1000
+# Up to this many keys are asked for by name, in lists that every database takes.
+_MAX_LISTED_KEYS = 20_000
+_KEYS_PER_QUERY = 500
 
 
 def _new_name(table: str) -> str:
     return f"{table}_{uuid.uuid4().hex[:12]}"
 
 
+def _spelling(table: DataFrame, column: str) -> str:
+    return next(name for name in table.columns if name.lower() == column.lower())
+
+
 class _Connection:
     """One connection without auto-commit, for statements that make the database move rows by itself."""
 
-    def __init__(self, spark: SparkSession, jdbc):
-        self._gateway, self.jdbc = spark.sparkContext._gateway, jdbc
+    def __init__(self, jdbc):
+        self.jdbc = jdbc
         self._mark = jdbc.getMetaData().getIdentifierQuoteString()
 
     def quoted(self, *names: str) -> str:
@@ -48,22 +49,6 @@ class _Connection:
         self.jdbc.commit()
         return changed
 
-    def try_to_commit(self, prepared, *values: object) -> str | None:
-        """Returns the database's cause if it refuses the rows. Any other error is raised."""
-        for position, value in enumerate(values, 1):
-            prepared.setObject(position, value)
-        try:
-            prepared.executeUpdate()
-            self.jdbc.commit()
-        except Py4JJavaError as failure:
-            error = failure.java_exception
-            is_sql = is_instance_of(self._gateway, error, "java.sql.SQLException")
-            if not is_sql or not (error.getSQLState() or "").startswith(_REFUSALS):
-                raise
-            self.jdbc.rollback()
-            return error.getMessage() or error.getSQLState()
-        return None
-
 
 @dataclass(frozen=True)
 class Database:
@@ -93,24 +78,36 @@ class Database:
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """The whole table. With ``split_by``, a whole-number column, each connection fetches one range of it."""
-        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
-        whole = spark.read.jdbc(self.url, table, properties=properties)
+        whole = spark.read.jdbc(self.url, table, properties=self._reading)
         if split_by is None:
             return whole
-        column = next(name for name in whole.columns if name.lower() == split_by.lower())
+        column = _spelling(whole, split_by)
         with self._connect(spark) as connection:
             quoted = connection.quoted(column)
             low, high = connection.numbers(f"SELECT MIN({quoted}), MAX({quoted}) FROM {table}", 2)
-        return spark.read.jdbc(self.url, table, column, low, high, self.connections, properties=properties)
+        return spark.read.jdbc(self.url, table, column, low, high, self.connections, properties=self._reading)
+
+    def read_keys(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the whole numbers of the one-column ``keys``, which the database picks itself.
+
+        For more keys than it pays to list, it sends all rows from the lowest key to the highest.
+        """
+        spark, key = keys.sparkSession, keys.columns[0]
+        keys = materialise(keys.dropna().distinct())
+        count, low, high = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+        if count > _MAX_LISTED_KEYS:
+            return self.read(spark, table, key).where(F.col(key).between(low, high))
+        with self._connect(spark) as connection:
+            column = connection.quoted(_spelling(self.read(spark, table), key))
+        values = [str(int(value)) for (value,) in sorted(keys.collect())]
+        lists = [", ".join(values[start : start + _KEYS_PER_QUERY]) for start in range(0, count, _KEYS_PER_QUERY)]
+        predicates = [f"{column} IN ({listed})" for listed in lists] or ["1 = 0"]
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=self._reading).coalesce(self.connections)
 
     def snapshot(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """A copy of the table as it is now. It is fetched once, and Spark can tell whether it is small."""
         return materialise(self.read(spark, table, split_by))
 
-    def create(self, spark: SparkSession, table: str, schema: StructType) -> None:
-        """Make the table unless it exists. A field that is not nullable becomes a column that refuses nulls."""
-        self.append(spark.createDataFrame([], schema).limit(0), table)
-
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert ``rows``, creating the table if need be. Each task commits alone, so a failure can leave a part."""
         properties = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
@@ -123,44 +120,9 @@ class Database:
             columns = connection.quoted(*rows.columns)
             return connection.commit(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
 
-    def append_by_unit(self, rows: DataFrame, table: str, unit: str) -> DataFrame:
-        """Insert the rows of each ``unit``, a whole number, all or none. Returns ``(unit, cause)`` for those refused.
-
-        Of the columns of ``rows``, those that the existing table has are inserted. Tasks stage the rows, and the
-        database moves a range of units with one statement. A range that it refuses is halved, lower half first. So
-        the outcome is that of inserting one unit after the other, at a cost that follows the number of refusals.
-        """
-        spark = rows.sparkSession
-        present = {name.lower(): name for name in self.read(spark, table).columns}
-        shared = [name for name in rows.columns if name.lower() in present]
-        no_refusals = rows.select(unit, F.lit("").alias("cause")).where(F.lit(False))
-        with self._staged(rows, table) as staging, self._staged(no_refusals, table) as refusals:
-            with self._connect(spark) as connection:
-                key, targets = connection.quoted(unit), connection.quoted(*(present[name.lower()] for name in shared))
-                connection.commit(f"CREATE INDEX {_new_name('by_unit')} ON {staging} ({key})")
-                source = f"FROM {staging} WHERE {key} BETWEEN ? AND ?"
-                prepare = connection.jdbc.prepareStatement
-                move = prepare(f"INSERT INTO {table} ({targets}) SELECT {connection.quoted(*shared)} {source}")
-                first, last = (prepare(f"SELECT {end}({key}) {source}") for end in ("MIN", "MAX"))
-                note = prepare(f"INSERT INTO {refusals} VALUES (?, ?)")
-
-                def nearest(query, low: int, high: int) -> int:
-                    query.setLong(1, low)
-                    query.setLong(2, high)
-                    result = query.executeQuery()
-                    result.next()
-                    return result.getLong(1)
-
-                pending = [connection.numbers(f"SELECT MIN({key}), MAX({key}) FROM {staging}", 2)]
-                while pending:
-                    low, high = pending.pop()
-                    cause = connection.try_to_commit(move, low, high)
-                    if cause and low == high:
-                        connection.try_to_commit(note, low, cause[:_CAUSE_LENGTH])
-                    elif cause:
-                        middle = (low + high) // 2
-                        pending += [(nearest(first, middle + 1, high), high), (low, nearest(last, low, middle))]
-            return materialise(self.read(spark, refusals))
+    @property
+    def _reading(self) -> dict[str, str]:
+        return {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
 
     @contextmanager
     def _staged(self, rows: DataFrame, table: str) -> Iterator[str]:
@@ -194,7 +156,22 @@ class Database:
         jdbc = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             jdbc.setAutoCommit(False)
-            yield _Connection(spark, jdbc)
+            yield _Connection(jdbc)
         finally:
             jdbc.rollback()
             jdbc.close()
+
+
+@dataclass(frozen=True)
+class DeviceTable:
+    """A database table by ``device_id`` as the side table of a streaming job, which fetches only a batch's own devices."""
+
+    spark: SparkSession
+    database: Database
+    name: str
+
+    def __call__(self) -> DataFrame:
+        return self.database.snapshot(self.spark, self.name, "device_id")
+
+    def rows_of(self, devices: DataFrame) -> DataFrame:
+        return materialise(self.database.read_keys(self.name, devices.select("device_id")))

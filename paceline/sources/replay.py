@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from paceline.filesystem import Location
@@ -61,3 +62,17 @@ def replay(
             consume(stream_parquet(spark, f"{folder.path}/landed-*", table.schema, batch_bytes))
     finally:
         folder.remove()
+
+
+def land_files(uploads: DataFrame, folder: str) -> None:
+    """Restore archived uploads as real files ``<upload_id>.csv``, each of which gets its name only when it is whole."""
+
+    def write(rows: Iterator[Row]) -> None:
+        files, path = fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
+        for upload_id, content in rows:
+            with files.open_output_stream(f"{path}/.{upload_id}") as output:
+                output.write(content or b"")
+            files.move(f"{path}/.{upload_id}", f"{path}/{upload_id}.csv")
+
+    Location(uploads.sparkSession, folder).make_folder()
+    uploads.select("upload_id", F.col("csv_text").cast("binary")).foreachPartition(write)

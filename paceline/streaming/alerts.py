@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from paceline.sinks.store import BatchOutput
 from paceline.sources.replay import replay
 from paceline.sources.tables import Stream, Tables
 from paceline.streaming.event_time import release
-from paceline.streaming.job import CurrentTable, StreamJob
+from paceline.streaming.job import CurrentTable, StreamJob, current_for
 
 ALERTS = "alert_outbox"
 ALERT_AFTER = 30 * SECOND
@@ -48,8 +50,8 @@ def alert_on_red_runs(readings: Stream, thresholds: CurrentTable, job: StreamJob
     run has alerted already, so no flag is needed.
     """
 
-    def follow_runs(rows: DataFrame, series: Series) -> DataFrame:
-        red = series.join(rows, lowest_thresholds(thresholds())).where(is_red())
+    def follow_runs(registered: DataFrame, rows: DataFrame, series: Series) -> DataFrame:
+        red = series.join(rows, lowest_thresholds(registered)).where(is_red())
         start = F.coalesce("run_started_at", F.when(starts_red_run(), F.col("ts")))
         due = plus_micros("run_started_at", delay)
         return (
@@ -63,7 +65,8 @@ def alert_on_red_runs(readings: Stream, thresholds: CurrentTable, job: StreamJob
         earlier = output.store.read(_OPEN_RUNS, _OPEN_RUN_SCHEMA)
         rows = earlier.unionByName(released.readings, allowMissingColumns=True)
         neighbours = Neighbours(back=["ts", SPEED], ahead=["ts"])
-        runs = materialise(in_order(rows, follow_runs, neighbours, heavy=released.devices.heavy()))
+        follow = partial(follow_runs, current_for(thresholds, lambda: rows))
+        runs = materialise(in_order(rows, follow, neighbours, heavy=released.devices.heavy()))
         alerts = runs.where("alerts").withColumnRenamed("ts", "alerted_at")
         output.append(ALERTS, alerts.select(*column_names(_ALERT_SCHEMA)))
         still_open = runs.where(F.col("is_last") & released.can_be_followed_within(RIDE_GAP))

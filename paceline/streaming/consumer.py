@@ -19,10 +19,10 @@ from paceline.session import persisted
 from paceline.sinks.keyed import ZONE_ITEMS, KeyedTable, further_item_columns, seed_items
 from paceline.sinks.outbox import MILESTONE_EVERY, MILESTONE_SCHEMA, MILESTONES, announce_up_to, count_written
 from paceline.sinks.store import BATCH, DAY, WRITTEN_IN, BatchOutput
-from paceline.sources.database import Database
+from paceline.sources.database import Database, DeviceTable
 from paceline.sources.replay import replay
 from paceline.sources.tables import BATCH_BYTES, Stream, Tables, single_row
-from paceline.streaming.job import Aggregation, CurrentTable, StreamJob
+from paceline.streaming.job import Aggregation, CurrentTable, StreamJob, current_for
 
 LATEST_ITEMS = KeyedTable(
     "latest", f"sequence_number bigint, {CLASSIFIED}", key=("device_id",), rank=("ts", "sequence_number")
@@ -41,6 +41,10 @@ STARTING_POSITIONS = "starting_positions"
 _ITEM_NAMES = {*column_names(ZONE_ITEMS.schema), DAY, BATCH, WRITTEN_IN, "edition", "timestamp", "key", "version"}
 
 
+def _registrations(thresholds: CurrentTable, records: DataFrame) -> DataFrame:
+    return current_for(thresholds, lambda: decode(records))
+
+
 def _put_items(output: BatchOutput, labelled: DataFrame) -> None:
     names = labelled.schema[FURTHER].dataType.names if FURTHER in labelled.columns else []
     further = {f"registry_{name}" if name.lower() in _ITEM_NAMES else name: F.col(FURTHER)[name] for name in names}
@@ -55,7 +59,7 @@ def consume(records: Stream, thresholds: CurrentTable, job: StreamJob, every: in
     """
 
     def handle(batch: DataFrame, output: BatchOutput) -> None:
-        with persisted(screen(batch, thresholds())) as screened:
+        with persisted(screen(batch, _registrations(thresholds, batch))) as screened:
             _put_items(output, label(usable(screened)))
             seen, puts = Observation(), F.sum(F.when(F.col("reason").isNull(), F.col("registry_rows")))
             output.append(QUARANTINE, rejected(screened.observe(seen, puts.alias("puts"))))
@@ -69,7 +73,8 @@ def track_latest(records: Stream, thresholds: CurrentTable, job: StreamJob) -> N
 
     def handle(batch: DataFrame, output: BatchOutput) -> None:
         newest = best_per_key(keyed_readings(batch), LATEST_ITEMS.key, LATEST_ITEMS.rank)
-        LATEST_ITEMS.upsert(output, classify_strictest(newest, thresholds(), profile=likely_devices(batch)))
+        registered = _registrations(thresholds, batch)
+        LATEST_ITEMS.upsert(output, classify_strictest(newest, registered, profile=likely_devices(batch)))
 
     job.run(records, handle, compact=[LATEST_ITEMS])
 
@@ -82,7 +87,7 @@ def count_records(records: Stream, thresholds: CurrentTable, job: StreamJob, eve
 
     def count_batch(batch: DataFrame, _: BatchOutput) -> DataFrame:
         devices = decode(batch).select(F.when(is_keyed(), F.col("device_id")).alias("device_id"))
-        return count_pairs(devices, thresholds()).toDF(*column_names(_COUNT_SCHEMA))
+        return count_pairs(devices, _registrations(thresholds, batch)).toDF(*column_names(_COUNT_SCHEMA))
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns])
@@ -109,7 +114,7 @@ def take_over(records: Stream, offsets: DataFrame, thresholds: CurrentTable, job
     def handle(batch: DataFrame, output: BatchOutput) -> None:
         start = output.store.read(STARTING_POSITIONS, SHARD_OFFSETS)
         unread = mark_unread(spread(batch, "sequence_number"), start).where("unread")
-        rows = classify(keyed_readings(unread, "shard_id"), thresholds(), profile=likely_devices(unread))
+        rows = classify(keyed_readings(unread, "shard_id"), _registrations(thresholds, unread), likely_devices(unread))
         output.append(CLASSIFIED_LOG, rows.select("sequence_number", "shard_id", *CLASSIFIED_COLUMNS))
         seen = batch.select("shard_id", F.col("sequence_number").alias("last_sequence_number"))
         known = start.unionByName(output.store.read(POSITIONS, SHARD_OFFSETS)).unionByName(seen)
@@ -134,7 +139,7 @@ def stream_zones_from_database(spark: SparkSession, data_dir: str, batch_bytes:
     database.append_all_or_nothing(last_changes(tables.changes()).where(~is_removal()), table)
 
     def catch_up(records: DataFrame) -> None:
-        consume(records, lambda: database.snapshot(spark, table, "device_id"), job)
+        consume(records, DeviceTable(spark, database, table), job)
 
     replay(tables.records(), catch_up, by="sequence_number", batch_bytes=batch_bytes)
     items = ZONE_ITEMS.read(job.store)

@@ -1,13 +1,6 @@
-WITH typed AS (
-    SELECT upload_id, ts, list_transform(texts, lambda t:
-               CASE WHEN regexp_full_match(t, '[\s\v]*[+-]?([0-9]+|[0-9]*\.[0-9]*)[\s\v]*')
-                    THEN try_cast(regexp_extract(t, '[+-]') || '0' || regexp_extract(t, '^[^0-9.]*([0-9]*)', 1) AS INT)
-               END) AS numbers
-    FROM published_rows
-)
-SELECT ts, device_id, coalesce(numbers[2], 0) AS speed_km_per_h, coalesce(numbers[3], 0) AS power_watts,
-       coalesce(numbers[4], 0) AS elevation_m, cyclist, threshold_speed,
-       CASE WHEN numbers[2] > threshold_speed THEN 'Red zone' ELSE 'Safe zone' END AS zone
-FROM typed JOIN load_registry ON device_id = numbers[1]
+SELECT ts, device_id, coalesce(r.speed_km_per_h, 0) AS speed_km_per_h, coalesce(power_watts, 0) AS power_watts,
+       coalesce(elevation_m, 0) AS elevation_m, cyclist, threshold_speed,
+       CASE WHEN r.speed_km_per_h > threshold_speed THEN 'Red zone' ELSE 'Safe zone' END AS zone
+FROM published_readings r JOIN load_registry USING (device_id)
 QUALIFY row_number() OVER (PARTITION BY device_id, ts
     ORDER BY upload_id DESC, threshold_speed NULLS LAST, cyclist NULLS LAST) = 1

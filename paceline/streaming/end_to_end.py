@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.operators.envelopes import MARKED_DEVICE_HEADER
 from paceline.plans.ingest.publish import RECORDS, Producer, publish
-from paceline.plans.registry.load import THRESHOLD_TABLE, load_uploads
+from paceline.plans.registry.load import THRESHOLD_TABLE, load_uploads, read_thresholds
 from paceline.schemas import CLASSIFIED_COLUMNS, STREAM_RECORDS
 from paceline.session import workspace
 from paceline.sinks.keyed import ZONE_ITEMS
@@ -17,18 +14,13 @@ from paceline.sources.tables import Tables
 from paceline.streaming.consumer import consume
 from paceline.streaming.job import StreamJob
 
-# Only the four exact headers count. The consumer would also take a device from a header with a byte-order mark in
-# it, which a file's own leading mark never is.
-BY_LANDING = Producer(left_out=[MARKED_DEVICE_HEADER])
-BY_UPLOAD_ID = replace(BY_LANDING, order=["upload_id"])
-
 
 def run_system(
     registry_uploads: DataFrame,
     telemetry_uploads: DataFrame,
     folder: str,
     thresholds: DataFrame | None = None,
-    producer: Producer = BY_LANDING,
+    producer: Producer = Producer(),
 ) -> Store:
     """Load the registry files, publish the telemetry files, consume the stream, and return the store of zones.
 
@@ -42,7 +34,7 @@ def run_system(
         registry.seed(THRESHOLD_TABLE, thresholds)
     load_uploads(registry_uploads, registry)
     publish(telemetry_uploads, stream, producer)
-    consume(stream.follow(RECORDS, STREAM_RECORDS), lambda: registry.read(THRESHOLD_TABLE), consumer)
+    consume(stream.follow(RECORDS, STREAM_RECORDS), lambda: read_thresholds(registry), consumer)
     return consumer.store
 
 
@@ -50,5 +42,5 @@ def csv_to_zone_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the uploaded CSV files all the way to the keyed store of classified readings, and return that store."""
     tables, folder = Tables(spark, data_dir), workspace(spark, "csv_to_zone_store")
     uploads = tables.read("registry_uploads"), tables.read("telemetry_uploads")
-    store = run_system(*uploads, folder, tables.thresholds(), BY_UPLOAD_ID)
+    store = run_system(*uploads, folder, tables.thresholds(), Producer(order=["upload_id"]))
     return ZONE_ITEMS.read(store).select(*CLASSIFIED_COLUMNS)

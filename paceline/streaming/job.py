@@ -11,6 +11,7 @@ from paceline.filesystem import Location
 from paceline.session import scratch_scope, workspace
 from paceline.sinks.keyed import KeyedTable
 from paceline.sinks.store import BatchOutput, Store
+from paceline.sources.database import DeviceTable
 from paceline.sources.tables import Feed, Stream
 
 # Gives a side table as it stands now. Jobs call it for every batch, so edits take effect without a restart.
@@ -22,6 +23,11 @@ BATCH_SUMS = "batch_sums"
 _QUERY_ID = "sql.streaming.queryId"
 
 
+def current_for(table: CurrentTable, devices: Callable[[], DataFrame]) -> DataFrame:
+    """A side table with at least the rows of some ``devices``. These are only worked out to spare a database."""
+    return table.rows_of(devices()) if isinstance(table, DeviceTable) else table()
+
+
 @dataclass(frozen=True)
 class Aggregation:
     """A streaming aggregation in two steps, so that Spark's state holds sums and no task gets a busy key's rows.

@@ -19,7 +19,7 @@ from paceline.sinks.store import DAY, BatchOutput
 from paceline.sources.replay import replay
 from paceline.sources.tables import Stream, Tables
 from paceline.streaming.event_time import release
-from paceline.streaming.job import CurrentTable, StreamJob
+from paceline.streaming.job import CurrentTable, StreamJob, current_for
 
 _METRIC_SCHEMA = (
     "sequence_number bigint, cyclist string, device_id bigint, ts timestamp_ntz, zone string, "
@@ -82,7 +82,8 @@ def track_rider_metrics(records: Stream, thresholds: CurrentTable, job: StreamJo
         devices = released.devices
         earlier = LAST_READINGS.read(output.store, only=devices.narrow).select(F.struct("*").alias("last"))
         same_rider = [F.col(name).eqNullSafe(F.col("last")[name]) for name in LAST_READINGS.key]
-        known = riders(devices.narrow(thresholds())).join(earlier, same_rider, "left")
+        registered = devices.narrow(current_for(thresholds, lambda: released.readings))
+        known = riders(registered).join(earlier, same_rider, "left")
         written = METRICS.upsert(output, _continue_riders(released.readings, known, devices), ["ends_batch"])
         LAST_READINGS.upsert(output, written.where("ends_batch").withColumn("is_red", F.col("zone") == RED_ZONE))
 
@@ -117,7 +118,7 @@ def track_leaderboard(readings: Stream, thresholds: CurrentTable, job: StreamJob
         held = materialise(in_order(rows, _held_per_speed, NEXT_TIME, heavy=released.devices.heavy()))
         output.replace(_OPEN_READINGS, held.where(released.can_be_followed_within(RIDE_GAP)).select(*rows.columns))
 
-        red = lookup(held, riders(thresholds())).where(is_red() & (F.col("held_us") > 0))
+        red = lookup(held, riders(current_for(thresholds, lambda: held))).where(is_red() & (F.col("held_us") > 0))
         earned = red.select(DAY, "device_id", "cyclist", F.col("held_us").alias("red_us"))
         totals = stored.read(_OPEN_TOTALS, earned.schema).unionByName(earned).groupBy(DAY, "device_id", "cyclist")
         totals = materialise(totals.agg(F.sum("red_us").alias("red_us")))

@@ -23,7 +23,7 @@ from paceline.sinks.store import BatchOutput
 from paceline.sources.replay import replay
 from paceline.sources.tables import Stream, Tables, single_row
 from paceline.streaming.event_time import admit, without_earlier_copies
-from paceline.streaming.job import Aggregation, CurrentTable, StreamJob
+from paceline.streaming.job import Aggregation, CurrentTable, StreamJob, current_for
 
 WINDOWS = "windows"
 RIDES = "rides"
@@ -79,7 +79,8 @@ def track_zone_windows(readings: Stream, thresholds: CurrentTable, job: StreamJo
     """Write each device's speed and red-zone counts per tumbling window of ``length`` microseconds."""
 
     def summed(rows: DataFrame) -> DataFrame:
-        judged = lookup_distinct(rows.select("device_id", "reading_id", "ts", SPEED), lowest_thresholds(thresholds()))
+        registered = lowest_thresholds(current_for(thresholds, lambda: rows))
+        judged = lookup_distinct(rows.select("device_id", "reading_id", "ts", SPEED), registered)
         return judged.groupBy("device_id", floor_to(to_micros("ts"), length).alias("start")).agg(
             F.count("*").alias("readings"),
             F.count_if(is_red()).alias("red_readings"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from paceline.cli import main
-from paceline.plans.ingest.publish import RECEIPTS, RECORDS
+from paceline.plans.ingest.publish import RECEIPTS, RECORDS, publish
 from paceline.schemas import BYTE_ORDER_MARK, TEXT_COLUMNS, THRESHOLD_CHANGES
 from paceline.session import temporary_settings
 from paceline.sinks.store import Store
+from paceline.sources.files import read_uploads
 from tests.building import at, frame, rows_of
 
 TELEMETRY = BYTE_ORDER_MARK + "Device ID,Speed (km/h),Power (watts),Elevation (m)\r\n"
@@ -63,9 +64,9 @@ def test_watching_publishes_each_landed_file_once(run, spark, tmp_path):
 def test_a_file_split_among_tasks_gives_the_same_records(run, spark, tmp_path, at_scale):
     rows = [" , ,," if n % 50 == 7 else f'{n},"{n % 9},5",,{n}' for n in range(3000)]
     (tmp_path / "rides" / "long.csv").write_text(TELEMETRY + "\r\n".join(rows), encoding="utf-8", newline="")
-    run("publish --uploads @rides --store @whole")
+    publish(read_uploads(spark, str(tmp_path / "rides")), Store(spark, str(tmp_path / "whole")))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
-        run("publish --uploads @rides --store @split --large-files")
+        run("publish --uploads @rides --store @split")
     whole, split = (Store(spark, str(tmp_path / name)) for name in ("whole", "split"))
     columns = ["sequence_number", "row_no", "partition_key", "payload", *TEXT_COLUMNS.values()]
     assert rows_of(split.read(RECORDS), *columns) == rows_of(whole.read(RECORDS), *columns)
@@ -105,3 +106,12 @@ def test_erasing_and_compacting_the_stores_of_the_whole_system_and_going_on(run,
     run("run-all --registry @riders --telemetry @rides --folder @all")
     assert rows_of(stores[2].read("items"), "speed_km_per_h") == [(29,), (31,), (44,)]
     assert stores[2].read("quarantine").count() == 1
+
+
+def test_ingest_then_infer_a_table_and_repair_metrics(run, spark, tmp_path, capsys):
+    run("ingest --registry-files @riders --telemetry-files @rides --registry @registry --stream @stream --checkpoint @ck")
+    run("infer-table --records @stream --store @typed")
+    assert "Speed (km/h): string" in capsys.readouterr().out
+    run("live rider-metrics --input @stream --thresholds @registry --store @metrics --checkpoint @live")
+    run("repair-metrics --store @metrics --thresholds @registry --stream-has-ended --output @repaired")
+    assert spark.read.parquet(str(tmp_path / "repaired")).isEmpty()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sqlite3
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +13,8 @@ from paceline.functions.messages import LOAD_FAILED
 from paceline.operators.classify import classify_strictest
 from paceline.plans.registry.load import load_into_database, load_registry_into_database
 from paceline.sinks.keyed import ZONE_ITEMS
-from paceline.sources.database import Database
+from paceline.sinks.transactions import Connector, connector_from_settings, insert_by_unit
+from paceline.sources.database import Database, DeviceTable
 from paceline.sources.tables import stream_parquet
 from paceline.streaming.consumer import consume, stream_zones_from_database
 from tests.building import payload, readings, records, rows_of, thresholds, uploads
@@ -24,6 +28,11 @@ def database(spark) -> Database:
     return Database.from_settings(spark)
 
 
+@pytest.fixture
+def connector(spark) -> Connector:
+    return connector_from_settings(spark)
+
+
 def test_a_load_that_fails_in_one_task_inserts_nothing(spark, database):
     database.append_all_or_nothing(thresholds(spark, [(1, "Ada", 30)]), "riders")
     rows = thresholds(spark, [(device, "New", 30) for device in range(2, 40)]).repartition(4)
@@ -46,12 +55,12 @@ def test_rows_that_a_repeated_task_staged_twice_are_inserted_once(spark, databas
     assert rows_of(database.read(spark, "riders")) == [(1, "Ada", 30)] * 2
 
 
-def test_only_faultless_files_are_inserted_and_a_second_load_adds_them_again(spark, database):
+def test_only_faultless_files_are_inserted_and_a_second_load_adds_them_again(spark, connector):
     files = uploads(spark, [HEADER + "1,Ada,30\n,,", HEADER + "2,Bo,30\n3,Cy,fast"])
     for _ in range(2):
-        statuses = load_into_database(files, database, "riders")
+        statuses = load_into_database(files, connector, "riders")
     assert rows_of(statuses, "upload_id", "status_code", "rows_inserted") == [(1, 200, 2), (2, 500, 0)]
-    assert rows_of(database.read(spark, "riders", "device_id")) == [(None, None, None)] * 2 + [(1, "Ada", 30)] * 2
+    assert connector.execute("SELECT * FROM riders ORDER BY 1") == [(None, None, None)] * 2 + [(1, "Ada", 30)] * 2
 
 
 def test_the_consumer_sees_rows_inserted_between_batches(spark, database, inbox, job):
@@ -63,21 +72,48 @@ def test_the_consumer_sees_rows_inserted_between_batches(spark, database, inbox,
     assert rows_of(items, "sequence_number", "zone") == [(1, "Safe zone"), (2, "Red zone")]
 
 
-def test_the_database_refuses_single_files_by_rules_that_the_loader_does_not_know(spark, database):
-    with database._connect(spark) as connection:
-        columns = "upload_id BIGINT, device_id BIGINT UNIQUE, cyclist VARCHAR(9), threshold_speed INT"
-        connection.commit(f"CREATE TABLE riders ({columns}, CHECK (threshold_speed > 0))")
+def test_the_database_refuses_single_files_by_rules_that_the_loader_does_not_know(spark, connector):
+    columns = "upload_id BIGINT, device_id BIGINT UNIQUE, cyclist TEXT CHECK (length(cyclist) < 10), threshold_speed INT"
+    connector.execute(f"CREATE TABLE riders ({columns}, CHECK (threshold_speed > 0))")
     bodies = ["1,Ada,30", "2,Bo,30\n3,Cy,0", "2,Di,30", "4,Ed,30\n1,Again,30", "5,Far Too Long,30", "6,Flo,x", ""]
     bodies += ["4,Gil,30"]
     files = uploads(spark, [HEADER + body for body in bodies])
-    for cause in ("check constraint", "duplicate key"):
-        statuses = load_into_database(files, database, "riders")
+    for cause in ("CHECK constraint", "UNIQUE constraint"):
+        statuses = load_into_database(files, connector, "riders")
         outcomes = ["loaded", "refused", "loaded", "refused", "refused", "invalid", "loaded", "loaded"]
         assert [row[1] for row in rows_of(statuses, "upload_id", "outcome")] == outcomes
-        assert rows_of(database.read(spark, "riders")) == [(1, 1, "Ada", 30), (3, 2, "Di", 30), (8, 4, "Gil", 30)]
+        assert connector.execute("SELECT * FROM riders") == [(1, 1, "Ada", 30), (3, 2, "Di", 30), (8, 4, "Gil", 30)]
         assert cause in statuses.where("upload_id = 2").first().body
 
 
+def test_files_commit_on_several_connections_and_refusals_cost_the_driver_nothing(spark, connector, monkeypatch):
+    connector.execute("CREATE TABLE riders (upload_id BIGINT, device_id BIGINT NOT NULL, cyclist TEXT)")
+    connector.execute("CREATE TABLE visits (connection BIGINT)")
+    # Each connection draws a number, and notes it with every row that it commits.
+    noting = "CREATE TEMP TRIGGER note AFTER INSERT ON riders BEGIN INSERT INTO visits SELECT * FROM me; END"
+    watched = replace(connector, setup=[*connector.setup, "CREATE TEMP TABLE me AS SELECT random()", noting], connections=4)
+    connect, opened_here = sqlite3.connect, []
+    monkeypatch.setattr(sqlite3, "connect", lambda *target, **options: opened_here.append(1) or connect(*target, **options))
+
+    files = uploads(spark, [HEADER + f"{n},Ada,30\n{n if n % 3 else ''},Bo,30" for n in range(1, 901)])
+    statuses = load_into_database(files, watched, "riders")
+    assert len(opened_here) == 4
+    refused = statuses.where(F.col("body").contains("NOT NULL constraint failed: riders.device_id"))
+    assert rows_of(refused, "upload_id", "outcome") == [(n, "refused") for n in range(3, 901, 3)]
+    assert connector.execute("SELECT COUNT(*), COUNT(DISTINCT connection) FROM visits") == [(1200, 4)]
+
+
+def test_a_load_that_breaks_off_is_finished_without_inserting_anything_twice(spark, connector):
+    connector.execute("CREATE TABLE numbers (n BIGINT)")
+    outage = "CREATE TEMP TRIGGER outage BEFORE INSERT ON numbers WHEN NEW.n = 7 BEGIN SELECT json('made-up fault'); END"
+    rows = spark.range(10).selectExpr("id DIV 2 AS unit", "id AS n")
+    with pytest.raises(Exception, match="malformed JSON"):
+        insert_by_unit(rows, replace(connector, setup=[outage]), "numbers", "unit", "first load")
+    assert connector.execute("SELECT n FROM numbers ORDER BY n") == [(n,) for n in range(6)]
+    assert insert_by_unit(rows, connector, "numbers", "unit", "first load").isEmpty()
+    assert connector.execute("SELECT n FROM numbers ORDER BY n") == [(n,) for n in range(10)]
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_outcomes_in_a_table_that_refuses_nulls(spark, request, folder):
     folder = request.getfixturevalue(folder)
@@ -89,6 +125,28 @@ def test_outcomes_in_a_table_that_refuses_nulls(spark, request, folder):
     assert_same_table(without_cause.toArrow(), run_sql(sql_for("database_load_outcomes"), folder))
 
 
+def test_a_small_batch_fetches_only_the_rows_of_its_own_devices(spark, database, inbox, job):
+    # The database fails on any other row that it is asked to send, as it would have to divide by zero.
+    database.append(spark.range(3000).selectExpr("id AS n", "int(id IN (5, 2500)) AS wanted"), "numbers")
+    with database._connect(spark) as connection:
+        columns = """"n" AS "device_id", 'Ada' AS "cyclist", 30 / "wanted" AS "threshold_speed\""""
+        connection.commit(f"CREATE VIEW riders AS SELECT {columns} FROM numbers")
+    riders = DeviceTable(spark, database, "riders")
+    with pytest.raises(Exception, match="divide by zero"):
+        riders()
+    consume(inbox.land(records(spark, [payload(0, "5", "31"), payload(0, "2500.0", "9"), "{broken"])), riders, job)
+    assert rows_of(ZONE_ITEMS.read(job.store), "device_id", "zone") == [(5, "Red zone"), (2500, "Safe zone")]
+
+
+@pytest.mark.parametrize(("keys", "fetched"), [(0, 0), (1200, 1200), (1400, 2799)])
+def test_many_keys_go_in_several_lists_and_very_many_as_a_range(spark, database, monkeypatch, keys, fetched):
+    monkeypatch.setattr("paceline.sources.database._MAX_LISTED_KEYS", 1300)
+    database.append(spark.range(3000).toDF("device_id"), "riders")
+    wanted = spark.range(0, 2 * keys, 2).toDF("device_id")
+    found = rows_of(database.read_keys("riders", wanted))
+    assert len(found) == fetched and set(found) >= set(rows_of(wanted))
+
+
 def test_a_small_database_table_is_broadcast(spark, database):
     database.append(thresholds(spark, [(1, "Ada", 30)]), "riders")
     registry = database.snapshot(spark, "riders", "device_id")
