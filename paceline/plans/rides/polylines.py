@@ -5,8 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+
 Point = tuple[int, int]
 
+_BLOCK_POINTS = 128
+
 
 def _reachable(times: list[int], heights: list[int], start: int, tolerance: int) -> list[int]:
     """The points to which a line from ``start`` passes all points in between within ``tolerance``."""
@@ -34,21 +38,69 @@ def needed_inner_points(times: list[int], heights: list[int], tolerance: int) ->
     return max(stretches - 1, 0)
 
 
+def _shortest_paths(times: list[int], heights: list[int], tolerance: int, lines: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Lower ``lines`` to the fewest that reach each point. Returns where each last line starts, and the open starts.
+
+    A start is *open* while some line from it passes all later points; the slopes of those lines are its cone. Points are
+    taken a block at a time. Earlier starts are tried by their number of lines until all of the block is reached, and
+    only the block's hull narrows their cones. So a long level stretch, whose starts all stay open, costs little.
+    """
+    t, h, came_from = np.array(times) - times[0], np.array(heights), np.zeros(len(times), int)
+    starts, low, high = np.empty(0, int), np.empty(0), np.empty(0)
+
+    def slopes(rows: np.ndarray, columns: np.ndarray, slack: int = 0) -> np.ndarray:
+        spans = t[columns] - t[rows, None]
+        return (h[columns] - h[rows, None] + slack) / np.where(spans > 0, spans, np.nan)
+
+    for first in range(0, len(t), _BLOCK_POINTS):
+        block = np.arange(first, min(first + _BLOCK_POINTS, len(t)))
+        lowest, direct, highest = (slopes(block, block, slack) for slack in (-tolerance, 0, tolerance))
+        ends, floor, ceiling = block, np.fmax.reduce(lowest, initial=-np.inf), np.fmin.reduce(highest, initial=np.inf)
+        for tried in np.split(np.argsort(lines[starts], kind="stable"), 4 ** np.arange(2, 16)):
+            if len(tried) and len(ends):
+                own = slopes(starts[tried], ends)
+                fits = (np.maximum(low[tried, None], floor) <= own) & (own <= np.minimum(high[tried, None], ceiling))
+                best, reached = starts[tried[fits.argmax(axis=0)]], fits.any(axis=0)
+                better = reached & (lines[best] + 1 < lines[ends])
+                lines[ends[better]], came_from[ends[better]] = lines[best[better]] + 1, best[better]
+                ends, floor, ceiling = ends[~reached], floor[~reached], ceiling[~reached]
+
+        lowest, highest = np.fmax.accumulate(lowest, axis=1), np.fmin.accumulate(highest, axis=1)
+        fits = (lowest <= direct) & (direct <= highest)
+        for end, reaching in zip(block[1:], fits.T[1:]):
+            best = block[reaching][lines[block[reaching]].argmin()]
+            if lines[best] + 1 < lines[end]:
+                lines[end], came_from[end] = lines[best] + 1, best
+
+        corners = np.searchsorted(t, [time for time, _ in hull(list(zip(t[block].tolist(), h[block].tolist())))])
+        low = np.append(np.maximum(low, slopes(starts, corners, -tolerance).max(axis=1)), [*lowest[:-1, -1], -np.inf])
+        high = np.append(np.minimum(high, slopes(starts, corners, tolerance).min(axis=1)), [*highest[:-1, -1], np.inf])
+        starts, low, high = (values[low <= high] for values in (np.append(starts, block), low, high))
+    return came_from, starts
+
+
 def fewest_points(times: list[int], heights: list[int], tolerance: int) -> list[int]:
-    """The smallest valid subset, by a breadth-first search. Quadratic at worst."""
-    came_from, frontier, last = {0: 0}, [0], len(times) - 1
-    for start in frontier:
-        if last in came_from:
-            break
-        fresh = [end for end in _reachable(times, heights, start, tolerance) if end not in came_from]
-        came_from.update(dict.fromkeys(fresh, start))
-        frontier.extend(reversed(fresh))
-    path = [last]
+    """The smallest valid subset."""
+    came_from, path = _shortest_paths(times, heights, tolerance, np.arange(len(times)) * len(times))[0], [len(times) - 1]
     while path[-1]:
-        path.append(came_from[path[-1]])
+        path.append(int(came_from[path[-1]]))
     return path[::-1]
 
 
+def fewest_inner_points(times: list[int], heights: list[int], tolerance: int) -> int:
+    """The bound of :func:`needed_inner_points` made exact: the fewest if lines may enter and leave at any slope."""
+    spans, rises = np.array(hull([(time - times[0], height) for time, height in zip(times, heights)])).T
+    for span, rise in zip(spans, rises):
+        # The narrowest band around the hull runs along one of its edges.
+        widths = np.ptp(np.outer(spans - span, rises) - np.outer(rises - rise, spans), axis=1)
+        if ((widths <= 2 * tolerance * (spans - span)) & (spans > span)).any():
+            return 0
+    lines = np.arange(len(times)) * len(times)
+    entered = _shortest_paths([-time for time in times[::-1]], heights[::-1], tolerance, lines.copy())[1]
+    lines[len(times) - 1 - entered] = 1
+    return int(lines[_shortest_paths(times, heights, tolerance, lines)[1]].min()) if len(times) > 1 else 0
+
+
 def points_to_keep(times: list[int], heights: list[int], tolerance: int, needed: int | None = None) -> list[int]:
     """Indexes that redraw a trace within ``tolerance``, and at most twice as many as the fewest that can.
 

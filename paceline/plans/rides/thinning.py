@@ -2,8 +2,8 @@
 
 A long ride is thinned in pieces that share their end points. Each piece reports the convex hulls of its first and last
 line, from which the shared points that one line can pass are found and dropped. It also reports a lower bound on the
-points that it needs. In the rare ride for which the sum of these does not prove the result to be within twice the
-fewest, the pieces are made longer and the ride is thinned again.
+points that it needs, and the sum of these over all rides proves the result to be within twice the fewest. Only if it
+does not are the rides to blame thinned again in longer pieces, and no piece ever outgrows a task.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from paceline.sources.tables import Tables
 
 TOLERANCE_M = 2
 PIECE_READINGS = 50_000
+MAX_PIECE_READINGS = 800_000
 
 _RIDE = ["device_id", "started_at"]
 _HULL = pa.list_(pa.list_(pa.int64()))
@@ -41,6 +42,8 @@ def _thinned_pieces(points: DataFrame, tolerance: int, size: int) -> DataFrame:
         for times, heights in ((t.as_py(), h.as_py()) for t, h in zip(all_times, all_heights)):
             needed = polylines.needed_inner_points(times, heights, tolerance)
             kept = polylines.points_to_keep(times, heights, tolerance, needed)
+            if len(kept) > 2 * (needed + 2):
+                needed = polylines.fewest_inner_points(times, heights, tolerance)
             lines = [slice(ends[0], ends[-1] + 1) for ends in (kept[:2], kept[-2:])]
             results.append((kept, needed, *[polylines.hull(list(zip(times[line], heights[line]))) for line in lines]))
         return pa.array(results, _THINNED)
@@ -57,7 +60,10 @@ def _thinned_pieces(points: DataFrame, tolerance: int, size: int) -> DataFrame:
 
 
 def _joined_rides(pieces: DataFrame, tolerance: int) -> DataFrame:
-    """Per ride of several pieces, the times of its ``needless`` border points, and whether the bound is ``proven``."""
+    """Per ride, the times of its ``needless`` border points, and its largest possible ``excess`` over twice its fewest.
+
+    That of a ride of one piece is never above 0.
+    """
 
     @F.arrow_udf("array<long>")
     def needless(rides: pa.Array) -> pa.Array:
@@ -69,15 +75,17 @@ def _joined_rides(pieces: DataFrame, tolerance: int) -> DataFrame:
         (F.sum(F.size("kept") - 1) + 1).alias("points"),
         (F.sum("needed") + 2).alias("needed"),
     )
-    rides = rides.where(F.size("ends") > 1).withColumn("needless", needless("ends"))
-    proven = F.col("points") - F.size("needless") <= 2 * F.col("needed")
-    return rides.select(*_RIDE, "needless", proven.alias("proven"))
+    is_long = F.size("ends") > 1
+    rides = rides.withColumn("needless", needless(F.filter("ends", lambda _: is_long)))
+    excess = F.col("points") - F.size("needless") - 2 * F.least("needed", "points")
+    return rides.select(*_RIDE, "needless", F.when(is_long, excess).otherwise(F.least(excess, F.lit(0))).alias("excess"))
 
 
 def thin_profiles(readings: DataFrame, tolerance: int = TOLERANCE_M, piece: int = PIECE_READINGS) -> DataFrame:
     """A subset of each ride's readings whose connecting lines pass all others within ``tolerance`` metres.
 
-    It has at most twice as many readings as the smallest such subset.
+    In all, it has at most twice as many readings as the smallest such subset. If that cannot be shown with pieces that
+    fit a task, which takes a table of little else but one endless zigzag at the very tolerance, the job stops.
     """
     send_with_tasks(polylines.__name__)
 
@@ -92,14 +100,17 @@ def thin_profiles(readings: DataFrame, tolerance: int = TOLERANCE_M, piece: int
     while True:
         pieces = materialise(_thinned_pieces(pending, tolerance, piece))
         rides = materialise(_joined_rides(pieces, tolerance))
-        unproven = rides.where(~F.col("proven")).select(*_RIDE)
+        is_proven = (rides.agg(F.sum("excess")).first()[0] or 0) <= 0
+        unproven = rides.where(F.lit(not is_proven) & (F.col("excess") > 0)).select(*_RIDE)
         needless = rides.select(*_RIDE, F.explode("needless").alias("micros"))
         # The first point of a later piece is the last of the piece before it.
         own = F.filter("kept", lambda _, at: (at > 0) | (F.col("piece") == 0))
         kept = pieces.join(unproven, _RIDE, "left_anti").select(*_RIDE, F.inline(own))
         results.append(kept.join(needless, [*_RIDE, "micros"], "left_anti"))
-        if unproven.isEmpty():
+        if is_proven:
             break
+        if 4 * piece > MAX_PIECE_READINGS:
+            raise RuntimeError(f"Pieces of {piece} readings do not thin these rides to twice their fewest points.")
         again = lookup(points, unproven.toDF("device_id", "again"), profile=known)
         pending, piece = again.where(F.col("started_at") == F.col("again")), 4 * piece
     return reduce(DataFrame.union, results).select(

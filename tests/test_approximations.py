@@ -6,6 +6,7 @@ import random
 from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations, product
+from time import process_time
 
 import numpy as np
 import pytest
@@ -79,6 +80,38 @@ def test_thinning_against_all_subsets():
         assert len(polylines.fewest_points(times, heights, 2)) == fewest
 
 
+@pytest.mark.parametrize("block", [3, 11, 128])
+def test_the_search_in_blocks_equals_trying_every_line(monkeypatch, block):
+    monkeypatch.setattr(polylines, "_BLOCK_POINTS", block)
+    rng = random.Random(5)
+    for noise in [2, 3, 4, 5, 9] * 8:
+        times, heights = sorted(rng.sample(range(200), 45)), [rng.randint(0, noise) + step // 9 for step in range(45)]
+        paths = [[0]]
+        for end in range(1, 45):
+            paths.append(min((paths[s] for s in range(end) if line_holds(times, heights, s, end)), key=len) + [end])
+        kept = polylines.fewest_points(times, heights, 2)
+        assert redraws(times, heights, kept) and len(kept) == len(paths[-1])
+        middle = times[10:35], heights[10:35], 2
+        inner = sum(10 < point < 34 for point in kept)
+        assert polylines.needed_inner_points(*middle) <= polylines.fewest_inner_points(*middle) <= inner
+
+
+def test_a_long_level_ride_with_a_rough_end_is_searched_in_seconds():
+    rng, started = random.Random(6), process_time()
+    heights = [rng.randint(0, 1) for _ in range(49_800)] + [rng.choice([-3, 3]) for _ in range(200)]
+    assert len(polylines.fewest_points(list(range(50_000)), heights, 2)) < 200
+    assert process_time() - started < 30
+
+
+def test_rides_are_not_thinned_again_while_the_total_is_within_its_bound(spark, monkeypatch):
+    monkeypatch.setattr(thinning, "MAX_PIECE_READINGS", 8)
+    traces = [[0, *[2, -2] * 20, 0], [0, 50] * 60]
+    rows = readings(spark, [(n, time, 20, 0, height) for n, own in enumerate(traces) for time, height in enumerate(own)])
+    assert thinning.thin_profiles(rows, piece=8).count() <= 2 * (2 + 120)
+    with pytest.raises(RuntimeError, match="twice their fewest"):
+        thinning.thin_profiles(rows.where("device_id = 0"), piece=8)
+
+
 def test_thinning_is_not_trapped_by_a_zigzag():
     """Jumping as far as possible lands on a tooth, from where only the next teeth can be reached."""
     heights = [-2, 0, *[2, -2] * 40, 0]
