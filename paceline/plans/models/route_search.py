@@ -4,13 +4,17 @@ A ride may disagree with the one it follows in a fifth of its sections. So if it
 than that, it agrees in all sections of some block, and there its elevations lie in grid cells that the longer ride's
 tolerance bands touch. Those cells are the keys on which rides meet, and no pair that agrees can miss all of them.
 
-The rides of a key are compared in tiles of a bounded size, and a tile yields only each ride's best match.
+The same holds for the sections that a key has not used. So a crowded key is split by further blocks, again and again,
+until it has only a few pairs for each of its rides, or its rides are so alike that splitting does not halve the work.
+
+The rides of a key are then compared in tiles of a bounded size, and a tile yields only each ride's best match.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.operators.skew import lookup_counted
+from paceline.operators.skew import lookup, lookup_counted
 from paceline.session import materialise, send_with_tasks
 
 TOLERANCE_M = 2.0
@@ -29,6 +33,9 @@ _BLOCK_SIZES = (4, 2, 1)
 # Stands for every cell, in a section whose band is too steep to list them.
 _ANY_CELL = 1 << 40
 _TILE_RIDES = 512
+_PAIRS_PER_RIDE = 8
+
+_KEYS = pa.list_(pa.struct([("block", pa.list_(pa.int32())), ("cells", pa.int64())]))
 
 
 def _elevations(profile: list[tuple[int, float]], length: int) -> np.ndarray:
@@ -51,27 +58,30 @@ def bands(profile: list[tuple[int, float]], length: int) -> tuple[np.ndarray, np
     return np.fmin.reduce(nearby) - TOLERANCE_M, np.fmax.reduce(nearby) + TOLERANCE_M
 
 
-def follower_keys(profile: list[tuple[int, float]]) -> list[int]:
-    """Keys of more disjoint blocks than the ride may have disagreeing sections. Large blocks are split as needed."""
+def follower_keys(profile: list[tuple[int, float]], used: list[int]) -> list[tuple[list[int], int]]:
+    """``(block, cells)`` for more disjoint blocks than the ride may have disagreeing sections, outside the ``used`` ones.
+
+    Large blocks are split as needed. There are none if too few sections are left.
+    """
     cells = {section: math.floor(elevation / _CELL_M) for section, elevation in profile}
-    wanted, free, blocks = len(cells) - math.ceil(MIN_AGREEMENT * len(cells) - 1e-9) + 1, set(cells), []
+    wanted, free, blocks = len(cells) - math.ceil(MIN_AGREEMENT * len(cells) - 1e-9) + 1, set(cells) - set(used), []
     for size in _BLOCK_SIZES:
         for block in (range(start, start + size) for start in range(0, _length(profile), size)):
             if len(blocks) < wanted and free.issuperset(block) and len(free) - size >= wanted - len(blocks) - 1:
                 blocks.append(block)
                 free.difference_update(block)
     patterns = ((block, product(*[(cells[section], _ANY_CELL) for section in block])) for block in blocks)
-    return [hash((block.start, *pattern)) for block, own in patterns for pattern in own]
+    return [(list(block), hash(pattern)) for block, own in patterns for pattern in own]
 
 
-def leader_keys(profile: list[tuple[int, float]]) -> list[int]:
-    """The keys of every block of every ride that could agree with this one throughout that block."""
+def leader_keys(profile: list[tuple[int, float]], blocks: list[list[int]]) -> list[tuple[list[int], int]]:
+    """The keys for these ``blocks`` of every ride that could agree with this one throughout that block."""
     touched = []
     for low, high in zip(*bands(profile, _length(profile))):
         cells = () if math.isnan(low) else range(math.floor(low / _CELL_M), math.floor(high / _CELL_M) + 1)
         touched.append(cells if len(cells) <= 3 else (_ANY_CELL,))
-    blocks = ((start, size) for size in _BLOCK_SIZES for start in range(0, len(touched) - size + 1, size))
-    return list({hash((start, *cells)) for start, size in blocks for cells in product(*touched[start : start + size])})
+    reached = (block for block in blocks if block[-1] < len(touched))
+    return [(block, hash(cells)) for block in reached for cells in product(*touched[block[0] : block[-1] + 1])]
 
 
 def _best_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,26 +104,67 @@ def _best_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_pylist(found)
 
 
-def search_leaders(followers: DataFrame, rides: DataFrame) -> DataFrame:
-    """``(ride_id, other, agreement)``: for each of ``followers`` that follows a longer ride, its best such matches."""
-    send_with_tasks(__name__)
-
-    def keyed(side: DataFrame, keys_of, is_follower: bool) -> DataFrame:
-        @F.arrow_udf("array<long>")
-        def keys(profiles: pa.Array) -> pa.Array:
-            return pa.array(map(keys_of, profiles.to_pylist()), pa.list_(pa.int64()))
-
-        return side.select("ride_id", F.lit(is_follower).alias("follows"), F.explode(keys("profile")).alias("key"))
-
-    members = materialise(keyed(followers, follower_keys, True).union(keyed(rides, leader_keys, False)))
+def _sizes(members: DataFrame, *carried: str) -> DataFrame:
+    """The keys on which a follower meets another ride, with their numbers of members."""
     follows = F.col("follows")
-    sizes = members.groupBy("key").agg(
+    sizes = members.groupBy("key", *carried).agg(
         F.count("*").alias("members"),
         F.count_if(follows).alias("followers"),
         F.count_if(~follows).alias("leaders"),
         (F.min("ride_id") < F.max("ride_id")).alias("several"),
     )
-    sizes = materialise(sizes.where((F.col("followers") > 0) & (F.col("leaders") > 0) & F.col("several")))
+    return materialise(sizes.where((F.col("followers") > 0) & (F.col("leaders") > 0) & F.col("several")))
+
+
+def _split(members: DataFrame, rides: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of the finer keys with their ``parent`` key, and those who stay as a follower has no sections left."""
+
+    def keys_by(keys_of, argument: str):
+        @F.arrow_udf("array<struct<block: array<int>, cells: long>>")
+        def keys(profiles: pa.Array, arguments: pa.Array) -> pa.Array:
+            return pa.array(map(keys_of, profiles.to_pylist(), arguments.to_pylist()), _KEYS)
+
+        return keys.asNondeterministic()("profile", argument)
+
+    profiles, is_spent = rides.select("ride_id", "profile"), F.size("keys") == 0
+    followers = members.where("follows").join(profiles, "ride_id")
+    followers = materialise(followers.withColumn("keys", keys_by(follower_keys, "used")).drop("profile"))
+    asked = followers.select("key", F.inline_outer("keys")).groupBy("key")
+    asked = materialise(asked.agg(F.collect_set("block").alias("blocks"), F.some(F.col("block").isNull()).alias("stays")))
+    leaders = lookup(members.where("NOT follows"), asked, "key").join(profiles, "ride_id")
+    columns = [*members.columns, F.inline("keys")]
+    finer = followers.select(*columns).union(leaders.withColumn("keys", keys_by(leader_keys, "blocks")).select(*columns))
+    finer = finer.withColumn("parent", F.col("key"))
+    finer = finer.withColumns({"key": F.xxhash64("key", "block", "cells"), "used": F.concat("used", "block")})
+    staying = followers.where(is_spent).select(*members.columns).union(leaders.where("stays").select(*members.columns))
+    return materialise(finer.select(*members.columns, "parent")), staying
+
+
+def meeting_keys(followers: DataFrame, rides: DataFrame) -> DataFrame:
+    """``(key, ride_id, follows)``, such that each of ``followers`` shares a key with every ride that it agrees with."""
+    send_with_tasks(__name__)
+    members = followers.selectExpr("ride_id", "true AS follows").union(rides.selectExpr("ride_id", "false"))
+    members = members.withColumns({"key": F.lit(0).cast("long"), "used": F.array().cast("array<int>")})
+    pairs, done, crowded = F.col("followers") * F.col("leaders"), [], None
+    while crowded is None or not crowded.isEmpty():
+        finer, staying = _split(members, rides)
+        sizes = _sizes(finer, "parent")
+        if crowded is not None:
+            costs = sizes.groupBy(F.col("parent").alias("key")).agg(F.sum(pairs + F.col("members")).alias("cost"))
+            futile = materialise(crowded.join(costs, "key").where(2 * F.col("cost") > pairs).select("key"))
+            done += [lookup(members, futile, "key", "left_semi"), lookup(staying, futile, "key", "left_anti")]
+            sizes = materialise(sizes.join(futile.toDF("parent"), "parent", "left_anti"))
+        is_crowded = pairs > _PAIRS_PER_RIDE * F.col("members")
+        sized = lookup_counted(finer.drop("parent"), sizes, "key", "members")
+        done.append(sized.where(~is_crowded))
+        members, crowded = sized.where(is_crowded).select(*members.columns), sizes.where(is_crowded)
+    return materialise(reduce(lambda some, more: some.union(more), [part.select("key", "ride_id", "follows") for part in done]))
+
+
+def search_leaders(followers: DataFrame, rides: DataFrame) -> DataFrame:
+    """``(ride_id, other, agreement)``: for each of ``followers`` that follows a longer ride, its best such matches."""
+    members, follows = meeting_keys(followers, rides), F.col("follows")
+    sizes = _sizes(members)
     rows, columns = (F.ceil(F.col(side) / _TILE_RIDES) for side in ("followers", "leaders"))
     own = F.pmod(F.xxhash64("ride_id"), F.when(follows, rows).otherwise(columns))
     across = F.sequence(F.lit(0), F.when(follows, columns).otherwise(rows) - 1)

@@ -31,6 +31,7 @@ from paceline.sources.tables import Tables
 # Sections start this long and grow by a tenth each, so even a ride round the world has about a hundred.
 FIRST_SECTION_M = 150.0
 SECTION_GROWTH = 0.1
+# Fewer sections, some 500 metres, fit many routes.
 MIN_SECTIONS = 4
 
 # A bucket is the quantised elevation in four sections, spread over the first so many.
@@ -63,15 +64,20 @@ def ride_profiles(readings: DataFrame) -> DataFrame:
 
 
 def _buckets(profile: Column) -> Column:
-    """One hash per depth and grid, left out where the profile lacks one of the sections."""
-    hashes = []
+    """One hash per depth and grid, left out where the profile lacks one of the sections, and a few on a fine grid.
+
+    Those are for the whole profile and for its first sections. The cells are no higher than the tolerance, so of rides
+    that are alike throughout, and of very short ones, all but the longest are sure to find a ride to follow.
+    """
+    fine = F.array_sort(F.map_entries(F.transform_values(profile, lambda _, value: F.floor(value / TOLERANCE_M))))
+    hashes = [F.xxhash64(fine), *(F.xxhash64(F.slice(fine, 1, depth)) for depth in range(1, MIN_SECTIONS))]
     for depth in _HASH_DEPTHS:
         for grid in range(_HASH_GRIDS):
             sections = [min(depth - 1, point * depth // 4 + grid * depth // (4 * _HASH_GRIDS)) for point in range(4)]
             shifts = [(grid / _HASH_GRIDS + point * _GOLDEN_RATIO * grid) % 1 for point in range(4)]
             cells = [F.floor(profile[section] / _HASH_CELL_M + shift) for section, shift in zip(sections, shifts)]
             hashes.append(F.when(sum(cells).isNotNull(), F.xxhash64(F.lit(depth), F.lit(grid), *cells)))
-    return F.array_compact(F.array(*hashes))
+    return F.array_distinct(F.array_compact(F.array(*hashes)))
 
 
 def agreement(profile: Column, longer: Column) -> Column:
@@ -114,16 +120,18 @@ def group_routes(readings: DataFrame) -> DataFrame:
     """Every ride with its ``route_id`` and the number of ``rides`` on that route.
 
     ``agreement`` tells how well the ride follows the one it hangs on, and is null for a route's longest ride. A
-    ride of under four sections, some 500 metres, is too short to tell routes apart, and is a route of its own.
+    ride of under four sections is matched like any other, but has ``thin_evidence``. One without any elevation cannot be
+    compared, and is a route of its own.
     """
     rides = materialise(ride_profiles(readings))
-    links = materialise(link_rides(rides.where(F.size("profile") >= MIN_SECTIONS)))
+    links = materialise(link_rides(rides.where(F.size("profile") > 0)))
     roots = connected_components(links.select("ride_id", "other")).toDF("ride_id", "root")
     routed = materialise(
         rides.join(links, "ride_id", "left")
         .join(roots, "ride_id", "left")
         .withColumn("route_id", F.coalesce("root", "ride_id"))
-        .select("ride_id", "device_id", "started_at", "distance_km", "route_id", "agreement")
+        .withColumn("thin_evidence", F.size("profile") < MIN_SECTIONS)
+        .select("ride_id", "device_id", "started_at", "distance_km", "route_id", "agreement", "thin_evidence")
     )
     sizes = routed.groupBy("route_id").agg(F.count("*").alias("rides"))
     return lookup(routed, sizes, "route_id").select(*routed.columns, "rides")

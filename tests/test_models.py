@@ -146,8 +146,9 @@ def test_rides_on_one_route_are_grouped_whatever_their_length_and_pace(spark, at
         trace += simulated_ride(rng, device, 0, hills(device % 5), rng.uniform(3000, 9000), rng.uniform(15, 40))
     trace += simulated_ride(rng, 99, 0, hills(0), 200, 20)
     found = {row.device_id: row for row in routes.group_routes(readings(spark, trace)).collect()}
-    too_short = found.pop(99)
-    assert (too_short.route_id, too_short.rides) == (too_short.ride_id, 1)
+    short = found.pop(99)
+    assert short.thin_evidence and short.agreement == 1 and short.rides > 1
+    assert not any(row.thin_evidence for row in found.values())
     pairs = [(a % 5 == b % 5, found[a].route_id == found[b].route_id) for a, b in combinations(found, 2)]
     assert not any(grouped and not same for same, grouped in pairs)
     assert sum(grouped for _, grouped in pairs) >= 0.95 * sum(same for same, _ in pairs)
