@@ -20,6 +20,8 @@ from tests.llm.corpus import documents, odd_documents
 
 
 def is_near(a: str, b: str) -> bool:
+    if len(a) > 1 and len(b) > 1 and a[0] != b[0] and a[-1] != b[-1]:
+        return False
     a, b = sorted((a, b), key=len)
     same = next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
     return a != b and len(b) - len(a) <= 1 and a[same + (len(a) == len(b)) :] == b[same + 1 :]
