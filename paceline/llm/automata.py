@@ -55,7 +55,8 @@ class Acceptor:
         for through, labels, starts in reversed(layers):
             targets, offsets = merged[through], np.append(starts, len(labels))
             buffers = [None, pa.py_buffer(8 * offsets), pa.py_buffer(targets << _LABEL_BITS | labels)]
-            kinds = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode().indices.to_numpy()
+            signatures = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+            kinds = signatures.dictionary_encode().indices.to_numpy()
             models = np.unique(kinds, return_index=True)[1]
             degrees = np.diff(offsets)[models]
             arcs = ranges_from(starts[models], degrees)

@@ -1,7 +1,8 @@
 """Comparing two tiles of vectors along their principal axes, and stopping where the cosine cannot be reached.
 
 After the leading coordinates of two unit vectors have been multiplied, the others can add at most the product of their
-norms, the *suffix norms* (Cauchy-Schwarz). That holds in any orthonormal basis, and prunes soonest in the principal one.
+norms, the *suffix norms* (Cauchy-Schwarz). That holds in any orthonormal basis, and prunes soonest in the principal
+one.
 """
 
 from __future__ import annotations

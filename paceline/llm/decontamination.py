@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.batches import decoded, per_text, summed, text_groups
@@ -162,13 +162,16 @@ def _by_passage(seeds: DataFrame) -> DataFrame:
     sorted_places = F.sort_array(F.collect_list(F.struct("item", "offset")))
     places = seeds.groupBy("seed", "length").agg(sorted_places.alias("places"))
     offset = F.col("places")[0]["offset"]
-    holders = F.transform("places", lambda at: F.struct(at["item"].alias("item"), (at["offset"] - offset).alias("shift")))
-    held = places.select("seed", "length", offset.alias("offset"), holders.alias("holders"))
+
+    def holder(place: Column) -> Column:
+        return F.struct(place["item"].alias("item"), (place["offset"] - offset).alias("shift"))
+
+    held = places.select("seed", "length", offset.alias("offset"), F.transform("places", holder).alias("holders"))
     return held.withColumn("passage", F.xxhash64("holders"))
 
 
 def _possible_seeds(texts: list[str], keys: BloomFilter, seed_words: int) -> list[list[tuple[int, int]]]:
-    """For each text, the n-grams that pass as seeds, with their word positions. Only a seed's beginning is lengthened."""
+    """For each text, the n-grams that pass as seeds, with their word positions. Only a seed's beginning grows."""
     words, hits = Words.of(texts, letters_and_digits), [[] for _ in texts]
     hashes, length = words.hashes(), seed_words
     grams = rolling_hashes(hashes, length)
@@ -193,7 +196,8 @@ def _candidates(documents: DataFrame, items: DataFrame, rules: Rules) -> DataFra
     counts = summed(documents.select(utf8("text").alias("body")), _word_counts, 1 << _FREQUENCY_BITS)
     analysed = materialise(_analysed(items, counts, rules))
     seeds = materialise(_by_passage(analysed.select("item", F.inline("seeds"))))
-    scan = partial(_possible_seeds, keys=BloomFilter.of(analysed.select(F.explode("keys"))), seed_words=rules.seed_words)
+    keys = BloomFilter.of(analysed.select(F.explode("keys")))
+    scan = partial(_possible_seeds, keys=keys, seed_words=rules.seed_words)
     found = per_text("row.text", scan, "array<struct<seed: long, position: long>>").alias("hits")
     hits = materialise(keyed(documents).select(*KEY, found).select(*KEY, F.inline("hits")))
 
@@ -205,10 +209,12 @@ def _candidates(documents: DataFrame, items: DataFrame, rules: Rules) -> DataFra
     )
     holders = seeds.dropDuplicates(["passage"]).select("passage", F.inline("holders"))
     held = lookup(materialise(seeded), materialise(holders), "passage")
-    shifted = {"diagonals": lambda diagonal: diagonal - shift, "covered": lambda place: place + shift}
-    per_item = held.groupBy(*KEY, "item").agg(
-        *[F.array_distinct(F.flatten(F.collect_list(F.transform(name, move)))).alias(name) for name, move in shifted.items()]
-    )
+    shifted = {
+        "diagonals": F.transform("diagonals", lambda diagonal: diagonal - shift),
+        "covered": F.transform("covered", lambda place: place + shift),
+    }
+    merged = [F.array_distinct(F.flatten(F.collect_list(places))).alias(name) for name, places in shifted.items()]
+    per_item = held.groupBy(*KEY, "item").agg(*merged)
     pairs = lookup(per_item, analysed.select("item", "words", "surprises"), "item", profile=held)
     surprise = F.aggregate("covered", F.lit(0.0), lambda total, place: total + F.get("surprises", place.cast("int")))
     covers_enough = F.size("covered") >= F.least(F.size("words"), F.lit(rules.min_words))
@@ -225,7 +231,8 @@ def _leaks(documents: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
     def may_be_wanted(hashes: pa.Array) -> pa.Array:
         return pa.array(np.bincount(wanted_texts.passing(hashes.to_numpy()), minlength=len(hashes)) > 0)
 
-    suspects = keyed(documents).select(*KEY, "row.doc_id", "row.text").where(may_be_wanted.asNondeterministic()("text_hash"))
+    texts = keyed(documents).select(*KEY, "row.doc_id", "row.text")
+    suspects = texts.where(may_be_wanted.asNondeterministic()("text_hash"))
 
     @F.arrow_udf("array<struct<item: long, score: double, points: long, start: long, end: long>>")
     def align(bodies: pa.Array, wanted: pa.Array) -> pa.Array:

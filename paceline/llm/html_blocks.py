@@ -13,8 +13,8 @@ from html import unescape
 # Elements that end the block before them. All others run within a line, as in a browser.
 BLOCK_LEVEL = frozenset(
     "address article aside audio blockquote body button canvas caption center dd details dialog dir div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li main menu nav object ol "
-    "optgroup option p pre search section select summary table tbody td tfoot th thead tr ul video".split()
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li main menu nav object "
+    "ol optgroup option p pre search section select summary table tbody td tfoot th thead tr ul video".split()
 )
 # Those of them that never hold a part of the page.
 UNOPENED = ("body", "head", "hr", "html")
@@ -47,8 +47,8 @@ CUES = {
 }
 # Words that only say where a part of a page is, or what shape it has.
 LAYOUT_WORDS = (
-    "area articles bar block bottom box buttons container form global icons inner item left links list message page panel "
-    "posts primary right secondary section site stories this top wrap wrapper"
+    "area articles bar block bottom box buttons container form global icons inner item left links list message page "
+    "panel posts primary right secondary section site stories this top wrap wrapper"
 )
 # Elements that say the same by their tag.
 TAG_CUES = {
@@ -286,7 +286,8 @@ def describe(blocks: list[Block]) -> list[tuple[list[str], bool]]:
         features += [f"nearest:{cue}:core:{holder is core}", f"nearest:{cue}:place:{place}"]
         branch = branches[holder]
         within = "outside" if branch is None else "scope" if branch is scope else f"branch:{branch is branches[core]}"
-        features += [f"within:{within}:{place}:{bool(scope and scope.parent)}", f"paragraphs:{min(paragraphs[holder], 3)}"]
+        features.append(f"within:{within}:{place}:{bool(scope and scope.parent)}")
+        features.append(f"paragraphs:{min(paragraphs[holder], 3)}")
         if branch and branch is follows_title:
             features.append("follows title")
         if block.words <= 3 and block.element.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):

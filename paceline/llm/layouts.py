@@ -27,8 +27,8 @@ PARTS = {
 }
 # Names that articles and their sections take from their topic. Many sound like a part of a page.
 TOPICS = (
-    "background", "cookie-recipes", "discussion", "head-injuries", "history", "legal-history", "methods", "related-work",
-    "results", "search-algorithms", "side-effects", "social-life",
+    "background", "cookie-recipes", "discussion", "head-injuries", "history", "legal-history", "methods",
+    "related-work", "results", "search-algorithms", "side-effects", "social-life",
 )
 
 

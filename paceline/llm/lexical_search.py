@@ -93,7 +93,8 @@ def _segment(m: int, doc_ids: list[int | None], bodies: list[bytes]) -> pa.Recor
     }
     lists = {"doc_ids": pa.array(doc_ids, pa.int64()), "terms": coded.dictionary}
     lists |= {name: pa.array(values, pa.int32()) for name, values in numbers.items()}
-    return pa.record_batch({"m": [m], **{name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()}})
+    cells = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+    return pa.record_batch({"m": [m], **cells})
 
 
 def _segments(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +119,8 @@ def build_index(documents: DataFrame, folder: str, segment_bytes: int = 1 << 21)
         sizes = [F.count("*").alias("documents"), F.sum(F.length("body")).alias("bytes")]
         lengths = materialise(rows.groupBy("n").agg(*sizes))
         count, total = lengths.agg(F.sum("documents"), F.sum(F.col("n") * F.col("documents"))).first()
-        relative = F.call_function("div", F.col("n").cast("decimal(18)") * (LENGTH_SHARE * (count or 0)), F.lit(total or 1))
-        m = (100 - LENGTH_SHARE + relative).alias("m")
+        scaled = F.col("n").cast("decimal(18)") * (LENGTH_SHARE * (count or 0))
+        m = (100 - LENGTH_SHARE + F.call_function("div", scaled, F.lit(total or 1))).alias("m")
         parts = F.ceil(F.sum("bytes") / segment_bytes).alias("parts")
         strata = materialise(lengths.groupBy(m).agg(F.sum("documents").alias("documents"), parts))
         placed = lookup_counted(rows.select(m, "doc_id", "body"), strata, "m", "documents")
@@ -156,7 +157,8 @@ class OpenSegment:
     """What a segment holds for the terms of a block, with the impact of each run and a bound for each query."""
 
     def __init__(self, segment: pa.RecordBatch, block: QueryBlock):
-        runs, tfs, sizes, postings = (segment[name].flatten().to_numpy() for name in ("runs", "tfs", "sizes", "postings"))
+        runs, tfs, sizes = (segment[name].flatten().to_numpy() for name in ("runs", "tfs", "sizes"))
+        postings = segment["postings"].flatten().to_numpy()
         places = pc.index_in(segment["terms"].flatten(), block.terms).fill_null(-1).to_numpy()
         asked = np.flatnonzero(places >= 0)
         asked = asked[np.argsort(places[asked])]
@@ -230,11 +232,12 @@ def _weighted_terms(index: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def search(index: DataFrame, items: DataFrame, count: int = 10, block_terms: int = 200_000) -> DataFrame:
-    """``(item_id, rank, doc_id, score)``: the ``count`` best documents of an index for each item (``item_id``, ``text``).
+    """``(item_id, rank, doc_id, score)``: the ``count`` best documents for each item ``(item_id, text)``.
 
-    With ``N`` documents of ``L`` terms in all, a term in ``df`` of them weighs ``floor(1000 ln((2N + 2) / (2 df + 1)))``.
-    A document of ``n`` terms has ``m = 25 + 75 n N div L``, and each term of the whole item, repeats included, adds its
-    weight times ``10^9 tf div (1000 tf + 8 m)``. Only scores above 0 are listed, and equal ones by ascending id.
+    With ``N`` documents of ``L`` terms in all, a term in ``df`` of them weighs
+    ``floor(1000 ln((2N + 2) / (2 df + 1)))``. A document of ``n`` terms has ``m = 25 + 75 n N div L``, and each term of
+    the whole item, repeats included, adds its weight times ``10^9 tf div (1000 tf + 8 m)``. Only scores above 0 are
+    listed, and equal ones by ascending id.
 
     The index is read once for each block of items with about ``block_terms`` terms. Null and empty texts find nothing,
     null ids are carried along, and repeated items count once. Other columns are ignored.

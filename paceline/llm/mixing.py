@@ -79,7 +79,8 @@ def plan_mix(
     repeated rows. For a null id the text is hashed, if there is one.
 
     Size is in words unless ``size`` is given, and null is 0. Null is a source like any other. A source of size 0 or
-    weight 0 has target 0 and no copies. Other columns pass through.
+    weight 0 has target 0 and no copies. A text may have any length. Other columns pass through, but one with the name
+    of a result is replaced. No rows give no rows.
     """
     size = F.coalesce((word_count() if size is None else size).cast("long"), F.lit(0).cast("long"))
     identity = F.col("doc_id").cast("string")

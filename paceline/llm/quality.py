@@ -227,7 +227,8 @@ def assess_quality(documents: DataFrame, limits: Limits = Limits(), references:
 
     ``references`` come from :func:`language_references`, by default over ``documents`` themselves. A distance is null,
     and rejects nothing, if the text is too short for it or its ``lang`` is null or has no reference. A null text is
-    empty. Other columns and repeated rows pass through.
+    empty, and a text may have any length. Repeated rows and other columns pass through, but a column with the name of
+    a result is replaced. No rows give no rows.
     """
     if references is None:
         references = settled(documents.sparkSession, lambda: language_references(documents, limits))

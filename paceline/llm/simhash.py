@@ -190,7 +190,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the smallest id that
     links lead to. A text of fewer than ``shingle_words`` words is one shingle. Null and empty texts have the
     fingerprint 0, which links like any other. Repeated rows are repeated in the result, a null id names a component
-    only if it has no other, and all other columns are ignored.
+    only if it has no other, and all other columns are ignored. A text may have any length, and no rows give no rows.
     """
     return _grouped(documents, shingle_words, max_distance, bucket_rows).select("doc_id", "fingerprint", "component_id")
 

@@ -103,9 +103,11 @@ def test_items_of_common_words_lose_no_verbatim_run_and_few_edited_ones(spark):
     runs = [(n % 20, items[n % 20][n % 49 : n % 49 + 12]) for n in range(98)] + [(20, items[20][7:15]), (21, items[21])]
     changed = [(n % 20, edited(rng, " ".join(items[n % 20][9:40]), [0.1, 0.2, 0.3][n % 3]).split()) for n in range(240)]
     copies = [(item, common(30) + run + common(30)) for item, run in runs + changed]
-    corpus = documents(spark, [" ".join(words) for words in [*(w for _, w in copies), *(common(5000) for _ in range(200))]])
-    found = set(rows_of(find_leaks(corpus, frame(spark, list(enumerate(map(" ".join, items))), ITEMS)), "doc_id", "item_id"))
-    leaks = [(n, k) for n, (k, w) in enumerate(copies) if plain_points(items[k], w) >= Rules().points_needed(len(items[k]))]
+    texts = [" ".join(words) for _, words in copies] + [" ".join(common(5000)) for _ in range(200)]
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    found = set(rows_of(find_leaks(documents(spark, texts), benchmark), "doc_id", "item_id"))
+    needed = [Rules().points_needed(len(item)) for item in items]
+    leaks = [(n, k) for n, (k, words) in enumerate(copies) if plain_points(items[k], words) >= needed[k]]
     assert [n for n, _ in leaks[:100]] == list(range(100)) and found.issuperset(leaks[:100])
     for share in range(3):
         assert np.mean([leak in found for leak in leaks[100:] if (leak[0] - 100) % 3 == share]) >= 0.9

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import islice
 
 import pyarrow as pa
 import pytest
@@ -65,11 +66,9 @@ def test_results_do_not_depend_on_segments_and_blocks(spark, index_of, at_scale)
 def test_a_segment_has_one_normaliser_and_runs_of_falling_frequency(spark, index_of):
     short, long = sorted(index_of(documents(spark, ["a a b", "b a c", "a a a", "a " * 15, None])).collect())
     assert (short.m, long.m, sorted(short.doc_ids), long.doc_ids) == (25 + 37, 25 + 187, [0, 1, 2], [3])
-    runs, postings = iter(zip(short.tfs, short.sizes)), iter(short.postings)
-    lists = {
-        bytes(term): [(tf, {short.doc_ids[next(postings)] for _ in range(size)}) for _, (tf, size) in zip(range(n), runs)]
-        for term, n in zip(short.terms, short.runs)
-    }
+    ids = (short.doc_ids[posting] for posting in short.postings)
+    runs = ((tf, set(islice(ids, size))) for tf, size in zip(short.tfs, short.sizes))
+    lists = {bytes(term): list(islice(runs, count)) for term, count in zip(short.terms, short.runs)}
     assert lists == {b"a": [(3, {2}), (2, {0}), (1, {1})], b"b": [(1, {0, 1})], b"c": [(1, {1})]}
 
 

@@ -56,7 +56,8 @@ def test_archived_pages(spark, data_dir):
     originals = pages.reset_index().groupby("html").page_id.max()[pages.html].to_numpy()
     revisits = (originals != pages.index) & (pages.html.str.encode("utf-8").str.len() >= 1000).to_numpy()
     assert revisits.any() and found.record_type.tolist() == ["revisit" if own else "response" for own in revisits]
-    assert found.refers_to[revisits].tolist() == originals[revisits].tolist() and found.refers_to[~revisits].isna().all()
+    assert found.refers_to[revisits].tolist() == originals[revisits].tolist()
+    assert found.refers_to[~revisits].isna().all()
 
 
 def test_damage_between_writing_and_reading_is_logged_and_costs_no_other_page(spark, smallest_dir, monkeypatch):
@@ -75,7 +76,8 @@ def test_damage_between_writing_and_reading_is_logged_and_costs_no_other_page(sp
 def test_page_texts_equal_what_their_article_tags_enclose(spark, data_dir):
     def enclosed(page: str) -> str:
         blocks = re.split(r"</?(?:p|h\d)>", re.search(r"(?s)<article>(.*)</article>", page)[1].replace("<br>", " "))
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", own)).split()) for own in blocks)))
+        texts = [" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks]
+        return "\n\n".join(filter(None, texts))
 
     pages, found = table(data_dir, "pages"), result(spark, queries.page_texts, data_dir)
     assert found.text.tolist() == list(map(enclosed, pages.html))

@@ -30,4 +30,5 @@ def test_task_code_loads_without_the_library(module, tmp_path):
     shipped = cloudpickle.dumps([members[name] for name in SHIPPED[module].split()])
     worker = "import pickle, sys; sys.modules['paceline'] = None; pickle.load(sys.stdin.buffer)"
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    subprocess.run([sys.executable, "-c", worker], input=shipped, cwd=tmp_path, env=environment, check=True, timeout=120)
+    command = [sys.executable, "-c", worker]
+    subprocess.run(command, input=shipped, cwd=tmp_path, env=environment, check=True, timeout=120)

@@ -52,7 +52,8 @@ def test_the_composition_accepts_each_near_pair_once(sets):
     words = [word + "\0" for own in sets for word in sorted(own)]
     begins_set = np.isin(np.arange(len(words)), [0, len(sets[0])])
     found = np.sort(one_edit_pairs(words, begins_set, np.array([[0, 0], [1, 0]]))).tolist()
-    expected = [[a, b] for a, b in combinations(range(len(words)), 2) if a < len(sets[0]) and is_near(words[a], words[b])]
+    pairs = combinations(range(len(words)), 2)
+    expected = [[a, b] for a, b in pairs if a < len(sets[0]) and is_near(words[a], words[b])]
     assert sorted(found) == expected
 
 

@@ -64,7 +64,8 @@ def test_stems_of_another_language_are_learned_and_hold_on_other_texts(spark):
 @given(st.lists(st.sampled_from(["gnarf", "GN4RF", "wuzzle", "wuzz", "kind", "soap"]), max_size=40))
 def test_a_score_equals_adding_up_word_by_word(words):
     plain = [word.lower().replace("4", "a") for word in words]
-    weights = [3 * (word == "gnarf" and before != "soap") + 0.5 * word.startswith("wuzz") for before, word in zip(["", *plain], plain)]
+    pairs = zip(["", *plain], plain)
+    weights = [3 * (word == "gnarf" and before != "soap") + 0.5 * word.startswith("wuzz") for before, word in pairs]
     ((score, _),) = toxicity.Lexicon({"gnarf": 3, "wuzz*": 0.5}, -2, ["soap gnarf"]).score([" ".join(words)])
     assert score == pytest.approx(1 / (1 + math.exp(2 - 100 * sum(weights) / (len(words) + 100))))
 
