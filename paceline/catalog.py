@@ -40,6 +40,7 @@ QUERIES: dict[str, Query] = {
         sketches.approx_measure_percentiles,
         sketches.approx_heavy_senders,
         publish.publish_telemetry,
+        publish.publish_landed_files,
         records.decode_readings,
         records.quarantine_bad_records,
         salvage.salvage_rejected_records,

@@ -53,7 +53,12 @@ LIVE_JOBS = {
 _KEYED_TABLES = {
     table.name: table
     for table in (
-        ZONE_ITEMS, DAILY_TOTALS, consumer.LATEST_ITEMS, alerts.WARNINGS, rider_metrics.METRICS, rider_metrics.LAST_READINGS
+        ZONE_ITEMS,
+        DAILY_TOTALS,
+        consumer.LATEST_ITEMS,
+        alerts.WARNINGS,
+        rider_metrics.METRICS,
+        rider_metrics.LAST_READINGS,
     )
 }
 
@@ -88,7 +93,9 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
 
 def _files(spark: SparkSession, location: str, file_format: str) -> DataFrame:
     """Real files are read as lines, so that they may have any size."""
-    return LandingFolder(spark, location).lines() if file_format == "csv" else read_uploads(spark, location, file_format)
+    if file_format == "csv":
+        return LandingFolder(spark, location).lines()
+    return read_uploads(spark, location, file_format)
 
 
 def _load_registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -235,7 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "publish or load each file when it lands", "uploads", uploads=True, stream=True)
     watch.add_argument("kind", choices=["telemetry", "registry"])
     summary = "load and publish the CSV files that have landed since the last run"
-    landed = command("ingest", _ingest, summary, "registry-files", "telemetry-files", "registry", "stream", "checkpoint")
+    locations = "registry-files", "telemetry-files", "registry", "stream", "checkpoint"
+    landed = command("ingest", _ingest, summary, *locations)
     landed.add_argument("--numbered", action="store_true", help="files are named by their upload id, as in 17.csv")
     landed.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the most that one batch takes")
     summary = "store the stream's records under an inferred nested schema"

@@ -27,7 +27,7 @@ def classify_strictest(readings: DataFrame, thresholds: DataFrame, profile: Data
 
 
 def count_pairs(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """One row: the number of ``readings``, and of the ``pairs`` that :func:`classify` would make, without making these."""
+    """One row: the number of ``readings``, and of the ``pairs`` that :func:`classify` would make of them."""
     per_device = readings.groupBy("device_id").count().join(registry_row_counts(thresholds), "device_id", "left")
     pairs = F.sum(F.col("count") * F.col("registry_rows"))
     return per_device.agg(F.sum("count").alias("readings"), pairs.alias("pairs")).fillna(0)

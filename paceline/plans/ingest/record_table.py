@@ -1,8 +1,8 @@
 """The record stream as a table whose nested, typed columns are inferred, so that new fields need no change of code.
 
 One aggregation merges the types of all readable payloads. A member that is always an object nests. Any other is a leaf:
-an array, a boolean or a whole number if it always is, a double if it always is a number, and otherwise text. Text keeps a
-string as it is, and any other value as compact JSON with its numbers as they were written.
+an array, a boolean or a whole number if it always is, a double if it always is a number, and otherwise text. Text keeps
+a string as it is, and any other value as compact JSON with its numbers as they were written.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_record_table(records: DataFrame, store: Store) -> T.StructType:
-    """Replace the store's record table by all ``records``, and return the schema that was inferred for their payloads."""
+    """Replace the store's record table by all ``records``, and return the schema inferred for their payloads."""
     schema = infer_schema(records)
     with temporary_settings(store.spark, EXACT_NAMES), store.next_batch() as output:
         output.replace(RECORD_TABLE, typed_records(records, schema))
@@ -101,9 +101,10 @@ def leaf_values(table: DataFrame) -> DataFrame:
     if "fields" in table.columns:
         leaves += _leaves(F.col("fields"), table.schema["fields"].dataType, ())
     paths, kinds, values = zip(*leaves)
-    listed = table.select("sequence_number", F.posexplode(F.array(*values)).alias("leaf", "value")).dropna(subset="value")
+    listed = table.select("sequence_number", F.posexplode(F.array(*values)).alias("leaf", "value"))
     path, kind = (F.array(*map(F.lit, texts)).cast("array<string>")[F.col("leaf")] for texts in (paths, kinds))
-    return listed.select("sequence_number", path.alias("path"), kind.alias("column_type"), "value")
+    named = listed.select("sequence_number", path.alias("path"), kind.alias("column_type"), "value")
+    return named.dropna(subset="value")
 
 
 def infer_record_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def bands(profile: list[tuple[int, float]], length: int) -> tuple[np.ndarray, np
 
 
 def follower_keys(profile: list[tuple[int, float]], used: list[int]) -> list[tuple[list[int], int]]:
-    """``(block, cells)`` for more disjoint blocks than the ride may have disagreeing sections, outside the ``used`` ones.
+    """``(block, cells)`` for more disjoint blocks than the ride may have disagreeing sections, beside the ``used``.
 
     Large blocks are split as needed. There are none if too few sections are left.
     """
@@ -117,7 +117,7 @@ def _sizes(members: DataFrame, *carried: str) -> DataFrame:
 
 
 def _split(members: DataFrame, rides: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members of the finer keys with their ``parent`` key, and those who stay as a follower has no sections left."""
+    """The members of the finer keys with their ``parent``, and those who stay as a follower has no sections left."""
 
     def keys_by(keys_of, argument: str):
         @F.arrow_udf("array<struct<block: array<int>, cells: long>>")
@@ -130,10 +130,12 @@ def _split(members: DataFrame, rides: DataFrame) -> tuple[DataFrame, DataFrame]:
     followers = members.where("follows").join(profiles, "ride_id")
     followers = materialise(followers.withColumn("keys", keys_by(follower_keys, "used")).drop("profile"))
     asked = followers.select("key", F.inline_outer("keys")).groupBy("key")
-    asked = materialise(asked.agg(F.collect_set("block").alias("blocks"), F.some(F.col("block").isNull()).alias("stays")))
+    stays = F.some(F.col("block").isNull()).alias("stays")
+    asked = materialise(asked.agg(F.collect_set("block").alias("blocks"), stays))
     leaders = lookup(members.where("NOT follows"), asked, "key").join(profiles, "ride_id")
     columns = [*members.columns, F.inline("keys")]
-    finer = followers.select(*columns).union(leaders.withColumn("keys", keys_by(leader_keys, "blocks")).select(*columns))
+    leaders = leaders.withColumn("keys", keys_by(leader_keys, "blocks"))
+    finer = followers.select(*columns).union(leaders.select(*columns))
     finer = finer.withColumn("parent", F.col("key"))
     finer = finer.withColumns({"key": F.xxhash64("key", "block", "cells"), "used": F.concat("used", "block")})
     staying = followers.where(is_spent).select(*members.columns).union(leaders.where("stays").select(*members.columns))
@@ -158,7 +160,8 @@ def meeting_keys(followers: DataFrame, rides: DataFrame) -> DataFrame:
         sized = lookup_counted(finer.drop("parent"), sizes, "key", "members")
         done.append(sized.where(~is_crowded))
         members, crowded = sized.where(is_crowded).select(*members.columns), sizes.where(is_crowded)
-    return materialise(reduce(lambda some, more: some.union(more), [part.select("key", "ride_id", "follows") for part in done]))
+    parts = [part.select("key", "ride_id", "follows") for part in done]
+    return materialise(reduce(lambda some, more: some.union(more), parts))
 
 
 def search_leaders(followers: DataFrame, rides: DataFrame) -> DataFrame:

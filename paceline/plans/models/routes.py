@@ -119,8 +119,8 @@ def link_rides(profiles: DataFrame) -> DataFrame:
 def group_routes(readings: DataFrame) -> DataFrame:
     """Every ride with its ``route_id`` and the number of ``rides`` on that route.
 
-    ``agreement`` tells how well the ride follows the one it hangs on, and is null for a route's longest ride. A
-    ride of under four sections is matched like any other, but has ``thin_evidence``. One without any elevation cannot be
+    ``agreement`` tells how well the ride follows the one it hangs on, and is null for a route's longest ride. A ride of
+    under four sections is matched like any other, but has ``thin_evidence``. One without any elevation cannot be
     compared, and is a route of its own.
     """
     rides = materialise(ride_profiles(readings))

@@ -36,7 +36,8 @@ _OWNER = "_owner"
 def _owned_records(records: DataFrame) -> DataFrame:
     """A record belongs to the device in its payload, and only if that is unreadable to the one in its key."""
     owner = F.when(F.col("readable"), F.col("device_id")).otherwise(lenient_int(sender()).cast("long"))
-    return decode(records).select(*records.columns, owner.alias(_OWNER))
+    packed = records.select("sequence_number", "partition_key", "payload", F.struct("*").alias("record"))
+    return decode(packed).select("record.*", owner.alias(_OWNER))
 
 
 def _owned_lines(uploads: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def _tables_with_devices(store: Store) -> dict[str, DataFrame]:
     covered = {table: rows for table, rows in stored.items() if set(_OWNING_COLUMNS) & set(rows.columns)}
     filled = {table for table, rows in stored.items() if rows.columns != [BATCH]}
     if unknown := sorted(filled - {*covered, *ANONYMOUS_TABLES}):
-        raise ValueError(f"Cannot tell whose data is in {', '.join(unknown)} of {store.root.path}; nothing was changed.")
+        raise ValueError(f"Cannot tell whose data is in {', '.join(unknown)}; nothing was changed.")
     return covered
 
 
@@ -109,8 +110,8 @@ def erase_leavers(store: Store, changes: DataFrame) -> list[str]:
 
     All tables and the log change in one batch, so an interrupted run leaves nothing half done, and a further run finds
     nothing to add. The remaining rows do not look new, so the jobs that follow the store go on without repeats. The
-    earlier editions that this ``store`` object wrote are removed at once. Returns the unused folders of other runs: they
-    may still hold erased data, and are for the operator to delete.
+    earlier editions that this ``store`` object wrote are removed at once. Returns the unused folders of other runs:
+    they may still hold erased data, and are for the operator to delete.
     """
     if not store.last_batch():
         raise ValueError(f"{store.root.path} is not a store.")

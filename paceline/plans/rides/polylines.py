@@ -41,9 +41,9 @@ def needed_inner_points(times: list[int], heights: list[int], tolerance: int) ->
 def _shortest_paths(times: list[int], heights: list[int], tolerance: int, lines: np.ndarray) -> tuple[np.ndarray, ...]:
     """Lower ``lines`` to the fewest that reach each point. Returns where each last line starts, and the open starts.
 
-    A start is *open* while some line from it passes all later points; the slopes of those lines are its cone. Points are
-    taken a block at a time. Earlier starts are tried by their number of lines until all of the block is reached, and
-    only the block's hull narrows their cones. So a long level stretch, whose starts all stay open, costs little.
+    A start is *open* while some line from it passes all later points; the slopes of those lines are its cone. Points
+    are taken a block at a time. Earlier starts are tried by their number of lines until all of the block is reached,
+    and only the block's hull narrows their cones. So a long level stretch, whose starts all stay open, costs little.
     """
     t, h, came_from = np.array(times) - times[0], np.array(heights), np.zeros(len(times), int)
     starts, low, high = np.empty(0, int), np.empty(0), np.empty(0)
@@ -81,7 +81,8 @@ def _shortest_paths(times: list[int], heights: list[int], tolerance: int, lines:
 
 def fewest_points(times: list[int], heights: list[int], tolerance: int) -> list[int]:
     """The smallest valid subset."""
-    came_from, path = _shortest_paths(times, heights, tolerance, np.arange(len(times)) * len(times))[0], [len(times) - 1]
+    came_from, _ = _shortest_paths(times, heights, tolerance, np.arange(len(times)) * len(times))
+    path = [len(times) - 1]
     while path[-1]:
         path.append(int(came_from[path[-1]]))
     return path[::-1]

@@ -78,7 +78,8 @@ def _joined_rides(pieces: DataFrame, tolerance: int) -> DataFrame:
     is_long = F.size("ends") > 1
     rides = rides.withColumn("needless", needless(F.filter("ends", lambda _: is_long)))
     excess = F.col("points") - F.size("needless") - 2 * F.least("needed", "points")
-    return rides.select(*_RIDE, "needless", F.when(is_long, excess).otherwise(F.least(excess, F.lit(0))).alias("excess"))
+    excess = F.when(is_long, excess).otherwise(F.least(excess, F.lit(0)))
+    return rides.select(*_RIDE, "needless", excess.alias("excess"))
 
 
 def thin_profiles(readings: DataFrame, tolerance: int = TOLERANCE_M, piece: int = PIECE_READINGS) -> DataFrame:

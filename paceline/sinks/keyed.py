@@ -52,7 +52,7 @@ class KeyedTable:
         return self._winners(versions if only is None else only(versions).select(*versions.columns)).drop(BATCH)
 
     def compact(self, store: Store) -> None:
-        """Rewrite the table without the losers, and in the order of the key, so that a reader of a few keys skips the rest."""
+        """Rewrite the table without the losers, sorted by key, so that a reader of a few keys skips the rest."""
         with store.next_batch() as output:
             output.rewrite(self.name, self._winners(self.versions(store)), order=self.key, by_day=bool(self.day_from))
 
@@ -63,7 +63,12 @@ class KeyedTable:
 
 # The store of classified readings. Items that came from no stream record have a null sequence number.
 ZONE_ITEMS = KeyedTable(
-    "items", f"sequence_number bigint, {CLASSIFIED}", ("device_id", "ts"), ("sequence_number",), day_from="ts", open=True
+    "items",
+    f"sequence_number bigint, {CLASSIFIED}",
+    key=("device_id", "ts"),
+    rank=("sequence_number",),
+    day_from="ts",
+    open=True,
 )
 
 

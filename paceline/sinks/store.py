@@ -31,7 +31,7 @@ BATCH = "batch"
 WRITTEN_IN = "written_in"
 
 _PROGRESS = "progress"
-_PROGRESS_SCHEMA = "number long, counters map<string, long>"
+_PROGRESS_SCHEMA = "number int, counters map<string, long>"
 _UNFINISHED = "_unfinished"
 
 
@@ -85,7 +85,7 @@ class Store:
     def read_batches(
         self, table: str, schema: str | StructType | None = None, further: bool = False, numbers: range | None = None
     ) -> DataFrame:
-        """The same with the ``batch`` that first wrote each row, and if asked only for the batches with some ``numbers``."""
+        """The same with the ``batch`` that first wrote each row; if asked, only for some batch ``numbers``."""
         fields, editions = list(as_struct(schema or StructType())), self._editions(table)
         if not editions and not fields:
             raise KeyError(f"{self.root.path} has no table {table!r}")
@@ -95,7 +95,8 @@ class Store:
         if further or not fields:
             known = [BATCH, WRITTEN_IN, *(field.name for field in fields)]
             fields += [field for field in self._stored_schema(folder) if field.name not in known]
-        rows = self.spark.read.schema(StructType(list(fields)).add(WRITTEN_IN, "long").add(BATCH, "long")).parquet(folder)
+        stored = StructType(list(fields)).add(WRITTEN_IN, "long").add(BATCH, "long")
+        rows = self.spark.read.schema(stored).parquet(folder)
         first, last = (1, self._last) if numbers is None else (numbers.start, numbers.stop - 1)
         # Only the batch that began an edition holds rows of earlier ones.
         rows = rows.where(F.col(BATCH).between(first, max(last, editions[-1])))
@@ -109,7 +110,8 @@ class Store:
             first, last = finished.agg(F.min("number"), F.max("number")).first()
             return self.read_batches(table, schema, numbers=range(first, last + 1)).drop(BATCH)
 
-        reader = self.spark.readStream.schema(_PROGRESS_SCHEMA).options(**{"maxFilesPerTrigger": 1} if one_at_a_time else {})
+        limit = {"maxFilesPerTrigger": 1} if one_at_a_time else {}
+        reader = self.spark.readStream.schema(_PROGRESS_SCHEMA).options(**limit)
         return Feed(reader.parquet(f"{self.root.path}/{_PROGRESS}/batch=*"), rows_of)
 
     def stream(self, table: str, schema: str | StructType) -> DataFrame:
@@ -210,12 +212,13 @@ class BatchOutput:
             return rows
         by_day = by_day or bool((self.store.root / table).matches(f"edition=*/batch=*/{DAY}=*"))
         rows, layout = rows.withColumnRenamed(BATCH, WRITTEN_IN), [DAY, *order] if by_day else order
-        rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout) if order else rows.hint("rebalance", *layout)
-        return self.replace(table, rows, by_day)
+        if order:
+            return self.replace(table, rows.repartitionByRange(*layout).sortWithinPartitions(*layout), by_day)
+        return self.replace(table, rows.hint("rebalance", *layout), by_day)
 
     def finish(self) -> None:
         counters = F.create_map(*[F.lit(part) for entry in self.counters.items() for part in entry])
-        row = single_row(self.store.spark, number=F.lit(self.number).cast("long"), counters=counters.cast("map<string, long>"))
+        row = single_row(self.store.spark, number=self.number, counters=counters.cast("map<string, long>"))
         row.write.parquet(f"{self.store.root.path}/{_PROGRESS}/batch={self.number}")
 
     def _write(self, table: str, edition: int, rows: DataFrame, by_day: bool) -> DataFrame:
@@ -225,4 +228,5 @@ class BatchOutput:
         self.tables.append(table)
         self.store._own.add(partition.path)
         rows.write.parquet(partition.path, partitionBy=DAY if by_day else None)
-        return rows.sparkSession.read.schema(rows.schema).parquet(partition.path).select(*map("`{}`".format, rows.columns))
+        written = rows.sparkSession.read.schema(rows.schema).parquet(partition.path)
+        return written.select(*[f"`{name}`" for name in rows.columns])

@@ -1,7 +1,8 @@
 """Inserting groups of rows into a relational table, each in a transaction of its own, from several tasks at once.
 
 Spark's JDBC writer commits whole partitions and ends the job at the first row that the database refuses. So here each
-task opens a connection of its own through a Python driver (PEP 249), and commits or rolls back one *unit* after another.
+task opens a connection of its own through a Python driver (PEP 249), and commits or rolls back one *unit* after
+another.
 """
 
 from __future__ import annotations
@@ -130,10 +131,10 @@ def _over_connections(rows: DataFrame, connector: Connector, unit: str) -> DataF
 def insert_by_unit(rows: DataFrame, connector: Connector, table: str, unit: str, load: str = "") -> DataFrame:
     """Insert the rows of each ``unit``, a whole number, all or none. Returns ``(unit, cause)`` for those refused.
 
-    Of the columns of ``rows``, those that the table has are inserted. Each transaction also enters its unit in the table
-    ``<table>_loads``, so neither a task that is run again nor a second call with the same ``load`` inserts it twice.
-    A connection takes its units in order. If units on different connections exclude each other, the first to commit
-    wins; with one connection that is always the lower.
+    Of the columns of ``rows``, those that the table has are inserted. Each transaction also enters its unit in the
+    table ``<table>_loads``, so neither a task that is run again nor a second call with the same ``load`` inserts it
+    twice. A connection takes its units in order. If units on different connections exclude each other, the first to
+    commit wins; with one connection that is always the lower.
     """
     ledger = "load_name VARCHAR(64) NOT NULL, unit BIGINT NOT NULL, PRIMARY KEY (load_name, unit)"
     connector.execute(f"CREATE TABLE IF NOT EXISTS {table}_loads ({ledger})")
@@ -145,7 +146,7 @@ def insert_by_unit(rows: DataFrame, connector: Connector, table: str, unit: str,
 
 
 def count_by_unit(units: DataFrame, connector: Connector, table: str) -> DataFrame:
-    """``(unit, count)`` for those of the one-column ``units`` that have rows in the table, as the database counts them."""
+    """``(unit, count)`` for those of the one-column ``units`` that have rows, as the database counts them."""
     unit = units.columns[0]
     low, high = connector.markers(2)
     query = f"SELECT {unit}, COUNT(*) FROM {table} WHERE {unit} BETWEEN {low} AND {high} GROUP BY {unit}"

@@ -102,7 +102,8 @@ class Database:
         values = [str(int(value)) for (value,) in sorted(keys.collect())]
         lists = [", ".join(values[start : start + _KEYS_PER_QUERY]) for start in range(0, count, _KEYS_PER_QUERY)]
         predicates = [f"{column} IN ({listed})" for listed in lists] or ["1 = 0"]
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=self._reading).coalesce(self.connections)
+        rows = spark.read.jdbc(self.url, table, predicates=predicates, properties=self._reading)
+        return rows.coalesce(self.connections)
 
     def snapshot(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """A copy of the table as it is now. It is fetched once, and Spark can tell whether it is small."""
@@ -164,7 +165,7 @@ class Database:
 
 @dataclass(frozen=True)
 class DeviceTable:
-    """A database table by ``device_id`` as the side table of a streaming job, which fetches only a batch's own devices."""
+    """A database table as the side table of a streaming job, which fetches only the rows of each batch's devices."""
 
     spark: SparkSession
     database: Database

@@ -64,15 +64,19 @@ def replay(
         folder.remove()
 
 
-def land_files(uploads: DataFrame, folder: str) -> None:
-    """Restore archived uploads as real files ``<upload_id>.csv``, each of which gets its name only when it is whole."""
+def land_files(uploads: DataFrame, folder: str, dated: bool = False) -> None:
+    """Restore archived uploads as real files ``<upload_id>.csv``, each of which gets its name only when it is whole.
+
+    The names of ``dated`` files begin with the time at which they first landed, so that their rows keep their stamps.
+    """
 
     def write(rows: Iterator[Row]) -> None:
         files, path = fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
-        for upload_id, content in rows:
-            with files.open_output_stream(f"{path}/.{upload_id}") as output:
+        for name, content in rows:
+            with files.open_output_stream(f"{path}/.{name}") as output:
                 output.write(content or b"")
-            files.move(f"{path}/.{upload_id}", f"{path}/{upload_id}.csv")
+            files.move(f"{path}/.{name}", f"{path}/{name}.csv")
 
     Location(uploads.sparkSession, folder).make_folder()
-    uploads.select("upload_id", F.col("csv_text").cast("binary")).foreachPartition(write)
+    name = F.concat_ws("_", *[to_micros("uploaded_at").cast("string")] * dated, F.col("upload_id").cast("string"))
+    uploads.select(name, F.col("csv_text").cast("binary")).foreachPartition(write)

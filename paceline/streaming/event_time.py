@@ -104,7 +104,8 @@ def release(output: BatchOutput, arrivals: DataFrame, *columns: str) -> Release:
     store, timely, seen = output.store, F.col("timely"), Observation()
     judged = arrivals.withColumn("timely", _is_timely(store, arrivals))
     waiting = store.read(_ARRIVALS, judged.schema).where(timely & (F.col("ts") >= from_micros(horizon_of(store))))
-    figures = _latest_arrival(), F.count_if(~timely).alias("untimely"), *KeyCounts.figures(F.when(timely, F.col("device_id")))
+    counts = KeyCounts.figures(F.when(timely, F.col("device_id")))
+    figures = _latest_arrival(), F.count_if(~timely).alias("untimely"), *counts
     stored = output.replace(_ARRIVALS, judged.unionByName(waiting).observe(seen, *figures).where(timely.isNotNull()))
     if seen.get["untimely"] or not store.has(UNTIMELY):
         output.append(UNTIMELY, stored.where(~timely).drop("timely"))

@@ -92,7 +92,7 @@ class StreamJob:
     def _run(
         self, stream: Stream, handle: Handler, afterwards: Callable[[int], None] = lambda _: None, mode: str = "append"
     ) -> None:
-        """Spark runs a micro-batch again if it stopped before noting its success. One that was finished is passed over."""
+        """Spark repeats a micro-batch if it stopped before noting its success. A finished one is passed over."""
         feed = stream if isinstance(stream, Feed) else Feed(stream)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -71,7 +71,7 @@ def _continue_riders(readings: DataFrame, known: DataFrame, devices: KeyCounts)
 def track_rider_metrics(records: Stream, thresholds: CurrentTable, job: StreamJob) -> None:
     """Append each timely reading's changes and its rider's red time so far. Other readings go to a side table.
 
-    A batch takes three writes, and one more if it has untimely readings. Nothing else runs a Spark job.
+    A batch writes three tables, and a fourth if it has untimely readings. Its clock and counts are observed on the way.
     """
 
     def handle(batch: DataFrame, output: BatchOutput) -> None:

@@ -55,8 +55,9 @@ def _window_start() -> Column:
 def _windowed(summed: Callable[[DataFrame], DataFrame], sums: str, span: Column, table: str, *result) -> Aggregation:
     """Combine the ``sums`` of each device within a ``span`` of ``time``, and append the ``result`` to a table.
 
-    ``summed`` gives them by ``device_id`` and ``start``, in microseconds. Each batch also gets a row without a device at
-    the latest time that a timely reading can have, so the watermark follows the arrivals even if no device is sending.
+    ``summed`` gives them by ``device_id`` and ``start``, in microseconds. Each batch also gets a row without a device
+    at the latest time that a timely reading can have, so the watermark follows the arrivals even if no device is
+    sending.
     """
 
     def summarise(batch: DataFrame, output: BatchOutput) -> DataFrame:

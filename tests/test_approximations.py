@@ -106,7 +106,7 @@ def test_a_long_level_ride_with_a_rough_end_is_searched_in_seconds():
 def test_rides_are_not_thinned_again_while_the_total_is_within_its_bound(spark, monkeypatch):
     monkeypatch.setattr(thinning, "MAX_PIECE_READINGS", 8)
     traces = [[0, *[2, -2] * 20, 0], [0, 50] * 60]
-    rows = readings(spark, [(n, time, 20, 0, height) for n, own in enumerate(traces) for time, height in enumerate(own)])
+    rows = readings(spark, [(n, time, 20, 0, h) for n, trace in enumerate(traces) for time, h in enumerate(trace)])
     assert thinning.thin_profiles(rows, piece=8).count() <= 2 * (2 + 120)
     with pytest.raises(RuntimeError, match="twice their fewest"):
         thinning.thin_profiles(rows.where("device_id = 0"), piece=8)

@@ -87,19 +87,22 @@ def test_run_all_then_a_live_job_a_backfill_and_a_query(run, spark, tmp_path, aw
 
 def test_erasing_and_compacting_the_stores_of_the_whole_system_and_going_on(run, spark, tmp_path, capsys):
     def everything() -> str:
-        return str([store.read(table).collect() for store in stores for table in store.tables() if table != "erasure_log"])
+        tables = [store.read(table) for store in stores for table in store.tables() if table != "erasure_log"]
+        return str([table.collect() for table in tables])
 
     (tmp_path / "riders" / "leaver.csv").write_text("Device ID,Cyclist,Threshold Speed\n7070707,Leaver,30\n")
     (tmp_path / "rides" / "leaver.csv").write_text("Device ID,Speed (km/h)\n7070707,31\n7070707,32\n8080808,9\n")
     removals = [(n, at(0), "remove", device, None, None) for n, device in enumerate([7070707, 8080808])]
     frame(spark, removals, THRESHOLD_CHANGES).write.parquet(str(tmp_path / "changes"))
     run("run-all --registry @riders --telemetry @rides --folder @all")
-    stores, traces = [Store(spark, f"{tmp_path}/all/{n}") for n in ("registry", "stream", "zones")], ("7070707", "8080808")
+    stores = [Store(spark, f"{tmp_path}/all/{name}") for name in ("registry", "stream", "zones")]
+    traces = "7070707", "8080808"
     assert all(trace in everything() for trace in traces)
     for store in stores:
         run(f"erase --changes @changes --store {store.root.path}")
     left = everything()
-    assert not any(trace in left for trace in (*traces, "Leaver")) and "zones/items/edition=1 " in capsys.readouterr().out
+    assert not any(trace in left for trace in (*traces, "Leaver"))
+    assert "zones/items/edition=1 " in capsys.readouterr().out
 
     run("compact --store @all/zones")
     (tmp_path / "rides" / "later.csv").write_text("Device ID,Speed (km/h)\n1,44\n")
@@ -109,7 +112,8 @@ def test_erasing_and_compacting_the_stores_of_the_whole_system_and_going_on(run,
 
 
 def test_ingest_then_infer_a_table_and_repair_metrics(run, spark, tmp_path, capsys):
-    run("ingest --registry-files @riders --telemetry-files @rides --registry @registry --stream @stream --checkpoint @ck")
+    folders = "--registry-files @riders --telemetry-files @rides"
+    run(f"ingest {folders} --registry @registry --stream @stream --checkpoint @checkpoint")
     run("infer-table --records @stream --store @typed")
     assert "Speed (km/h): string" in capsys.readouterr().out
     run("live rider-metrics --input @stream --thresholds @registry --store @metrics --checkpoint @live")

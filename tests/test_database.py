@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sqlite3
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,8 +74,8 @@ def test_the_consumer_sees_rows_inserted_between_batches(spark, database, inbox,
 
 
 def test_the_database_refuses_single_files_by_rules_that_the_loader_does_not_know(spark, connector):
-    columns = "upload_id BIGINT, device_id BIGINT UNIQUE, cyclist TEXT CHECK (length(cyclist) < 10), threshold_speed INT"
-    connector.execute(f"CREATE TABLE riders ({columns}, CHECK (threshold_speed > 0))")
+    columns = "upload_id BIGINT, device_id BIGINT UNIQUE, cyclist TEXT, threshold_speed INT"
+    connector.execute(f"CREATE TABLE riders ({columns}, CHECK (threshold_speed > 0 AND length(cyclist) < 10))")
     bodies = ["1,Ada,30", "2,Bo,30\n3,Cy,0", "2,Di,30", "4,Ed,30\n1,Again,30", "5,Far Too Long,30", "6,Flo,x", ""]
     bodies += ["4,Gil,30"]
     files = uploads(spark, [HEADER + body for body in bodies])
@@ -91,13 +92,13 @@ def test_files_commit_on_several_connections_and_refusals_cost_the_driver_nothin
     connector.execute("CREATE TABLE visits (connection BIGINT)")
     # Each connection draws a number, and notes it with every row that it commits.
     noting = "CREATE TEMP TRIGGER note AFTER INSERT ON riders BEGIN INSERT INTO visits SELECT * FROM me; END"
-    watched = replace(connector, setup=[*connector.setup, "CREATE TEMP TABLE me AS SELECT random()", noting], connections=4)
-    connect, opened_here = sqlite3.connect, []
-    monkeypatch.setattr(sqlite3, "connect", lambda *target, **options: opened_here.append(1) or connect(*target, **options))
+    setup = [*connector.setup, "CREATE TEMP TABLE me AS SELECT random()", noting]
+    watched = replace(connector, setup=setup, connections=4)
+    monkeypatch.setattr(sqlite3, "connect", Mock(wraps=sqlite3.connect))
 
     files = uploads(spark, [HEADER + f"{n},Ada,30\n{n if n % 3 else ''},Bo,30" for n in range(1, 901)])
     statuses = load_into_database(files, watched, "riders")
-    assert len(opened_here) == 4
+    assert sqlite3.connect.call_count == 4
     refused = statuses.where(F.col("body").contains("NOT NULL constraint failed: riders.device_id"))
     assert rows_of(refused, "upload_id", "outcome") == [(n, "refused") for n in range(3, 901, 3)]
     assert connector.execute("SELECT COUNT(*), COUNT(DISTINCT connection) FROM visits") == [(1200, 4)]
@@ -105,7 +106,8 @@ def test_files_commit_on_several_connections_and_refusals_cost_the_driver_nothin
 
 def test_a_load_that_breaks_off_is_finished_without_inserting_anything_twice(spark, connector):
     connector.execute("CREATE TABLE numbers (n BIGINT)")
-    outage = "CREATE TEMP TRIGGER outage BEFORE INSERT ON numbers WHEN NEW.n = 7 BEGIN SELECT json('made-up fault'); END"
+    # A made-up fault that is no refusal.
+    outage = "CREATE TEMP TRIGGER outage BEFORE INSERT ON numbers WHEN NEW.n = 7 BEGIN SELECT json('{'); END"
     rows = spark.range(10).selectExpr("id DIV 2 AS unit", "id AS n")
     with pytest.raises(Exception, match="malformed JSON"):
         insert_by_unit(rows, replace(connector, setup=[outage]), "numbers", "unit", "first load")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
 from paceline.functions.clock import MINUTE
 from paceline.schemas import READINGS
 from paceline.session import materialise
+from paceline.sinks.store import Store
 from paceline.streaming import alerts, rider_metrics, windows
 from paceline.streaming.arrivals import refused_uploads
 from paceline.streaming.event_time import UNTIMELY
@@ -60,6 +64,26 @@ def test_a_reading_at_the_very_horizon_still_joins_its_ride(spark, inbox, job):
     assert rows_of(job.store.read(windows.RIDES), "started_at", "ended_at") == [(at(0), at(300))]
 
 
+def test_a_job_that_keeps_running_closes_windows_as_the_clock_moves(spark, inbox, job):
+    def wait_for(count: int) -> list[tuple]:
+        deadline, reader = time.monotonic() + 180, Store(spark, job.store.root.path)
+        while len(found := rows_of(reader.read(windows.RIDES, "started_at timestamp_ntz"))) < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.5)
+        return found
+
+    stream = inbox.land(readings(spark, [(1, 0, 20, 100, 0), (1, 2000, 20, 100, 0)]))
+    with ThreadPoolExecutor() as threads:
+        running = threads.submit(windows.track_rides, stream, replace(job, interval="1 second"))
+        try:
+            assert wait_for(1) == [(at(0),)]
+            inbox.heartbeat(at(9000))
+            assert wait_for(2) == [(at(0),), (at(2000),)]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_batch_of_rider_metrics_takes_four_actions(spark, inbox, job):
     def last_action() -> int:
         spark._jsc.sc().listenerBus().waitUntilEmpty()

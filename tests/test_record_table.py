@@ -95,4 +95,5 @@ def test_a_new_field_can_be_queried_as_a_typed_column(spark, store):
     schema = write_record_table(records(spark, payloads), store)
     assert schema.simpleString() == "struct<data:struct<Cadence:bigint,gps:struct<lat:double>,laps:array<bigint>>>"
     columns = "sequence_number", "fields.data.Cadence", "fields.data.gps.lat", "unreadable_payload"
-    assert rows_of(store.read(RECORD_TABLE), *columns) == [(1, 90, None, None), (2, None, 1.5, None), (3, None, None, "broken")]
+    expected = [(1, 90, None, None), (2, None, 1.5, None), (3, None, None, "broken")]
+    assert rows_of(store.read(RECORD_TABLE), *columns) == expected

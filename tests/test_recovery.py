@@ -16,6 +16,7 @@ from paceline.sinks.outbox import MILESTONES
 from paceline.streaming import alerts, arrivals, consumer, resends, rider_metrics, windows
 from paceline.streaming.job import StreamJob
 from paceline.streaming.live_thresholds import CLASSIFIED_READINGS, classify_live
+from tests.building import rows_of
 from tests.comparing import assert_same_table, run_sql
 from tests.streams import crashing
 
@@ -72,7 +73,8 @@ def test_jobs_that_follow_event_time(tables, job, feed, assert_stored, query):
 
 
 def test_sessions_when_the_aggregation_itself_crashes(job, feed, assert_stored):
-    feed("readings", ["arrived_at", "reading_id"], lambda stream: windows.track_rides(stream, job), close=True, spared=1)
+    order = ["arrived_at", "reading_id"]
+    feed("readings", order, lambda stream: windows.track_rides(stream, job), close=True, spared=1)
     assert_stored(windows.RIDES, "stream_ride_sessions")
 
 
