@@ -49,8 +49,11 @@ def test_removed_bytes(spark, smallest_dir):
     assert ((found.n_spans > 0) == (found.n_removed > 0)).all()
 
 
-def test_archived_pages(spark, data_dir):
-    pages, found = table(data_dir, "pages"), result(spark, queries.archive_round_trip, data_dir)
+def test_archived_pages_with_copies(spark, data_dir, tmp_path):
+    pages = table(data_dir, "pages")
+    pages = pd.concat([pages, pages[::3], pages[::5]], ignore_index=True).rename_axis("page_id")
+    pages.reset_index().to_parquet(tmp_path / "pages.parquet")
+    found = result(spark, queries.archive_round_trip, str(tmp_path))
     assert found.index.equals(pages.index)
     assert found.payload_digest.tolist() == [hashlib.sha1(page.encode()).hexdigest() for page in pages.html]
     originals = pages.reset_index().groupby("html").page_id.max()[pages.html].to_numpy()
