@@ -25,7 +25,7 @@ from paceline.sinks.outbox import MILESTONES, TOTALS
 from paceline.sinks.store import Store
 from paceline.sinks.transactions import connector_from_settings
 from paceline.sources.database import Database, DeviceTable
-from paceline.sources.files import UPLOAD_FORMATS, LandingFolder, read_uploads, stream_uploads
+from paceline.sources.files import LandingFolder
 from paceline.sources.tables import BATCH_BYTES, Stream, read_parquet, stream_parquet
 from paceline.streaming import alerts, arrivals, consumer, live_thresholds, resends, rider_metrics, windows
 from paceline.streaming.end_to_end import run_system
@@ -34,6 +34,7 @@ from paceline.streaming.landing import ingest
 from paceline.streaming.metric_repair import repair_metrics
 
 DATABASE_PREFIX = "database:"
+UPLOAD_FORMATS = ("csv", "parquet")
 
 # Live jobs: the function, the layout of its input stream, and the side tables it takes after that.
 LIVE_JOBS = {
@@ -95,17 +96,17 @@ def _files(spark: SparkSession, location: str, file_format: str) -> DataFrame:
     """Real files are read as lines, so that they may have any size."""
     if file_format == "csv":
         return LandingFolder(spark, location).lines()
-    return read_uploads(spark, location, file_format)
+    return read_parquet(spark, location, schemas.UPLOADS)
 
 
 def _load_registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    files = _files(spark, args.uploads, args.format)
     if args.target.startswith(DATABASE_PREFIX):
-        uploads, table = read_uploads(spark, args.uploads, args.format), args.target.removeprefix(DATABASE_PREFIX)
-        return load_into_database(uploads, connector_from_settings(spark), table)
+        return load_into_database(files, connector_from_settings(spark), args.target.removeprefix(DATABASE_PREFIX))
     registry = Store(spark, args.target)
     if args.start_from:
         registry.seed(THRESHOLD_TABLE, _thresholds(spark, args.start_from)())
-    load_uploads(_files(spark, args.uploads, args.format), registry)
+    load_uploads(files, registry)
     return registry.read(LOAD_STATUS).orderBy(F.desc("status_code"))
 
 
@@ -137,10 +138,10 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.kind == "telemetry" and args.format == "csv":
+    if args.format == "csv":
         files = LandingFolder(spark, args.uploads).stream(args.batch_bytes)
     else:
-        files = stream_uploads(spark, args.uploads, args.format, args.batch_bytes)
+        files = stream_parquet(spark, args.uploads, schemas.UPLOADS, args.batch_bytes)
     act = {"telemetry": arrivals.publish_on_arrival, "registry": arrivals.register_on_arrival}[args.kind]
     act(files, _job(spark, args))
 

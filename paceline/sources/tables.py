@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from paceline.filesystem import Location
 from paceline.schemas import TABLES
 
-# Bounds a micro-batch, so that a long backlog is worked off in steps that each get committed.
+# Bounds a micro-batch, so that a long backlog is worked off in steps that each get stored.
 BATCH_BYTES = 64 << 30
 
 

@@ -10,7 +10,7 @@ from paceline.sinks.store import BatchOutput
 from paceline.sources.replay import replay
 from paceline.sources.tables import Stream, Tables
 from paceline.streaming.event_time import advance_clock, without_earlier_copies
-from paceline.streaming.job import CurrentTable, StreamJob
+from paceline.streaming.job import CurrentTable, StreamJob, current_for
 
 CLASSIFIED_READINGS = "classified"
 _CLASSIFIED_SCHEMA = f"reading_id bigint, {CLASSIFIED}"
@@ -22,7 +22,8 @@ def classify_live(readings: Stream, thresholds: CurrentTable, changes: CurrentTa
     def handle(batch: DataFrame, output: BatchOutput) -> None:
         advance_clock(output, batch)
         fresh = without_earlier_copies(output, batch, batch)
-        output.append(CLASSIFIED_READINGS, classify_as_of(fresh, thresholds(), changes(), at="arrived_at"))
+        registered = current_for(thresholds, lambda: batch)
+        output.append(CLASSIFIED_READINGS, classify_as_of(fresh, registered, changes(), at="arrived_at"))
 
     job.run(readings, handle)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from paceline.cli import main
-from paceline.plans.ingest.publish import RECEIPTS, RECORDS, publish
+from paceline.plans.ingest.publish import RECEIPTS, RECORDS
 from paceline.schemas import BYTE_ORDER_MARK, TEXT_COLUMNS, THRESHOLD_CHANGES
 from paceline.session import temporary_settings
 from paceline.sinks.store import Store
-from paceline.sources.files import read_uploads
+from paceline.sinks.transactions import MODULE_SETTING, TARGET_SETTING, Connector
 from tests.building import at, frame, rows_of
 
 TELEMETRY = BYTE_ORDER_MARK + "Device ID,Speed (km/h),Power (watts),Elevation (m)\r\n"
@@ -61,10 +61,29 @@ def test_watching_publishes_each_landed_file_once(run, spark, tmp_path):
     assert rows_of(Store(spark, str(tmp_path / "stream")).read(RECEIPTS), "published", "skipped") == [(1, 0), (3, 1)]
 
 
+def test_watching_the_registry_refuses_a_second_registration(run, spark, tmp_path):
+    watch = "watch registry --uploads @riders --store @registry --checkpoint @checkpoint"
+    (tmp_path / "riders" / "empty.csv").write_text("")
+    run(watch)
+    (tmp_path / "riders" / "again.csv").write_text("Threshold Speed,Cyclist,Device ID\n20,New,2\n20,Again,1\n")
+    run(watch)
+    registry = Store(spark, str(tmp_path / "registry"))
+    outcomes = rows_of(registry.read("upload_outcomes"), "outcome", "rows_inserted")
+    assert outcomes == [("conflict", 0), ("loaded", 0), ("loaded", 1)]
+    assert rows_of(registry.read("thresholds"), "cyclist", "line_no") == [("Åda", 2)]
+
+
+def test_real_files_are_loaded_into_the_database_of_the_settings(run, spark, tmp_path):
+    target = str(tmp_path / "riders.db")
+    with temporary_settings(spark, {MODULE_SETTING: "sqlite3", TARGET_SETTING: target}):
+        run("load-registry --uploads @riders --target database:riders")
+    assert Connector("sqlite3", target).execute("SELECT * FROM riders") == [(1, "Åda", 30)]
+
+
 def test_a_file_split_among_tasks_gives_the_same_records(run, spark, tmp_path, at_scale):
     rows = [" , ,," if n % 50 == 7 else f'{n},"{n % 9},5",,{n}' for n in range(3000)]
     (tmp_path / "rides" / "long.csv").write_text(TELEMETRY + "\r\n".join(rows), encoding="utf-8", newline="")
-    publish(read_uploads(spark, str(tmp_path / "rides")), Store(spark, str(tmp_path / "whole")))
+    run("publish --uploads @rides --store @whole")
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
         run("publish --uploads @rides --store @split")
     whole, split = (Store(spark, str(tmp_path / name)) for name in ("whole", "split"))

@@ -84,17 +84,19 @@ def test_a_job_that_keeps_running_closes_windows_as_the_clock_moves(spark, inbox
                 query.stop()
 
 
-def test_a_batch_of_rider_metrics_takes_four_actions(spark, inbox, job):
-    def last_action() -> int:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return spark._jsparkSession.sharedState().statusStore().executionsList().last().executionId()
-
-    registry = materialise(thresholds(spark, [(1, "Ada", 30)]))
+def test_a_batch_of_rider_metrics_takes_four_writes_and_no_other_action(spark, inbox, job, monkeypatch):
+    def noted(name: str, action):
+        return lambda *arguments, **options: actions.append(name) or action(*arguments, **options)
+
+    registry, actions = materialise(thresholds(spark, [(1, "Ada", 30)])), []
+    for owner, names in {type(registry.write): ["parquet"], type(registry): ["collect", "count", "isEmpty"]}.items():
+        for name in names:
+            monkeypatch.setattr(owner, name, noted(name, getattr(owner, name)))
     for first in (1, 1000):
         stream = inbox.land(records(spark, [payload(first + n, "1", "30") for n in range(5)], first))
-        before = last_action()
+        actions.clear()
         rider_metrics.track_rider_metrics(stream, lambda: registry, job)
-    assert last_action() - before == 1 + 4, "the micro-batch itself; arrivals, metrics, last readings and progress"
+    assert actions == ["parquet"] * 4, "arrivals, metrics, last readings and progress"
     assert rider_metrics.METRICS.read(job.store).count() == 5
 
 
