@@ -1,8 +1,8 @@
 """BM25 search in whole numbers, on an index that is stratified by document length.
 
 BM25 sees a document's length only through its normaliser ``m``. The index groups the documents of equal ``m`` into a
-*stratum*, and within it the postings of a term into *runs* of equal term frequency. All postings of a run then have
-the same impact, which is computed once, and a term's first run bounds what the term can add in that stratum.
+*stratum*, and within it the postings of a term into *runs* of equal term frequency. An impact then depends on the
+frequency alone and is computed once for each, and a term's first run bounds what the term can add in that stratum.
 
 A stratum is stored as *segments* of bounded size, so the commonest length is no burden to one task. Queries go to the
 segments in blocks. For each query a task visits its segments by falling bound, and stops at the first that cannot
@@ -170,8 +170,8 @@ class OpenSegment:
         self.first_posting = np.cumsum(self.sizes) - self.sizes
         self.postings = postings[ranges_from((np.cumsum(sizes) - sizes)[kept], self.sizes)]
 
-        tfs = tfs[kept].astype(np.int64)
-        self.impacts = 1_000_000_000 * tfs // (1000 * tfs + SATURATION * segment["m"][0].as_py())
+        tfs, of_run = np.unique(tfs[kept].astype(np.int64), return_inverse=True)
+        self.impacts = (1_000_000_000 * tfs // (1000 * tfs + SATURATION * segment["m"][0].as_py()))[of_run]
         highest = np.where(self.runs > 0, np.append(self.impacts, 0)[self.first_run], 0)
         self.bounds = sums_by_text(block.weights * highest[block.numbers], block.bounds)
 
