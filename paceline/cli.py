@@ -20,12 +20,13 @@ from paceline.plans.zones.daily import DAILY_TOTALS
 from paceline.plans.zones.labelling import backfill
 from paceline.session import build_session, scratch_scope
 from paceline.sinks.external import deliver_messages, put_items
-from paceline.sinks.keyed import ZONE_ITEMS
+from paceline.sinks.keyed import ZONE_ITEMS, compact_table
 from paceline.sinks.outbox import MILESTONES, TOTALS
 from paceline.sinks.store import Store
 from paceline.sinks.transactions import connector_from_settings
 from paceline.sources.database import Database, DeviceTable
 from paceline.sources.files import LandingFolder
+from paceline.sources.stores import follow
 from paceline.sources.tables import BATCH_BYTES, Stream, read_parquet, stream_parquet
 from paceline.streaming import alerts, arrivals, consumer, live_thresholds, resends, rider_metrics, windows
 from paceline.streaming.end_to_end import run_system
@@ -84,7 +85,7 @@ def _stream(spark: SparkSession, location: str, schema: str, limit: int | None,
     """The same as a stream. With a ``limit`` on the bytes of a batch, a store is read one published batch at a time."""
     store = Store(spark, location)
     if store.last_batch():
-        return store.follow(RECORDS, schema, one_at_a_time=bool(limit))
+        return follow(store, RECORDS, schema, one_at_a_time=bool(limit))
     return stream_parquet(spark, location, schema, limit or default)
 
 
@@ -124,10 +125,7 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
     for table in store.tables():
-        if table in _KEYED_TABLES:
-            _KEYED_TABLES[table].compact(store)
-        else:
-            store.compact(table)
+        compact_table(store, _KEYED_TABLES.get(table, table))
     for path in store.leftovers():
         print(f"No table uses {path} any more. It can be deleted.")
 

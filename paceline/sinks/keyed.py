@@ -61,6 +61,14 @@ class KeyedTable:
         return best_per_key(versions, list(key), [*self.rank, BATCH])
 
 
+def compact_table(store: Store, table: KeyedTable | str) -> None:
+    """Rewrite a keyed table, or a plain one by its name, into few, large files."""
+    if isinstance(table, KeyedTable):
+        table.compact(store)
+    elif store.has(table):
+        store.compact(table)
+
+
 # The store of classified readings. Items that came from no stream record have a null sequence number.
 ZONE_ITEMS = KeyedTable(
     "items",

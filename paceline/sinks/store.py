@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from paceline.filesystem import Location
 from paceline.session import workspace
-from paceline.sources.tables import Feed, as_struct, empty_table, single_row
+from paceline.sources.tables import as_struct, empty_table, single_row
 
 # Partition column by which tables may be divided further.
 DAY = "day"
@@ -30,9 +30,11 @@ BATCH = "batch"
 # Rows that are rewritten keep the number of their first batch in this column, so that they do not look new.
 WRITTEN_IN = "written_in"
 
-_PROGRESS = "progress"
+PROGRESS = "progress"
 _PROGRESS_SCHEMA = "number int, counters map<string, long>"
 _UNFINISHED = "_unfinished"
+# So few batches are read without listing the files of all others.
+_LISTED_BATCHES = 100
 
 
 class Store:
@@ -55,7 +57,7 @@ class Store:
         """The number of the last finished batch; 0 if there is none."""
         step = 1
         while step:
-            if (self.root / f"{_PROGRESS}/batch={self._last + step}").matches("*.parquet"):
+            if (self.root / f"{PROGRESS}/batch={self._last + step}").matches("*.parquet"):
                 self._last, step = self._last + step, 2 * step
             else:
                 step //= 2
@@ -65,12 +67,12 @@ class Store:
         """The positions and clocks that the last batch left for the next."""
         last = self.last_batch()
         if last not in self._counters:
-            progress = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.root.path}/{_PROGRESS}/batch={last}")
+            progress = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.root.path}/{PROGRESS}/batch={last}")
             self._counters = {last: progress.first().counters}
         return dict(self._counters[last])
 
     def tables(self) -> list[str]:
-        return [name for name in self.root.children() if name not in (_PROGRESS, _UNFINISHED) and self.has(name)]
+        return [name for name in self.root.children() if name not in (PROGRESS, _UNFINISHED) and self.has(name)]
 
     def has(self, table: str) -> bool:
         return bool(self._editions(table))
@@ -89,36 +91,22 @@ class Store:
         fields, editions = list(as_struct(schema or StructType())), self._editions(table)
         if not editions and not fields:
             raise KeyError(f"{self.root.path} has no table {table!r}")
-        if not editions:
-            return empty_table(self.spark, StructType(fields).add(BATCH, "long"))
-        folder = f"{self.root.path}/{table}/edition={editions[-1]}"
-        if further or not fields:
+        # Only the batch that began an edition holds rows of earlier ones.
+        wanted, edition = range(1, self._last + 1) if numbers is None else numbers, max(editions, default=0)
+        folder = self.root / f"{table}/edition={edition}"
+        paths = [folder.path] if editions else []
+        if numbers is not None and len(numbers) <= _LISTED_BATCHES:
+            names = ",".join(str(number) for number in {*numbers, max(edition, numbers.start)})
+            paths = [partition.path for partition in folder.matches(f"batch={{{names}}}")]
+        if paths and (further or not fields):
             known = [BATCH, WRITTEN_IN, *(field.name for field in fields)]
-            fields += [field for field in self._stored_schema(folder) if field.name not in known]
+            fields += [field for field in self._stored_schema(folder.path) if field.name not in known]
         stored = StructType(list(fields)).add(WRITTEN_IN, "long").add(BATCH, "long")
-        rows = self.spark.read.schema(stored).parquet(folder)
-        first, last = (1, self._last) if numbers is None else (numbers.start, numbers.stop - 1)
-        # Only the batch that began an edition holds rows of earlier ones.
-        rows = rows.where(F.col(BATCH).between(first, max(last, editions[-1])))
+        reader = self.spark.read.schema(stored).option("basePath", folder.path)
+        rows = reader.parquet(*paths) if paths else empty_table(self.spark, stored)
+        rows = rows.where(F.col(BATCH).between(wanted.start, max(wanted.stop - 1, edition)))
         rows = rows.select(*[f"`{field.name}`" for field in fields], F.coalesce(WRITTEN_IN, BATCH).alias(BATCH))
-        return rows if numbers is None else rows.where(F.col(BATCH).between(first, last))
-
-    def follow(self, table: str, schema: str, one_at_a_time: bool = False) -> Feed:
-        """A table as another job's input. Spark streams ``progress``, so each finished batch comes exactly once."""
-
-        def rows_of(finished: DataFrame) -> DataFrame:
-            first, last = finished.agg(F.min("number"), F.max("number")).first()
-            return self.read_batches(table, schema, numbers=range(first, last + 1)).drop(BATCH)
-
-        limit = {"maxFilesPerTrigger": 1} if one_at_a_time else {}
-        reader = self.spark.readStream.schema(_PROGRESS_SCHEMA).options(**limit)
-        return Feed(reader.parquet(f"{self.root.path}/{_PROGRESS}/batch=*"), rows_of)
-
-    def stream(self, table: str, schema: str | StructType) -> DataFrame:
-        """A table's files as a plain stream, for the store's own job to read between its batches."""
-        reader = self.spark.readStream.schema(StructType(list(as_struct(schema))).add(WRITTEN_IN, "long"))
-        rows = reader.parquet(f"{self.root.path}/{table}/edition=*/batch=*")
-        return rows.where(F.col(WRITTEN_IN).isNull()).drop(WRITTEN_IN)
+        return rows if numbers is None else rows.where(F.col(BATCH).between(numbers.start, numbers.stop - 1))
 
     @contextmanager
     def next_batch(self) -> Iterator[BatchOutput]:
@@ -179,7 +167,7 @@ class Store:
 
     def _clear_the_way(self, number: int) -> None:
         """An earlier attempt at this batch is overwritten. If another run made it, its files are kept aside."""
-        for pattern in (f"*/edition={number}", f"*/edition=*/batch={number}", f"{_PROGRESS}/batch={number}"):
+        for pattern in (f"*/edition={number}", f"*/edition=*/batch={number}", f"{PROGRESS}/batch={number}"):
             for attempt in self.root.matches(pattern):
                 if not self._remove_if_own(attempt):
                     attempt.rename_to(self.root / f"{_UNFINISHED}/{number}-{uuid.uuid4().hex}")
@@ -219,7 +207,7 @@ class BatchOutput:
     def finish(self) -> None:
         counters = F.create_map(*[F.lit(part) for entry in self.counters.items() for part in entry])
         row = single_row(self.store.spark, number=self.number, counters=counters.cast("map<string, long>"))
-        row.write.parquet(f"{self.store.root.path}/{_PROGRESS}/batch={self.number}")
+        row.write.parquet(f"{self.store.root.path}/{PROGRESS}/batch={self.number}")
 
     def _write(self, table: str, edition: int, rows: DataFrame, by_day: bool) -> DataFrame:
         partition = self.store.root / f"{table}/edition={edition}/batch={self.number}"

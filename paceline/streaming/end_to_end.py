@@ -10,6 +10,7 @@ from paceline.schemas import CLASSIFIED_COLUMNS, STREAM_RECORDS
 from paceline.session import workspace
 from paceline.sinks.keyed import ZONE_ITEMS
 from paceline.sinks.store import Store
+from paceline.sources.stores import follow
 from paceline.sources.tables import Tables
 from paceline.streaming.consumer import consume
 from paceline.streaming.job import StreamJob
@@ -34,7 +35,7 @@ def run_system(
         registry.seed(THRESHOLD_TABLE, thresholds)
     load_uploads(registry_uploads, registry)
     publish(telemetry_uploads, stream, producer)
-    consume(stream.follow(RECORDS, STREAM_RECORDS), lambda: read_thresholds(registry), consumer)
+    consume(follow(stream, RECORDS, STREAM_RECORDS), lambda: read_thresholds(registry), consumer)
     return consumer.store
 
 

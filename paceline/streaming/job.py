@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paceline.filesystem import Location
 from paceline.session import scratch_scope, workspace
-from paceline.sinks.keyed import KeyedTable
+from paceline.sinks.keyed import KeyedTable, compact_table
 from paceline.sinks.store import BatchOutput, Store
 from paceline.sources.database import DeviceTable
+from paceline.sources.stores import stream_between_batches
 from paceline.sources.tables import Feed, Stream
 
 # Gives a side table as it stands now. Jobs call it for every batch, so edits take effect without a restart.
@@ -47,8 +48,8 @@ class Aggregation:
 class StreamJob:
     """Where a streaming job keeps its tables and its checkpoint, and for how long it runs.
 
-    With an ``interval`` such as ``"3 seconds"`` it runs until it is stopped; without, until it has caught up. Tables
-    with a row per device are compacted after every ``compact_every`` batches.
+    With an ``interval`` such as ``"3 seconds"`` it runs until it is stopped; without, until it has caught up. The
+    tables that it reads for every batch are compacted after every ``compact_every`` batches.
     """
 
     store: Store
@@ -68,23 +69,25 @@ class StreamJob:
     def has_started(self) -> bool:
         return Location(self.store.spark, self.checkpoint).exists()
 
-    def run(self, stream: Stream, handle: Handler, compact: Sequence[KeyedTable] = ()) -> None:
+    def run(self, stream: Stream, handle: Handler, compact: Sequence[KeyedTable | str] = ()) -> None:
         """Give each micro-batch to ``handle``, which writes the store's next batch. Any error in it ends the run."""
 
         def tidy_up(batch_id: int) -> None:
             for table in compact if (batch_id + 1) % self.compact_every == 0 else ():
-                table.compact(self.store)
+                compact_table(self.store, table)
 
         self._run(stream, handle, tidy_up)
 
     def run_aggregation(self, stream: Stream, steps: Aggregation) -> None:
         """Sum up each micro-batch, and let the aggregation, which has a checkpoint of its own, catch up after it."""
+        if self.store.has(BATCH_SUMS) and not self.has_started():
+            raise ValueError(f"The job's state is not in {self.checkpoint}. A new checkpoint needs a new store.")
 
         def summarise(batch: DataFrame, output: BatchOutput) -> None:
             output.replace(BATCH_SUMS, steps.summarise(batch, output))
 
         def aggregate(_: int) -> None:
-            results = steps.aggregate(self.store.stream(BATCH_SUMS, steps.schema))
+            results = steps.aggregate(stream_between_batches(self.store, BATCH_SUMS, steps.schema))
             StreamJob(self.store, f"{self.checkpoint}/aggregation")._run(results, steps.publish, mode=steps.output_mode)
 
         self._run(stream, summarise, aggregate)

@@ -64,6 +64,13 @@ def test_a_reading_at_the_very_horizon_still_joins_its_ride(spark, inbox, job):
     assert rows_of(job.store.read(windows.RIDES), "started_at", "ended_at") == [(at(0), at(300))]
 
 
+def test_a_job_with_state_refuses_to_go_on_without_its_checkpoint(spark, inbox, job, tmp_path):
+    stream = inbox.land(readings(spark, [(1, 0, 20, 100, 0)]))
+    windows.track_rides(stream, job)
+    with pytest.raises(ValueError, match="needs a new store"):
+        windows.track_rides(stream, replace(job, checkpoint=str(tmp_path / "other")))
+
+
 def test_a_job_that_keeps_running_closes_windows_as_the_clock_moves(spark, inbox, job):
     def wait_for(count: int) -> list[tuple]:
         deadline, reader = time.monotonic() + 180, Store(spark, job.store.root.path)

@@ -17,6 +17,7 @@ from paceline.session import materialise, scratch_scope, shared_folder, temporar
 from paceline.sinks.keyed import KeyedTable
 from paceline.sinks.outbox import MILESTONES, count_written
 from paceline.sinks.store import Store
+from paceline.sources.stores import follow
 from paceline.streaming.job import StreamJob
 from tests.building import START, frame, rows_of
 from tests.comparing import plan_of
@@ -114,7 +115,7 @@ def test_a_follower_gets_each_finished_batch_once_whatever_is_rewritten(spark, s
             output.append("log", numbers(spark, *values))
 
     def followed() -> list[int]:
-        job.run(store.follow("log", "n bigint", one_at_a_time=True), lambda rows, output: output.append("seen", rows))
+        job.run(follow(store, "log", "n bigint", one_at_a_time=True), lambda rows, output: output.append("seen", rows))
         return [value for (value,) in rows_of(job.store.read("seen"))]
 
     write(1)
