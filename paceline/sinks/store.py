@@ -91,8 +91,9 @@ class Store:
         fields, editions = list(as_struct(schema or StructType())), self._editions(table)
         if not editions and not fields:
             raise KeyError(f"{self.root.path} has no table {table!r}")
+        wanted = range(1, self._last + 1) if numbers is None else numbers
         # Only the batch that began an edition holds rows of earlier ones.
-        wanted, edition = range(1, self._last + 1) if numbers is None else numbers, max(editions, default=0)
+        edition = max(editions, default=0)
         folder = self.root / f"{table}/edition={edition}"
         paths = [folder.path] if editions else []
         if numbers is not None and len(numbers) <= _LISTED_BATCHES:
@@ -114,7 +115,7 @@ class Store:
         output = BatchOutput(self, self.last_batch() + 1, self.counters())
         self._clear_the_way(output.number)
         yield output
-        if output.tables or output.counters != self.counters():
+        if output.written or output.counters != self.counters():
             output.finish()
             self._counters = {output.number: dict(output.counters)}
             # A reader may still be busy with the edition before.
@@ -181,7 +182,7 @@ class BatchOutput:
 
     def __init__(self, store: Store, number: int, counters: dict[str, int]):
         self.store, self.number, self.counters = store, number, counters
-        self.tables: list[str] = []
+        self.written: dict[str, list[str]] = {}
         self.replaced: list[str] = []
 
     def append(self, table: str, rows: DataFrame, by_day: bool = False) -> DataFrame:
@@ -205,16 +206,20 @@ class BatchOutput:
         return self.replace(table, rows.hint("rebalance", *layout), by_day)
 
     def finish(self) -> None:
+        present = self.store.root.matches(f"*/edition=*/batch={self.number}")
+        if {partition.path: partition.children() for partition in present} != self.written:
+            self.store._own -= self.written.keys()
+            raise FileExistsError(f"Another job is writing to {self.store.root.path}.")
         counters = F.create_map(*[F.lit(part) for entry in self.counters.items() for part in entry])
         row = single_row(self.store.spark, number=self.number, counters=counters.cast("map<string, long>"))
         row.write.parquet(f"{self.store.root.path}/{PROGRESS}/batch={self.number}")
 
     def _write(self, table: str, edition: int, rows: DataFrame, by_day: bool) -> DataFrame:
         partition = self.store.root / f"{table}/edition={edition}/batch={self.number}"
-        if partition.exists():
-            raise FileExistsError(f"{partition.path} is there already. Is another job writing to this store?")
-        self.tables.append(table)
+        if partition.exists() or self.store.last_batch() >= self.number:
+            raise FileExistsError(f"Another job is writing to {self.store.root.path}.")
         self.store._own.add(partition.path)
         rows.write.parquet(partition.path, partitionBy=DAY if by_day else None)
+        self.written[partition.path] = partition.children()
         written = rows.sparkSession.read.schema(rows.schema).parquet(partition.path)
         return written.select(*[f"`{name}`" for name in rows.columns])

@@ -7,7 +7,6 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -62,12 +61,20 @@ def test_a_reader_keeps_the_table_it_started_with(spark, store):
 
 
 def test_the_slower_of_two_writers_fails(spark, store):
-    with pytest.raises(AnalysisException, match="already exists"), store.next_batch() as slower:
+    with pytest.raises(FileExistsError), store.next_batch() as slower:
         slower.append("a", numbers(spark, 1))
         Store(spark, store.root.path).seed("a", numbers(spark, 2))
     assert rows_of(store.read("a")) == [(2,)]
 
 
+def test_a_writer_that_another_has_pushed_aside_fails_and_does_not_lose_its_rows_silently(spark, store):
+    with pytest.raises(FileExistsError), store.next_batch() as first:
+        first.append("a", numbers(spark, 1))
+        with Store(spark, store.root.path).next_batch():
+            pass
+    assert store.last_batch() == 0
+
+
 def test_a_new_reader_finds_the_latest_of_many_commits(spark, store):
     for count in range(1, 12):
         with store.next_batch() as output:
