@@ -30,6 +30,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def modified_millis(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
