@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from paceline.session import shuffle_partitions
 
@@ -105,6 +106,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
+def _hashable_columns(rows: DataFrame) -> Iterator[Column | str]:
+    """Spark hashes no maps or variants, so a column that holds any stands in as its text."""
+    for field in rows.schema:
+        name = "`" + field.name.replace("`", "``") + "`"
+        yield name if _is_hashable(field.dataType) else F.col(name).cast("string")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], heavy: Mapping[object, int], how: str = "inner"
 ) -> DataFrame:
@@ -119,7 +135,7 @@ def salted_join(
         shares = [math.ceil(all_salts * count / heavy_rows) for count in heavy.values()]
         own_salts = F.map_from_arrays(F.lit(list(heavy)), F.lit(shares))[key]
         salts = F.when(key.isin(*heavy), own_salts).otherwise(salts)
-    dealt = F.pmod(F.hash(*rows.columns), F.when(key.isNull(), all_salts).otherwise(salts))
+    dealt = F.pmod(F.hash(*_hashable_columns(rows)), F.when(key.isNull(), all_salts).otherwise(salts))
     copies = F.explode(F.sequence(F.lit(0), salts - 1))
     return rows.withColumn(_SALT, dealt).join(table.withColumn(_SALT, copies), [*on, _SALT], how).drop(_SALT)
 

@@ -78,6 +78,15 @@ def test_salted_lookup_spreads_a_heavy_key(spark, at_scale):
     assert max(tasks.values()) < 4200 / 4
 
 
+@pytest.mark.parametrize("other", ["map('n', id)", "struct(array(map('n', id)))", "parse_json(string(id))", "id"])
+def test_salted_lookup_spreads_rows_whatever_the_types_and_names_of_their_columns(spark, at_scale, other):
+    rows = spark.range(4000).selectExpr("1L AS key", f"{other} AS `odd.name`")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, frame(spark, [(1, "a")], "key bigint, name string"), "key")
+        tasks = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 4000 and max(tasks.values()) < 4000 / 4
+
+
 def test_a_large_key_is_heavy_only_if_it_outweighs_a_partition(spark):
     size = DEFAULT_HEAVY_ROWS + 1
     even = spark.range(20 * size).select((F.col("id") % 20).alias("key"))
