@@ -3,23 +3,30 @@
 Spark's JDBC writer commits whole partitions and ends the job at the first row that the database refuses. So here each
 task opens a connection of its own through a Python driver (PEP 249), and commits or rolls back one *unit* after
 another.
+
+Transactions that run side by side can *clash*, as in a deadlock. That is no fault of their rows, so those units get
+another pass on half as many connections. A unit that is too large for one task is staged by all connections, and the
+database moves it in one transaction.
 """
 
 from __future__ import annotations
 
 import importlib
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paceline.filesystem import Location
+from paceline.operators.skew import heavy_keys
 from paceline.session import is_local, materialise, send_with_tasks, workspace
 
 send_with_tasks(__name__)
@@ -28,11 +35,20 @@ MODULE_SETTING, TARGET_SETTING = "spark.paceline.dbapi.module", "spark.paceline.
 
 # The classes of SQL state by which a database refuses rows: bad data, a broken constraint, or a trigger's veto.
 _REFUSALS = ("22", "23", "27", "44", "45", "P0")
+# The states by which it gives way to another transaction: a failed serialisation, a deadlock, or a lock that is held.
+_CLASHES = ("40001", "40P01", "55P03", "SQLITE_BUSY", "SQLITE_LOCKED")
 _MARKERS = {"qmark": "?", "format": "%s", "pyformat": "%s", "numeric": ":{}", "named": ":{}"}
 
 _ROWS_PER_CALL = 10_000
 _MIN_UNITS_PER_CONNECTION = 100
 
+_UNIT = "_unit"
+_LEDGER = "load_name VARCHAR(64) NOT NULL, unit BIGINT NOT NULL, PRIMARY KEY (load_name, unit)"
+
+
+def _state(error: Exception) -> str:
+    return next(filter(None, (getattr(error, name, None) for name in ("sqlstate", "pgcode", "sqlite_errorname"))), "")
+
 
 @dataclass(frozen=True)
 class Connector:
@@ -60,10 +76,10 @@ class Connector:
         finally:
             connection.close()
 
-    def execute(self, statement: str) -> list[tuple]:
+    def execute(self, statement: str, *parameters: object) -> list[tuple]:
         """Run and commit one statement, and return its rows if it has any."""
         with self.connect() as (connection, cursor):
-            cursor.execute(statement)
+            cursor.execute(statement, *([parameters] if parameters else []))
             rows = cursor.fetchall() if cursor.description else []
             connection.commit()
         return rows
@@ -76,9 +92,12 @@ class Connector:
     def markers(self, count: int) -> list[str]:
         return [_MARKERS[self.driver.paramstyle].format(place + 1) for place in range(count)]
 
+    def insertion(self, table: str, columns: Sequence[str]) -> str:
+        return f"INSERT INTO {table} ({', '.join(columns)}) VALUES ({', '.join(self.markers(len(columns)))})"
+
     def is_refusal(self, error: Exception) -> bool:
-        state = getattr(error, "sqlstate", None) or getattr(error, "pgcode", None) or ""
-        return isinstance(error, self.driver.IntegrityError | self.driver.DataError) or state.startswith(_REFUSALS)
+        by_class = isinstance(error, self.driver.IntegrityError | self.driver.DataError)
+        return by_class or _state(error).startswith(_REFUSALS)
 
 
 def connector_from_settings(spark: SparkSession) -> Connector:
@@ -94,38 +113,113 @@ def connector_from_settings(spark: SparkSession) -> Connector:
     return Connector("sqlite3", f"{folder.path}/rows.db", {"timeout": 600, "uri": True}, unflushed)
 
 
-def _insert(connector: Connector, table: str, load: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Insert rows that come sorted by their first column, the unit, and name the units that are refused."""
-    names: list[str] = []
+@dataclass(frozen=True)
+class _Load:
+    """The transactions of one load into a ``table``. Each enters its unit in a ledger, so that none commits twice."""
+
+    connector: Connector
+    table: str
+    name: str
+
+    @property
+    def ledger(self) -> str:
+        return f"{self.table}_loads"
+
+    def begin(self) -> None:
+        self.connector.execute(f"CREATE TABLE IF NOT EXISTS {self.ledger} ({_LEDGER})")
+
+    def outstanding(self, units: Sequence[int]) -> list[int]:
+        """Those of a few ``units`` that have not been committed."""
+        chosen = f"load_name = {self.connector.markers(1)[0]} AND unit IN ({', '.join(map(str, units))})"
+        done = self.connector.execute(f"SELECT unit FROM {self.ledger} WHERE {chosen}", self.name)
+        return sorted(set(units) - {unit for (unit,) in done})
 
-    def rows() -> Iterator[tuple]:
-        for batch in batches:
-            names[:] = batch.schema.names[1:]
-            yield from zip(*(column.to_pylist() for column in batch.columns))
 
+def _commit_in_turn(
+    load: _Load, statement: str, may_defer: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Run a ``statement`` on rows that come sorted by their first column, the unit, and name the units that fail."""
+    connector, entry = load.connector, load.connector.insertion(load.ledger, ["load_name", "unit"])
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     with connector.connect() as (connection, cursor):
-        for unit, own in groupby(rows(), itemgetter(0)):
+
+        def commit(unit: int, own: Iterator[tuple]) -> None:
             try:
-                cursor.execute(f"INSERT INTO {table}_loads VALUES ({', '.join(connector.markers(2))})", (load, unit))
+                cursor.execute(entry, (load.name, unit))
             except connector.driver.IntegrityError:
                 connection.rollback()
-                continue
-            statement = f"INSERT INTO {table} ({', '.join(names)}) VALUES ({', '.join(connector.markers(len(names)))})"
+                return
+            while some := [row[1:] for row in islice(own, _ROWS_PER_CALL)]:
+                cursor.executemany(statement, some)
+            connection.commit()
+
+        for unit, own in groupby(rows, itemgetter(0)):
             try:
-                while some := [row[1:] for row in islice(own, _ROWS_PER_CALL)]:
-                    cursor.executemany(statement, some)
-                connection.commit()
+                commit(unit, own)
             except connector.driver.Error as error:
-                if not connector.is_refusal(error):
+                deferred = may_defer and _state(error).startswith(_CLASHES)
+                if not (deferred or connector.is_refusal(error)):
                     raise
                 connection.rollback()
-                yield pa.record_batch({"unit": [unit], "cause": [str(error) or type(error).__name__]})
+                cause = str(error) or type(error).__name__
+                yield pa.record_batch({_UNIT: [unit], "cause": [cause], "deferred": [deferred]})
 
 
-def _over_connections(rows: DataFrame, connector: Connector, unit: str) -> DataFrame:
+def _in_ranges(rows: DataFrame, connections: int, unit: str) -> DataFrame:
     """Disjoint ranges of units, one for each connection."""
     tasks = math.ceil(rows.select(unit).distinct().count() / _MIN_UNITS_PER_CONNECTION)
-    return rows.repartitionByRange(min(max(tasks, 1), connector.connections), unit)
+    return rows.repartitionByRange(min(max(tasks, 1), connections), unit)
+
+
+def _by_remainder(rows: DataFrame, connections: int, unit: str) -> DataFrame:
+    """Units with consecutive numbers go to different connections, however few they are."""
+    return rows.repartitionById(connections, F.pmod(unit, F.lit(connections)).cast("int"))
+
+
+def _commit(rows: DataFrame, load: _Load, statement: str, deal: Callable[..., DataFrame]) -> DataFrame:
+    """Commit every unit that the database takes, and return the others with their ``cause``.
+
+    The last pass has one connection. A clash there is with another program, and fails the task.
+    """
+    connections, refused = load.connector.connections, []
+    while True:
+        ordered = deal(rows, connections, _UNIT).sortWithinPartitions(_UNIT)
+        in_turn = partial(_commit_in_turn, load, statement, connections > 1)
+        failed = materialise(ordered.mapInArrow(in_turn, f"{_UNIT} long, cause string, deferred boolean"))
+        refused.append(failed.where("NOT deferred").drop("deferred"))
+        if failed.where("deferred").isEmpty():
+            return reduce(lambda some, more: some.union(more), refused)
+        rows, connections = rows.join(failed.where("deferred"), _UNIT, "left_semi"), connections // 2
+
+
+@contextmanager
+def _staging_for(load: _Load, columns: str) -> Iterator[_Load]:
+    """A load into a new table with the target's types but not its constraints, which is dropped afterwards."""
+    staging = _Load(load.connector, f"{load.table}_{uuid.uuid4().hex[:12]}", load.name)
+    layout = f"SELECT CAST(0 AS BIGINT) AS staged_unit, {columns} FROM {load.table} WHERE 1 = 0"
+    load.connector.execute(f"CREATE TABLE {staging.table} AS {layout}")
+    try:
+        staging.begin()
+        yield staging
+    finally:
+        for table in (staging.table, staging.ledger):
+            load.connector.execute(f"DROP TABLE IF EXISTS {table}")
+
+
+def _commit_through_staging(rows: DataFrame, load: _Load, units: list[int]) -> DataFrame:
+    """Like :func:`_commit` for a few large ``units``, each of which is staged in one piece for each connection."""
+    connector, names, unit = load.connector, rows.columns[1:], F.col(_UNIT)
+    listed, columns, width = F.lit(units).cast("array<long>"), ", ".join(names), connector.connections
+    piece = (F.array_position(listed, unit) - 1) * width + F.monotonically_increasing_id() % width
+    # Once stored, a piece has the same rows for a task that is run again.
+    pieces = materialise(rows.where(unit.isin(units)).select(piece.alias(_UNIT), unit.alias("staged_unit"), *names))
+    with _staging_for(load, columns) as staging:
+        unfit = _commit(pieces, staging, connector.insertion(staging.table, pieces.columns[1:]), _by_remainder)
+        unfit = unfit.groupBy(listed[(unit / width).cast("int")].alias(_UNIT)).agg(F.min("cause").alias("cause"))
+        whole = rows.sparkSession.range(1).select(F.explode(listed).alias(_UNIT)).join(unfit, _UNIT, "left_anti")
+        staged = f"SELECT {columns} FROM {staging.table} WHERE staged_unit = {connector.markers(1)[0]}"
+        move = f"INSERT INTO {load.table} ({columns}) {staged}"
+        return unfit.union(_commit(whole.withColumn("staged_unit", unit), load, move, _by_remainder))
 
 
 def insert_by_unit(rows: DataFrame, connector: Connector, table: str, unit: str, load: str = "") -> DataFrame:
@@ -133,16 +227,18 @@ def insert_by_unit(rows: DataFrame, connector: Connector, table: str, unit: str,
 
     Of the columns of ``rows``, those that the table has are inserted. Each transaction also enters its unit in the
     table ``<table>_loads``, so neither a task that is run again nor a second call with the same ``load`` inserts it
-    twice. A connection takes its units in order. If units on different connections exclude each other, the first to
-    commit wins; with one connection that is always the lower.
+    twice. If units exclude each other, the first to commit wins; with one connection that is always the lower.
     """
-    ledger = "load_name VARCHAR(64) NOT NULL, unit BIGINT NOT NULL, PRIMARY KEY (load_name, unit)"
-    connector.execute(f"CREATE TABLE IF NOT EXISTS {table}_loads ({ledger})")
+    target = _Load(connector, table, load)
+    target.begin()
     present = connector.columns(table)
-    ordered = _over_connections(rows, connector, unit).sortWithinPartitions(unit)
-    ordered = ordered.select(ordered[unit].alias("_unit"), *[name for name in rows.columns if name.lower() in present])
-    refused = ordered.mapInArrow(partial(_insert, connector, table, load), "unit long, cause string")
-    return materialise(refused.withColumnRenamed("unit", unit))
+    names = [name for name in rows.columns if name.lower() in present]
+    rows = rows.select(rows[unit].cast("long").alias(_UNIT), *names)
+    large = list(heavy_keys(rows, _UNIT)) if connector.connections > 1 else []
+    refused = _commit(rows.where(~F.col(_UNIT).isin(large)), target, connector.insertion(table, names), _in_ranges)
+    if large and (outstanding := target.outstanding(large)):
+        refused = refused.union(_commit_through_staging(rows, target, outstanding))
+    return refused.withColumnRenamed(_UNIT, unit)
 
 
 def count_by_unit(units: DataFrame, connector: Connector, table: str) -> DataFrame:
@@ -158,5 +254,5 @@ def count_by_unit(units: DataFrame, connector: Connector, table: str) -> DataFra
                 while some := cursor.fetchmany(_ROWS_PER_CALL):
                     yield pa.record_batch(list(map(list, zip(*some))), [unit, "count"])
 
-    ordered = _over_connections(units, connector, unit).sortWithinPartitions(unit)
+    ordered = _in_ranges(units, connector.connections, unit).sortWithinPartitions(unit)
     return ordered.mapInArrow(count, f"{unit} long, count long")

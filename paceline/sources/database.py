@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.session import is_local, materialise
@@ -19,6 +19,9 @@ _STAGING_ATTEMPTS = 3
 # Up to this many keys are asked for by name, in lists that every database takes.
 _MAX_LISTED_KEYS = 20_000
 _KEYS_PER_QUERY = 500
+# More keys are covered by up to this many ranges.
+_MAX_RANGES = 4000
+_RANGES_PER_QUERY = 100
 
 
 def _new_name(table: str) -> str:
@@ -29,6 +32,23 @@ def _spelling(table: DataFrame, column: str) -> str:
     return next(name for name in table.columns if name.lower() == column.lower())
 
 
+def _joined(terms: list[str], separator: str, size: int) -> list[str]:
+    return [separator.join(terms[start : start + size]) for start in range(0, len(terms), size)]
+
+
+def _covering_ranges(keys: DataFrame, span: int) -> list[Row]:
+    """``(low, high)`` for the keys in each cell of the finest grid on which they fill no more than ``_MAX_RANGES``.
+
+    ``span`` is the distance from the lowest key to the highest. A stray key so costs one range, and not the whole gap.
+    """
+    coarsest = (span // (_MAX_RANGES - 2)).bit_length()
+    grids = keys.toDF("key").withColumn("bits", F.explode(F.lit(list(range(coarsest, -1, -2)))))
+    cells = grids.groupBy("bits", F.expr("shiftright(bigint(key), bits)").alias("cell"))
+    ranges = materialise(cells.agg(F.min("key").alias("low"), F.max("key").alias("high")))
+    finest = ranges.groupBy("bits").count().where(F.col("count") <= _MAX_RANGES).agg(F.min("bits")).first()[0]
+    return sorted(ranges.where(F.col("bits") == finest).select("low", "high").collect())
+
+
 class _Connection:
     """One connection without auto-commit, for statements that make the database move rows by itself."""
 
@@ -90,19 +110,21 @@ class Database:
     def read_keys(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows that have one of the whole numbers of the one-column ``keys``, which the database picks itself.
 
-        For more keys than it pays to list, it sends all rows from the lowest key to the highest.
+        More keys than it pays to list are asked for as narrow ranges, which may bring some of their neighbours too.
         """
         spark, key = keys.sparkSession, keys.columns[0]
         keys = materialise(keys.dropna().distinct())
-        count, low, high = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-        if count > _MAX_LISTED_KEYS:
-            return self.read(spark, table, key).where(F.col(key).between(low, high))
+        count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
         with self._connect(spark) as connection:
             column = connection.quoted(_spelling(self.read(spark, table), key))
-        values = [str(int(value)) for (value,) in sorted(keys.collect())]
-        lists = [", ".join(values[start : start + _KEYS_PER_QUERY]) for start in range(0, count, _KEYS_PER_QUERY)]
-        predicates = [f"{column} IN ({listed})" for listed in lists] or ["1 = 0"]
-        rows = spark.read.jdbc(self.url, table, predicates=predicates, properties=self._reading)
+        if count > _MAX_LISTED_KEYS:
+            ranges = _covering_ranges(keys, highest - lowest)
+            terms = [f"{column} BETWEEN {int(low)} AND {int(high)}" for low, high in ranges]
+            predicates = [f"({either})" for either in _joined(terms, " OR ", _RANGES_PER_QUERY)]
+        else:
+            values = [str(int(value)) for (value,) in sorted(keys.collect())]
+            predicates = [f"{column} IN ({listed})" for listed in _joined(values, ", ", _KEYS_PER_QUERY)]
+        rows = spark.read.jdbc(self.url, table, predicates=predicates or ["1 = 0"], properties=self._reading)
         return rows.coalesce(self.connections)
 
     def snapshot(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sqlite3
 from dataclasses import replace
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -13,12 +14,13 @@ from paceline.expected import sql_for
 from paceline.functions.messages import LOAD_FAILED
 from paceline.operators.classify import classify_strictest
 from paceline.plans.registry.load import load_into_database, load_registry_into_database
+from paceline.sinks import transactions
 from paceline.sinks.keyed import ZONE_ITEMS
 from paceline.sinks.transactions import Connector, connector_from_settings, insert_by_unit
 from paceline.sources.database import Database, DeviceTable
 from paceline.sources.tables import stream_parquet
 from paceline.streaming.consumer import consume, stream_zones_from_database
-from tests.building import payload, readings, records, rows_of, thresholds, uploads
+from tests.building import frame, payload, readings, records, rows_of, thresholds, uploads
 from tests.comparing import assert_matches_sql, assert_same_table, plan_of, run_sql
 
 HEADER = "Device ID,Cyclist,Threshold Speed\n"
@@ -116,6 +118,80 @@ def test_a_load_that_breaks_off_is_finished_without_inserting_anything_twice(spa
     assert connector.execute("SELECT n FROM numbers ORDER BY n") == [(n,) for n in range(10)]
 
 
+@pytest.fixture
+def passes(monkeypatch) -> list[list[int]]:
+    """For each pass over the database, the numbers of rows that its tasks were given."""
+    seen = []
+
+    def watched(deal, *arguments):
+        dealt = deal(*arguments)
+        seen.append([count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect()])
+        return dealt
+
+    for name in ("_in_ranges", "_by_remainder"):
+        monkeypatch.setattr(transactions, name, partial(watched, getattr(transactions, name)))
+    return seen
+
+
+def test_units_that_clash_are_tried_again_and_not_reported_as_refused(spark, connector, monkeypatch):
+    connector.execute("CREATE TABLE numbers (n BIGINT CHECK (n % 100 <> 1))")
+    impatient = replace(connector, setup=[*connector.setup, "PRAGMA busy_timeout = 0"], connections=4)
+    rival, deal, widths = sqlite3.connect(connector.target), transactions._in_ranges, []
+
+    def locked_during_the_first_pass(rows, connections, *arguments):
+        rival.rollback()
+        if not widths:
+            rival.execute("BEGIN IMMEDIATE")
+        widths.append(connections)
+        return deal(rows, connections, *arguments)
+
+    monkeypatch.setattr(transactions, "_in_ranges", locked_during_the_first_pass)
+    refused = insert_by_unit(spark.range(1600).selectExpr("id DIV 2 AS unit", "id AS n"), impatient, "numbers", "unit")
+    rival.close()
+    assert widths[:2] == [4, 2]
+    assert rows_of(refused) == [(unit, "CHECK constraint failed: n % 100 <> 1") for unit in range(0, 800, 50)]
+    assert connector.execute("SELECT n FROM numbers ORDER BY n") == [(n,) for n in range(1600) if n % 100 > 1]
+
+
+def test_a_lock_that_is_never_released_fails_the_load(spark, connector, passes):
+    connector.execute("CREATE TABLE numbers (n BIGINT)")
+    rows = spark.range(4).selectExpr("id AS unit", "id AS n")
+    insert_by_unit(rows.where("unit = 0"), connector, "numbers", "unit")
+    with connector.connect() as (_, rival), pytest.raises(Exception, match="database is locked"):
+        rival.execute("BEGIN IMMEDIATE")
+        insert_by_unit(rows, replace(connector, setup=["PRAGMA busy_timeout = 0"], connections=2), "numbers", "unit")
+    assert passes == [[1], [4], [4]] and connector.execute("SELECT n FROM numbers") == [(0,)]
+
+
+def test_very_large_files_are_staged_by_all_connections_and_still_go_in_whole(spark, connector, at_scale, passes):
+    connector.execute("CREATE TABLE riders (upload_id BIGINT, device_id BIGINT NOT NULL, cyclist TEXT)")
+    bodies = ["1,Ada,30", "2,Bo,30\n" * 2000, "3,Cy,30\n" * 1999 + ",Di,30", ",Ed,30"]
+    files, four = uploads(spark, [HEADER + body for body in bodies]), replace(connector, connections=4)
+    for _ in range(2):
+        statuses = load_into_database(files, four, "riders")
+        refused = statuses.where(F.col("body").contains("NOT NULL constraint failed: riders.device_id"))
+        assert rows_of(refused, "upload_id", "outcome") == [(3, "refused"), (4, "refused")]
+        assert connector.execute("SELECT * FROM riders ORDER BY 1") == [(1, 1, "Ada")] + [(2, 2, "Bo")] * 2000
+    assert passes[:3] == [[2], [1000] * 4, [1, 1]] and passes[4] == [500] * 4, "a loaded file is not staged again"
+    assert connector.execute("SELECT name FROM sqlite_master WHERE type = 'table'") == [("riders",), ("riders_loads",)]
+
+
+def test_a_large_unit_with_a_piece_that_cannot_be_staged_is_refused_whole(spark, connector, at_scale, monkeypatch):
+    execute = Connector.execute
+
+    def with_strict_staging(self, statement: str, *parameters):
+        """SQLite checks types only if asked, where other databases always do."""
+        opening, copied, _ = statement.partition(" AS SELECT ")
+        return execute(self, f"{opening} (staged_unit INT, n INT) STRICT" if copied else statement, *parameters)
+
+    monkeypatch.setattr(Connector, "execute", with_strict_staging)
+    connector.execute("CREATE TABLE numbers (n INT) STRICT")
+    rows = spark.range(900).selectExpr("7 * (id DIV 300) AS unit", "if(id = 450, 'many', string(id)) AS n")
+    [(unit, cause)] = rows_of(insert_by_unit(rows, connector, "numbers", "unit"))
+    assert unit == 7 and "cannot store TEXT" in cause
+    assert connector.execute("SELECT n FROM numbers ORDER BY n") == [(n,) for n in range(900) if n // 300 != 1]
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_outcomes_in_a_table_that_refuses_nulls(spark, request, folder):
     folder = request.getfixturevalue(folder)
@@ -140,13 +216,22 @@ def test_a_small_batch_fetches_only_the_rows_of_its_own_devices(spark, database,
     assert rows_of(ZONE_ITEMS.read(job.store), "device_id", "zone") == [(5, "Red zone"), (2500, "Safe zone")]
 
 
-@pytest.mark.parametrize(("keys", "fetched"), [(0, 0), (1200, 1200), (1400, 2799)])
-def test_many_keys_go_in_several_lists_and_very_many_as_a_range(spark, database, monkeypatch, keys, fetched):
+@pytest.mark.parametrize("keys", [0, 1200, 1400])
+def test_many_keys_go_in_several_lists_and_very_many_as_ranges(spark, database, monkeypatch, keys):
     monkeypatch.setattr("paceline.sources.database._MAX_LISTED_KEYS", 1300)
     database.append(spark.range(3000).toDF("device_id"), "riders")
     wanted = spark.range(0, 2 * keys, 2).toDF("device_id")
-    found = rows_of(database.read_keys("riders", wanted))
-    assert len(found) == fetched and set(found) >= set(rows_of(wanted))
+    assert rows_of(database.read_keys("riders", wanted)) == rows_of(wanted)
+
+
+def test_stray_keys_in_a_large_batch_do_not_fetch_the_gaps_between_them(spark, database, monkeypatch):
+    monkeypatch.setattr("paceline.sources.database._MAX_LISTED_KEYS", 100)
+    monkeypatch.setattr("paceline.sources.database._MAX_RANGES", 20)
+    database.append(spark.range(-100, 20_000).toDF("device_id"), "riders")
+    registered = {-7, 1000, *range(5000, 6000, 2), *range(19_000, 19_300)}
+    wanted = frame(spark, [(key,) for key in (*registered, None, -(2**63), 2**63 - 1)], "device_id bigint")
+    found = [key for (key,) in rows_of(database.read_keys("riders", wanted))]
+    assert len(found) == len(set(found)) and registered <= set(found) <= registered | set(range(5000, 6000))
 
 
 def test_a_small_database_table_is_broadcast(spark, database):
