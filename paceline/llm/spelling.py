@@ -12,6 +12,7 @@ A task builds one minimised acceptor for many partitions, composes it with the o
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.automata import one_edit_pairs
+from paceline.llm.rows import restored
 from paceline.operators.skew import lookup, lookup_counted
 from paceline.session import materialise, settled
 
@@ -35,6 +37,16 @@ _END_MARK = "\0"
 _MAX_STRETCH = 1024
 
 _PARTNERS = "word string, n_near long, best string, best_n long"
+_CAPITALS = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
+
+
+def _runs(text: Column | str, letters: str, min_length: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"[{letters}]{{{min_length},}}"), 0)
+
+
+def _word_of(run: Column) -> Column:
+    folded = F.translate(run, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.lower(run) == run, run).otherwise(folded).alias("word")
 
 
 def word_occurrences(documents: DataFrame, letters: str = LATIN_LETTERS, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -42,11 +54,8 @@ def word_occurrences(documents: DataFrame, letters: str = LATIN_LETTERS, min_len
 
     Whole texts are read, and a null one has no words. Null ids and repeated rows count like any other.
     """
-    runs = F.regexp_extract_all("text", F.lit(f"[{letters}]{{{min_length},}}"), 0)
-    run = F.col("run")
-    folded = F.translate(run, string.ascii_uppercase, string.ascii_lowercase)
-    word = F.when(F.lower(run) == run, run).otherwise(folded)
-    return documents.select("doc_id", F.explode(runs).alias("run")).select("doc_id", word.alias("word"))
+    runs = documents.select("doc_id", F.explode(_runs("text", letters, min_length)).alias("run"))
+    return runs.select("doc_id", _word_of(F.col("run")))
 
 
 def _placed(entries: DataFrame) -> DataFrame:
@@ -202,3 +211,50 @@ def group_variants(
     forms = settled(spark, with_forms)
     rooted = forms.join(settled(spark, lambda: _roots(forms)), "word", "left")
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+
+
+def _cased_like(run: str, word: str) -> str:
+    capitals = len(word) if run.isupper() else int(run[0].isupper())
+    return word[:capitals].translate(_CAPITALS) + word[capitals:]
+
+
+def _respelt(body: bytes, corrections: list[dict[str, str]], letters: str) -> dict:
+    replacements = {entry["run"]: _cased_like(entry["run"], entry["root"]) for entry in corrections}
+    pieces = re.split(f"([{letters}]+)", body.decode(errors="surrogateescape"))
+    text = "".join(replacements.get(piece, piece) for piece in pieces)
+    return {"body": text.encode(errors="surrogateescape"), "n": sum(piece in replacements for piece in pieces)}
+
+
+def respell(documents: DataFrame, variants: DataFrame, letters: str = LATIN_LETTERS) -> DataFrame:
+    """The ``documents`` with each ``word`` of ``variants`` replaced by its ``root``, and their number ``n_respelt``.
+
+    A rare word may be no misspelling of its commoner neighbour, so pass the rows of :func:`group_variants` that are to
+    be trusted, such as those of a high ``min_ratio``. A word that has several roots takes the first in code-point
+    order, and a null root changes nothing. A capital at the start, or capitals throughout, are kept for A to Z.
+
+    Texts of any length are respelt whole, and all their other bytes stay, even broken UTF-8. Null and empty texts
+    stay so. Every row comes back once, whatever its id, and no rows give no rows. Other columns pass through, but one
+    that is called ``n_respelt`` is replaced.
+    """
+
+    @F.arrow_udf("struct<body: binary, n: long>")
+    def corrected(bodies: pa.Array, corrections: pa.Array) -> pa.Array:
+        pairs = zip(bodies.to_pylist(), corrections.to_pylist())
+        results = [own and _respelt(body, own, letters) for body, own in pairs]
+        return pa.array(results, pa.struct({"body": pa.binary(), "n": pa.int64()}))
+
+    # A correction holds for every text, so two texts that share a hash only get some that they do not need.
+    rows = documents.select(F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    text, is_wrong = F.col("row.text"), F.col("corrections").isNotNull()
+
+    def corrections_by_text() -> DataFrame:
+        roots = materialise(variants.groupBy("word").agg(F.min("root").alias("root")).where("word <> root"))
+        shortest = roots.agg(F.min(F.length("word"))).first()[0] or 1
+        runs = rows.select("text_hash", F.explode(F.array_distinct(_runs(text, letters, shortest))).alias("run"))
+        found = lookup(runs.select("*", _word_of(F.col("run"))), roots, "word")
+        return found.groupBy("text_hash").agg(F.collect_set(F.struct("run", "root")).alias("corrections"))
+
+    marked = lookup(rows, settled(documents.sparkSession, corrections_by_text), "text_hash", "left")
+    marked = marked.withColumn("result", corrected(F.when(is_wrong, text.cast("binary")), "corrections"))
+    respelt = F.when(is_wrong, F.col("result.body").cast("string")).otherwise(text)
+    return restored(marked, {"text": respelt, "n_respelt": F.when(is_wrong, F.col("result.n")).otherwise(0)})

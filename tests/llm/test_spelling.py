@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, product
 
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from paceline.llm import spelling
 from paceline.llm.automata import Acceptor, one_edit_pairs
-from paceline.llm.spelling import group_variants, near_pairs, word_occurrences
+from paceline.llm.spelling import group_variants, near_pairs, respell, word_occurrences
 from tests.building import frame, rows_of
-from tests.llm.corpus import documents, odd_documents
+from tests.llm.corpus import documents, odd_documents, prose
 
 
 def is_near(a: str, b: str) -> bool:
@@ -113,3 +114,32 @@ def test_odd_rows(spark):
     words = word_occurrences(odd_documents(spark).withColumn("run", F.lit("clash")))
     counts = Counter({word: n for word, n in words.groupBy("word").count().collect() if n >= 3})
     assert rows_of(group_variants(words)) == plain_variants(counts)
+
+
+def test_respelling_undoes_planted_typing_errors_even_in_a_flood_of_copies(spark, at_scale):
+    clean = [prose(n, 60) + " mountain harbour" for n in range(400)] + ["a mountain road"] * 150
+    errors = [("mountain", "mountan"), ("harbour", "harbqur"), ("harbour", "harbbour")]
+    typed = [text.replace(*errors[n % 3]) if n < 12 else text for n, text in enumerate(clean[:400])]
+    rows = documents(spark, typed + ["a mountein road"] * 150).withColumn("tags", F.create_map("doc_id", "doc_id"))
+    found = respell(rows, group_variants(word_occurrences(rows)).where(F.col("root").isin("mountain", "harbour")))
+    assert rows_of(found, "doc_id", "text", "n_respelt") == [(n, t, not 12 <= n < 400) for n, t in enumerate(clean)]
+
+
+def test_respelling_takes_whole_words_and_keeps_capitals_and_all_other_bytes(spark):
+    roots = [("color", "colour"), ("color", "dolor"), ("écolle", "école"), ("plain", None), (None, "null"), ("", "x")]
+    before = "Color, COLOR\tcoLor9color colors écolle Écolle plain\n".encode() + b"\xffcolor\xfe"
+    after = "Colour, COLOUR\tcolour9colour colors école Écolle plain\n".encode() + b"\xffcolour\xfe"
+    rows = spark.range(1).select(F.lit(before).cast("string").alias("text"))
+    found = respell(rows, frame(spark, roots, "word string, root string"))
+    assert tuple(found.select(F.col("text").cast("binary"), "n_respelt").first()) == (after, 6)
+
+
+def test_respelling_odd_documents(spark):
+    odd = odd_documents(spark).withColumns({name: F.lit("clash") for name in ("word", "corrections", "n_respelt")})
+    words = word_occurrences(odd).select("word", F.concat("word", F.lit("x")).alias("root"))
+    found, expected = respell(odd, words), []
+    for doc_id, text in rows_of(odd, "doc_id", "text"):
+        expected.append((doc_id, *(re.subn("([A-Za-zÀ-ÿ]{5,})", r"\1x", text) if text else (text, 0)), "clash"))
+    assert Counter(rows_of(found, "doc_id", "text", "n_respelt", "word")) == Counter(expected)
+    assert found.columns == odd.columns and respell(odd.limit(0), words).isEmpty()
+    assert rows_of(respell(odd, words.limit(0)), "doc_id", "text") == rows_of(odd, "doc_id", "text")
