@@ -2,17 +2,20 @@
 
 After the leading coordinates of two unit vectors have been multiplied, the others can add at most the product of their
 norms, the *suffix norms* (Cauchy-Schwarz). That holds in any orthonormal basis, and prunes soonest in the principal
-one.
+one. The suffix norms stand beside the coordinates as further columns, so one matrix product gives all bounds of a stop.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 # Pairs are pruned where the axes still to come hold these shares of the variance.
 _RESIDUAL_SHARES = (0.5, 0.25, 0.1)
+# They are pruned sooner if by then an unrelated pair is left with no more than this chance.
+_STRAY_CHANCE = 1e-5
 
 # Bounds are taken in single precision, and are widened by more than its rounding can add up to.
 SLACK = 1e-3
@@ -41,35 +44,46 @@ class Axes:
     def rotated(self, units: np.ndarray) -> np.ndarray:
         return units @ self.basis if units.shape[1] == len(self.basis) else units
 
-    def stops(self, length: int) -> list[int]:
-        """After how many coordinates the bound is checked."""
+    def stops(self, length: int, threshold: float) -> list[int]:
+        """After how many coordinates the bound is checked. That decides the speed, and never the result.
+
+        A pair is ruled out once its leading coordinates alone lie too far apart. A Chernoff bound for normal
+        coordinates tells how many of them that takes for nearly all unrelated pairs.
+        """
         variance = self.variance if length == len(self.basis) else np.full(length, 1 / length)
         reached = np.searchsorted(np.cumsum(variance), 1 - np.array(_RESIDUAL_SHARES)) + 1
-        return sorted({*reached.tolist()} - {length})
+        tilts = np.geomspace(1, 64 * length, 24)[:, None]
+        log_chances = tilts * (1 - threshold) - np.log1p(2 * tilts * variance[: reached[0] - 1]).cumsum(axis=1) / 2
+        earliest = 1 + np.count_nonzero(log_chances.min(axis=0) > np.log(_STRAY_CHANCE))
+        return sorted({int(earliest), *reached.tolist()} - {length})
 
 
 @dataclass(frozen=True)
 class Tile:
-    """Some vectors, the box and the cone that hold their directions, and their coordinates from stop to stop."""
+    """Some vectors, the box and the cone that hold their directions, and their coordinates from stop to stop.
+
+    The last column of each of these ``stretches`` is the suffix norm after it.
+    """
 
     vectors: np.ndarray
     norms: np.ndarray
     stretches: list[np.ndarray]
-    suffix_norms: list[np.ndarray]
     low: np.ndarray
     high: np.ndarray
     centre: np.ndarray
     angle: float
 
     @classmethod
-    def of(cls, vectors: np.ndarray, axes: Axes) -> Tile:
+    def of(cls, vectors: np.ndarray, axes: Axes, stops: list[int]) -> Tile:
         vectors, norms = scaled(vectors)
-        units, stops = axes.rotated(vectors / norms[:, None]), axes.stops(vectors.shape[1])
-        stretches = [stretch.astype(np.float32) for stretch in np.split(units, stops, axis=1)[:-1]]
-        suffix_norms = [np.linalg.norm(units[:, stop:], axis=1).astype(np.float32) for stop in stops]
+        units = axes.rotated(vectors / norms[:, None])
+        stretches = [
+            np.column_stack([units[:, start:stop], np.linalg.norm(units[:, stop:], axis=1)]).astype(np.float32)
+            for start, stop in pairwise([0, *stops])
+        ]
         centre = units[(units @ units.mean(axis=0)).argmax()]
         angle = float(np.arccos((units @ centre).min().clip(-1, 1)))
-        return cls(vectors, norms, stretches, suffix_norms, units.min(axis=0), units.max(axis=0), centre, angle)
+        return cls(vectors, norms, stretches, units.min(axis=0), units.max(axis=0), centre, angle)
 
     def is_far_from(self, other: Tile, threshold: float) -> bool:
         """Whether the boxes lie so far apart that no pair links."""
@@ -85,16 +99,15 @@ class Tile:
 def survivors(a: Tile, b: Tile, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The rows of each tile that, at every stop, could still reach the threshold with some row of the other."""
     rows, columns, products = np.arange(len(a.norms)), np.arange(len(b.norms)), None
-    for left, left_rest, right, right_rest in zip(a.stretches, a.suffix_norms, b.stretches, b.suffix_norms):
-        added = left[rows] @ right[columns].T
-        products = added if products is None else products + added
-        bounds = np.outer(left_rest[rows], right_rest[columns])
-        bounds += products
-        open_rows = np.flatnonzero(bounds.max(axis=1) >= threshold - SLACK)
-        open_columns = np.flatnonzero((bounds[open_rows] >= threshold - SLACK).any(axis=0))
-        rows, columns, products = rows[open_rows], columns[open_columns], products[open_rows][:, open_columns]
-        if not len(rows):
-            break
+    for left, right in zip(a.stretches, b.stretches):
+        left, right = (left, right) if products is None else (left[rows], right[columns])
+        bounds = left @ right.T if products is None else left @ right.T + products
+        if bounds.max() < threshold - SLACK:
+            return rows[:0], columns[:0]
+        is_open = bounds >= threshold - SLACK
+        open_rows, open_columns = np.flatnonzero(is_open.any(axis=1)), np.flatnonzero(is_open.any(axis=0))
+        products = bounds[open_rows][:, open_columns] - np.outer(left[open_rows, -1], right[open_columns, -1])
+        rows, columns = rows[open_rows], columns[open_columns]
     return rows, columns
 
 

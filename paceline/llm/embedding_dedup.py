@@ -8,7 +8,7 @@
    linked vector, so a large group of near copies never becomes a list of pairs.
 
 No link is missed. The price is that vectors without leading axes, such as pure noise, keep no two panels apart: the
-bound then still saves half the products, but their number grows with the square of the rows.
+bound then still saves half the products or more, but their number grows with the square of the rows.
 """
 
 from __future__ import annotations
@@ -147,10 +147,11 @@ def _compare(table: pa.Table, axes: Axes, threshold: float, with_itself: bool) -
     tally = LinkTally(table["copies"].to_numpy())
     for alike in _by_length(table["vector"]):
         matrix = _matrix(table["vector"].take(alike))
+        stops = axes.stops(matrix.shape[1], threshold)
 
         def tiles(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, Tile]]:
             parts = (chosen[start : start + _TILE_ROWS] for start in range(0, len(chosen), _TILE_ROWS))
-            return ((alike[part], Tile.of(matrix[part], axes)) for part in parts)
+            return ((alike[part], Tile.of(matrix[part], axes, stops)) for part in parts)
 
         def meet(others: np.ndarray, other: Tile, residents: list[tuple[np.ndarray, Tile]]) -> None:
             for members, tile in residents:

@@ -8,10 +8,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paceline.llm import embedding_dedup, queries
-from paceline.llm.cosine_tiles import Axes, LinkTally, Tile, survivors
+from paceline.llm.cosine_tiles import Axes, LinkTally, Tile, links_between, survivors
 from paceline.llm.embedding_dedup import embedding_groups
 from tests.building import rows_of
 
@@ -63,8 +65,29 @@ def test_the_bound_stops_nearly_all_pairs_early_and_no_link():
     left, right = rng.normal(size=(2, 400, 64))
     right[7] = left[300] + rng.normal(size=64) * 0.4
     axes = Axes.of(left.T @ left + right.T @ right)
-    rows, columns = survivors(Tile.of(left, axes), Tile.of(right, axes), 0.9)
-    assert (rows.tolist(), columns.tolist()) == ([300], [7]) and axes.stops(64)[0] <= 32
+    stops = axes.stops(64, 0.9)
+    rows, columns = survivors(Tile.of(left, axes, stops), Tile.of(right, axes, stops), 0.9)
+    assert (rows.tolist(), columns.tolist()) == ([300], [7]) and stops[0] <= 32
+
+
+def test_long_unrelated_vectors_are_ruled_out_within_a_fifth_of_their_coordinates():
+    left, right = np.random.default_rng(7).normal(size=(2, 512, 768))
+    axes = Axes.of(np.eye(768))
+    first = axes.stops(768, 0.9)[:1]
+    rows, _ = survivors(Tile.of(left, axes, first), Tile.of(right, axes, first), 0.9)
+    assert len(rows) <= 5 and axes.stops(768, 0.99)[0] < first[0] <= 768 / 5
+
+
+@settings(deadline=None)
+@given(st.integers(0, 999), st.sets(st.integers(1, 39)), st.sampled_from([0.3, 0.9, 0.999]))
+def test_no_choice_of_stops_loses_a_link_just_above_the_threshold(seed, stops, threshold):
+    rng = np.random.default_rng(seed)
+    left, across = np.split(np.linalg.qr(rng.normal(size=(40, 40)))[0], 2)
+    cosines = threshold + np.resize([1e-12, -1e-12], (20, 1))
+    right = cosines * left + np.sqrt(1 - cosines**2) * across
+    axes = Axes.of(left.T @ left + right.T @ right)
+    rows, columns, linked = links_between(*(Tile.of(side, axes, sorted(stops)) for side in (left, right)), threshold)
+    assert [(rows[a], columns[b]) for a, b in np.argwhere(linked)] == [(n, n) for n in range(0, 20, 2)]
 
 
 def test_a_tally_counts_copies_and_joins_a_long_path():
