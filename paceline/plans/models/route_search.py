@@ -1,113 +1,153 @@
 """An exhaustive search for a longer ride that a given ride follows.
 
-A ride may disagree with the one it follows in a fifth of its sections. So if its sections are dealt into more blocks
-than that, it agrees in all sections of some block, and there its elevations lie in grid cells that the longer ride's
-tolerance bands touch. Those cells are the keys on which rides meet, and no pair that agrees can miss all of them.
-
-The same holds for the sections that a key has not used. So a crowded key is split by further blocks, again and again,
-until it has only a few pairs for each of its rides, or its rides are so alike that splitting does not halve the work.
-
-The rides of a key are then compared in tiles of a bounded size, and a tile yields only each ride's best match.
+A ride may disagree with the one it follows in a fifth of its sections. So if it picks one section more than that, it
+agrees in one of them, and there it is at an elevation that the longer ride passes. Rides therefore meet in the *layers*
+of elevation in which they start. One that has too few early sections to pick from meets all rides instead.
+
+The rides of a layer are compared in tiles of a bounded size, and a tile yields only each ride's best match. The same
+argument spares most of the work in a tile. If a ride's sections are dealt into more blocks than it may have disagreeing
+sections, it agrees in all sections of some block. Bit sets tell for 64 longer rides at a time whether that can be, and
+only those that pass are scored.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import reduce
-from itertools import product
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.operators.skew import lookup, lookup_counted
+from paceline.operators.ranking import best_per_key
+from paceline.operators.skew import lookup_counted
 from paceline.session import materialise, send_with_tasks
 
 TOLERANCE_M = 2.0
 MIN_AGREEMENT = 0.8
 
-_CELL_M = 12.0
-_BLOCK_SIZES = (4, 2, 1)
-# Stands for every cell, in a section whose band is too steep to list them.
-_ANY_CELL = 1 << 40
-_TILE_RIDES = 512
-_PAIRS_PER_RIDE = 8
+_EARLY_SECTIONS = 8
+_LAYER_M = 32.0
+# The layer that all rides lead in.
+_ANY_LAYER = 1 << 40
+_TILE_RIDES = 16_384
 
-_KEYS = pa.list_(pa.struct([("block", pa.list_(pa.int32())), ("cells", pa.int64())]))
+# Keeps a share of exactly the least agreement from being rounded up.
+_SLACK = 1e-9
+# Its multiples scatter evenly, so each block gets sections from all along the ride.
+_SCATTER = 0.6180339887
+_ALL_BITS = ~np.uint64(0)
 
+_MATCHES = pa.schema({"ride_id": pa.int64(), "other": pa.int64(), "agreement": pa.float64(), "other_km": pa.float64()})
 
-def _elevations(profile: list[tuple[int, float]], length: int) -> np.ndarray:
-    values = np.full(max(length, max(section for section, _ in profile) + 1), np.nan)
-    for section, elevation in profile:
-        values[section] = elevation
-    return values[:length]
 
+def _elevations(rides: pa.Table, length: int) -> np.ndarray:
+    """A row for each ride with its first ``length`` sections; NaN where it has no elevation."""
+    owners = np.repeat(np.arange(len(rides)), pc.list_value_length(rides["sections"]).to_numpy())
+    sections, values = (pc.list_flatten(rides[name]).to_numpy() for name in ("sections", "elevations"))
+    elevations, kept = np.full((len(rides), length), np.nan), sections < length
+    elevations[owners[kept], sections[kept]] = values[kept]
+    return elevations
 
-def _length(profile: list[tuple[int, float]]) -> int:
-    return max(section for section, _ in profile) + 1
 
-
-def bands(profile: list[tuple[int, float]], length: int) -> tuple[np.ndarray, np.ndarray]:
+def bands(rides: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The lowest and highest elevation that agrees with each section, give or take half a section; NaN if none."""
-    padded = np.append(np.nan, _elevations(profile, length + 1))
-    before, own, after = padded[:-2], padded[1:-1], padded[2:]
+    padded = np.pad(_elevations(rides, length + 1), ((0, 0), (1, 0)), constant_values=np.nan)
+    before, own, after = padded[:, :-2], padded[:, 1:-1], padded[:, 2:]
     here = np.where(np.isnan(own), (before + after) / 2, own)
     nearby = [here, (here + before) / 2, (here + after) / 2]
     return np.fmin.reduce(nearby) - TOLERANCE_M, np.fmax.reduce(nearby) + TOLERANCE_M
 
 
-def follower_keys(profile: list[tuple[int, float]], used: list[int]) -> list[tuple[list[int], int]]:
-    """``(block, cells)`` for more disjoint blocks than the ride may have disagreeing sections, beside the ``used``.
+def _touching(elevations: np.ndarray, low: np.ndarray, high: np.ndarray, words: int) -> np.ndarray:
+    """For each of ``elevations``, a bit for each band that reaches into the same whole metre.
 
-    Large blocks are split as needed. There are none if too few sections are left.
+    Going up the metres, a band's bit is switched on where the band begins and off where it has ended.
     """
-    cells = {section: math.floor(elevation / _CELL_M) for section, elevation in profile}
-    wanted, free, blocks = len(cells) - math.ceil(MIN_AGREEMENT * len(cells) - 1e-9) + 1, set(cells) - set(used), []
-    for size in _BLOCK_SIZES:
-        for block in (range(start, start + size) for start in range(0, _length(profile), size)):
-            if len(blocks) < wanted and free.issuperset(block) and len(free) - size >= wanted - len(blocks) - 1:
-                blocks.append(block)
-                free.difference_update(block)
-    patterns = ((block, product(*[(cells[section], _ANY_CELL) for section in block])) for block in blocks)
-    return [(list(block), hash(pattern)) for block, own in patterns for pattern in own]
-
-
-def leader_keys(profile: list[tuple[int, float]], blocks: list[list[int]]) -> list[tuple[list[int], int]]:
-    """The keys for these ``blocks`` of every ride that could agree with this one throughout that block."""
-    touched = []
-    for low, high in zip(*bands(profile, _length(profile))):
-        cells = () if math.isnan(low) else range(math.floor(low / _CELL_M), math.floor(high / _CELL_M) + 1)
-        touched.append(cells if len(cells) <= 3 else (_ANY_CELL,))
-    reached = (block for block in blocks if block[-1] < len(touched))
-    return [(block, hash(cells)) for block in reached for cells in product(*touched[block[0] : block[-1] + 1])]
-
-
-def _best_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for followers, leaders in ((a.as_py(), b.as_py()) for a, b in zip(batch["followers"], batch["leaders"])):
-            if not followers or not leaders:
-                continue
-            leaders.sort(key=lambda ride: (-ride["distance_km"], ride["ride_id"]))
-            length = max(_length(ride["profile"]) for ride in followers)
-            low, high = np.stack([bands(ride["profile"], length) for ride in leaders], axis=1)
-            distances, ids = (np.array([ride[name] for ride in leaders]) for name in ("distance_km", "ride_id"))
-            for ride in followers:
-                own, distance = _elevations(ride["profile"], length), ride["distance_km"]
-                longer = (distances > distance) | ((distances == distance) & (ids < ride["ride_id"]))
-                shares = ((low <= own) & (own <= high)).sum(axis=1) * longer / len(ride["profile"])
-                if shares[best := shares.argmax()] >= MIN_AGREEMENT:
-                    found.append({"ride_id": ride["ride_id"], "other": int(ids[best]), "agreement": shares[best]})
-        if found:
-            yield pa.RecordBatch.from_pylist(found)
-
-
-def _sizes(members: DataFrame, *carried: str) -> DataFrame:
+    metres, places = np.unique(np.floor(elevations), return_inverse=True)
+    word, bit = np.divmod(np.arange(len(low)), 64)
+    switches = np.zeros((len(metres) + 1, words), np.uint64)
+    for edge in (np.searchsorted(metres, np.floor(low)), np.searchsorted(metres, high, "right")):
+        np.bitwise_xor.at(switches, (edge, word), np.uint64(1) << bit.astype(np.uint64))
+    return np.bitwise_xor.accumulate(switches)[places]
+
+
+def _worth_scoring(own: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each follower, a bit for each leader whose bands it touches throughout one of its blocks."""
+    known = ~np.isnan(own)
+    counts, words = known.sum(axis=1), (len(low) + 63) // 64
+    blocks = counts - np.ceil(MIN_AGREEMENT * counts - _SLACK).astype(int) + 1
+    unbroken, found = np.full((len(own), words), _ALL_BITS), np.zeros((len(own), words), np.uint64)
+    filled = np.zeros(len(own), int)
+    for section in np.argsort(np.arange(own.shape[1]) * _SCATTER % 1):
+        rides = np.flatnonzero(known[:, section])
+        unbroken[rides] &= _touching(own[rides, section], low[:, section], high[:, section], words)
+        filled[rides] += blocks[rides]
+        complete = rides[filled[rides] >= counts[rides]]
+        filled[complete] -= counts[complete]
+        found[complete] |= unbroken[complete]
+        unbroken[complete] = _ALL_BITS
+    return found.astype("<u8", copy=False).view(np.uint8)
+
+
+def _best_in_tile(tile: pa.Table) -> pa.Table:
+    """Rides are ranked from the longest, so a follower's leaders are those before it, and the first best one wins."""
+    tile = tile.sort_by([("distance_km", "descending"), ("ride_id", "ascending"), ("follows", "descending")])
+    follows, found = tile["follows"].to_numpy(), []
+    followers, leaders = tile.filter(follows), tile.filter(~follows)
+    if len(followers) and len(leaders):
+        length = pc.max(pc.list_flatten(followers["sections"])).as_py() + 1
+        own, (low, high) = _elevations(followers, length), bands(leaders, length)
+        counts, longer = (~np.isnan(own)).sum(axis=1), np.cumsum(~follows)[follows]
+        others, distances = leaders["ride_id"].to_numpy(), leaders["distance_km"].to_numpy()
+        ids, passed = followers["ride_id"].to_numpy(), _worth_scoring(own, low, high)
+        for ride in np.flatnonzero(passed.any(axis=1) & (longer > 0)):
+            tried = np.flatnonzero(np.unpackbits(passed[ride], count=longer[ride], bitorder="little").view(bool))
+            shares = ((low[tried] <= own[ride]) & (own[ride] <= high[tried])).sum(axis=1) / counts[ride]
+            if shares.max(initial=0) >= MIN_AGREEMENT:
+                best = tried[shares.argmax()]
+                found.append((ids[ride], others[best], shares.max(), distances[best]))
+    return pa.table([[match[place] for match in found] for place in range(len(_MATCHES))], schema=_MATCHES)
+
+
+def _layer(elevation: Column) -> Column:
+    return F.floor(elevation / _LAYER_M)
+
+
+def _early(profile: Column, sections: int) -> Column:
+    return F.map_filter(profile, lambda section, _: section < sections)
+
+
+def _follower_layers(profile: Column) -> Column:
+    """The layers of its first sections, of which it takes one more than may disagree."""
+    wanted = F.size(profile) - F.ceil(MIN_AGREEMENT * F.size(profile) - _SLACK).cast("int") + 1
+    early = F.array_sort(F.map_entries(_early(profile, _EARLY_SECTIONS)))
+    layers = F.array_distinct(F.transform(F.slice(early, 1, wanted), lambda entry: _layer(entry["value"])))
+    return F.when(F.size(early) >= wanted, layers).otherwise(F.array(F.lit(_ANY_LAYER)))
+
+
+def _leader_layers(profile: Column) -> Column:
+    """All layers that the bands of its early sections can touch. The last band depends on the section after it."""
+    early = F.map_values(_early(profile, _EARLY_SECTIONS + 1))
+    layers = F.sequence(_layer(F.array_min(early) - TOLERANCE_M), _layer(F.array_max(early) + TOLERANCE_M))
+    return F.array_append(F.coalesce(layers, F.array().cast("array<long>")), F.lit(_ANY_LAYER))
+
+
+def meeting_keys(followers: DataFrame, rides: DataFrame) -> DataFrame:
+    """The rides with a ``key`` and a flag ``follows``. Each of ``followers`` shares a key with all it agrees with."""
+
+    def members(side: DataFrame, follows: bool, keys: Column) -> DataFrame:
+        listed = [F.map_keys("profile").alias("sections"), F.map_values("profile").alias("elevations")]
+        return side.select("ride_id", "distance_km", *listed, F.lit(follows).alias("follows"), keys.alias("keys"))
+
+    profile = F.col("profile")
+    both = members(followers, True, _follower_layers(profile)).union(members(rides, False, _leader_layers(profile)))
+    return materialise(both).withColumn("key", F.explode("keys")).drop("keys")
+
+
+def _sizes(members: DataFrame) -> DataFrame:
     """The keys on which a follower meets another ride, with their numbers of members."""
     follows = F.col("follows")
-    sizes = members.groupBy("key", *carried).agg(
+    sizes = members.groupBy("key").agg(
         F.count("*").alias("members"),
         F.count_if(follows).alias("followers"),
         F.count_if(~follows).alias("leaders"),
@@ -116,66 +156,19 @@ def _sizes(members: DataFrame, *carried: str) -> DataFrame:
     return materialise(sizes.where((F.col("followers") > 0) & (F.col("leaders") > 0) & F.col("several")))
 
 
-def _split(members: DataFrame, rides: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members of the finer keys with their ``parent``, and those who stay as a follower has no sections left."""
-
-    def keys_by(keys_of, argument: str):
-        @F.arrow_udf("array<struct<block: array<int>, cells: long>>")
-        def keys(profiles: pa.Array, arguments: pa.Array) -> pa.Array:
-            return pa.array(map(keys_of, profiles.to_pylist(), arguments.to_pylist()), _KEYS)
-
-        return keys.asNondeterministic()("profile", argument)
-
-    profiles, is_spent = rides.select("ride_id", "profile"), F.size("keys") == 0
-    followers = members.where("follows").join(profiles, "ride_id")
-    followers = materialise(followers.withColumn("keys", keys_by(follower_keys, "used")).drop("profile"))
-    asked = followers.select("key", F.inline_outer("keys")).groupBy("key")
-    stays = F.some(F.col("block").isNull()).alias("stays")
-    asked = materialise(asked.agg(F.collect_set("block").alias("blocks"), stays))
-    leaders = lookup(members.where("NOT follows"), asked, "key").join(profiles, "ride_id")
-    columns = [*members.columns, F.inline("keys")]
-    leaders = leaders.withColumn("keys", keys_by(leader_keys, "blocks"))
-    finer = followers.select(*columns).union(leaders.select(*columns))
-    finer = finer.withColumn("parent", F.col("key"))
-    finer = finer.withColumns({"key": F.xxhash64("key", "block", "cells"), "used": F.concat("used", "block")})
-    staying = followers.where(is_spent).select(*members.columns).union(leaders.where("stays").select(*members.columns))
-    return materialise(finer.select(*members.columns, "parent")), staying
-
+def search_leaders(followers: DataFrame, rides: DataFrame) -> DataFrame:
+    """``(ride_id, other, agreement)``: for each of ``followers`` that follows a longer ride, its best such match.
 
-def meeting_keys(followers: DataFrame, rides: DataFrame) -> DataFrame:
-    """``(key, ride_id, follows)``, such that each of ``followers`` shares a key with every ride that it agrees with."""
+    Of equally good matches the longest wins, and then the one with the lowest id.
+    """
     send_with_tasks(__name__)
-    members = followers.selectExpr("ride_id", "true AS follows").union(rides.selectExpr("ride_id", "false"))
-    members = members.withColumns({"key": F.lit(0).cast("long"), "used": F.array().cast("array<int>")})
-    pairs, done, crowded = F.col("followers") * F.col("leaders"), [], None
-    while crowded is None or not crowded.isEmpty():
-        finer, staying = _split(members, rides)
-        sizes = _sizes(finer, "parent")
-        if crowded is not None:
-            costs = sizes.groupBy(F.col("parent").alias("key")).agg(F.sum(pairs + F.col("members")).alias("cost"))
-            futile = materialise(crowded.join(costs, "key").where(2 * F.col("cost") > pairs).select("key"))
-            done += [lookup(members, futile, "key", "left_semi"), lookup(staying, futile, "key", "left_anti")]
-            sizes = materialise(sizes.join(futile.toDF("parent"), "parent", "left_anti"))
-        is_crowded = pairs > _PAIRS_PER_RIDE * F.col("members")
-        sized = lookup_counted(finer.drop("parent"), sizes, "key", "members")
-        done.append(sized.where(~is_crowded))
-        members, crowded = sized.where(is_crowded).select(*members.columns), sizes.where(is_crowded)
-    parts = [part.select("key", "ride_id", "follows") for part in done]
-    return materialise(reduce(lambda some, more: some.union(more), parts))
-
-
-def search_leaders(followers: DataFrame, rides: DataFrame) -> DataFrame:
-    """``(ride_id, other, agreement)``: for each of ``followers`` that follows a longer ride, its best such matches."""
     members, follows = meeting_keys(followers, rides), F.col("follows")
-    sizes = _sizes(members)
     rows, columns = (F.ceil(F.col(side) / _TILE_RIDES) for side in ("followers", "leaders"))
     own = F.pmod(F.xxhash64("ride_id"), F.when(follows, rows).otherwise(columns))
     across = F.sequence(F.lit(0), F.when(follows, columns).otherwise(rows) - 1)
     tiles = F.transform(across, lambda other: F.when(follows, own * columns + other).otherwise(other * columns + own))
-    placed = lookup_counted(members, sizes, "key", "members").select("ride_id", "follows", "key", tiles.alias("tiles"))
-    ride = F.struct("ride_id", "distance_km", "profile")
-    tiled = placed.join(rides, "ride_id").withColumn("tile", F.explode("tiles")).groupBy("key", "tile").agg(
-        F.collect_list(F.when(follows, ride)).alias("followers"),
-        F.collect_list(F.when(~follows, ride)).alias("leaders"),
-    )
-    return tiled.mapInArrow(_best_in_tiles, "ride_id long, other long, agreement double")
+    placed = lookup_counted(members, _sizes(members), "key", "members")
+    tiled = placed.select(*members.columns, F.explode(tiles).alias("tile")).groupBy("key", "tile")
+    matches = tiled.applyInArrow(_best_in_tile, "ride_id long, other long, agreement double, other_km double")
+    ranked = matches.withColumn("earliness", F.bitwise_not("other"))
+    return best_per_key(ranked, ["ride_id"], ["agreement", "other_km", "earliness"]).drop("other_km", "earliness")

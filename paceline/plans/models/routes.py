@@ -112,8 +112,7 @@ def link_rides(profiles: DataFrame) -> DataFrame:
     pairs = lookup(materialise(_candidates(profiles)), others, "other").join(profiles, "ride_id")
     scored = pairs.select("ride_id", "other", agreement(F.col("profile"), F.col("longer")).alias("agreement"))
     quick = materialise(best_per_key(scored, ["ride_id"], ["agreement"]).where(F.col("agreement") >= MIN_AGREEMENT))
-    searched = search_leaders(profiles.join(quick, "ride_id", "left_anti"), profiles)
-    return quick.unionByName(best_per_key(searched, ["ride_id"], ["agreement"]))
+    return quick.unionByName(search_leaders(profiles.join(quick, "ride_id", "left_anti"), profiles))
 
 
 def group_routes(readings: DataFrame) -> DataFrame:
