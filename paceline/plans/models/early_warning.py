@@ -70,7 +70,8 @@ def train(cases: DataFrame, until: datetime, location: str, horizon: int = HORIZ
     regression = LogisticRegression(regParam=1e-3, tol=1e-4)
     model = Pipeline(stages=[assembler, regression]).fit(known.withColumn("label", F.col("turns_red").cast("int")))
     model.save(location)
-    return model
+    # A model fresh from fitting holds its training summary and so the session, which cannot always be sent to tasks.
+    return PipelineModel.load(location)
 
 
 def score(cases: DataFrame, model: PipelineModel | None) -> DataFrame:

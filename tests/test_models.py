@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import time_literal
@@ -18,7 +19,7 @@ from paceline.plans.models import early_warning, power, routes, styles, unusual_
 from paceline.schemas import ELEVATION, POWER, SPEED
 from paceline.session import materialise
 from paceline.sources.tables import Tables
-from tests.building import frame, readings, rows_of, thresholds
+from tests.building import at, frame, readings, rows_of, thresholds
 from tests.comparing import archive
 
 
@@ -200,3 +201,12 @@ def test_planted_oddities_lead_the_ranking_with_the_right_suspicion(spark):
     planted = {(20, "motor vehicle"), (0, "swapped device"), (21, "failing sensor"), (22, "failing sensor")}
     assert {row[1:] for row in ranked[:4]} == planted
     assert all(suspicion is None for *_, suspicion in ranked[4:])
+
+
+def test_the_red_zone_model_scores_in_a_session_that_has_observed_a_write(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).write.format("noop").mode("append").save()
+    trace = readings(spark, [(1, 3 * n, 10 + n % 25, 100, 50) for n in range(200)])
+    cases = materialise(early_warning.build_cases(trace, thresholds(spark, [(1, "Ada", 30)])))
+    model = early_warning.train(cases, at(3600), str(tmp_path / "model"))
+    scored = early_warning.score(cases, model).collect()
+    assert len(scored) == 168 and all(0 < case.probability < 1 for case in scored)
