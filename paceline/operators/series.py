@@ -6,6 +6,8 @@ of the archive. So a job is written once against :class:`Series`, and :func:`in_
 * ordinary keys get plain windows, with one shuffle and one sort for the whole job;
 * heavy keys get a :class:`SlicedSeries`, which cuts them into slices by their full sort key. Slices are even
   however the rows bunch in time, and the result is the same as without them.
+
+Both ways, the number of tasks follows the number of rows, so a task's sorts take the same memory in any archive.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import to_micros
-from paceline.operators.skew import fits_broadcast, heavy_key_rows, heavy_keys, salted_join
+from paceline.operators.skew import KeyCounts, fits_broadcast, heavy_key_rows, in_bounded_tasks, salted_join
 from paceline.operators.slices import draw_cuts
 from paceline.session import materialise
 
@@ -121,12 +123,14 @@ class SlicedSeries(Series):
         if copies and cuts.most_copies > heavy_key_rows(rows.sparkSession):
             # No cut can divide a flood of one row, so it is merged on the map side first.
             rows = rows.distinct()
-        arranged = super().arrange(cuts.assign_with_overlap(rows, self._slice, "_borrowed"), neighbours, copies)
+        rows = self._dealt(cuts.assign_with_overlap(rows, self._slice, "_borrowed"))
+        arranged = super().arrange(rows, neighbours, copies)
         return arranged.where("NOT _borrowed").drop("_borrowed")
 
     def running(self, rows: DataFrame, **totals: tuple[Fold, Column]) -> DataFrame:
         """Each slice folds its own rows, and merges that with the fold of the totals of all slices before it."""
-        if self._slice not in rows.columns:
+        is_sliced = self._slice in rows.columns
+        if not is_sliced:
             rows = materialise(rows)
             rows = draw_cuts(rows, self._sort_key(rows), self.row_count).assign(rows, self._slice)
         slices = [*self.keys, self._slice]
@@ -140,7 +144,7 @@ class SlicedSeries(Series):
         carried = carried.toDF(*[f"_carried_{name}" for name in carried.columns])
         same_slice = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in slices]
         merged = {name: fold.merge(F.col(f"_carried_{name}"), F.col(name)) for name, (fold, _) in totals.items()}
-        own = super().running(rows, **totals)
+        own = super().running(rows if is_sliced else self._dealt(rows), **totals)
         return own.join(carried, same_slice, "left").withColumns(merged).drop(*carried.columns)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", also: Sequence[str] = ()) -> DataFrame:
@@ -153,6 +157,9 @@ class SlicedSeries(Series):
             return super().join(rows, table, how, also)
         return salted_join(rows, table, [key, *also], self.heavy, how)
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return in_bounded_tasks(rows, self.row_count, *self.keys, self._slice)
+
     def _sort_key(self, rows: DataFrame) -> list[Column]:
         """Numbers that sort as the rows do. A lone heavy key is the same in all rows, and need not be compared."""
         types = dict(rows.dtypes)
@@ -181,26 +188,27 @@ def in_order(
     order: Sequence[str] = ("ts", "reading_id"),
     copies: bool = True,
     profile: DataFrame | None = None,
-    heavy: Mapping[object, int] | None = None,
+    counts: KeyCounts | None = None,
 ) -> DataFrame:
     """Put the rows of each ``key`` in ``order``, add their ``neighbours``, and return what ``job`` makes of them.
 
     The key and the order, which is by times and numbers, must not be null. With ``copies``, rows that tie in the
-    order are taken to be equal, and only one of them is kept. Unless the ``heavy`` keys are known, they are
+    order are taken to be equal, and only one of them is kept. Unless their ``counts`` are known, the keys are
     counted, in ``profile`` if a frame with the same keys is cheaper to read than ``rows``.
     """
 
     def run(part: DataFrame, series: Series) -> DataFrame:
         return job(series.arrange(part, neighbours, copies), series)
 
-    if heavy is None:
-        heavy = heavy_keys(rows if profile is None else profile, key)
-    plain = Series((key,), tuple(order))
+    if counts is None:
+        counts = KeyCounts.of(rows if profile is None else profile, key, above=heavy_key_rows(rows.sparkSession))
+    heavy, plain = counts.heavy(), Series((key,), tuple(order))
     if not heavy:
-        return run(rows, plain)
+        return run(in_bounded_tasks(rows, counts.total, key), plain)
     sliced = SlicedSeries(plain.keys, plain.order, sum(heavy.values()), heavy)
     is_heavy = F.col(key).isin(*heavy)
-    return run(rows.where(~is_heavy), plain).unionByName(_without_slices(run(rows.where(is_heavy), sliced)))
+    ordinary = in_bounded_tasks(rows.where(~is_heavy), counts.total - sliced.row_count, key)
+    return run(ordinary, plain).unionByName(_without_slices(run(rows.where(is_heavy), sliced)))
 
 
 def running_total(rows: DataFrame, order: Sequence[str], value: Column, name: str, row_count: int) -> DataFrame:

@@ -17,6 +17,12 @@ from paceline.session import shuffle_partitions
 HEAVY_ROWS_SETTING = "spark.paceline.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 50_000
 
+TASK_ROWS_SETTING = "spark.paceline.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
+# However large the table, a key with the rows of so many tasks is heavy.
+_MAX_TASKS_PER_KEY = 4
+
 # A key outside the thousand largest holds less than a thousandth of the rows.
 MAX_HEAVY_KEYS = 1000
 
@@ -32,6 +38,24 @@ def heavy_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows that a task should sort at a time."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``keys`` into tasks of :func:`task_rows`, for the sorts that follow.
+
+    Spark sizes tasks by their compressed bytes, which say little of the memory that sorting narrow rows takes. A table
+    that has less than a task's rows for each core is left to Spark.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(row_count / task_rows(spark))
+    if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
 @dataclass(frozen=True)
 class KeyCounts:
     """The row counts of the ``largest`` keys of ``rows``, and the ``total`` of all keys. Null is no key."""
@@ -69,11 +93,11 @@ class KeyCounts:
         """The keys that need spreading, with their row counts.
 
         In a large table every key is large. So unless the session sets the limit, a key must also exceed a shuffle
-        partition's fair share of the rows.
+        partition's fair share of the rows, or else the rows of a few tasks.
         """
         spark = self.rows.sparkSession
         fair_share = 0 if spark.conf.get(HEAVY_ROWS_SETTING, None) else self.total / shuffle_partitions(spark)
-        limit = max(heavy_key_rows(spark), fair_share)
+        limit = max(heavy_key_rows(spark), min(fair_share, _MAX_TASKS_PER_KEY * task_rows(spark)))
         return {value: count for value, count in self.largest.items() if count > limit}
 
     def narrow(self, table: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paceline.operators.skew import task_rows
 from paceline.session import shuffle_partitions
 
 # Slices are hashed to partitions, so it takes many of them to fill all partitions evenly.
@@ -85,7 +86,8 @@ def draw_cuts(rows: DataFrame, sort_key: Sequence[Column], row_count: int, overl
     has about a million rows at most, however large the input is. Later columns of ``sort_key`` are only used
     where the earlier ones leave many rows tied.
     """
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    partitions = max(shuffle_partitions(rows.sparkSession), row_count // task_rows(rows.sparkSession))
+    slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     sampled = min(row_count, slices * _SAMPLED_PER_SLICE)
     fraction = sampled / row_count if row_count else 1.0
     sort_key = [column.cast("double").alias(f"key_{index}") for index, column in enumerate(sort_key)]

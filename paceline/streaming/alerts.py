@@ -66,7 +66,7 @@ def alert_on_red_runs(readings: Stream, thresholds: CurrentTable, job: StreamJob
         rows = earlier.unionByName(released.readings, allowMissingColumns=True)
         neighbours = Neighbours(back=["ts", SPEED], ahead=["ts"])
         follow = partial(follow_runs, current_for(thresholds, lambda: rows))
-        runs = materialise(in_order(rows, follow, neighbours, heavy=released.devices.heavy()))
+        runs = materialise(in_order(rows, follow, neighbours, counts=released.devices))
         alerts = runs.where("alerts").withColumnRenamed("ts", "alerted_at")
         output.append(ALERTS, alerts.select(*column_names(_ALERT_SCHEMA)))
         still_open = runs.where(F.col("is_last") & released.can_be_followed_within(RIDE_GAP))
@@ -85,7 +85,7 @@ def warn_of_silence(readings: Stream, job: StreamJob, silence: int = SILENCE) ->
         released = release(output, batch, "reading_id", SPEED)
         watched = output.store.read(_WATCHED, _WATCHED_SCHEMA)
         rows = watched.unionByName(released.readings.withColumn("warned", F.lit(False)))
-        rows = in_order(rows, neighbours=NEXT_TIME, heavy=released.devices.heavy())
+        rows = in_order(rows, neighbours=NEXT_TIME, counts=released.devices)
         resumed, overdue = after("ts").isNotNull(), ~released.can_be_followed_within(silence)
         gaps = materialise(rows.where((F.col(SPEED) >= MOVING_SPEED) & (~resumed | (gap_after() > silence))))
         news = gaps.where(resumed | (overdue & ~F.col("warned")))

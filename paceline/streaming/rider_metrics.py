@@ -65,7 +65,7 @@ def _continue_riders(readings: DataFrame, known: DataFrame, devices: KeyCounts)
         )
 
     neighbours = Neighbours(back=["ts", *MEASURES], ahead=["ts"])
-    return in_order(readings, job, neighbours, order=["ts", "sequence_number"], copies=False, heavy=devices.heavy())
+    return in_order(readings, job, neighbours, order=["ts", "sequence_number"], copies=False, counts=devices)
 
 
 def track_rider_metrics(records: Stream, thresholds: CurrentTable, job: StreamJob) -> None:
@@ -115,7 +115,7 @@ def track_leaderboard(readings: Stream, thresholds: CurrentTable, job: StreamJob
     def handle(batch: DataFrame, output: BatchOutput) -> None:
         stored, released = output.store, release(output, batch, "reading_id", SPEED)
         rows = stored.read(_OPEN_READINGS, released.readings.schema).unionByName(released.readings)
-        held = materialise(in_order(rows, _held_per_speed, NEXT_TIME, heavy=released.devices.heavy()))
+        held = materialise(in_order(rows, _held_per_speed, NEXT_TIME, counts=released.devices))
         output.replace(_OPEN_READINGS, held.where(released.can_be_followed_within(RIDE_GAP)).select(*rows.columns))
 
         red = lookup(held, riders(current_for(thresholds, lambda: held))).where(is_red() & (F.col("held_us") > 0))
