@@ -7,13 +7,14 @@ import re
 import pytest
 
 from paceline.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING, heavy_keys
-from paceline.plans.rides.power import best_efforts
+from paceline.plans.rides.power import best_efforts, intensity_per_ride
 from paceline.session import temporary_settings
 from tests.building import readings, rows_of, thresholds
 from tests.comparing import plan_of
 
 JOBS = {
     "best efforts": lambda trace, registry: best_efforts(trace),
+    "intensity": lambda trace, registry: intensity_per_ride(trace).selectExpr("device_id", "round(variability, 9)"),
 }
 
 
