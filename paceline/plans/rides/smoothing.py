@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import SECOND, floor_to, from_micros, to_micros
-from paceline.operators.readings import placed, without_spikes
-from paceline.operators.series import SUM, Series, in_order
+from paceline.operators.readings import NEXT_TIME, placed, without_spikes
+from paceline.operators.series import LATEST, SUM, Series, after, in_order
 from paceline.schemas import MEASURES, POWER, SPEED
 from paceline.sources.tables import Tables
 
@@ -50,33 +50,31 @@ def trailing_means(readings: DataFrame, window: int = TRAILING_WINDOW) -> DataFr
 def onto_grid(readings: DataFrame, step: int = GRID_STEP, fresh_steps: int = FRESH_GRID_STEPS) -> DataFrame:
     """The latest value of each measure at every grid time that has a reading less than ``fresh_steps`` steps old.
 
-    Readings are reduced to the latest per grid cell, and each cell then serves the next grid times. Taking the
-    latest is blind to copies and needs no order per device, so this is two plain aggregations.
+    Each measure is carried along the device's readings with the time at which it was taken. A reading then serves the
+    grid times up to the next reading, for as long as it is fresh.
     """
-    micros = F.col("micros")
-    latest = [F.max(micros).alias("micros"), *[F.max(measure).alias(measure) for measure in MEASURES]]
-    stamped = {
-        measure: F.when(F.col(measure).isNotNull(), F.struct(micros, "reading_id", measure)) for measure in MEASURES
-    }
-    cells = (
-        placed(readings, *MEASURES)
-        .withColumn("micros", to_micros("ts"))
-        .withColumns(stamped)
-        .groupBy("device_id", floor_to(micros + step - 1, step).alias("grid"))
-        .agg(*latest)
-    )
-    grid = F.col("grid")
-    served = cells.withColumn("grid", F.explode(F.array(*[grid + ahead * step for ahead in range(fresh_steps)])))
-    return (
-        served.groupBy("device_id", "grid")
-        .agg(*latest)
-        .select(
-            "device_id",
-            from_micros(grid).alias("grid_ts"),
-            *[F.col(measure)[measure].alias(measure) for measure in MEASURES],
-            (grid - micros).alias("age_us"),
+
+    def job(rows: DataFrame, series: Series) -> DataFrame:
+        micros, grid, fresh_for = to_micros("ts"), F.col("grid"), fresh_steps * step
+        taken = {
+            f"last_{measure}": (LATEST, F.when(F.col(measure).isNotNull(), F.struct(micros.alias("at"), measure)))
+            for measure in MEASURES
+        }
+        first, end = floor_to(micros + step - 1, step), F.least(micros + fresh_for, to_micros(after("ts")))
+        served = F.when(first < end, F.sequence(first, end - 1, F.lit(step).cast("long")))
+        last = {measure: F.col(f"last_{measure}") for measure in MEASURES}
+        return (
+            series.running(rows, **taken)
+            .withColumn("grid", F.explode(served))
+            .select(
+                "device_id",
+                from_micros(grid).alias("grid_ts"),
+                *[F.when(grid - value["at"] < fresh_for, value[name]).alias(name) for name, value in last.items()],
+                (grid - micros).alias("age_us"),
+            )
         )
-    )
+
+    return in_order(placed(readings, *MEASURES), job, NEXT_TIME)
 
 
 def rolling_averages(spark: SparkSession, data_dir: str) -> DataFrame:
