@@ -9,6 +9,7 @@ import pytest
 from paceline.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING, heavy_keys
 from paceline.plans.rides.power import best_efforts, intensity_per_ride
 from paceline.plans.rides.smoothing import onto_grid
+from paceline.plans.rides.summaries import find_slowdowns
 from paceline.session import temporary_settings
 from tests.building import readings, rows_of, thresholds
 from tests.comparing import plan_of
@@ -17,6 +18,7 @@ JOBS = {
     "best efforts": lambda trace, registry: best_efforts(trace),
     "intensity": lambda trace, registry: intensity_per_ride(trace).selectExpr("device_id", "round(variability, 9)"),
     "grid": lambda trace, registry: onto_grid(trace),
+    "slowdowns": find_slowdowns,
 }
 
 
