@@ -36,9 +36,9 @@ def as_items(classified: DataFrame) -> DataFrame:
     return classified.select("reading_id", item_json().alias("item"))
 
 
-def export_items(items: DataFrame, location: str) -> None:
-    """Write JSON lines, one item each, to a folder that must not exist yet."""
-    items.select("item").write.text(location)
+def export_items(items: DataFrame, location: str, compression: str | None = None) -> None:
+    """Write JSON lines, one item each, to a folder that must not exist yet. ``compression`` is a codec such as gzip."""
+    items.select("item").write.text(location, compression=compression)
 
 
 def backfill(records: DataFrame, thresholds: DataFrame, store: Store) -> None:
@@ -105,9 +105,10 @@ def classify_archived_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_store_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the classified archive as JSON lines, and return each item with the id of its reading."""
-    items = materialise(as_items(classify_archived_readings(spark, data_dir)))
-    export_items(items, workspace(spark, "encode_store_items"))
+    """Export the classified archive as gzipped JSON lines, and return each item with the id of its reading."""
+    # Every item spells out its member names, so the typed rows are kept, which take far less room than the text.
+    items = as_items(materialise(classify_archived_readings(spark, data_dir)))
+    export_items(items, workspace(spark, "encode_store_items"), "gzip")
     return items
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from paceline.sinks.outbox import MILESTONES, TOTALS
 from paceline.sinks.store import Store
 from paceline.sources.files import read_json_lines
 from paceline.streaming.end_to_end import run_system
+from tests.awkward_tables import write_tables
 from tests.building import at, frame, payload, readings, records, rows_of, thresholds, uploads
 from tests.comparing import assert_matches_sql
 from tests.streams import crash_at_next_commit
@@ -172,3 +174,15 @@ def test_clipping_keeps_exactly_three_deviations_and_goes_on_as_long_as_needed(s
             (2, 10, 1, 1, 10.0, 0.0, 10, 10),
             (3, 20, 3, 3, 20.5, 0.5, 20, 21),
         ]
+
+
+def test_the_exported_archive_takes_a_fraction_of_the_room_of_its_text(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path, {})
+    trace = readings(spark, [(1, 3 * n, 20 + n % 17, 100 + n % 91, n % 300) for n in range(5000)])
+    pq.write_table(trace.toArrow(), f"{data}/readings.parquet")
+    pq.write_table(thresholds(spark, [(1, "Ada", 30)]).toArrow(), f"{data}/static_threshold_data.parquet")
+    monkeypatch.setattr("paceline.session.shared_folder", lambda _: str(tmp_path / "shared"))
+    items = [item for (item,) in rows_of(labelling.encode_store_items(spark, data), "item")]
+    (export,) = (tmp_path / "shared").glob("encode_store_items-*")
+    assert [line for (line,) in rows_of(spark.read.text(str(export)))] == items and len(items) == 5000
+    assert sum(file.stat().st_size for file in (tmp_path / "shared").rglob("part-*")) < sum(map(len, items)) / 3
