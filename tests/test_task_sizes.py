@@ -7,6 +7,7 @@ import re
 import pytest
 
 from paceline.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING, heavy_keys
+from paceline.plans.models.early_warning import build_cases
 from paceline.plans.rides.power import best_efforts, intensity_per_ride
 from paceline.plans.rides.smoothing import onto_grid
 from paceline.plans.rides.summaries import find_slowdowns
@@ -18,6 +19,7 @@ JOBS = {
     "best efforts": lambda trace, registry: best_efforts(trace),
     "intensity": lambda trace, registry: intensity_per_ride(trace).selectExpr("device_id", "round(variability, 9)"),
     "grid": lambda trace, registry: onto_grid(trace),
+    "red zone cases": build_cases,
     "slowdowns": find_slowdowns,
 }
 
