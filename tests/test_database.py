@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paceline.expected import sql_for
+from paceline.filesystem import Location
 from paceline.functions.messages import LOAD_FAILED
 from paceline.operators.classify import classify_strictest
 from paceline.plans.registry.load import load_into_database, load_registry_into_database
@@ -257,3 +258,17 @@ def test_further_columns_reach_the_item_in_batches_of_the_callers_size(spark, da
 def test_the_batch_limit_changes_no_item(spark, awkward_dir):
     found = stream_zones_from_database(spark, awkward_dir, batch_bytes=20_000)
     assert_matches_sql(found, "stream_zones_from_database", awkward_dir, allow_empty=False)
+
+
+def test_a_cluster_keeps_a_temporary_database_in_its_mounted_shared_folder(spark, tmp_path, monkeypatch):
+    files = [HEADER + "1,Ada,30\n2,Bo,31\n", HEADER + "3,Cy,30\n,Di,31\n"]
+    uploads(spark, files).write.parquet(str(tmp_path / "registry_uploads.parquet"))
+    monkeypatch.setattr(transactions, "is_local", lambda _: False)
+    monkeypatch.setattr("paceline.session.shared_folder", lambda _: (tmp_path / "shared").as_uri())
+    outcomes = load_registry_into_database(spark, str(tmp_path))
+    assert rows_of(outcomes, "upload_id", "outcome", "rows_stored") == [(1, "loaded", 2), (2, "refused", 0)]
+    with pytest.raises(ValueError, match="all executors can reach"):
+        connector_from_settings(spark)
+    monkeypatch.setattr(Location, "is_mounted", lambda _: False)
+    with pytest.raises(ValueError, match="all executors can reach"):
+        connector_from_settings(spark, temporary=True)
