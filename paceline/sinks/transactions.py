@@ -110,10 +110,15 @@ def connector_from_settings(spark: SparkSession, temporary: bool = False) -> Con
         return Connector(module, spark.conf.get(TARGET_SETTING))
     if not (is_local(spark) or temporary and Location(spark, shared_folder(spark)).is_mounted()):
         raise ValueError(f"Set {MODULE_SETTING} and {TARGET_SETTING} to a database that all executors can reach.")
+    return new_database_file(spark, "PRAGMA journal_mode = MEMORY")
+
+
+def new_database_file(spark: SparkSession, *setup: str) -> Connector:
+    """An empty SQLite database in the shared folder. It ends with the application, so it is never flushed."""
     folder = Location(spark, workspace(spark, "database"))
     folder.make_folder()
     folder.remove_at_exit()
-    unflushed = ("PRAGMA journal_mode = MEMORY", "PRAGMA synchronous = OFF")
+    unflushed = (*setup, "PRAGMA synchronous = OFF")
     return Connector("sqlite3", f"{folder.path}/rows.db", {"timeout": 600, "uri": True}, unflushed)
 
 

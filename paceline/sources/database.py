@@ -1,4 +1,4 @@
-"""A relational database reached through JDBC, such as the one that holds the threshold table."""
+"""A relational database, such as the one that holds the threshold table: through JDBC, or as a shared file."""
 
 from __future__ import annotations
 
@@ -6,11 +6,19 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from paceline.session import is_local, materialise
+from paceline.filesystem import Location
+from paceline.session import is_local, materialise, send_with_tasks, shared_folder
+from paceline.sinks.transactions import Connector, new_database_file
+
+send_with_tasks(__name__)
 
 SETTINGS_PREFIX = "spark.paceline.jdbc."
 
@@ -23,6 +31,10 @@ _KEYS_PER_QUERY = 500
 _MAX_RANGES = 4000
 _RANGES_PER_QUERY = 100
 
+# The column types that a database file gives back unchanged. It holds times as microseconds.
+_FILE_TYPES = {"BIGINT": LongType(), "INT": IntegerType(), "TEXT": StringType(), "TIMESTAMP": TimestampNTZType()}
+_FETCHED_ROWS = 10_000
+
 
 def _new_name(table: str) -> str:
     return f"{table}_{uuid.uuid4().hex[:12]}"
@@ -79,10 +91,11 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
+    def from_settings(cls, spark: SparkSession, temporary: bool = False) -> Database:
         """The database named by ``spark.paceline.jdbc.url``; other settings with that prefix are its properties.
 
-        A local session without these settings gets a new in-memory database that only its own process sees.
+        A local session without these settings gets a new in-memory database that only its own process sees. If a
+        ``temporary`` database will do, a cluster whose shared folder is mounted gets a :class:`DatabaseFile` there.
         """
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -92,6 +105,8 @@ class Database:
         if "url" in settings:
             return cls(settings.pop("url"), settings)
         if not is_local(spark):
+            if temporary and Location(spark, shared_folder(spark)).is_mounted():
+                return DatabaseFile.fresh(spark)
             raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
         spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(f"jdbc:derby:memory:paceline_{uuid.uuid4().hex};create=true")
@@ -124,8 +139,7 @@ class Database:
         else:
             values = [str(int(value)) for (value,) in sorted(keys.collect())]
             predicates = [f"{column} IN ({listed})" for listed in _joined(values, ", ", _KEYS_PER_QUERY)]
-        rows = spark.read.jdbc(self.url, table, predicates=predicates or ["1 = 0"], properties=self._reading)
-        return rows.coalesce(self.connections)
+        return self._read_where(spark, table, predicates or ["1 = 0"]).coalesce(self.connections)
 
     def snapshot(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """A copy of the table as it is now. It is fetched once, and Spark can tell whether it is small."""
@@ -147,6 +161,10 @@ class Database:
     def _reading(self) -> dict[str, str]:
         return {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
 
+    def _read_where(self, spark: SparkSession, table: str, predicates: list[str]) -> DataFrame:
+        """One partition for each of the ``predicates``."""
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=self._reading)
+
     @contextmanager
     def _staged(self, rows: DataFrame, table: str) -> Iterator[str]:
         """A new table with exactly these rows, which is dropped afterwards.
@@ -185,6 +203,97 @@ class Database:
             jdbc.close()
 
 
+def _insert(connector: Connector, statement: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Commit all rows of a task together."""
+    with connector.connect() as (connection, cursor):
+        for batch in batches:
+            plain = [cells.cast(pa.int64()) if pa.types.is_timestamp(cells.type) else cells for cells in batch.columns]
+            cursor.executemany(statement, zip(*(cells.to_pylist() for cells in plain)))
+        connection.commit()
+    yield from ()
+
+
+def _fetch(
+    connector: Connector, queries: list[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of those ``queries`` whose numbers a task is given."""
+    with connector.connect() as (_, cursor):
+        for number in (number for batch in batches for number in batch[0].to_pylist()):
+            cursor.execute(queries[number])
+            while some := cursor.fetchmany(_FETCHED_ROWS):
+                yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+
+
+class _FileConnection(_Connection):
+    def __init__(self, connector: Connector):
+        self.connector = connector
+        # SQLite would take a misspelt name in double quotes for a text.
+        self._mark = "`"
+
+    def numbers(self, query: str, count: int = 1) -> list[int]:
+        return [number or 0 for number in self.connector.execute(query)[0][:count]]
+
+    def commit(self, statement: str) -> int:
+        with self.connector.connect() as (connection, cursor):
+            changed = cursor.execute(statement).rowcount
+            connection.commit()
+        return changed
+
+
+@dataclass(frozen=True, kw_only=True)
+class DatabaseFile(Database):
+    """A SQLite file, which needs no server. Every executor must have its folder mounted, with working file locks.
+
+    Spark has no JDBC driver for it, so tasks open it from Python. They read side by side, and write in turn.
+    """
+
+    connector: Connector
+
+    @classmethod
+    def fresh(cls, spark: SparkSession) -> DatabaseFile:
+        connector = new_database_file(spark)
+        return cls(connector.target, connector=connector)
+
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """The whole table. It is split by SQLite's row numbers, whose ranges are even and need no index."""
+        with self._connect(spark) as connection:
+            [last] = connection.numbers(f"SELECT MAX(_rowid_) FROM {table}")
+        parts = self.connections if split_by else 1
+        cuts = [last * part // parts for part in range(parts)]
+        closed = [f"_rowid_ > {low} AND _rowid_ <= {high}" for low, high in zip(cuts, cuts[1:])]
+        return self._read_where(spark, table, [*closed, f"_rowid_ > {cuts[-1]}"])
+
+    def read_keys(self, table: str, keys: DataFrame) -> DataFrame:
+        """The key column is indexed on first use, since each list of keys would otherwise scan the table."""
+        key = keys.columns[0]
+        with self._connect(keys.sparkSession) as connection:
+            index, column = connection.quoted(f"{table}_by_{key}"), connection.quoted(key)
+            connection.commit(f"CREATE INDEX IF NOT EXISTS {index} ON {table} ({column})")
+        return super().read_keys(table, keys)
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        declared = {kind: name for name, kind in _FILE_TYPES.items()}
+        if unfit := [column.name for column in rows.schema if column.dataType not in declared]:
+            raise TypeError(f"A database file holds whole numbers, text and times without a zone, unlike {unfit}.")
+        with self._connect(rows.sparkSession) as connection:
+            names = [connection.quoted(name) for name in rows.columns]
+            layout = ", ".join(f"{name} {declared[column.dataType]}" for name, column in zip(names, rows.schema))
+            connection.commit(f"CREATE TABLE IF NOT EXISTS {table} ({layout})")
+        insert = partial(_insert, self.connector, self.connector.insertion(table, names))
+        rows.coalesce(self.connections).mapInArrow(insert, rows.schema).write.format("noop").mode("append").save()
+
+    def _read_where(self, spark: SparkSession, table: str, predicates: list[str]) -> DataFrame:
+        layout = self.connector.execute("SELECT name, type FROM pragma_table_info(?) ORDER BY cid", table)
+        schema = StructType([StructField(name, _FILE_TYPES[kind]) for name, kind in layout])
+        queries = [f"SELECT * FROM {table} WHERE {predicate}" for predicate in predicates]
+        numbers = spark.range(len(queries), numPartitions=min(len(queries), self.connections))
+        return numbers.mapInArrow(partial(_fetch, self.connector, queries, to_arrow_schema(schema)), schema)
+
+    @contextmanager
+    def _connect(self, spark: SparkSession) -> Iterator[_Connection]:
+        yield _FileConnection(self.connector)
+
+
 @dataclass(frozen=True)
 class DeviceTable:
     """A database table as the side table of a streaming job, which fetches only the rows of each batch's devices."""

@@ -135,7 +135,7 @@ def stream_zones_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zones_from_database(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Consume the record stream against a database table of the last edits, and carry its columns into the items."""
     tables, job = Tables(spark, data_dir), StreamJob.fresh(spark, "stream_zones_from_database")
-    database, table = Database.from_settings(spark), f"thresholds_{uuid.uuid4().hex[:12]}"
+    database, table = Database.from_settings(spark, temporary=True), f"thresholds_{uuid.uuid4().hex[:12]}"
     database.append_all_or_nothing(last_changes(tables.changes()).where(~is_removal()), table)
 
     def catch_up(records: DataFrame) -> None:
