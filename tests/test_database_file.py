@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paceline.filesystem import Location
+from paceline.plans.registry.load import threshold_table_round_trip
 from paceline.sources.database import Database
 from paceline.streaming.consumer import stream_zones_from_database
 from tests.building import frame, rows_of, thresholds
@@ -66,3 +67,14 @@ def test_keys_are_read_by_list_or_range_from_the_table_as_it_is_now(spark, datab
     for start, end in ((0, 1000), (1000, 3000)):
         database.append(spark.range(start, end).toDF("device_id"), "riders")
         assert rows_of(database.read_keys("riders", wanted)) == rows_of(wanted.where(F.col("device_id") < end))
+
+
+@pytest.mark.parametrize("copies", [0, 1, 5])
+def test_thresholds_make_the_round_trip_unchanged_in_several_tasks(spark, tmp_path, copies):
+    names = [None, "", " Ada ", "O'Neil \"Jo\"", "1e3", "Zo\u00eb\x00\U0001f6b4", "x" * 70_000]
+    rows = [(device, name, speed) for device, speed in ((1000, -5), (None, None)) for name in names] * copies
+    written = thresholds(spark, rows)
+    written.write.parquet(str(tmp_path / "static_threshold_data.parquet"))
+    found = threshold_table_round_trip(spark, str(tmp_path))
+    assert found.dtypes == written.dtypes and rows_of(found) == rows_of(written)
+    assert found.select(F.spark_partition_id()).distinct().count() == (8 if copies else 0)
