@@ -133,18 +133,21 @@ class SlicedSeries(Series):
         if not is_sliced:
             rows = materialise(rows)
             rows = draw_cuts(rows, self._sort_key(rows), self.row_count).assign(rows, self._slice)
+        dealt = rows if is_sliced else self._dealt(rows)
+        # Spark may sort a task's whole input for any total but a sum, and a split of stored rows can hold millions.
+        totalled = rows if all(fold is SUM for fold, _ in totals.values()) else dealt
         slices = [*self.keys, self._slice]
         earlier = Window.partitionBy(*self.keys).orderBy(self._slice).rowsBetween(Window.unboundedPreceding, -1)
         position = F.struct(*self.order)
         carried = materialise(
-            rows.groupBy(*slices)
+            totalled.groupBy(*slices)
             .agg(*[fold.total(value, position).alias(name) for name, (fold, value) in totals.items()])
             .withColumns({name: fold.along(F.col(name)).over(earlier) for name, (fold, _) in totals.items()})
         )
         carried = carried.toDF(*[f"_carried_{name}" for name in carried.columns])
         same_slice = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in slices]
         merged = {name: fold.merge(F.col(f"_carried_{name}"), F.col(name)) for name, (fold, _) in totals.items()}
-        own = super().running(rows if is_sliced else self._dealt(rows), **totals)
+        own = super().running(dealt, **totals)
         return own.join(carried, same_slice, "left").withColumns(merged).drop(*carried.columns)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", also: Sequence[str] = ()) -> DataFrame:

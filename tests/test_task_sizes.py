@@ -11,7 +11,7 @@ from paceline.plans.models.early_warning import build_cases
 from paceline.plans.rides.power import best_efforts, intensity_per_ride
 from paceline.plans.rides.smoothing import onto_grid
 from paceline.plans.rides.summaries import find_slowdowns
-from paceline.session import temporary_settings
+from paceline.session import materialise, temporary_settings
 from tests.building import readings, rows_of, thresholds
 from tests.comparing import plan_of
 
@@ -42,3 +42,14 @@ def test_a_key_with_the_rows_of_many_tasks_is_heavy_even_within_its_fair_share(s
     assert heavy_keys(keys, "key") == {}
     with temporary_settings(spark, {TASK_ROWS_SETTING: "10000"}):
         assert heavy_keys(keys, "key") == dict.fromkeys(range(10), 60_000)
+
+
+@pytest.mark.parametrize("name", ["slowdowns"])
+def test_the_totals_of_slices_are_sorted_in_bounded_tasks_and_not_in_splits_of_a_file(spark, monkeypatch, name):
+    trace = readings(spark, [(0, 3 * n, 7 * n % 45, 100, n) for n in range(1200)])
+    plans = []
+    monkeypatch.setattr("paceline.operators.series.materialise", lambda r: plans.append(plan_of(r)) or materialise(r))
+    with temporary_settings(spark, {TASK_ROWS_SETTING: "100", HEAVY_ROWS_SETTING: "500"}):
+        JOBS[name](trace, thresholds(spark, [(0, "Ada", 30)]))
+    below_sorts = [plan.rpartition("SortAggregate")[2] for plan in plans if "SortAggregate" in plan]
+    assert below_sorts and all("12), REPARTITION_BY_NUM" in plan for plan in below_sorts)
