@@ -44,7 +44,7 @@ def test_a_key_with_the_rows_of_many_tasks_is_heavy_even_within_its_fair_share(s
         assert heavy_keys(keys, "key") == dict.fromkeys(range(10), 60_000)
 
 
-@pytest.mark.parametrize("name", ["slowdowns"])
+@pytest.mark.parametrize("name", ["slowdowns", "red zone cases"])
 def test_the_totals_of_slices_are_sorted_in_bounded_tasks_and_not_in_splits_of_a_file(spark, monkeypatch, name):
     trace = readings(spark, [(0, 3 * n, 7 * n % 45, 100, n) for n in range(1200)])
     plans = []
