@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paceline.functions.clock import to_micros
-from paceline.operators.skew import KeyCounts, fits_broadcast, heavy_key_rows, in_bounded_tasks, salted_join
+from paceline.operators.skew import (
+    KeyCounts,
+    bounded_join,
+    fits_broadcast,
+    heavy_key_rows,
+    in_bounded_tasks,
+    salted_join,
+)
 from paceline.operators.slices import draw_cuts
 from paceline.session import materialise
 
@@ -71,10 +78,11 @@ LATEST = Fold(
 
 @dataclass(frozen=True)
 class Series:
-    """The rows of each key in ``order``, which must identify a row within its key."""
+    """About ``row_count`` rows, those of each key in ``order``, which must identify a row within its key."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    row_count: int = 0
 
     def by(self, *order: str) -> Series:
         """The same keys in another order, for events derived from the rows."""
@@ -103,8 +111,20 @@ class Series:
         return self.running(rows, **steps)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", also: Sequence[str] = ()) -> DataFrame:
-        """Join on the first key and ``also``. On the key alone, even a shuffle join reuses the windows' shuffle."""
-        return rows.join(table, [self.keys[0], *also], how)
+        """Join on the first key and ``also``. On the key alone, even a shuffle join reuses the windows' shuffle.
+
+        For that the table is dealt like the rows. Otherwise Spark deals the rows anew whenever the table has more
+        partitions, and then merges their tasks by compressed bytes, so that all later sorts grow with the archive.
+        """
+        on = [self.keys[0], *also]
+        if fits_broadcast(table):
+            return rows.join(table, on, how)
+        if also:
+            return bounded_join(rows, table, on, self.row_count, how)
+        return rows.join(self._dealt(table), on, how)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return in_bounded_tasks(rows, self.row_count, self.keys[0])
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
@@ -114,7 +134,6 @@ class Series:
 class SlicedSeries(Series):
     """A :class:`Series` over the ``heavy`` keys, which have about ``row_count`` rows. Without keys it is global."""
 
-    row_count: int
     heavy: Mapping[object, int] = field(default_factory=dict)
 
     def arrange(self, rows: DataFrame, neighbours: Neighbours, copies: bool) -> DataFrame:
@@ -145,6 +164,9 @@ class SlicedSeries(Series):
             .withColumns({name: fold.along(F.col(name)).over(earlier) for name, (fold, _) in totals.items()})
         )
         carried = carried.toDF(*[f"_carried_{name}" for name in carried.columns])
+        if len(self.keys) <= 1:
+            # Slices and heavy keys are limited in number, and a shuffle join would undo the bounded tasks.
+            carried = F.broadcast(carried)
         same_slice = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in slices]
         merged = {name: fold.merge(F.col(f"_carried_{name}"), F.col(name)) for name, (fold, _) in totals.items()}
         own = super().running(dealt, **totals)
@@ -158,7 +180,8 @@ class SlicedSeries(Series):
             table = materialise(table)
         if fits_broadcast(table):
             return super().join(rows, table, how, also)
-        return salted_join(rows, table, [key, *also], self.heavy, how)
+        joined = salted_join(rows, table, [key, *also], self.heavy, how, self.row_count)
+        return self._dealt(joined) if self._slice in joined.columns else joined
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         return in_bounded_tasks(rows, self.row_count, *self.keys, self._slice)
@@ -205,12 +228,13 @@ def in_order(
 
     if counts is None:
         counts = KeyCounts.of(rows if profile is None else profile, key, above=heavy_key_rows(rows.sparkSession))
-    heavy, plain = counts.heavy(), Series((key,), tuple(order))
+    heavy = counts.heavy()
+    plain = Series((key,), tuple(order), counts.total - sum(heavy.values()))
     if not heavy:
-        return run(in_bounded_tasks(rows, counts.total, key), plain)
+        return run(in_bounded_tasks(rows, plain.row_count, key), plain)
     sliced = SlicedSeries(plain.keys, plain.order, sum(heavy.values()), heavy)
     is_heavy = F.col(key).isin(*heavy)
-    ordinary = in_bounded_tasks(rows.where(~is_heavy), counts.total - sliced.row_count, key)
+    ordinary = in_bounded_tasks(rows.where(~is_heavy), plain.row_count, key)
     return run(ordinary, plain).unionByName(_without_slices(run(rows.where(is_heavy), sliced)))
 
 

@@ -56,6 +56,11 @@ def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def bounded_join(rows: DataFrame, table: DataFrame, on: list[str], row_count: int, how: str = "inner") -> DataFrame:
+    """Shuffle join of about ``row_count`` rows, with both sides dealt alike by :func:`in_bounded_tasks`."""
+    return in_bounded_tasks(rows, row_count, *on).join(in_bounded_tasks(table, row_count, *on), on, how)
+
+
 @dataclass(frozen=True)
 class KeyCounts:
     """The row counts of the ``largest`` keys of ``rows``, and the ``total`` of all keys. Null is no key."""
@@ -146,12 +151,18 @@ def _hashable_columns(rows: DataFrame) -> Iterator[Column | str]:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], heavy: Mapping[object, int], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    heavy: Mapping[object, int],
+    how: str = "inner",
+    row_count: int = 0,
 ) -> DataFrame:
     """Shuffle join that deals the rows of ``heavy`` keys over many salts and copies their partners to each.
 
     The key is the first column of ``on``. Heavy keys share a fixed number of salts by their row counts, which bounds
-    the copies. Rows with a null key are dealt too, since an outer join keeps them.
+    the copies. Rows with a null key are dealt too, since an outer join keeps them. Without the ``row_count`` of
+    ``rows``, Spark sizes the tasks.
     """
     key, all_salts = F.col(on[0]), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salts, heavy_rows = F.lit(1), sum(heavy.values())
@@ -161,7 +172,8 @@ def salted_join(
         salts = F.when(key.isin(*heavy), own_salts).otherwise(salts)
     dealt = F.pmod(F.hash(*_hashable_columns(rows)), F.when(key.isNull(), all_salts).otherwise(salts))
     copies = F.explode(F.sequence(F.lit(0), salts - 1))
-    return rows.withColumn(_SALT, dealt).join(table.withColumn(_SALT, copies), [*on, _SALT], how).drop(_SALT)
+    rows, table = rows.withColumn(_SALT, dealt), table.withColumn(_SALT, copies)
+    return bounded_join(rows, table, [*on, _SALT], row_count, how).drop(_SALT)
 
 
 def lookup(

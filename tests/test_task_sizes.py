@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from paceline.operators.series import in_order
 from paceline.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING, heavy_keys
 from paceline.plans.models.early_warning import build_cases
 from paceline.plans.rides.power import best_efforts, intensity_per_ride
@@ -23,6 +27,14 @@ JOBS = {
     "slowdowns": find_slowdowns,
 }
 
+# 2,000 rows make 20 tasks, which are fewer than the partitions that Spark would give to a join.
+SHUFFLE_JOINS = {
+    TASK_ROWS_SETTING: "100",
+    HEAVY_ROWS_SETTING: "500",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.mark.parametrize("name", JOBS)
 def test_the_number_of_tasks_follows_the_number_of_readings(spark, name):
@@ -53,3 +65,32 @@ def test_the_totals_of_slices_are_sorted_in_bounded_tasks_and_not_in_splits_of_a
         JOBS[name](trace, thresholds(spark, [(0, "Ada", 30)]))
     below_sorts = [plan.rpartition("SortAggregate")[2] for plan in plans if "SortAggregate" in plan]
     assert below_sorts and all("12), REPARTITION_BY_NUM" in plan for plan in below_sorts)
+
+
+def most_rows_of_a_task(result: DataFrame) -> int:
+    """All columns are read, as Spark drops the joins and windows behind those that are not."""
+    return max(Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
+@pytest.mark.parametrize("devices", [40, 1], ids=["ordinary devices", "a heavy device"])
+def test_red_zone_cases_stay_in_bounded_tasks_when_the_thresholds_are_not_broadcast(spark, devices):
+    trace = readings(spark, [(n % devices, 3 * (n // devices), 7 * n % 45, 100, n) for n in range(2000)])
+    registry = thresholds(spark, [(device, "Ada", 30) for device in range(devices)])
+    expected = rows_of(build_cases(trace, registry))
+    with temporary_settings(spark, SHUFFLE_JOINS):
+        cases = build_cases(trace, registry)
+        assert most_rows_of_a_task(cases) <= 400
+        assert rows_of(cases) == expected and len(expected) > 1000
+
+
+@pytest.mark.parametrize("on", [["key"], ["key", "parity"]], ids=["on the key", "on more columns"])
+@pytest.mark.parametrize("keys", [40, 1], ids=["ordinary keys", "a heavy key"])
+def test_a_series_takes_a_shuffle_join_in_bounded_tasks(spark, keys, on):
+    """The last of the ordinary keys has no partner in the table."""
+    rows = spark.range(2000).selectExpr(f"id % {keys} AS key", "id", "id DIV 40 % 2 AS parity")
+    table = rows.where("key < 39").groupBy(*on).agg(F.min("id").alias("first"))
+    expected = rows_of(rows.join(table, on, "left"))
+    with temporary_settings(spark, SHUFFLE_JOINS):
+        joined = in_order(rows, lambda rows, series: series.join(rows, table, "left", on[1:]), key="key", order=["id"])
+        assert most_rows_of_a_task(joined) <= 400
+        assert rows_of(joined) == expected
